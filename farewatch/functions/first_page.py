@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from farewatch.functions.columns import first_case, let
 from farewatch.functions.text import strip
-from farewatch.rules import UNREADABLE, Rules
+from farewatch.rules import UNREADABLE, PageRule, Rules
 
 # Portuguese month names by their first three letters, January first.
 MONTHS = ("jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set", "out", "nov", "dez")
 
 # How a page prints a time of day and the outbound date, as in 'Ida qua., 10 de set. de 2025'.
-CLOCK_TIME = r"\b[0-9]{2}:[0-9]{2}\b"
+CLOCK_TIME = r"(?=[0-9])\b[0-9]{2}:[0-9]{2}\b"
 OUTBOUND_DATE = r"(?U)ida[^0-9]*([0-9]{1,2})\s+de\s+([a-zç]+)\.?\s+de\s+([0-9]{4})"
 
-# Page rules ignore case, follow Unicode, and let '.' match anything but a line feed.
-_RULE_FLAGS = "(?idU)"
 _ERROR = "struct<error_code:string,snippet:string>"
 
 
@@ -26,23 +24,26 @@ def first_page(pages: Column) -> Column:
     return F.when(F.array_size(pages) > 0, F.coalesce(F.get(pages, 0), F.lit("")))
 
 
-def blocked_code(page: Column, rules: Rules) -> Column:
-    """The error code of a robot check or a promotion page; null for any other page."""
-    return first_case((page.rlike(_RULE_FLAGS + rule.pattern), rule.code) for rule in rules.blocked_pages)
+def shows(lowered_page: Column, pattern: str) -> Column:
+    """Whether a rule matches, in any case, with Unicode white space and '.' stopping only at line feeds.
+
+    A lower-case pattern needs no case folding on a lower-cased page, which lets Java skip ahead as it searches.
+    """
+    return lowered_page.rlike(("(?dU)" if pattern == pattern.lower() else "(?idU)") + pattern)
 
 
-def landing_code(page: Column, rules: Rules) -> Column:
-    """The error code of a site's landing page, which shows no flight; null for any other page."""
-    return first_case((page.rlike(_RULE_FLAGS + rule.pattern), rule.code) for rule in rules.landing_pages)
+def rule_code(lowered_page: Column, page_rules: Sequence[PageRule]) -> Column:
+    """The error code of the first rule that matches; null if none does."""
+    return let(lowered_page, lambda page: first_case((shows(page, pattern), code) for pattern, code in page_rules))
 
 
 def match_in_context(page: Column, pattern: str, margin: int) -> Column:
     """A rule's first match with up to `margin` characters on each side, on one line."""
-    around = f"(?s:.{{0,{margin}}}?)(?:{pattern})(?s:.{{0,{margin}}})"
-    return strip(F.translate(F.regexp_extract(page, _RULE_FLAGS + around, 0), "\n", " "))
+    around = f"(?idU)(?s:.{{0,{margin}}}?)(?:{pattern})(?s:.{{0,{margin}}})"
+    return strip(F.translate(F.regexp_extract(page, around, 0), "\n", " "))
 
 
-def page_errors(page: Column, rules: Rules) -> Column:
+def page_errors(page: Column, lowered_page: Column, rules: Rules) -> Column:
     """The (error_code, snippet) entries of a first page.
 
     A blocked page and a landing page are recognised independently, so there may be two.
@@ -53,10 +54,10 @@ def page_errors(page: Column, rules: Rules) -> Column:
         return F.struct(F.lit(code).alias("error_code"), F.upper(snippet).alias("snippet"))
 
     blocked = [
-        (page.rlike(_RULE_FLAGS + pattern), error(code, match_in_context(page, pattern, rules.snippet_margin)))
+        (shows(lowered_page, pattern), error(code, match_in_context(page, pattern, rules.snippet_margin)))
         for pattern, code in rules.blocked_pages
     ]
-    landing = [(page.rlike(_RULE_FLAGS + pattern), error(code, F.lit(""))) for pattern, code in rules.landing_pages]
+    landing = [(shows(lowered_page, pattern), error(code, F.lit(""))) for pattern, code in rules.landing_pages]
     unreadable = (page.isNull(), error(UNREADABLE, F.lit("")))
     return F.array_compact(F.array(first_case([unreadable, *blocked], _ERROR), first_case(landing, _ERROR)))
 

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from farewatch.functions.columns import let
 from farewatch.functions.dates import DAY_FIRST, day_first_date
 from farewatch.functions.prices import printed_price
-from farewatch.functions.text import SPACE, longest_name_pattern, squeeze
+from farewatch.functions.text import SPACE, longest_name_pattern, squeeze, strip
 
-# The characters that end a line.
-_BREAK = r"\n-\r\x1c-\x1e\x85  "
-_BLANK = f"[{SPACE}&&[^{_BREAK}]]"
-_BETWEEN_LINES = f"(?<!{_BLANK}){_BLANK}*+[{_BREAK}][{SPACE}{_BREAK}]*+"
+# The characters that end a line: vertical white space and the file, group and record separators.
+_LINE_END = r"[\v\x1c\x1d\x1e]"
 
 # The browser's print stamp, as in '26/08/2025, 14:05'; the group is its date.
-_STAMP = f"({DAY_FIRST}),{_BLANK}*[0-9]{{2}}:[0-9]{{2}}"
+_STAMP = rf"({DAY_FIRST}),[{SPACE}&&[^\n]]*[0-9]{{2}}:[0-9]{{2}}"
 
 
 def whole_text(pages: Column) -> Column:
@@ -30,7 +28,7 @@ def whole_text(pages: Column) -> Column:
 
 def split_lines(text: Column) -> Column:
     """The non-empty lines of a text, stripped of white space."""
-    return F.array_remove(F.split(F.concat(F.lit("\n"), text, F.lit("\n")), _BETWEEN_LINES), "")
+    return F.array_remove(F.transform(F.split(text, _LINE_END), strip), "")
 
 
 def lines_before(lines: Column, phrase: str) -> Column:
@@ -55,16 +53,17 @@ def search_date(lines: Column, within: int) -> Column:
 
 def tag_lines(lines: Column, sellers: Sequence[str]) -> Column:
     """(line_no, seller, price) for each line that names a seller or shows a price."""
-    names = F.lit(longest_name_pattern(sellers))
+    names = longest_name_pattern(sellers)
     tags = F.transform(
         lines,
         lambda line, index: F.struct(
             (index + 1).alias("line_no"),
-            F.regexp_substr(squeeze(line), names).alias("seller"),
+            F.regexp_extract(squeeze(line), names, 0).alias("seller"),
             printed_price(line).alias("price"),
         ),
     )
-    return F.filter(tags, lambda tag: tag["seller"].isNotNull() | tag["price"].isNotNull())
+    found = F.filter(tags, lambda tag: (tag["seller"] != "") | tag["price"].isNotNull())
+    return F.transform(found, lambda tag: tag.withField("seller", F.when(tag["seller"] != "", tag["seller"])))
 
 
 def attribute_prices(tags: Column) -> Column:

@@ -2,17 +2,20 @@
 
 import re
 from collections.abc import Iterable
-from itertools import groupby
+from itertools import groupby, islice
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = r"\p{IsWhite_Space}"
 
+# The same set as characters: those with the Unicode property White_Space.
+_SPACES = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
 
 def strip(text: Column) -> Column:
     """The text without white space at either end."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+    return F.trim(text, F.lit(_SPACES))
 
 
 def squeeze(text: Column) -> Column:
@@ -28,11 +31,15 @@ def has_text(text: Column) -> Column:
 def longest_name_pattern(names: Iterable[str]) -> str:
     """A regular expression whose first match is the leftmost, then longest, of the names.
 
-    Names are grouped by their first letter, so a position costs one test per letter, not per name.
+    Java tries the alternatives one by one at every position. A look at the next three letters rules
+    out most positions first, and grouping by initial leaves one test per letter for the rest.
     """
     ordered = sorted({name for name in names if name}, key=lambda name: (name[0], -len(name), name))
+    if not ordered:
+        return "(?!)"
+    leading = ["".join(map(re.escape, sorted(set(letters)))) for letters in islice(zip(*ordered), 3)]
     branches = [
         re.escape(initial) + "(?:" + "|".join(re.escape(name[1:]) for name in group) + ")"
         for initial, group in groupby(ordered, key=lambda name: name[0])
     ]
-    return "|".join(branches) or "(?!)"
+    return "(?=" + "".join(f"[{letters}]" for letters in leading) + ")(?:" + "|".join(branches) + ")"

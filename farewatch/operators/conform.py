@@ -17,9 +17,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(values[field.name].cast(field.dataType).alias(field.name) for field in schema))
 
 
-def is_complete(rows: DataFrame, required: Sequence[str]) -> Column:
+def is_complete(schema: StructType, required: Sequence[str]) -> Column:
     """Whether none of the required columns is absent, null, NaN, empty or only white space."""
-    types = {field.name: field.dataType for field in rows.schema}
+    types = {field.name: field.dataType for field in schema}
 
     def filled(name: str) -> Column:
         if name not in types:

@@ -1,60 +1,70 @@
 """Finding the keys that hold too many rows for one task, and joining on them all the same."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farewatch.functions.columns import all_of
+from farewatch.functions.columns import all_of, first_case, quoted
 
 HOT_ROWS_SETTING = "spark.farewatch.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
 # With this many keys split, any other holds less than 1/4096 of the table.
 _MOST_HOT_KEYS = 4096
-_MOST_WAYS = 4096
+# The hot keys share about this many tasks at most, which also bounds the copies that a salted join makes.
+_MOST_WAYS = 16_384
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's heaviest keys, and over how many tasks to split each.
+    """The hashes of a table's heaviest keys, each with the number of tasks to split it over.
 
     They steer only how work is divided. No result depends on which keys are listed.
     """
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
-    ways: int = 1
+    ways_by_hash: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.ways_by_hash)
 
     def matches(self) -> Column:
         """Whether a row has one of these keys."""
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return self._among(self.ways_by_hash)
+
+    def ways(self) -> Column:
+        """Over how many tasks to split a row's key; 1 for ordinary keys."""
+        tiers = defaultdict(list)
+        for key_hash, ways in self.ways_by_hash.items():
+            tiers[ways].append(key_hash)
+        return first_case(((self._among(hashes), F.lit(ways)) for ways, hashes in tiers.items()), "int").otherwise(1)
+
+    def _among(self, hashes: Iterable[int]) -> Column:
+        return F.expr(f"xxhash64({', '.join(map(quoted, self.keys))}) IN ({', '.join(f'{h}L' for h in hashes)})")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys with more rows than `spark.farewatch.hotKeyRows`, from a sample of the key columns."""
     threshold = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    heaviest = (
+    sizes = dict(
         rows.select(*keys)
         .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("hash"))
+        .groupBy(F.xxhash64(*keys))
         .agg((F.count("*") / fraction).alias("size"))
         .where(F.col("size") > threshold)
         .orderBy(F.desc("size"))
         .limit(_MOST_HOT_KEYS)
         .collect()
     )
-    if not heaviest:
-        return HotKeys(tuple(keys))
-    ways = min(_MOST_WAYS, math.ceil(4 * heaviest[0]["size"] / threshold))
-    return HotKeys(tuple(keys), tuple(row["hash"] for row in heaviest), ways)
+    rows_per_task = max(threshold / 4, sum(sizes.values()) / _MOST_WAYS)
+    doublings = {key_hash: max(0, math.ceil(math.log2(size / rows_per_task))) for key_hash, size in sizes.items()}
+    return HotKeys(tuple(keys), {key_hash: 2**times for key_hash, times in doublings.items()})
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -76,7 +86,7 @@ def join_groups(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return join_null_safe(rows, groups, keys, how)
-    ways = F.when(hot.matches(), hot.ways).otherwise(1)
+    ways = hot.ways()
     # The partition number separates exact copies, and a retried task deals its rows the same way.
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), ways))
     copied = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))

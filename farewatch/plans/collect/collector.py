@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.operators.skew import join_groups
-from farewatch.plans.collect.uploads import Watch, fetch_list
+from farewatch.plans.collect.uploads import Watch, in_fetch_order, unseen_uploads, with_kept
 from farewatch.plans.store import Store
+from farewatch.session import concurrently
 from farewatch.sources.folders import Folder, copy_file, transfer_each
 
 log = logging.getLogger(__name__)
@@ -46,20 +47,23 @@ def collect(store: Store, manifest: DataFrame, watch: Watch, run_id: str, fetch:
     `fetch` runs on the executors, once for each row of the list. Without it the list is the hand-over
     to whatever moves the files. With nothing new, nothing is written.
     """
-    n_found = manifest.where(watch.matches()).count()
-    planned = fetch_list(manifest, store.id_ledger(), watch)
-    n_planned = n_new = planned.count()
-    if n_planned:
-        with store.uploads.begin(run_id) as draft:
-            taken = planned = draft.write("fetch_list", planned)
-            if fetch:
-                attempts = transfer_each(planned, fetch)
-                draft.write("fetch_failures", attempts.where(F.col("error").isNotNull()))
-                taken = _safely_fetched(attempts)
-            n_new = store.record_uploads(draft, run_id, taken).count()
-        if n_new < n_planned:
-            raise FetchFailed(f"Fetched {n_new} of {n_planned} uploads; see {draft.location('fetch_failures')}")
+    unseen = unseen_uploads(manifest, store.id_ledger(), watch)
+    n_found, ordered = concurrently(store.spark, [manifest.where(watch.matches()).count, lambda: in_fetch_order(unseen)])
+    n_new, planned = ordered.count(), with_kept(ordered)
     log.info("Collector run %s: %d found, %d new", run_id, n_found, n_new)
+    if not n_new:
+        return CollectReport(n_found, n_new, planned)
+
+    n_failed = 0
+    with store.uploads.begin(run_id) as draft:
+        taken = planned = draft.write("fetch_list", planned)
+        if fetch:
+            attempts = transfer_each(planned, fetch)
+            n_failed = draft.write("fetch_failures", attempts.where(F.col("error").isNotNull())).count()
+            taken = _safely_fetched(attempts) if n_failed else planned
+        store.record_uploads(draft, run_id, taken)
+    if n_failed:
+        raise FetchFailed(f"{n_failed} of {n_new} uploads failed; see {draft.location('fetch_failures')}")
     return CollectReport(n_found, n_new, planned)
 
 

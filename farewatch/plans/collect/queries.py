@@ -3,18 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farewatch.plans.collect.collector import collect
-from farewatch.plans.collect.uploads import Watch, daily_pull_metrics, ingest_lag
-from farewatch.plans.defaults import RUN_ID, WATCHED_FOLDER_ID
-from farewatch.plans.store import Store
-from farewatch.sources.tables import read_table, table_path
-from farewatch.sources.workspace import work_folder
-
-WATCH = Watch(WATCHED_FOLDER_ID)
+from farewatch.plans.collect.uploads import daily_pull_metrics, ingest_lag
+from farewatch.plans.defaults import RUN_ID, WATCH, new_store
+from farewatch.sources.tables import read_table
 
 
 def collect_new_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the collector on top of the given id ledger and return its stored fetch list."""
-    store = Store(spark, work_folder(spark, "store")).adopt(id_ledger=table_path(tables_dir, "id_ledger"))
+    store = new_store(spark, tables_dir, id_ledger="id_ledger")
     return collect(store, read_table(spark, tables_dir, "upload_manifest"), WATCH, RUN_ID).fetch_list
 
 

@@ -7,9 +7,13 @@ list_contains(parents, 'fld_capturas') AND NOT trashed AND mime_type = 'applicat
 AND created_at >= TIMESTAMPTZ '2025-08-26 17:00:00+00'
 """
 
-_WATCHED_UPLOADS = rf"""
-SELECT file_id, created_at, regexp_replace(name, '[\\/:*?"<>|]+', '_', 'g') AS local_name
+WATCHED_ROWS = rf"""
+SELECT file_id, created_at, name, regexp_replace(name, '[\\/:*?"<>|]+', '_', 'g') AS local_name
 FROM upload_manifest WHERE {_IS_WATCHED}
+"""
+
+_WATCHED_UPLOADS = f"""
+SELECT file_id, created_at, local_name FROM ({WATCHED_ROWS})
 QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY created_at, name) = 1
 """
 

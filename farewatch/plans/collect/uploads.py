@@ -49,9 +49,13 @@ def unseen_uploads(manifest: DataFrame, id_ledger: DataFrame, watch: Watch) -> D
     return watched_uploads(manifest, watch).join(id_ledger.select("file_id"), "file_id", "left_anti")
 
 
-def fetch_list(manifest: DataFrame, id_ledger: DataFrame, watch: Watch) -> DataFrame:
-    """The unseen uploads with their `fetch_order`, oldest first, and `kept`: no later one has the same name."""
-    ordered = with_position(unseen_uploads(manifest, id_ledger, watch), ["created_at", "file_id"], "fetch_order")
+def in_fetch_order(uploads: DataFrame) -> DataFrame:
+    """Add `fetch_order`, which counts from 1, oldest first."""
+    return with_position(uploads, ["created_at", "file_id"], "fetch_order")
+
+
+def with_kept(ordered: DataFrame) -> DataFrame:
+    """Add `kept`: whether the upload stays in the inbox because none fetched later has the same name."""
     last = ordered.groupBy("local_name").agg(F.max("fetch_order").alias("last")).select("last")
     marked = ordered.join(last, F.col("fetch_order") == F.col("last"), "left")
     return marked.select(*ordered.columns, F.col("last").isNotNull().alias("kept"))

@@ -1,6 +1,7 @@
 """All Parquet and CSV files of a folder as one typed table, and the figures of its dashboard."""
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,13 @@ from farewatch.plans.datasets.merger import DEFAULT_OUTPUT, without_output
 from farewatch.schemas import DOUBLE, HEADERS, TEXT, table
 from farewatch.session import concurrently
 from farewatch.sources.folders import Folder, list_files
-from farewatch.sources.headers import from_headers, under_headers
+from farewatch.sources.headers import from_headers, stored_headers, under_headers
 from farewatch.sources.journal import Journal
 from farewatch.sources.tabular import TabularFiles
 from farewatch.sources.workspace import materialize
 
 SOURCE_FILE = HEADERS["source_file"]
+TABULAR_KINDS = ("parquet", "csv")
 PREVIEW_COLUMNS = 12
 TOP_COUNTS, TOP_SUMS = 15, 30
 
@@ -35,7 +37,7 @@ class Explorer:
         folder = Folder.at(spark, location)
         listing = without_output(list_files(spark, folder, recursive=True), location, f"{location}/{DEFAULT_OUTPUT}")
         self.catalog = choose_files(listing, folder.name, kinds, prefix)
-        self.files = TabularFiles(folder, self.catalog.where(F.col("kind").isin("parquet", "csv")))
+        self.files = TabularFiles(folder, self.catalog.where(F.col("kind").isin(*TABULAR_KINDS)))
 
     def untyped(self) -> DataFrame:
         """All rows united by column name, with the source file. Text, and so every CSV cell, stays text."""
@@ -57,26 +59,31 @@ class Explorer:
             writes = [lambda: draft.write("combined", self.combined()), lambda: draft.write("skipped", self.files.skipped())]
             return concurrently(journal.spark, writes)[0]
 
+    def metrics(self) -> DataFrame:
+        """(position, label, amount): the files of each kind, readable or not, and the rows that they hold."""
+        kind = F.col("kind")
+        counts = {
+            **{f"{name}_files": F.count_if(kind == name) for name in FILE_KINDS},
+            "tabular_files": F.count_if(kind.isin(*TABULAR_KINDS)),
+            "rows_loaded": F.coalesce(F.sum("n_rows"), F.lit(0)),
+        }
+        facts = self.catalog.select("kind").unionByName(self.files.report().select("n_rows"), allowMissingColumns=True)
+        labelled = [
+            F.struct(F.lit(position).alias("position"), F.lit(label).alias("label"), n.cast("double").alias("amount"))
+            for position, (label, n) in enumerate(counts.items(), 1)
+        ]
+        return facts.agg(F.array(*labelled).alias("metrics")).select(F.inline("metrics"))
+
     def summary(self) -> DataFrame:
-        """(section, position, label, amount): file and row counts, the top sellers, and the top price sums by route."""
+        """(section, position, label, amount): the metrics, the top sellers, and the top price sums by route."""
         schema = table(seller=TEXT, route=TEXT, price=DOUBLE)
         offers = from_headers(self.combined([HEADERS[name] for name in schema.names]), schema, across_kinds=False)
-
-        kind = F.col("kind")
-        counts = {f"{name}_files": F.count_if(kind == name) for name in FILE_KINDS}
-        counts |= {"tabular_files": F.count_if(kind.isin("parquet", "csv")), "rows_loaded": F.count_if(kind.isNull())}
-        metrics = (
-            self.catalog.select("kind")
-            .union(offers.select(F.lit(None).cast("string")))
-            .agg(F.create_map(*(part for label, n in counts.items() for part in (F.lit(label), n))).alias("counts"))
-            .select(F.posexplode("counts"))
-        )
-        sections = [
-            metrics.select(F.lit("metrics"), F.col("pos") + 1, "key", F.col("value").cast("double")),
-            top_counts(offers, ["seller"], TOP_COUNTS).select(F.lit("counts"), "position", "category", "n_rows"),
-            top_sums(offers, ["route"], ["price"], TOP_SUMS).select(F.lit("sums"), "position", "category", "total"),
-        ]
-        return sections[0].union(sections[1]).union(sections[2]).toDF("section", "position", "label", "amount")
+        sections = {
+            "metrics": self.metrics(),
+            "counts": top_counts(offers, ["seller"], TOP_COUNTS).select("position", "category", "n_rows"),
+            "sums": top_sums(offers, ["route"], ["price"], TOP_SUMS).select("position", "category", "total"),
+        }
+        return reduce(DataFrame.union, (rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items()))
 
 
 def preview(combined: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -87,7 +94,7 @@ def preview(combined: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 def quick_charts(combined: DataFrame, top_n: int = TOP_COUNTS) -> DataFrame:
     """The data of every chart that a typed table allows: top counts per category, and top sums per measure.
 
-    Returns (column_name, measure_name, position, category, amount); counts have no measure.
+    Returns (column_name, measure_name, position, category, amount) by exact headers; counts have no measure.
     """
     categories, measures = column_roles(combined, ignore=[SOURCE_FILE])
     if not categories:
@@ -95,7 +102,9 @@ def quick_charts(combined: DataFrame, top_n: int = TOP_COUNTS) -> DataFrame:
     no_measure, n_rows = F.lit(None).cast("string").alias("measure_name"), F.col("n_rows").cast("double")
     counts = top_counts(combined, categories, top_n)
     charts = counts.select("column_name", no_measure, "position", "category", n_rows.alias("amount"))
-    return charts.union(top_sums(combined, categories, measures, TOP_SUMS)) if measures else charts
+    if measures:
+        charts = charts.union(top_sums(combined, categories, measures, TOP_SUMS))
+    return charts.replace(stored_headers(combined), subset=["column_name", "measure_name"])
 
 
 def _with_source_file(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:

@@ -111,7 +111,7 @@ def merge(
             ],
         )
     n_kept = stored.count() if dedupe_on else n_read
-    log.info("Merged %d rows into %d, with %d columns", n_read, n_kept, len(files.columns))
+    log.info("Read %d rows and wrote %d with %d columns to %s", n_read, n_kept, len(values), draft.location("merged"))
     return MergeReport(stored, draft.location("merged"), files.report(), len(files.columns), n_read, n_kept)
 
 

@@ -1,10 +1,31 @@
-"""The settings of the ready-made queries, fixed so that their results can be repeated."""
+"""The settings and the starting state of the ready-made queries, fixed so that their results can be repeated."""
 
 from datetime import date, datetime, timezone
 
+from pyspark.sql import SparkSession
+
 from farewatch.functions.dates import run_label
+from farewatch.plans.collect.uploads import Watch
+from farewatch.plans.ingest.extractor import Extractor
+from farewatch.plans.ingest.publishing import Outputs
+from farewatch.plans.store import Store
+from farewatch.sources.captures import CaptureTable
+from farewatch.sources.tables import read_captures, read_rules, table_path
+from farewatch.sources.workspace import work_folder
 
 RUN_MOMENT = datetime(2026, 1, 5, 9, tzinfo=timezone.utc)
 RUN_ID = run_label(RUN_MOMENT)
-WATCHED_FOLDER_ID = "fld_capturas"
+WATCH = Watch("fld_capturas")
 HOLDOUT_FROM = date(2025, 11, 20)
+
+
+def new_store(spark: SparkSession, tables_dir: str, **adopted: str) -> Store:
+    """A new store in the shared folder that continues from the named input tables, as in `offers="offer_history"`."""
+    locations = {role: table_path(tables_dir, name) for role, name in adopted.items()}
+    return Store(spark, work_folder(spark, "store")).adopt(**locations)
+
+
+def table_extractor(store: Store, tables_dir: str, outputs: Outputs | None) -> Extractor:
+    """An extractor over the `captures` table, with the sellers of the `seller_names` table."""
+    source = CaptureTable(read_captures(store.spark, tables_dir))
+    return Extractor(store, source, read_rules(store.spark, tables_dir), outputs)

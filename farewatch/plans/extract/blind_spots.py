@@ -1,14 +1,12 @@
-"""What the rules overlook: prints counted twice, sellers not on the list, and unknown failure pages."""
+"""What the rules overlook: prints that are counted twice, and sellers that are not on the list."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions import lines
-from farewatch.functions.first_page import first_page
 from farewatch.functions.prices import CURRENCY
-from farewatch.functions.text import SPACE, squeeze
+from farewatch.functions.text import squeeze
 from farewatch.operators.skew import join_groups
-from farewatch.plans.extract.findings import examine, outcomes
 from farewatch.plans.extract.parsing import with_lines
 from farewatch.rules import DEFAULT_RULES, Rules
 from farewatch.sources.workspace import materialize
@@ -39,79 +37,8 @@ def unlisted_seller_candidates(captures: DataFrame, rules: Rules = DEFAULT_RULES
 
     prices = lines.attribute_prices(lines.tag_lines(F.col("lines"), rules.sellers))
     candidates = F.array_compact(F.transform(F.filter(prices, lambda price: price["seller"].isNull()), candidate))
-    per_capture = (
-        with_lines(captures, rules).select("path", F.explode(candidates).alias("candidate")).groupBy("candidate", "path")
-    ).count()
+    found = with_lines(captures, rules).select("path", F.explode(candidates).alias("candidate"))
+    per_capture = found.groupBy("candidate", "path").count()
     return per_capture.groupBy("candidate").agg(
         F.sum("count").alias("n_prices"), F.count("*").alias("n_captures"), F.min("path").alias("example_path")
     )
-
-
-def failure_page_groups(
-    captures: DataFrame, rules: Rules = DEFAULT_RULES, min_pages: int = 2, min_precision: float = 0.95
-) -> DataFrame:
-    """Assign each capture that gave neither offers nor errors to a group with the same telling line.
-
-    Lines of page 1 are compared with their numbers and codes masked. A line is telling if it shows no
-    price, stands on at least `min_pages` such captures, and hardly ever on one that gave offers. Each
-    capture joins the most widespread of its telling lines, so variants of one page fall together
-    without any two pages being compared. The rest are grouped by what their page lacks.
-
-    Returns (path, page_group, proposed_rule, n_false_alarms). The rule is a pattern for `PageRule`, and
-    the alarms are the captures with offers that carry the line too; both are null without a telling line.
-    """
-    worded = captures.withColumn("wording", _wording(first_page(F.col("pages"))))
-    pages = outcomes(examine(worded, rules)).select("path", "wording", "outcome", "defect")
-    pages = materialize(pages, "wording").where(F.col("outcome") != "error")
-    unexplained = F.col("outcome").isin("silent", "all_rejected")
-
-    n_pages, n_false_alarms = F.col("n_pages"), F.col("n_false_alarms")
-    telling = (
-        pages.select("outcome", F.posexplode("wording").alias("place", "line"))
-        .groupBy("line")
-        .agg(
-            F.count_if(unexplained).alias("n_pages"),
-            F.count_if(~unexplained).alias("n_false_alarms"),
-            (-F.avg("place")).alias("prominence"),
-        )
-        .where((n_pages >= min_pages) & (n_pages >= min_precision * (n_pages + n_false_alarms)))
-    )
-    candidates = pages.where(unexplained).select("path", "outcome", "defect", F.explode_outer("wording").alias("line"))
-    best = F.max(F.when(n_pages.isNotNull(), F.struct(n_pages, "prominence", "line", n_false_alarms)))
-    assigned = (
-        join_groups(candidates, telling, ["line"], "left")
-        .groupBy("path", "outcome", "defect")
-        .agg(best.alias("best"), F.count("line").alias("n_lines"))
-    )
-    lack = (
-        F.when(F.col("n_lines") == 0, "no_wording")
-        .when(F.col("outcome") == "silent", "no_offers")
-        .otherwise(F.coalesce("defect", F.lit("excluded_seller")))
-    )
-    return assigned.select(
-        "path",
-        F.coalesce("best.line", F.format_string("(%s)", lack)).alias("page_group"),
-        _as_pattern(F.col("best.line")).alias("proposed_rule"),
-        F.col("best.n_false_alarms").alias("n_false_alarms"),
-    )
-
-
-def proposed_error_rules(groups: DataFrame) -> DataFrame:
-    """One row per rule that `failure_page_groups` proposes, with the captures it would explain."""
-    return (
-        groups.where(F.col("proposed_rule").isNotNull())
-        .groupBy("proposed_rule", F.col("page_group").alias("wording"), "n_false_alarms")
-        .agg(F.count("*").alias("n_captures"), F.min("path").alias("example_path"))
-    )
-
-
-def _wording(page: Column) -> Column:
-    """The distinct price-free lines of a page that hold words, with '0' for each word that has a digit."""
-    masked = F.regexp_replace(F.lower(page), f"(?<![^{SPACE}])[^{SPACE}0-9$]*+[0-9][^{SPACE}]*+", "0")
-    tidy = F.transform(lines.split_lines(masked), lambda line: F.regexp_replace(line, f"{SPACE}+", " "))
-    return F.array_distinct(F.filter(tidy, lambda line: line.rlike(r"\p{L}{3}") & ~line.contains("$")))
-
-
-def _as_pattern(wording: Column) -> Column:
-    literal = F.regexp_replace(wording, r"[\\.\[\]{}()*+?^$|]", r"\\$0")
-    return F.replace(F.replace(literal, F.lit("0"), F.lit(r"\S*[0-9]\S*")), F.lit(" "), F.lit(r"\s+"))

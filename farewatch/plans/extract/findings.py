@@ -5,6 +5,7 @@ row and parses each capture once; a job that needs one lets Spark prune what it
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from farewatch.functions.columns import first_case, unnest
 from farewatch.functions.dates import advance_days
 from farewatch.operators.conform import is_complete
-from farewatch.plans.extract.parsing import with_errors, with_header, with_offers
+from farewatch.plans.extract.parsing import with_errors, with_first_page, with_header, with_offers
 from farewatch.rules import DEFAULT_RULES, Rules
-from farewatch.schemas import OFFER_COLUMNS
+from farewatch.schemas import OFFER, OFFER_COLUMNS
 
 # An offer needs all 13 columns filled. Pairing supplies seller, price and price_rank, and advance_days
 # follows from the dates. The others belong to the capture, each listed under the reason that its lack gives.
@@ -26,28 +27,17 @@ REQUIRED = {
     "no_search_date": ["search_date"],
     "no_route": ["route", "file_name"],
 }
+_FLIGHT = tuple(name for names in REQUIRED.values() for name in names)
 
 
 def examine(captures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Replace each capture's pages by its flight and the arrays `accepted`, `rejected` and `errors`.
+    """Replace each capture's pages by its flight, any `defect` of it, and the arrays `accepted`, `rejected`, `errors`.
 
     Offers are ranked before they are judged, so a rejected offer still uses up its rank.
     """
-    parsed = with_errors(with_offers(with_header(captures, rules), rules), rules).drop("pages")
-    lacks = [(~is_complete(parsed, columns), reason) for reason, columns in REQUIRED.items()]
-    excluded = [seller.lower() for seller in rules.excluded_sellers]
-
-    def reason(offer: Column) -> Column:
-        return F.coalesce("defect", F.when(offer["seller"].isin(excluded), "excluded_seller"))
-
-    rejected = F.filter("offers", lambda offer: reason(offer).isNotNull())
-    verdicts = {
-        "advance_days": advance_days(F.col("flight_date"), F.col("search_date")),
-        "accepted": F.filter("offers", lambda offer: reason(offer).isNull()),
-        "rejected": F.transform(rejected, lambda offer: offer.withField("reason", reason(offer))),
-    }
-    judged = parsed.withColumn("defect", first_case([(~F.col("has_header"), "landing_page"), *lacks]))
-    return judged.withColumns(verdicts).drop("offers")
+    parsed = with_offers(with_header(with_errors(with_first_page(captures), rules), rules), rules)
+    kept = [name for name in captures.columns if name not in ("pages", *_FLIGHT)]
+    return parsed.withColumn("defect", _defect()).select(*kept, *_FLIGHT, "defect", *_verdicts(rules), "errors")
 
 
 def accepted_offers(findings: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
@@ -93,10 +83,31 @@ def ranked_offers(captures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def capture_errors(captures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The captures that show a robot check, a promotion or a landing page, or that could not be read."""
-    return logged_errors(with_errors(captures, rules))
+    return logged_errors(with_errors(with_first_page(captures), rules))
 
 
 def capture_outcomes(captures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per capture: whether it gave offers, errors, both, only rejected offers, or nothing."""
     counted = captures.withColumn("n_pages", F.coalesce(F.array_size("pages"), F.lit(0)))
     return outcomes(examine(counted, rules)).select("path", "n_pages", "n_found", "n_offers", "n_errors", "outcome")
+
+
+@lru_cache
+def _defect() -> Column:
+    lacks = [(~is_complete(OFFER, columns), reason) for reason, columns in REQUIRED.items()]
+    return first_case([(~F.col("has_header"), "landing_page"), *lacks])
+
+
+@lru_cache
+def _verdicts(rules: Rules) -> tuple[Column, ...]:
+    excluded = [seller.lower() for seller in rules.excluded_sellers]
+
+    def reason(offer: Column) -> Column:
+        return F.coalesce("defect", F.when(offer["seller"].isin(excluded), "excluded_seller"))
+
+    rejected = F.filter("offers", lambda offer: reason(offer).isNotNull())
+    return (
+        advance_days(F.col("flight_date"), F.col("search_date")).alias("advance_days"),
+        F.filter("offers", lambda offer: reason(offer).isNull()).alias("accepted"),
+        F.transform(rejected, lambda offer: offer.withField("reason", reason(offer))).alias("rejected"),
+    )

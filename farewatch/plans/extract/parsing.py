@@ -4,7 +4,9 @@ Captures are rows of (path, file_name, pages). Every step is a projection of a s
 so a capture's results depend on no other capture and nothing is shuffled.
 """
 
-from pyspark.sql import DataFrame
+from functools import lru_cache, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions import first_page, lines
@@ -15,56 +17,35 @@ from farewatch.rules import DEFAULT_RULES, Rules
 
 def with_lines(captures: DataFrame, rules: Rules) -> DataFrame:
     """Add `lines`, the clean lines of the offer section."""
-    return captures.withColumn("lines", lines.offer_lines(F.col("pages"), rules.offers_end))
+    return captures.withColumn("lines", _lines(rules))
 
 
 def with_offers(captures: DataFrame, rules: Rules) -> DataFrame:
     """Add `route`, `search_date` and `offers`, the ranked (seller, price) pairs before validation."""
-    found = {
-        "route": route_of(F.col("file_name")),
-        "search_date": lines.search_date(F.col("lines"), rules.stamp_lines),
-        "offers": lines.offers_on(F.col("lines"), rules.sellers),
-    }
-    return with_lines(captures, rules).withColumns(found).drop("lines")
+    return with_lines(captures, rules).withColumns(_offers(rules))
+
+
+def with_first_page(captures: DataFrame) -> DataFrame:
+    """Add `page`, the text of page 1, and `lowered`, the same in lower case."""
+    return captures.withColumn("page", first_page.first_page(F.col("pages"))).withColumn("lowered", F.lower("page"))
 
 
-def with_header(captures: DataFrame, rules: Rules) -> DataFrame:
+def with_header(first_pages: DataFrame, rules: Rules) -> DataFrame:
     """Add the flight that page 1 shows, and `has_header`, which is false for landing pages and without pages.
 
     Times are positional. The first is usually the print stamp, followed by take-off and landing.
     """
-    page, lowered, times = first_page.first_page(F.col("pages")), F.col("_lowered"), F.col("_times")
-    above_results = F.substring_index(lowered, rules.header_end, 1)
-    header = {
-        "has_header": page.isNotNull() & first_page.landing_code(page, rules).isNull(),
-        "airline": first_page.airline(lowered, rules.airlines),
-        **{f"time_{index + 1}": F.get(times, index) for index in range(3)},
-        "n_times": F.array_size(times),
-        "stop_type": first_page.stop_type(F.col("_stops")),
-        "flight_date": first_page.flight_date(lowered),
-    }
-    return (
-        captures.withColumn("_lowered", F.lower(page))
-        .withColumns(
-            {
-                "_times": first_page.clock_times(above_results),
-                "_stops": first_page.stop_text(above_results, rules.stop_window),
-            }
-        )
-        .withColumns(header)
-        .drop("_lowered", "_times", "_stops")
-    )
+    return reduce(lambda rows, columns: rows.withColumns(columns), _header_steps(rules), first_pages)
 
 
-def with_errors(captures: DataFrame, rules: Rules) -> DataFrame:
+def with_errors(first_pages: DataFrame, rules: Rules) -> DataFrame:
     """Add `errors`, the up to two (error_code, snippet) entries of page 1."""
-    paged = captures.withColumn("_page", first_page.first_page(F.col("pages")))
-    return paged.withColumn("errors", first_page.page_errors(F.col("_page"), rules)).drop("_page")
+    return first_pages.withColumn("errors", _errors(rules))
 
 
 def capture_lines(captures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """(path, line_no, line) for each line of each capture's offer section."""
-    numbered = F.posexplode(lines.offer_lines(F.col("pages"), rules.offers_end)).alias("index", "line")
+    numbered = F.posexplode(_lines(rules)).alias("index", "line")
     return captures.select("path", numbered).select("path", (F.col("index") + 1).alias("line_no"), "line")
 
 
@@ -81,5 +62,44 @@ def paired_offers(captures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def flight_headers(captures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The flight of each capture that has a first page other than a landing page."""
-    headers = with_header(captures, rules).where("has_header")
+    headers = with_header(with_first_page(captures), rules).where("has_header")
     return headers.select("path", "airline", "time_1", "time_2", "time_3", "n_times", "stop_type", "flight_date")
+
+
+# Building these expressions takes over a thousand calls into the JVM, so repeated runs and batches share them.
+
+
+@lru_cache
+def _lines(rules: Rules) -> Column:
+    return lines.offer_lines(F.col("pages"), rules.offers_end)
+
+
+@lru_cache
+def _offers(rules: Rules) -> dict[str, Column]:
+    return {
+        "route": route_of(F.col("file_name")),
+        "search_date": lines.search_date(F.col("lines"), rules.stamp_lines),
+        "offers": lines.offers_on(F.col("lines"), rules.sellers),
+    }
+
+
+@lru_cache
+def _errors(rules: Rules) -> Column:
+    return first_page.page_errors(F.col("page"), F.col("lowered"), rules)
+
+
+@lru_cache
+def _header_steps(rules: Rules) -> tuple[dict[str, Column], ...]:
+    page, top, times = F.col("lowered"), F.col("above_results"), F.col("times")
+    return (
+        {"above_results": F.substring_index(page, rules.header_end, 1)},
+        {"times": first_page.clock_times(top), "stop_text": first_page.stop_text(top, rules.stop_window)},
+        {
+            "has_header": page.isNotNull() & first_page.rule_code(page, rules.landing_pages).isNull(),
+            "airline": first_page.airline(page, rules.airlines),
+            **{f"time_{index + 1}": F.get(times, index) for index in range(3)},
+            "n_times": F.array_size(times),
+            "stop_type": first_page.stop_type(F.col("stop_text")),
+            "flight_date": first_page.flight_date(page),
+        },
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farewatch.plans.extract import blind_spots, findings, parsing
+from farewatch.plans.extract import blind_spots, failure_pages, findings, parsing
 from farewatch.sources.tables import read_captures, read_rules, read_table
 from farewatch.sources.workspace import work_folder, write_and_read
 
@@ -60,9 +60,9 @@ def unlisted_seller_candidates(spark: SparkSession, tables_dir: str) -> DataFram
 
 def discover_failure_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The captures that gave neither offers nor errors, grouped by the wording of their first page."""
-    return blind_spots.failure_page_groups(read_captures(spark, tables_dir), read_rules(spark, tables_dir))
+    return failure_pages.group_by_wording(read_captures(spark, tables_dir), read_rules(spark, tables_dir))
 
 
 def proposed_error_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The new error rules that those groups suggest, and how many captures each would explain."""
-    return blind_spots.proposed_error_rules(discover_failure_pages(spark, tables_dir))
+    return failure_pages.proposed_rules(discover_failure_pages(spark, tables_dir))

@@ -16,7 +16,7 @@ from farewatch.schemas import OFFER_COLUMNS, OFFER_TEXT_COLUMNS, SEARCH
 def audit_runs(offers: DataFrame) -> DataFrame:
     """Per run, the rows that are incomplete, not upper case, wrongly derived, or repeats of an earlier row."""
     broken = {
-        "n_incomplete": ~is_complete(offers, OFFER_COLUMNS),
+        "n_incomplete": ~is_complete(offers.schema, OFFER_COLUMNS),
         "n_not_upper": any_of(F.col(name) != F.upper(name) for name in OFFER_TEXT_COLUMNS),
         "n_wrong_advance": F.col("advance_days") != advance_days(F.col("flight_date"), F.col("search_date")),
         "n_wrong_route": F.upper("route") != route_of(F.col("file_name")),

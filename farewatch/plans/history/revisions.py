@@ -20,8 +20,14 @@ class CurrentOffers:
         self._table = MonthlyTable(journal, "current_offers", OFFER_HISTORY, "search_date")
 
     def merge(self, label: str, runs: DataFrame) -> None:
-        """Merge in whole runs that the table has not seen, in any order. Newer rows replace a print entirely."""
-        self._table.merge(label, runs, lambda rows: keep_latest_version(rows, PRINT, "run_id"))
+        """Merge in whole runs, in any order and as often as needed. A print's newest run replaces all its rows."""
+
+        def resolve(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = stored.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+            versioned = both.withColumn("version", F.struct("run_id", "is_new"))
+            return keep_latest_version(versioned, PRINT, "version").select(*new.columns)
+
+        self._table.merge(label, runs, resolve)
 
     def read(self) -> DataFrame:
         """The table as stored."""

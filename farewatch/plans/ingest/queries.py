@@ -5,8 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from farewatch.operators.ordering import with_position
-from farewatch.plans.collect.queries import WATCH
-from farewatch.plans.defaults import RUN_ID, RUN_MOMENT
+from farewatch.plans.defaults import RUN_ID, RUN_MOMENT, WATCH, new_store, table_extractor
 from farewatch.plans.ingest import publishing
 from farewatch.plans.ingest.accounting import run_totals
 from farewatch.plans.ingest.extractor import Extractor, run_labels
@@ -16,26 +15,13 @@ from farewatch.plans.ingest.sheets import append_sheets
 from farewatch.plans.ingest.workflow import FetchedCaptures, collect_and_extract
 from farewatch.plans.store import Store
 from farewatch.schemas import ID_LEDGER, OFFER, OFFER_COLUMNS, table
-from farewatch.sources.captures import CaptureTable
 from farewatch.sources.journal import Journal
-from farewatch.sources.tables import read_captures, read_offers, read_rules, read_table, table_path
+from farewatch.sources.tables import read_captures, read_offers, read_rules, read_table
 from farewatch.sources.workspace import work_folder
 
 BACKLOG_RUNS = 4
 
 
-def new_store(spark: SparkSession, tables_dir: str, **adopted: str) -> Store:
-    """A new store that continues from the named input tables, as in `offers="offer_history"`."""
-    locations = {role: table_path(tables_dir, name) for role, name in adopted.items()}
-    return Store(spark, work_folder(spark, "store")).adopt(**locations)
-
-
-def table_extractor(store: Store, tables_dir: str, outputs: Outputs | None) -> Extractor:
-    """An extractor over the `captures` table."""
-    source = CaptureTable(read_captures(store.spark, tables_dir))
-    return Extractor(store, source, read_rules(store.spark, tables_dir), outputs)
-
-
 def pending_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The captures that are new or have changed, numbered by path."""
     pending = pending_files(read_table(spark, tables_dir, "captures"), read_table(spark, tables_dir, "file_ledger"))

@@ -25,7 +25,7 @@ def sheet_offers(report_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     )
     offers = typed.withColumn("advance_days", advance_days(F.col("flight_date"), F.col("search_date")))
     excluded = F.lower("seller").isin([seller.lower() for seller in rules.excluded_sellers])
-    return upper_case_text(offers.where(is_complete(offers, OFFER_COLUMNS) & ~excluded).select(*OFFER_COLUMNS))
+    return upper_case_text(offers.where(is_complete(offers.schema, OFFER_COLUMNS) & ~excluded).select(*OFFER_COLUMNS))
 
 
 def append_sheets(store: Store, report_rows: DataFrame, run_id: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

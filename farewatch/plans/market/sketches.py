@@ -69,14 +69,9 @@ def frequent_trips(offers: DataFrame, share: float = 0.002, error: float = 0.001
     trips = offers.where(F.col("route").isNotNull() & F.col("flight_date").isNotNull()).select(
         F.concat_ws(" ", F.unix_date("flight_date"), "route").alias("trip")
     )
-    # The tasks' sketches are merged in two steps, so that no single task has to take them all.
-    tracked = slots * 3 // 4
-    merged = trips.groupBy(F.spark_partition_id() % 256).agg(
-        F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(trip, {tracked})").alias("sketch")
-    )
-    top = merged.agg(
-        F.sum("n").alias("n"),
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_results})").alias("top"),
+    # One sketch per core rather than per input split keeps the final merge independent of the table's size.
+    top = trips.coalesce(offers.sparkSession.sparkContext.defaultParallelism).agg(
+        F.count("*").alias("n"), F.expr(f"approx_top_k(trip, {most_results}, {slots * 3 // 4})").alias("top")
     )
     parts = F.split("item", " ", 2)
     return (

@@ -90,9 +90,9 @@ class Store:
         """Note in a master commit that these (path, signature) have been processed."""
         draft.write("file_ledger", conform(_stamped(files, draft, run_id), FILE_LOG))
 
-    def record_uploads(self, draft: Draft, run_id: str, uploads: DataFrame) -> DataFrame:
+    def record_uploads(self, draft: Draft, run_id: str, uploads: DataFrame) -> None:
         """Note in an uploads commit that these rows of a fetch list have been fetched."""
-        return draft.write("id_ledger", conform(_stamped(uploads, draft, run_id), UPLOAD_LOG))
+        draft.write("id_ledger", conform(_stamped(uploads, draft, run_id), UPLOAD_LOG))
 
     def _last_row_id(self, parts: list[str]) -> int:
         for location in reversed(parts):

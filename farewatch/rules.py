@@ -71,6 +71,10 @@ class Rules:
     stop_window: int = 200
     snippet_margin: int = 25
 
+    def __post_init__(self) -> None:
+        for name in ("sellers", "airlines", "excluded_sellers", "blocked_pages", "landing_pages"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
+
     def with_sellers(self, seller_names: DataFrame) -> "Rules":
         """These rules with the sellers and airlines of a (seller, airline_priority) table.
 

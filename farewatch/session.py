@@ -12,21 +12,31 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site per column operation triples the time to build an expression.
+    # Recording a Python call site for every column operation makes building expressions several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Runs and stream batches repeat the same plans, so their compiled code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
+def local_settings(cores: int) -> dict[str, str]:
+    """Task counts that suit one machine. Spark's defaults assume a cluster."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+
+
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on the cluster that submitted the job, or on `cores` local threads.
 
     Any other session works as well: no result depends on these settings.
     """
-    chosen = dict(SETTINGS)
-    if cores:
-        chosen["spark.master"] = f"local[{cores}]"
-        chosen["spark.sql.shuffle.partitions"] = str(cores)
-    return SparkSession.builder.appName("farewatch").config(map={**chosen, **(settings or {})}).getOrCreate()
+    chosen = {**SETTINGS, **(local_settings(cores) if cores else {}), **(settings or {})}
+    return SparkSession.builder.appName("farewatch").config(map=chosen).getOrCreate()
 
 
 @contextmanager

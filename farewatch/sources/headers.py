@@ -43,13 +43,18 @@ def to_headers(rows: DataFrame) -> DataFrame:
     return rows.select(*under_headers({HEADERS.get(name, name): column(name) for name in rows.columns}))
 
 
+def stored_headers(rows: DataFrame) -> dict[str, str]:
+    """The exact header of each column."""
+    return {field.name: field.metadata.get("header", field.name) for field in rows.schema}
+
+
 def from_headers(rows: DataFrame, schema: StructType, across_kinds: bool = True) -> DataFrame:
     """The columns of `schema`, each from the column with exactly its header, or null if there is none.
 
     Values that do not convert are null. Without `across_kinds`, so is a whole column that is stored
     as another kind (text, number or time) than the schema declares.
     """
-    stored = {field.metadata.get("header", field.name): field for field in rows.schema}
+    stored = {header: rows.schema[name] for name, header in stored_headers(rows).items()}
 
     def value(name: str, target: DataType) -> Column:
         field = stored.get(HEADERS.get(name, name))

@@ -73,14 +73,14 @@ class MonthlyTable:
         """The current rows of all months."""
         return read_folders(self.journal.spark, self._locations().values(), self.schema)
 
-    def merge(self, label: str, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the months that `rows` fall in by `resolve` of their stored and their new rows."""
+    def merge(self, label: str, rows: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the months that `rows` fall in by `resolve(their stored rows, rows)`."""
         rows = conform(rows, self.schema)
         touched = {month for (month,) in rows.select(self._month).distinct().collect()}
         locations = [location for month, location in self._locations().items() if month in touched]
         stored = read_folders(self.journal.spark, locations, self.schema)
         with self.journal.begin(label) as draft:
-            merged = resolve(stored.union(rows)).withColumn("month", self._month)
+            merged = resolve(stored, rows).withColumn("month", self._month)
             merged.write.partitionBy("month").parquet(draft.location(self.name))
 
     def _locations(self) -> dict[int, str]:

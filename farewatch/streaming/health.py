@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farewatch.functions.files import route_of
-from farewatch.functions.first_page import blocked_code, first_page, landing_code
+from farewatch.functions.first_page import first_page, rule_code
 from farewatch.operators.latest import keep_last
 from farewatch.plans.ingest.publishing import NO, YES
 from farewatch.rules import DEFAULT_RULES, ROBOT_CHECK, WRONG_PAGE, Rules
@@ -27,12 +27,12 @@ class HourlyHealth:
 
     def start(self, captures: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
         """Start or resume counting."""
-        page = first_page(F.col("pages"))
+        page = _lowered_page()
         judged = captures.select(
             "modified_at",
             page.isNull().alias("unreadable"),
-            blocked_code(page, self._rules).alias("blocked"),
-            landing_code(page, self._rules).alias("landing"),
+            rule_code(page, self._rules.blocked_pages).alias("blocked"),
+            rule_code(page, self._rules.landing_pages).alias("landing"),
         )
         hours = judged.groupBy(F.window("modified_at", "1 hour")).agg(
             F.count("*").alias("n_captures"),
@@ -65,7 +65,7 @@ class RobotCheckEpisodes:
     def start(self, captures: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
         """Start or resume grouping."""
         episodes = (
-            captures.where(blocked_code(first_page(F.col("pages")), self._rules) == ROBOT_CHECK)
+            captures.where(rule_code(_lowered_page(), self._rules.blocked_pages) == ROBOT_CHECK)
             .select(route_of(F.col("file_name")).alias("route"), "modified_at")
             .groupBy("route", F.session_window("modified_at", self._gap))
             .agg(
@@ -120,5 +120,9 @@ class ErrorFlags:
         self._flags.upsert(rows.join(offered, "file_name", "left").fillna(NO, ["in_both"]), draft)
 
 
+def _lowered_page() -> Column:
+    return F.lower(first_page(F.col("pages")))
+
+
 def _side(is_offer: bool) -> Column:
     return F.lit(is_offer).alias("is_offer")

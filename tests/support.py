@@ -43,11 +43,12 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, tables_dir: str) -> None:
-    """The same columns, types and rows as the SQL gives."""
+def assert_matches_sql(result: DataFrame, sql: str, tables_dir: str) -> int:
+    """The same columns, types and rows as the SQL gives. Returns how many rows were compared."""
     actual, expected = result.toArrow(), run_sql(sql, tables_dir)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(rows_of(actual), rows_of(expected))
+    return len(actual)
 
 
 def _equal(a: object, b: object, tolerance: float) -> bool:
@@ -57,4 +58,4 @@ def _equal(a: object, b: object, tolerance: float) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple(f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in row)
+    return tuple(f"{value + 0.0:.12e}" if type(value) in (int, float) else repr(value) for value in row)
