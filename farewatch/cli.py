@@ -10,20 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farewatch.functions.dates import run_label
 from farewatch.functions.files import FILE_KINDS
-from farewatch.plans.collect.collector import Fetch, FetchFailed, collect, copy_by_id
+from farewatch.plans.collect.collector import FetchFailed, collect, copy_by_id
 from farewatch.plans.collect.uploads import Watch
 from farewatch.plans.datasets.catalog import inventory
 from farewatch.plans.datasets.explorer import TOP_COUNTS, Explorer, preview, quick_charts
 from farewatch.plans.datasets.merger import merge
 from farewatch.plans.datasets.mirror import copy_by_path, mirror_plan, sync_mirror
 from farewatch.plans.ingest.extractor import Extractor, run_labels
+from farewatch.plans.ingest.migration import migrate
 from farewatch.plans.ingest.publishing import Outputs, publish
 from farewatch.plans.ingest.workflow import collect_and_extract
 from farewatch.plans.store import Store
 from farewatch.rules import DEFAULT_RULES, LOCAL_ZONE, MONITORED_ROUTES, Rules
 from farewatch.session import build_session
 from farewatch.sources.captures import CaptureFolder, pdf_pages, text_pages
-from farewatch.sources.folders import Folder, list_files
+from farewatch.sources.folders import Folder, Transfer, list_files
 from farewatch.sources.journal import Journal
 from farewatch.streaming.ingestion import start_extractor
 from farewatch.streaming.runner import Schedule
@@ -66,6 +67,11 @@ def _adopt(spark: SparkSession, args: Arguments) -> None:
     Store(spark, args.store).adopt(args.offers, args.errors, args.file_ledger, args.id_ledger)
 
 
+def _migrate(spark: SparkSession, args: Arguments) -> None:
+    """Take over published Parquet files and JSON state files, so that nothing is fetched or extracted again."""
+    migrate(Store(spark, args.store), _run_id(args), args.offers, args.errors, args.signatures, args.fetched_ids)
+
+
 def _collect(spark: SparkSession, args: Arguments) -> None:
     """List the uploads not seen before, fetch them into the inbox, and remember their ids."""
     manifest = spark.read.parquet(args.manifest)
@@ -109,9 +115,9 @@ def _explore(spark: SparkSession, args: Arguments) -> None:
     explorer, journal = Explorer(spark, args.folder, args.kinds, args.prefix), Journal(spark, args.out)
     combined = explorer.export(journal)
     with journal.begin("dashboard") as draft:
-        draft.write("inventory", inventory(explorer.catalog, explorer.files.folder.name, zone=args.zone))
-        draft.write("charts", quick_charts(combined, args.top))
-        draft.write("metrics", explorer.metrics()).show()
+        draft.overwrite("inventory", inventory(explorer.catalog, explorer.files.folder.name, zone=args.zone))
+        draft.overwrite("charts", quick_charts(combined, args.top))
+        draft.overwrite("metrics", explorer.metrics()).show()
     preview(combined, args.columns).show()
 
 
@@ -123,6 +129,12 @@ def _mirror(spark: SparkSession, args: Arguments) -> None:
     sync_mirror(Journal(spark, args.out), plan, run_label(zone=args.zone), fetch).groupBy("state").count().show()
 
 
+def _obsolete(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of a journal that no new reader needs. The library never removes them itself."""
+    for folder in Journal(spark, args.journal).obsolete():
+        print(folder)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of input tables, and show its result or write it to a new folder."""
     result = ready_made_queries()[args.name](spark, args.tables)
@@ -140,7 +152,7 @@ def _watched(args: Arguments) -> Watch:
     return Watch(args.folder_id, args.cutoff, args.zone)
 
 
-def _fetch(spark: SparkSession, args: Arguments) -> Fetch | None:
+def _fetch(spark: SparkSession, args: Arguments) -> Transfer | None:
     return copy_by_id(Folder.at(spark, args.remote), Folder.at(spark, args.inbox)) if args.remote else None
 
 
@@ -187,6 +199,12 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("--offers", "--errors", "--file-ledger", "--id-ledger"):
         option(name, metavar="TABLE")
 
+    option = command(_migrate, store, run)
+    option("--offers", help="Parquet file of offers under the Portuguese headers; its name may be a shell pattern")
+    option("--errors", help="the same for errors")
+    option("--signatures", help="JSON object from each processed path to its 'size-mtime'")
+    option("--fetched-ids", help="JSON object whose lists hold the ids of fetched uploads")
+
     command(_collect, store, run, inbox, uploads)
 
     option = command(_extract, store, run, inbox, prints, outputs)
@@ -225,6 +243,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--out", required=True, help="root for the plan and the fetch list, outside the folder")
     option("--remote", help="the remote data folder")
 
+    option = command(_obsolete)
+    option("journal", help="the root of an output, or the master, uploads or published folder of a store")
+
     option = command(_query)
     option("name", choices=ready_made_queries(), metavar="name", help="one of: %(choices)s")
     option("tables", help="folder of the input tables")

@@ -20,7 +20,8 @@ def join_next_event(
         return F.floor(F.unix_seconds(time) / slot_seconds).alias("_slot")
 
     slotted = rows.select("*", slot(row_time))
-    happened = events.where(F.col(event_time).isNotNull()).select(key, slot(event_time), F.struct(*payload).alias("event"))
+    timed = events.where(F.col(event_time).isNotNull())
+    happened = timed.select(key, slot(event_time), F.struct(*payload).alias("event"))
     later_slots = Window.partitionBy(key).orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
     slots = (
         happened.unionByName(slotted.select(key, "_slot"), allowMissingColumns=True)

@@ -1,8 +1,8 @@
 """Totals for every two players who meet, without producing a row for each meeting.
 
 A self-join would turn a group of k players into k * k rows. Here each task lays its groups out as a
-matrix of groups by players and reduces it column against columns, so all that leaves the task is
-one running total per two players.
+matrix of groups by players and reduces it column against columns, so what leaves the task is one
+row per two players for thousands of groups.
 """
 
 from collections.abc import Iterator, Sequence
@@ -37,7 +37,7 @@ def contest_totals(
     schema = to_arrow_schema(_TOTALS)
 
     def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             for columns in _tally(batch["entries"], matrix_cells):
                 yield pa.record_batch(columns, schema)
 
@@ -50,29 +50,29 @@ def contest_totals(
 def _tally(groups: pa.ListArray, matrix_cells: int) -> Iterator[list]:
     entries = groups.flatten()
     players = entries.field("player").unique().sort()
-    if len(groups) > 1 and len(groups) * len(players) > matrix_cells:
+    if len(groups) > 1 and max(len(groups), len(players)) * len(players) > matrix_cells:
         yield from _tally(groups[: len(groups) // 2], matrix_cells)
         yield from _tally(groups[len(groups) // 2 :], matrix_cells)
         return
 
     sizes = groups.value_lengths().to_numpy()
     cells = np.repeat(np.arange(len(groups)), sizes), pc.index_in(entries.field("player"), players).to_numpy()
-    scores, logs = np.zeros((2, len(groups), len(players)))
-    scores[cells] = entries.field("score").to_numpy()
-    logs[cells] = np.log(scores[cells])
-    weights = np.stack([np.ones(len(groups)), 1 / sizes])
-
-    totals = []
-    for a in range(len(players)):
-        attended = np.flatnonzero(scores[:, a])
-        field, field_logs, weight = scores[attended, a:], logs[attended, a:], weights[:, attended]
-        present = (field > 0).astype(float)
-        n_met, share = weight @ present
-        log_ratio, share_log_ratio = (weight * field_logs[:, 0]) @ present - weight @ field_logs
-        a_lower, n_ties = (field[:, :1] < field).sum(axis=0), (field[:, :1] == field).sum(axis=0)
-        met = np.flatnonzero(n_met)
-        sums = n_met.astype(np.int64), a_lower, n_ties, log_ratio, share, share_log_ratio
-        totals.append([np.full(len(met), a), a + met, *(values[met] for values in sums)])
-    if totals:
-        first, second, *sums = map(np.concatenate, zip(*totals))
-        yield [players.take(first), players.take(second), *sums]
+    scores, logs, present = np.zeros((3, len(groups), len(players)))
+    scores[cells] = values = entries.field("score").to_numpy()
+    logs[cells], present[cells] = np.log(values), 1
+    weighted = present / sizes[:, None]
+
+    n_met = (present.T @ present).astype(np.int64)
+    attended = (cells[0][cells[1] == player] for player in range(len(players)))
+    lower = np.array([(scores[rows, player, None] < scores[rows]).sum(axis=0) for player, rows in enumerate(attended)])
+    own_logs, weighted_logs = logs.T @ present, logs.T @ weighted
+    sums = {
+        "n_met": n_met,
+        "a_lower": lower,
+        "n_ties": n_met - lower - lower.T,
+        "log_ratio": own_logs - own_logs.T,
+        "share": present.T @ weighted,
+        "share_log_ratio": weighted_logs - weighted_logs.T,
+    }
+    a, b = np.nonzero(np.triu(n_met))
+    yield [players.take(a), players.take(b), *(sums[name][a, b] for name in _SUMS.names)]

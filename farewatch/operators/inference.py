@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from farewatch.functions.columns import column
-from farewatch.functions.dates import HOUR, SIXTY, YEAR
+from farewatch.functions.dates import HOUR, SIXTY, YEAR, to_instant
 from farewatch.operators.variants import NUMBER_KINDS, Variant, united
 
 MIN_TIMES = 3
@@ -95,6 +95,19 @@ def promote_text(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns(typed_columns(rows, text_columns(names)))
 
 
+def converted_cells(typed: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """(key, column_name, number_value, time_value) for each cell that `promote_text` converted; times are UTC."""
+    no_number, no_time = F.lit(None).cast("double"), F.lit(None).cast("timestamp_ltz")
+    cells = []
+    for name in names:
+        if isinstance(typed.schema[name].dataType, NumericType):
+            cells.append((name, column(name).cast("double"), no_time))
+        elif not isinstance(typed.schema[name].dataType, StringType):
+            cells.append((name, no_number, to_instant(column(name))))
+    shape = "array<struct<column_name:string,number_value:double,time_value:timestamp_ltz>>"
+    return typed.select(key, F.inline(F.array(*(F.struct(F.lit(name), *pair) for name, *pair in cells)).cast(shape)))
+
+
 def column_roles(rows: DataFrame, ignore: Sequence[str] = ()) -> tuple[list[str], list[str]]:
     """The columns of a typed table that can serve as categories, and those that can be summed."""
     fields = [field for field in rows.schema if field.name not in ignore]

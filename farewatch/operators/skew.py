@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from farewatch.functions.columns import all_of, first_case, quoted
 
 HOT_ROWS_SETTING = "spark.farewatch.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
+DEFAULT_HOT_ROWS = 10_000
 
 # With this many keys split, any other holds less than 1/4096 of the table.
 _MOST_HOT_KEYS = 4096
 # The hot keys share about this many tasks at most, which also bounds the copies that a salted join makes.
 _MOST_WAYS = 16_384
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+_SAMPLED_ROWS_PER_HOT_KEY = 30
 
 
 @dataclass(frozen=True)
@@ -49,20 +49,26 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys with more rows than `spark.farewatch.hotKeyRows`, from a sample of the key columns."""
-    threshold = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    sizes = dict(
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys))
+    """The keys that alone would fill a quarter of a shuffle partition, from a sample of the key columns.
+
+    A key with no more rows than `spark.farewatch.hotKeyRows` is never worth splitting.
+    """
+    settings = rows.sparkSession.conf
+    least = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least)
+    heaviest = dict(
+        rows.sample(fraction, seed=0)
+        .select(F.xxhash64(*keys).alias("hash"))
+        .rollup("hash")
         .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > threshold)
+        .where(F.col("size") > least)
         .orderBy(F.desc("size"))
-        .limit(_MOST_HOT_KEYS)
+        .limit(_MOST_HOT_KEYS + 1)
         .collect()
     )
-    rows_per_task = max(threshold / 4, sum(sizes.values()) / _MOST_WAYS)
+    partition = heaviest.pop(None, 0) / int(settings.get("spark.sql.shuffle.partitions"))
+    sizes = {key_hash: size for key_hash, size in heaviest.items() if size > partition / 4}
+    rows_per_task = max(partition / 16, sum(sizes.values()) / _MOST_WAYS)
     doublings = {key_hash: max(0, math.ceil(math.log2(size / rows_per_task))) for key_hash, size in sizes.items()}
     return HotKeys(tuple(keys), {key_hash: 2**times for key_hash, times in doublings.items()})
 

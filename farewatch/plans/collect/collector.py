@@ -1,7 +1,6 @@
 """One run of the collector."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,12 +10,10 @@ from farewatch.operators.skew import join_groups
 from farewatch.plans.collect.uploads import Watch, in_fetch_order, unseen_uploads, with_kept
 from farewatch.plans.store import Store
 from farewatch.session import concurrently
-from farewatch.sources.folders import Folder, copy_file, transfer_each
+from farewatch.sources.folders import Folder, Transfer, copy_file, transfer_each
 
 log = logging.getLogger(__name__)
 
-Fetch = Callable[[dict], None]
-
 
 @dataclass(frozen=True)
 class CollectReport:
@@ -31,7 +28,7 @@ class FetchFailed(RuntimeError):
     """Some uploads could not be fetched. The others are in the ledger, and the next run takes the rest."""
 
 
-def copy_by_id(remote: Folder, inbox: Folder) -> Fetch:
+def copy_by_id(remote: Folder, inbox: Folder) -> Transfer:
     """Fetch from a folder or bucket that keeps each upload under its id. Superseded uploads are not copied."""
 
     def fetch(upload: dict) -> None:
@@ -41,14 +38,16 @@ def copy_by_id(remote: Folder, inbox: Folder) -> Fetch:
     return fetch
 
 
-def collect(store: Store, manifest: DataFrame, watch: Watch, run_id: str, fetch: Fetch | None = None) -> CollectReport:
+def collect(
+    store: Store, manifest: DataFrame, watch: Watch, run_id: str, fetch: Transfer | None = None
+) -> CollectReport:
     """Write the list of unseen uploads, fetch them, and add their ids to the ledger.
 
     `fetch` runs on the executors, once for each row of the list. Without it the list is the hand-over
     to whatever moves the files. With nothing new, nothing is written.
     """
-    unseen = unseen_uploads(manifest, store.id_ledger(), watch)
-    n_found, ordered = concurrently(store.spark, [manifest.where(watch.matches()).count, lambda: in_fetch_order(unseen)])
+    found, unseen = manifest.where(watch.matches()), unseen_uploads(manifest, store.id_ledger(), watch)
+    n_found, ordered = concurrently(store.spark, [found.count, lambda: in_fetch_order(unseen)])
     n_new, planned = ordered.count(), with_kept(ordered)
     log.info("Collector run %s: %d found, %d new", run_id, n_found, n_new)
     if not n_new:
@@ -56,10 +55,10 @@ def collect(store: Store, manifest: DataFrame, watch: Watch, run_id: str, fetch:
 
     n_failed = 0
     with store.uploads.begin(run_id) as draft:
-        taken = planned = draft.write("fetch_list", planned)
+        taken = planned = draft.append("fetch_list", planned)
         if fetch:
             attempts = transfer_each(planned, fetch)
-            n_failed = draft.write("fetch_failures", attempts.where(F.col("error").isNotNull())).count()
+            n_failed = draft.append("fetch_failures", attempts.where(F.col("error").isNotNull())).count()
             taken = _safely_fetched(attempts) if n_failed else planned
         store.record_uploads(draft, run_id, taken)
     if n_failed:
@@ -72,6 +71,7 @@ def _safely_fetched(attempts: DataFrame) -> DataFrame:
 
     A later one is fetched again with the retry, or the older upload would end up overwriting it.
     """
-    failures = attempts.where(F.col("error").isNotNull()).groupBy("local_name").agg(F.min("fetch_order").alias("failed"))
+    failed = attempts.where(F.col("error").isNotNull())
+    failures = failed.groupBy("local_name").agg(F.min("fetch_order").alias("failed"))
     checked = join_groups(attempts, failures, ["local_name"], "left")
     return checked.where(F.col("failed").isNull() | (F.col("fetch_order") < F.col("failed")))

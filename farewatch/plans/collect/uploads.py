@@ -74,7 +74,8 @@ def ingest_lag(manifest: DataFrame, id_ledger: DataFrame, file_ledger: DataFrame
     fetched = id_ledger.select("file_id", F.lit(True).alias("fetched"))
     uploads = watched_uploads(manifest, watch).join(fetched, "file_id", "left")
     runs = file_ledger.select("path", run_instant(F.col("run_id"), watch.zone).alias("run_at"), "run_id")
-    traced = join_next_event(uploads.withColumn("path", inbox_path(F.col("local_name"))), runs, "path", "created_at", "run_at")
+    in_inbox = uploads.withColumn("path", inbox_path(F.col("local_name")))
+    traced = join_next_event(in_inbox, runs, key="path", row_time="created_at", event_time="run_at")
     waited = F.unix_micros("run_at") - F.unix_micros("created_at")
     state = F.when(F.col("fetched").isNull(), "not_fetched").when(F.col("run_id").isNull(), "waiting")
     return traced.select(

@@ -14,7 +14,6 @@ from farewatch.operators.variants import united
 from farewatch.plans.datasets.catalog import choose_files
 from farewatch.plans.datasets.merger import DEFAULT_OUTPUT, without_output
 from farewatch.schemas import DOUBLE, HEADERS, TEXT, table
-from farewatch.session import concurrently
 from farewatch.sources.folders import Folder, list_files
 from farewatch.sources.headers import from_headers, stored_headers, under_headers
 from farewatch.sources.journal import Journal
@@ -56,8 +55,8 @@ class Explorer:
     def export(self, journal: Journal) -> DataFrame:
         """Commit the combined table and the list of skipped files, and return the table as stored."""
         with journal.begin("export") as draft:
-            writes = [lambda: draft.write("combined", self.combined()), lambda: draft.write("skipped", self.files.skipped())]
-            return concurrently(journal.spark, writes)[0]
+            draft.overwrite("skipped", self.files.skipped())
+            return draft.overwrite("combined", self.combined())
 
     def metrics(self) -> DataFrame:
         """(position, label, amount): the files of each kind, readable or not, and the rows that they hold."""
@@ -83,7 +82,8 @@ class Explorer:
             "counts": top_counts(offers, ["seller"], TOP_COUNTS).select("position", "category", "n_rows"),
             "sums": top_sums(offers, ["route"], ["price"], TOP_SUMS).select("position", "category", "total"),
         }
-        return reduce(DataFrame.union, (rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items()))
+        labelled = (rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
+        return reduce(DataFrame.union, labelled)
 
 
 def preview(combined: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

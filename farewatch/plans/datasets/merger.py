@@ -15,7 +15,7 @@ from farewatch.operators.variants import united
 from farewatch.schemas import DOUBLE, HEADERS, LONG, OFFER, table
 from farewatch.session import concurrently
 from farewatch.sources.folders import Folder, list_files
-from farewatch.sources.headers import under_headers
+from farewatch.sources.headers import from_headers, under_headers
 from farewatch.sources.journal import Journal
 from farewatch.sources.location import Location
 from farewatch.sources.tables import empty_table
@@ -69,6 +69,18 @@ def unite(files: TabularFiles, headers: Collection[str]) -> tuple[DataFrame, dic
     return files.rows(names).select("_path", "_piece", "_row", *columns), names
 
 
+def read_as(files: TabularFiles, schema: StructType, dedupe_on: Sequence[str] = ()) -> DataFrame:
+    """The files' rows under the library's column names and types, optionally the last one per key.
+
+    A `source_path` in the schema is filled with each row's file.
+    """
+    rows, names = unite(files, [*(HEADERS[name] for name in schema.names), *dedupe_on])
+    if dedupe_on:
+        rows = keep_last(rows, [names[header] for header in dedupe_on], input_order())
+    values = {header: F.col(name) for header, name in names.items()} | {HEADERS["source_path"]: F.col("_path")}
+    return from_headers(rows.select(*under_headers(values)), schema)
+
+
 def merge(
     spark: SparkSession,
     location: str,
@@ -106,8 +118,8 @@ def merge(
         stored, (n_read,) = concurrently(
             spark,
             [
-                lambda: draft.write("merged", rows.select(*under_headers(values))),
-                lambda: draft.write("files", files.report()).agg(F.sum("n_rows")).first(),
+                lambda: draft.overwrite("merged", rows.select(*under_headers(values))),
+                lambda: draft.overwrite("files", files.report()).agg(F.sum("n_rows")).first(),
             ],
         )
     n_kept = stored.count() if dedupe_on else n_read
@@ -124,4 +136,5 @@ def audit(files: TabularFiles, dedupe_on: Sequence[str] = OFFER_KEY) -> DataFram
     rows, names = unite(files, dedupe_on)
     kept = keep_last(rows, list(names.values()), input_order()).groupBy(F.col("_path").alias("path")).count()
     n_kept = F.when(F.col("status") != "unreadable", F.coalesce("count", F.lit(0)))
-    return files.report().join(kept, "path", "left").select("path", "status", "n_rows", "n_columns", n_kept.alias("n_kept"))
+    audited = files.report().join(kept, "path", "left")
+    return audited.select("path", "status", "n_rows", "n_columns", n_kept.alias("n_kept"))

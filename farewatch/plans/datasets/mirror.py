@@ -1,12 +1,10 @@
 """Keeping the local data folder in step with the remote repository. Local files are never removed."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.plans.datasets.catalog import DATA_FOLDER, choose_files
-from farewatch.sources.folders import Folder, copy_file, transfer_each
+from farewatch.sources.folders import Folder, Transfer, copy_file, transfer_each
 from farewatch.sources.journal import Journal
 
 
@@ -25,7 +23,7 @@ def mirror_plan(remote_tree: DataFrame, local_files: DataFrame, folder_name: str
     return sizes.withColumn("state", state).withColumn("to_fetch", F.col("state") != "current")
 
 
-def copy_by_path(remote: Folder, local: Folder) -> Callable[[dict], None]:
+def copy_by_path(remote: Folder, local: Folder) -> Transfer:
     """Fetch each planned path from `remote` to the same place below `local`."""
 
     def fetch(file: dict) -> None:
@@ -35,13 +33,13 @@ def copy_by_path(remote: Folder, local: Folder) -> Callable[[dict], None]:
     return fetch
 
 
-def sync_mirror(journal: Journal, plan: DataFrame, label: str, fetch: Callable[[dict], None] | None = None) -> DataFrame:
+def sync_mirror(journal: Journal, plan: DataFrame, label: str, fetch: Transfer | None = None) -> DataFrame:
     """Store a plan and its list of files to fetch, and return the stored plan.
 
     With `fetch`, the executors also fetch them, and the stored list says which failed and why.
     """
     with journal.begin(label) as draft:
-        stored = draft.write("plan", plan)
+        stored = draft.overwrite("plan", plan)
         wanted = stored.where("to_fetch").select("path", "remote_size")
-        draft.write("fetch_list", transfer_each(wanted, fetch) if fetch else wanted)
+        draft.overwrite("fetch_list", transfer_each(wanted, fetch) if fetch else wanted)
     return stored

@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
-from farewatch.functions.dates import to_instant
 from farewatch.functions.files import name_starts_with
-from farewatch.operators.inference import profile, promote_text, text_columns
+from farewatch.operators.inference import converted_cells, profile, promote_text, text_columns
 from farewatch.plans.datasets.catalog import choose_files, inventory, schema_drift
 from farewatch.plans.datasets.mirror import mirror_plan, sync_mirror
 from farewatch.plans.defaults import RUN_ID
-from farewatch.schemas import DOUBLE, INSTANT, LONG, REPORT_CELLS, TEXT, table
+from farewatch.schemas import REPORT_CELLS
 from farewatch.sources.journal import Journal
-from farewatch.sources.tables import empty_table, read_table, spread
+from farewatch.sources.tables import read_table, spread
 from farewatch.sources.workspace import work_folder, write_and_read
 
 SEARCH_TEXT = " Ofertas "
@@ -45,15 +43,4 @@ def promote_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the sheets as a typed table. Its schema depends on the data, so return one row per converted cell."""
     rows = spread(read_table(spark, tables_dir, "report_rows"), "row_id")
     typed = write_and_read(promote_text(rows, REPORT_CELLS), work_folder(spark, "typed"))
-
-    def cell(name: str):
-        is_number = isinstance(typed.schema[name].dataType, NumericType)
-        number, time = (F.col(name), F.lit(None)) if is_number else (F.lit(None), to_instant(F.col(name)))
-        return F.struct(
-            F.lit(name).alias("column_name"), number.cast(DOUBLE).alias("number_value"), time.cast(INSTANT).alias("time_value")
-        )
-
-    converted = [name for name in REPORT_CELLS if not isinstance(typed.schema[name].dataType, StringType)]
-    if not converted:
-        return empty_table(spark, table(row_id=LONG, column_name=TEXT, number_value=DOUBLE, time_value=INSTANT))
-    return typed.select("row_id", F.inline(F.array(*map(cell, converted))))
+    return converted_cells(typed, "row_id", REPORT_CELLS)

@@ -3,6 +3,7 @@
 from farewatch.schemas import REPORT_CELLS
 
 _KIND = r"regexp_extract(lower(path), '\.(parquet|csv|pdf)$', 1)"
+_TIME_FORMATS = [day + time for day in ("%Y-%m-%d", "%d/%m/%Y") for time in ("", " %H:%M:%S", ", %H:%M")]
 
 FILE_CATALOG = f"""
 SELECT path[6:] AS relative_path, {_KIND} AS kind,
@@ -29,7 +30,7 @@ SELECT row_id, column_name, cell,
     CASE WHEN regexp_full_match(dotted, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
         THEN dotted::DOUBLE END AS number,
     CASE WHEN regexp_full_match(trimmed, '(\d{{4}}-\d\d-\d\d|\d\d/\d\d/\d{{4}})( \d\d:\d\d:\d\d|, \d\d:\d\d)?')
-        THEN try_strptime(trimmed, {[day + time for day in ("%Y-%m-%d", "%d/%m/%Y") for time in ("", " %H:%M:%S", ", %H:%M")]})
+        THEN try_strptime(trimmed, {_TIME_FORMATS})
     END AS time
 FROM (
     SELECT *, trim(cell, ' ') AS trimmed, replace(trimmed, ',', '.') AS dotted

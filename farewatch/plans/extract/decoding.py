@@ -9,7 +9,8 @@ from farewatch.sources.captures import CaptureFolder, Decoder, pdf_pages
 def page_texts(spark: SparkSession, folder: str, decoder: Decoder = pdf_pages) -> DataFrame:
     """One row per page of each print directly in `folder`; an unreadable print gives one row with page 0."""
     source = CaptureFolder(spark, folder, decoder)
-    pages = source.load(source.listing()).select("path", "file_name", F.posexplode_outer("pages").alias("index", "text"))
+    captures = source.load(source.listing())
+    pages = captures.select("path", "file_name", F.posexplode_outer("pages").alias("index", "text"))
     return pages.select(
         "path",
         F.coalesce(F.col("index") + 1, F.lit(0)).alias("page_no"),

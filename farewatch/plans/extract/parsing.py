@@ -21,8 +21,14 @@ def with_lines(captures: DataFrame, rules: Rules) -> DataFrame:
 
 
 def with_offers(captures: DataFrame, rules: Rules) -> DataFrame:
-    """Add `route`, `search_date` and `offers`, the ranked (seller, price) pairs before validation."""
-    return with_lines(captures, rules).withColumns(_offers(rules))
+    """Add `route`, `search_date` and `offers`, the ranked (seller, price) pairs before validation.
+
+    If the captures bring a `search_date` of their own, it takes precedence over the print stamp.
+    """
+    columns = _offers(rules)
+    if "search_date" in captures.columns:
+        columns = columns | {"search_date": F.coalesce("search_date", columns["search_date"])}
+    return with_lines(captures, rules).withColumns(columns)
 
 
 def with_first_page(captures: DataFrame) -> DataFrame:

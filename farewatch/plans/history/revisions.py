@@ -50,7 +50,10 @@ def reextraction_diff(offers: DataFrame) -> DataFrame:
         .withColumns({"old_run": F.min("run_id").over(file), "new_run": F.max("run_id").over(file)})
         .where(F.col("old_run") != F.col("new_run"))
         .groupBy("file_name", "seller", "old_run", "new_run")
-        .agg(F.min(F.when(~is_new, F.col("price"))).alias("old_price"), F.min(F.when(is_new, F.col("price"))).alias("new_price"))
+        .agg(
+            F.min(F.when(~is_new, F.col("price"))).alias("old_price"),
+            F.min(F.when(is_new, F.col("price"))).alias("new_price"),
+        )
     )
     old, new = F.col("old_price"), F.col("new_price")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("repriced")

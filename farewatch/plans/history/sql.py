@@ -43,7 +43,8 @@ FROM offer_history GROUP BY file_name
 
 TOP_CATEGORY_COUNTS = " UNION ALL ".join(
     f"""(
-    SELECT '{name}' AS column_name, (row_number() OVER (ORDER BY count(*) DESC, {name} NULLS LAST))::INTEGER AS position,
+    SELECT '{name}' AS column_name,
+        (row_number() OVER (ORDER BY count(*) DESC, {name} NULLS LAST))::INTEGER AS position,
         {name} AS category, count(*) AS n_rows
     FROM offer_history GROUP BY {name} QUALIFY position <= 15
     )"""
@@ -90,7 +91,9 @@ RUN_METRICS = f"""
 SELECT run_id, strftime(timezone('UTC', {run_time("run_id")}), '%Y-%m-%dT%H:%M:%SZ') AS run_utc,
     coalesce(offers.n, 0) AS n_offers, coalesce(errors.n, 0) AS n_errors, coalesce(monitored, 0) AS n_published,
     (sum(coalesce(monitored, 0)) OVER (ORDER BY run_id))::BIGINT AS n_snapshot
-FROM (SELECT run_id, count(*) AS n, count(*) FILTER ({IS_MONITORED}) AS monitored FROM offer_history GROUP BY 1) AS offers
+FROM (
+    SELECT run_id, count(*) AS n, count(*) FILTER ({IS_MONITORED}) AS monitored FROM offer_history GROUP BY 1
+) AS offers
 FULL JOIN (SELECT run_id, count(*) AS n FROM error_history GROUP BY 1) AS errors USING (run_id)
 """
 

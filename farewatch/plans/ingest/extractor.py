@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime, timedelta
 from itertools import count
 
@@ -61,7 +61,7 @@ class Extractor:
         """
         staged = self.stage(run_id, limit)
         report = self.finish(staged) if staged else RunReport(run_id)
-        log.info("Run %s: %d files, %d new offers, %d new errors", run_id, report.n_files, report.n_offers, report.n_errors)
+        log.info("Run %s: %d files, %d new offers, %d new errors", *astuple(report))
         return report
 
     def run_backlog(self, run_ids: Iterable[str], limit: int | None) -> list[RunReport]:

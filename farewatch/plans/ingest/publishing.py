@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farewatch.functions.files import is_monitored
+from farewatch.operators.conform import conform
 from farewatch.operators.skew import join_groups
 from farewatch.plans.store import Store
 from farewatch.rules import MONITORED_ROUTES
-from farewatch.schemas import DATE, ERROR, OFFER, OFFER_COLUMNS, TEXT, table
+from farewatch.schemas import DATE, ERROR, OFFER, TEXT, table
 from farewatch.session import concurrently
 from farewatch.sources.headers import from_headers, to_headers
-from farewatch.sources.journal import Journal
+from farewatch.sources.journal import Draft, Journal
 from farewatch.sources.tables import empty_table
 
 YES, NO = "SIM", "NÃO"
@@ -60,35 +61,20 @@ def flag_errors(errors: DataFrame, offers: DataFrame) -> DataFrame:
     return flagged.fillna(NO, ["in_both"])
 
 
-def publish(
-    journal: Journal, offers: DataFrame, errors: DataFrame, run_id: str, outputs: Outputs = Outputs()
-) -> None:
+def publish(journal: Journal, offers: DataFrame, errors: DataFrame, run_id: str, outputs: Outputs = Outputs()) -> None:
     """Publish the master tables as of a run: the offers of the monitored routes and the errors of all routes."""
-    monitored = offers.where(is_monitored(F.col("route"), outputs.routes)).drop("row_id")
+    monitored = offers.where(is_monitored(F.col("route"), outputs.routes)) if "route" in offers.columns else offers
+    snapshot = monitored.where(F.col("run_id") == run_id) if outputs.snapshot == "delta" else monitored
     with journal.begin(run_id) as draft:
-
-        def write_offers(name: str, rows: DataFrame) -> None:
-            draft.write(name, to_headers(rows.drop("run_id")))
-
-        def write_sheet(sheet: str, rows: DataFrame) -> None:
-            dates = {f.name: F.date_format(f.name, "dd/MM/yyyy") for f in rows.schema if f.dataType == DATE}
-            to_headers(rows.withColumns(dates)).write.options(**_CSV).csv(draft.location(sheet))
-
-        def write_errors() -> None:
-            flagged = flag_errors(errors, offers).select(*FLAGGED_ERROR.names, "run_id")
-            if outputs.consolidated and not errors.isEmpty():
-                flagged = from_headers(draft.write("errors", to_headers(flagged)), FLAGGED_ERROR)
-            if outputs.report:
-                write_sheet(ERROR_SHEET, flagged.select(*FLAGGED_ERROR.names))
-
-        writes = [write_errors] if outputs.consolidated or outputs.report else []
+        writes = []
         if outputs.consolidated:
-            writes.append(partial(write_offers, "offers", monitored))
+            writes.append(partial(draft.overwrite, "offers", to_headers(monitored.drop("row_id", "run_id"))))
         if outputs.snapshot:
-            rows = monitored.where(F.col("run_id") == run_id) if outputs.snapshot == "delta" else monitored
-            writes.append(partial(write_offers, "snapshots", rows))
+            writes.append(partial(draft.append, "snapshots", to_headers(snapshot.drop("row_id", "run_id"))))
         if outputs.report:
-            writes.append(partial(write_sheet, OFFER_SHEET, monitored.select(*OFFER_COLUMNS)))
+            writes.append(partial(_write_sheet, draft, OFFER_SHEET, monitored))
+        if outputs.consolidated or outputs.report:
+            writes.append(partial(_write_errors, draft, errors, offers, outputs))
         concurrently(journal.spark, writes)
 
 
@@ -126,6 +112,19 @@ def run_report(journal: Journal, run_id: str, sheet: str = OFFER_SHEET) -> DataF
     return journal.spark.read.schema(_SHEETS[sheet]).options(**_CSV).csv(location)
 
 
+def _write_errors(draft: Draft, errors: DataFrame, offers: DataFrame, outputs: Outputs) -> None:
+    flagged = flag_errors(errors, offers).select(*FLAGGED_ERROR.names, "run_id")
+    if outputs.consolidated and not errors.isEmpty():
+        flagged = from_headers(draft.overwrite("errors", to_headers(flagged)), FLAGGED_ERROR)
+    if outputs.report:
+        _write_sheet(draft, ERROR_SHEET, flagged)
+
+
+def _write_sheet(draft: Draft, sheet: str, rows: DataFrame) -> None:
+    dates = {field.name: F.date_format(field.name, "dd/MM/yyyy") for field in rows.schema if field.dataType == DATE}
+    to_headers(conform(rows.withColumns(dates), _SHEETS[sheet])).write.options(**_CSV).csv(draft.location(sheet))
+
+
 def _read(journal: Journal, location: str | None, schema: StructType) -> DataFrame:
     if location is None:
         return empty_table(journal.spark, schema)

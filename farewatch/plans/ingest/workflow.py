@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.operators.latest import keep_last
-from farewatch.plans.collect.collector import CollectReport, Fetch, FetchFailed, collect
+from farewatch.plans.collect.collector import CollectReport, FetchFailed, collect
 from farewatch.plans.collect.uploads import Watch, inbox_path
 from farewatch.plans.ingest.extractor import Extractor, RunReport
 from farewatch.plans.store import Store
 from farewatch.sources.captures import is_capture_name
+from farewatch.sources.folders import Transfer
 
 
 @dataclass(frozen=True)
@@ -28,18 +29,21 @@ class FetchedCaptures:
     def listing(self) -> DataFrame:
         fetched = self.store.id_ledger().where(is_capture_name(F.col("local_name")))
         inbox = keep_last(fetched, ["local_name"], ["commit_no", "fetch_order"]).select(
-            inbox_path(F.col("local_name")).alias("path"), "file_id", "local_name", F.col("created_at").alias("modified_at")
+            inbox_path(F.col("local_name")).alias("path"),
+            F.col("local_name").alias("file_name"),
+            F.col("created_at").alias("modified_at"),
+            "file_id",
         )
         return inbox.join(self.captures.select("path", "size_bytes"), "path", "left")
 
     def load(self, files: DataFrame) -> DataFrame:
         decoded = self.captures.select("path", "file_name", "pages").join(files.select("path", "file_id"), "path")
-        lost = files.where(F.col("size_bytes").isNull()).select("path", F.col("local_name").alias("file_name"), "file_id")
+        lost = files.where(F.col("size_bytes").isNull()).select("path", "file_name", "file_id")
         return decoded.unionByName(lost, allowMissingColumns=True)
 
 
 def collect_and_extract(
-    extractor: Extractor, manifest: DataFrame, watch: Watch, run_id: str, fetch: Fetch | None = None
+    extractor: Extractor, manifest: DataFrame, watch: Watch, run_id: str, fetch: Transfer | None = None
 ) -> tuple[CollectReport, RunReport]:
     """Run the collector and then the extractor on one store.
 

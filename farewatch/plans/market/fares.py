@@ -101,9 +101,11 @@ def cheapest_round_trips(offers: DataFrame, min_stay: int = 1, max_stay: int = 3
         .agg(F.min("price").alias("price"))
     )
     reverse = F.concat(F.substring("route", 4, 3), F.substring("route", 1, 3))
-    roles = legs.select("search_date", "flight_date", "price", F.posexplode(F.array("route", reverse)).alias("role", "route"))
+    both_routes = F.posexplode(F.array("route", reverse)).alias("role", "route")
+    roles = legs.select("search_date", "flight_date", "price", both_routes)
     is_return = F.col("role") == 1
-    stay = Window.partitionBy("route", "search_date").orderBy(F.unix_date("flight_date")).rangeBetween(min_stay, max_stay)
+    flights = Window.partitionBy("route", "search_date").orderBy(F.unix_date("flight_date"))
+    stay = flights.rangeBetween(min_stay, max_stay)
     matched = roles.withColumn("back", F.min(F.when(is_return, F.struct("price", "flight_date"))).over(stay))
     return matched.where(~is_return & F.col("back").isNotNull()).select(
         "route",

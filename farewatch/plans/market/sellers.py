@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farewatch.operators.contests import contest_totals
 from farewatch.operators.quantiles import exact_quantiles
 from farewatch.plans.market.offers import seller_prices, usable_offers
+from farewatch.rules import seller_list
 from farewatch.schemas import SEARCH
 
 
@@ -32,7 +33,7 @@ def best_offer_per_search(offers: DataFrame) -> DataFrame:
 
 
 def seller_rank_share(offers: DataFrame) -> DataFrame:
-    """Per route and seller: how often it appears and ranks first, second or third, and its distance to the best price."""
+    """Per route and seller: how often it appears and ranks first, second or third, and its price against the best."""
     entries = (
         usable_offers(offers, "file_name", "route", "seller")
         .groupBy(*SEARCH, "route", "seller")
@@ -81,18 +82,13 @@ def seller_head_to_head(offers: DataFrame) -> DataFrame:
 
 def airline_vs_agencies(offers: DataFrame, seller_names: DataFrame) -> DataFrame:
     """Per route and airline: how often the cheapest agency beats the airline's own price, and their median ratio."""
-    agencies = seller_names.where(F.col("airline_priority").isNull()).select(F.upper("seller").alias("seller")).distinct()
+    agencies = sorted({row.seller.upper() for row in seller_list(seller_names) if row.airline_priority is None})
     named = usable_offers(offers, "file_name", "route", "airline", "seller").withColumns(
         {name: F.upper(name) for name in ("route", "airline", "seller")}
     )
     is_direct, price = F.col("seller") == F.col("airline"), F.col("price")
-    ratio = F.min(F.when(~is_direct & F.col("is_agency"), price)) / F.min(F.when(is_direct, price))
-    searches = (
-        named.join(agencies.withColumn("is_agency", F.lit(True)), "seller", "left")
-        .groupBy(*SEARCH, "route", "airline")
-        .agg(ratio.alias("ratio"))
-        .where(F.col("ratio").isNotNull())
-    )
+    ratio = F.min(F.when(~is_direct & F.col("seller").isin(agencies), price)) / F.min(F.when(is_direct, price))
+    searches = named.groupBy(*SEARCH, "route", "airline").agg(ratio.alias("ratio")).where(F.col("ratio").isNotNull())
     counts = {"n_undercut": F.col("ratio") < 1, "n_equal": F.col("ratio") == 1}
     summary = exact_quantiles(searches, ["route", "airline"], "ratio", {"median_ratio": 0.5}, counts)
     return summary.select("route", "airline", F.col("n").alias("n_searches"), *counts, "median_ratio")

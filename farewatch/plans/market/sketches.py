@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions.columns import all_of
@@ -20,23 +20,25 @@ def price_percentiles(offers: DataFrame) -> DataFrame:
     """Per route and airline: the exact number of offers and approximate price percentiles."""
     estimates = F.percentile_approx("price", list(PERCENTILES.values()), _RANK_ACCURACY).alias("estimates")
     groups = usable_offers(offers, "route", "airline").groupBy("route", "airline")
-    return groups.agg(F.count("*").alias("n_offers"), estimates).select(
-        "route", "airline", "n_offers", *(F.col("estimates")[index].alias(name) for index, name in enumerate(PERCENTILES))
-    )
+    named = (F.col("estimates")[index].alias(name) for index, name in enumerate(PERCENTILES))
+    return groups.agg(F.count("*").alias("n_offers"), estimates).select("route", "airline", "n_offers", *named)
 
 
 def coverage_sketches(offers: DataFrame) -> DataFrame:
     """Per route and search month: the number of offers and HyperLogLog sketches of the files and the flights."""
-    flight = ["flight_date", "airline", "time_2"]
-    flight_hash = F.when(all_of(F.col(name).isNotNull() for name in flight), F.xxhash64(*flight))
+
+    def sketch(*names: str) -> Column:
+        # Hashing joins several columns into one item, and keeps empty text, which a sketch would ignore.
+        known = all_of(F.col(name).isNotNull() for name in names)
+        return F.hll_sketch_agg(F.when(known, F.xxhash64(*names)), _LOG2_REGISTERS)
+
     return (
         offers.where(F.col("route").isNotNull() & F.col("search_date").isNotNull())
         .groupBy("route", F.trunc("search_date", "month").alias("month"))
         .agg(
             F.count("*").alias("n_offers"),
-            # A sketch ignores empty text, so it is given the name's hash.
-            F.hll_sketch_agg(F.when(F.col("file_name").isNotNull(), F.xxhash64("file_name")), _LOG2_REGISTERS).alias("files"),
-            F.hll_sketch_agg(flight_hash, _LOG2_REGISTERS).alias("flights"),
+            sketch("file_name").alias("files"),
+            sketch("flight_date", "airline", "time_2").alias("flights"),
         )
     )
 

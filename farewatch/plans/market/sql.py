@@ -19,8 +19,8 @@ WITH entries AS (
 ), searches AS (SELECT run_id, file_name, route, min(price) AS best FROM entries GROUP BY ALL),
 routes AS (SELECT route, count(*) AS n_route_searches FROM searches GROUP BY route)
 SELECT route, seller, count(*) AS n_searches, count(*) / max(n_route_searches) AS presence,
-    count(*) FILTER (rank = 1) AS n_first, count(*) FILTER (rank = 2) AS n_second, count(*) FILTER (rank = 3) AS n_third,
-    avg(price / best) AS mean_price_ratio
+    count(*) FILTER (rank = 1) AS n_first, count(*) FILTER (rank = 2) AS n_second,
+    count(*) FILTER (rank = 3) AS n_third, avg(price / best) AS mean_price_ratio
 FROM entries JOIN searches USING (run_id, file_name, route) JOIN routes USING (route)
 GROUP BY route, seller
 """

@@ -40,7 +40,8 @@ def route_clusters(offers: DataFrame, n_clusters: int = 4) -> DataFrame:
     profiles = profiles.withColumn("features", array_to_vector(F.array(*BAND_STARTS)))
     clustered = profiles.withColumn("cluster", F.lit(0))
     for seed in range(_SEEDS if wanted > 1 else 0):
-        model = KMeans(k=wanted, seed=seed, initSteps=2 + seed, tol=1e-9, maxIter=1000, predictionCol="cluster").fit(profiles)
+        kmeans = KMeans(k=wanted, seed=seed, initSteps=2 + seed, tol=1e-9, maxIter=1000, predictionCol="cluster")
+        model = kmeans.fit(profiles)
         clustered = model.transform(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break

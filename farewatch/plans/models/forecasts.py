@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from datetime import date
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,7 +21,9 @@ from farewatch.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_HASHED_FEATURES = 2**15
+_ITERATIONS = 15
+# The ridge penalty, as the number of ordinary offers that every category is assumed to have had already.
+_PRIOR_OFFERS = 3
 
 
 def predict_fares(offers: DataFrame, holdout_from: date) -> DataFrame:
@@ -33,33 +36,27 @@ def predict_fares(offers: DataFrame, holdout_from: date) -> DataFrame:
     """
     usable = usable_offers(offers, *TRIP, "search_date")
     is_training = F.col("search_date") < F.lit(holdout_from)
-    medians = usable.where(is_training).rollup("route").agg(F.percentile_approx("price", 0.5, 1000).alias("median"))
+    medians = usable.where(is_training).rollup("route").agg(_median(F.col("price")).alias("median"))
     medians = materialize(medians, "route-medians")
     overall = medians.where(F.col("route").isNull()).first()
     if overall is None:
+        log.warning("No offer was searched before %s, so every prediction is a placeholder of 1", holdout_from)
         return usable.select("row_id", "price", F.lit(1.0).alias("predicted_price"), F.lit(1.0).alias("baseline_price"))
 
     traits = {
         **{name: F.upper(name) for name in ("airline", "stop_type", "seller")},
         "weekday": F.dayofweek("flight_date"),
         "lead": _lead_band(steps_per_doubling=2),
+        "route_lead": F.concat_ws(" ", "route", F.floor(_lead_band(steps_per_doubling=2) / 3)),
     }
-    described = join_groups(usable, medians, ["route"], "left").withColumns(
-        {"baseline_price": F.coalesce("median", F.lit(overall["median"])), **traits}
-    )
-    categories = ["route", *traits, "route_lead"]
-    hasher = FeatureHasher(inputCols=categories, categoricalCols=categories, numFeatures=_HASHED_FEATURES, outputCol="features")
-
-    def featurize(rows: DataFrame) -> DataFrame:
-        return hasher.transform(rows.withColumn("route_lead", F.concat_ws(" ", "route", F.floor(F.col("lead") / 3))))
+    categories = ["route", *traits]
+    baseline = F.coalesce("median", F.lit(overall["median"]))
+    described = join_groups(usable, medians, ["route"], "left").withColumns({"baseline_price": baseline, **traits})
 
     # Clipping keeps misread prices, which are a hundred times off, from pulling the fit.
-    markup = _clipped(F.log(F.col("price") / F.col("baseline_price")))
-    cells = described.where(is_training).groupBy("route", *traits).agg(F.avg(markup).alias("label"), F.count("*").alias("n"))
-    cells = materialize(cells, "fare-cells")
-    (n_training,) = cells.agg(F.sum("n")).first()
-    ridge = LinearRegression(weightCol="n", regParam=3 / n_training, standardization=False, solver="l-bfgs", maxIter=25)
-    scored = ridge.fit(featurize(cells)).transform(featurize(described.where(~is_training)))
+    markup = F.avg(_clipped(F.log(F.col("price") / F.col("baseline_price"))))
+    cells = described.where(is_training).groupBy(*categories).agg(markup.alias("label"), F.count("*").alias("n"))
+    scored = _fit_markups(materialize(cells, "fare-cells"), categories).transform(described.where(~is_training))
     predicted = F.col("baseline_price") * F.exp(_clipped(F.col("prediction")))
     return scored.select("row_id", "price", predicted.alias("predicted_price"), "baseline_price")
 
@@ -68,7 +65,7 @@ def fare_errors(scored: DataFrame) -> DataFrame:
     """The median absolute log error of `predict_fares` and of its baseline."""
 
     def error(prediction: str) -> Column:
-        return F.percentile_approx(F.abs(F.log(F.col(prediction) / F.col("price"))), 0.5)
+        return _median(F.abs(F.log(F.col(prediction) / F.col("price"))))
 
     return scored.agg(
         F.count("*").alias("n_judged"),
@@ -84,50 +81,29 @@ def predict_drops(offers: DataFrame, holdout_from: date) -> DataFrame:
     which is the share of drops in training. A logistic regression learns that fares return to their usual
     level. Its features look only at the day itself, the trip's earlier days, and the training period.
     """
-    level = F.log("fare")
-    timeline = Window.partitionBy(*TRIP).orderBy("search_date")
-    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    days = (
-        usable_offers(offers, *TRIP, "search_date")
-        .groupBy(*TRIP, "search_date")
-        .agg(F.min("price").alias("fare"), F.log(F.count("*")).alias("breadth"))
-        .withColumns(
-            {
-                "dropped": F.lead("fare").over(timeline) < F.col("fare"),
-                "next_search": F.lead("search_date").over(timeline),
-                "above_previous": _clipped(level - F.lag(level).over(timeline)),
-                "above_earlier": _clipped(level - F.avg(level).over(earlier)),
-                "lead": _lead_band(steps_per_doubling=1),
-            }
-        )
-    )
-    days = materialize(days, "trip-days")
-    cutoff = F.lit(holdout_from)
-    (share,) = days.where(F.col("next_search") < cutoff).agg(F.avg(F.col("dropped").cast("double"))).first()
-
-    usual = (
-        days.where(F.col("search_date") < cutoff)
-        .groupBy("route")
-        .agg(F.percentile_approx(level, 0.5, 1000).alias("usual_level"), F.avg("breadth").alias("usual_breadth"))
-    )
+    days, cutoff = materialize(_trip_days(offers), "trip-days"), F.lit(holdout_from)
+    is_training, label = F.col("next_search") < cutoff, F.col("dropped").cast("double").alias("label")
+    (share,) = days.where(is_training).agg(F.avg(label)).first()
+
+    routes = days.where(F.col("search_date") < cutoff).groupBy("route")
+    usual = routes.agg(_median(F.log("fare")).alias("usual_level"), F.avg("breadth").alias("usual_breadth"))
     features = {
-        "above_usual": _clipped(level - F.col("usual_level")),
+        "above_usual": _clipped(F.log("fare") - F.col("usual_level")),
         "broader_than_usual": F.coalesce(F.col("breadth") - F.col("usual_breadth"), F.lit(0.0)),
         **{f"weekday_{day}": F.dayofweek("flight_date") == day for day in range(2, 8)},
         **{f"lead_{band}": F.col("lead") >= band for band in range(2, 7)},
     }
     assembler = VectorAssembler(inputCols=["above_previous", "above_earlier", *features], outputCol="features")
     described = assembler.transform(join_groups(days, usual, ["route"], "left").withColumns(features))
-    scored, baseline = described.where(F.col("search_date") >= cutoff), F.lit(0.5 if share is None else share)
-    probability = baseline
-    if share not in (None, 0.0, 1.0):
-        training = described.where(F.col("next_search") < cutoff).withColumn("label", F.col("dropped").cast("double"))
-        training = materialize(training.select("features", "label"), "drop-training")
-        scored = LogisticRegression(regParam=0.001, maxIter=25).fit(training).transform(scored)
+
+    scored = described.where(F.col("search_date") >= cutoff)
+    probability = baseline = F.lit(0.5 if share is None else share)
+    if share is not None and 0 < share < 1:
+        training = materialize(described.where(is_training).select("features", label), "drop-training")
+        scored = LogisticRegression(regParam=0.001, maxIter=_ITERATIONS).fit(training).transform(scored)
         probability = vector_to_array(F.col("probability"))[1]
-    return scored.select(
-        *TRIP, "search_date", "fare", "dropped", probability.alias("drop_probability"), baseline.alias("baseline_probability")
-    )
+    chances = probability.alias("drop_probability"), baseline.alias("baseline_probability")
+    return scored.select(*TRIP, "search_date", "fare", "dropped", *chances)
 
 
 def drop_errors(scored: DataFrame) -> DataFrame:
@@ -146,11 +122,42 @@ def drop_errors(scored: DataFrame) -> DataFrame:
 def record(journal: Journal, name: str, scored: DataFrame, errors: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Commit predictions along with their errors, log the errors, and return the predictions as stored."""
     with journal.begin(name) as draft:
-        stored = draft.write(name, scored)
-        log.info("%s on held-out searches: %s", name, draft.write(f"{name}_errors", errors(stored)).first().asDict())
+        stored = draft.overwrite(name, scored)
+        summary = draft.overwrite(f"{name}_errors", errors(stored)).first()
+    log.info("%s on held-out searches: %s", name, summary.asDict())
     return stored
 
 
+def _fit_markups(cells: DataFrame, categories: list[str]) -> PipelineModel:
+    (n_offers,) = cells.agg(F.sum("n")).first()
+    hasher = FeatureHasher(inputCols=categories, categoricalCols=categories, numFeatures=2**15, outputCol="features")
+    ridge = LinearRegression(
+        weightCol="n", regParam=_PRIOR_OFFERS / n_offers, standardization=False, solver="l-bfgs", maxIter=_ITERATIONS
+    )
+    return Pipeline(stages=[hasher, ridge]).fit(cells)
+
+
+def _trip_days(offers: DataFrame) -> DataFrame:
+    """One row per trip and search day: its lowest fare, how that compares with earlier days, and what came next."""
+    level = F.log("fare")
+    timeline = Window.partitionBy(*TRIP).orderBy("search_date")
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    days = usable_offers(offers, *TRIP, "search_date").groupBy(*TRIP, "search_date")
+    return days.agg(F.min("price").alias("fare"), F.log(F.count("*")).alias("breadth")).withColumns(
+        {
+            "dropped": F.lead("fare").over(timeline) < F.col("fare"),
+            "next_search": F.lead("search_date").over(timeline),
+            "above_previous": _clipped(level - F.lag(level).over(timeline)),
+            "above_earlier": _clipped(level - F.avg(level).over(earlier)),
+            "lead": _lead_band(steps_per_doubling=1),
+        }
+    )
+
+
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, accuracy=1000)
+
+
 def _lead_band(steps_per_doubling: int) -> Column:
     """Days from search to flight on a logarithmic scale, since fares move most in the last days."""
     days = F.greatest(advance_days(F.col("flight_date"), F.col("search_date")), F.lit(0))

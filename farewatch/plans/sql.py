@@ -24,5 +24,6 @@ def filled(*names: str) -> str:
 
 def run_time(label: str) -> str:
     """The instant that a run label names, or null."""
-    parsed = f"try_strptime({label}, '%Y-%m-%d_%H-%M-%S')"
-    return f"CASE WHEN strftime({parsed}, '%Y-%m-%d_%H-%M-%S') = {label} THEN timezone('America/Sao_Paulo', {parsed}) END"
+    form = "'%Y-%m-%d_%H-%M-%S'"
+    parsed = f"try_strptime({label}, {form})"
+    return f"CASE WHEN strftime({parsed}, {form}) = {label} THEN timezone('America/Sao_Paulo', {parsed}) END"

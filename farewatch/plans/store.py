@@ -22,8 +22,8 @@ class Store:
     Tables that were never written are empty.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, str(root).rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, most_ledger_parts: int = 64):
+        self.spark, self.root, self._most_ledger_parts = spark, str(root).rstrip("/"), most_ledger_parts
         self.master = Journal(spark, f"{self.root}/master")
         self.uploads = Journal(spark, f"{self.root}/uploads")
         self.published = Journal(spark, f"{self.root}/published")
@@ -49,7 +49,7 @@ class Store:
 
     def offers(self) -> DataFrame:
         """The master table of offers, for all routes. Its columns are those of its oldest part."""
-        parts = list(self.master.versions("offers").values())
+        parts = list(self.master.parts("offers").values())
         return read_folders(self.spark, parts, self.spark.read.parquet(parts[0]).schema if parts else OFFER_HISTORY)
 
     def errors(self) -> DataFrame:
@@ -73,26 +73,33 @@ class Store:
 
         Their `row_id` continues the append order, with gaps.
         """
-        parts = list(self.master.versions("offers").values())
+        parts = list(self.master.parts("offers").values())
         row_id = F.monotonically_increasing_id() + F.lit(self._last_row_id(parts) + 1)
         rows = offers.select(row_id.alias("row_id"), F.lit(run_id).alias("run_id"), "*")
-        return draft.write("offers", conform(rows, self.spark.read.parquet(parts[0]).schema) if parts else rows)
+        return draft.append("offers", conform(rows, self.spark.read.parquet(parts[0]).schema) if parts else rows)
 
     def append_errors(self, draft: Draft, run_id: str, errors: DataFrame) -> DataFrame:
         """Add errors to a master commit and return them as stored."""
-        return draft.write("errors", conform(_stamped(errors, draft, run_id), ERROR_LOG))
+        return draft.append("errors", conform(_stamped(errors, draft, run_id), ERROR_LOG))
 
     def append_rejects(self, draft: Draft, run_id: str, rejects: DataFrame) -> None:
         """Add rejected offers to a master commit."""
-        draft.write("rejects", conform(_stamped(rejects, draft, run_id), REJECTS))
+        draft.append("rejects", conform(_stamped(rejects, draft, run_id), REJECTS))
 
     def record_files(self, draft: Draft, run_id: str, files: DataFrame) -> None:
         """Note in a master commit that these (path, signature) have been processed."""
-        draft.write("file_ledger", conform(_stamped(files, draft, run_id), FILE_LOG))
+        self._extend_ledger(draft, "file_ledger", conform(_stamped(files, draft, run_id), FILE_LOG))
 
     def record_uploads(self, draft: Draft, run_id: str, uploads: DataFrame) -> None:
         """Note in an uploads commit that these rows of a fetch list have been fetched."""
-        draft.write("id_ledger", conform(_stamped(uploads, draft, run_id), UPLOAD_LOG))
+        self._extend_ledger(draft, "id_ledger", conform(_stamped(uploads, draft, run_id), UPLOAD_LOG))
+
+    def _extend_ledger(self, draft: Draft, name: str, rows: DataFrame) -> None:
+        """Every run reads a whole ledger, so its many small parts are joined into one from time to time."""
+        if len(draft.journal.parts(name)) < self._most_ledger_parts:
+            draft.append(name, rows)
+        else:
+            draft.overwrite(name, draft.journal.read(name, rows.schema).union(rows))
 
     def _last_row_id(self, parts: list[str]) -> int:
         for location in reversed(parts):

@@ -3,8 +3,7 @@
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 LOCAL_ZONE = "America/Sao_Paulo"
 
@@ -56,6 +55,17 @@ LANDING_PAGES = (
 MAX_SELLER_NAMES = 50_000
 
 
+def seller_list(seller_names: DataFrame) -> list[Row]:
+    """The rows of a (seller, airline_priority) table.
+
+    It is hand-kept configuration that does not grow with the data. As it becomes part of plans, its size is checked.
+    """
+    rows = seller_names.select("seller", "airline_priority").limit(MAX_SELLER_NAMES + 1).collect()
+    if len(rows) > MAX_SELLER_NAMES:
+        raise ValueError(f"A seller list may hold at most {MAX_SELLER_NAMES} names")
+    return rows
+
+
 @dataclass(frozen=True)
 class Rules:
     """The settings of extraction. Names and phrases are lower case; seller names have no white space."""
@@ -76,14 +86,8 @@ class Rules:
             object.__setattr__(self, name, tuple(getattr(self, name)))
 
     def with_sellers(self, seller_names: DataFrame) -> "Rules":
-        """These rules with the sellers and airlines of a (seller, airline_priority) table.
-
-        The table is hand-kept configuration that becomes part of the plan, so its size is checked.
-        """
-        named = seller_names.where(F.col("seller") != "").select("seller", "airline_priority")
-        rows = named.limit(MAX_SELLER_NAMES + 1).collect()
-        if len(rows) > MAX_SELLER_NAMES:
-            raise ValueError(f"A seller list may hold at most {MAX_SELLER_NAMES} names")
+        """These rules with the sellers and airlines of a (seller, airline_priority) table."""
+        rows = [row for row in seller_list(seller_names) if row.seller]
         airlines = sorted((row.airline_priority, row.seller) for row in rows if row.airline_priority is not None)
         return replace(
             self, sellers=tuple(sorted({row.seller for row in rows})), airlines=tuple(name for _, name in airlines)

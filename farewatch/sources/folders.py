@@ -9,10 +9,13 @@ import math
 import os
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
+from typing import NamedTuple
 from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,11 +29,22 @@ from farewatch.sources.workspace import materialize
 
 BYTES_PER_TASK = 128 * 2**20
 FILES_PER_TASK = 1_000
-ENTRIES_PER_LISTING_TASK = 50_000
+ENTRIES_PER_LISTING_TASK = 10_000
 
 # A file that is gone or forbidden is reported as unreadable. Other I/O errors fail the task, which Spark retries.
 UNAVAILABLE = (FileNotFoundError, PermissionError)
 
+# Moves the file that one row describes, and raises if it cannot.
+Transfer = Callable[[dict], None]
+
+
+class Entry(NamedTuple):
+    """A row of a listing, with the time in microseconds. Without a size, the path has yet to be looked at."""
+
+    path: str
+    size_bytes: int | None = None
+    modified_at: int | None = None
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -59,29 +73,29 @@ class Folder:
         with stream:
             return pa.BufferReader(stream.read_buffer())
 
-    def create(self, path: str) -> pa.NativeFile:
-        """Open a file for writing, along with the folders above it."""
+    @contextmanager
+    def create(self, path: str) -> Iterator[pa.NativeFile]:
+        """Write a file, along with the folders above it. It gets its name only once it is complete."""
         target = self._resolve(path)
-        self.file_system.create_dir(target.rpartition("/")[0])
-        return self.file_system.open_output_stream(target, compression=None)
-
-    def entries(self, path: str) -> Iterator[tuple[str, int | None, int | None]]:
-        """(path, size, modification time in microseconds) for what lies in a folder; subfolders have no size."""
+        parent = target.rpartition("/")[0]
+        partial = f"{parent}/.{uuid4().hex}.part"
+        self.file_system.create_dir(parent)
+        with self.file_system.open_output_stream(partial) as stream:
+            yield stream
+        self.file_system.move(partial, target)
+
+    def entries(self, path: str) -> Iterator[Entry]:
+        """What lies in a folder. Subfolders, and files whose size would take a further request, have only a path."""
         if not isinstance(self.file_system, fs.LocalFileSystem):
-            for info in self.file_system.get_file_info(fs.FileSelector(self._resolve(path), allow_not_found=True)):
-                found = f"{path}/{info.base_name}"
-                yield (found, info.size, info.mtime_ns // 1000) if info.is_file else (found, None, None)
-        elif os.path.isdir(self._resolve(path)):
-            for entry in os.scandir(self._resolve(path)):
-                found = f"{path}/{entry.name.encode(errors='replace').decode()}"
-                if entry.is_dir(follow_symlinks=False):
-                    yield found, None, None
-                elif entry.is_file():
-                    try:
-                        status = entry.stat()
-                    except FileNotFoundError:
-                        continue
-                    yield found, status.st_size, status.st_mtime_ns // 1000
+            for info in self.file_system.get_file_info(fs.FileSelector(self._resolve(path))):
+                yield _entry(f"{path}/{info.base_name}", info)
+        elif path == self.name or not os.path.islink(self._resolve(path)):
+            for found in os.scandir(self._resolve(path)):
+                yield Entry(f"{path}/{found.name.encode(errors='replace').decode()}")
+
+    def info(self, path: str) -> fs.FileInfo:
+        """The type, size and modification time of one path."""
+        return self.file_system.get_file_info(self._resolve(path))
 
     def _resolve(self, path: str) -> str:
         elements = path.split("/")
@@ -95,23 +109,25 @@ def list_files(
 ) -> DataFrame:
     """(path, size_bytes, modified_at) of every file, as of now. An absent folder is empty.
 
-    A task walks on into subfolders until it has seen `entries_per_task` entries and hands the rest to
-    the next pass, so a small tree takes one job and a large one fans out over the cluster.
+    Once a task has discovered more than `entries_per_task` paths, it hands those it has not looked at to the
+    next pass. So a small tree takes one job, and a large one, or one large folder, fans out over the cluster.
     """
     schema = to_arrow_schema(LISTING)
 
-    def walk(waiting: list[str]) -> Iterator[tuple]:
-        seen, owed = 0, len(waiting)
+    def walk(waiting: list[str]) -> Iterator[Entry]:
+        n_assigned, n_discovered = len(waiting), 0
         for index, path in enumerate(waiting):
-            if index >= owed and seen >= entries_per_task:
-                yield path, None, None
-                continue
-            for entry in folder.entries(path):
-                seen += 1
-                if entry[1] is not None:
-                    yield entry
-                elif recursive:
-                    waiting.append(entry[0])
+            if index >= n_assigned and n_discovered > entries_per_task:
+                yield Entry(path)
+            elif (info := folder.info(path)).is_file:
+                yield _entry(path, info)
+            elif info.type == fs.FileType.Directory and (recursive or path == folder.name):
+                for entry in folder.entries(path):
+                    n_discovered += 1
+                    if entry.size_bytes is None and n_discovered <= entries_per_task:
+                        waiting.append(entry.path)
+                    else:
+                        yield entry
 
     def list_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,15 +135,15 @@ def list_files(
             while chunk := list(islice(entries, 10_000)):
                 yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
-    def list_pass(folders: DataFrame) -> DataFrame:
-        return materialize(folders.mapInArrow(list_task, LISTING), "listing")
+    def list_pass(paths: DataFrame) -> DataFrame:
+        return materialize(paths.mapInArrow(list_task, LISTING), "listing")
 
-    is_folder = F.col("size_bytes").isNull()
+    unseen = F.col("size_bytes").isNull()
     passes = [list_pass(spark.range(1, numPartitions=1).select(F.lit(folder.name).alias("path")))]
-    while recursive and (n_left := passes[-1].where(is_folder).count()):
-        tasks = min(n_left, 4 * spark.sparkContext.defaultParallelism)
-        passes.append(list_pass(passes[-1].where(is_folder).select("path").repartition(tasks)))
-    return reduce(DataFrame.union, passes).where(~is_folder)
+    while n_left := passes[-1].where(unseen).count():
+        tasks = max(n_left // entries_per_task, min(n_left, spark.sparkContext.defaultParallelism))
+        passes.append(list_pass(passes[-1].where(unseen).select("path").repartition(tasks)))
+    return reduce(DataFrame.union, passes).where(~unseen)
 
 
 def tasks_for(files: DataFrame) -> int:
@@ -144,7 +160,7 @@ def copy_file(source: Folder, source_path: str, target: Folder, target_path: str
             writer.write(block)
 
 
-def transfer_each(files: DataFrame, transfer: Callable[[dict], None]) -> DataFrame:
+def transfer_each(files: DataFrame, transfer: Transfer) -> DataFrame:
     """Call `transfer` on the executors for every row, and add `error`: why it failed, else null.
 
     A retried task calls it again, so it must be safe to repeat.
@@ -168,3 +184,7 @@ def transfer_each(files: DataFrame, transfer: Callable[[dict], None]) -> DataFra
 def describe(error: Exception) -> str:
     """An error as one line for a report."""
     return f"{type(error).__name__}: {' '.join(str(error).split())}"
+
+
+def _entry(path: str, info: fs.FileInfo) -> Entry:
+    return Entry(path, info.size, info.mtime_ns // 1000) if info.is_file else Entry(path)

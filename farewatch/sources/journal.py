@@ -7,8 +7,8 @@ doubles nothing. Nothing is ever removed or rewritten in place:
     <root>/<table>/<number>_<label>_<attempt>/part-*.parquet
     <root>/_commits/<number>_<label>_<attempt>
 
-`read` treats a table as append-only, `read_latest` as overwritten by each commit. One job at a time may
-write to a root.
+A commit either appends to a table or overwrites it. Overwritten folders stay until the operator lets
+them expire, so a reader that is under way is not disturbed. One job at a time may write to a root.
 """
 
 import re
@@ -22,7 +22,8 @@ from farewatch.sources.location import Location
 from farewatch.sources.tables import read_folders
 from farewatch.sources.workspace import write_and_read
 
-_LINK = ".link"
+# Files beside a part: one that names where an adopted part lies, and one that ends all earlier parts.
+_LINK, _OVERWRITE = ".link", ".overwrite"
 
 
 class ConcurrentWrite(RuntimeError):
@@ -37,6 +38,12 @@ class Commit:
     label: str
     attempt: str
 
+    @classmethod
+    def named(cls, name: str) -> "Commit | None":
+        """The entry that a marker or folder is named after, if any."""
+        match = re.fullmatch(r"(\d+)_(.+)_([0-9a-f]+)", name)
+        return cls(int(match[1]), match[2], match[3]) if match else None
+
     @property
     def name(self) -> str:
         return f"{self.number:06d}_{self.label}_{self.attempt}"
@@ -52,8 +59,7 @@ class Journal:
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
         markers = Location(self.spark, f"{self.root}/_commits").names()
-        parts = (re.fullmatch(r"(\d+)_(.+)_([0-9a-f]+)", marker) for marker in markers)
-        return sorted(Commit(int(part[1]), part[2], part[3]) for part in parts if part)
+        return sorted(filter(None, map(Commit.named, markers)))
 
     def has(self, label: str) -> bool:
         """Whether work under this label was committed."""
@@ -65,12 +71,13 @@ class Journal:
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         return Draft(self, Commit(len(self.commits()) + 1, label, uuid4().hex[:8]))
 
-    def versions(self, table: str) -> dict[Commit, str]:
-        """Where each commit that wrote `table` put it, oldest first."""
+    def parts(self, table: str) -> dict[Commit, str]:
+        """The folders that make up a table, each with its commit, oldest first."""
         folder = f"{self.root}/{table}"
-        names = set(Location(self.spark, folder).names())
-        found = {}
-        for commit in self.commits():
+        commits, names, found = self.commits(), set(Location(self.spark, folder).names()), {}
+        for commit in commits:
+            if commit.name + _OVERWRITE in names:
+                found.clear()
             if commit.name in names:
                 found[commit] = f"{folder}/{commit.name}"
             elif commit.name + _LINK in names:
@@ -78,18 +85,24 @@ class Journal:
         return found
 
     def read(self, table: str, schema: StructType) -> DataFrame:
-        """The rows of all commits. An absent table is empty; an unreadable one raises."""
-        return read_folders(self.spark, self.versions(table).values(), schema)
-
-    def read_latest(self, table: str, schema: StructType) -> DataFrame:
-        """The rows of the newest commit that wrote the table."""
-        return read_folders(self.spark, list(self.versions(table).values())[-1:], schema)
+        """The rows of a table. An absent table is empty; an unreadable one raises."""
+        return read_folders(self.spark, self.parts(table).values(), schema)
 
     def latest(self, table: str, label: str | None = None) -> str | None:
-        """The location of the table's newest version, or of the newest under `label`."""
-        matching = [location for commit, location in self.versions(table).items() if label in (None, commit.label)]
+        """The location of the table's newest part, or of the newest under `label`."""
+        matching = [location for commit, location in self.parts(table).items() if label in (None, commit.label)]
         return matching[-1] if matching else None
 
+    def obsolete(self) -> list[str]:
+        """The folders that were overwritten or whose writer was overtaken, for a retention job to expire."""
+        n_commits, folders = len(self.commits()), []
+        for table in Location(self.spark, self.root).names():
+            current = {commit.name for commit in self.parts(table)}
+            for name in [] if table.startswith("_") else Location(self.spark, f"{self.root}/{table}").names():
+                if (entry := Commit.named(name)) and entry.number <= n_commits and name not in current:
+                    folders.append(f"{self.root}/{table}/{name}")
+        return folders
+
 
 class Draft:
     """Tables that are being written and that no reader sees before `commit`."""
@@ -102,10 +115,15 @@ class Draft:
         """The new folder for this commit's part of `table`."""
         return f"{self.journal.root}/{table}/{self.entry.name}"
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write this commit's part of `table` and return it as stored."""
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table and return them as stored."""
         return write_and_read(rows, self.location(table))
 
+    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
+        """Let the rows replace all that a table held, and return them as stored."""
+        Location(self.journal.spark, self.location(table) + _OVERWRITE).create()
+        return self.append(table, rows)
+
     def link(self, table: str, location: str) -> None:
         """Let an existing Parquet table be this commit's part of `table`, without copying it."""
         spark = self.journal.spark

@@ -8,7 +8,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark.sparkContext._jvm
-        self.path = self._jvm.org.apache.hadoop.fs.Path(str(location))
+        self.path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self.file_system = self.path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -19,7 +19,10 @@ class Location:
         """The sorted names in a folder of bookkeeping entries; none if the folder is absent."""
         if not self.file_system.exists(self.path):
             return []
-        return sorted(status.getPath().getName() for status in self.file_system.listStatus(self.path))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(self.path))
+        # One call for the whole listing, as '{path,path}', instead of three calls into the JVM per entry.
+        joined = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{joined[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]) if len(paths) else []
 
     def create(self, text: str = "") -> None:
         """Write a small new file. Fails if it exists."""

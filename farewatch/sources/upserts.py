@@ -30,14 +30,13 @@ class KeyedTable:
         precedence: Sequence[Column] = (),
         compact_every: int = 16,
     ):
-        self.journal, self.schema, self.keys = journal, schema, keys
-        self._whole, self._changes = name, f"{name}_changes"
+        self.journal, self.name, self.schema, self.keys = journal, name, schema, keys
         self._order = [*precedence, F.col("_commit")]
         self._compact_every = compact_every
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, those that agree with one of its rows in its key columns."""
-        candidates = self._scan(self._locations())
+        candidates = self._candidates()
         if only is not None:
             candidates = candidates.join(only, only.columns, "left_semi")
         return keep_last(candidates, self.keys, self._order).drop("_commit")
@@ -45,21 +44,13 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, draft: Draft) -> None:
         """Add rows, at most one per key, to a commit of the table's journal."""
         changes = conform(rows, self.schema).withColumn("_commit", F.lit(draft.entry.number).cast(LONG))
-        locations = self._locations()
-        if len(locations) < self._compact_every:
-            draft.write(self._changes, changes)
+        if len(self.journal.parts(self.name)) < self._compact_every:
+            draft.append(self.name, changes)
         else:
-            draft.write(self._whole, keep_last(self._scan(locations).union(changes), self.keys, self._order))
+            draft.overwrite(self.name, keep_last(self._candidates().union(changes), self.keys, self._order))
 
-    def _locations(self) -> list[str]:
-        whole, changes = self.journal.versions(self._whole), self.journal.versions(self._changes)
-        if not whole:
-            return list(changes.values())
-        base = max(whole)
-        return [whole[base], *(location for commit, location in changes.items() if commit > base)]
-
-    def _scan(self, locations: Sequence[str]) -> DataFrame:
-        return read_folders(self.journal.spark, locations, table(self.schema, _commit=LONG))
+    def _candidates(self) -> DataFrame:
+        return self.journal.read(self.name, table(self.schema, _commit=LONG))
 
 
 class MonthlyTable:
@@ -86,7 +77,7 @@ class MonthlyTable:
     def _locations(self) -> dict[int, str]:
         return {
             int(name.removeprefix("month=")): f"{location}/{name}"
-            for location in self.journal.versions(self.name).values()
+            for location in self.journal.parts(self.name).values()
             for name in Location(self.journal.spark, location).names()
             if name.startswith("month=")
         }

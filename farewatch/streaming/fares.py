@@ -38,7 +38,8 @@ class FareBoard:
                 F.min("price").alias("lowest_price"),
             )
         )
-        return start_stream(listings.select("*", "latest.*"), self._board.journal, self._board.upsert, schedule, "update")
+        changed = listings.select("*", "latest.*")
+        return start_stream(changed, self._board.journal, self._board.upsert, schedule, "update")
 
     def read(self) -> DataFrame:
         """The current board."""
@@ -68,10 +69,10 @@ class FareDropAlerts:
 
     def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
         cheapest = batch.groupBy(*TRIP, "run_id").agg(F.min(F.struct("price", "row_id", "seller")).alias("best"))
-        best = draft.write("run_lows", cheapest.select(*TRIP, "run_id", "best.price", "best.seller"))
+        best = draft.overwrite("run_lows", cheapest.select(*TRIP, "run_id", "best.price", "best.seller"))
         # A stored low has no run, so it sorts ahead of the batch's runs.
         timeline = best.unionByName(self._lows.read(only=best.select(*TRIP)), allowMissingColumns=True)
         earlier = Window.partitionBy(*TRIP).orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
         compared = timeline.withColumn("previous_low", F.min("price").over(earlier))
-        draft.write("alerts", compared.where(F.col("price") < F.col("previous_low")))
+        draft.append("alerts", compared.where(F.col("price") < F.col("previous_low")))
         self._lows.upsert(best.groupBy(*TRIP).agg(F.min("price").alias("price")), draft)

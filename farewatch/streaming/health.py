@@ -10,6 +10,7 @@ from farewatch.operators.latest import keep_last
 from farewatch.plans.ingest.publishing import NO, YES
 from farewatch.rules import DEFAULT_RULES, ROBOT_CHECK, WRONG_PAGE, Rules
 from farewatch.schemas import INSTANT, LONG, TEXT, table
+from farewatch.session import concurrently
 from farewatch.sources.journal import Draft, Journal
 from farewatch.sources.upserts import KeyedTable
 from farewatch.streaming.runner import Schedule, start_stream
@@ -19,7 +20,8 @@ class HourlyHealth:
     """Captures and each kind of failure per UTC hour. A late capture revises its own hour."""
 
     SCHEMA = table(
-        hour_start=INSTANT, n_captures=LONG, n_failed=LONG, n_antibot=LONG, n_page=LONG, n_landing=LONG, n_unreadable=LONG
+        table(hour_start=INSTANT, n_captures=LONG, n_failed=LONG),
+        table(n_antibot=LONG, n_page=LONG, n_landing=LONG, n_unreadable=LONG),
     )
 
     def __init__(self, journal: Journal, rules: Rules = DEFAULT_RULES):
@@ -75,11 +77,13 @@ class RobotCheckEpisodes:
             )
             .select(*self.SCHEMA.names)
         )
-        return start_stream(episodes, self._journal, lambda rows, draft: draft.write("episodes", rows), schedule, "complete")
+        return start_stream(
+            episodes, self._journal, lambda rows, draft: draft.overwrite("episodes", rows), schedule, "complete"
+        )
 
     def read(self) -> DataFrame:
         """The current episodes, including those that may still go on."""
-        return self._journal.read_latest("episodes", self.SCHEMA)
+        return self._journal.read("episodes", self.SCHEMA)
 
 
 class ErrorFlags:
@@ -94,6 +98,7 @@ class ErrorFlags:
 
     def __init__(self, journal: Journal):
         self._flags = KeyedTable(journal, "flags", self.SCHEMA, self.KEY)
+        self._offered = KeyedTable(journal, "offered_names", table(file_name=TEXT), ["file_name"])
 
     def start(self, errors: DataFrame, offers: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
         """Start or resume flagging."""
@@ -111,13 +116,14 @@ class ErrorFlags:
         return self._flags.read()
 
     def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
-        changed = draft.write("tallies", batch)
-        turned = self._flags.read(only=changed.where("is_offer").select("file_name")).where(F.col("in_both") == NO)
-        recounted = changed.where(~F.col("is_offer")).drop("is_offer")
-        rows = keep_last(recounted.unionByName(turned.drop("in_both")), self.KEY, ["n_errors"])
-        earlier = draft.journal.read("tallies", changed.schema).join(recounted, "file_name", "left_semi")
-        offered = earlier.unionByName(changed).where("is_offer").select("file_name", F.lit(YES).alias("in_both")).distinct()
-        self._flags.upsert(rows.join(offered, "file_name", "left").fillna(NO, ["in_both"]), draft)
+        changed = draft.overwrite("tallies", batch)
+        new_names, recounted = changed.where("is_offer").select("file_name"), changed.where(~F.col("is_offer"))
+        turned = self._flags.read(only=new_names).where(F.col("in_both") == NO)
+        rows = keep_last(recounted.drop("is_offer").unionByName(turned.drop("in_both")), self.KEY, ["n_errors"])
+        offered = self._offered.read(only=recounted.select("file_name")).union(new_names).distinct()
+        flags = rows.join(offered.withColumn("in_both", F.lit(YES)), "file_name", "left").fillna(NO, ["in_both"])
+        upserts = [lambda: self._flags.upsert(flags, draft), lambda: self._offered.upsert(new_names, draft)]
+        concurrently(batch.sparkSession, upserts)
 
 
 def _lowered_page() -> Column:

@@ -61,4 +61,4 @@ def start_collector(listing: DataFrame, store: Store, watch: Watch, schedule: Sc
 
 def fetch_queue(store: Store) -> DataFrame:
     """(file_id, created_at, local_name) of every upload that this store has queued."""
-    return store.id_ledger().where(F.col("commit_no").isNotNull()).select("file_id", "created_at", "local_name")
+    return store.id_ledger().where(F.col("local_name").isNotNull()).select("file_id", "created_at", "local_name")

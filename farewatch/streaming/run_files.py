@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farewatch.functions.files import name_matches, path_order
-from farewatch.operators.latest import keep_last
-from farewatch.plans.datasets.merger import MERGED_OFFER, OFFER_KEY, RUN_FILES, unite
-from farewatch.schemas import HEADERS, OFFER_HEADERS, TEXT, table
+from farewatch.plans.datasets.merger import MERGED_OFFER, OFFER_KEY, RUN_FILES, read_as
+from farewatch.schemas import TEXT, table
 from farewatch.sources.folders import Folder, list_files
-from farewatch.sources.headers import from_headers, under_headers
 from farewatch.sources.journal import Draft, Journal
-from farewatch.sources.tabular import TabularFiles, input_order
+from farewatch.sources.tabular import TabularFiles
 from farewatch.sources.upserts import KeyedTable
 from farewatch.streaming.runner import Schedule, start_stream
 from farewatch.streaming.sources import watch_files
@@ -42,12 +40,10 @@ class MergedRunFiles:
         """(path, error) of the files that could not be read, including those of zero bytes, which no batch shows."""
         files = list_files(self._journal.spark, self._folder, recursive=True)
         empty = files.where(name_matches(F.col("path"), self._pattern) & (F.col("size_bytes") == 0))
-        return self._journal.read("skipped", table(path=TEXT, error=TEXT)).union(empty.select("path", F.lit("empty file")))
+        unreadable = self._journal.read("skipped", table(path=TEXT, error=TEXT))
+        return unreadable.union(empty.select("path", F.lit("empty file")))
 
     def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
-        files = TabularFiles(self._folder, draft.write("arrivals", batch))
-        rows, names = unite(files, OFFER_HEADERS.values())
-        last = keep_last(rows, [names[header] for header in OFFER_KEY], input_order())
-        values = {header: F.col(name) for header, name in names.items()} | {HEADERS["source_path"]: F.col("_path")}
-        self._offers.upsert(from_headers(last.select(*under_headers(values)), self.SCHEMA), draft)
-        draft.write("skipped", files.skipped())
+        files = TabularFiles(self._folder, draft.overwrite("arrivals", batch))
+        self._offers.upsert(read_as(files, self.SCHEMA, OFFER_KEY), draft)
+        draft.append("skipped", files.skipped())

@@ -28,7 +28,8 @@ def watch_files(
 
     Spark's file source passes over empty files and names that start with '_' or '.'.
     """
-    files = _reader(spark, _BINARY_FILES, recursive, max_files).options(**_WITHOUT_CHECKSUMS).load(location, "binaryFile")
+    reader = _reader(spark, _BINARY_FILES, recursive, max_files).options(**_WITHOUT_CHECKSUMS)
+    files = reader.load(location, "binaryFile")
     parent = Location(spark, location).qualified().rpartition("/")[0]
     return files.select(
         F.substr("path", F.lit(len(parent) + 2)).alias("path"),

@@ -18,15 +18,25 @@ ODD_RUNS = ["2027-01-01_00-00-00", "2025-02-30_10-00-00", "2025-08-26_24-00-00",
 SELLERS = {"gol": 1, "azul": 2, "tap": 2, "azultur": None, "trip.com": None, "mytrip": None, "123voos": None}
 SELLERS |= {"skyscanner": None, "Upper": None, "two words": 3, "": 0, "a+b": None}
 
-STAMPS = ["26/08/2025, 14:05"] * 9 + ["31/02/2025, 10:00", "26/08/2025 14:05", "26/08/2025,\xa014:05", "01/01/0000,00:00"]
+STAMPS = ["26/08/2025, 14:05"] * 9 + [
+    "31/02/2025, 10:00", "26/08/2025 14:05", "26/08/2025,\xa014:05", "01/01/0000,00:00"
+]
 OUTBOUND = ["Ida qua., 10 de set. de 2025"] * 6 + ["Partida\n5\xa0de\xa0MARÇO de 2026", "Ida 1 de jan de 2025"]
 OUTBOUND += ["Ida 31 de fev. de 2026", "Ida 5 de xyz de 2026", "Ida 1 adulto 5 de mar. de 2026"]
 LEGS = ["06:00 GRU 09:10 REC Direto"] * 5 + ["06:00 2\xa0paradas 99:99", "06:00 09:10 escala", "é06:00 09:10 direto"]
 LEGS += ["06:00 09:10 indireto 01 ESCALA", "06:00 09:10" + "🌱" * 188 + "direto", "06:00 09:10" + "🌱" * 189 + "direto"]
-FAILURES = [ROBOT_CHECK, "🚧" * 30 + "AS MELHORES OFERTAS E PROMOÇÕES\n" + "🚧" * 30, "Passagens aéreas em promoção\n|\xa0L"]
-FAILURES += ["Pacotes de Viagens", "Passagens aéreas\rHotéis Aluguel de carros", "Passagens aéreas\nHotéis Aluguel de carros"]
-WORDS = ["Gol", "Azul Tur", "AZUL", "MyTrip.com", "tripxcom", "123 Voos", "Skyscanner", "Upper", "A + B", "etapa", "Nova"]
-WORDS += ["R$ 1.234,56", "R$450", "R$\xa0450", "R$ 12.50", "R$ 0", "R$ ,5", "R$ 9,9,9", "R$ --", "r$ 10", "R$ 8", "99", "7"]
+FAILURES = [
+    ROBOT_CHECK, "🚧" * 30 + "AS MELHORES OFERTAS E PROMOÇÕES\n" + "🚧" * 30, "Passagens aéreas em promoção\n|\xa0L"
+]
+FAILURES += [
+    "Pacotes de Viagens", "Passagens aéreas\rHotéis Aluguel de carros", "Passagens aéreas\nHotéis Aluguel de carros"
+]
+WORDS = [
+    "Gol", "Azul Tur", "AZUL", "MyTrip.com", "tripxcom", "123 Voos", "Skyscanner", "Upper", "A + B", "etapa", "Nova"
+]
+WORDS += [
+    "R$ 1.234,56", "R$450", "R$\xa0450", "R$ 12.50", "R$ 0", "R$ ,5", "R$ 9,9,9", "R$ --", "r$ 10", "R$ 8", "99", "7"
+]
 GAPS = ["\n"] * 8 + [" ", " ", "\r\n", "\n \t\xa0\n", "\u2028", "\x0b", "\x1c", "\x85", "\u3000\n"]
 
 
@@ -76,7 +86,9 @@ def odd_offers(random: Random, count: int) -> list[dict]:
             "price_rank": random.randrange(1, 5),
         }
         if random.random() < 1 / 3:
-            row |= {"run_id": RUNS[0], "file_name": "GRUREC_ROBO.PDF", "route": "GRUREC", "search_date": date(2025, 11, 19)}
+            row |= {
+                "run_id": RUNS[0], "file_name": "GRUREC_ROBO.PDF", "route": "GRUREC", "search_date": date(2025, 11, 19)
+            }
         if random.random() < 0.1:
             row["price"] = random.choice([0.0, -5.0, 20.0, 1e7, float("nan"), float("inf"), float("-inf")])
         row = {name: None if name != "run_id" and random.random() < 0.03 else value for name, value in row.items()}
@@ -87,7 +99,9 @@ def odd_offers(random: Random, count: int) -> list[dict]:
 def _captures(random: Random) -> list[dict]:
     rows = []
     for number in range(300):
-        top = [random.choice(STAMPS), random.choice(OUTBOUND), random.choice(["Azul e Tap", "Angola", "two words", "?"])]
+        top = [
+            random.choice(STAMPS), random.choice(OUTBOUND), random.choice(["Azul e Tap", "Angola", "two words", "?"])
+        ]
         top += [random.choice(LEGS), "Verificando preços e disponibilidade 23:59"]
         top += random.sample(FAILURES, random.choice([0, 0, 0, 0, 1, 2]))
         pages = ["\n".join(top) + "\n" + _garbled(random), *(_garbled(random) for _ in range(random.randrange(3)))]
@@ -98,9 +112,17 @@ def _captures(random: Random) -> list[dict]:
             pages = random.choice([None, [], [None], ["", ""], [None, "a"], ["", "a"], ["a", ""], ["a"], ["\n" * 11]])
         stem = random.choice(["GRUREC_", "GRUREC_", "grurec-", "POACWB.", "_", ".", "\xa0_", "GRUREC (1) 50% +"])
         name = f"{stem}{number // 2}.{'PDF' if number % 2 else 'pdf'}"
-        modified_at = CUTOFF + timedelta(minutes=30 * random.randrange(60), microseconds=random.choice([0, 0, 1, 999_999]))
+        modified_at = CUTOFF + timedelta(
+            minutes=30 * random.randrange(60), microseconds=random.choice([0, 0, 1, 999_999])
+        )
         rows.append(
-            {"path": f"inbox/{name}", "file_name": name, "size_bytes": number, "modified_at": modified_at, "pages": pages}
+            {
+                "path": f"inbox/{name}",
+                "file_name": name,
+                "size_bytes": number,
+                "modified_at": modified_at,
+                "pages": pages,
+            }
         )
     return rows
 
@@ -120,7 +142,9 @@ def _file_ledger(random: Random, captures: list[dict]) -> list[dict]:
 
 
 def _errors(random: Random) -> list[dict]:
-    names = ["GRUREC_ROBO.PDF"] * 4 + ["GRUREC_1.PDF", "grurec_1.pdf", "GRUREC_20.PDF", "GRUREC_31.PDF", "LOST", "", None]
+    names = ["GRUREC_ROBO.PDF"] * 4 + [
+        "GRUREC_1.PDF", "grurec_1.pdf", "GRUREC_20.PDF", "GRUREC_31.PDF", "LOST", "", None
+    ]
     return [
         {
             "file_name": random.choice(names),

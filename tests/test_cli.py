@@ -1,22 +1,29 @@
 """The commands, from a made-up remote store to the explorer."""
 
+import json
+
 import pyarrow.parquet as pq
+import pytest
 
 from farewatch.cli import main, ready_made_queries
 from farewatch.plans.store import Store
 from farewatch.schemas import REMOTE_TREE, UPLOAD_MANIFEST
 from farewatch.sources.journal import Journal
-from tests.prints import arrow_table, search_page, upload, write_files
+from tests.prints import arrow_table, parquet_bytes, search_page, upload, write_files
 from tests.support import assert_rows, sample_tables
 
 
-def test_from_uploads_to_the_explorer(spark, tmp_path):
-    def run(line: str) -> int:
-        return main(line.replace("~", str(tmp_path)).split(), spark)
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a command line in which '~' stands for the test's folder."""
+    return lambda line: main(line.replace("~", str(tmp_path)).split(), spark)
+
 
+def test_from_uploads_to_the_explorer(spark, tmp_path, run):
     uploads = [upload("one", "GRUREC:1.pdf"), upload("two", "GRUSSA_2.pdf")]
     pq.write_table(arrow_table(uploads, UPLOAD_MANIFEST), tmp_path / "manifest")
-    workflow = "workflow ~/store --inbox ~/inbox --manifest ~/manifest --folder-id prints --remote ~/remote --format text"
+    remote = "--manifest ~/manifest --folder-id prints --remote ~/remote"
+    workflow = f"workflow ~/store --inbox ~/inbox {remote} --format text"
 
     write_files(tmp_path / "remote", {"one": search_page("Gol R$ 1")})
     assert run(f"{workflow} --run-id first") == 1
@@ -38,6 +45,32 @@ def test_adopted_history_can_be_published(spark, tmp_path):
     assert published.count() == spark.read.parquet(history).where("upper(route) = 'GRUREC'").count() > 0
 
 
+def test_after_a_migration_only_new_prints_are_extracted(spark, tmp_path, run):
+    page = search_page("Gol R$ 1")
+    write_files(tmp_path / "inbox", {"GRUREC_old.pdf": page, "GRUREC_new.pdf": page})
+    known = (tmp_path / "inbox/GRUREC_old.pdf").stat()
+    earlier = {
+        "offers.parquet": parquet_bytes({"Nome do Arquivo": ["GRUREC_OLD.PDF"], "Ranking": [1.0]}),
+        "errors.parquet": parquet_bytes({"Nome do Arquivo": ["X.PDF"], "Trecho": ["TEXTO"], "EM_AMBAS": ["NÃO"]}),
+        "torn.parquet": b"made-up damage",
+        "files.json": json.dumps({"/srv/inbox/GRUREC_old.pdf": f"{known.st_size}-{known.st_mtime_ns // 10**9}"}),
+        "ids.json": json.dumps({"ids": ["a", "b"]}),
+    }
+    write_files(tmp_path, earlier)
+    store = Store(spark, tmp_path / "store")
+
+    with pytest.raises(ValueError, match="torn.parquet"):
+        run("migrate ~/store --offers ~/*.parquet")
+    tables = "--offers ~/offers.parquet --errors ~/errors.parquet"
+    assert run(f"migrate ~/store --run-id old {tables} --signatures ~/files.json --fetched-ids ~/ids.json") == 0
+    assert run("extract ~/store --run-id new --inbox ~/inbox --format text --no-report") == 0
+
+    offers = store.offers().select("run_id", "file_name", "price_rank")
+    assert_rows(offers, [("old", "GRUREC_OLD.PDF", 1), ("new", "GRUREC_NEW.PDF", 1)])
+    assert_rows(store.errors().select("file_name", "snippet"), [("X.PDF", "TEXTO")])
+    assert_rows(store.id_ledger().select("file_id"), [("a",), ("b",)])
+
+
 def test_mirror_and_watch(spark, tmp_path):
     remote = write_files(tmp_path / "remote", {"GRUREC_1.pdf": search_page("Gol R$ 1")})
     pq.write_table(arrow_table([{"path": "data/GRUREC_1.pdf", "entry_type": "blob"}], REMOTE_TREE), tmp_path / "tree")

@@ -26,7 +26,9 @@ def test_a_run_takes_each_new_upload_once_and_the_next_takes_none(spark, tmp_pat
 
     first = collect(store, manifest, WATCH, "run-1", copy_by_id(remote, Folder.at(spark, tmp_path / "inbox")))
     assert (first.n_found, first.n_new) == (3, 2)
-    assert_rows(first.fetch_list.drop("created_at"), [("at-cutoff", "a_b.pdf", 1, False), ("later", "a_b.pdf", 2, True)])
+    assert_rows(
+        first.fetch_list.drop("created_at"), [("at-cutoff", "a_b.pdf", 1, False), ("later", "a_b.pdf", 2, True)]
+    )
     assert {file.name: file.read_text() for file in (tmp_path / "inbox").iterdir()} == {"a_b.pdf": "newer"}
 
     before = files_under(tmp_path)
@@ -34,7 +36,8 @@ def test_a_run_takes_each_new_upload_once_and_the_next_takes_none(spark, tmp_pat
     assert (second.n_found, second.n_new) == (3, 0) and second.fetch_list.isEmpty() and files_under(tmp_path) == before
 
 
-def test_a_failing_run_keeps_its_progress_without_letting_an_older_upload_win(spark, tmp_path):
+@pytest.mark.parametrize("most_ledger_parts", [64, 1])
+def test_a_failing_run_keeps_its_progress_without_letting_an_older_upload_win(spark, tmp_path, most_ledger_parts):
     names = {"a": "one.pdf", "b": "twice.pdf", "c": "twice.pdf", "d": "other.pdf"}
     manifest = frame(spark, [upload(*item, minutes=n) for n, item in enumerate(names.items())], UPLOAD_MANIFEST)
 
@@ -44,7 +47,7 @@ def test_a_failing_run_keeps_its_progress_without_letting_an_older_upload_win(sp
 
     with pytest.raises(FetchFailed, match="1 of 4"):
         collect(Store(spark, tmp_path), manifest, WATCH, "run-1", unreliable)
-    resumed = collect(Store(spark, tmp_path), manifest, WATCH, "run-2")
+    resumed = collect(Store(spark, tmp_path, most_ledger_parts), manifest, WATCH, "run-2")
 
     assert_rows(resumed.fetch_list.select("file_id", "kept"), [("b", False), ("c", True)])
     ledger = Store(spark, tmp_path).id_ledger().select("file_id", "run_id")

@@ -15,9 +15,16 @@ from tests.support import assert_rows, rows_of
 MOMENT = datetime(2025, 9, 10, 6, 30, 0, 250_000)
 FILES = {
     "OFERTAS_1.parquet": parquet_bytes(
-        {"Agência/Companhia": ["GOL", None], "Preço": [10.25, float("inf")], "Data do Voo": [MOMENT] * 2, "ADVP": [1, 2]}
+        {
+            "Agência/Companhia": ["GOL", None],
+            "Preço": [10.25, float("inf")],
+            "Data do Voo": [MOMENT] * 2,
+            "ADVP": [1, 2],
+        }
+    ),
+    "sub/ofertas+2.CSV": (
+        "\ufeffPreço;TRECHO;Data do Voo;ADVP;Agência/Companhia\r\n1,5;GRUREC;11/09/2025;x;GOL\r\n;A;logo\r\n"
     ),
-    "sub/ofertas+2.CSV": "\ufeffPreço;TRECHO;Data do Voo;ADVP;Agência/Companhia\r\n1,5;GRUREC;11/09/2025;x;GOL\r\n;A;logo\r\n",
     "latin.csv": "Preço\n1".encode("latin-1"),
     "long.csv": "Preço\n1\n2,3",
     "header only.csv": "Observação\n",
@@ -40,7 +47,9 @@ def explorer(spark, data) -> Explorer:
 def test_stored_values_count_when_text_columns_are_typed(spark, explorer, tmp_path):
     journal = Journal(spark, tmp_path)
     combined = explorer.export(journal)
-    assert combined.columns == ["Agência/Companhia", "Preço", "Data do Voo", "ADVP", "Observação", "TRECHO", "__source_file__"]
+    assert combined.columns == [
+        "Agência/Companhia", "Preço", "Data do Voo", "ADVP", "Observação", "TRECHO", "__source_file__"
+    ]
     expected = [
         ("GOL", 10.25, MOMENT, "1", None, None, "OFERTAS_1.parquet"),
         (None, float("inf"), MOMENT, "2", None, None, "OFERTAS_1.parquet"),
@@ -91,7 +100,9 @@ def test_after_a_sync_only_unknown_sizes_and_failures_are_fetched_again(spark, t
     remote = Folder.at(spark, write_files(tmp_path / "remote", served))
     local = Folder.at(spark, write_files(tmp_path / "data", {"grown.pdf": "b", "same.csv": "old", "mine.csv": "kept"}))
     listed = [*served, "withdrawn.csv", "../escape.csv"]
-    tree = spark.createDataFrame([(f"data/{name}", "blob", None if "unknown" in name else 3) for name in listed], REMOTE_TREE)
+    tree = spark.createDataFrame(
+        [(f"data/{name}", "blob", None if "unknown" in name else 3) for name in listed], REMOTE_TREE
+    )
     journal = Journal(spark, tmp_path / "syncs")
 
     sync_mirror(journal, mirror_plan(tree, list_files(spark, local, True)), "first", copy_by_path(remote, local))

@@ -6,7 +6,7 @@ from datetime import date
 from farewatch.plans.extract import failure_pages
 from farewatch.plans.extract.findings import capture_errors, capture_outcomes, examine, ranked_offers, rejected_offers
 from farewatch.rules import BLOCKED_PAGES, DEFAULT_RULES, PageRule, Rules
-from farewatch.schemas import CAPTURES
+from farewatch.schemas import CAPTURES, DATE, table
 from tests.prints import HEADER, ROBOT_CHECK, capture, frame, search_page
 from tests.support import assert_rows, rows_of
 
@@ -25,7 +25,9 @@ def test_every_capture_is_accounted_for(spark):
     cases = {
         "A_blocked.pdf": ([f"{PAGE_1}\n{ROBOT_CHECK}", PAGE_2], (2, 4, 3, 1, "both")),
         "A_landing.pdf": ([f"{PAGE_1}\nPacotes de viagens", PAGE_2], (2, 4, 0, 1, "error")),
-        "A_twice.pdf": (["Passagens aéreas Hotéis Aluguel de carros\nAs melhores ofertas e promoções"], (1, 0, 0, 2, "error")),
+        "A_twice.pdf": (
+            ["Passagens aéreas Hotéis Aluguel de carros\nAs melhores ofertas e promoções"], (1, 0, 0, 2, "error")
+        ),
         "A_no_stops.pdf": ([PAGE_1.replace("Direto", "")], (1, 3, 0, 0, "all_rejected")),
         "A_late_check.pdf": ([PAGE_1, ROBOT_CHECK], (2, 3, 2, 0, "offers")),
         "A_no_pages.pdf": ([], (0, 0, 0, 1, "error")),
@@ -65,6 +67,12 @@ def test_names_and_phrases_can_be_replaced(spark):
     assert ranked_offers(captures, Rules(sellers=[], airlines=[], excluded_sellers=[])).isEmpty()
 
 
+def test_a_supplied_search_date_takes_precedence_over_the_stamp(spark):
+    rows = [capture("A.pdf", search_page("Gol R$ 1")) | {"search_date": day} for day in (date(2025, 9, 9), None)]
+    offers = ranked_offers(frame(spark, rows, table(CAPTURES, search_date=DATE)))
+    assert_rows(offers.select("search_date", "advance_days"), [(date(2025, 9, 9), 1), (date(2025, 8, 26), 15)])
+
+
 def test_a_very_long_print_is_read_to_its_end(spark):
     count = 20_000
     page = search_page(*(f"Kayak R$ {1 + number // 2}" for number in range(count)))

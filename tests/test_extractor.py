@@ -27,7 +27,9 @@ def store(spark, tmp_path) -> Store:
 
 
 def test_runs_over_a_folder_take_only_what_is_new_or_changed(spark, store, tmp_path):
-    prints = {"GRUREC_1.pdf": search_page("Gol R$ 1"), "POACWB_2.pdf": search_page("Gol R$ 2"), "GRUSSA_3.pdf": ROBOT_CHECK}
+    prints = {
+        "GRUREC_1.pdf": search_page("Gol R$ 1"), "POACWB_2.pdf": search_page("Gol R$ 2"), "GRUSSA_3.pdf": ROBOT_CHECK
+    }
     inbox = write_files(tmp_path / "inbox", prints | {"GRUREC_empty.pdf": "", "GRUREC_silent.pdf": "nada"})
     assert astuple(Extractor(store, CaptureFolder(spark, inbox, text_pages)).run("run-1")) == ("run-1", 5, 2, 2)
 
@@ -39,7 +41,9 @@ def test_runs_over_a_folder_take_only_what_is_new_or_changed(spark, store, tmp_p
     before = files_under(tmp_path)
     assert extractor.run("run-2").n_files == 0 and files_under(tmp_path) == before
 
-    write_files(tmp_path / "inbox", {"GRUREC_1.pdf": search_page("Tap R$ 10"), "GRUSSA_3.pdf": search_page("Tap R$ 30")})
+    write_files(
+        tmp_path / "inbox", {"GRUREC_1.pdf": search_page("Tap R$ 10"), "GRUSSA_3.pdf": search_page("Tap R$ 30")}
+    )
     assert astuple(extractor.run("run-3")) == ("run-3", 2, 2, 0)
 
     master = sorted(rows_of(store.offers(), "row_id", "run_id"))
@@ -70,12 +74,16 @@ def test_a_run_that_stops_before_its_ledger_leaves_no_rows(spark, store):
 def test_a_backlog_is_taken_in_path_order(spark, store, limit, batches):
     captures = frame(spark, [capture(name, search_page("Gol R$ 5")) for name in "aCB"], CAPTURES)
     Extractor(store, CaptureTable(captures), outputs=None).run_backlog(run_labels(NOON), limit)
-    expected = [(n, len(names), f"inbox/{names[0]}", f"inbox/{names[-1]}", len(names), 0) for n, names in enumerate(batches, 1)]
+    expected = [
+        (n, len(names), f"inbox/{names[0]}", f"inbox/{names[-1]}", len(names), 0) for n, names in enumerate(batches, 1)
+    ]
     assert_rows(run_totals(store), expected)
 
 
 def test_the_columns_of_adopted_history_win(spark, store, tmp_path):
-    spark.createDataFrame([(41, "old", "TAP", "by hand")], "row_id long, run_id string, seller string, note string").write.parquet(
+    spark.createDataFrame(
+        [(41, "old", "TAP", "by hand")], "row_id long, run_id string, seller string, note string"
+    ).write.parquet(
         str(tmp_path / "history")
     )
     store.adopt(offers=str(tmp_path / "history"))
@@ -87,9 +95,13 @@ def test_the_columns_of_adopted_history_win(spark, store, tmp_path):
 
 
 def test_the_workflow_gives_a_name_its_offers_once_and_a_second_run_adds_nothing(spark, store, tmp_path):
-    listed = [upload("old", "GRUREC:1.pdf"), upload("new", "GRUREC?1.pdf", 1), upload("lost", "B.pdf"), upload("x", "C.PDF")]
+    listed = [
+        upload("old", "GRUREC:1.pdf"), upload("new", "GRUREC?1.pdf", 1), upload("lost", "B.pdf"), upload("x", "C.PDF")
+    ]
     captures = frame(spark, [capture(name, search_page("Gol R$ 5")) for name in ("GRUREC_1.pdf", "C.PDF")], CAPTURES)
-    arguments = Extractor(store, FetchedCaptures(store, captures)), frame(spark, listed, UPLOAD_MANIFEST), Watch("prints")
+    arguments = Extractor(
+        store, FetchedCaptures(store, captures)
+    ), frame(spark, listed, UPLOAD_MANIFEST), Watch("prints")
 
     collect_and_extract(*arguments, "run-1")
     assert_rows(store.offers().select("file_id", "file_name"), [("new", "GRUREC_1.PDF")])
@@ -115,14 +127,18 @@ def test_publishing_twice_equals_publishing_once_and_the_report_has_headers(spar
     assert spark.read.parquet(journal.latest("offers")).columns == list(OFFER_HEADERS.values())
     report = publishing.run_report(journal, "r").select("flight_date", "seller", "airline")
     assert_rows(report, [("01/09/2025", offer["seller"], None)])
-    assert_rows(publishing.run_report(journal, "r", publishing.ERROR_SHEET), [("X.PDF", "ERRO ANTIBOT", "A\nB", 1, "NÃO")])
+    assert_rows(
+        publishing.run_report(journal, "r", publishing.ERROR_SHEET), [("X.PDF", "ERRO ANTIBOT", "A\nB", 1, "NÃO")]
+    )
     sheet = next(Path(journal.latest(publishing.ERROR_SHEET)).glob("*.csv")).read_text()
     assert sheet.startswith('"Nome do Arquivo","Erro","Trecho","Pagina","EM_AMBAS"\n')
 
 
 def test_a_newer_run_replaces_a_whole_print_whichever_is_merged_first(spark, tmp_path):
     def run(run_id: str, *rows: tuple[str, str | None]):
-        return frame(spark, [{"run_id": run_id, "seller": seller, "time_1": time} for seller, time in rows], OFFER_HISTORY)
+        return frame(
+            spark, [{"run_id": run_id, "seller": seller, "time_1": time} for seller, time in rows], OFFER_HISTORY
+        )
 
     current = CurrentOffers(Journal(spark, tmp_path))
     current.merge("newer", run("run-2", ("GOL", None), ("GOL", None)))

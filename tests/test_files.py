@@ -46,13 +46,15 @@ def test_an_absent_folder_is_empty(spark, tmp_path):
 
 @pytest.mark.parametrize("path", ["data/../secret", "other/file"])
 def test_paths_cannot_leave_their_folder(spark, tmp_path, path):
-    with pytest.raises(PermissionError):
-        Folder.at(spark, tmp_path / "data").create(path)
+    with pytest.raises(PermissionError), Folder.at(spark, tmp_path / "data").create(path):
+        pass
 
 
 def test_a_bad_print_is_reported_and_the_others_are_decoded(spark, tmp_path):
     skipped = dict.fromkeys([".a.pdf", "a.PDF", "a.pdf.tmp", "old/a.pdf"], "text")
-    folder = write_files(tmp_path / "drop", {"_a.pdf": "\ufeffone\r\n\f\f3", "empty.pdf": b"", "bad.pdf": b"\xff"} | skipped)
+    folder = write_files(
+        tmp_path / "drop", {"_a.pdf": "\ufeffone\r\n\f\f3", "empty.pdf": b"", "bad.pdf": b"\xff"} | skipped
+    )
     pages = [("drop/_a.pdf", number, "_a.pdf", text, True) for number, text in enumerate(["\ufeffone\r\n", "", "3"], 1)]
     unreadable = [(f"drop/{name}", 0, name, None, False) for name in ("empty.pdf", "bad.pdf")]
     assert_rows(page_texts(spark, folder, text_pages), pages + unreadable)
@@ -93,7 +95,9 @@ def test_pdf_pages_without_text_are_empty(monkeypatch):
 )
 def test_any_written_csv_is_read_back(records, delimiter, line_end, encoding):
     text = io.StringIO()
-    csv.writer(text, delimiter=delimiter, lineterminator=line_end, quoting=csv.QUOTE_ALL).writerows([list("xyz"), *records])
+    csv.writer(
+        text, delimiter=delimiter, lineterminator=line_end, quoting=csv.QUOTE_ALL
+    ).writerows([list("xyz"), *records])
     expected = [[cell or None for cell in record] for record in records]
     assert read_csv(text.getvalue().encode(encoding)) == [list("xyz"), *expected]
 

@@ -90,7 +90,9 @@ def test_a_seller_sells_only_the_next_price(check):
         return F.transform(found, lambda offer: F.concat_ws(" ", offer["price_rank"], offer["seller"], offer["price"]))
 
     cases = {
-        ("R$ 9", "Gol", "Decolar", "R$ --", "R$ 100", "R$ 50", "Kayak R$ 70", "CVC"): ["1 kayak 70.0", "2 decolar 100.0"],
+        (
+            "R$ 9", "Gol", "Decolar", "R$ --", "R$ 100", "R$ 50", "Kayak R$ 70", "CVC"
+        ): ["1 kayak 70.0", "2 decolar 100.0"],
         ("Gol R$ 9", "Tap R$ 5", "Cvc R$ 5", "Azul R$ 1"): ["1 azul 1.0", "2 tap 5.0", "2 cvc 5.0", "4 gol 9.0"],
         ("R$ 9",): [],
     }
@@ -122,7 +124,9 @@ def test_the_airline_goes_by_priority_not_by_place(check):
 
 def test_flight_dates_must_be_real(check):
     found = {"ida 5 de março de 2026": date(2026, 3, 5), "partida\nsex., 12 de dez. de 2025": date(2025, 12, 12)}
-    invalid = ["ida 5 de xyz de 2026", "ida 31 de fev. de 2026", "ida 1 adulto 5 de mar. de 2026", "ida 1 de jan de 0000"]
+    invalid = [
+        "ida 5 de xyz de 2026", "ida 31 de fev. de 2026", "ida 1 adulto 5 de mar. de 2026", "ida 1 de jan de 0000"
+    ]
     check(first_page.flight_date, found | dict.fromkeys(invalid))
 
 
@@ -140,7 +144,15 @@ def test_sizes_round_halves_to_even(check):
 
 @pytest.mark.parametrize("pattern", ["OFERTAS_*.parquet", "?_[0-4].csv", "*[!0-9].*", "a+b[.*"])
 def test_name_patterns_agree_with_the_shell(check, pattern):
-    names = ["OFERTAS_1:2.parquet", "OFERTAS_.PARQUET", "OFERTAS_\n.parquet", "a_3.csv", "a_5.csv", "a+b[.txt", "OFERTAS_xparquet"]
+    names = [
+        "OFERTAS_1:2.parquet",
+        "OFERTAS_.PARQUET",
+        "OFERTAS_\n.parquet",
+        "a_3.csv",
+        "a_5.csv",
+        "a+b[.txt",
+        "OFERTAS_xparquet",
+    ]
     cases = {f"OFERTAS_folder/{name}": fnmatch.fnmatchcase(name, pattern) for name in names}
     check(lambda path: files.name_matches(path, pattern), cases)
 

@@ -60,7 +60,9 @@ def test_the_last_row_per_key_is_kept_and_ties_keep_input_order(spark, data, tmp
 def test_paths_are_ordered_element_by_element(spark, tmp_path):
     names = ["a/z.parquet", "a-b.parquet", "_first.parquet"]
     folder = write_files(tmp_path / "data", {name: parquet_bytes({"key": [1]}) for name in names})
-    assert_rows(merge(spark, folder, recursive=True, dedupe_on=["key"], with_source=True).rows, [(1, "data/a-b.parquet")])
+    assert_rows(
+        merge(spark, folder, recursive=True, dedupe_on=["key"], with_source=True).rows, [(1, "data/a-b.parquet")]
+    )
 
 
 def test_the_audit_accounts_for_every_file(spark, data):
@@ -96,13 +98,18 @@ def test_nothing_is_written_without_a_readable_file(spark, tmp_path):
 
 
 def test_large_files_are_read_in_pieces_but_skipped_whole(spark, tmp_path):
-    files = {"good.parquet": parquet_bytes({"id": range(50)}, row_group_size=7), "bad.parquet": broken_in_last_row_group()}
+    files = {
+        "good.parquet": parquet_bytes({"id": range(50)}, row_group_size=7), "bad.parquet": broken_in_last_row_group()
+    }
     folder = Folder.at(spark, write_files(tmp_path / "data", files))
     pieces = TabularFiles(folder, list_files(spark, folder).withColumn("kind", F.lit("parquet")), piece_bytes=200)
     rows, names = unite(pieces, pieces.columns)
     assert list(names) == ["id"] and rows.select("_piece").distinct().count() > 4
     assert rows_of(rows.orderBy(*input_order()), names["id"]) == [(number,) for number in range(50)]
-    assert_rows(pieces.report().drop("error"), [("data/good.parquet", "ok", 50, 1), ("data/bad.parquet", "unreadable", None, None)])
+    assert_rows(
+        pieces.report().drop("error"),
+        [("data/good.parquet", "ok", 50, 1), ("data/bad.parquet", "unreadable", None, None)],
+    )
 
 
 def test_uncommon_types_pass_through_and_conflicts_become_text(spark, tmp_path):

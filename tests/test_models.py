@@ -22,7 +22,9 @@ HOLDOUT = date(2025, 11, 20)
 
 
 def search(name: str, **prices: float) -> list[dict]:
-    return [{"run_id": "r", "file_name": name, "seller": seller, "price": float(price)} for seller, price in prices.items()]
+    return [
+        {"run_id": "r", "file_name": name, "seller": seller, "price": float(price)} for seller, price in prices.items()
+    ]
 
 
 # Besides the odd rows: a seller that never loses and meets only one rival, and one that meets nobody.
@@ -65,7 +67,9 @@ def test_strengths_explain_each_sellers_wins(spark):
     assert strength.keys() == wins.keys() and sum(strength.values()) == pytest.approx(1)
     for own, n_games, won, value in result:
         assert (n_games, won) == (sum(games[own, rival] for rival in strength), wins[own])
-        expected = sum((games[own, rival] + 1) * value / (value + strength[rival]) for rival in strength if rival != own)
+        expected = sum(
+            (games[own, rival] + 1) * value / (value + strength[rival]) for rival in strength if rival != own
+        )
         assert won + (len(strength) - 1) / 2 == pytest.approx(expected, rel=1e-10)
 
 
@@ -76,7 +80,9 @@ def test_the_price_index_is_the_penalised_least_squares_fit(spark):
     unknowns = np.eye(len(sellers) + len(searches))
     equations = [(unknowns[index], 0.0) for index in range(len(sellers))]
     for number, prices in enumerate(searches, len(sellers)):
-        equations += [(unknowns[sellers.index(name)] + unknowns[number], math.log(price)) for name, price in prices.items()]
+        equations += [
+            (unknowns[sellers.index(name)] + unknowns[number], math.log(price)) for name, price in prices.items()
+        ]
     effects = np.linalg.lstsq(*map(np.array, zip(*equations)))[0]
     expected = [(seller, seen[seller], 100 * math.exp(effect)) for seller, effect in zip(sellers, effects)]
     assert_rows(seller_price_index(frame(spark, CONTESTED, OFFER_HISTORY)), expected)
@@ -127,19 +133,27 @@ def test_forecasts_are_defined_without_any_training_rows(spark):
 
 def test_routes_with_like_curves_share_a_cluster_whatever_their_price_level(spark):
     random = Random(5)
-    shapes = {"flat": [0, 0, 0, 0], "falling": [0.6, 0.2, -0.2, -0.6], "rising": [-0.6, 0, 0, 0.6], "dip": [0.4, -0.4] * 2}
-    curves = {f"{name} {n}": [x + random.gauss(0, 0.02) for x in shape] for name, shape in shapes.items() for n in range(5)}
+    shapes = {
+        "flat": [0, 0, 0, 0], "falling": [0.6, 0.2, -0.2, -0.6], "rising": [-0.6, 0, 0, 0.6], "dip": [0.4, -0.4] * 2
+    }
+    curves = {
+        f"{name} {n}": [x + random.gauss(0, 0.02) for x in shape] for name, shape in shapes.items() for n in range(5)
+    }
     rows = [
         {"route": route, "advance_days": ahead, "price": (100 + 50 * number) * math.exp(level)}
         for number, (route, curve) in enumerate(curves.items())
         for level, band in zip(curve, [(0, 6), (7, 20), (21, 44), (45, 400)])
         for ahead in band
     ]
-    rows += [{"route": "flat 0", "advance_days": -1, "price": 1e6}, {"route": "partial", "advance_days": 3, "price": 1.0}]
+    rows += [
+        {"route": "flat 0", "advance_days": -1, "price": 1e6}, {"route": "partial", "advance_days": 3, "price": 1.0}
+    ]
     offers = frame(spark, rows, OFFER_HISTORY)
 
     result = rows_of(route_clusters(offers))
-    assert_rows([row[:5] for row in result], [(route, *(curve - np.mean(curve)).tolist()) for route, curve in curves.items()])
+    assert_rows(
+        [row[:5] for row in result], [(route, *(curve - np.mean(curve)).tolist()) for route, curve in curves.items()]
+    )
     assignment = {(route.split()[0], cluster) for route, *_, cluster in result}
     assert len(assignment) == 4 and {cluster for _, cluster in assignment} == {0, 1, 2, 3}
     assert sorted(rows_of(route_clusters(offers.where("route IN ('dip 0', 'dip 1')")), "cluster")) == [(0,), (1,)]

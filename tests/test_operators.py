@@ -116,7 +116,9 @@ def test_the_last_row_is_kept_whole_even_with_nulls_and_odd_column_names(spark):
 
 def test_each_row_gets_the_next_event_of_its_key(spark, either_size):
     probes = [(number, key or "lonely", NOON + timedelta(minutes=value)) for number, key, value in ROWS]
-    events = [(key, NOON + timedelta(minutes=value), number % 2) for number, key, value in ROWS[::9] if value // 10 != 2]
+    events = [
+        (key, NOON + timedelta(minutes=value), number % 2) for number, key, value in ROWS[::9] if value // 10 != 2
+    ]
     joined = join_next_event(
         spark.createDataFrame(probes, "id long, key string, at timestamp"),
         spark.createDataFrame([*events, *events, ("hot", None, 0)], "key string, happened timestamp, tag long"),
@@ -125,7 +127,12 @@ def test_each_row_gets_the_next_event_of_its_key(spark, either_size):
         event_time="happened",
     )
     expected = [
-        (number, key, at, *min((event[1:] for event in events if event[0] == key and event[1] >= at), default=(None, None)))
+        (
+            number,
+            key,
+            at,
+            *min((event[1:] for event in events if event[0] == key and event[1] >= at), default=(None, None)),
+        )
         for number, key, at in probes
     ]
     assert_rows(joined, expected)
@@ -140,7 +147,9 @@ def test_contest_totals_equal_those_of_all_pairs(spark, matrix_cells):
         for a, b in combinations_with_replacement(sorted(group), 2):
             gap = math.log(group[a] / group[b])
             expected[a, b] += [1, gap < 0, gap == 0, gap, 1 / len(group), gap / len(group)]
-    scores = spark.createDataFrame([(n, *entry) for n, group in enumerate(groups) for entry in group.items()], list("gps"))
+    scores = spark.createDataFrame(
+        [(n, *entry) for n, group in enumerate(groups) for entry in group.items()], list("gps")
+    )
     result = {(a, b): sums for a, b, *sums in rows_of(contest_totals(scores, ["g"], "p", "s", matrix_cells))}
     assert result.keys() == expected.keys()
     assert all(np.allclose(result[pair], expected[pair]) for pair in expected)

@@ -25,7 +25,9 @@ def rows() -> list[dict]:
             "time_2": "06:00",
             "file_name": f"{random.randrange(25_000)}.PDF",
             "search_date": date(2025, 9, 1) + timedelta(random.randrange(90)),
-            "flight_date": date(1960, 1, 1) + timedelta(random.randrange(30_000) if number % 2 else int(random.expovariate(0.02))),
+            "flight_date": date(1960, 1, 1) + timedelta(
+                random.randrange(30_000) if number % 2 else int(random.expovariate(0.02))
+            ),
             "price": random.lognormvariate(6, 1),
         }
         for number in range(60_000)
@@ -49,7 +51,9 @@ def test_percentiles_are_within_a_hundredth_of_their_rank(offers, rows):
     for route, airline, n, *estimates in result:
         prices = sorted(groups[route, airline])
         for q, estimate in zip(PERCENTILES.values(), estimates):
-            assert prices[max(1, math.floor((q - 0.01) * n)) - 1] <= estimate <= prices[min(n, math.ceil((q + 0.01) * n)) - 1]
+            assert prices[
+                max(1, math.floor((q - 0.01) * n)) - 1
+            ] <= estimate <= prices[min(n, math.ceil((q + 0.01) * n)) - 1]
 
 
 def test_sketches_of_separate_batches_count_shared_files_once(offers, rows):
@@ -69,7 +73,9 @@ def test_sketches_of_separate_batches_count_shared_files_once(offers, rows):
 
 
 def test_frequent_trips_include_all_heavy_and_no_light_ones(offers, rows):
-    exact = Counter((row["route"], row["flight_date"]) for row in rows if None not in (row["route"], row["flight_date"]))
+    exact = Counter(
+        (row["route"], row["flight_date"]) for row in rows if None not in (row["route"], row["flight_date"])
+    )
     total = exact.total()
     result = rows_of(frequent_trips(offers))
     estimates = {(route, day): estimate for route, day, estimate in result}

@@ -22,16 +22,33 @@ def journal(spark, tmp_path) -> Journal:
 def test_readers_see_only_whole_commits(spark, journal):
     assert journal.read("ids", IDS).isEmpty() and journal.latest("ids") is None
     with journal.begin("first_run") as draft:
-        draft.write("ids", spark.range(2))
+        draft.append("ids", spark.range(2))
     with pytest.raises(ZeroDivisionError), journal.begin("second_run") as draft:
-        draft.write("ids", spark.range(10, 12))
+        draft.append("ids", spark.range(10, 12))
         raise ZeroDivisionError
     assert not journal.has("second_run")
     with journal.begin("second_run") as draft:
-        draft.write("ids", spark.range(5, 6))
+        draft.append("ids", spark.range(5, 6))
     assert [commit.label for commit in journal.commits()] == ["first_run", "second_run"]
     assert_rows(journal.read("ids", IDS), [(0,), (1,), (5,)])
-    assert_rows(journal.read_latest("ids", IDS), [(5,)])
+
+
+def test_an_overwrite_hides_earlier_parts_and_removes_nothing(spark, journal, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "adopted"))
+    with journal.begin("adopted") as draft:
+        draft.link("ids", str(tmp_path / "adopted"))
+    abandoned = journal.begin("abandoned")
+    abandoned.overwrite("ids", spark.range(90, 91))
+    with journal.begin("appended") as appended:
+        earlier = appended.append("ids", spark.range(3, 4))
+    assert journal.read("ids", IDS).count() == 4
+    with journal.begin("overwritten") as draft:
+        draft.overwrite("ids", spark.range(7, 8))
+    journal.begin("under_way").append("ids", spark.range(1))
+
+    assert_rows(journal.read("ids", IDS), [(7,)])
+    assert_rows(earlier, [(3,)])
+    assert journal.obsolete() == [abandoned.location("ids"), appended.location("ids")]
 
 
 def test_the_slower_of_two_writers_is_refused(journal):
@@ -63,16 +80,22 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, journal):
     months.merge("first", spark.createDataFrame([august, september, (None,)], months.schema), lambda old, new: new)
     months.merge("second", spark.createDataFrame([september], months.schema), lambda old, new: new)
     assert_rows(months.read(), [august, september, (None,)])
-    assert {("second" in file, "202509" in file) for file in months.read().inputFiles()} == {(True, True), (False, False)}
+    assert {
+        ("second" in file, "202509" in file) for file in months.read().inputFiles()
+    } == {(True, True), (False, False)}
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3), "x").inputFiles())
+    assert all(
+        shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3), "x").inputFiles()
+    )
 
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -118,7 +118,10 @@ def test_late_captures_count_in_their_own_hour(spark, tmp_path, journal, crash_a
 
 def test_a_late_robot_check_joins_two_episodes(spark, tmp_path, journal):
     def episodes(*spans: tuple) -> list[tuple]:
-        return [(route, NOON + timedelta(minutes=first), NOON + timedelta(minutes=last), n) for route, first, last, n in spans]
+        return [
+            (route, NOON + timedelta(minutes=first), NOON + timedelta(minutes=last), n)
+            for route, first, last, n in spans
+        ]
 
     feed, job = Feed(spark, tmp_path / "in", CAPTURES), RobotCheckEpisodes(journal)
     promotion = capture("A_x", f"{ROBOT_CHECK} As melhores ofertas e promoções", minutes=30)
@@ -171,7 +174,9 @@ def test_an_alert_needs_a_price_below_all_earlier_runs(spark, tmp_path, journal,
         return [FLIGHT | dict(zip(["run_id", "price", "seller"], row), row_id=next(row_ids)) for row in rows]
 
     feed, job = Feed(spark, tmp_path / "in", OFFER_HISTORY), FareDropAlerts(journal)
-    feed.send(*offers(("r1", 500.0, "A"), ("r1", 400.0, "B"), ("r2", 300.0, "Z"), ("r2", 300.0, "A"), ("r3", 450.0, "A")))
+    feed.send(
+        *offers(("r1", 500.0, "A"), ("r1", 400.0, "B"), ("r2", 300.0, "Z"), ("r2", 300.0, "A"), ("r3", 450.0, "A"))
+    )
     job.start(feed.stream).awaitTermination()
     feed.send(*offers(("r4", 350.0, "A"), ("r5", 0.0, "A")))
     job.start(feed.stream).awaitTermination()
@@ -185,13 +190,19 @@ def test_a_late_run_file_never_overrides_one_with_a_greater_path(spark, tmp_path
         names = [name for name, values in prices.items() for _ in values]
         return parquet_bytes({"Nome do Arquivo": names, "Preço": sum(prices.values(), [])})
 
-    folder = write_files(tmp_path / "data", {"OFERTAS_2:0.parquet": run_file(A=[9, 2], B=[2]), "OFERTAS_bad.parquet": b"?"})
+    folder = write_files(
+        tmp_path / "data", {"OFERTAS_2:0.parquet": run_file(A=[9, 2], B=[2]), "OFERTAS_bad.parquet": b"?"}
+    )
     job = MergedRunFiles(journal, folder)
     job.start().awaitTermination()
     later = {"OFERTAS_1.parquet": run_file(A=[1.5], C=[1.5]), "old/OFERTAS_0.parquet": run_file(B=[0.5])}
     write_files(tmp_path / "data", later | {"OFERTAS_empty.parquet": b"", "other.parquet": run_file(D=[1])})
     job.start().awaitTermination()
 
-    expected = [("data/OFERTAS_2:0.parquet", "A", 2.0), ("data/old/OFERTAS_0.parquet", "B", 0.5), ("data/OFERTAS_1.parquet", "C", 1.5)]
+    expected = [
+        ("data/OFERTAS_2:0.parquet", "A", 2.0),
+        ("data/old/OFERTAS_0.parquet", "B", 0.5),
+        ("data/OFERTAS_1.parquet", "C", 1.5),
+    ]
     assert_rows(job.read().select("source_path", "file_name", "price"), expected)
     assert_rows(job.skipped().select("path"), [("data/OFERTAS_bad.parquet",), ("data/OFERTAS_empty.parquet",)])
