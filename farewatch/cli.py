@@ -12,7 +12,7 @@ from farewatch.functions.dates import run_label
 from farewatch.functions.files import FILE_KINDS
 from farewatch.plans.collect.collector import FetchFailed, collect, copy_by_id
 from farewatch.plans.collect.uploads import Watch
-from farewatch.plans.datasets.catalog import inventory
+from farewatch.plans.datasets.catalog import inventory, schema_drift
 from farewatch.plans.datasets.explorer import TOP_COUNTS, Explorer, preview, quick_charts
 from farewatch.plans.datasets.merger import merge
 from farewatch.plans.datasets.mirror import copy_by_path, mirror_plan, sync_mirror
@@ -26,7 +26,7 @@ from farewatch.session import build_session
 from farewatch.sources.captures import CaptureFolder, pdf_pages, text_pages
 from farewatch.sources.folders import Folder, Transfer, list_files
 from farewatch.sources.journal import Journal
-from farewatch.streaming.ingestion import start_extractor
+from farewatch.streaming.ingestion import start_inbox_watch
 from farewatch.streaming.runner import Schedule
 from farewatch.streaming.sources import watch_prints
 
@@ -94,9 +94,8 @@ def _workflow(spark: SparkSession, args: Arguments) -> None:
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Extract prints as they arrive in the inbox."""
-    prints = watch_prints(spark, args.inbox, DECODERS[args.format], args.limit)
-    schedule = Schedule(args.once, args.interval)
-    start_extractor(prints, Store(spark, args.store), _rules(spark, args), schedule, _outputs(args)).awaitTermination()
+    arrivals = watch_prints(spark, args.inbox, args.limit)
+    start_inbox_watch(arrivals, _extractor(spark, args), Schedule(args.once, args.interval)).awaitTermination()
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -111,11 +110,12 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
 
 
 def _explore(spark: SparkSession, args: Arguments) -> None:
-    """Write the inventory, the combined typed table and the chart data of a folder, and show a preview."""
+    """Write a folder's inventory, schema drift, combined typed table and chart data, and show a preview."""
     explorer, journal = Explorer(spark, args.folder, args.kinds, args.prefix), Journal(spark, args.out)
     combined = explorer.export(journal)
     with journal.begin("dashboard") as draft:
         draft.overwrite("inventory", inventory(explorer.catalog, explorer.files.folder.name, zone=args.zone))
+        draft.overwrite("schema_drift", schema_drift(explorer.files.pieces))
         draft.overwrite("charts", quick_charts(combined, args.top))
         draft.overwrite("metrics", explorer.metrics()).show()
     preview(combined, args.columns).show()

@@ -2,12 +2,22 @@
 
 import operator
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import lru_cache, reduce, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable) -> Callable:
+    """Keep the expressions that `build` returns for its arguments, as long as the Spark context is the same.
+
+    A large expression takes a thousand calls into the JVM, which repeated runs and stream batches then share.
+    """
+    per_context = lru_cache(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: per_context(SparkContext.getOrCreate(), *arguments))
+
+
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

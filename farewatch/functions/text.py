@@ -15,7 +15,7 @@ _SPACES = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B)))
 
 def strip(text: Column) -> Column:
     """The text without white space at either end."""
-    return F.trim(text, F.lit(_SPACES))
+    return F.btrim(text, F.lit(_SPACES))
 
 
 def squeeze(text: Column) -> Column:

@@ -46,6 +46,7 @@ def collect(
     `fetch` runs on the executors, once for each row of the list. Without it the list is the hand-over
     to whatever moves the files. With nothing new, nothing is written.
     """
+    draft = store.uploads.begin(run_id)
     found, unseen = manifest.where(watch.matches()), unseen_uploads(manifest, store.id_ledger(), watch)
     n_found, ordered = concurrently(store.spark, [found.count, lambda: in_fetch_order(unseen)])
     n_new, planned = ordered.count(), with_kept(ordered)
@@ -54,7 +55,7 @@ def collect(
         return CollectReport(n_found, n_new, planned)
 
     n_failed = 0
-    with store.uploads.begin(run_id) as draft:
+    with draft:
         taken = planned = draft.append("fetch_list", planned)
         if fetch:
             attempts = transfer_each(planned, fetch)

@@ -9,8 +9,6 @@ from farewatch.functions.dates import clock_text
 from farewatch.functions.files import FILE_KINDS, file_kind, name_starts_with, size_kb
 from farewatch.operators.ordering import with_running_total
 from farewatch.rules import LOCAL_ZONE
-from farewatch.sources.folders import Folder
-from farewatch.sources.tabular import inspect_files
 
 DATA_FOLDER = "data"
 
@@ -42,15 +40,14 @@ def inventory(
     )
 
 
-def schema_drift(parquet_files: DataFrame, folder: Folder | None = None) -> DataFrame:
+def schema_drift(pieces: DataFrame) -> DataFrame:
     """Each column name and kind in the readable files: its files, rows and nulls, and whether its kinds conflict.
 
-    The files are read from `folder`, or else from their `content` column.
+    Takes inspected files: `TabularFiles.pieces`, or the result of `inspect_contents`.
     """
-    whole = {"kind": F.lit("parquet"), "piece": F.lit(0), "n_pieces": F.lit(1)}
-    columns = inspect_files(parquet_files.withColumns(whole), folder).select("path", "n_rows", F.inline("columns"))
+    columns = pieces.where(F.col("error").isNull()).select("path", "start", "n_rows", F.inline("columns"))
     forms = columns.groupBy(F.col("name").alias("column_name"), "kind").agg(
-        F.count("*").alias("n_files"),
+        F.count_if(F.col("start") == 0).alias("n_files"),
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_nulls").alias("n_nulls"),
         F.min("path").alias("first_path"),

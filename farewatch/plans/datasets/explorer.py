@@ -12,7 +12,7 @@ from farewatch.operators.categories import top_counts, top_sums
 from farewatch.operators.inference import column_roles, typed_columns
 from farewatch.operators.variants import united
 from farewatch.plans.datasets.catalog import choose_files
-from farewatch.plans.datasets.merger import DEFAULT_OUTPUT, without_output
+from farewatch.plans.datasets.merger import default_output, without_output
 from farewatch.schemas import DOUBLE, HEADERS, TEXT, table
 from farewatch.sources.folders import Folder, list_files
 from farewatch.sources.headers import from_headers, stored_headers, under_headers
@@ -34,7 +34,7 @@ class Explorer:
 
     def __init__(self, spark: SparkSession, location: str, kinds: Sequence[str] = FILE_KINDS, prefix: str = ""):
         folder = Folder.at(spark, location)
-        listing = without_output(list_files(spark, folder, recursive=True), location, f"{location}/{DEFAULT_OUTPUT}")
+        listing = without_output(list_files(spark, folder, recursive=True), location, default_output(location))
         self.catalog = choose_files(listing, folder.name, kinds, prefix)
         self.files = TabularFiles(folder, self.catalog.where(F.col("kind").isin(*TABULAR_KINDS)))
 

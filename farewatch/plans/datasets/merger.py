@@ -23,7 +23,6 @@ from farewatch.sources.tabular import TabularFiles, input_order
 
 log = logging.getLogger(__name__)
 
-DEFAULT_OUTPUT = "ALL_MERGED"
 RUN_FILES = "OFERTAS_*.parquet"
 OFFER_KEY = (HEADERS["file_name"], HEADERS["seller"])
 
@@ -43,12 +42,17 @@ class MergeReport:
     n_rows_kept: int = 0
 
 
+def default_output(location: str) -> str:
+    """Where the merge of a folder goes unless the caller says otherwise."""
+    return f"{location.rstrip('/')}/ALL_MERGED"
+
+
 def find_run_files(
     spark: SparkSession, location: str, pattern: str = "*.parquet", recursive: bool = False, out: str | None = None
 ) -> TabularFiles:
     """The Parquet files of a folder whose name matches `pattern`, apart from the merger's own output."""
     folder = Folder.at(spark, location)
-    files = without_output(list_files(spark, folder, recursive), location, out or f"{location}/{DEFAULT_OUTPUT}")
+    files = without_output(list_files(spark, folder, recursive), location, out or default_output(location))
     return TabularFiles(folder, files.where(name_matches(F.col("path"), pattern)).withColumn("kind", F.lit("parquet")))
 
 
@@ -90,20 +94,24 @@ def merge(
     dedupe_on: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     with_source: bool = False,
+    allow_absent_columns: bool = False,
 ) -> MergeReport:
     """Unite the matching files by column name and commit the result to the journal `out`.
 
     `dedupe_on` keeps the last row of each key and `sort_by` sorts stably, both by input order: path,
     then place in the file. `with_source` adds each row's path. Unreadable files are skipped and listed
     in the journal's `files` table. By default `out` is a subfolder of `location`.
+
+    A key that no file has is an error, as a misspelt one would drop rows. If allowed, it counts as null.
     """
-    out = out or f"{location}/{DEFAULT_OUTPUT}"
+    out = out or default_output(location)
     files = find_run_files(spark, location, pattern, recursive, out)
     if not files.columns:
         log.warning("No readable file in %s matches %s; nothing is written", location, pattern)
         return MergeReport(empty_table(spark, StructType()), None, files.report())
-    if unknown := [header for header in (*dedupe_on, *sort_by) if header not in files.columns]:
-        log.warning("No file has the column(s) %s, so they count as null", unknown)
+    absent = [header for header in (*dedupe_on, *sort_by) if header not in files.columns]
+    if absent and not allow_absent_columns:
+        raise ValueError(f"No file has the column(s) {absent}")
 
     rows, names = unite(files, [*files.columns, *dedupe_on, *sort_by])
     if dedupe_on:

@@ -11,6 +11,7 @@ from farewatch.plans.defaults import RUN_ID
 from farewatch.schemas import REPORT_CELLS
 from farewatch.sources.journal import Journal
 from farewatch.sources.tables import read_table, spread
+from farewatch.sources.tabular import inspect_contents
 from farewatch.sources.workspace import work_folder, write_and_read
 
 SEARCH_TEXT = " Ofertas "
@@ -24,7 +25,8 @@ def file_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The columns and types that occur across the Parquet files."""
-    return schema_drift(choose_files(spread(read_table(spark, tables_dir, "data_files"), "path"), kinds=["parquet"]))
+    files = choose_files(spread(read_table(spark, tables_dir, "data_files"), "path"), kinds=["parquet"])
+    return schema_drift(inspect_contents(files))
 
 
 def sync_data_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,12 +5,11 @@ row and parses each capture once; a job that needs one lets Spark prune what it
 """
 
 from collections.abc import Sequence
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farewatch.functions.columns import first_case, unnest
+from farewatch.functions.columns import built_once, first_case, unnest
 from farewatch.functions.dates import advance_days
 from farewatch.operators.conform import is_complete
 from farewatch.plans.extract.parsing import with_errors, with_first_page, with_header, with_offers
@@ -92,13 +91,13 @@ def capture_outcomes(captures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return outcomes(examine(counted, rules)).select("path", "n_pages", "n_found", "n_offers", "n_errors", "outcome")
 
 
-@lru_cache
+@built_once
 def _defect() -> Column:
     lacks = [(~is_complete(OFFER, columns), reason) for reason, columns in REQUIRED.items()]
     return first_case([(~F.col("has_header"), "landing_page"), *lacks])
 
 
-@lru_cache
+@built_once
 def _verdicts(rules: Rules) -> tuple[Column, ...]:
     excluded = [seller.lower() for seller in rules.excluded_sellers]
 

@@ -4,13 +4,13 @@ Captures are rows of (path, file_name, pages). Every step is a projection of a s
 so a capture's results depend on no other capture and nothing is shuffled.
 """
 
-from functools import lru_cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions import first_page, lines
-from farewatch.functions.columns import unnest
+from farewatch.functions.columns import built_once, unnest
 from farewatch.functions.files import route_of
 from farewatch.rules import DEFAULT_RULES, Rules
 
@@ -72,15 +72,12 @@ def flight_headers(captures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return headers.select("path", "airline", "time_1", "time_2", "time_3", "n_times", "stop_type", "flight_date")
 
 
-# Building these expressions takes over a thousand calls into the JVM, so repeated runs and batches share them.
-
-
-@lru_cache
+@built_once
 def _lines(rules: Rules) -> Column:
     return lines.offer_lines(F.col("pages"), rules.offers_end)
 
 
-@lru_cache
+@built_once
 def _offers(rules: Rules) -> dict[str, Column]:
     return {
         "route": route_of(F.col("file_name")),
@@ -89,12 +86,12 @@ def _offers(rules: Rules) -> dict[str, Column]:
     }
 
 
-@lru_cache
+@built_once
 def _errors(rules: Rules) -> Column:
     return first_page.page_errors(F.col("page"), F.col("lowered"), rules)
 
 
-@lru_cache
+@built_once
 def _header_steps(rules: Rules) -> tuple[dict[str, Column], ...]:
     page, top, times = F.col("lowered"), F.col("above_results"), F.col("times")
     return (

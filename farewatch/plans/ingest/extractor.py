@@ -54,12 +54,13 @@ class Extractor:
     rules: Rules = DEFAULT_RULES
     outputs: Outputs | None = Outputs()
 
-    def run(self, run_id: str, limit: int | None = None) -> RunReport:
+    def run(self, run_id: str, limit: int | None = None, among: DataFrame | None = None) -> RunReport:
         """Extract the pending captures, or with a positive `limit` the first so many by path.
 
-        A changed file is appended again beside its old rows. With nothing pending nothing is written.
+        `among` is a part of the source's listing to consider instead of all of it. A changed file is
+        appended again beside its old rows. With nothing pending nothing is written.
         """
-        staged = self.stage(run_id, limit)
+        staged = self.stage(run_id, limit, among)
         report = self.finish(staged) if staged else RunReport(run_id)
         log.info("Run %s: %d files, %d new offers, %d new errors", *astuple(report))
         return report
@@ -75,13 +76,15 @@ class Extractor:
                 break
         return reports
 
-    def pending(self) -> DataFrame:
+    def pending(self, among: DataFrame | None = None) -> DataFrame:
         """The listed captures that are new or have changed."""
-        return pending_files(self.source.listing(), self.store.file_ledger())
+        return pending_files(self.source.listing() if among is None else among, self.store.file_ledger())
 
-    def stage(self, run_id: str, limit: int | None = None) -> StagedRun | None:
+    def stage(self, run_id: str, limit: int | None = None, among: DataFrame | None = None) -> StagedRun | None:
         """The first half of a run: parse each pending capture once, and write its offers, rejects and errors."""
-        files = self.pending()
+        # Begun before the ledger is read, so that the commit is refused if another run gets in between.
+        draft = self.store.master.begin(run_id)
+        files = self.pending(among)
         if limit and limit > 0:
             files = with_position(files, ["path"]).where(F.col("position") <= limit)
         files = materialize(files, "pending")
@@ -92,7 +95,6 @@ class Extractor:
         captures = self.source.load(files).select("path", "file_name", "pages", *lineage)
         findings = materialize(examine(captures, self.rules), "findings")
         sizes = [F.coalesce(F.sum(F.array_size(name)), F.lit(0)) for name in ("accepted", "errors")]
-        draft = self.store.master.begin(run_id)
         counts, offers, errors, _ = concurrently(
             self.store.spark,
             [

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from farewatch.functions.files import base_name
 from farewatch.schemas import LISTING, TEXT, table
-from farewatch.sources.folders import UNAVAILABLE, Folder, describe, list_files, tasks_for
+from farewatch.sources.folders import Folder, describe, list_files, workload
 
 Decoder = Callable[[bytes], list[str]]
 
@@ -41,19 +41,19 @@ def is_capture_name(name: Column) -> Column:
     return name.endswith(".pdf") & ~name.startswith(".")
 
 
-def decode_files(files: DataFrame, decoder: Decoder, folder: Folder | None = None) -> DataFrame:
-    """(path, file_name, pages, decode_error) for each file, read from `folder` or else from its `content` column.
+def decode_files(files: DataFrame, decoder: Decoder, folder: Folder) -> DataFrame:
+    """(path, file_name, pages, decode_error) for each listed file of a folder.
 
-    A file that cannot be decoded gets null pages and the reason. A missing library or a lack of
-    memory is no fault of the file, so those stop the job before it records the file as processed.
+    A file that is gone or cannot be decoded gets null pages and the reason. Failing storage, a missing library
+    or a lack of memory is no fault of the file, so those fail the task before the file is recorded as processed.
     """
     schema = to_arrow_schema(_DECODED)
 
-    def decode(file: dict) -> dict:
-        path = file["path"]
+    def decode(path: str) -> dict:
         try:
-            content = folder.open(path).read() if folder else file["content"]
-        except UNAVAILABLE as error:
+            with folder.open(path) as stream:
+                content = stream.read()
+        except FileNotFoundError as error:
             return {"path": path, "decode_error": describe(error)}
         if not content:
             return {"path": path, "decode_error": "empty file"}
@@ -67,10 +67,10 @@ def decode_files(files: DataFrame, decoder: Decoder, folder: Folder | None = Non
     def decode_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _FILES_PER_BATCH):
-                chunk = batch.slice(start, _FILES_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist([decode(file) for file in chunk], schema)
+                paths = batch["path"].slice(start, _FILES_PER_BATCH).to_pylist()
+                yield pa.RecordBatch.from_pylist([decode(path) for path in paths], schema)
 
-    decoded = files.select(["path"] if folder else ["path", "content"]).mapInArrow(decode_task, _DECODED)
+    decoded = files.select("path").mapInArrow(decode_task, _DECODED)
     return decoded.select("path", base_name(F.col("path")).alias("file_name"), "pages", "decode_error")
 
 
@@ -115,5 +115,5 @@ class CaptureFolder:
         return files.where(is_capture_name(base_name(F.col("path"))))
 
     def load(self, files: DataFrame) -> DataFrame:
-        shared = files.select("path").repartition(tasks_for(files))
+        shared = files.select("path").repartition(workload(files).tasks)
         return decode_files(shared, self.decoder, Folder.at(self.spark, self.location))

@@ -31,9 +31,6 @@ BYTES_PER_TASK = 128 * 2**20
 FILES_PER_TASK = 1_000
 ENTRIES_PER_LISTING_TASK = 10_000
 
-# A file that is gone or forbidden is reported as unreadable. Other I/O errors fail the task, which Spark retries.
-UNAVAILABLE = (FileNotFoundError, PermissionError)
-
 # Moves the file that one row describes, and raises if it cannot.
 Transfer = Callable[[dict], None]
 
@@ -146,11 +143,18 @@ def list_files(
     return reduce(DataFrame.union, passes).where(~unseen)
 
 
-def tasks_for(files: DataFrame) -> int:
-    """How many tasks should share the listed files. The listing's own size says nothing about that."""
-    n_files, n_bytes = files.agg(F.count("*"), F.sum("size_bytes")).first()
+class Workload(NamedTuple):
+    """How many tasks should share some files, and the size of the largest file."""
+
+    tasks: int
+    largest: int
+
+
+def workload(files: DataFrame) -> Workload:
+    """The work of opening the listed files. The listing's own size says nothing about that."""
+    n_files, n_bytes, largest = files.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).first()
     needed = math.ceil(n_files / FILES_PER_TASK + (n_bytes or 0) / BYTES_PER_TASK)
-    return max(1, needed, min(n_files, files.sparkSession.sparkContext.defaultParallelism))
+    return Workload(max(1, needed, min(n_files, files.sparkSession.sparkContext.defaultParallelism)), largest or 0)
 
 
 def copy_file(source: Folder, source_path: str, target: Folder, target_path: str) -> None:

@@ -1,8 +1,9 @@
-"""Turning one Parquet or CSV file into Arrow batches inside a task.
+"""Turning a byte range of one Parquet or CSV file into Arrow batches inside a task.
 
-Each reader yields an empty batch first, so that a file without rows still shows its columns.
+Each reader yields an empty batch first, so that a range without rows still shows the file's columns.
 """
 
+import codecs
 import csv
 import io
 from collections.abc import Collection, Iterator
@@ -15,42 +16,68 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType, LongType, Strin
 
 DELIMITERS = ",;\t|"
 ROWS_PER_BATCH = 20_000
+FILE_END = 2**62
+
+# An unclosed quote would otherwise make the rest of a huge file one cell in memory.
+_LONGEST_CELL = 2**27
 
 # Stands in for a carriage return that ends no line. Decoded UTF-8 never holds this code point.
 _LONE_CR = "\ud800"
 
 
-def parquet_batches(
-    stream: pa.NativeFile, piece: int, n_pieces: int, headers: Collection[str] | None = None
-) -> Iterator[pa.RecordBatch]:
-    """One of `n_pieces` consecutive shares of the file's row groups, optionally only some columns."""
-    file = pq.ParquetFile(stream)
-    columns = None if headers is None else [name for name in file.schema_arrow.names if name in headers]
-    groups = range(file.num_row_groups * piece // n_pieces, file.num_row_groups * (piece + 1) // n_pieces)
-    yield pa.RecordBatch.from_pylist([], file.schema_arrow)
-    yield from file.iter_batches(ROWS_PER_BATCH, list(groups), columns, use_threads=False)
+class Piece:
+    """The rows that belong to the bytes from `start` up to `end`. Ranges that adjoin share a file's rows exactly."""
+
+    def __init__(self, stream: pa.NativeFile, start: int = 0, end: int = FILE_END):
+        self._stream, self._start, self._end = stream, start, end
+        self.began_at: int | None = None
+        self.stopped_at: int | None = None
+
+
+class ParquetPiece(Piece):
+    """A share of the row groups in proportion to the range."""
 
+    def batches(self, headers: Collection[str] | None = None) -> Iterator[pa.RecordBatch]:
+        """The rows, optionally only under some headers."""
+        file, size = pq.ParquetFile(self._stream), self._stream.size()
+        first, last = (file.num_row_groups * min(offset, size) // size for offset in (self._start, self._end))
+        columns = None if headers is None else [name for name in file.schema_arrow.names if name in headers]
+        yield pa.RecordBatch.from_pylist([], file.schema_arrow)
+        yield from file.iter_batches(ROWS_PER_BATCH, list(range(first, last)), columns, use_threads=False)
 
-def csv_batches(stream: pa.NativeFile) -> Iterator[pa.RecordBatch]:
-    """The records of a UTF-8 file as text, split by the delimiter that its header holds most often.
 
-    Empty and missing cells are null. A file without a header, or with a record longer than it, raises.
+class CsvPiece(Piece):
+    """The records of a UTF-8 file that start in the range, split by the delimiter that the header holds most often.
+
+    The range's first line is taken to start a record, which is wrong inside a quoted line break. So the piece
+    notes where it began and stopped, and the caller checks that each began where the one before stopped.
     """
-    text = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="\n")
-    lines = (line.replace("\r", _LONE_CR).replace(_LONE_CR + "\n", "\r\n") for line in text)
-    first = next((line for line in lines if line.strip("\r\n")), None)
-    if first is None:
-        raise ValueError("the file is empty")
-    csv.field_size_limit(2**31 - 1)
-    records = filter(None, csv.reader(chain([first], lines), delimiter=max(DELIMITERS, key=first.count)))
-    names = _distinct([name.replace(_LONE_CR, "\r") for name in next(records)])
-    schema = pa.schema([(name, pa.string()) for name in names])
-    yield pa.RecordBatch.from_pylist([], schema)
-    while chunk := list(islice(records, ROWS_PER_BATCH)):
-        if max(map(len, chunk)) > len(names):
-            raise ValueError("a record has more cells than the header")
-        columns = zip(*(record + [""] * (len(names) - len(record)) for record in chunk))
-        yield pa.record_batch([[cell.replace(_LONE_CR, "\r") or None for cell in cells] for cells in columns], schema)
+
+    def batches(self, headers: Collection[str] | None = None) -> Iterator[pa.RecordBatch]:
+        """The cells as text, empty and missing ones null. No header, or a record longer than it, raises."""
+        file = io.BufferedReader(self._stream, 2**20)
+        if file.read(3) != codecs.BOM_UTF8:
+            file.seek(0)
+        lines = (line.decode().replace("\r", _LONE_CR).replace(_LONE_CR + "\n", "\r\n") for line in file)
+        first = next((line for line in lines if line.strip("\r\n")), None)
+        if first is None:
+            raise ValueError("the file is empty")
+        csv.field_size_limit(_LONGEST_CELL)
+        reader = csv.reader(chain([first], lines), delimiter=max(DELIMITERS, key=first.count))
+        names = _distinct([name.replace(_LONE_CR, "\r") for name in next(reader)])
+        yield pa.record_batch({name: pa.array([], pa.string()) for name in names})
+
+        if self._start > file.tell():
+            file.seek(self._start - 1)
+            file.readline()
+        self.began_at = file.tell()
+        records = filter(None, iter(lambda: next(reader, None) if file.tell() < self._end else None, None))
+        while chunk := list(islice(records, ROWS_PER_BATCH)):
+            if max(map(len, chunk)) > len(names):
+                raise ValueError("a record has more cells than the header")
+            columns = zip(names, zip(*(record + [""] * (len(names) - len(record)) for record in chunk)))
+            yield pa.record_batch({name: _cells(cells) for name, cells in columns})
+        self.stopped_at = file.tell()
 
 
 def classify(stored: pa.DataType) -> tuple[str, DataType]:
@@ -80,6 +107,10 @@ def convert(values: pa.Array, target: pa.DataType) -> pa.Array:
     return values.cast(target, safe=False)
 
 
+def _cells(cells: tuple[str, ...]) -> pa.Array:
+    return pa.array([cell.replace(_LONE_CR, "\r") or None for cell in cells], pa.string())
+
+
 def _distinct(names: list[str]) -> list[str]:
     taken = []
     for name in names:

@@ -2,7 +2,7 @@
 
 Spark's readers need one schema and one delimiter up front and keep what they read of a file before
 it broke. So the files are visited twice by the executors: once to learn which are sound and what
-they hold, then to read the sound ones. Large Parquet files are split by row group in both passes.
+they hold, then to read the sound ones. Large files are split over tasks in both passes.
 Only the list of distinct columns is gathered, because it becomes the schema.
 """
 
@@ -21,17 +21,20 @@ from pyspark.sql.types import ArrayType, DataType, NullType, StructField
 from farewatch.functions.files import path_order
 from farewatch.operators.variants import Variant
 from farewatch.schemas import LONG, TEXT, table
-from farewatch.sources.folders import BYTES_PER_TASK, UNAVAILABLE, Folder, describe, tasks_for
-from farewatch.sources.formats import classify, convert, csv_batches, parquet_batches
+from farewatch.sources.folders import BYTES_PER_TASK, Folder, describe, workload
+from farewatch.sources.formats import FILE_END, CsvPiece, ParquetPiece, classify, convert
 from farewatch.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 MAX_COLUMNS = 10_000
 
+# A file that is gone or forbidden is reported as unreadable. Other I/O errors fail the task, which Spark retries.
+_UNAVAILABLE = (FileNotFoundError, PermissionError)
+
 _COLUMN = table(name=TEXT, kind=TEXT, data_type=TEXT, n_nulls=LONG)
-_PIECE = table(path=TEXT, kind=TEXT, piece=LONG, n_pieces=LONG)
-_INSPECTED = table(_PIECE, n_rows=LONG, columns=ArrayType(_COLUMN), error=TEXT)
+_PIECE = table(path=TEXT, kind=TEXT, start=LONG, end=LONG)
+_INSPECTED = table(_PIECE, n_rows=LONG, columns=ArrayType(_COLUMN), error=TEXT, began_at=LONG, stopped_at=LONG)
 _ORIGIN = table(_path=TEXT, _piece=LONG, _row=LONG)
 
 
@@ -40,50 +43,32 @@ def input_order() -> list[Column]:
     return [path_order(F.col("_path")), F.col("_piece"), F.col("_row")]
 
 
-def inspect_files(files: DataFrame, folder: Folder | None = None) -> DataFrame:
-    """Read each (path, kind, piece, n_pieces) to its end, and add its `n_rows` and `columns`, or its `error`.
-
-    The bytes come from `folder`, or else from a `content` column.
-    """
-    schema = to_arrow_schema(_INSPECTED)
-
-    def inspect(piece: dict) -> dict:
-        try:
-            stream = folder.open(piece["path"]) if folder else pa.BufferReader(piece["content"])
-        except UNAVAILABLE as error:
-            return {"error": describe(error)}
-        try:
-            with stream:
-                return _summary(_batches(stream, piece))
-        except MemoryError:
-            raise
-        except Exception as error:
-            return {"error": describe(error)}
-
-    def inspect_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([piece | inspect(piece) for piece in batch.to_pylist()], schema)
-
-    return files.select(*_PIECE.names, *([] if folder else ["content"])).mapInArrow(inspect_task, _INSPECTED)
+def inspect_contents(files: DataFrame) -> DataFrame:
+    """What `TabularFiles.pieces` tells, for files that are held in a table as (path, kind, content)."""
+    return _inspect(files.withColumns({"start": F.lit(0), "end": F.lit(FILE_END)}), folder=None)
 
 
 class TabularFiles:
-    """The listed files of a folder, given as (path, size_bytes, kind) where kind is 'parquet' or 'csv'."""
+    """The listed files of a folder, given as (path, size_bytes, kind) where kind is 'parquet' or 'csv'.
+
+    `pieces` has one row per byte range of a file, with its `n_rows` and `columns` and the file's `error`.
+    """
 
     def __init__(self, folder: Folder, files: DataFrame, piece_bytes: int = BYTES_PER_TASK):
         self.folder = folder
-        self._tasks = tasks_for(files)
-        n_pieces = F.when(F.col("kind") == "parquet", F.floor(F.col("size_bytes") / piece_bytes) + 1).otherwise(1)
-        pieces = files.select("path", "kind", n_pieces.alias("n_pieces"))
-        pieces = pieces.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
-        inspected = inspect_files(pieces.repartition(self._tasks), folder)
-        file_error = F.max("error").over(Window.partitionBy("path"))
-        self._pieces = materialize(inspected.withColumn("error", file_error), "inspection")
+        self._tasks, largest = workload(files)
+        starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes"), F.lit(piece_bytes))).alias("start")
+        following = F.col("start") + piece_bytes
+        end = F.when(following <= F.col("size_bytes"), following).otherwise(FILE_END)
+        ranges = files.select("*", starts).withColumn("end", end)
+        self.pieces = materialize(_inspect(ranges.repartition(self._tasks), folder), "inspection")
+        if largest >= piece_bytes:
+            self.pieces = self._reconciled(self.pieces)
 
     def report(self) -> DataFrame:
         """(path, status, n_rows, n_columns, error) per file; status is 'ok', 'empty' or 'unreadable'."""
         sound = F.col("error").isNull()
-        files = self._pieces.groupBy("path", "error").agg(
+        files = self.pieces.groupBy("path", "error").agg(
             F.sum(F.when(sound, F.col("n_rows"))).alias("n_rows"),
             F.max(F.when(sound, F.array_size("columns"))).alias("n_columns"),
         )
@@ -92,19 +77,19 @@ class TabularFiles:
 
     def skipped(self) -> DataFrame:
         """(path, error) of the files that cannot be read."""
-        return self._pieces.where(F.col("error").isNotNull() & (F.col("piece") == 0)).select("path", "error")
+        return self.pieces.where(F.col("error").isNotNull() & (F.col("start") == 0)).select("path", "error")
 
     @cached_property
     def columns(self) -> dict[str, list[Variant]]:
         """The stored forms of each header in the readable files, in order of first appearance."""
         sound = F.col("error").isNull()
         found = (
-            self._pieces.select("*", F.posexplode_outer(F.when(sound, F.col("columns"))).alias("place", "column"))
+            self.pieces.select("*", F.posexplode_outer(F.when(sound, F.col("columns"))).alias("place", "column"))
             .groupBy(sound.alias("sound"), "column.name", F.col("column.kind").alias("form"), "column.data_type")
             .agg(
                 F.min(F.struct(path_order(F.col("path")), "place")).alias("first_seen"),
                 F.sum(F.col("n_rows") - F.col("column.n_nulls")).alias("n_values"),
-                F.count_if(F.col("piece") == 0).alias("n_files"),
+                F.count_if(F.col("start") == 0).alias("n_files"),
                 F.min("path").alias("example"),
             )
             .limit(MAX_COLUMNS + 1)
@@ -133,7 +118,7 @@ class TabularFiles:
             size = len(batch)
             values = {names.get((field.name, *classify(field.type))): batch[i] for i, field in enumerate(batch.schema)}
             values["_path"] = pa.repeat(piece["path"], size)
-            values["_piece"] = pa.repeat(piece["piece"], size)
+            values["_piece"] = pa.repeat(piece["end"], size)
             values["_row"] = pa.array(np.arange(start, start + size))
             arrays = [convert(values[f.name], f.type) if f.name in values else pa.nulls(size, f.type) for f in schema]
             return pa.record_batch(arrays, schema)
@@ -142,18 +127,54 @@ class TabularFiles:
             for piece in (piece for batch in batches for piece in batch.to_pylist()):
                 with folder.open(piece["path"]) as stream:
                     start = 0
-                    for batch in filter(len, _batches(stream, piece, needed)):
+                    for batch in filter(len, _reader(stream, piece).batches(needed)):
                         yield widen(batch, piece, start)
                         start += len(batch)
 
-        filled = self._pieces.where(F.col("error").isNull() & (F.col("n_rows") > 0))
+        filled = self.pieces.where(F.col("error").isNull() & (F.col("n_rows") > 0))
         return filled.select(*_PIECE.names).repartition(self._tasks).mapInArrow(read_task, result)
 
+    def _reconciled(self, pieces: DataFrame) -> DataFrame:
+        """Inspect again the CSV pieces that began inside a record, and then let one bad piece condemn its file."""
+        file = Window.partitionBy("path")
+        misplaced = F.col("expected").isNotNull() & ~F.col("expected").eqNullSafe(F.col("began_at"))
+        misplaced &= F.col("expected") != F.col("start")
+        while True:
+            checked = pieces.withColumn("expected", F.lag("stopped_at").over(file.orderBy("end")))
+            if checked.where(misplaced).isEmpty():
+                return materialize(pieces.withColumn("error", F.max("error").over(file)), "inspection")
+            moved = checked.where(misplaced).withColumn("start", F.col("expected")).repartition(self._tasks)
+            settled = checked.where(~misplaced).drop("expected")
+            pieces = materialize(settled.union(_inspect(moved, self.folder)), "inspection")
+
+
+def _inspect(pieces: DataFrame, folder: Folder | None) -> DataFrame:
+    schema = to_arrow_schema(_INSPECTED)
+
+    def inspect(piece: dict) -> dict:
+        try:
+            stream = folder.open(piece["path"]) if folder else pa.BufferReader(piece["content"])
+        except _UNAVAILABLE as error:
+            return {"error": describe(error)}
+        reader = _reader(stream, piece)
+        try:
+            with stream:
+                found = _summary(reader.batches())
+        except MemoryError:
+            raise
+        except Exception as error:
+            found = {"error": describe(error)}
+        return found | {"began_at": reader.began_at, "stopped_at": reader.stopped_at}
+
+    def inspect_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([piece | inspect(piece) for piece in batch.to_pylist()], schema)
+
+    return pieces.select(*_PIECE.names, *([] if folder else ["content"])).mapInArrow(inspect_task, _INSPECTED)
+
 
-def _batches(stream: pa.NativeFile, piece: dict, headers: Collection[str] | None = None) -> Iterator[pa.RecordBatch]:
-    if piece["kind"] == "csv":
-        return csv_batches(stream)
-    return parquet_batches(stream, piece["piece"], piece["n_pieces"], headers)
+def _reader(stream: pa.NativeFile, piece: dict) -> ParquetPiece | CsvPiece:
+    return (CsvPiece if piece["kind"] == "csv" else ParquetPiece)(stream, piece["start"], piece["end"])
 
 
 def _summary(batches: Iterator[pa.RecordBatch]) -> dict:

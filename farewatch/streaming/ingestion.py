@@ -7,12 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from farewatch.functions.dates import run_label
 from farewatch.plans.collect.uploads import Watch, unseen_uploads
 from farewatch.plans.extract.findings import accepted_offers, examine, logged_errors
+from farewatch.plans.ingest.extractor import Extractor
 from farewatch.plans.ingest.publishing import Outputs, publish_run
 from farewatch.plans.store import Store
 from farewatch.rules import DEFAULT_RULES, Rules
 from farewatch.session import concurrently
 from farewatch.sources.journal import Draft
-from farewatch.streaming.runner import Schedule, start_stream
+from farewatch.streaming.runner import Schedule, for_each_batch, start_stream
 
 
 def start_extractor(
@@ -47,6 +48,19 @@ def start_extractor(
     return start_stream(captures, store.master, write_batch, schedule)
 
 
+def start_inbox_watch(arrivals: DataFrame, extractor: Extractor, schedule: Schedule = Schedule()) -> StreamingQuery:
+    """Make an ordinary extractor run of each batch of arriving files, such as `watch_prints` lists.
+
+    The file ledger turns a replayed batch into a run with nothing to do, and lets batch runs over the
+    same folder and store go before or after the stream without doubling anything.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        extractor.run(run_label(), among=batch)
+
+    return for_each_batch(arrivals, f"{extractor.store.master.root}/_inbox_progress", on_batch, schedule)
+
+
 def start_collector(listing: DataFrame, store: Store, watch: Watch, schedule: Schedule = Schedule()) -> StreamingQuery:
     """Put each new upload on the fetch queue once, however often and however late it is listed.
 

@@ -1,4 +1,4 @@
-"""Running a stream so that each batch becomes exactly one commit of a journal."""
+"""Starting and resuming streams, and turning each batch into exactly one commit of a journal."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -52,6 +52,17 @@ def start_stream(
         with journal.begin(label) as draft:
             write_batch(batch, draft)
 
+    return for_each_batch(stream, f"{journal.root}/_progress", on_batch, schedule, output_mode)
+
+
+def for_each_batch(
+    stream: DataFrame,
+    progress: str,
+    on_batch: Callable[[DataFrame, int], None],
+    schedule: Schedule,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start a stream, or resume it from the folder `progress`. `on_batch` must be safe to repeat."""
     spark = stream.sparkSession
     settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
     if schedule.state_partitions:
@@ -59,4 +70,4 @@ def start_stream(
     trigger = {"availableNow": True} if schedule.once else {"processingTime": f"{schedule.interval_seconds} seconds"}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
     with temporary_settings(spark, settings):
-        return writer.start(checkpointLocation=f"{journal.root}/_progress")
+        return writer.start(checkpointLocation=progress)

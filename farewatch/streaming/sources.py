@@ -7,7 +7,6 @@ from pyspark.sql.types import BinaryType, StructType
 
 from farewatch.functions.files import name_matches
 from farewatch.schemas import INSTANT, LONG, TEXT, table
-from farewatch.sources.captures import Decoder, decode_files, pdf_pages
 from farewatch.sources.location import Location
 
 _BINARY_FILES = table(path=TEXT, modificationTime=INSTANT, length=LONG, content=BinaryType())
@@ -24,7 +23,7 @@ def watch_table(spark: SparkSession, location: str, schema: StructType, max_file
 def watch_files(
     spark: SparkSession, location: str, pattern: str, recursive: bool = False, max_files: int | None = None
 ) -> DataFrame:
-    """(path, size_bytes, modified_at, content) of arriving files whose name matches `pattern`.
+    """(path, size_bytes, modified_at) of the arriving files whose name matches `pattern`; none is opened.
 
     Spark's file source passes over empty files and names that start with '_' or '.'.
     """
@@ -35,15 +34,12 @@ def watch_files(
         F.substr("path", F.lit(len(parent) + 2)).alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
-        "content",
     ).where(name_matches(F.col("path"), pattern))
 
 
-def watch_prints(
-    spark: SparkSession, location: str, decoder: Decoder = pdf_pages, max_files: int | None = None
-) -> DataFrame:
-    """The prints that arrive directly in a folder, decoded into captures."""
-    return decode_files(watch_files(spark, location, "*.pdf", max_files=max_files), decoder)
+def watch_prints(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
+    """The listing of the prints that arrive directly in a folder."""
+    return watch_files(spark, location, "*.pdf", max_files=max_files)
 
 
 def _reader(spark: SparkSession, schema: StructType, recursive: bool, max_files: int | None) -> DataStreamReader:

@@ -10,8 +10,9 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A small session in a time zone with daylight saving, which no result may depend on."""
+    """A small session that retries a failed task once, in an unusual time zone that no result may depend on."""
     settings = {
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",

@@ -77,7 +77,7 @@ def test_mirror_and_watch(spark, tmp_path):
     data, tree, syncs, store = (str(tmp_path / name) for name in ("data", "tree", "syncs", "store"))
     assert main(["mirror", data, "--tree", tree, "--out", syncs, "--remote", remote], spark) == 0
     assert main(["watch", store, "--inbox", data, "--format", "text", "--once", "--no-report"], spark) == 0
-    assert_rows(Store(spark, store).offers().select("path", "seller"), [("data/GRUREC_1.pdf", "GOL")])
+    assert_rows(Store(spark, store).offers().select("file_name", "seller"), [("GRUREC_1.PDF", "GOL")])
 
 
 def test_ready_made_queries_run_by_name(spark, tmp_path):

@@ -1,10 +1,12 @@
 """Incremental runs and what they publish, on made-up prints."""
 
+import os
 from dataclasses import astuple
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from farewatch.plans.collect.uploads import Watch
 from farewatch.plans.history.revisions import CurrentOffers
@@ -16,7 +18,7 @@ from farewatch.plans.ingest.workflow import FetchedCaptures, collect_and_extract
 from farewatch.plans.store import Store
 from farewatch.schemas import CAPTURES, ERROR_HISTORY, OFFER_HEADERS, OFFER_HISTORY, UPLOAD_MANIFEST
 from farewatch.sources.captures import CaptureFolder, CaptureTable, text_pages
-from farewatch.sources.journal import Journal
+from farewatch.sources.journal import ConcurrentWrite, Journal
 from tests.prints import NOON, ROBOT_CHECK, capture, files_under, frame, search_page, upload, write_files
 from tests.support import assert_rows, rows_of
 
@@ -70,6 +72,31 @@ def test_a_run_that_stops_before_its_ledger_leaves_no_rows(spark, store):
     assert_rows(restarted.rejects().select("path", "reason"), [("inbox/A_1.pdf", "excluded_seller")])
 
 
+def test_a_task_that_dies_is_repeated_without_blaming_or_doubling_its_files(spark, store, tmp_path):
+    def dies_at_first(content: bytes) -> list[str]:
+        if TaskContext.get().attemptNumber() == 0 and content.endswith(b"7"):
+            os._exit(1)
+        return text_pages(content)
+
+    inbox = write_files(tmp_path / "inbox", {f"A_{n}.pdf": search_page(f"Gol R$ {n}") for n in range(12)})
+    report = Extractor(store, CaptureFolder(spark, inbox, dies_at_first), outputs=None).run("run-1")
+    assert astuple(report) == ("run-1", 12, 12, 0)
+    assert_rows(store.offers().select("price"), [(float(n),) for n in range(12)])
+
+
+def test_of_two_overlapping_runs_only_one_commits(spark, store):
+    captures = frame(spark, [capture("A.pdf", search_page("Gol R$ 5"))], CAPTURES)
+
+    class OvertakenWhileLoading(CaptureTable):
+        def load(self, files):
+            Extractor(store, CaptureTable(captures), outputs=None).run("faster")
+            return super().load(files)
+
+    with pytest.raises(ConcurrentWrite):
+        Extractor(store, OvertakenWhileLoading(captures), outputs=None).run("slower")
+    assert_rows(store.offers().select("run_id"), [("faster",)])
+
+
 @pytest.mark.parametrize(("limit", "batches"), [(2, ["BC", "a"]), (0, ["BCa"])])
 def test_a_backlog_is_taken_in_path_order(spark, store, limit, batches):
     captures = frame(spark, [capture(name, search_page("Gol R$ 5")) for name in "aCB"], CAPTURES)

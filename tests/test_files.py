@@ -12,11 +12,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyarrow import fs
+from pyspark.sql import functions as F
 
 from farewatch.plans.extract.decoding import page_texts
 from farewatch.sources.captures import decode_files, pdf_pages, text_pages
 from farewatch.sources.folders import Folder, list_files
-from farewatch.sources.formats import DELIMITERS, csv_batches
+from farewatch.sources.formats import DELIMITERS, CsvPiece
+from farewatch.sources.tabular import TabularFiles, input_order
 from tests.prints import NOON, write_files
 from tests.support import assert_rows, rows_of
 
@@ -24,7 +26,7 @@ NAMES = ["_a.pdf", ".hidden", "b 50% + é:1.pdf", "sub/c", "sub/deep/[d]*", "oth
 
 
 def read_csv(content: bytes) -> list[list]:
-    table = pa.Table.from_batches(list(csv_batches(pa.BufferReader(content))))
+    table = pa.Table.from_batches(list(CsvPiece(pa.BufferReader(content)).batches()))
     return [table.column_names, *map(list, rows_of(table))]
 
 
@@ -119,3 +121,19 @@ def test_untidy_csv_files(content, expected):
 def test_unreadable_csv_files(content):
     with pytest.raises(ValueError):
         read_csv(content)
+
+
+@pytest.mark.parametrize("piece_bytes", [7, 150])
+def test_a_large_csv_is_split_exactly_even_inside_quoted_line_breaks(spark, tmp_path, piece_bytes):
+    notes = ["plain", "two\nlines", 'looks\n1,like,"a\n2,record"\n', "\n\n", "é🌱"]
+    records = [(str(number), notes[number % len(notes)]) for number in range(60)]
+    text = io.StringIO()
+    csv.writer(text).writerows([("number", "note"), *records])
+    contents = {"good.csv": text.getvalue().rstrip(), "bad.csv": text.getvalue() + "one,too,many"}
+    folder = Folder.at(spark, write_files(tmp_path / "data", contents))
+
+    files = TabularFiles(folder, list_files(spark, folder).withColumn("kind", F.lit("csv")), piece_bytes)
+
+    assert files.pieces.where("path = 'data/good.csv' AND n_rows > 0").count() > 5
+    assert [row[3:] for row in rows_of(files.rows().orderBy(*input_order()))] == records
+    assert_rows(files.skipped().select("path"), [("data/bad.csv",)])

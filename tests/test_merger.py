@@ -14,7 +14,7 @@ from farewatch.plans.datasets.merger import audit, find_run_files, merge, unite
 from farewatch.schemas import DATE, DOUBLE, LONG, TEXT, table
 from farewatch.sources.folders import Folder, list_files
 from farewatch.sources.headers import from_headers
-from farewatch.sources.tabular import TabularFiles, input_order
+from farewatch.sources.tabular import TabularFiles, input_order, inspect_contents
 from tests.prints import NOON, files_under, parquet_bytes, write_files
 from tests.support import assert_rows, rows_of
 
@@ -57,6 +57,12 @@ def test_the_last_row_per_key_is_kept_and_ties_keep_input_order(spark, data, tmp
     assert (merged.n_columns, merged.n_rows_read, merged.n_rows_kept) == (4, 6, 3)
 
 
+def test_a_misspelt_key_is_refused_rather_than_dropping_rows(spark, data):
+    with pytest.raises(ValueError, match="ID"):
+        merge(spark, data, dedupe_on=["ID"])
+    assert merge(spark, data, dedupe_on=["id", "ID"], allow_absent_columns=True).n_rows_kept == 3
+
+
 def test_paths_are_ordered_element_by_element(spark, tmp_path):
     names = ["a/z.parquet", "a-b.parquet", "_first.parquet"]
     folder = write_files(tmp_path / "data", {name: parquet_bytes({"key": [1]}) for name in names})
@@ -77,7 +83,6 @@ def test_the_audit_accounts_for_every_file(spark, data):
 
 
 def test_schema_drift_counts_files_rows_and_nulls_per_kind(spark, data):
-    folder = Folder.at(spark, data)
     expected = [
         ("id", "integer", 4, 7, 2, "data/a.parquet", False),
         ("price", "integer", 1, 3, 0, "data/a.parquet", True),
@@ -85,9 +90,9 @@ def test_schema_drift_counts_files_rows_and_nulls_per_kind(spark, data):
         ("note", "text", 1, 3, 0, "data/b 10:00.parquet", False),
         ("unused", "other", 1, 0, 0, "data/e.parquet", False),
     ]
-    assert_rows(schema_drift(list_files(spark, folder), folder), expected)
+    assert_rows(schema_drift(find_run_files(spark, data, "*").pieces), expected)
     in_rows = spark.createDataFrame([(f"data/{name}", content) for name, content in FILES.items()], ["path", "content"])
-    assert_rows(schema_drift(in_rows), expected)
+    assert_rows(schema_drift(inspect_contents(in_rows.withColumn("kind", F.lit("parquet")))), expected)
 
 
 def test_nothing_is_written_without_a_readable_file(spark, tmp_path):

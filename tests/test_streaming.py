@@ -13,14 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from farewatch.plans.collect.uploads import Watch
+from farewatch.plans.ingest.extractor import Extractor
 from farewatch.plans.ingest.publishing import Outputs, published_offers
 from farewatch.plans.store import Store
 from farewatch.schemas import CAPTURES, ERROR_HISTORY, OFFER_HISTORY, UPLOAD_MANIFEST
-from farewatch.sources.captures import text_pages
+from farewatch.sources.captures import CaptureFolder, text_pages
 from farewatch.sources.journal import Draft, Journal
 from farewatch.streaming.fares import FareBoard, FareDropAlerts
 from farewatch.streaming.health import ErrorFlags, HourlyHealth, RobotCheckEpisodes
-from farewatch.streaming.ingestion import fetch_queue, start_collector, start_extractor
+from farewatch.streaming.ingestion import fetch_queue, start_collector, start_extractor, start_inbox_watch
 from farewatch.streaming.run_files import MergedRunFiles
 from farewatch.streaming.runner import Schedule
 from farewatch.streaming.sources import watch_prints, watch_table
@@ -78,11 +79,13 @@ def test_captures_become_offers_and_errors_exactly_once(spark, tmp_path, crash_a
     assert_rows(store.errors().select("path", "error_code"), [("inbox/A_unreadable.pdf", "ERRO DE LEITURA")])
 
 
-def test_a_polling_stream_takes_raw_prints_however_old_and_publishes(spark, tmp_path):
+def test_a_watch_takes_prints_however_old_and_shares_the_ledger_with_batch_runs(spark, tmp_path):
     inbox = write_files(tmp_path / "in box", {"GRUREC_1 10:00 50%.pdf": search_page("Gol R$ 1"), "GRUREC_2.txt": "?"})
-    store, prints = Store(spark, tmp_path / "store"), watch_prints(spark, inbox, text_pages)
-    schedule, outputs = Schedule(once=False, interval_seconds=1), Outputs(snapshot=None, report=False)
-    query = start_extractor(prints, store, schedule=schedule, outputs=outputs)
+    store = Store(spark, tmp_path / "store")
+    extractor = Extractor(store, CaptureFolder(spark, inbox, text_pages), outputs=Outputs(snapshot=None, report=False))
+    assert extractor.run("before").n_files == 1
+
+    query = start_inbox_watch(watch_prints(spark, inbox), extractor, Schedule(once=False, interval_seconds=1))
     try:
         query.processAllAvailable()
         ancient = Path(write_files(tmp_path / "waiting", {"GRUREC_0.pdf": search_page("Gol R$ 2")})) / "GRUREC_0.pdf"
@@ -91,7 +94,8 @@ def test_a_polling_stream_takes_raw_prints_however_old_and_publishes(spark, tmp_
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(store.offers().select("path"), [("in box/GRUREC_1 10:00 50%.pdf",), ("in box/GRUREC_0.pdf",)])
+
+    assert extractor.run("after").n_files == 0
     assert_rows(published_offers(store.published).select("price"), [(1.0,), (2.0,)])
 
 
