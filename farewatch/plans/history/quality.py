@@ -11,6 +11,7 @@ from farewatch.operators.conform import is_complete
 from farewatch.operators.quantiles import exact_quantiles
 from farewatch.operators.skew import find_hot_keys, join_groups
 from farewatch.schemas import OFFER_COLUMNS, OFFER_TEXT_COLUMNS, SEARCH
+from farewatch.sources.workspace import materialize
 
 
 def audit_runs(offers: DataFrame) -> DataFrame:
@@ -31,21 +32,20 @@ def audit_runs(offers: DataFrame) -> DataFrame:
 
 
 def price_outliers(offers: DataFrame, factor: float = 5.0, min_offers: int = 3) -> DataFrame:
-    """The offers more than `factor` times above or below the median of their search: probably misread digits."""
-
-    def direction(highest: str, lowest: str):
-        median = F.col("median_price")
-        return F.when(F.col(highest) > median * factor, "high").when(F.col(lowest) * factor < median, "low")
-
-    priced = offers.where(is_finite(F.col("price")) & F.col("file_name").isNotNull())
-    priced = priced.select("row_id", *SEARCH, "seller", "price")
+    """The offers more than `factor` times above or below the median of their search: probably misread digits.
+
+    Only a search whose prices span that factor can hold one. A cheap aggregation finds those few
+    searches first, and exact medians are worked out for them alone.
+    """
+    price, median = F.col("price"), F.col("median_price")
+    priced = offers.where(is_finite(price) & F.col("file_name").isNotNull()).select("row_id", *SEARCH, "seller", price)
+    is_wide = (F.count("*") >= min_offers) & (F.max(price) > F.min(price) * factor)
+    wide = priced.groupBy(*SEARCH).agg(is_wide.alias("is_wide")).where("is_wide").select(*SEARCH)
     hot = find_hot_keys(priced, SEARCH)
-    searches = exact_quantiles(priced, SEARCH, "price", {"lowest": 0, "median_price": 0.5, "highest": 1}, hot=hot)
-    # Only the few searches that hold an outlier are joined back to their rows.
-    suspect = searches.where(
-        (F.col("n") >= min_offers) & (F.col("median_price") > 0) & direction("highest", "lowest").isNotNull()
-    )
-    judged = join_groups(priced, suspect.select(*SEARCH, "median_price"), SEARCH, hot=hot).select(
-        "row_id", "file_name", "seller", "price", "median_price", direction("price", "price").alias("direction")
-    )
-    return judged.where(F.col("direction").isNotNull())
+    suspects = join_groups(priced, materialize(wide, "wide-searches"), SEARCH, "left_semi", hot)
+    suspects = materialize(suspects, "suspect-offers")
+
+    medians = exact_quantiles(suspects, SEARCH, "price", {"median_price": 0.5}, hot=hot).where(median > 0)
+    direction = F.when(price > median * factor, "high").when(price * factor < median, "low").alias("direction")
+    judged = join_groups(suspects, medians, SEARCH, hot=hot)
+    return judged.select("row_id", "file_name", "seller", price, median, direction).dropna(subset="direction")

@@ -92,7 +92,7 @@ class Extractor:
             return None
 
         lineage = self.source.lineage
-        captures = self.source.load(files).select("path", "file_name", "pages", *lineage)
+        captures = self.source.load(files).select(*dict.fromkeys(["path", "file_name", "pages", *lineage]))
         findings = materialize(examine(captures, self.rules), "findings")
         sizes = [F.coalesce(F.sum(F.array_size(name)), F.lit(0)) for name in ("accepted", "errors")]
         counts, offers, errors, _ = concurrently(

@@ -18,7 +18,7 @@ from farewatch.operators.conform import conform
 from farewatch.operators.skew import join_groups
 from farewatch.plans.store import Store
 from farewatch.rules import MONITORED_ROUTES
-from farewatch.schemas import DATE, ERROR, OFFER, TEXT, table
+from farewatch.schemas import DATE, ERROR, HEADERS, OFFER, TEXT, table
 from farewatch.session import concurrently
 from farewatch.sources.headers import from_headers, to_headers
 from farewatch.sources.journal import Draft, Journal
@@ -109,7 +109,8 @@ def run_report(journal: Journal, run_id: str, sheet: str = OFFER_SHEET) -> DataF
     location = journal.latest(sheet, run_id)
     if location is None:
         return empty_table(journal.spark, _SHEETS[sheet])
-    return journal.spark.read.schema(_SHEETS[sheet]).options(**_CSV).csv(location)
+    headers = table(**{HEADERS[field.name]: field.dataType for field in _SHEETS[sheet]})
+    return journal.spark.read.schema(headers).options(**_CSV).csv(location).toDF(*_SHEETS[sheet].names)
 
 
 def _write_errors(draft: Draft, errors: DataFrame, offers: DataFrame, outputs: Outputs) -> None:

@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 _ITERATIONS = 15
 # The ridge penalty, as the number of ordinary offers that every category is assumed to have had already.
 _PRIOR_OFFERS = 3
+# Training prices are counted in steps of one per cent.
+_PRICE_STEP = 0.01
 
 
 def predict_fares(offers: DataFrame, holdout_from: date) -> DataFrame:
@@ -31,34 +33,37 @@ def predict_fares(offers: DataFrame, holdout_from: date) -> DataFrame:
 
     The baseline is the route's median training price. A ridge regression learns by what factor
     airline, stops, seller, weekday and days ahead move a price away from it. Categories are hashed,
-    so null and unseen ones need no vocabulary. The regression sees one weighted row per combination
-    of features, so its cost stops growing with the history.
+    so null and unseen ones need no vocabulary. Training scans the history once, into a histogram of
+    prices per combination of features, so the cost of the fit stops growing with the history.
     """
-    usable = usable_offers(offers, *TRIP, "search_date")
-    is_training = F.col("search_date") < F.lit(holdout_from)
-    medians = usable.where(is_training).rollup("route").agg(_median(F.col("price")).alias("median"))
-    medians = materialize(medians, "route-medians")
-    overall = medians.where(F.col("route").isNull()).first()
-    if overall is None:
-        log.warning("No offer was searched before %s, so every prediction is a placeholder of 1", holdout_from)
-        return usable.select("row_id", "price", F.lit(1.0).alias("predicted_price"), F.lit(1.0).alias("baseline_price"))
-
     traits = {
         **{name: F.upper(name) for name in ("airline", "stop_type", "seller")},
         "weekday": F.dayofweek("flight_date"),
         "lead": _lead_band(steps_per_doubling=2),
-        "route_lead": F.concat_ws(" ", "route", F.floor(_lead_band(steps_per_doubling=2) / 3)),
+        "route_lead": F.xxhash64("route", F.floor(_lead_band(steps_per_doubling=2) / 3)),
     }
-    categories = ["route", *traits]
-    baseline = F.coalesce("median", F.lit(overall["median"]))
-    described = join_groups(usable, medians, ["route"], "left").withColumns({"baseline_price": baseline, **traits})
+    categories, is_training = ["route", *traits], F.col("search_date") < F.lit(holdout_from)
+    described = usable_offers(offers, *TRIP, "search_date").withColumns(traits)
+
+    level = (F.rint(F.log("price") / _PRICE_STEP) * _PRICE_STEP).alias("level")
+    histogram = materialize(described.where(is_training).groupBy(*categories, level).count(), "fare-histogram")
+    medians = histogram.rollup("route").agg(F.percentile("level", 0.5, F.col("count")).alias("median"))
+    medians = materialize(medians, "route-medians")
+    overall = medians.where(F.col("route").isNull()).first()
+    if overall is None:
+        log.warning("No offer was searched before %s, so every prediction is a placeholder of 1", holdout_from)
+        placeholders = dict.fromkeys(["predicted_price", "baseline_price"], F.lit(1.0))
+        return described.select("row_id", "price").withColumns(placeholders)
 
     # Clipping keeps misread prices, which are a hundred times off, from pulling the fit.
-    markup = F.avg(_clipped(F.log(F.col("price") / F.col("baseline_price"))))
-    cells = described.where(is_training).groupBy(*categories).agg(markup.alias("label"), F.count("*").alias("n"))
-    scored = _fit_markups(materialize(cells, "fare-cells"), categories).transform(described.where(~is_training))
-    predicted = F.col("baseline_price") * F.exp(_clipped(F.col("prediction")))
-    return scored.select("row_id", "price", predicted.alias("predicted_price"), "baseline_price")
+    markup = F.sum(_clipped(F.col("level") - F.col("median")) * F.col("count")) / F.sum("count")
+    cells = join_groups(histogram, medians, ["route"]).groupBy(*categories)
+    model = _fit_markups(cells.agg(markup.alias("label"), F.sum("count").alias("n")), categories)
+
+    scored = model.transform(join_groups(described.where(~is_training), medians, ["route"], "left"))
+    baseline = F.exp(F.coalesce("median", F.lit(overall["median"])))
+    predicted = baseline * F.exp(_clipped(F.col("prediction")))
+    return scored.select("row_id", "price", predicted.alias("predicted_price"), baseline.alias("baseline_price"))
 
 
 def fare_errors(scored: DataFrame) -> DataFrame:
@@ -129,6 +134,7 @@ def record(journal: Journal, name: str, scored: DataFrame, errors: Callable[[Dat
 
 
 def _fit_markups(cells: DataFrame, categories: list[str]) -> PipelineModel:
+    cells = materialize(cells, "fare-cells")
     (n_offers,) = cells.agg(F.sum("n")).first()
     hasher = FeatureHasher(inputCols=categories, categoricalCols=categories, numFeatures=2**15, outputCol="features")
     ridge = LinearRegression(

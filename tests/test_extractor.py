@@ -79,9 +79,9 @@ def test_a_task_that_dies_is_repeated_without_blaming_or_doubling_its_files(spar
         return text_pages(content)
 
     inbox = write_files(tmp_path / "inbox", {f"A_{n}.pdf": search_page(f"Gol R$ {n}") for n in range(12)})
-    report = Extractor(store, CaptureFolder(spark, inbox, dies_at_first), outputs=None).run("run-1")
-    assert astuple(report) == ("run-1", 12, 12, 0)
-    assert_rows(store.offers().select("price"), [(float(n),) for n in range(12)])
+    source = CaptureFolder(spark, inbox, dies_at_first, lineage=("path",))
+    assert astuple(Extractor(store, source, outputs=None).run("run-1")) == ("run-1", 12, 12, 0)
+    assert_rows(store.offers().select("path", "price"), [(f"inbox/A_{n}.pdf", float(n)) for n in range(12)])
 
 
 def test_of_two_overlapping_runs_only_one_commits(spark, store):
