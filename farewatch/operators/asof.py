@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.operators.skew import join_groups
+from farewatch.sources.workspace import materialize
 
 
 def join_next_event(
@@ -19,7 +20,7 @@ def join_next_event(
     def slot(time: str) -> Column:
         return F.floor(F.unix_seconds(time) / slot_seconds).alias("_slot")
 
-    slotted = rows.select("*", slot(row_time))
+    slotted = materialize(rows.select("*", slot(row_time)), "slotted-rows")
     timed = events.where(F.col(event_time).isNotNull())
     happened = timed.select(key, slot(event_time), F.struct(*payload).alias("event"))
     later_slots = Window.partitionBy(key).orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)

@@ -60,7 +60,8 @@ def predict_fares(offers: DataFrame, holdout_from: date) -> DataFrame:
     cells = join_groups(histogram, medians, ["route"]).groupBy(*categories)
     model = _fit_markups(cells.agg(markup.alias("label"), F.sum("count").alias("n")), categories)
 
-    scored = model.transform(join_groups(described.where(~is_training), medians, ["route"], "left"))
+    later = described.where(~is_training).select("row_id", "price", *categories)
+    scored = model.transform(join_groups(later, medians, ["route"], "left"))
     baseline = F.exp(F.coalesce("median", F.lit(overall["median"])))
     predicted = baseline * F.exp(_clipped(F.col("prediction")))
     return scored.select("row_id", "price", predicted.alias("predicted_price"), baseline.alias("baseline_price"))

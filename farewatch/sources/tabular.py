@@ -137,8 +137,7 @@ class TabularFiles:
     def _reconciled(self, pieces: DataFrame) -> DataFrame:
         """Inspect again the CSV pieces that began inside a record, and then let one bad piece condemn its file."""
         file = Window.partitionBy("path")
-        misplaced = F.col("expected").isNotNull() & ~F.col("expected").eqNullSafe(F.col("began_at"))
-        misplaced &= F.col("expected") != F.col("start")
+        misplaced = (F.col("began_at") != F.col("expected")).eqNullSafe(True)
         while True:
             checked = pieces.withColumn("expected", F.lag("stopped_at").over(file.orderBy("end")))
             if checked.where(misplaced).isEmpty():
@@ -151,7 +150,7 @@ class TabularFiles:
 def _inspect(pieces: DataFrame, folder: Folder | None) -> DataFrame:
     schema = to_arrow_schema(_INSPECTED)
 
-    def inspect(piece: dict) -> dict:
+    def attempt(piece: dict) -> dict:
         try:
             stream = folder.open(piece["path"]) if folder else pa.BufferReader(piece["content"])
         except _UNAVAILABLE as error:
@@ -166,9 +165,14 @@ def _inspect(pieces: DataFrame, folder: Folder | None) -> DataFrame:
             found = {"error": describe(error)}
         return found | {"began_at": reader.began_at, "stopped_at": reader.stopped_at}
 
+    def inspect(piece: dict) -> dict:
+        # A connection that drops in the middle of a large file looks like damage, so an error must repeat to count.
+        found = attempt(piece)
+        return piece | (attempt(piece) if "error" in found else found)
+
     def inspect_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([piece | inspect(piece) for piece in batch.to_pylist()], schema)
+            yield pa.RecordBatch.from_pylist([inspect(piece) for piece in batch.to_pylist()], schema)
 
     return pieces.select(*_PIECE.names, *([] if folder else ["content"])).mapInArrow(inspect_task, _INSPECTED)
 

@@ -14,6 +14,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -3,14 +3,19 @@
 Everything here is made up for the tests, including the deliberately garbled page texts.
 """
 
+import csv
+import io
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_type
 
+from farewatch.schemas import HEADERS, OFFER, OFFER_COLUMNS
 from farewatch.sources.tables import TABLES
-from tests.prints import ROBOT_CHECK, arrow_table
+from tests.prints import ROBOT_CHECK, arrow_table, parquet_bytes
 
 CUTOFF = datetime(2025, 8, 26, 17, tzinfo=timezone.utc)
 RUNS = ["2025-08-26_14-00-00", "2025-08-26_14-09-59", "2025-08-27_02-00-00", "2025-12-11_08-00-00"]
@@ -40,9 +45,9 @@ WORDS += [
 GAPS = ["\n"] * 8 + [" ", " ", "\r\n", "\n \t\xa0\n", "\u2028", "\x0b", "\x1c", "\x85", "\u3000\n"]
 
 
-def write_odd_tables(folder: Path) -> None:
-    """Write all input tables but the raw files, which the tests of folders make for themselves."""
-    random = Random(7)
+def write_odd_tables(folder: Path, seed: int = 7) -> None:
+    """Write all input tables."""
+    random = Random(seed)
     captures = _captures(random)
     names = [row["file_name"] for row in captures]
     data_files, remote_tree = _data_folder(random)
@@ -57,7 +62,10 @@ def write_odd_tables(folder: Path) -> None:
         "data_files": data_files,
         "remote_tree": remote_tree,
         "report_rows": _report_rows(random),
+        "capture_files": _capture_files(random, captures),
     }
+    for file in data_files:
+        file["content"] = _csv_file(random) if file["path"].endswith("Csv") else _run_file(random)
     for name, rows in tables.items():
         pq.write_table(arrow_table(rows, TABLES[name]), folder / f"{name}.parquet")
 
@@ -131,6 +139,16 @@ def _garbled(random: Random) -> str:
     return "".join(random.choice(GAPS) + random.choice(WORDS) for _ in range(random.randrange(16)))
 
 
+def _capture_files(random: Random, captures: list[dict]) -> list[dict]:
+    rows = []
+    for capture in captures[:100]:
+        text = "\f".join(page or "" for page in capture["pages"] or [])
+        content = text.encode() + random.choice([b""] * 9 + [b"\xff"])
+        path = random.choice(["drop/"] * 8 + ["drop/old/", "dropped/"]) + capture["file_name"]
+        rows.append(capture | {"path": path, "size_bytes": len(content), "content": content})
+    return rows
+
+
 def _file_ledger(random: Random, captures: list[dict]) -> list[dict]:
     rows = []
     for file in random.choices(captures, k=200) + [captures[0]] * 100:
@@ -180,12 +198,41 @@ def _data_folder(random: Random) -> tuple[list[dict], list[dict]]:
         path, size = f"{folder}{random.choice(['OFERTAS_', ' ofertas', 'é'])}{number}{ending}", 256 * (number % 9)
         if number % 5:
             modified_at = CUTOFF + timedelta(seconds=random.choice([0, 0.999, 40_000]))
-            local.append({"path": path, "size_bytes": size, "modified_at": modified_at, "content": b""})
+            local.append({"path": path, "size_bytes": size, "modified_at": modified_at})
         entry_type = random.choice(["blob"] * 6 + ["tree", "BLOB"])
         remote.append({"path": path, "entry_type": entry_type, "size_bytes": random.choice([size, size, 1, None])})
     return local, remote
 
 
+def _drifting_columns(random: Random) -> dict[str, list]:
+    offers = odd_offers(random, random.choice([0, 5, 20, 20]))
+    names = random.sample(OFFER_COLUMNS, random.randrange(9, 14))
+    return {name: [offer[name] for offer in offers] for name in names}
+
+
+def _run_file(random: Random) -> bytes:
+    types = {"flight_date": pa.timestamp("us"), "search_date": pa.timestamp("us")}
+    types["price_rank"] = random.choice([pa.int64(), pa.float64()])
+    columns = {}
+    for name, values in _drifting_columns(random).items():
+        stored = pa.array(values, to_arrow_type(OFFER[name].dataType))
+        columns[HEADERS[name]] = stored.cast(types.get(name, stored.type))
+    if "TRECHO" in columns and random.random() < 0.2:
+        columns["Trecho"] = columns.pop("TRECHO")
+    content = parquet_bytes(columns)
+    return random.choice([content] * 8 + [content[:-5], b""])
+
+
+def _csv_file(random: Random) -> bytes:
+    columns, text = _drifting_columns(random), io.StringIO()
+    if "price" in columns:
+        columns["price"] = [random.choice(["10,5", " 7 ", "1e2", ""]) for _ in columns["price"]]
+    writer = csv.writer(text, delimiter=random.choice(",;\t|"))
+    writer.writerows([[HEADERS[name] for name in columns], [], *zip(*columns.values())])
+    writer.writerow(random.choice([[], ["", ""], ["", ""], [""] * 20]))
+    return text.getvalue().encode(random.choice(["utf-8", "utf-8", "utf-8-sig", "utf-16"]))
+
+
 def _report_rows(random: Random) -> list[dict]:
     cells = {
         "file_name": ["GRUREC_1.pdf"] * 4 + ["grurec_1.pdf", "recgru-2.pdf", "POACWB.3", "_4.pdf", "", None],

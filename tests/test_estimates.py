@@ -1,4 +1,4 @@
-"""The queries without one exact answer, held to their error bounds and laws on the given tables."""
+"""The queries without one exact answer, held to their error bounds and equations on sample and odd tables."""
 
 import numpy as np
 import pandas as pd
@@ -10,20 +10,25 @@ from farewatch.plans.market import queries as market
 from farewatch.plans.market.sql import SELLER_HEAD_TO_HEAD
 from farewatch.plans.models import queries as models
 from farewatch.plans.sql import IS_FARE, not_null
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_rows, rows_of, run_sql, sample_tables
 
 HOLDOUT = pd.Timestamp("2025-11-20").date()
 
 
-def fares(sf_dir: str, *required: str) -> pd.DataFrame:
-    return run_sql(f"FROM offer_history WHERE {IS_FARE} AND {not_null(*required)}", sf_dir).to_pandas()
+@pytest.fixture(params=["sample", "odd"])
+def tables(request, odd_tables) -> str:
+    return odd_tables if request.param == "odd" else sample_tables("sf0.01")
 
 
-def test_price_quantiles(spark, sf_dir):
+def fares(tables: str, *required: str) -> pd.DataFrame:
+    return run_sql(f"FROM offer_history WHERE {IS_FARE} AND {not_null(*required)}", tables).to_pandas()
+
+
+def test_price_quantiles(spark, tables):
     groups = {
-        key: np.sort(prices) for key, prices in fares(sf_dir, "route", "airline").groupby(["route", "airline"]).price
+        key: np.sort(prices) for key, prices in fares(tables, "route", "airline").groupby(["route", "airline"]).price
     }
-    result = rows_of(market.approx_price_quantiles(spark, sf_dir))
+    result = rows_of(market.approx_price_quantiles(spark, tables))
     assert {row[:2]: row[2] for row in result} == {key: len(prices) for key, prices in groups.items()}
     for route, airline, n, *estimates in result:
         for percent, estimate in zip((10, 50, 90, 99), estimates):
@@ -31,35 +36,35 @@ def test_price_quantiles(spark, sf_dir):
             assert groups[route, airline][low] <= estimate <= groups[route, airline][high]
 
 
-def test_distinct_coverage(spark, sf_dir):
+def test_distinct_coverage(spark, tables):
     sql = f"""
     SELECT route, period, count(*), count(DISTINCT file_name),
         count(DISTINCT (flight_date, airline, time_2)) FILTER ({not_null("flight_date", "airline", "time_2")})
     FROM (SELECT *, unnest([strftime(search_date, '%Y-%m'), 'all']) AS period FROM offer_history)
     WHERE {not_null("route", "search_date")} GROUP BY ALL
     """
-    exact, result = sorted(rows_of(run_sql(sql, sf_dir))), sorted(
-        rows_of(market.approx_distinct_coverage(spark, sf_dir))
+    exact, result = sorted(rows_of(run_sql(sql, tables))), sorted(
+        rows_of(market.approx_distinct_coverage(spark, tables))
     )
     for true, estimated in zip(exact, result, strict=True):
         assert true[:3] == estimated[:3] and estimated[3:] == pytest.approx(true[3:], rel=0.05)
 
 
-def test_frequent_trips(spark, sf_dir):
+def test_frequent_trips(spark, tables):
     known = not_null("route", "flight_date")
     sql = f"SELECT route, flight_date, count(*) FROM offer_history WHERE {known} GROUP BY ALL"
-    exact = {row[:2]: row[2] for row in rows_of(run_sql(sql, sf_dir))}
+    exact = {row[:2]: row[2] for row in rows_of(run_sql(sql, tables))}
     found, total = {
-        row[:2]: row[2] for row in rows_of(market.approx_frequent_trips(spark, sf_dir))
+        row[:2]: row[2] for row in rows_of(market.approx_frequent_trips(spark, tables))
     }, sum(exact.values())
     assert all(trip in found for trip, count in exact.items() if count > 0.002 * total)
     assert all(exact[trip] >= 0.001 * total >= abs(count - exact[trip]) for trip, count in found.items())
 
 
-def test_seller_strength(spark, sf_dir):
-    result = models.seller_strength(spark, sf_dir).toPandas().set_index("seller")
+def test_seller_strength(spark, tables):
+    result = models.seller_strength(spark, tables).toPandas().set_index("seller")
     wins = pd.DataFrame(0.0, result.index, result.index)
-    for a, b, _, a_cheaper, b_cheaper, ties, _ in rows_of(run_sql(SELLER_HEAD_TO_HEAD, sf_dir)):
+    for a, b, _, a_cheaper, b_cheaper, ties, _ in rows_of(run_sql(SELLER_HEAD_TO_HEAD, tables)):
         wins.loc[a, b], wins.loc[b, a] = a_cheaper + ties / 2, b_cheaper + ties / 2
     wins, strength = wins.to_numpy(), result.strength.to_numpy()
     assert (result.wins == wins.sum(axis=1)).all() and (result.n_games == (wins + wins.T).sum(axis=1)).all()
@@ -67,10 +72,10 @@ def test_seller_strength(spark, sf_dir):
     assert np.allclose(expected, (wins + 0.5).sum(axis=1), rtol=1e-11, atol=0) and np.isclose(strength.sum(), 1)
 
 
-def test_seller_price_index(spark, sf_dir):
-    result = models.seller_price_index(spark, sf_dir).toPandas().set_index("seller").sort_index()
+def test_seller_price_index(spark, tables):
+    result = models.seller_price_index(spark, tables).toPandas().set_index("seller").sort_index()
     effects, search = np.log(result.price_index / 100), ["run_id", "file_name"]
-    seen = fares(sf_dir, "file_name", "seller").groupby([*search, "seller"], as_index=False).price.min()
+    seen = fares(tables, "file_name", "seller").groupby([*search, "seller"], as_index=False).price.min()
     seen = seen[seen.groupby(search).price.transform("size") > 1].assign(
         rest=lambda s: np.log(s.price) - s.seller.map(effects)
     )
@@ -78,10 +83,10 @@ def test_seller_price_index(spark, sf_dir):
     assert (residuals.size() == result.n_searches).all() and np.allclose(residuals.sum(), effects, rtol=0, atol=1e-8)
 
 
-def test_fare_model(spark, sf_dir):
-    offers = fares(sf_dir, "route", "flight_date", "search_date")
+def test_fare_model(spark, tables):
+    offers = fares(tables, "route", "flight_date", "search_date")
     training, later = offers[offers.search_date < HOLDOUT], offers[offers.search_date >= HOLDOUT]
-    scored = later.merge(models.fare_model(spark, sf_dir).toPandas(), "outer", ["row_id", "price"], validate="1:1")
+    scored = later.merge(models.fare_model(spark, tables).toPandas(), "outer", ["row_id", "price"], validate="1:1")
     assert len(scored) == len(later) and np.isfinite(np.log(scored.predicted_price)).all()
     baseline = scored.route.map(training.groupby("route").price.median()).fillna(training.price.median())
     model_error, baseline_error = (
@@ -90,14 +95,14 @@ def test_fare_model(spark, sf_dir):
     assert len(training) < 20_000 or model_error <= 0.9 * baseline_error
 
 
-def test_fare_drop_forecast(spark, sf_dir):
+def test_fare_drop_forecast(spark, tables):
     sql = f"""
     SELECT route, flight_date, search_date, min(price) AS fare, lead(min(price)) OVER trip < min(price) AS dropped,
         lead(search_date) OVER trip < DATE '{HOLDOUT}' AS is_training
     FROM offer_history WHERE {IS_FARE} AND {not_null("route", "flight_date", "search_date")}
     GROUP BY route, flight_date, search_date WINDOW trip AS (PARTITION BY route, flight_date ORDER BY search_date)
     """
-    days, result = rows_of(run_sql(sql, sf_dir)), rows_of(models.fare_drop_forecast(spark, sf_dir))
+    days, result = rows_of(run_sql(sql, tables)), rows_of(models.fare_drop_forecast(spark, tables))
     assert_rows([row[:5] for row in result], [day[:5] for day in days if day[2] >= HOLDOUT])
     assert all(0 <= row[5] <= 1 for row in result)
     if len(training := [day[4] for day in days if day[5]]) >= 5_000:
@@ -105,19 +110,19 @@ def test_fare_drop_forecast(spark, sf_dir):
         assert np.mean((chance - dropped) ** 2) <= 0.95 * np.mean((np.mean(training) - dropped) ** 2)
 
 
-def test_route_clusters(spark, sf_dir):
-    offers = fares(sf_dir, "route", "advance_days").query("advance_days >= 0")
+def test_route_clusters(spark, tables):
+    offers = fares(tables, "route", "advance_days").query("advance_days >= 0")
     means = np.log(offers.price).groupby(
         [offers.route, np.digitize(offers.advance_days, [7, 21, 45])]
     ).mean().unstack().dropna()
-    result = models.route_curve_clusters(spark, sf_dir).toPandas().set_index("route").sort_index()
+    result = models.route_curve_clusters(spark, tables).toPandas().set_index("route").sort_index()
     profiles, centres = result.drop(columns="cluster").to_numpy(), result.groupby("cluster").mean()
     assert list(result.index) == list(means.index) and np.allclose(profiles, means.sub(means.mean(axis=1), axis=0))
     distances = np.linalg.norm(profiles[:, None] - centres.to_numpy(), axis=2)
     assert list(centres.index) == [0, 1, 2, 3] and (distances.argmin(axis=1) == result.cluster).all()
 
 
-def test_every_unexplained_capture_has_one_group(spark, sf_dir):
-    unexplained = run_sql(f"SELECT path, outcome FROM ({CAPTURE_OUTCOMES}) WHERE n_offers + n_errors = 0", sf_dir)
-    groups = discover_failure_pages(spark, sf_dir).where("page_group IS NOT NULL")
+def test_every_unexplained_capture_has_one_group(spark, tables):
+    unexplained = run_sql(f"SELECT path, outcome FROM ({CAPTURE_OUTCOMES}) WHERE n_offers + n_errors = 0", tables)
+    groups = discover_failure_pages(spark, tables).where("page_group IS NOT NULL")
     assert_rows(groups.select("path", "outcome"), rows_of(unexplained))

@@ -19,7 +19,7 @@ from farewatch.sources.captures import decode_files, pdf_pages, text_pages
 from farewatch.sources.folders import Folder, list_files
 from farewatch.sources.formats import DELIMITERS, CsvPiece
 from farewatch.sources.tabular import TabularFiles, input_order
-from tests.prints import NOON, write_files
+from tests.prints import NOON, parquet_bytes, write_files
 from tests.support import assert_rows, rows_of
 
 NAMES = ["_a.pdf", ".hidden", "b 50% + é:1.pdf", "sub/c", "sub/deep/[d]*", "other/e", "folder.pdf/f"]
@@ -137,3 +137,16 @@ def test_a_large_csv_is_split_exactly_even_inside_quoted_line_breaks(spark, tmp_
     assert files.pieces.where("path = 'data/good.csv' AND n_rows > 0").count() > 5
     assert [row[3:] for row in rows_of(files.rows().orderBy(*input_order()))] == records
     assert_rows(files.skipped().select("path"), [("data/bad.csv",)])
+
+
+def test_a_read_that_breaks_off_once_does_not_condemn_the_file(spark, tmp_path):
+    class FlakyFolder(Folder):
+        def open(self, path: str) -> pa.NativeFile:
+            if (tmp_path / "broke off").exists():
+                return super().open(path)
+            (tmp_path / "broke off").touch()
+            return pa.BufferReader(super().open(path).read(10))
+
+    folder = FlakyFolder.at(spark, write_files(tmp_path / "data", {"a.parquet": parquet_bytes({"id": [1]})}))
+    files = TabularFiles(folder, list_files(spark, folder).withColumn("kind", F.lit("parquet")))
+    assert_rows(files.report(), [("data/a.parquet", "ok", 1, 1, None)])

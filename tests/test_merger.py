@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from farewatch.operators.ordering import with_stored_position
 from farewatch.plans.datasets.catalog import schema_drift
 from farewatch.plans.datasets.merger import audit, find_run_files, merge, unite
-from farewatch.schemas import DATE, DOUBLE, LONG, TEXT, table
+from farewatch.plans.datasets.queries import schema_drift_report
+from farewatch.schemas import DATE, DOUBLE, LONG, RAW_FILES, TEXT, table
 from farewatch.sources.folders import Folder, list_files
 from farewatch.sources.headers import from_headers
-from farewatch.sources.tabular import TabularFiles, input_order, inspect_contents
-from tests.prints import NOON, files_under, parquet_bytes, write_files
+from farewatch.sources.tabular import TabularFiles, input_order
+from tests.prints import NOON, arrow_table, files_under, parquet_bytes, write_files
 from tests.support import assert_rows, rows_of
 
 FILES = {
@@ -82,7 +83,7 @@ def test_the_audit_accounts_for_every_file(spark, data):
     assert_rows(audit(find_run_files(spark, data), ["id", "absent"]), expected)
 
 
-def test_schema_drift_counts_files_rows_and_nulls_per_kind(spark, data):
+def test_schema_drift_counts_files_rows_and_nulls_per_kind(spark, data, tmp_path):
     expected = [
         ("id", "integer", 4, 7, 2, "data/a.parquet", False),
         ("price", "integer", 1, 3, 0, "data/a.parquet", True),
@@ -91,8 +92,9 @@ def test_schema_drift_counts_files_rows_and_nulls_per_kind(spark, data):
         ("unused", "other", 1, 0, 0, "data/e.parquet", False),
     ]
     assert_rows(schema_drift(find_run_files(spark, data, "*").pieces), expected)
-    in_rows = spark.createDataFrame([(f"data/{name}", content) for name, content in FILES.items()], ["path", "content"])
-    assert_rows(schema_drift(inspect_contents(in_rows.withColumn("kind", F.lit("parquet")))), expected)
+    rows = [{"path": f"data/{name}", "content": content} for name, content in FILES.items()]
+    pq.write_table(arrow_table(rows, RAW_FILES), tmp_path / "data_files.parquet")
+    assert_rows(schema_drift_report(spark, str(tmp_path)), expected)
 
 
 def test_nothing_is_written_without_a_readable_file(spark, tmp_path):
