@@ -36,6 +36,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def record(**fields: Column) -> Column:
+    """A struct with these fields, in this order."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def unnest(name: str) -> Column:
     """One row per struct of a computed array column.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farewatch.functions.columns import first_case, let
+from farewatch.functions.columns import first_case, let, record
 from farewatch.functions.text import strip
 from farewatch.rules import UNREADABLE, PageRule, Rules
 
@@ -51,7 +51,7 @@ def page_errors(page: Column, lowered_page: Column, rules: Rules) -> Column:
     """
 
     def error(code: str, snippet: Column) -> Column:
-        return F.struct(F.lit(code).alias("error_code"), F.upper(snippet).alias("snippet"))
+        return record(error_code=F.lit(code), snippet=F.upper(snippet))
 
     blocked = [
         (shows(lowered_page, pattern), error(code, match_in_context(page, pattern, rules.snippet_margin)))

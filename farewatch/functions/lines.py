@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farewatch.functions.columns import let
+from farewatch.functions.columns import let, record
 from farewatch.functions.dates import DAY_FIRST, day_first_date
 from farewatch.functions.prices import printed_price
 from farewatch.functions.text import SPACE, longest_name_pattern, squeeze, strip
@@ -51,41 +51,48 @@ def search_date(lines: Column, within: int) -> Column:
     return day_first_date(F.regexp_extract(F.array_join(F.slice(lines, 1, within), "\n"), _STAMP, 1))
 
 
+def seller_on(line: Column, sellers: Sequence[str]) -> Column:
+    """The leftmost, then longest, of the sellers that a line names, even inside a word; empty if it names none."""
+    return F.regexp_extract(squeeze(line), longest_name_pattern(sellers), 0)
+
+
 def tag_lines(lines: Column, sellers: Sequence[str]) -> Column:
     """(line_no, seller, price) for each line that names a seller or shows a price."""
-    names = longest_name_pattern(sellers)
     tags = F.transform(
-        lines,
-        lambda line, index: F.struct(
-            (index + 1).alias("line_no"),
-            F.regexp_extract(squeeze(line), names, 0).alias("seller"),
-            printed_price(line).alias("price"),
-        ),
+        lines, lambda line, index: record(line_no=index + 1, seller=seller_on(line, sellers), price=printed_price(line))
     )
     found = F.filter(tags, lambda tag: (tag["seller"] != "") | tag["price"].isNotNull())
     return F.transform(found, lambda tag: tag.withField("seller", F.when(tag["seller"] != "", tag["seller"])))
 
 
-def attribute_prices(tags: Column) -> Column:
-    """(line_no, seller, price) for each price, with the seller it belongs to, or null if it has none.
+def attribute_prices(lines: Column, sellers: Sequence[str]) -> Column:
+    """(price, line_no, seller) for each price; the seller is empty if the price belongs to none.
 
-    A seller sells one price: the next at or after its line, unless another seller comes first. So
-    a price needs to look only at its own line and at the tagged line before it.
+    A seller sells one price: the next at or after its line, unless another seller comes first. So a price
+    looks upwards from its own line as far as the previous price, and stops at the first seller that it meets.
+    The search for names is the dearest step of extraction, and this way most lines are never searched.
     """
 
-    def attribute(items: Column) -> Column:
-        def with_seller(tag: Column, index: Column) -> Column:
-            previous = F.get(items, index - 1)
-            waiting = F.when(previous["price"].isNull(), previous["seller"])
-            return tag.withField("seller", F.coalesce(tag["seller"], waiting))
+    def attribute(items: Column, prices: Column) -> Column:
+        def nearest(found: Column, line_no: Column) -> Column:
+            return F.when(found == "", seller_on(F.get(items, line_no - 1), sellers)).otherwise(found)
+
+        def with_seller(price: Column, index: Column) -> Column:
+            top = F.coalesce(F.get(prices, index - 1)["line_no"], F.lit(0)) + 1
+            seller = F.aggregate(F.sequence(price["line_no"], top), F.lit(""), nearest)
+            return record(price=price["price"], line_no=price["line_no"], seller=seller)
 
-        return F.filter(F.transform(items, with_seller), lambda tag: tag["price"].isNotNull())
+        return F.transform(prices, with_seller)
 
-    return let(tags, attribute)
+    def priced(items: Column) -> Column:
+        numbered = F.transform(items, lambda line, index: record(price=printed_price(line), line_no=index + 1))
+        return F.filter(numbered, lambda line: line["price"].isNotNull())
+
+    return let(lines, lambda items: let(priced(items), lambda prices: attribute(items, prices)))
 
 
 def rank_by_price(offers: Column) -> Column:
-    """The offers from cheapest to dearest, each with a `price_rank` that ties share: 1, 2, 2, 4."""
+    """(price, line_no, seller) from cheapest to dearest, each with a `price_rank` that ties share: 1, 2, 2, 4."""
 
     def rank(ordered: Column) -> Column:
         def rank_if_new(offer: Column, index: Column) -> Column:
@@ -99,13 +106,9 @@ def rank_by_price(offers: Column) -> Column:
         ranked = F.zip_with(ordered, ranks, lambda offer, rank: offer.withField("price_rank", rank.cast("bigint")))
         return F.when(F.size(ordered) > 0, ranked).otherwise(F.array())
 
-    by_price = F.transform(
-        offers, lambda offer: F.struct(*(offer[name].alias(name) for name in ("price", "line_no", "seller")))
-    )
-    return let(F.sort_array(by_price), rank)
+    return let(F.sort_array(offers), rank)
 
 
 def offers_on(lines: Column, sellers: Sequence[str]) -> Column:
     """(price, line_no, seller, price_rank) for every offer that the lines make, before any validation."""
-    prices = attribute_prices(tag_lines(lines, sellers))
-    return rank_by_price(F.filter(prices, lambda price: price["seller"].isNotNull()))
+    return rank_by_price(F.filter(attribute_prices(lines, sellers), lambda price: price["seller"] != ""))

@@ -35,8 +35,8 @@ def unlisted_seller_candidates(captures: DataFrame, rules: Rules = DEFAULT_RULES
         own = squeeze(F.substring_index(F.get("lines", price["line_no"] - 1), CURRENCY, 1))
         return F.when(own != "", own).otherwise(squeeze(F.get("lines", price["line_no"] - 2)))
 
-    prices = lines.attribute_prices(lines.tag_lines(F.col("lines"), rules.sellers))
-    candidates = F.array_compact(F.transform(F.filter(prices, lambda price: price["seller"].isNull()), candidate))
+    orphans = F.filter(lines.attribute_prices(F.col("lines"), rules.sellers), lambda price: price["seller"] == "")
+    candidates = F.array_compact(F.transform(orphans, candidate))
     found = with_lines(captures, rules).select("path", F.explode(candidates).alias("candidate"))
     per_capture = found.groupBy("candidate", "path").count()
     return per_capture.groupBy("candidate").agg(

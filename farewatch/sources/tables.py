@@ -50,12 +50,14 @@ def read_rules(spark: SparkSession, tables_dir: str) -> Rules:
 
 
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Larger scans are left unshuffled.
+    """Give every core a share of a scan that may leave some idle. Larger scans are left unshuffled.
 
-    Text compresses so well that a single split can hold minutes of parsing.
+    Text compresses so well that one row group can hold minutes of parsing. Spark cuts even a single small file into
+    a split per core, but those in which no row group lies are empty, so the splits count only once there are more.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    is_narrow = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores, unique_key) if is_narrow else scan
 
 
 def read_folders(spark: SparkSession, locations: Iterable[str], schema: StructType) -> DataFrame:
