@@ -22,17 +22,25 @@ from farewatch.plans.ingest.publishing import Outputs, publish
 from farewatch.plans.ingest.workflow import collect_and_extract
 from farewatch.plans.store import Store
 from farewatch.rules import DEFAULT_RULES, LOCAL_ZONE, MONITORED_ROUTES, Rules
+from farewatch.schemas import CAPTURES, ERROR_HISTORY, OFFER_HISTORY
 from farewatch.session import build_session
 from farewatch.sources.captures import CaptureFolder, pdf_pages, text_pages
 from farewatch.sources.folders import Folder, Transfer, list_files
 from farewatch.sources.journal import Journal
+from farewatch.sources.workspace import scratch_space
+from farewatch.streaming.commits import watch_commits
+from farewatch.streaming.fares import FareBoard, FareDropAlerts
+from farewatch.streaming.health import ErrorFlags, HourlyHealth, RobotCheckEpisodes
 from farewatch.streaming.ingestion import start_inbox_watch
+from farewatch.streaming.run_files import MergedRunFiles
 from farewatch.streaming.runner import Schedule
-from farewatch.streaming.sources import watch_prints
+from farewatch.streaming.sources import watch_prints, watch_table
 
 log = logging.getLogger(__name__)
 
 DECODERS = {"pdf": pdf_pages, "text": text_pages}
+CAPTURE_VIEWS = {"hourly-health": HourlyHealth, "robot-checks": RobotCheckEpisodes}
+STORE_VIEWS = {"error-flags": ErrorFlags, "fare-board": FareBoard, "fare-drops": FareDropAlerts}
 QUERY_PACKAGES = ("extract", "collect", "ingest", "datasets", "history", "market", "models")
 
 Arguments = argparse.Namespace
@@ -43,8 +51,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("farewatch").setLevel(logging.INFO)
+    spark = spark or build_session(args.cores)
     try:
-        args.command(spark or build_session(args.cores), args)
+        with scratch_space(spark):
+            args.command(spark, args)
     except FetchFailed as failure:
         log.error("%s", failure)
         return 1
@@ -88,14 +98,29 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
 
 def _workflow(spark: SparkSession, args: Arguments) -> None:
     """Collect, then extract and publish."""
-    manifest = spark.read.parquet(args.manifest)
-    collect_and_extract(_extractor(spark, args), manifest, _watched(args), _run_id(args), _fetch(spark, args))
+    extractor, manifest = _extractor(spark, args), spark.read.parquet(args.manifest)
+    collect_and_extract(extractor, manifest, _watched(args), _run_id(args), _fetch(spark, args), args.limit)
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Extract prints as they arrive in the inbox."""
     arrivals = watch_prints(spark, args.inbox, args.limit)
-    start_inbox_watch(arrivals, _extractor(spark, args), Schedule(args.once, args.interval)).awaitTermination()
+    start_inbox_watch(arrivals, _extractor(spark, args), _schedule(args)).awaitTermination()
+
+
+def _live(spark: SparkSession, args: Arguments) -> None:
+    """Keep a live view current, and show it when it has caught up."""
+    journal, master = Journal(spark, args.out), Store(spark, args.source).master
+    if args.view == "run-files":
+        view, inputs = MergedRunFiles(journal, args.source), []
+    elif args.view in CAPTURE_VIEWS:
+        view, inputs = CAPTURE_VIEWS[args.view](journal), [watch_table(spark, args.source, CAPTURES)]
+    else:
+        view, inputs = STORE_VIEWS[args.view](journal), [watch_commits(master, "offers", OFFER_HISTORY)]
+        if isinstance(view, ErrorFlags):
+            inputs.insert(0, watch_commits(master, "errors", ERROR_HISTORY))
+    view.start(*inputs, _schedule(args)).awaitTermination()
+    view.read().show()
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -148,6 +173,10 @@ def _run_id(args: Arguments) -> str:
     return args.run_id or run_label(zone=args.zone)
 
 
+def _schedule(args: Arguments) -> Schedule:
+    return Schedule(args.once, args.interval, zone=args.zone)
+
+
 def _watched(args: Arguments) -> Watch:
     return Watch(args.folder_id, args.cutoff, args.zone)
 
@@ -180,7 +209,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=run)
         return sub.add_argument
 
-    store, run, inbox, uploads, prints, outputs = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    store, run, inbox, uploads, prints, outputs, polling = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     store.add_argument("store", help="root folder of the master tables, ledgers and publications")
     run.add_argument("--run-id", help="label of the run; by default the local time")
     inbox.add_argument("--inbox", default="inbox", help="folder of the prints")
@@ -190,10 +219,13 @@ def _parser() -> argparse.ArgumentParser:
     uploads.add_argument("--remote", help="folder that holds each upload under its id; without it nothing is copied")
     prints.add_argument("--format", choices=DECODERS, default="pdf", help="how the prints are decoded")
     prints.add_argument("--sellers", help="Parquet table of (seller, airline_priority) to use instead of the built-in")
+    prints.add_argument("--limit", type=int, help="take at most so many files per run")
     outputs.add_argument("--routes", nargs="+", default=MONITORED_ROUTES, help="the routes to publish")
     outputs.add_argument("--consolidated", action=argparse.BooleanOptionalAction, default=True)
     outputs.add_argument("--snapshot", choices=["cumulative", "delta", "none"], default="cumulative")
     outputs.add_argument("--report", action=argparse.BooleanOptionalAction, default=True)
+    polling.add_argument("--once", action="store_true", help="stop when caught up")
+    polling.add_argument("--interval", type=int, default=Schedule.interval_seconds, help="seconds between polls")
 
     option = command(_adopt, store)
     for name in ("--offers", "--errors", "--file-ledger", "--id-ledger"):
@@ -208,15 +240,16 @@ def _parser() -> argparse.ArgumentParser:
     command(_collect, store, run, inbox, uploads)
 
     option = command(_extract, store, run, inbox, prints, outputs)
-    option("--limit", type=int, help="take only the first so many pending files per run")
     option("--until-done", action="store_true", help="repeat runs until nothing is pending")
 
     command(_workflow, store, run, inbox, uploads, prints, outputs)
 
-    option = command(_watch, store, inbox, prints, outputs)
-    option("--limit", type=int, help="most files per batch")
-    option("--once", action="store_true", help="stop when caught up")
-    option("--interval", type=int, default=Schedule.interval_seconds, help="seconds between polls")
+    command(_watch, store, inbox, prints, outputs, polling)
+
+    option = command(_live, polling)
+    option("view", choices=[*STORE_VIEWS, *CAPTURE_VIEWS, "run-files"])
+    option("source", help="what the view follows: a store, a folder of decoded captures, or the data folder")
+    option("--out", required=True, help="root of the view's tables and saved progress")
 
     command(_publish, store, run, outputs)
 

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions.columns import column
-from farewatch.operators.skew import join_groups
-from farewatch.sources.workspace import materialize
+from farewatch.operators.skew import Lookup
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -24,10 +23,9 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 def keep_latest_version(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """All rows that carry the greatest `version` of their key.
 
-    Only the keys with several versions are joined back. They are stored first, so that Spark knows
-    their size and leaves the rows unshuffled when they are few.
+    Only the keys with several versions are joined back, which leaves the rows unshuffled when those are few.
     """
     spans = rows.groupBy(*keys).agg(F.min(version).alias("_oldest"), F.max(version).alias("_latest"))
-    revised = materialize(spans.where(F.col("_oldest") != F.col("_latest")).drop("_oldest"), "revised")
-    marked = join_groups(rows, revised, keys, "left")
+    revised = Lookup(spans.where(F.col("_oldest") != F.col("_latest")).drop("_oldest"), keys)
+    marked = revised.join(rows, "left")
     return marked.where(F.col("_latest").isNull() | (F.col(version) == F.col("_latest"))).drop("_latest")

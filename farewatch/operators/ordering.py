@@ -16,6 +16,8 @@ from farewatch.sources.workspace import materialize
 # Spark numbers part files with five digits; beyond that, name order is no longer partition order.
 _MOST_SORTED_FILES = 100_000
 
+_FILE, _INDEX = "_metadata.file_name", "_metadata.row_index"
+
 
 def missing_last(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     """Ascending sort keys for these columns that put nulls, and NaN with them, at the end."""
@@ -35,18 +37,12 @@ def sort_for_writing(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
 
 
 def with_stored_position(scan: DataFrame, name: str = "position") -> DataFrame:
-    """Number the rows of one written Parquet folder from 1, by file name and place in the file.
-
-    Only a count per file is gathered, and there are as many files as the writer had partitions.
-    """
-    located = scan.select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_index")
-    )
-    counts = dict(sorted(located.groupBy("_file").count().collect()))
-    firsts = list(accumulate(counts.values(), initial=1))[:-1]
+    """Number the rows of one written Parquet folder from 1, by file name and place in the file."""
+    firsts = _first_positions(scan)
     offsets = scan.sparkSession.createDataFrame(
-        pa.table({"_file": pa.array(list(counts), pa.string()), "_first": pa.array(firsts, pa.int64())})
+        pa.table({"_file": pa.array(firsts.keys(), pa.string()), "_first": pa.array(firsts.values(), pa.int64())})
     )
+    located = scan.select("*", F.col(_FILE).alias("_file"), F.col(_INDEX).alias("_index"))
     position = (F.col("_first") + F.col("_index")).alias(name)
     return located.join(F.broadcast(offsets), "_file").select(*map(column, scan.columns), position)
 
@@ -56,6 +52,14 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
     return with_stored_position(materialize(sort_for_writing(rows, order), "sorted"), name)
 
 
+def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
+    """The first `n` rows in `order`, as a stored table. Spark's own limit would pass them all through one task."""
+    stored = materialize(sort_for_writing(rows, order), "sorted")
+    begun = ((file, first) for file, first in _first_positions(stored).items() if first <= n)
+    last_file, first = max(begun, default=("", 1))
+    return stored.where((F.col(_FILE) < last_file) | (F.col(_FILE) == last_file) & (F.col(_INDEX) <= n - first))
+
+
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column, hot: HotKeys | None = None
 ) -> DataFrame:
@@ -87,6 +91,12 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Da
     return ordinary.unionByName(join_groups(crowded, ranks, [*keys, value], hot=hot))
 
 
+def _first_positions(scan: DataFrame) -> dict[str, int]:
+    """The position of each file's first row. There are only as many files as the writer had partitions."""
+    counts = dict(sorted(scan.groupBy(_FILE).count().collect()))
+    return dict(zip(counts, accumulate(counts.values(), initial=1)))
+
+
 def _sum_in_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions.columns import all_of, first_case, quoted
+from farewatch.sources.workspace import materialize
 
 HOT_ROWS_SETTING = "spark.farewatch.hotKeyRows"
 DEFAULT_HOT_ROWS = 10_000
+BROADCAST_BYTES_SETTING = "spark.farewatch.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 # With this many keys split, any other holds less than 1/4096 of the table.
 _MOST_HOT_KEYS = 4096
@@ -97,3 +100,23 @@ def join_groups(
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), ways))
     copied = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return join_null_safe(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+class Lookup:
+    """A table with at most one row per key that is usually, but not surely, much smaller than the rows it describes.
+
+    It is stored and its uncompressed size measured. Up to `spark.farewatch.broadcastBytes` it is broadcast, so the
+    rows are neither shuffled nor searched for hot keys. Beyond that, joins go through `join_groups`.
+    """
+
+    def __init__(self, groups: DataFrame, keys: Sequence[str]):
+        self.table, self._keys = materialize(groups, "lookup"), keys
+        (size,) = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        most = int(groups.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self._is_small = (size or 0) <= most
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows with the columns of their key; null keys equal each other."""
+        if self._is_small:
+            return join_null_safe(rows, F.broadcast(self.table), self._keys, how)
+        return join_groups(rows, self.table, self._keys, how)

@@ -47,13 +47,19 @@ def default_output(location: str) -> str:
     return f"{location.rstrip('/')}/ALL_MERGED"
 
 
+def list_run_files(
+    spark: SparkSession, location: str, pattern: str, recursive: bool = False, out: str | None = None
+) -> DataFrame:
+    """The listing of the Parquet files of a folder whose name matches `pattern`, apart from the merger's own output."""
+    files = list_files(spark, Folder.at(spark, location), recursive).where(name_matches(F.col("path"), pattern))
+    return without_output(files, location, out or default_output(location)).withColumn("kind", F.lit("parquet"))
+
+
 def find_run_files(
-    spark: SparkSession, location: str, pattern: str = "*.parquet", recursive: bool = False, out: str | None = None
+    spark: SparkSession, location: str, pattern: str = "*.parquet", recursive: bool = False
 ) -> TabularFiles:
-    """The Parquet files of a folder whose name matches `pattern`, apart from the merger's own output."""
-    folder = Folder.at(spark, location)
-    files = without_output(list_files(spark, folder, recursive), location, out or default_output(location))
-    return TabularFiles(folder, files.where(name_matches(F.col("path"), pattern)).withColumn("kind", F.lit("parquet")))
+    """Those files, each inspected to its end."""
+    return TabularFiles(Folder.at(spark, location), list_run_files(spark, location, pattern, recursive))
 
 
 def without_output(listing: DataFrame, location: str, out: str) -> DataFrame:
@@ -103,36 +109,31 @@ def merge(
     in the journal's `files` table. By default `out` is a subfolder of `location`.
 
     A key that no file has is an error, as a misspelt one would drop rows. If allowed, it counts as null.
+
+    The columns are learnt from the footers, so each file is read once. Should that reveal damaged pages,
+    the result is not committed, and the merge is repeated after all files have been inspected in full.
     """
     out = out or default_output(location)
-    files = find_run_files(spark, location, pattern, recursive, out)
-    if not files.columns:
-        log.warning("No readable file in %s matches %s; nothing is written", location, pattern)
-        return MergeReport(empty_table(spark, StructType()), None, files.report())
-    absent = [header for header in (*dedupe_on, *sort_by) if header not in files.columns]
-    if absent and not allow_absent_columns:
-        raise ValueError(f"No file has the column(s) {absent}")
-
-    rows, names = unite(files, [*files.columns, *dedupe_on, *sort_by])
-    if dedupe_on:
-        rows = keep_last(rows, [names[header] for header in dict.fromkeys(dedupe_on)], input_order())
-    if sort_by:
-        rows = sort_for_writing(rows, [*missing_last(rows, [names[header] for header in sort_by]), *input_order()])
-    values = {header: F.col(names[header]) for header in files.columns}
-    if with_source:
-        values[HEADERS["source_path"]] = F.col("_path")
-
-    with Journal(spark, out).begin("merge") as draft:
-        stored, (n_read,) = concurrently(
-            spark,
-            [
-                lambda: draft.overwrite("merged", rows.select(*under_headers(values))),
-                lambda: draft.overwrite("files", files.report()).agg(F.sum("n_rows")).first(),
-            ],
-        )
-    n_kept = stored.count() if dedupe_on else n_read
-    log.info("Read %d rows and wrote %d with %d columns to %s", n_read, n_kept, len(values), draft.location("merged"))
-    return MergeReport(stored, draft.location("merged"), files.report(), len(files.columns), n_read, n_kept)
+    folder, listing = Folder.at(spark, location), list_run_files(spark, location, pattern, recursive, out)
+    for footers_only in (True, False):
+        files = TabularFiles(folder, listing, footers_only=footers_only)
+        if not files.columns:
+            log.warning("No readable file in %s matches %s; nothing is written", location, pattern)
+            return MergeReport(empty_table(spark, StructType()), None, files.report())
+        absent = [header for header in (*dedupe_on, *sort_by) if header not in files.columns]
+        if absent and not allow_absent_columns:
+            raise ValueError(f"No file has the column(s) {absent}")
+        draft = Journal(spark, out).begin("merge")
+        stored = draft.overwrite("merged", _merged(files, dedupe_on, sort_by, with_source))
+        if not files.met_damage():
+            break
+
+    report = draft.overwrite("files", files.report())
+    draft.commit()
+    (n_read,), n_kept = concurrently(spark, [report.agg(F.sum("n_rows")).first, stored.count])
+    merged = MergeReport(stored, draft.location("merged"), report, len(files.columns), n_read, n_kept)
+    log.info("Read %d rows and wrote %d with %d columns to %s", n_read, n_kept, merged.n_columns, merged.location)
+    return merged
 
 
 def audit(files: TabularFiles, dedupe_on: Sequence[str] = OFFER_KEY) -> DataFrame:
@@ -146,3 +147,15 @@ def audit(files: TabularFiles, dedupe_on: Sequence[str] = OFFER_KEY) -> DataFram
     n_kept = F.when(F.col("status") != "unreadable", F.coalesce("count", F.lit(0)))
     audited = files.report().join(kept, "path", "left")
     return audited.select("path", "status", "n_rows", "n_columns", n_kept.alias("n_kept"))
+
+
+def _merged(files: TabularFiles, dedupe_on: Sequence[str], sort_by: Sequence[str], with_source: bool) -> DataFrame:
+    rows, names = unite(files, [*files.columns, *dedupe_on, *sort_by])
+    if dedupe_on:
+        rows = keep_last(rows, [names[header] for header in dict.fromkeys(dedupe_on)], input_order())
+    if sort_by:
+        rows = sort_for_writing(rows, [*missing_last(rows, [names[header] for header in sort_by]), *input_order()])
+    values = {header: F.col(names[header]) for header in files.columns}
+    if with_source:
+        values[HEADERS["source_path"]] = F.col("_path")
+    return rows.select(*under_headers(values))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farewatch.plans.extract import blind_spots, failure_pages, findings, parsing
+from farewatch.plans.extract import blind_spots, failure_pages, findings, parsing, trials
 from farewatch.sources.tables import read_captures, read_rules, read_table
 from farewatch.sources.workspace import work_folder, write_and_read
 
@@ -66,3 +66,9 @@ def discover_failure_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def proposed_error_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The new error rules that those groups suggest, and how many captures each would explain."""
     return failure_pages.proposed_rules(discover_failure_pages(spark, tables_dir))
+
+
+def new_sellers_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every seller would gain or lose if the ten likeliest unlisted names were added to the list."""
+    captures, rules = read_captures(spark, tables_dir), read_rules(spark, tables_dir)
+    return trials.rule_change_impact(captures, rules, trials.with_likely_sellers(captures, rules))

@@ -41,10 +41,9 @@ def price_outliers(offers: DataFrame, factor: float = 5.0, min_offers: int = 3)
     priced = offers.where(is_finite(price) & F.col("file_name").isNotNull()).select("row_id", *SEARCH, "seller", price)
     is_wide = (F.count("*") >= min_offers) & (F.max(price) > F.min(price) * factor)
     wide = priced.groupBy(*SEARCH).agg(is_wide.alias("is_wide")).where("is_wide").select(*SEARCH)
-    hot = find_hot_keys(priced, SEARCH)
-    suspects = join_groups(priced, materialize(wide, "wide-searches"), SEARCH, "left_semi", hot)
-    suspects = materialize(suspects, "suspect-offers")
+    suspects = materialize(Lookup(wide, SEARCH).join(priced, "left_semi"), "suspect-offers")
 
+    hot = find_hot_keys(suspects, SEARCH)
     medians = exact_quantiles(suspects, SEARCH, "price", {"median_price": 0.5}, hot=hot).where(median > 0)
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low").alias("direction")
     judged = join_groups(suspects, medians, SEARCH, hot=hot)

@@ -1,7 +1,7 @@
 """Incremental runs: pending captures become offers and errors, exactly once."""
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime, timedelta
 from itertools import count
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions.dates import run_label
-from farewatch.operators.ordering import with_position
+from farewatch.operators.ordering import first_rows
 from farewatch.plans.extract.findings import accepted_offers, examine, logged_errors, rejected_offers
 from farewatch.plans.ingest.ledger import pending_files
 from farewatch.plans.ingest.publishing import Outputs, publish_run
@@ -19,7 +19,7 @@ from farewatch.rules import DEFAULT_RULES, LOCAL_ZONE, Rules
 from farewatch.session import concurrently
 from farewatch.sources.captures import CaptureSource
 from farewatch.sources.journal import Draft
-from farewatch.sources.workspace import materialize
+from farewatch.sources.workspace import materialize, scratch_space
 
 log = logging.getLogger(__name__)
 
@@ -34,15 +34,22 @@ class RunReport:
     n_errors: int = 0
 
 
+@dataclass(frozen=True)
+class RunRows:
+    """The offers and errors that a run has written, as stored."""
+
+    report: RunReport
+    offers: DataFrame
+    errors: DataFrame
+
+
 @dataclass(frozen=True)
 class StagedRun:
     """A run whose rows are written but not yet visible."""
 
-    report: RunReport
     draft: Draft
     files: DataFrame
-    offers: DataFrame
-    errors: DataFrame
+    rows: RunRows
 
 
 @dataclass(frozen=True)
@@ -60,8 +67,9 @@ class Extractor:
         `among` is a part of the source's listing to consider instead of all of it. A changed file is
         appended again beside its old rows. With nothing pending nothing is written.
         """
-        staged = self.stage(run_id, limit, among)
-        report = self.finish(staged) if staged else RunReport(run_id)
+        with scratch_space(self.store.spark):
+            staged = self.stage(run_id, limit, among)
+            report = self.finish(staged) if staged else RunReport(run_id)
         log.info("Run %s: %d files, %d new offers, %d new errors", *astuple(report))
         return report
 
@@ -77,43 +85,50 @@ class Extractor:
         return reports
 
     def pending(self, among: DataFrame | None = None) -> DataFrame:
-        """The listed captures that are new or have changed."""
-        return pending_files(self.source.listing() if among is None else among, self.store.file_ledger())
+        """The listed captures that are new or have changed. For a part of the listing, only its ledger rows count."""
+        ledger = self.store.file_ledger()
+        if among is None:
+            return pending_files(self.source.listing(), ledger)
+        return pending_files(among, ledger.join(among, "path", "left_semi"))
 
     def stage(self, run_id: str, limit: int | None = None, among: DataFrame | None = None) -> StagedRun | None:
-        """The first half of a run: parse each pending capture once, and write its offers, rejects and errors."""
+        """The first half of a run: write the rows of the pending captures."""
         # Begun before the ledger is read, so that the commit is refused if another run gets in between.
         draft = self.store.master.begin(run_id)
         files = self.pending(among)
-        if limit and limit > 0:
-            files = with_position(files, ["path"]).where(F.col("position") <= limit)
-        files = materialize(files, "pending")
+        files = first_rows(files, ["path"], limit) if limit and limit > 0 else materialize(files, "pending")
         if files.isEmpty():
             return None
-
-        lineage = self.source.lineage
-        captures = self.source.load(files).select(*dict.fromkeys(["path", "file_name", "pages", *lineage]))
-        findings = materialize(examine(captures, self.rules), "findings")
-        sizes = [F.coalesce(F.sum(F.array_size(name)), F.lit(0)) for name in ("accepted", "errors")]
-        counts, offers, errors, _ = concurrently(
-            self.store.spark,
-            [
-                findings.agg(F.count("*"), *sizes).first,
-                lambda: self.store.append_offers(draft, run_id, accepted_offers(findings, lineage)),
-                lambda: self.store.append_errors(draft, run_id, logged_errors(findings)),
-                lambda: self.store.append_rejects(draft, run_id, rejected_offers(findings)),
-            ],
-        )
-        return StagedRun(RunReport(run_id, *counts), draft, files, offers, errors)
+        captures, lineage = self.source.load(files), self.source.lineage
+        return StagedRun(draft, files, extract_into(self.store, draft, run_id, captures, self.rules, lineage))
 
     def finish(self, staged: StagedRun) -> RunReport:
         """The second half: publish, and only then record the files and commit."""
-        run_id = staged.report.run_id
+        report = staged.rows.report
         if self.outputs:
-            publish_run(self.store, run_id, staged.offers, staged.errors, self.outputs)
-        self.store.record_files(staged.draft, run_id, staged.files)
+            publish_run(self.store, report.run_id, staged.rows.offers, staged.rows.errors, self.outputs)
+        self.store.record_files(staged.draft, report.run_id, staged.files)
         staged.draft.commit()
-        return staged.report
+        return report
+
+
+def extract_into(
+    store: Store, draft: Draft, run_id: str, captures: DataFrame, rules: Rules, lineage: Sequence[str] = ()
+) -> RunRows:
+    """Parse each capture once, and add its offers, rejects and errors to a commit of the master tables."""
+    needed = captures.select(*dict.fromkeys(["path", "file_name", "pages", *lineage]))
+    findings = materialize(examine(needed, rules), "findings")
+    sizes = [F.coalesce(F.sum(F.array_size(name)), F.lit(0)) for name in ("accepted", "errors")]
+    counts, offers, errors, _ = concurrently(
+        store.spark,
+        [
+            findings.agg(F.count("*"), *sizes).first,
+            lambda: store.append_offers(draft, run_id, accepted_offers(findings, lineage)),
+            lambda: store.append_errors(draft, run_id, logged_errors(findings)),
+            lambda: store.append_rejects(draft, run_id, rejected_offers(findings)),
+        ],
+    )
+    return RunRows(RunReport(run_id, *counts), offers, errors)
 
 
 def run_labels(start: datetime, zone: str = LOCAL_ZONE) -> Iterator[str]:

@@ -41,8 +41,11 @@ def ingest_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_cycle_error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published error log after such a run."""
-    return publishing.published_errors(_after_one_run(spark, tables_dir, Outputs()).published)
+    """The error log after such a run: as published, or from the master tables if the run had nothing to publish."""
+    store = _after_one_run(spark, tables_dir, Outputs(snapshot=None, report=False))
+    if store.published.has(RUN_ID):
+        return publishing.published_errors(store.published)
+    return publishing.flag_errors(store.errors(), store.offers()).select("run_id", *publishing.FLAGGED_ERROR.names)
 
 
 def ingest_delta_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

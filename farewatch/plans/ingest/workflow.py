@@ -43,15 +43,20 @@ class FetchedCaptures:
 
 
 def collect_and_extract(
-    extractor: Extractor, manifest: DataFrame, watch: Watch, run_id: str, fetch: Transfer | None = None
+    extractor: Extractor,
+    manifest: DataFrame,
+    watch: Watch,
+    run_id: str,
+    fetch: Transfer | None = None,
+    limit: int | None = None,
 ) -> tuple[CollectReport, RunReport]:
-    """Run the collector and then the extractor on one store.
+    """Run the collector and then the extractor on one store, the latter on at most `limit` files.
 
     If some uploads fail, those that arrived are still extracted before the failure is raised.
     """
     try:
         collected = collect(extractor.store, manifest, watch, run_id, fetch)
     except FetchFailed:
-        extractor.run(run_id)
+        extractor.run(run_id, limit)
         raise
-    return collected, extractor.run(run_id)
+    return collected, extractor.run(run_id, limit)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.functions.dates import advance_days
-from farewatch.operators.skew import join_groups
+from farewatch.operators.skew import Lookup
 from farewatch.plans.market.offers import usable_offers
 from farewatch.schemas import TRIP
 from farewatch.sources.journal import Journal
@@ -48,8 +48,8 @@ def predict_fares(offers: DataFrame, holdout_from: date) -> DataFrame:
     level = (F.rint(F.log("price") / _PRICE_STEP) * _PRICE_STEP).alias("level")
     histogram = materialize(described.where(is_training).groupBy(*categories, level).count(), "fare-histogram")
     medians = histogram.rollup("route").agg(F.percentile("level", 0.5, F.col("count")).alias("median"))
-    medians = materialize(medians, "route-medians")
-    overall = medians.where(F.col("route").isNull()).first()
+    medians = Lookup(medians, ["route"])
+    overall = medians.table.where(F.col("route").isNull()).first()
     if overall is None:
         log.warning("No offer was searched before %s, so every prediction is a placeholder of 1", holdout_from)
         placeholders = dict.fromkeys(["predicted_price", "baseline_price"], F.lit(1.0))
@@ -57,11 +57,11 @@ def predict_fares(offers: DataFrame, holdout_from: date) -> DataFrame:
 
     # Clipping keeps misread prices, which are a hundred times off, from pulling the fit.
     markup = F.sum(_clipped(F.col("level") - F.col("median")) * F.col("count")) / F.sum("count")
-    cells = join_groups(histogram, medians, ["route"]).groupBy(*categories)
+    cells = medians.join(histogram).groupBy(*categories)
     model = _fit_markups(cells.agg(markup.alias("label"), F.sum("count").alias("n")), categories)
 
     later = described.where(~is_training).select("row_id", "price", *categories)
-    scored = model.transform(join_groups(later, medians, ["route"], "left"))
+    scored = model.transform(medians.join(later, "left"))
     baseline = F.exp(F.coalesce("median", F.lit(overall["median"])))
     predicted = baseline * F.exp(_clipped(F.col("prediction")))
     return scored.select("row_id", "price", predicted.alias("predicted_price"), baseline.alias("baseline_price"))
@@ -100,7 +100,7 @@ def predict_drops(offers: DataFrame, holdout_from: date) -> DataFrame:
         **{f"lead_{band}": F.col("lead") >= band for band in range(2, 7)},
     }
     assembler = VectorAssembler(inputCols=["above_previous", "above_earlier", *features], outputCol="features")
-    described = assembler.transform(join_groups(days, usual, ["route"], "left").withColumns(features))
+    described = assembler.transform(Lookup(usual, ["route"]).join(days, "left").withColumns(features))
 
     scored = described.where(F.col("search_date") >= cutoff)
     probability = baseline = F.lit(0.5 if share is None else share)

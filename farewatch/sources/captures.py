@@ -98,7 +98,15 @@ class CaptureTable:
         return self.captures.select(*LISTING.names)
 
     def load(self, files: DataFrame) -> DataFrame:
-        return self.captures.join(files.select("path"), "path")
+        """Pending files are mostly recent, and those of a limited run are neighbours by path.
+
+        So their bounds go to the scan, which spares the pages of most other captures the join.
+        """
+        micros = F.unix_micros("modified_at")
+        first, last, *times = files.agg(F.min("path"), F.max("path"), F.min(micros), F.max(micros)).first()
+        oldest, newest = (F.timestamp_micros(F.lit(time).cast("bigint")) for time in times)
+        near = self.captures.where(F.col("path").between(first, last) & F.col("modified_at").between(oldest, newest))
+        return near.join(files, "path", "left_semi")
 
 
 @dataclass(frozen=True)

@@ -43,6 +43,13 @@ class Entry(NamedTuple):
     modified_at: int | None = None
 
 
+def open_uri(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and the path of a location that Hadoop has qualified."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder on a shared file system. Its paths start with its own name, as in 'inbox/GRUREC_1.pdf'."""
@@ -54,17 +61,17 @@ class Folder:
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "Folder":
         """The folder at a mounted path or at an HDFS, S3, GCS or Azure URI."""
-        uri = Location(spark, location).qualified()
-        if uri.startswith("file:"):
-            file_system, path = fs.LocalFileSystem(), uri.removeprefix("file:")
-        else:
-            file_system, path = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
+        file_system, path = open_uri(Location(spark, location).qualified())
         parent, slash, name = path.rstrip("/").rpartition("/")
         return cls(file_system, parent + slash, name)
 
+    def peek(self, path: str) -> pa.NativeFile:
+        """Open a file of which only a small part will be read."""
+        return self.file_system.open_input_file(self._resolve(path))
+
     def open(self, path: str) -> pa.NativeFile:
         """Open a file for random access. One that fits a task is fetched in a single request."""
-        stream = self.file_system.open_input_file(self._resolve(path))
+        stream = self.peek(path)
         if stream.size() > BYTES_PER_TASK:
             return stream
         with stream:

@@ -9,7 +9,9 @@ import io
 from collections.abc import Collection, Iterator
 from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType, DecimalType, DoubleType, LongType, StringType
@@ -37,13 +39,25 @@ class Piece:
 class ParquetPiece(Piece):
     """A share of the row groups in proportion to the range."""
 
+    def footer(self) -> tuple[pa.Schema, int]:
+        """The columns and the number of rows that the file claims, without a look at its pages."""
+        file, groups = self._open()
+        return file.schema_arrow, sum(file.metadata.row_group(group).num_rows for group in groups)
+
     def batches(self, headers: Collection[str] | None = None) -> Iterator[pa.RecordBatch]:
         """The rows, optionally only under some headers."""
+        file, groups = self._open()
+        schema = file.schema_arrow
+        columns = None if headers is None else [name for name in schema.names if name in headers]
+        yield pa.record_batch([pa.nulls(0, data_type) for data_type in schema.types], schema)
+        for batch in file.iter_batches(ROWS_PER_BATCH, groups, columns, use_threads=False):
+            batch.validate(full=True)
+            yield batch
+
+    def _open(self) -> tuple[pq.ParquetFile, list[int]]:
         file, size = pq.ParquetFile(self._stream), self._stream.size()
         first, last = (file.num_row_groups * min(offset, size) // size for offset in (self._start, self._end))
-        columns = None if headers is None else [name for name in file.schema_arrow.names if name in headers]
-        yield pa.RecordBatch.from_pylist([], file.schema_arrow)
-        yield from file.iter_batches(ROWS_PER_BATCH, list(range(first, last)), columns, use_threads=False)
+        return file, list(range(first, last))
 
 
 class CsvPiece(Piece):
@@ -75,8 +89,7 @@ class CsvPiece(Piece):
         while chunk := list(islice(records, ROWS_PER_BATCH)):
             if max(map(len, chunk)) > len(names):
                 raise ValueError("a record has more cells than the header")
-            columns = zip(names, zip(*(record + [""] * (len(names) - len(record)) for record in chunk)))
-            yield pa.record_batch({name: _cells(cells) for name, cells in columns})
+            yield pa.record_batch(_columns(chunk, len(names)), names)
         self.stopped_at = file.tell()
 
 
@@ -107,8 +120,14 @@ def convert(values: pa.Array, target: pa.DataType) -> pa.Array:
     return values.cast(target, safe=False)
 
 
-def _cells(cells: tuple[str, ...]) -> pa.Array:
-    return pa.array([cell.replace(_LONE_CR, "\r") or None for cell in cells], pa.string())
+def _columns(records: list[list[str]], width: int) -> list[pa.Array]:
+    try:
+        rows = pa.array(records, pa.list_(pa.string()))
+    except UnicodeEncodeError:
+        return _columns([[cell.replace(_LONE_CR, "\r") for cell in record] for record in records], width)
+    cells = pc.list_flatten(pc.list_slice(rows, 0, width, return_fixed_size_list=True))
+    cells = pc.if_else(pc.equal(cells, ""), None, cells)
+    return [cells.take(np.arange(place, len(cells), width)) for place in range(width)]
 
 
 def _distinct(names: list[str]) -> list[str]:

@@ -12,6 +12,7 @@ them expire, so a reader that is under way is not disturbed. One job at a time m
 """
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -22,8 +23,9 @@ from farewatch.sources.location import Location
 from farewatch.sources.tables import read_folders
 from farewatch.sources.workspace import write_and_read
 
+COMMITS = "_commits"
 # Files beside a part: one that names where an adopted part lies, and one that ends all earlier parts.
-_LINK, _OVERWRITE = ".link", ".overwrite"
+LINK, OVERWRITE = ".link", ".overwrite"
 
 
 class ConcurrentWrite(RuntimeError):
@@ -49,6 +51,11 @@ class Commit:
         return f"{self.number:06d}_{self.label}_{self.attempt}"
 
 
+def commits_among(names: Iterable[str]) -> list[Commit]:
+    """The commits that these marker files stand for, oldest first."""
+    return sorted(filter(None, map(Commit.named, names)))
+
+
 class Journal:
     """The committed tables under one root folder, which need not exist yet."""
 
@@ -58,8 +65,7 @@ class Journal:
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
-        markers = Location(self.spark, f"{self.root}/_commits").names()
-        return sorted(filter(None, map(Commit.named, markers)))
+        return commits_among(Location(self.spark, f"{self.root}/{COMMITS}").names())
 
     def has(self, label: str) -> bool:
         """Whether work under this label was committed."""
@@ -76,12 +82,12 @@ class Journal:
         folder = f"{self.root}/{table}"
         commits, names, found = self.commits(), set(Location(self.spark, folder).names()), {}
         for commit in commits:
-            if commit.name + _OVERWRITE in names:
+            if commit.name + OVERWRITE in names:
                 found.clear()
             if commit.name in names:
                 found[commit] = f"{folder}/{commit.name}"
-            elif commit.name + _LINK in names:
-                found[commit] = Location(self.spark, f"{folder}/{commit.name}{_LINK}").read()
+            elif commit.name + LINK in names:
+                found[commit] = Location(self.spark, f"{folder}/{commit.name}{LINK}").read()
         return found
 
     def read(self, table: str, schema: StructType) -> DataFrame:
@@ -121,19 +127,19 @@ class Draft:
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Let the rows replace all that a table held, and return them as stored."""
-        Location(self.journal.spark, self.location(table) + _OVERWRITE).create()
+        Location(self.journal.spark, self.location(table) + OVERWRITE).create()
         return self.append(table, rows)
 
     def link(self, table: str, location: str) -> None:
         """Let an existing Parquet table be this commit's part of `table`, without copying it."""
         spark = self.journal.spark
-        Location(spark, self.location(table) + _LINK).create(Location(spark, location).qualified())
+        Location(spark, self.location(table) + LINK).create(Location(spark, location).qualified())
 
     def commit(self) -> None:
         """Make everything written so far visible, all at once."""
         if len(self.journal.commits()) >= self.entry.number:
             raise ConcurrentWrite(f"{self.journal.root} changed while {self.entry.label} was being written")
-        Location(self.journal.spark, f"{self.journal.root}/_commits/{self.entry.name}").create()
+        Location(self.journal.spark, f"{self.journal.root}/{COMMITS}/{self.entry.name}").create()
 
     def __enter__(self) -> "Draft":
         return self

@@ -2,14 +2,18 @@
 
 Spark's readers need one schema and one delimiter up front and keep what they read of a file before
 it broke. So the files are visited twice by the executors: once to learn which are sound and what
-they hold, then to read the sound ones. Large files are split over tasks in both passes.
+they hold, then to read the sound ones. Large files are split over tasks in both passes. A job that
+can start again may limit the first pass to the Parquet footers, and so read every byte only once.
 Only the list of distinct columns is gathered, because it becomes the schema.
 """
 
 import json
 import logging
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import cached_property
+from itertools import zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,7 @@ from farewatch.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 MAX_COLUMNS = 10_000
+_BYTES_PER_BATCH = 2**22
 
 # A file that is gone or forbidden is reported as unreadable. Other I/O errors fail the task, which Spark retries.
 _UNAVAILABLE = (FileNotFoundError, PermissionError)
@@ -52,16 +57,20 @@ class TabularFiles:
     """The listed files of a folder, given as (path, size_bytes, kind) where kind is 'parquet' or 'csv'.
 
     `pieces` has one row per byte range of a file, with its `n_rows` and `columns` and the file's `error`.
+
+    With `footers_only`, a Parquet file with a sound footer passes for readable and its nulls are not counted.
+    Whatever is then made of `rows` holds only if `met_damage` is false afterwards.
     """
 
-    def __init__(self, folder: Folder, files: DataFrame, piece_bytes: int = BYTES_PER_TASK):
+    def __init__(self, folder: Folder, files: DataFrame, piece_bytes: int = BYTES_PER_TASK, footers_only: bool = False):
         self.folder = folder
+        self._damage = files.sparkSession.sparkContext.accumulator(0) if footers_only else None
         self._tasks, largest = workload(files)
         starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes"), F.lit(piece_bytes))).alias("start")
         following = F.col("start") + piece_bytes
         end = F.when(following <= F.col("size_bytes"), following).otherwise(FILE_END)
         ranges = files.select("*", starts).withColumn("end", end)
-        self.pieces = materialize(_inspect(ranges.repartition(self._tasks), folder), "inspection")
+        self.pieces = materialize(_inspect(ranges.repartition(self._tasks), folder, footers_only), "inspection")
         if largest >= piece_bytes:
             self.pieces = self._reconciled(self.pieces)
 
@@ -79,6 +88,10 @@ class TabularFiles:
         """(path, error) of the files that cannot be read."""
         return self.pieces.where(F.col("error").isNotNull() & (F.col("start") == 0)).select("path", "error")
 
+    def met_damage(self) -> bool:
+        """Whether reading the rows has come upon damaged pages behind a sound footer."""
+        return bool(self._damage and self._damage.value)
+
     @cached_property
     def columns(self) -> dict[str, list[Variant]]:
         """The stored forms of each header in the readable files, in order of first appearance."""
@@ -112,24 +125,23 @@ class TabularFiles:
         wanted = {header: forms for header, forms in self.columns.items() if headers is None or header in headers}
         names = {(header, form.kind, form.data_type): form.column for header in wanted for form in wanted[header]}
         result = table(_ORIGIN, **{name: data_type for (_, _, data_type), name in names.items()})
-        schema, folder, needed = to_arrow_schema(result), self.folder, set(wanted)
+        schema, folder, needed, damage = to_arrow_schema(result), self.folder, set(wanted), self._damage
 
-        def widen(batch: pa.RecordBatch, piece: dict, start: int) -> pa.RecordBatch:
-            size = len(batch)
-            values = {names.get((field.name, *classify(field.type))): batch[i] for i, field in enumerate(batch.schema)}
-            values["_path"] = pa.repeat(piece["path"], size)
-            values["_piece"] = pa.repeat(piece["end"], size)
-            values["_row"] = pa.array(np.arange(start, start + size))
-            arrays = [convert(values[f.name], f.type) if f.name in values else pa.nulls(size, f.type) for f in schema]
-            return pa.record_batch(arrays, schema)
-
-        def read_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for piece in (piece for batch in batches for piece in batch.to_pylist()):
-                with folder.open(piece["path"]) as stream:
-                    start = 0
+        def read(piece: dict) -> Iterator[_Chunk]:
+            with folder.open(piece["path"]) as stream:
+                start = 0
+                try:
                     for batch in filter(len, _reader(stream, piece).batches(needed)):
-                        yield widen(batch, piece, start)
+                        yield _Chunk(piece["path"], piece["end"], start, batch)
                         start += len(batch)
+                except (OSError, ValueError, NotImplementedError):
+                    if damage is None:
+                        raise
+                    damage.add(1)
+
+        def read_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            chunks = (chunk for batch in batches for piece in batch.to_pylist() for chunk in read(piece))
+            return (_widened(alike, names, schema) for alike in _by_schema(chunks))
 
         filled = self.pieces.where(F.col("error").isNull() & (F.col("n_rows") > 0))
         return filled.select(*_PIECE.names).repartition(self._tasks).mapInArrow(read_task, result)
@@ -147,18 +159,58 @@ class TabularFiles:
             pieces = materialize(settled.union(_inspect(moved, self.folder)), "inspection")
 
 
-def _inspect(pieces: DataFrame, folder: Folder | None) -> DataFrame:
+class _Chunk(NamedTuple):
+    """Consecutive rows of one piece of a file."""
+
+    path: str
+    piece: int
+    first_row: int
+    batch: pa.RecordBatch
+
+
+def _by_schema(chunks: Iterator[_Chunk]) -> Iterator[list[_Chunk]]:
+    """Gather the chunks of small files that have the same columns, so that they are converted and sent together."""
+    waiting, n_bytes = defaultdict(list), 0
+    for chunk in chunks:
+        waiting[chunk.batch.schema.remove_metadata().serialize().to_pybytes()].append(chunk)
+        n_bytes += chunk.batch.get_total_buffer_size() + len(chunk.path) * len(chunk.batch)
+        if n_bytes >= _BYTES_PER_BATCH:
+            yield from waiting.values()
+            waiting, n_bytes = defaultdict(list), 0
+    yield from waiting.values()
+
+
+def _widened(chunks: list[_Chunk], names: Mapping[tuple, str], schema: pa.Schema) -> pa.RecordBatch:
+    """Alike chunks as one batch of `schema`, given the column that each (header, kind, type) goes to."""
+    paths, pieces, firsts, batches = zip(*chunks)
+    owner = np.repeat(np.arange(len(chunks)), list(map(len, batches)))
+    values = {
+        "_path": pa.array(paths).take(owner),
+        "_piece": pa.array(pieces).take(owner),
+        "_row": pa.array(np.concatenate([first + np.arange(len(batch)) for first, batch in zip(firsts, batches)])),
+    }
+    for place, field in enumerate(batches[0].schema):
+        values[names.get((field.name, *classify(field.type)))] = pa.concat_arrays(batch[place] for batch in batches)
+    arrays = [convert(values[f.name], f.type) if f.name in values else pa.nulls(len(owner), f.type) for f in schema]
+    return pa.record_batch(arrays, schema)
+
+
+def _inspect(pieces: DataFrame, folder: Folder | None, footers_only: bool = False) -> DataFrame:
     schema = to_arrow_schema(_INSPECTED)
 
     def attempt(piece: dict) -> dict:
+        skim = footers_only and piece["kind"] == "parquet"
         try:
-            stream = folder.open(piece["path"]) if folder else pa.BufferReader(piece["content"])
+            if folder is None:
+                stream = pa.BufferReader(piece["content"])
+            else:
+                stream = folder.peek(piece["path"]) if skim else folder.open(piece["path"])
         except _UNAVAILABLE as error:
             return {"error": describe(error)}
         reader = _reader(stream, piece)
         try:
             with stream:
-                found = _summary(reader.batches())
+                found = _summary(*reader.footer()) if skim else _counted(reader.batches())
         except MemoryError:
             raise
         except Exception as error:
@@ -181,16 +233,19 @@ def _reader(stream: pa.NativeFile, piece: dict) -> ParquetPiece | CsvPiece:
     return (CsvPiece if piece["kind"] == "csv" else ParquetPiece)(stream, piece["start"], piece["end"])
 
 
-def _summary(batches: Iterator[pa.RecordBatch]) -> dict:
+def _counted(batches: Iterator[pa.RecordBatch]) -> dict:
     schema = next(batches).schema
     n_rows, n_nulls = 0, [0] * len(schema)
     for batch in batches:
-        batch.validate(full=True)
         n_rows += len(batch)
         n_nulls = [so_far + values.null_count for so_far, values in zip(n_nulls, batch.columns)]
+    return _summary(schema, n_rows, n_nulls)
+
+
+def _summary(schema: pa.Schema, n_rows: int, n_nulls: Sequence[int] = ()) -> dict:
     columns = [
         {"name": name, "kind": kind, "data_type": data_type.json(), "n_nulls": nulls}
-        for name, (kind, data_type), nulls in zip(schema.names, map(classify, schema.types), n_nulls)
+        for name, (kind, data_type), nulls in zip_longest(schema.names, map(classify, schema.types), n_nulls)
     ]
     return {"n_rows": n_rows, "columns": columns}
 

@@ -12,6 +12,7 @@ from farewatch.schemas import LONG, table
 from farewatch.sources.journal import Draft, Journal
 from farewatch.sources.location import Location
 from farewatch.sources.tables import read_folders
+from farewatch.sources.workspace import scratch_space
 
 
 class KeyedTable:
@@ -68,7 +69,7 @@ class MonthlyTable:
         """Replace the months that `rows` fall in by `resolve(their stored rows, rows)`."""
         rows = conform(rows, self.schema)
         touched = {month for (month,) in rows.select(self._month).distinct().collect()}
-        with self.journal.begin(label) as draft:
+        with scratch_space(self.journal.spark), self.journal.begin(label) as draft:
             locations = [location for month, location in self._locations().items() if month in touched]
             stored = read_folders(self.journal.spark, locations, self.schema)
             merged = resolve(stored, rows).withColumn("month", self._month)

@@ -1,10 +1,18 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farewatch.sources.location import Location
+
+# The folders that `materialize` has made inside the innermost `scratch_space` block.
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may do without the setting."""
@@ -33,6 +41,27 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and continue from a written table.
 
     That cuts the lineage, pins the result of sampling or of listing a live folder, and gives the
-    optimizer the true size when it chooses how to join.
+    optimizer the true size when it chooses how to join. Inside a `scratch_space` block, the table
+    lasts until the block ends.
+    """
+    folder = work_folder(rows.sparkSession, purpose)
+    stored = write_and_read(rows, folder)
+    _scratch_folders.get([]).append(folder)
+    return stored
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Give back the tables that the block materializes, so that a job which runs for months does not fill the disk.
+
+    Only the new folders that `materialize` made inside the block are removed. Whatever is needed afterwards
+    must have been written elsewhere.
     """
-    return write_and_read(rows, work_folder(rows.sparkSession, purpose))
+    folders: list[str] = []
+    token = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for made in (Location(spark, folder) for folder in folders):
+            made.file_system.delete(made.path, True)

@@ -8,6 +8,7 @@ from farewatch.plans.market.offers import usable_offers
 from farewatch.schemas import DATE, DOUBLE, FLIGHT_LISTING, LONG, TEXT, TRIP, table
 from farewatch.sources.journal import Draft, Journal
 from farewatch.sources.upserts import KeyedTable
+from farewatch.sources.workspace import materialize
 from farewatch.streaming.runner import Schedule, start_stream
 
 _TRIP = table(route=TEXT, flight_date=DATE)
@@ -69,7 +70,7 @@ class FareDropAlerts:
 
     def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
         cheapest = batch.groupBy(*TRIP, "run_id").agg(F.min(F.struct("price", "row_id", "seller")).alias("best"))
-        best = draft.overwrite("run_lows", cheapest.select(*TRIP, "run_id", "best.price", "best.seller"))
+        best = materialize(cheapest.select(*TRIP, "run_id", "best.price", "best.seller"), "run-lows")
         # A stored low has no run, so it sorts ahead of the batch's runs.
         timeline = best.unionByName(self._lows.read(only=best.select(*TRIP)), allowMissingColumns=True)
         earlier = Window.partitionBy(*TRIP).orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)

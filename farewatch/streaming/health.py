@@ -13,6 +13,7 @@ from farewatch.schemas import INSTANT, LONG, TEXT, table
 from farewatch.session import concurrently
 from farewatch.sources.journal import Draft, Journal
 from farewatch.sources.upserts import KeyedTable
+from farewatch.sources.workspace import materialize
 from farewatch.streaming.runner import Schedule, start_stream
 
 
@@ -89,7 +90,7 @@ class RobotCheckEpisodes:
 class ErrorFlags:
     """Per file name and error code: its errors, their last run, and whether the file has offers.
 
-    Offers and errors may arrive in either order and any time apart. Both streams are counted per key before
+    Offers and errors may arrive in either order and any time apart. Both streams are reduced per key before
     they meet, so a name that every run reuses costs one row per batch rather than a row per pair.
     """
 
@@ -102,24 +103,20 @@ class ErrorFlags:
 
     def start(self, errors: DataFrame, offers: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
         """Start or resume flagging."""
-        named_offers = offers.where(F.col("file_name").isNotNull()).select("file_name", _side(is_offer=True))
-        tallies = (
-            errors.select(*self.KEY, "run_id", _side(is_offer=False))
-            .unionByName(named_offers, allowMissingColumns=True)
-            .groupBy(*self.KEY, "is_offer")
-            .agg(F.count_if(~F.col("is_offer")).alias("n_errors"), F.max("run_id").alias("last_run"))
-        )
-        return start_stream(tallies, self._flags.journal, self._write_batch, schedule, "update")
+        tallies = errors.groupBy(*self.KEY).agg(F.count("*").alias("n_errors"), F.max("run_id").alias("last_run"))
+        names = offers.where(F.col("file_name").isNotNull()).select("file_name")
+        news = tallies.unionByName(names, allowMissingColumns=True)
+        return start_stream(news, self._flags.journal, self._write_batch, schedule, "update")
 
     def read(self) -> DataFrame:
         """The current flags."""
         return self._flags.read()
 
     def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
-        changed = draft.overwrite("tallies", batch)
-        new_names, recounted = changed.where("is_offer").select("file_name"), changed.where(~F.col("is_offer"))
+        news, is_offer = materialize(batch.distinct(), "flag-news"), F.col("n_errors").isNull()
+        new_names, recounted = news.where(is_offer).select("file_name"), news.where(~is_offer)
         turned = self._flags.read(only=new_names).where(F.col("in_both") == NO)
-        rows = keep_last(recounted.drop("is_offer").unionByName(turned.drop("in_both")), self.KEY, ["n_errors"])
+        rows = keep_last(recounted.unionByName(turned.drop("in_both")), self.KEY, ["n_errors"])
         offered = self._offered.read(only=recounted.select("file_name")).union(new_names).distinct()
         flags = rows.join(offered.withColumn("in_both", F.lit(YES)), "file_name", "left").fillna(NO, ["in_both"])
         upserts = [lambda: self._flags.upsert(flags, draft), lambda: self._offered.upsert(new_names, draft)]
@@ -128,7 +125,3 @@ class ErrorFlags:
 
 def _lowered_page() -> Column:
     return F.lower(first_page(F.col("pages")))
-
-
-def _side(is_offer: bool) -> Column:
-    return F.lit(is_offer).alias("is_offer")

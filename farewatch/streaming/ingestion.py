@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farewatch.functions.dates import run_label
 from farewatch.plans.collect.uploads import Watch, unseen_uploads
-from farewatch.plans.extract.findings import accepted_offers, examine, logged_errors
-from farewatch.plans.ingest.extractor import Extractor
+from farewatch.plans.ingest.extractor import Extractor, extract_into
 from farewatch.plans.ingest.publishing import Outputs, publish_run
 from farewatch.plans.store import Store
 from farewatch.rules import DEFAULT_RULES, Rules
-from farewatch.session import concurrently
 from farewatch.sources.journal import Draft
+from farewatch.sources.workspace import materialize
 from farewatch.streaming.runner import Schedule, for_each_batch, start_stream
 
 
@@ -30,20 +28,10 @@ def start_extractor(
     """
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
-        run_id = run_label()
-        findings = examine(batch.select("path", "file_name", "pages"), rules).persist()
-        try:
-            offers, errors = concurrently(
-                store.spark,
-                [
-                    lambda: store.append_offers(draft, run_id, accepted_offers(findings, ["path"])),
-                    lambda: store.append_errors(draft, run_id, logged_errors(findings)),
-                ],
-            )
-        finally:
-            findings.unpersist()
+        run_id = schedule.run_label()
+        rows = extract_into(store, draft, run_id, batch, rules, lineage=["path"])
         if outputs:
-            publish_run(store, run_id, offers, errors, outputs)
+            publish_run(store, run_id, rows.offers, rows.errors, outputs)
 
     return start_stream(captures, store.master, write_batch, schedule)
 
@@ -56,7 +44,7 @@ def start_inbox_watch(arrivals: DataFrame, extractor: Extractor, schedule: Sched
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        extractor.run(run_label(), among=batch)
+        extractor.run(schedule.run_label(), among=materialize(batch, "arrivals"))
 
     return for_each_batch(arrivals, f"{extractor.store.master.root}/_inbox_progress", on_batch, schedule)
 
@@ -65,10 +53,12 @@ def start_collector(listing: DataFrame, store: Store, watch: Watch, schedule: Sc
     """Put each new upload on the fetch queue once, however often and however late it is listed.
 
     The queue is the store's id ledger, so the stream and batch runs of the collector share one memory.
+    The ledger is narrowed to a batch's ids first, so that a small batch does not have all of it shuffled.
     """
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
-        store.record_uploads(draft, run_label(), unseen_uploads(batch, store.id_ledger(), watch))
+        known = store.id_ledger().join(batch, "file_id", "left_semi")
+        store.record_uploads(draft, schedule.run_label(), unseen_uploads(batch, known, watch))
 
     return start_stream(listing.where(watch.matches()), store.uploads, write_batch, schedule)
 

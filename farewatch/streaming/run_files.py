@@ -11,6 +11,7 @@ from farewatch.sources.folders import Folder, list_files
 from farewatch.sources.journal import Draft, Journal
 from farewatch.sources.tabular import TabularFiles
 from farewatch.sources.upserts import KeyedTable
+from farewatch.sources.workspace import materialize
 from farewatch.streaming.runner import Schedule, start_stream
 from farewatch.streaming.sources import watch_files
 
@@ -44,6 +45,6 @@ class MergedRunFiles:
         return unreadable.union(empty.select("path", F.lit("empty file")))
 
     def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
-        files = TabularFiles(self._folder, draft.overwrite("arrivals", batch))
+        files = TabularFiles(self._folder, materialize(batch, "arrivals"))
         self._offers.upsert(read_as(files, self.SCHEMA, OFFER_KEY), draft)
         draft.append("skipped", files.skipped())

@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from farewatch.functions.dates import run_label
+from farewatch.rules import LOCAL_ZONE
 from farewatch.session import temporary_settings
 from farewatch.sources.journal import Draft, Journal
+from farewatch.sources.workspace import scratch_space
 
 # Used unless the session says otherwise. State never expires here, so it belongs on disk rather than the heap.
 STATE_SETTINGS = {
@@ -29,6 +32,11 @@ class Schedule:
     once: bool = True
     interval_seconds: int = 600
     state_partitions: int | None = None
+    zone: str = LOCAL_ZONE
+
+    def run_label(self) -> str:
+        """The label of a run that starts now."""
+        return run_label(zone=self.zone)
 
 
 def start_stream(
@@ -68,6 +76,11 @@ def for_each_batch(
     if schedule.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(schedule.state_partitions)
     trigger = {"availableNow": True} if schedule.once else {"processingTime": f"{schedule.interval_seconds} seconds"}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(spark):
+            on_batch(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch).trigger(**trigger)
     with temporary_settings(spark, settings):
         return writer.start(checkpointLocation=progress)

@@ -11,9 +11,6 @@ from farewatch.sources.location import Location
 
 _BINARY_FILES = table(path=TEXT, modificationTime=INSTANT, length=LONG, content=BinaryType())
 
-# Hadoop's checksummed view of mounted folders cannot open a name with ':', which older run files have.
-_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 
 def watch_table(spark: SparkSession, location: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The rows of the Parquet files that arrive at any depth of a folder, at most `max_files` per batch."""
@@ -27,8 +24,7 @@ def watch_files(
 
     Spark's file source passes over empty files and names that start with '_' or '.'.
     """
-    reader = _reader(spark, _BINARY_FILES, recursive, max_files).options(**_WITHOUT_CHECKSUMS)
-    files = reader.load(location, "binaryFile")
+    files = _reader(spark, _BINARY_FILES, recursive, max_files).load(location, "binaryFile")
     parent = Location(spark, location).qualified().rpartition("/")[0]
     return files.select(
         F.substr("path", F.lit(len(parent) + 2)).alias("path"),

@@ -3,7 +3,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from farewatch.operators.skew import HOT_ROWS_SETTING
+from farewatch.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
 from farewatch.session import build_session, temporary_settings
 from tests.odd_tables import write_odd_tables
 
@@ -28,6 +28,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: hot keys, shuffled joins and several partitions."""
     settings = {
         HOT_ROWS_SETTING: "20",
+        BROADCAST_BYTES_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -9,7 +9,8 @@ from farewatch.cli import main, ready_made_queries
 from farewatch.plans.store import Store
 from farewatch.schemas import REMOTE_TREE, UPLOAD_MANIFEST
 from farewatch.sources.journal import Journal
-from tests.prints import arrow_table, parquet_bytes, search_page, upload, write_files
+from farewatch.streaming.health import ErrorFlags
+from tests.prints import ROBOT_CHECK, arrow_table, parquet_bytes, search_page, upload, write_files
 from tests.support import assert_rows, sample_tables
 
 
@@ -80,6 +81,15 @@ def test_mirror_and_watch(spark, tmp_path):
     assert_rows(Store(spark, store).offers().select("file_name", "seller"), [("GRUREC_1.PDF", "GOL")])
 
 
+def test_live_views_follow_a_store(spark, tmp_path, run):
+    write_files(tmp_path / "inbox", {"A_1.pdf": search_page("Gol R$ 1", ROBOT_CHECK), "A_2.pdf": ROBOT_CHECK})
+    flags = ErrorFlags(Journal(spark, tmp_path / "flags"))
+    for expected in ([("A_1.PDF", "SIM")], [("A_1.PDF", "SIM"), ("A_2.PDF", "NÃO")]):
+        assert run("extract ~/store --inbox ~/inbox --format text --limit 1 --no-report --no-consolidated") == 0
+        assert run("live error-flags ~/store --out ~/flags --once") == 0
+        assert_rows(flags.read().select("file_name", "in_both"), expected)
+
+
 def test_ready_made_queries_run_by_name(spark, tmp_path):
     assert {"ranked_offers", "fare_model"} <= ready_made_queries().keys() and "read_table" not in ready_made_queries()
     assert main(["query", "top_category_counts", sample_tables("sf0.001"), "--out", str(tmp_path / "out")], spark) == 0

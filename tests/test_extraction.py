@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import date
 
-from farewatch.plans.extract import failure_pages
+from farewatch.plans.extract import failure_pages, trials
 from farewatch.plans.extract.findings import capture_errors, capture_outcomes, examine, ranked_offers, rejected_offers
 from farewatch.rules import BLOCKED_PAGES, DEFAULT_RULES, PageRule, Rules
 from farewatch.schemas import CAPTURES, DATE, table
@@ -104,3 +104,16 @@ def test_unknown_failure_pages_are_grouped_and_their_rules_catch_exactly_them(sp
     extended = replace(DEFAULT_RULES, blocked_pages=BLOCKED_PAGES + tuple(PageRule(*row[:2]) for row in proposals))
     caught = capture_errors(table, extended).where("error_code <> 'ERRO ANTIBOT'").select("path", "error_code")
     assert_rows(caught, [(f"inbox/{name}", group) for name, group in groups.items() if "new" in name])
+
+
+def test_a_trial_shows_the_offers_that_a_new_seller_finds_and_those_that_it_takes(spark):
+    pages = [
+        search_page("Gol R$ 9", "Nova Loja R$ 5", "Rara R$ 7", "1 x R$ 1"),
+        search_page("Gol R$ 9", "Nova Loja R$ 10", "1 x R$ 1"),
+        search_page("Kayak", "parceira da Nova Loja", "R$ 3"),
+    ]
+    captures = frame(spark, [*(capture("A.pdf", page) for page in pages), capture("unreadable.pdf")], CAPTURES)
+    proposed = trials.with_likely_sellers(captures, DEFAULT_RULES, n=1)
+    assert set(proposed.sellers) - set(DEFAULT_RULES.sellers) == {"novaloja"}
+    expected = [("GOL", 2, 2, 0, 0, 2, 1), ("KAYAK", 1, 0, 0, 1, 1, 0), ("NOVALOJA", 0, 3, 3, 0, 0, 2)]
+    assert_rows(trials.rule_change_impact(captures, DEFAULT_RULES, proposed), expected)

@@ -15,6 +15,7 @@ from farewatch.plans.datasets.queries import schema_drift_report
 from farewatch.schemas import DATE, DOUBLE, LONG, RAW_FILES, TEXT, table
 from farewatch.sources.folders import Folder, list_files
 from farewatch.sources.headers import from_headers
+from farewatch.sources.journal import Journal
 from farewatch.sources.tabular import TabularFiles, input_order
 from tests.prints import NOON, arrow_table, files_under, parquet_bytes, write_files
 from tests.support import assert_rows, rows_of
@@ -119,6 +120,19 @@ def test_large_files_are_read_in_pieces_but_skipped_whole(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("damaged", [False, True])
+def test_a_merge_is_repeated_only_if_pages_are_damaged_behind_a_sound_footer(spark, tmp_path, damaged):
+    bad = broken_in_last_row_group() if damaged else b"not Parquet"
+    folder = write_files(tmp_path / "data", {"good.parquet": parquet_bytes({"id": [77]}), "bad.parquet": bad})
+    journal = Journal(spark, tmp_path / "out")
+
+    merged = merge(spark, folder, out=journal.root)
+
+    assert_rows(spark.read.parquet(journal.latest("merged")), [(77,)])
+    assert_rows(merged.files.select("status", "n_rows"), [("ok", 1), ("unreadable", None)])
+    assert (len(journal.commits()), len(journal.obsolete())) == (1, damaged)
+
+
 def test_uncommon_types_pass_through_and_conflicts_become_text(spark, tmp_path):
     first = {
         "nanos": pa.array([datetime(2025, 9, 1)], pa.timestamp("ns")),

@@ -18,10 +18,18 @@ from farewatch.operators.conform import conform, is_complete
 from farewatch.operators.contests import contest_totals
 from farewatch.operators.inference import column_roles, promote_text
 from farewatch.operators.latest import keep_last
-from farewatch.operators.ordering import missing_last, sort_for_writing, with_position, with_rank, with_running_total
+from farewatch.operators.ordering import (
+    first_rows,
+    missing_last,
+    sort_for_writing,
+    with_position,
+    with_rank,
+    with_running_total,
+)
 from farewatch.operators.quantiles import exact_quantiles
-from farewatch.operators.skew import find_hot_keys, join_groups
+from farewatch.operators.skew import BROADCAST_BYTES_SETTING, Lookup, find_hot_keys, join_groups
 from farewatch.schemas import DOUBLE, LONG, TEXT, table
+from farewatch.session import temporary_settings
 from tests.prints import NOON
 from tests.support import assert_rows, rows_of
 
@@ -69,6 +77,16 @@ def test_exact_copies_are_spread_too(spark, as_if_large):
     assert len(set(rows_of(joined.select("count", F.spark_partition_id())))) > 1
 
 
+@pytest.mark.parametrize(("most_bytes", "is_broadcast"), [(10**6, True), (100, False)])
+def test_a_lookup_is_broadcast_only_if_measured_to_be_small(skewed, as_if_large, capsys, most_bytes, is_broadcast):
+    sizes = Counter(key for _, key, _ in ROWS)
+    with temporary_settings(skewed.sparkSession, {BROADCAST_BYTES_SETTING: str(most_bytes)}):
+        joined = Lookup(skewed.groupBy("key").count(), ["key"]).join(skewed)
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+    assert_rows(joined, [(*row, sizes[row[1]]) for row in ROWS])
+
+
 def test_running_totals(skewed, either_size):
     totals, expected = Counter(), []
     for number, key, value in ROWS:
@@ -99,6 +117,11 @@ def test_positions_run_across_partitions(skewed, as_if_large):
     assert with_position(skewed.where("id < 0"), ["id"]).isEmpty()
 
 
+@pytest.mark.parametrize("n", [0, 1, 333, 600, 601])
+def test_the_first_rows_span_partitions(skewed, as_if_large, n):
+    assert_rows(first_rows(skewed, ["value", "id"], n), sorted(ROWS, key=lambda row: (row[2], row[0]))[:n])
+
+
 def test_sorted_files_read_by_name_give_the_order_with_nan_among_the_nulls(skewed, as_if_large, tmp_path):
     odd = F.when(F.col("id") % 7 == 0, float("nan")).when(F.col("id") % 7 > 1, F.col("value"))
     rows = skewed.withColumn("value", odd)

@@ -1,14 +1,18 @@
 """Commits, upserts and the shared work area."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
 import pytest
+from pyspark.sql import DataFrame
 
 from farewatch.schemas import DATE, LONG, TEXT, table
+from farewatch.session import concurrently
 from farewatch.sources.journal import ConcurrentWrite, Journal
 from farewatch.sources.upserts import KeyedTable, MonthlyTable
-from farewatch.sources.workspace import materialize, shared_folder
+from farewatch.sources.workspace import materialize, scratch_space, shared_folder
 from tests.support import assert_rows
 
 IDS = table(id=LONG)
@@ -80,15 +84,28 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, journal):
     months.merge("first", spark.createDataFrame([august, september, (None,)], months.schema), lambda old, new: new)
     months.merge("second", spark.createDataFrame([september], months.schema), lambda old, new: new)
     assert_rows(months.read(), [august, september, (None,)])
-    assert {
-        ("second" in file, "202509" in file) for file in months.read().inputFiles()
-    } == {(True, True), (False, False)}
+    origins = {("second" in file, "202509" in file) for file in months.read().inputFiles()}
+    assert origins == {(True, True), (False, False)}
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
-    assert all(
-        shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3), "x").inputFiles()
-    )
+    files = materialize(spark.range(3), "x").inputFiles()
+    assert all(shared_folder(spark).removeprefix("file:") in file for file in files)
+
+
+def test_scratch_space_gives_back_only_what_was_materialized_inside_it(spark, journal):
+    def exists(rows: DataFrame) -> bool:
+        return Path(unquote(urlparse(rows.inputFiles()[0]).path)).exists()
+
+    earlier = materialize(spark.range(3), "earlier")
+    with pytest.raises(ZeroDivisionError), scratch_space(spark):
+        (threaded,) = concurrently(spark, [lambda: materialize(earlier, "threaded")])
+        with scratch_space(spark), journal.begin("result") as draft:
+            inner = materialize(threaded, "inner")
+            result = draft.append("ids", inner)
+        assert exists(threaded) and not exists(inner)
+        raise ZeroDivisionError
+    assert exists(earlier) and exists(result) and not exists(threaded)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -16,16 +17,17 @@ from farewatch.plans.collect.uploads import Watch
 from farewatch.plans.ingest.extractor import Extractor
 from farewatch.plans.ingest.publishing import Outputs, published_offers
 from farewatch.plans.store import Store
-from farewatch.schemas import CAPTURES, ERROR_HISTORY, OFFER_HISTORY, UPLOAD_MANIFEST
+from farewatch.schemas import CAPTURES, ERROR_HISTORY, OFFER, OFFER_HISTORY, UPLOAD_MANIFEST
 from farewatch.sources.captures import CaptureFolder, text_pages
 from farewatch.sources.journal import Draft, Journal
+from farewatch.streaming.commits import watch_commits
 from farewatch.streaming.fares import FareBoard, FareDropAlerts
 from farewatch.streaming.health import ErrorFlags, HourlyHealth, RobotCheckEpisodes
 from farewatch.streaming.ingestion import fetch_queue, start_collector, start_extractor, start_inbox_watch
 from farewatch.streaming.run_files import MergedRunFiles
 from farewatch.streaming.runner import Schedule
 from farewatch.streaming.sources import watch_prints, watch_table
-from tests.prints import NOON, ROBOT_CHECK, arrow_table, capture, parquet_bytes, search_page, upload, write_files
+from tests.prints import NOON, ROBOT_CHECK, arrow_table, capture, frame, parquet_bytes, search_page, upload, write_files
 from tests.support import assert_rows
 
 FLIGHT = {"route": "GRUREC", "flight_date": date(2025, 10, 1), "airline": "GOL", "time_2": "06:00"}
@@ -189,6 +191,31 @@ def test_an_alert_needs_a_price_below_all_earlier_runs(spark, tmp_path, journal,
     assert_rows(job.read().drop("route", "flight_date"), [("r2", 300.0, "Z", 400.0), ("r7", 299.0, None, 300.0)])
 
 
+def test_a_view_of_a_store_sees_adopted_and_committed_runs_but_no_crashed_one(spark, tmp_path, journal):
+    def run(run_id: str, price: float) -> Draft:
+        draft = store.master.begin(run_id)
+        store.append_offers(draft, run_id, frame(spark, [FLIGHT | {"price": price}], OFFER))
+        return draft
+
+    def alerts() -> DataFrame:
+        job = FareDropAlerts(journal)
+        job.start(watch_commits(store.master, "offers", OFFER_HISTORY)).awaitTermination()
+        return job.read().select("run_id", "price", "previous_low")
+
+    history = arrow_table([FLIGHT | {"row_id": 1, "run_id": "r1", "price": 500.0}], OFFER_HISTORY)
+    pq.write_table(history.drop_columns("seller"), tmp_path / "history.parquet")
+    store = Store(spark, tmp_path / "a store").adopt(offers=str(tmp_path / "history.parquet"))
+    run("r2", 1.0)
+    run("r2", 400.0).commit()
+    under_way = run("r3", 300.0)
+    assert_rows(alerts(), [("r2", 400.0, 500.0)])
+
+    under_way.commit()
+    assert_rows(alerts(), [("r2", 400.0, 500.0), ("r3", 300.0, 400.0)])
+    store.master.begin("without-offers").commit()
+    assert alerts().count() == 2
+
+
 def test_a_late_run_file_never_overrides_one_with_a_greater_path(spark, tmp_path, journal):
     def run_file(**prices: list) -> bytes:
         names = [name for name, values in prices.items() for _ in values]
