@@ -22,13 +22,12 @@ from farewatch.plans.ingest.publishing import Outputs, publish
 from farewatch.plans.ingest.workflow import collect_and_extract
 from farewatch.plans.store import Store
 from farewatch.rules import DEFAULT_RULES, LOCAL_ZONE, MONITORED_ROUTES, Rules
-from farewatch.schemas import CAPTURES, ERROR_HISTORY, OFFER_HISTORY
+from farewatch.schemas import CAPTURES
 from farewatch.session import build_session
 from farewatch.sources.captures import CaptureFolder, pdf_pages, text_pages
 from farewatch.sources.folders import Folder, Transfer, list_files
 from farewatch.sources.journal import Journal
 from farewatch.sources.workspace import scratch_space
-from farewatch.streaming.commits import watch_commits
 from farewatch.streaming.fares import FareBoard, FareDropAlerts
 from farewatch.streaming.health import ErrorFlags, HourlyHealth, RobotCheckEpisodes
 from farewatch.streaming.ingestion import start_inbox_watch
@@ -41,7 +40,8 @@ log = logging.getLogger(__name__)
 DECODERS = {"pdf": pdf_pages, "text": text_pages}
 CAPTURE_VIEWS = {"hourly-health": HourlyHealth, "robot-checks": RobotCheckEpisodes}
 STORE_VIEWS = {"error-flags": ErrorFlags, "fare-board": FareBoard, "fare-drops": FareDropAlerts}
-QUERY_PACKAGES = ("extract", "collect", "ingest", "datasets", "history", "market", "models")
+SUBJECTS = ("extract", "collect", "ingest", "datasets", "history", "market", "models")
+QUERY_PACKAGES = (*(f"plans.{subject}" for subject in SUBJECTS), "streaming")
 
 Arguments = argparse.Namespace
 
@@ -63,7 +63,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of every package's `queries` module, by name."""
-    modules = [import_module(f"farewatch.plans.{package}.queries") for package in QUERY_PACKAGES]
+    modules = [import_module(f"farewatch.{package}.queries") for package in QUERY_PACKAGES]
     return {
         name: value
         for module in modules
@@ -110,16 +110,17 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
 
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Keep a live view current, and show it when it has caught up."""
-    journal, master = Journal(spark, args.out), Store(spark, args.source).master
-    if args.view == "run-files":
-        view, inputs = MergedRunFiles(journal, args.source), []
+    journal, schedule = Journal(spark, args.out), _schedule(args)
+    if args.view in STORE_VIEWS:
+        view = STORE_VIEWS[args.view](journal)
+        query = view.follow(Store(spark, args.source), schedule)
     elif args.view in CAPTURE_VIEWS:
-        view, inputs = CAPTURE_VIEWS[args.view](journal), [watch_table(spark, args.source, CAPTURES)]
+        view = CAPTURE_VIEWS[args.view](journal)
+        query = view.start(watch_table(spark, args.source, CAPTURES), schedule)
     else:
-        view, inputs = STORE_VIEWS[args.view](journal), [watch_commits(master, "offers", OFFER_HISTORY)]
-        if isinstance(view, ErrorFlags):
-            inputs.insert(0, watch_commits(master, "errors", ERROR_HISTORY))
-    view.start(*inputs, _schedule(args)).awaitTermination()
+        view = MergedRunFiles(journal, args.source)
+        query = view.start(schedule)
+    query.awaitTermination()
     view.read().show()
 
 

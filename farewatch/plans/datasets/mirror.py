@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.plans.datasets.catalog import DATA_FOLDER, choose_files
+from farewatch.schemas import LONG, TEXT, table
 from farewatch.sources.folders import Folder, Transfer, copy_file, transfer_each
 from farewatch.sources.journal import Journal
 
@@ -43,3 +44,11 @@ def sync_mirror(journal: Journal, plan: DataFrame, label: str, fetch: Transfer |
         wanted = stored.where("to_fetch").select("path", "remote_size")
         draft.overwrite("fetch_list", transfer_each(wanted, fetch) if fetch else wanted)
     return stored
+
+
+def fetch_outcomes(journal: Journal, local_files: DataFrame) -> DataFrame:
+    """The last sync's fetch list with each file's `error`, whether it was `fetched`, and its size in the listing."""
+    attempts = journal.read("fetch_list", table(path=TEXT, remote_size=LONG, error=TEXT))
+    sized = attempts.join(local_files.select("path", F.col("size_bytes").alias("local_size")), "path", "left")
+    fetched = F.col("error").isNull() & F.col("local_size").isNotNull()
+    return sized.select("path", "remote_size", fetched.alias("fetched"), "local_size", "error")

@@ -25,6 +25,11 @@ def new_store(spark: SparkSession, tables_dir: str, **adopted: str) -> Store:
     return Store(spark, work_folder(spark, "store")).adopt(**locations)
 
 
+def store_with_history(spark: SparkSession, tables_dir: str) -> Store:
+    """A new store that continues from the offers, the errors and the file ledger of the input tables."""
+    return new_store(spark, tables_dir, offers="offer_history", errors="error_history", file_ledger="file_ledger")
+
+
 def table_extractor(store: Store, tables_dir: str, outputs: Outputs | None) -> Extractor:
     """An extractor over the `captures` table, with the sellers of the `seller_names` table."""
     source = CaptureTable(read_captures(store.spark, tables_dir))

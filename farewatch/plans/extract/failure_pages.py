@@ -1,8 +1,9 @@
 """Finding failure pages that no rule knows yet, among the captures that gave neither offers nor errors.
 
 Lines of page 1 are compared with their numbers and codes masked. A line is telling if several such
-captures carry it and captures with offers hardly ever do. That takes only counts per line: no two
-pages are compared, and boilerplate that every page shares drops out by itself.
+captures carry it and captures with offers hardly ever do. Most of them must also show no search result:
+a result page whose offers were rejected calls for better parsing, not for an error rule. That takes only
+counts per line: no two pages are compared, and boilerplate that every page shares drops out by itself.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farewatch.functions.first_page import first_page
 from farewatch.functions.lines import split_lines
-from farewatch.operators.skew import join_groups
+from farewatch.operators.skew import Lookup
 from farewatch.plans.extract.findings import examine, outcomes
 from farewatch.rules import DEFAULT_RULES, Rules
 from farewatch.sources.workspace import materialize
@@ -28,20 +29,23 @@ def group_by_wording(
     the line too. Captures without a telling line are grouped by what they lack, and get no rule.
     """
     worded = captures.withColumn("wording", _wording(first_page(F.col("pages"))))
-    pages = outcomes(examine(worded, rules)).select("path", "wording", "outcome", "defect")
+    no_result = (F.col("outcome") == "silent") | (F.col("flight_date").isNull() & F.col("stop_type").isNull())
+    pages = outcomes(examine(worded, rules)).select("path", "wording", "outcome", "defect", no_result.alias("failed"))
     pages = materialize(pages, "wording").where(F.col("outcome") != "error")
     unexplained = F.col("outcome").isin("silent", "all_rejected")
 
     n_pages, n_false_alarms = F.col("n_pages"), F.col("n_false_alarms")
     telling = (
-        pages.select("outcome", F.posexplode("wording").alias("place", "line"))
+        pages.select("outcome", "failed", F.posexplode("wording").alias("place", "line"))
         .groupBy("line")
         .agg(
             F.count_if(unexplained).alias("n_pages"),
             F.count_if(~unexplained).alias("n_false_alarms"),
+            F.count_if("failed").alias("n_failed"),
             F.avg("place").alias("usual_place"),
         )
         .where((n_pages >= min_pages) & (n_pages >= min_precision * (n_pages + n_false_alarms)))
+        .where(2 * F.col("n_failed") > n_pages)
     )
 
     lack = (
@@ -52,7 +56,8 @@ def group_by_wording(
     capture = ["path", "outcome", "lack"]
     lines = pages.where(unexplained).withColumn("lack", lack).select(*capture, F.explode_outer("wording").alias("line"))
     messages = (
-        join_groups(lines, telling, ["line"], "left")
+        Lookup(telling, ["line"])
+        .join(lines, "left")
         .groupBy(*capture, "n_pages")
         .agg(
             (F.sum(F.regexp_count("line", F.lit(r"\p{L}+"))) * F.log1p(n_pages)).alias("weight"),

@@ -9,7 +9,7 @@ from farewatch.functions.files import route_of
 from farewatch.functions.prices import is_finite
 from farewatch.operators.conform import is_complete
 from farewatch.operators.quantiles import exact_quantiles
-from farewatch.operators.skew import find_hot_keys, join_groups
+from farewatch.operators.skew import Lookup, find_hot_keys, join_groups
 from farewatch.schemas import OFFER_COLUMNS, OFFER_TEXT_COLUMNS, SEARCH
 from farewatch.sources.workspace import materialize
 

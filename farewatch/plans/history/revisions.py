@@ -7,7 +7,7 @@ from farewatch.functions.prices import is_finite
 from farewatch.operators.latest import keep_latest_version
 from farewatch.schemas import OFFER_HISTORY
 from farewatch.sources.journal import Journal
-from farewatch.sources.upserts import MonthlyTable
+from farewatch.sources.upserts import DatedTable
 
 # Robots reuse file names, so it takes the search's day and time as well to identify a print.
 PRINT = ("file_name", "search_date", "time_1")
@@ -16,8 +16,8 @@ PRINT = ("file_name", "search_date", "time_1")
 class CurrentOffers:
     """A stored table with each print's rows from its newest run only."""
 
-    def __init__(self, journal: Journal):
-        self._table = MonthlyTable(journal, "current_offers", OFFER_HISTORY, "search_date")
+    def __init__(self, journal: Journal, period_days: int = 7):
+        self._table = DatedTable(journal, "current_offers", OFFER_HISTORY, "search_date", period_days)
 
     def merge(self, label: str, runs: DataFrame) -> None:
         """Merge in whole runs, in any order and as often as needed. A print's newest run replaces all its rows."""

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from farewatch.operators.ordering import with_position
-from farewatch.plans.defaults import RUN_ID, RUN_MOMENT, WATCH, new_store, table_extractor
+from farewatch.plans.defaults import RUN_ID, RUN_MOMENT, WATCH, new_store, store_with_history, table_extractor
 from farewatch.plans.ingest import publishing
 from farewatch.plans.ingest.accounting import run_totals
 from farewatch.plans.ingest.extractor import Extractor, run_labels
@@ -92,7 +92,7 @@ def export_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _after_one_run(spark: SparkSession, tables_dir: str, outputs: Outputs) -> Store:
-    store = new_store(spark, tables_dir, offers="offer_history", errors="error_history", file_ledger="file_ledger")
+    store = store_with_history(spark, tables_dir)
     table_extractor(store, tables_dir, outputs).run(RUN_ID)
     return store
 

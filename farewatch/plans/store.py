@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farewatch.operators.conform import conform
 from farewatch.schemas import DOUBLE, ERROR_HISTORY, FILE_LEDGER, ID_LEDGER, INSTANT, LONG, OFFER_HISTORY, TEXT, table
@@ -49,8 +50,7 @@ class Store:
 
     def offers(self) -> DataFrame:
         """The master table of offers, for all routes. Its columns are those of its oldest part."""
-        parts = list(self.master.parts("offers").values())
-        return read_folders(self.spark, parts, self.spark.read.parquet(parts[0]).schema if parts else OFFER_HISTORY)
+        return self.master.read("offers", self._offer_schema() or OFFER_HISTORY)
 
     def errors(self) -> DataFrame:
         """The master table of failed captures. Adopted rows have no `path`."""
@@ -73,18 +73,17 @@ class Store:
 
         Their `row_id` continues the append order, with gaps.
         """
-        parts = list(self.master.parts("offers").values())
-        row_id = F.monotonically_increasing_id() + F.lit(self._last_row_id(parts) + 1)
+        row_id = F.monotonically_increasing_id() + F.lit(self._last_row_id() + 1)
         rows = offers.select(row_id.alias("row_id"), F.lit(run_id).alias("run_id"), "*")
-        return draft.append("offers", conform(rows, self.spark.read.parquet(parts[0]).schema) if parts else rows)
+        return draft.append("offers", conform(rows, self._offer_schema() or rows.schema))
 
     def append_errors(self, draft: Draft, run_id: str, errors: DataFrame) -> DataFrame:
-        """Add errors to a master commit and return them as stored."""
-        return draft.append("errors", conform(_stamped(errors, draft, run_id), ERROR_LOG))
+        """Add errors to a master commit and return them as stored. Being few, they are packed into full files."""
+        return draft.append("errors", conform(_stamped(errors, draft, run_id), ERROR_LOG).hint("rebalance"))
 
     def append_rejects(self, draft: Draft, run_id: str, rejects: DataFrame) -> None:
-        """Add rejected offers to a master commit."""
-        draft.append("rejects", conform(_stamped(rejects, draft, run_id), REJECTS))
+        """Add rejected offers to a master commit, packed likewise."""
+        draft.append("rejects", conform(_stamped(rejects, draft, run_id), REJECTS).hint("rebalance"))
 
     def record_files(self, draft: Draft, run_id: str, files: DataFrame) -> None:
         """Note in a master commit that these (path, signature) have been processed."""
@@ -101,8 +100,13 @@ class Store:
         else:
             draft.overwrite(name, draft.journal.read(name, rows.schema).union(rows))
 
-    def _last_row_id(self, parts: list[str]) -> int:
-        for location in reversed(parts):
+    def _offer_schema(self) -> StructType | None:
+        """Every part is fitted to the one before, so the newest, which is small, has the columns of the oldest."""
+        newest = self.master.latest("offers")
+        return self.spark.read.parquet(newest).schema if newest else None
+
+    def _last_row_id(self) -> int:
+        for location in reversed(self.master.parts("offers").values()):
             (last,) = read_folders(self.spark, [location], table(row_id=LONG)).agg(F.max("row_id")).first()
             if last is not None:
                 return last

@@ -24,6 +24,11 @@ def table(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def only(schema: StructType, *names: str) -> StructType:
+    """The named fields of a schema."""
+    return StructType([schema[name] for name in names])
+
+
 OFFER = table(
     file_name=TEXT,
     airline=TEXT,

@@ -14,6 +14,7 @@ them expire, so a reader that is under way is not disturbed. One job at a time m
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,8 +92,15 @@ class Journal:
         return found
 
     def read(self, table: str, schema: StructType) -> DataFrame:
-        """The rows of a table. An absent table is empty; an unreadable one raises."""
-        return read_folders(self.spark, self.parts(table).values(), schema)
+        """The rows of a table. An absent table is empty; an unreadable one raises.
+
+        A linked part is a scan of its own, so it may be partitioned into 'column=value' folders.
+        """
+        parts = self.parts(table)
+        own = [location for commit, location in parts.items() if location.endswith(commit.name)]
+        linked = [[location] for commit, location in parts.items() if not location.endswith(commit.name)]
+        scans = (read_folders(self.spark, locations, schema) for locations in (own, *linked))
+        return reduce(DataFrame.unionByName, scans)
 
     def latest(self, table: str, label: str | None = None) -> str | None:
         """The location of the table's newest part, or of the newest under `label`."""

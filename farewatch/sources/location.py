@@ -15,6 +15,10 @@ class Location:
         """The absolute location with its scheme, not percent-encoded."""
         return self.file_system.makeQualified(self.path).toString()
 
+    def size(self) -> int:
+        """The bytes of a file."""
+        return self.file_system.getFileStatus(self.path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names in a folder of bookkeeping entries; none if the folder is absent."""
         if not self.file_system.exists(self.path):

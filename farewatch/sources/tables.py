@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder per table, side by side in one folder."""
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from farewatch import schemas
 from farewatch.rules import DEFAULT_RULES, Rules
+from farewatch.sources.location import Location
 
 TABLES = {
     "captures": schemas.CAPTURES,
@@ -23,6 +25,9 @@ TABLES = {
     "report_rows": schemas.REPORT_ROWS,
 }
 
+# The usual upper size of a Parquet row group.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -50,14 +55,15 @@ def read_rules(spark: SparkSession, tables_dir: str) -> Rules:
 
 
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Give every core a share of a scan that may leave some idle. Larger scans are left unshuffled.
+    """Give every core a share of a scan of a few small files. Larger scans are left unshuffled.
 
-    Text compresses so well that one row group can hold minutes of parsing. Spark cuts even a single small file into
-    a split per core, but those in which no row group lies are empty, so the splits count only once there are more.
+    Spark cannot split a row group, and text compresses so well that a single one can hold minutes of parsing.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_narrow = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
-    return scan.repartition(cores, unique_key) if is_narrow else scan
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores or sum(Location(spark, unquote(file)).size() for file in files) >= cores * _ROW_GROUP_BYTES:
+        return scan
+    return scan.repartition(cores, unique_key)
 
 
 def read_folders(spark: SparkSession, locations: Iterable[str], schema: StructType) -> DataFrame:

@@ -54,31 +54,35 @@ class KeyedTable:
         return self.journal.read(self.name, table(self.schema, _commit=LONG))
 
 
-class MonthlyTable:
-    """A table kept in one folder per month of a date column. A merge rewrites only the months it touches."""
+class DatedTable:
+    """A table kept in one folder per period of a date column. A merge rewrites only the periods that it touches.
 
-    def __init__(self, journal: Journal, name: str, schema: StructType, date_column: str):
+    Shorter periods mean less to rewrite but more files. Their length must stay the same for the life of a table.
+    """
+
+    def __init__(self, journal: Journal, name: str, schema: StructType, date_column: str, period_days: int = 7):
         self.journal, self.name, self.schema = journal, name, schema
-        self._month = F.coalesce(F.year(date_column) * 100 + F.month(date_column), F.lit(0))
+        first_day = F.date_sub(date_column, F.pmod(F.unix_date(date_column), F.lit(period_days)))
+        self._period = F.coalesce(first_day.cast("string"), F.lit("undated"))
 
     def read(self) -> DataFrame:
-        """The current rows of all months."""
+        """The current rows of all periods."""
         return read_folders(self.journal.spark, self._locations().values(), self.schema)
 
     def merge(self, label: str, rows: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the months that `rows` fall in by `resolve(their stored rows, rows)`."""
+        """Replace the periods that `rows` fall in by `resolve(their stored rows, rows)`."""
         rows = conform(rows, self.schema)
-        touched = {month for (month,) in rows.select(self._month).distinct().collect()}
+        touched = {period for (period,) in rows.select(self._period).distinct().collect()}
         with scratch_space(self.journal.spark), self.journal.begin(label) as draft:
-            locations = [location for month, location in self._locations().items() if month in touched]
+            locations = [location for period, location in self._locations().items() if period in touched]
             stored = read_folders(self.journal.spark, locations, self.schema)
-            merged = resolve(stored, rows).withColumn("month", self._month)
-            merged.write.partitionBy("month").parquet(draft.location(self.name))
+            merged = resolve(stored, rows).withColumn("period", self._period)
+            merged.write.partitionBy("period").parquet(draft.location(self.name))
 
-    def _locations(self) -> dict[int, str]:
+    def _locations(self) -> dict[str, str]:
         return {
-            int(name.removeprefix("month=")): f"{location}/{name}"
+            name.removeprefix("period="): f"{location}/{name}"
             for location in self.journal.parts(self.name).values()
             for name in Location(self.journal.spark, location).names()
-            if name.startswith("month=")
+            if name.startswith("period=")
         }

@@ -6,6 +6,7 @@ a run that crashed stay. Here the offset is the number of commits, so each run a
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +20,8 @@ from farewatch.sources.formats import ParquetPiece, convert
 from farewatch.sources.journal import COMMITS, LINK, Commit, Journal, commits_among
 from farewatch.sources.location import Location
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def watch_commits(journal: Journal, table: str, schema: StructType) -> DataFrame:
     """The rows that commits add to an append-only table. Only the columns of `schema` are read."""
@@ -59,14 +62,12 @@ class _CommitReader(DataSourceStreamReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         file_system, path, offset = partition.value
+        absent = {field.name: _partition_value(path, field) for field in self.schema}
         with file_system.open_input_file(path) as stream:
             for batch in filter(len, ParquetPiece(stream, offset, offset + BYTES_PER_TASK).batches(self.schema.names)):
-                stored = batch.schema.names
-                arrays = [
-                    convert(batch[field.name], field.type) if field.name in stored else pa.nulls(len(batch), field.type)
-                    for field in self.schema
-                ]
-                yield pa.record_batch(arrays, self.schema)
+                stored = {name: convert(batch[name], self.schema.field(name).type) for name in batch.schema.names}
+                filled = {name: pa.repeat(value, len(batch)) for name, value in absent.items() if name not in stored}
+                yield pa.RecordBatch.from_pydict(stored | filled, self.schema)
 
     def _commits(self) -> list[Commit]:
         file_system, folder = open_uri(f"{self.root}/{COMMITS}")
@@ -82,6 +83,13 @@ class _CommitReader(DataSourceStreamReader):
             return stream.read().decode()
 
 
+def _partition_value(path: str, field: pa.Field) -> pa.Scalar:
+    """What a 'column=value' folder in the path says of a column that the file lacks; otherwise null."""
+    values = dict(element.split("=", 1) for element in path.split("/")[:-1] if "=" in element)
+    text = values.get(field.name, _NULL_PARTITION)
+    return pa.scalar(None, field.type) if text == _NULL_PARTITION else pa.scalar(unquote(text)).cast(field.type)
+
+
 def _data_files(uri: str) -> Iterator[tuple[fs.FileSystem, fs.FileInfo]]:
     """The file at a location, or those below it that Spark would not hide."""
     file_system, path = open_uri(uri)

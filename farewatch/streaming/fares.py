@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farewatch.plans.market.offers import usable_offers
-from farewatch.schemas import DATE, DOUBLE, FLIGHT_LISTING, LONG, TEXT, TRIP, table
+from farewatch.plans.store import Store
+from farewatch.schemas import DATE, DOUBLE, FLIGHT_LISTING, LONG, OFFER_HISTORY, TEXT, TRIP, only, table
 from farewatch.sources.journal import Draft, Journal
 from farewatch.sources.upserts import KeyedTable
 from farewatch.sources.workspace import materialize
+from farewatch.streaming.commits import watch_commits
 from farewatch.streaming.runner import Schedule, start_stream
 
 _TRIP = table(route=TEXT, flight_date=DATE)
@@ -42,6 +44,11 @@ class FareBoard:
         changed = listings.select("*", "latest.*")
         return start_stream(changed, self._board.journal, self._board.upsert, schedule, "update")
 
+    def follow(self, store: Store, schedule: Schedule = Schedule()) -> StreamingQuery:
+        """Start or resume on the runs that are committed to a store."""
+        needed = only(OFFER_HISTORY, *FLIGHT_LISTING, "search_date", "row_id", "price")
+        return self.start(watch_commits(store.master, "offers", needed), schedule)
+
     def read(self) -> DataFrame:
         """The current board."""
         return self._board.read()
@@ -55,15 +62,20 @@ class FareDropAlerts:
     """
 
     SCHEMA = table(_TRIP, run_id=TEXT, price=DOUBLE, seller=TEXT, previous_low=DOUBLE)
+    _NEEDED = (*TRIP, "run_id", "row_id", "price", "seller")
 
     def __init__(self, journal: Journal):
         self._lows = KeyedTable(journal, "lows", table(_TRIP, price=DOUBLE), TRIP, precedence=[-F.col("price")])
 
     def start(self, offers: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
         """Start or resume alerting."""
-        fares = usable_offers(offers, *TRIP).select(*TRIP, "run_id", "row_id", "price", "seller")
+        fares = usable_offers(offers, *TRIP).select(*self._NEEDED)
         return start_stream(fares, self._lows.journal, self._write_batch, schedule)
 
+    def follow(self, store: Store, schedule: Schedule = Schedule()) -> StreamingQuery:
+        """Start or resume on the runs that are committed to a store."""
+        return self.start(watch_commits(store.master, "offers", only(OFFER_HISTORY, *self._NEEDED)), schedule)
+
     def read(self) -> DataFrame:
         """All alerts so far."""
         return self._lows.journal.read("alerts", self.SCHEMA)

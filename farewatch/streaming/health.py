@@ -8,12 +8,14 @@ from farewatch.functions.files import route_of
 from farewatch.functions.first_page import first_page, rule_code
 from farewatch.operators.latest import keep_last
 from farewatch.plans.ingest.publishing import NO, YES
+from farewatch.plans.store import Store
 from farewatch.rules import DEFAULT_RULES, ROBOT_CHECK, WRONG_PAGE, Rules
-from farewatch.schemas import INSTANT, LONG, TEXT, table
+from farewatch.schemas import ERROR_HISTORY, INSTANT, LONG, TEXT, only, table
 from farewatch.session import concurrently
 from farewatch.sources.journal import Draft, Journal
 from farewatch.sources.upserts import KeyedTable
 from farewatch.sources.workspace import materialize
+from farewatch.streaming.commits import watch_commits
 from farewatch.streaming.runner import Schedule, start_stream
 
 
@@ -108,6 +110,11 @@ class ErrorFlags:
         news = tallies.unionByName(names, allowMissingColumns=True)
         return start_stream(news, self._flags.journal, self._write_batch, schedule, "update")
 
+    def follow(self, store: Store, schedule: Schedule = Schedule()) -> StreamingQuery:
+        """Start or resume on the runs that are committed to a store."""
+        errors = watch_commits(store.master, "errors", only(ERROR_HISTORY, *self.KEY, "run_id"))
+        return self.start(errors, watch_commits(store.master, "offers", table(file_name=TEXT)), schedule)
+
     def read(self) -> DataFrame:
         """The current flags."""
         return self._flags.read()

@@ -90,6 +90,8 @@ def test_unknown_failure_pages_are_grouped_and_their_rules_catch_exactly_them(sp
     captures = [capture("A_blank.pdf", ""), capture("A_sold_out.pdf", HEADER), capture("_nameless.pdf", PAGE_1)]
     for n in range(6):
         captures += [capture(f"A_ok{n}.pdf", f"{PAGE_1}\n{extra[2]}"), capture(f"A_known{n}.pdf", ROBOT_CHECK)]
+        captures.append(capture(f"A_unstamped{n}.pdf", PAGE_1.replace("26/08/2025,", "Voos às")))
+        groups[f"A_unstamped{n}.pdf"] = "(no_search_date)"
         for kind, (group, message) in enumerate(messages.items()):
             name = f"A_new{kind}{n}.pdf"
             captures.append(capture(name, f"{stamp}\n{message.format(n=n)}\n{extra[n % 3]}\nRef. {n}f3a"))

@@ -108,11 +108,8 @@ def test_a_backlog_is_taken_in_path_order(spark, store, limit, batches):
 
 
 def test_the_columns_of_adopted_history_win(spark, store, tmp_path):
-    spark.createDataFrame(
-        [(41, "old", "TAP", "by hand")], "row_id long, run_id string, seller string, note string"
-    ).write.parquet(
-        str(tmp_path / "history")
-    )
+    history = spark.createDataFrame([(41, "old", "TAP", "by hand")], ["row_id", "run_id", "seller", "note"])
+    history.write.parquet(str(tmp_path / "history"))
     store.adopt(offers=str(tmp_path / "history"))
     captures = frame(spark, [capture("A.pdf", search_page("Gol R$ 5"))], CAPTURES)
     Extractor(store, CaptureTable(captures), outputs=None).run("new")
@@ -126,9 +123,8 @@ def test_the_workflow_gives_a_name_its_offers_once_and_a_second_run_adds_nothing
         upload("old", "GRUREC:1.pdf"), upload("new", "GRUREC?1.pdf", 1), upload("lost", "B.pdf"), upload("x", "C.PDF")
     ]
     captures = frame(spark, [capture(name, search_page("Gol R$ 5")) for name in ("GRUREC_1.pdf", "C.PDF")], CAPTURES)
-    arguments = Extractor(
-        store, FetchedCaptures(store, captures)
-    ), frame(spark, listed, UPLOAD_MANIFEST), Watch("prints")
+    extractor = Extractor(store, FetchedCaptures(store, captures))
+    arguments = extractor, frame(spark, listed, UPLOAD_MANIFEST), Watch("prints")
 
     collect_and_extract(*arguments, "run-1")
     assert_rows(store.offers().select("file_id", "file_name"), [("new", "GRUREC_1.PDF")])

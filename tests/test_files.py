@@ -97,9 +97,8 @@ def test_pdf_pages_without_text_are_empty(monkeypatch):
 )
 def test_any_written_csv_is_read_back(records, delimiter, line_end, encoding):
     text = io.StringIO()
-    csv.writer(
-        text, delimiter=delimiter, lineterminator=line_end, quoting=csv.QUOTE_ALL
-    ).writerows([list("xyz"), *records])
+    writer = csv.writer(text, delimiter=delimiter, lineterminator=line_end, quoting=csv.QUOTE_ALL)
+    writer.writerows([list("xyz"), *records])
     expected = [[cell or None for cell in record] for record in records]
     assert read_csv(text.getvalue().encode(encoding)) == [list("xyz"), *expected]
 

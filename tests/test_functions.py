@@ -89,10 +89,9 @@ def test_a_seller_sells_only_the_next_price(check):
         found = lines.offers_on(value, DEFAULT_RULES.sellers)
         return F.transform(found, lambda offer: F.concat_ws(" ", offer["price_rank"], offer["seller"], offer["price"]))
 
+    mixed = ("R$ 9", "Gol", "Decolar", "R$ --", "R$ 100", "R$ 50", "Kayak R$ 70", "CVC")
     cases = {
-        (
-            "R$ 9", "Gol", "Decolar", "R$ --", "R$ 100", "R$ 50", "Kayak R$ 70", "CVC"
-        ): ["1 kayak 70.0", "2 decolar 100.0"],
+        mixed: ["1 kayak 70.0", "2 decolar 100.0"],
         ("Gol R$ 9", "Tap R$ 5", "Cvc R$ 5", "Azul R$ 1"): ["1 azul 1.0", "2 tap 5.0", "2 cvc 5.0", "4 gol 9.0"],
         ("R$ 9",): [],
     }

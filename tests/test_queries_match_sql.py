@@ -14,6 +14,8 @@ from farewatch.plans.ingest import queries as ingest
 from farewatch.plans.ingest import sql as ingest_sql
 from farewatch.plans.market import queries as market
 from farewatch.plans.market import sql as market_sql
+from farewatch.streaming import queries as live
+from farewatch.streaming import sql as live_sql
 from tests.support import assert_matches_sql, sample_tables
 
 SQL = {
@@ -66,6 +68,7 @@ SQL = {
     market.fare_periods: market_sql.FARE_PERIODS,
     market.fare_rollup: market_sql.FARE_ROLLUP,
     market.cheapest_round_trips: market_sql.CHEAPEST_ROUND_TRIPS,
+    live.stream_store_error_flags: live_sql.ERROR_FLAGS_AFTER_RUN,
 }
 
 each_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)

@@ -9,7 +9,9 @@ from farewatch.plans.extract import findings, parsing
 from farewatch.plans.history import queries as history
 from farewatch.plans.ingest.ledger import pending_files
 from farewatch.plans.market import queries as market
-from farewatch.sources.tables import read_table
+from farewatch.session import temporary_settings
+from farewatch.sources.captures import CaptureTable
+from farewatch.sources.tables import read_captures, read_table
 
 
 @pytest.fixture
@@ -37,6 +39,19 @@ def test_finding_pending_captures_reads_no_pages(spark, odd_tables, plan_of):
     assert "pages" not in plan_of(pending.select("path", "signature"))
 
 
+def test_loading_captures_pushes_the_bounds_of_the_pending_files_to_the_scan(spark, odd_tables, plan_of):
+    source = CaptureTable(read_table(spark, odd_tables, "captures"))
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(source.load(source.listing().where("size_bytes < 9")))
+    assert "GreaterThanOrEqual(modified_at," in plan and "LessThanOrEqual(path," in plan
+
+
+def test_only_a_scan_of_few_files_is_spread(spark, odd_tables, plan_of, tmp_path):
+    one_file = read_captures(spark, odd_tables)
+    one_file.write.parquet(str(tmp_path / "captures.parquet"))
+    assert [nodes(plan_of(scan), "Exchange") for scan in (one_file, read_captures(spark, tmp_path))] == [1, 0]
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from farewatch.schemas import DATE, LONG, TEXT, table
 from farewatch.session import concurrently
 from farewatch.sources.journal import ConcurrentWrite, Journal
-from farewatch.sources.upserts import KeyedTable, MonthlyTable
+from farewatch.sources.upserts import DatedTable, KeyedTable
 from farewatch.sources.workspace import materialize, scratch_space, shared_folder
 from tests.support import assert_rows
 
@@ -78,13 +78,13 @@ def test_upserts_give_the_same_rows_before_and_after_compaction(spark, journal):
     assert len({file.rpartition("/")[0] for file in board.read().inputFiles()}) == 2
 
 
-def test_a_merge_rewrites_only_the_months_it_touches(spark, journal):
-    months = MonthlyTable(journal, "days", table(day=DATE), "day")
-    august, september = (date(2025, 8, 31),), (date(2025, 9, 1),)
-    months.merge("first", spark.createDataFrame([august, september, (None,)], months.schema), lambda old, new: new)
-    months.merge("second", spark.createDataFrame([september], months.schema), lambda old, new: new)
-    assert_rows(months.read(), [august, september, (None,)])
-    origins = {("second" in file, "202509" in file) for file in months.read().inputFiles()}
+def test_a_merge_rewrites_only_the_periods_it_touches(spark, journal):
+    weeks = DatedTable(journal, "days", table(day=DATE), "day", period_days=7)
+    last_of_week, first_of_next = (date(2025, 9, 3),), (date(2025, 9, 4),)
+    for label, days in (("first", [last_of_week, first_of_next, (None,)]), ("second", [first_of_next])):
+        weeks.merge(label, spark.createDataFrame(days, weeks.schema), lambda old, new: new)
+    assert_rows(weeks.read(), [last_of_week, first_of_next, (None,)])
+    origins = {("second" in file, "2025-09-04" in file) for file in weeks.read().inputFiles()}
     assert origins == {(True, True), (False, False)}
 
 

@@ -20,7 +20,6 @@ from farewatch.plans.store import Store
 from farewatch.schemas import CAPTURES, ERROR_HISTORY, OFFER, OFFER_HISTORY, UPLOAD_MANIFEST
 from farewatch.sources.captures import CaptureFolder, text_pages
 from farewatch.sources.journal import Draft, Journal
-from farewatch.streaming.commits import watch_commits
 from farewatch.streaming.fares import FareBoard, FareDropAlerts
 from farewatch.streaming.health import ErrorFlags, HourlyHealth, RobotCheckEpisodes
 from farewatch.streaming.ingestion import fetch_queue, start_collector, start_extractor, start_inbox_watch
@@ -199,7 +198,7 @@ def test_a_view_of_a_store_sees_adopted_and_committed_runs_but_no_crashed_one(sp
 
     def alerts() -> DataFrame:
         job = FareDropAlerts(journal)
-        job.start(watch_commits(store.master, "offers", OFFER_HISTORY)).awaitTermination()
+        job.follow(store).awaitTermination()
         return job.read().select("run_id", "price", "previous_low")
 
     history = arrow_table([FLIGHT | {"row_id": 1, "run_id": "r1", "price": 500.0}], OFFER_HISTORY)
@@ -216,6 +215,21 @@ def test_a_view_of_a_store_sees_adopted_and_committed_runs_but_no_crashed_one(sp
     assert alerts().count() == 2
 
 
+def test_adopted_history_may_be_partitioned(spark, tmp_path, journal):
+    listing = FLIGHT | {"seller": "A/B", "search_date": date(2025, 9, 1)}
+    old = [listing | {"row_id": 1, "run_id": "r1", "price": 9.0}, {"row_id": 2, "run_id": "r1", "price": 1.0}]
+    frame(spark, old, OFFER_HISTORY).write.partitionBy("search_date", "seller").parquet(str(tmp_path / "history"))
+    store = Store(spark, tmp_path / "store").adopt(offers=str(tmp_path / "history"))
+    with store.master.begin("r2") as draft:
+        store.append_offers(draft, "r2", frame(spark, [listing | {"price": 12.0}], OFFER).coalesce(1))
+
+    offers = store.offers().select("row_id", "seller", "price")
+    assert_rows(offers, [(1, "A/B", 9.0), (2, None, 1.0), (3, "A/B", 12.0)])
+    board = FareBoard(journal)
+    board.follow(store).awaitTermination()
+    assert_rows(board.read(), [(*FLIGHT.values(), "A/B", 12.0, date(2025, 9, 1), 3, 2, 9.0)])
+
+
 def test_a_late_run_file_never_overrides_one_with_a_greater_path(spark, tmp_path, journal):
     def run_file(**prices: list) -> bytes:
         names = [name for name, values in prices.items() for _ in values]
