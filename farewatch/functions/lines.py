@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from farewatch.functions.columns import let, record
 from farewatch.functions.dates import DAY_FIRST, day_first_date
 from farewatch.functions.prices import printed_price
-from farewatch.functions.text import SPACE, longest_name_pattern, squeeze, strip
+from farewatch.functions.text import SPACE, longest_name_pattern, squeeze
 
 # The characters that end a line: vertical white space and the file, group and record separators.
-_LINE_END = r"[\v\x1c\x1d\x1e]"
+_LINE_ENDS = r"\v\x1c-\x1e"
 
 # The browser's print stamp, as in '26/08/2025, 14:05'; the group is its date.
 _STAMP = rf"({DAY_FIRST}),[{SPACE}&&[^\n]]*[0-9]{{2}}:[0-9]{{2}}"
@@ -28,7 +28,8 @@ def whole_text(pages: Column) -> Column:
 
 def split_lines(text: Column) -> Column:
     """The non-empty lines of a text, stripped of white space."""
-    return F.array_remove(F.transform(F.split(text, _LINE_END), strip), "")
+    printed = f"[^{SPACE}{_LINE_ENDS}]"
+    return F.regexp_extract_all(text, F.lit(f"{printed}(?:[^{_LINE_ENDS}]*{printed})?"), 0)
 
 
 def lines_before(lines: Column, phrase: str) -> Column:

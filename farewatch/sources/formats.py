@@ -7,17 +7,19 @@ import codecs
 import csv
 import io
 from collections.abc import Collection, Iterator
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.csv as arrow_csv
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType, DecimalType, DoubleType, LongType, StringType
 
 DELIMITERS = ",;\t|"
 ROWS_PER_BATCH = 20_000
+CSV_BLOCK_BYTES = 2**20
 FILE_END = 2**62
 
 # An unclosed quote would otherwise make the rest of a huge file one cell in memory.
@@ -65,6 +67,8 @@ class CsvPiece(Piece):
 
     The range's first line is taken to start a record, which is wrong inside a quoted line break. So the piece
     notes where it began and stopped, and the caller checks that each began where the one before stopped.
+
+    Arrow parses the tidy blocks. Only those with short records or stray quotes are read record by record.
     """
 
     def batches(self, headers: Collection[str] | None = None) -> Iterator[pa.RecordBatch]:
@@ -77,7 +81,8 @@ class CsvPiece(Piece):
         if first is None:
             raise ValueError("the file is empty")
         csv.field_size_limit(_LONGEST_CELL)
-        reader = csv.reader(chain([first], lines), delimiter=max(DELIMITERS, key=first.count))
+        delimiter = max(DELIMITERS, key=first.count)
+        reader = csv.reader(chain([first], lines), delimiter=delimiter)
         names = _distinct([name.replace(_LONE_CR, "\r") for name in next(reader)])
         yield pa.record_batch({name: pa.array([], pa.string()) for name in names})
 
@@ -85,11 +90,14 @@ class CsvPiece(Piece):
             file.seek(self._start - 1)
             file.readline()
         self.began_at = file.tell()
-        records = filter(None, iter(lambda: next(reader, None) if file.tell() < self._end else None, None))
-        while chunk := list(islice(records, ROWS_PER_BATCH)):
-            if max(map(len, chunk)) > len(names):
-                raise ValueError("a record has more cells than the header")
-            yield pa.record_batch(_columns(chunk, len(names)), names)
+        while (start := file.tell()) < self._end and (block := file.read(min(self._end - start, CSV_BLOCK_BYTES))):
+            block += b"" if block.endswith(b"\n") else file.readline()
+            columns = _parse_tidy(block, delimiter, len(names))
+            if columns is None:
+                file.seek(start)
+                records = iter(lambda: next(reader, None) if file.tell() < start + len(block) else None, None)
+                columns = _columns(list(filter(None, records)), len(names))
+            yield pa.record_batch(columns, names)
         self.stopped_at = file.tell()
 
 
@@ -120,7 +128,30 @@ def convert(values: pa.Array, target: pa.DataType) -> pa.Array:
     return values.cast(target, safe=False)
 
 
+def _parse_tidy(block: bytes, delimiter: str, width: int) -> list[pa.Array] | None:
+    """The columns of a block of whole, regularly quoted records of the right width; None for any other block."""
+    cell = rf'(?:"(?:[^"]|"")*"|[^"\r\n{delimiter}]*)'
+    if not pc.match_substring_regex(block, rf"\A(?:{cell}(?:[{delimiter}]|\r?\n))*{cell}\z").as_py():
+        return None
+    places = list(map(str, range(width)))
+    try:
+        # The leading empty line keeps Arrow from dropping a byte order mark that starts a cell.
+        table = arrow_csv.read_csv(
+            pa.BufferReader(b"\n" + block),
+            arrow_csv.ReadOptions(column_names=places, use_threads=False, block_size=len(block) + 2),
+            arrow_csv.ParseOptions(delimiter=delimiter, newlines_in_values=True),
+            arrow_csv.ConvertOptions(
+                column_types=dict.fromkeys(places, pa.string()), null_values=[""], strings_can_be_null=True
+            ),
+        )
+    except pa.ArrowInvalid:
+        return None
+    return [values.combine_chunks() for values in table.columns]
+
+
 def _columns(records: list[list[str]], width: int) -> list[pa.Array]:
+    if max(map(len, records), default=0) > width:
+        raise ValueError("a record has more cells than the header")
     try:
         rows = pa.array(records, pa.list_(pa.string()))
     except UnicodeEncodeError:

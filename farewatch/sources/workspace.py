@@ -45,9 +45,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     lasts until the block ends.
     """
     folder = work_folder(rows.sparkSession, purpose)
-    stored = write_and_read(rows, folder)
     _scratch_folders.get([]).append(folder)
-    return stored
+    return write_and_read(rows, folder)
 
 
 @contextmanager

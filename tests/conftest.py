@@ -1,5 +1,6 @@
 from collections.abc import Iterator
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -8,6 +9,12 @@ from farewatch.session import build_session, temporary_settings
 from tests.odd_tables import write_odd_tables
 
 
+@pytest.fixture(scope="session", autouse=True)
+def warm_arrow() -> None:
+    """Arrow imports pandas when it builds its first array, which would count against a property test's deadline."""
+    pa.array([])
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A small session that retries a failed task once, in an unusual time zone that no result may depend on."""

@@ -6,15 +6,17 @@ import os
 import sys
 from contextlib import nullcontext
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
 from pyspark.sql import functions as F
 
 from farewatch.plans.extract.decoding import page_texts
+from farewatch.sources import formats
 from farewatch.sources.captures import decode_files, pdf_pages, text_pages
 from farewatch.sources.folders import Folder, list_files
 from farewatch.sources.formats import DELIMITERS, CsvPiece
@@ -116,6 +118,25 @@ def test_untidy_csv_files(content, expected):
     assert read_csv(content) == expected
 
 
+@settings(max_examples=1500, deadline=None)
+@given(
+    st.sampled_from(["x\n", "x,y\n"]),
+    st.lists(st.sampled_from(["a", ",", ",", "\n", "\n", "\r\n", "\r", '"', '""', '"\n,"', " ", "\0", "\ufeff"])),
+    st.integers(1, 40),
+)
+def test_arrow_reads_any_text_as_the_record_reader_does(header, tokens, block_bytes):
+    def outcome() -> list[list] | str:
+        try:
+            return read_csv((header + "".join(tokens)).encode())
+        except ValueError as error:
+            return str(error)
+
+    with patch.object(formats, "_parse_tidy", return_value=None):
+        expected = outcome()
+    with patch.object(formats, "CSV_BLOCK_BYTES", block_bytes):
+        assert outcome() == expected
+
+
 @pytest.mark.parametrize("content", [b"", b"\xef\xbb\xbf", b"a,b\n1,2\n1,2,\n", b"a,b\n1,2\n\xe9,3\n"])
 def test_unreadable_csv_files(content):
     with pytest.raises(ValueError):
