@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from importlib import import_module
+from textwrap import fill, indent
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -199,14 +200,20 @@ def _extractor(spark: SparkSession, args: Arguments) -> Extractor:
     return Extractor(Store(spark, args.store), source, _rules(spark, args), _outputs(args))
 
 
+def _query_guide() -> str:
+    purposes = {name: " ".join(query.__doc__.split()) for name, query in ready_made_queries().items()}
+    return "\n".join(f"{name}\n{indent(fill(purpose, 100), '    ')}" for name, purpose in purposes.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farewatch", description=__doc__)
     parser.add_argument("--cores", type=int, help="run locally on so many threads")
     parser.add_argument("--zone", default=LOCAL_ZONE, help="time zone of run labels, cutoffs and file times")
     commands = parser.add_subparsers(required=True)
 
-    def command(run: Callable, *shared: argparse.ArgumentParser) -> Callable:
-        sub = commands.add_parser(run.__name__.lstrip("_"), parents=shared, help=run.__doc__, description=run.__doc__)
+    def command(run: Callable, *shared: argparse.ArgumentParser, **layout: object) -> Callable:
+        name = run.__name__.lstrip("_")
+        sub = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__, **layout)
         sub.set_defaults(command=run)
         return sub.add_argument
 
@@ -280,8 +287,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_obsolete)
     option("journal", help="the root of an output, or the master, uploads or published folder of a store")
 
-    option = command(_query)
-    option("name", choices=ready_made_queries(), metavar="name", help="one of: %(choices)s")
+    option = command(_query, epilog=_query_guide(), formatter_class=argparse.RawDescriptionHelpFormatter)
+    option("name", choices=ready_made_queries(), metavar="name", help="one of the queries below")
     option("tables", help="folder of the input tables")
     option("--out")
     return parser

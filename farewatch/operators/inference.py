@@ -40,7 +40,7 @@ def text_integer(cell: Column) -> Column:
 def text_time(cell: Column) -> Column:
     """A real yyyy-MM-dd or dd/MM/yyyy date, optionally with ' HH:mm:ss' or ', HH:mm', as a timestamp without zone."""
     iso = F.regexp_replace(F.replace(cell, F.lit(",")), "([0-9]{2})/([0-9]{2})/([0-9]{4})", "$3-$2-$1")
-    return F.when(cell.rlike(_TIME), iso.try_cast("timestamp_ntz"))
+    return F.when((F.octet_length(cell) >= len("yyyy-MM-dd")) & cell.rlike(_TIME), iso.try_cast("timestamp_ntz"))
 
 
 def text_columns(names: Sequence[str]) -> Columns:
@@ -50,23 +50,19 @@ def text_columns(names: Sequence[str]) -> Columns:
 
 def profile(rows: DataFrame, columns: Columns) -> DataFrame:
     """One row per column, each of which has a text variant: its counts, `inferred_type` and `role`."""
-    cell = F.col("cell")
-    texts = [
-        F.struct(F.lit(name).alias("column_name"), column(variant.column).alias("cell"))
-        for name, variants in columns.items()
-        for variant in variants
-        if variant.kind == "text"
-    ]
+    cell, is_number = F.col("cell"), F.col("cell").rlike(_NUMBER)
+    names = {form.column: name for name, variants in columns.items() for form in variants if form.kind == "text"}
     from_text = (
-        rows.select(F.inline(F.array(*texts)))
+        rows.unpivot([], list(map(column, names)), "column_name", "cell")
         .groupBy("column_name")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(cell != "").alias("n_filled"),
-            F.count_if(cell.rlike(_NUMBER)).alias("n_numbers"),
-            F.count(text_integer(cell)).alias("n_whole"),
+            F.count_if(is_number).alias("n_numbers"),
+            F.count(F.when(is_number, text_integer(cell))).alias("n_whole"),
             F.count(text_time(cell)).alias("n_times"),
         )
+        .replace(names, subset=["column_name"])
     )
     from_typed = rows.sparkSession.createDataFrame(pa.Table.from_pylist([_stored(*item) for item in columns.items()]))
     counts = from_text.unionByName(from_typed).groupBy("column_name").agg(*(F.sum(n).alias(n) for n in _COUNTS))

@@ -9,18 +9,27 @@ from farewatch.sources.tables import read_table
 
 
 def collect_new_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the collector on top of the given id ledger and return its stored fetch list."""
+    """Run the collector on top of the given id ledger and return its stored fetch list.
+
+    The list says in which order and under which local names the uploads that were never fetched are to be copied.
+    """
     store = new_store(spark, tables_dir, id_ledger="id_ledger")
     return collect(store, read_table(spark, tables_dir, "upload_manifest"), WATCH, RUN_ID).fetch_list
 
 
 def pull_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Uploads listed, found and still to fetch, per day."""
+    """Uploads listed, found and still to fetch, per day.
+
+    A day on which many are listed and few found points to robots that upload to the wrong place.
+    """
     manifest, id_ledger = (read_table(spark, tables_dir, name) for name in ("upload_manifest", "id_ledger"))
     return daily_pull_metrics(manifest, id_ledger, WATCH)
 
 
 def upload_to_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each upload traced to the first extractor run after it."""
+    """Each upload traced to the first extractor run after it.
+
+    It shows how stale the offers are on arrival, and which fetched files no run ever took.
+    """
     tables = (read_table(spark, tables_dir, name) for name in ("upload_manifest", "id_ledger", "file_ledger"))
     return ingest_lag(*tables, WATCH)

@@ -18,25 +18,37 @@ SEARCH_TEXT = " Ofertas "
 
 
 def file_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The inventory of the data folder, marking the files that a search for run files would find."""
+    """The inventory of the data folder, marking the files that a search for run files would find.
+
+    The newest file of each kind comes first, so a stalled feed is seen at a glance.
+    """
     files = inventory(read_table(spark, tables_dir, "data_files"))
     return files.withColumn("name_matches", name_starts_with(F.col("relative_path"), SEARCH_TEXT))
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The columns and types that occur across the Parquet files."""
+    """The columns and types that occur across the Parquet files.
+
+    Run it before a merge to learn which columns would be widened or turned into text.
+    """
     files = choose_files(spread(read_table(spark, tables_dir, "data_files"), "path"), kinds=["parquet"])
     return schema_drift(inspect_contents(files))
 
 
 def sync_data_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the list of remote data files to fetch, and return the state of each."""
+    """Write the list of remote data files to fetch, and return the state of each.
+
+    Comparing sizes spares the download of everything that is already there.
+    """
     plan = mirror_plan(read_table(spark, tables_dir, "remote_tree"), read_table(spark, tables_dir, "data_files"))
     return sync_mirror(Journal(spark, work_folder(spark, "mirror")), plan, RUN_ID)
 
 
 def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The type and role that the values of each sheet column allow."""
+    """The type and role that the values of each sheet column allow.
+
+    The counts explain each verdict, such as the few stray cells that keep a column from being summed.
+    """
     rows = spread(read_table(spark, tables_dir, "report_rows"), "row_id")
     return profile(rows, text_columns(REPORT_CELLS)).drop("n_whole")
 

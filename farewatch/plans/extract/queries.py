@@ -8,58 +8,91 @@ from farewatch.sources.workspace import work_folder, write_and_read
 
 
 def ranked_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The validated offers of all captures."""
+    """The validated offers of all captures.
+
+    This is the table that everything else builds on: one row per seller and price, with its flight and rank.
+    """
     return findings.ranked_offers(read_captures(spark, tables_dir), read_rules(spark, tables_dir))
 
 
 def flight_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each capture's airline, times, stops and flight date."""
+    """Each capture's airline, times, stops and flight date.
+
+    An offer is valid only if all of these were found, so look here first when a page gives none.
+    """
     return parsing.flight_headers(read_captures(spark, tables_dir), read_rules(spark, tables_dir))
 
 
 def capture_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The failed captures, with the text that shows the failure."""
+    """The failed captures, with the text that shows the failure.
+
+    It tells whoever runs the robots that they were blocked or sent to the wrong page.
+    """
     return findings.capture_errors(read_captures(spark, tables_dir))
 
 
 def capture_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ordered lines of each capture's offer section."""
+    """The ordered lines of each capture's offer section.
+
+    It shows the text exactly as the later steps see it, which helps to debug a misread page.
+    """
     return parsing.capture_lines(read_captures(spark, tables_dir))
 
 
 def tagged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seller and the price on each line."""
+    """The seller and the price on each line.
+
+    It shows which names and amounts were recognised before any are matched up.
+    """
     return parsing.tagged_lines(read_captures(spark, tables_dir), read_rules(spark, tables_dir))
 
 
 def paired_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ranked (seller, price) pairs of each capture, before validation."""
+    """The ranked (seller, price) pairs of each capture, before validation.
+
+    Comparing it with the validated offers tells faults of pairing from faults of the page header.
+    """
     return parsing.paired_offers(read_captures(spark, tables_dir), read_rules(spark, tables_dir))
 
 
 def rejected_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the offers that validation drops to a quarantine table, and return that table."""
+    """Write the offers that validation drops to a quarantine table, and return that table.
+
+    A change in a site's layout shows up here as a surge of one reason instead of passing unnoticed.
+    """
     examined = findings.examine(read_captures(spark, tables_dir), read_rules(spark, tables_dir))
     return write_and_read(findings.rejected_offers(examined), work_folder(spark, "quarantine"))
 
 
 def capture_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What became of every capture."""
+    """What became of every capture.
+
+    Captures without offers and without an error appear in no other table.
+    """
     return findings.capture_outcomes(read_captures(spark, tables_dir), read_rules(spark, tables_dir))
 
 
 def repeated_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The prints that were saved under several names."""
+    """The prints that were saved under several names.
+
+    The ledgers go by id and by path, so they let such copies through and their offers are counted again.
+    """
     return blind_spots.repeated_captures(read_table(spark, tables_dir, "captures"))
 
 
 def unlisted_seller_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The texts before prices that found no seller."""
+    """The texts before prices that found no seller.
+
+    A text that recurs in many captures is probably a shop that should be on the seller list.
+    """
     return blind_spots.unlisted_seller_candidates(read_captures(spark, tables_dir), read_rules(spark, tables_dir))
 
 
 def discover_failure_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The captures that gave neither offers nor errors, grouped by the wording of their first page."""
+    """The captures that gave neither offers nor errors, grouped by the wording of their first page.
+
+    A large group with a wording of its own is a failure page for which no rule exists yet.
+    """
     return failure_pages.group_by_wording(read_captures(spark, tables_dir), read_rules(spark, tables_dir))
 
 

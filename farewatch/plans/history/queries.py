@@ -18,12 +18,18 @@ LATER_RUNS_FROM = "2025-12-10"
 
 
 def dedupe_keep_last(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The last appended row of each file and seller."""
+    """The last appended row of each file and seller.
+
+    The history repeats a file whenever it is extracted again; this view counts each of its sellers once.
+    """
     return keep_last(read_offers(spark, tables_dir), ["file_name", "seller"], ["row_id"])
 
 
 def stable_sort_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the whole history by route, flight date, price and append order, and return each row's stored place."""
+    """Write the whole history by route, flight date, price and append order, and return each row's stored place.
+
+    In that layout, a filter on route and date skips most files, and two sorts of one history are identical.
+    """
     offers = read_offers(spark, tables_dir)
     ordered = sort_for_writing(offers, missing_last(offers, ["route", "flight_date", "price", "row_id"]))
     stored = with_stored_position(write_and_read(ordered, work_folder(spark, "sorted-offers")))
@@ -31,7 +37,10 @@ def stable_sort_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_reprocessed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the table of current offers from the earlier runs, merge the later runs into it, and return it."""
+    """Build the table of current offers from the earlier runs, merge the later runs into it, and return it.
+
+    Unlike deduplication by seller, this also removes the sellers that only an earlier extraction saw.
+    """
     offers, is_later = read_offers(spark, tables_dir), F.col("run_id") >= LATER_RUNS_FROM
     current = revisions.CurrentOffers(Journal(spark, work_folder(spark, "current-offers")))
     current.merge("earlier-runs", offers.where(~is_later))
@@ -40,46 +49,73 @@ def replace_reprocessed_files(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def reextraction_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What changed between the last two extractions of each file."""
+    """What changed between the last two extractions of each file.
+
+    It shows what a re-uploaded print or a change of rules did to the data.
+    """
     return revisions.reextraction_diff(read_offers(spark, tables_dir))
 
 
 def category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The row count and price sum of every file name."""
+    """The row count and price sum of every file name.
+
+    This is the dashboard's breakdown without its cut to the top values.
+    """
     return totals_by(read_offers(spark, tables_dir), "file_name", "price").withColumnRenamed("total", "total_price")
 
 
 def top_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 15 most frequent values of every text column."""
+    """The 15 most frequent values of every text column.
+
+    One scan feeds all the count charts of the dashboard.
+    """
     return top_counts(read_offers(spark, tables_dir), OFFER_TEXT_COLUMNS)
 
 
 def top_category_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 30 largest sums of each measure by each main category."""
+    """The 30 largest sums of each measure by each main category.
+
+    One scan feeds all the sum charts of the dashboard.
+    """
     return top_sums(read_offers(spark, tables_dir), MAIN_CATEGORIES, MEASURES)
 
 
 def history_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rule violations of each run."""
+    """The rule violations of each run.
+
+    History also comes from older tools and manual edits, and the run tells where a fault came in.
+    """
     return quality.audit_runs(read_offers(spark, tables_dir))
 
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The prices that are far from the median of their search."""
+    """The prices that are far from the median of their search.
+
+    A price that took in a neighbouring number, or lost a digit, would distort every mean and minimum.
+    """
     return quality.price_outliers(read_offers(spark, tables_dir))
 
 
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """When each run took place and how much it added."""
+    """When each run took place and how much it added.
+
+    A run that added little, or a snapshot that has grown too large, stands out here.
+    """
     return monitoring.run_metrics(read_offers(spark, tables_dir), read_table(spark, tables_dir, "error_history"))
 
 
 def error_rate_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The share of failed captures per route and run day."""
+    """The share of failed captures per route and run day.
+
+    It shows where and since when the robots have been turned away.
+    """
     errors = read_table(spark, tables_dir, "error_history")
     return monitoring.error_rate_by_route(read_offers(spark, tables_dir), errors)
 
 
 def monitoring_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The days on which a monitored route gave no offers."""
+    """The days on which a monitored route gave no offers.
+
+    Trends across such days rest on no data, and a gap that is still open means that a robot is down.
+    """
     return monitoring.monitoring_gaps(read_offers(spark, tables_dir))

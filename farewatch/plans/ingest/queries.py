@@ -23,25 +23,37 @@ BACKLOG_RUNS = 4
 
 
 def pending_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The captures that are new or have changed, numbered by path."""
+    """The captures that are new or have changed, numbered by path.
+
+    This is the work that the next run would do, found from sizes and times without reading a page.
+    """
     pending = pending_files(read_table(spark, tables_dir, "captures"), read_table(spark, tables_dir, "file_ledger"))
     return with_position(pending.select("path", "signature", "previous_signature", "reason"), ["path"])
 
 
 def upsert_file_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The file ledger's current state after all captures have been marked as processed."""
+    """The file ledger's current state after all captures have been marked as processed.
+
+    Marking files this way lets a store skip a backlog that is not worth extracting.
+    """
     store = new_store(spark, tables_dir, file_ledger="file_ledger")
     mark_processed(store, read_table(spark, tables_dir, "captures"), RUN_ID)
     return current_signatures(store.file_ledger())
 
 
 def ingest_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The master offers after one run on top of the given history, with everything published."""
+    """The master offers after one run on top of the given history, with everything published.
+
+    Only new and changed captures are parsed; their rows join the history, and nothing in it is replaced.
+    """
     return _after_one_run(spark, tables_dir, Outputs()).offers().select("run_id", *OFFER_COLUMNS)
 
 
 def ingest_cycle_error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The error log after such a run: as published, or from the master tables if the run had nothing to publish."""
+    """The error log after such a run: as published, or from the master tables if the run had nothing to publish.
+
+    Its flag separates captures that were lost from those that gave offers all the same, then or later.
+    """
     store = _after_one_run(spark, tables_dir, Outputs(snapshot=None, report=False))
     if store.published.has(RUN_ID):
         return publishing.published_errors(store.published)
@@ -55,14 +67,20 @@ def ingest_delta_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_backlog_in_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The totals of each run when the pending captures are worked off a quarter at a time."""
+    """The totals of each run when the pending captures are worked off a quarter at a time.
+
+    After an outage, limited runs keep what a single failure can undo small.
+    """
     extractor = table_extractor(new_store(spark, tables_dir, file_ledger="file_ledger"), tables_dir, outputs=None)
     extractor.run_backlog(run_labels(RUN_MOMENT), limit=math.ceil(extractor.pending().count() / BACKLOG_RUNS))
     return run_totals(extractor.store)
 
 
 def collect_extract_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published offers, each with its upload's id, after the unseen uploads are fetched and extracted."""
+    """The published offers, each with its upload's id, after the unseen uploads are fetched and extracted.
+
+    This is the whole chain as a scheduler would call it.
+    """
     store = new_store(spark, tables_dir, id_ledger="id_ledger")
     inbox = FetchedCaptures(store, read_captures(spark, tables_dir))
     extractor = Extractor(store, inbox, read_rules(spark, tables_dir))
@@ -71,23 +89,35 @@ def collect_extract_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_reports_to_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows that the hand-kept sheets add to the offer history."""
+    """The rows that the hand-kept sheets add to the offer history.
+
+    Prices that people noted by hand are typed, ranked and validated so that reports can mix them with the rest.
+    """
     store = new_store(spark, tables_dir, offers="offer_history")
     return append_sheets(store, read_table(spark, tables_dir, "report_rows"), RUN_ID).select(*OFFER_COLUMNS)
 
 
 def flag_errors_with_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each logged error, marked by whether its file also gave offers."""
+    """Each logged error, marked by whether its file also gave offers.
+
+    Only the errors without offers stand for missing data.
+    """
     return publishing.flag_errors(read_table(spark, tables_dir, "error_history"), read_offers(spark, tables_dir))
 
 
 def publish_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The consolidated offers after the history is published along with a snapshot."""
+    """The consolidated offers after the history is published along with a snapshot.
+
+    Analysts get only the monitored routes, under the headers that they know.
+    """
     return publishing.published_offers(_published(spark, tables_dir, Outputs(report=False)))
 
 
 def export_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The offers table of the spreadsheet report, as read back."""
+    """The offers table of the spreadsheet report, as read back.
+
+    Reading it back proves that quotes, accents and line breaks survive the way to a spreadsheet.
+    """
     return publishing.run_report(_published(spark, tables_dir, Outputs(consolidated=False, snapshot=None)), RUN_ID)
 
 

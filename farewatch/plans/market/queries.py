@@ -8,61 +8,97 @@ from farewatch.sources.workspace import work_folder, write_and_read
 
 
 def best_offer_per_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cheapest seller of each search and its lead."""
+    """The cheapest seller of each search and its lead.
+
+    The lead is what the winner could have charged more and still have been the cheapest.
+    """
     return sellers.best_offer_per_search(read_offers(spark, tables_dir))
 
 
 def seller_rank_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seller scoreboard of each route."""
+    """The seller scoreboard of each route.
+
+    It shows who is on display there, who takes the top three places, and at what markup on the best price.
+    """
     return sellers.seller_rank_share(read_offers(spark, tables_dir))
 
 
 def seller_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Who is cheaper when two sellers offer the same search."""
+    """Who is cheaper when two sellers offer the same search.
+
+    Only shared searches count, so a seller does not look cheap merely for serving cheap routes.
+    """
     return sellers.seller_head_to_head(read_offers(spark, tables_dir))
 
 
 def airline_vs_agencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How agencies compare with each airline's own price."""
+    """How agencies compare with each airline's own price.
+
+    An airline learns from it on which routes its own site is being undersold.
+    """
     return sellers.airline_vs_agencies(read_offers(spark, tables_dir), read_table(spark, tables_dir, "seller_names"))
 
 
 def advance_purchase_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The best fare of each route by days ahead."""
+    """The best fare of each route by days ahead.
+
+    It tells how early to book, and its quartiles how far that advice can be trusted.
+    """
     return fares.advance_purchase_curve(read_offers(spark, tables_dir))
 
 
 def daily_route_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily fare trend of each route."""
+    """The daily fare trend of each route.
+
+    The weekly mean and ratio take out the rhythm of weekdays, so that real movements show.
+    """
     return fares.daily_route_fares(read_offers(spark, tables_dir))
 
 
 def fare_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """From when to when each price held."""
+    """From when to when each price held.
+
+    Most observations repeat the day before, so this is a much smaller table with the same price history.
+    """
     return fares.fare_periods(read_offers(spark, tables_dir))
 
 
 def fare_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Offers by route, airline and stop type, with subtotals and a grand total."""
+    """Offers by route, airline and stop type, with subtotals and a grand total.
+
+    Distinct files cannot be added up by a dashboard, so every level is worked out here.
+    """
     return fares.fare_rollup(read_offers(spark, tables_dir))
 
 
 def cheapest_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cheapest return for each outbound fare."""
+    """The cheapest return for each outbound fare.
+
+    The robots search one way only, while most travellers want to come back.
+    """
     return fares.cheapest_round_trips(read_offers(spark, tables_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate price percentiles per route and airline."""
+    """Approximate price percentiles per route and airline.
+
+    They come from one scan without a sort, which is cheap enough to repeat after every run.
+    """
     return sketches.price_percentiles(read_offers(spark, tables_dir))
 
 
 def approx_distinct_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store a sketch per route and month, and estimate the distinct files and flights from the stored sketches."""
+    """Store a sketch per route and month, and estimate the distinct files and flights from the stored sketches.
+
+    Sketches can be merged, so a total for any span of months needs no further scan of the offers.
+    """
     stored = write_and_read(sketches.coverage_sketches(read_offers(spark, tables_dir)), work_folder(spark, "coverage"))
     return sketches.coverage(stored)
 
 
 def approx_frequent_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The most watched combinations of route and flight date."""
+    """The most watched combinations of route and flight date.
+
+    It shows where the robots spend their searches, with memory that does not grow with the number of trips.
+    """
     return sketches.frequent_trips(read_offers(spark, tables_dir))

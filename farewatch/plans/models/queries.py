@@ -10,29 +10,44 @@ from farewatch.sources.workspace import work_folder
 
 
 def seller_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One competitiveness rating per seller."""
+    """One competitiveness rating per seller.
+
+    A plain share of wins would flatter the sellers that meet only weak rivals.
+    """
     return ratings.seller_strength(read_offers(spark, tables_dir))
 
 
 def seller_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A like-for-like price level per seller."""
+    """A like-for-like price level per seller.
+
+    A plain mean price would mostly tell which routes and dates a seller serves.
+    """
     return ratings.seller_price_index(read_offers(spark, tables_dir))
 
 
 def fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The expected price of each held-out offer. The errors of model and baseline are logged and stored."""
+    """The expected price of each held-out offer. The errors of model and baseline are logged and stored.
+
+    An offer far below its expected price is a bargain.
+    """
     scored = forecasts.predict_fares(read_offers(spark, tables_dir), HOLDOUT_FROM)
     journal = Journal(spark, work_folder(spark, "models"))
     return forecasts.record(journal, "expected_fares", scored, forecasts.fare_errors).drop("baseline_price")
 
 
 def fare_drop_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The chance of a lower fare at each held-out trip's next search. The errors are logged and stored."""
+    """The chance of a lower fare at each held-out trip's next search. The errors are logged and stored.
+
+    A high chance is a reason to wait before buying.
+    """
     scored = forecasts.predict_drops(read_offers(spark, tables_dir), HOLDOUT_FROM)
     journal = Journal(spark, work_folder(spark, "models"))
     return forecasts.record(journal, "fare_drops", scored, forecasts.drop_errors).drop("baseline_probability")
 
 
 def route_curve_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each route's fare profile and its cluster."""
+    """Each route's fare profile and its cluster.
+
+    Routes of one cluster can share their advice on when to book.
+    """
     return curves.route_clusters(read_offers(spark, tables_dir))

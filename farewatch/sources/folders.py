@@ -28,6 +28,7 @@ from farewatch.sources.location import Location
 from farewatch.sources.workspace import materialize
 
 BYTES_PER_TASK = 128 * 2**20
+SMALLEST_PIECE_BYTES = 4 * 2**20
 FILES_PER_TASK = 1_000
 ENTRIES_PER_LISTING_TASK = 10_000
 
@@ -151,17 +152,24 @@ def list_files(
 
 
 class Workload(NamedTuple):
-    """How many tasks should share some files, and the size of the largest file."""
+    """How many tasks should share some files, the bytes at which to split a file, and the size of the largest."""
 
     tasks: int
+    piece_bytes: int
     largest: int
 
 
 def workload(files: DataFrame) -> Workload:
-    """The work of opening the listed files. The listing's own size says nothing about that."""
-    n_files, n_bytes, largest = files.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).first()
-    needed = math.ceil(n_files / FILES_PER_TASK + (n_bytes or 0) / BYTES_PER_TASK)
-    return Workload(max(1, needed, min(n_files, files.sparkSession.sparkContext.defaultParallelism)), largest or 0)
+    """The work of opening the listed files. The listing's own size says nothing about that.
+
+    Files are split so that every core gets a share even if one file holds most of the bytes.
+    """
+    sizes = (F.coalesce(total("size_bytes"), F.lit(0)) for total in (F.sum, F.max))
+    n_files, n_bytes, largest = files.agg(F.count("*"), *sizes).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    piece_bytes = min(BYTES_PER_TASK, max(SMALLEST_PIECE_BYTES, n_bytes // (4 * cores)))
+    needed = math.ceil(n_files / FILES_PER_TASK + n_bytes / BYTES_PER_TASK)
+    return Workload(max(1, needed, min(cores, n_files + n_bytes // piece_bytes)), piece_bytes, largest)
 
 
 def copy_file(source: Folder, source_path: str, target: Folder, target_path: str) -> None:

@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, DataType, NullType, StructField
 from farewatch.functions.files import path_order
 from farewatch.operators.variants import Variant
 from farewatch.schemas import LONG, TEXT, table
-from farewatch.sources.folders import BYTES_PER_TASK, Folder, describe, workload
+from farewatch.sources.folders import Folder, describe, workload
 from farewatch.sources.formats import FILE_END, CsvPiece, ParquetPiece, classify, convert
 from farewatch.sources.workspace import materialize
 
@@ -62,16 +62,18 @@ class TabularFiles:
     Whatever is then made of `rows` holds only if `met_damage` is false afterwards.
     """
 
-    def __init__(self, folder: Folder, files: DataFrame, piece_bytes: int = BYTES_PER_TASK, footers_only: bool = False):
+    def __init__(self, folder: Folder, files: DataFrame, piece_bytes: int | None = None, footers_only: bool = False):
         self.folder = folder
         self._damage = files.sparkSession.sparkContext.accumulator(0) if footers_only else None
-        self._tasks, largest = workload(files)
+        work = workload(files)
+        self._tasks, piece_bytes = work.tasks, piece_bytes or work.piece_bytes
         starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes"), F.lit(piece_bytes))).alias("start")
         following = F.col("start") + piece_bytes
         end = F.when(following <= F.col("size_bytes"), following).otherwise(FILE_END)
         ranges = files.select("*", starts).withColumn("end", end)
-        self.pieces = materialize(_inspect(ranges.repartition(self._tasks), folder, footers_only), "inspection")
-        if largest >= piece_bytes:
+        self._n_split = ranges.where(~_is_whole_file()).count() if work.largest >= piece_bytes else 0
+        self.pieces = materialize(_inspect(self._dealt(ranges), folder, footers_only), "inspection")
+        if self._n_split:
             self.pieces = self._reconciled(self.pieces)
 
     def report(self) -> DataFrame:
@@ -128,7 +130,7 @@ class TabularFiles:
         schema, folder, needed, damage = to_arrow_schema(result), self.folder, set(wanted), self._damage
 
         def read(piece: dict) -> Iterator[_Chunk]:
-            with folder.open(piece["path"]) as stream:
+            with _open(folder, piece) as stream:
                 start = 0
                 try:
                     for batch in filter(len, _reader(stream, piece).batches(needed)):
@@ -144,7 +146,14 @@ class TabularFiles:
             return (_widened(alike, names, schema) for alike in _by_schema(chunks))
 
         filled = self.pieces.where(F.col("error").isNull() & (F.col("n_rows") > 0))
-        return filled.select(*_PIECE.names).repartition(self._tasks).mapInArrow(read_task, result)
+        return self._dealt(filled.select(*_PIECE.names)).mapInArrow(read_task, result)
+
+    def _dealt(self, pieces: DataFrame) -> DataFrame:
+        """Share out the pieces. Those of large files are dealt apart, or chance would give one task several."""
+        if not self._n_split:
+            return pieces.repartition(self._tasks)
+        split = pieces.where(~_is_whole_file()).repartitionByRange(min(self._n_split, 4 * self._tasks), "path", "end")
+        return split.union(pieces.where(_is_whole_file()).repartition(self._tasks))
 
     def _reconciled(self, pieces: DataFrame) -> DataFrame:
         """Inspect again the CSV pieces that began inside a record, and then let one bad piece condemn its file."""
@@ -159,6 +168,10 @@ class TabularFiles:
             pieces = materialize(settled.union(_inspect(moved, self.folder)), "inspection")
 
 
+def _is_whole_file() -> Column:
+    return (F.col("start") == 0) & (F.col("end") == FILE_END)
+
+
 class _Chunk(NamedTuple):
     """Consecutive rows of one piece of a file."""
 
@@ -201,10 +214,7 @@ def _inspect(pieces: DataFrame, folder: Folder | None, footers_only: bool = Fals
     def attempt(piece: dict) -> dict:
         skim = footers_only and piece["kind"] == "parquet"
         try:
-            if folder is None:
-                stream = pa.BufferReader(piece["content"])
-            else:
-                stream = folder.peek(piece["path"]) if skim else folder.open(piece["path"])
+            stream = _open(folder, piece, skim) if folder else pa.BufferReader(piece["content"])
         except _UNAVAILABLE as error:
             return {"error": describe(error)}
         reader = _reader(stream, piece)
@@ -229,6 +239,11 @@ def _inspect(pieces: DataFrame, folder: Folder | None, footers_only: bool = Fals
     return pieces.select(*_PIECE.names, *([] if folder else ["content"])).mapInArrow(inspect_task, _INSPECTED)
 
 
+def _open(folder: Folder, piece: dict, skim: bool = False) -> pa.NativeFile:
+    is_whole = piece["start"] == 0 and piece["end"] == FILE_END
+    return folder.open(piece["path"]) if is_whole and not skim else folder.peek(piece["path"])
+
+
 def _reader(stream: pa.NativeFile, piece: dict) -> ParquetPiece | CsvPiece:
     return (CsvPiece if piece["kind"] == "csv" else ParquetPiece)(stream, piece["start"], piece["end"])
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from farewatch.plans.extract.decoding import page_texts
 from farewatch.sources import formats
 from farewatch.sources.captures import decode_files, pdf_pages, text_pages
-from farewatch.sources.folders import Folder, list_files
+from farewatch.sources.folders import BYTES_PER_TASK, Folder, list_files, workload
 from farewatch.sources.formats import DELIMITERS, CsvPiece
 from farewatch.sources.tabular import TabularFiles, input_order
 from tests.prints import NOON, parquet_bytes, write_files
@@ -48,6 +48,15 @@ def test_an_absent_folder_is_empty(spark, tmp_path):
     assert list_files(spark, Folder.at(spark, tmp_path / "nowhere"), recursive=True).isEmpty()
 
 
+def test_one_big_file_is_shared_by_all_cores_and_no_piece_exceeds_a_task(spark):
+    def work(*sizes: int):
+        return workload(spark.createDataFrame([(size,) for size in sizes], "size_bytes long"))
+
+    assert work().tasks == work(1000).tasks == 1
+    assert work(10**8).tasks == spark.sparkContext.defaultParallelism and work(10**8).piece_bytes < 10**7
+    assert work(1000 * BYTES_PER_TASK, 1)[:2] == (1001, BYTES_PER_TASK)
+
+
 @pytest.mark.parametrize("path", ["data/../secret", "other/file"])
 def test_paths_cannot_leave_their_folder(spark, tmp_path, path):
     with pytest.raises(PermissionError), Folder.at(spark, tmp_path / "data").create(path):
