@@ -8,9 +8,10 @@ from importlib import import_module
 from textwrap import fill, indent
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farewatch.functions.dates import run_label
-from farewatch.functions.files import FILE_KINDS
+from farewatch.functions.files import FILE_KINDS, name_matches
 from farewatch.plans.collect.collector import FetchFailed, collect, copy_by_id
 from farewatch.plans.collect.uploads import Watch
 from farewatch.plans.datasets.catalog import inventory, schema_drift
@@ -31,7 +32,7 @@ from farewatch.sources.journal import Journal
 from farewatch.sources.workspace import scratch_space
 from farewatch.streaming.fares import FareBoard, FareDropAlerts
 from farewatch.streaming.health import ErrorFlags, HourlyHealth, RobotCheckEpisodes
-from farewatch.streaming.ingestion import start_inbox_watch
+from farewatch.streaming.ingestion import start_inbox_polling, start_inbox_watch
 from farewatch.streaming.run_files import MergedRunFiles
 from farewatch.streaming.runner import Schedule
 from farewatch.streaming.sources import watch_prints, watch_table
@@ -97,6 +98,12 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
         _extractor(spark, args).run(_run_id(args), args.limit)
 
 
+def _reextract(spark: SparkSession, args: Arguments) -> None:
+    """Extract prints again although they have not changed, such as after adding sellers."""
+    extractor = _extractor(spark, args)
+    extractor.reextract(_run_id(args), extractor.source.listing().where(name_matches(F.col("path"), args.pattern)))
+
+
 def _workflow(spark: SparkSession, args: Arguments) -> None:
     """Collect, then extract and publish."""
     extractor, manifest = _extractor(spark, args), spark.read.parquet(args.manifest)
@@ -104,9 +111,13 @@ def _workflow(spark: SparkSession, args: Arguments) -> None:
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
-    """Extract prints as they arrive in the inbox."""
-    arrivals = watch_prints(spark, args.inbox, args.limit)
-    start_inbox_watch(arrivals, _extractor(spark, args), _schedule(args)).awaitTermination()
+    """Keep extracting the prints that arrive or change in the inbox."""
+    extractor, schedule = _extractor(spark, args), _schedule(args)
+    if args.arrivals_only:
+        query = start_inbox_watch(watch_prints(spark, args.inbox, args.limit), extractor, schedule)
+    else:
+        query = start_inbox_polling(extractor, schedule, args.limit)
+    query.awaitTermination()
 
 
 def _live(spark: SparkSession, args: Arguments) -> None:
@@ -227,7 +238,8 @@ def _parser() -> argparse.ArgumentParser:
     uploads.add_argument("--remote", help="folder that holds each upload under its id; without it nothing is copied")
     prints.add_argument("--format", choices=DECODERS, default="pdf", help="how the prints are decoded")
     prints.add_argument("--sellers", help="Parquet table of (seller, airline_priority) to use instead of the built-in")
-    prints.add_argument("--limit", type=int, help="take at most so many files per run")
+    batches = argparse.ArgumentParser(add_help=False, parents=[prints])
+    batches.add_argument("--limit", type=int, help="take at most so many files per run")
     outputs.add_argument("--routes", nargs="+", default=MONITORED_ROUTES, help="the routes to publish")
     outputs.add_argument("--consolidated", action=argparse.BooleanOptionalAction, default=True)
     outputs.add_argument("--snapshot", choices=["cumulative", "delta", "none"], default="cumulative")
@@ -247,12 +259,16 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_collect, store, run, inbox, uploads)
 
-    option = command(_extract, store, run, inbox, prints, outputs)
+    option = command(_extract, store, run, inbox, batches, outputs)
     option("--until-done", action="store_true", help="repeat runs until nothing is pending")
 
-    command(_workflow, store, run, inbox, uploads, prints, outputs)
+    option = command(_reextract, store, run, inbox, prints, outputs)
+    option("--pattern", default="*", help="shell pattern of the file names")
+
+    command(_workflow, store, run, inbox, uploads, batches, outputs)
 
-    command(_watch, store, inbox, prints, outputs, polling)
+    option = command(_watch, store, inbox, batches, outputs, polling)
+    option("--arrivals-only", action="store_true", help="use Spark's file source: no rewritten, empty or '_' files")
 
     option = command(_live, polling)
     option("view", choices=[*STORE_VIEWS, *CAPTURE_VIEWS, "run-files"])

@@ -4,12 +4,14 @@ Names match inside words, so a new seller can take prices from a listed one as w
 Both sets of rules read each capture in the same row, so only the totals are shuffled.
 """
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions.columns import record
+from farewatch.functions.text import longest_name_pattern, squeeze
 from farewatch.plans.extract.blind_spots import unlisted_seller_candidates
 from farewatch.plans.extract.findings import examine
 from farewatch.rules import Rules
@@ -25,6 +27,11 @@ def with_likely_sellers(captures: DataFrame, rules: Rules, n: int = 10) -> Rules
     return replace(rules, sellers=(*rules.sellers, *(row.candidate for row in top)))
 
 
+def captures_naming(captures: DataFrame, sellers: Iterable[str]) -> DataFrame:
+    """The captures whose text holds one of the names. Adding or removing those sellers can change no other."""
+    return captures.where(squeeze(F.array_join("pages", "")).rlike(longest_name_pattern(sellers)))
+
+
 def rule_change_impact(captures: DataFrame, current: Rules, proposed: Rules) -> DataFrame:
     """Per seller: its valid offers and first places under both rules, and the offers that it would gain and lose."""
     first = examine(captures.select("file_name", "pages", F.col("pages").alias("same_pages")), current)

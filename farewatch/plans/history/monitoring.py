@@ -1,8 +1,8 @@
-"""How well the monitoring ran: the size of each run, its failures, and the days that it missed."""
+"""How well the monitoring ran: the size of each run, its failures, and the days and sellers that it missed."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.functions.dates import iso_utc, run_instant
@@ -58,6 +58,61 @@ def error_rate_by_route(offers: DataFrame, errors: DataFrame) -> DataFrame:
     return days.withColumn("failure_rate", F.col("n_failed") / F.col("n_attempts"))
 
 
+def open_failures(offers: DataFrame, errors: DataFrame) -> DataFrame:
+    """The file names that have given only errors since they last gave offers, or that never gave any.
+
+    `error_code` is that of the last run, the smaller if it logged two. A name meets its last good run
+    with one row per failed run, however often it was logged.
+    """
+    named = F.col("file_name").isNotNull()
+    last_good = offers.where(named).groupBy("file_name").agg(F.max("run_id").alias("last_good_run"))
+    failed_runs = errors.where(named).groupBy(*SEARCH).agg(F.min("error_code").alias("error_code"))
+    return (
+        failed_runs.join(last_good, "file_name", "left")
+        .where(F.col("last_good_run").isNull() | (F.col("run_id") > F.col("last_good_run")))
+        .groupBy("file_name", route_of(F.col("file_name")).alias("route"), "last_good_run")
+        .agg(
+            F.min("run_id").alias("failing_since"),
+            F.max("run_id").alias("last_run"),
+            F.count("*").alias("n_failed_runs"),
+            F.max_by("error_code", "run_id").alias("error_code"),
+        )
+    )
+
+
+def seller_presence_drift(offers: DataFrame, baseline_days: int = 14, alarm_sigmas: float = 4.0) -> DataFrame:
+    """Per search day and seller: in how many searches it appeared, and how many its recent share would give.
+
+    The share is that of the `baseline_days` before. `sigmas` is the difference in Poisson standard deviations, and
+    a dropout is a shortfall of over `alarm_sigmas` and over half. Each day's count is carried forward to the days
+    whose baseline it joins, so a seller that vanished still has rows, without a grid of all sellers and days.
+    """
+    day, seller, n_present, expected = map(F.col, ("search_date", "seller", "n_present", "expected"))
+    # A null seller stands for all of the day's searches.
+    own_and_all = F.explode(F.array(seller, F.lit(None))).alias("seller")
+    appearances = offers.dropna(subset=["file_name", "seller", "search_date"]).select(day, *SEARCH, own_and_all)
+    daily = appearances.distinct().groupBy(day, seller).count()
+    counts = (
+        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
+        .groupBy(F.date_add(day, "age").alias("search_date"), seller)
+        .agg(
+            F.sum(F.when(F.col("age") == 0, F.col("count")).otherwise(0)).alias("n_present"),
+            F.sum(F.when(F.col("age") > 0, F.col("count"))).alias("n_earlier"),
+        )
+    )
+
+    def of_all(name: str) -> Column:
+        return F.max(F.when(seller.isNull(), F.col(name))).over(Window.partitionBy(day))
+
+    usual_share = F.col("n_earlier") / of_all("n_earlier")
+    compared = counts.withColumns({"n_searches": of_all("n_present"), "expected": usual_share * of_all("n_present")})
+    sigmas = (n_present - expected) / F.sqrt(expected)
+    is_dropout = (sigmas < -alarm_sigmas) & (n_present < expected / 2)
+    return compared.where(seller.isNotNull() & (expected > 0)).select(
+        day, seller, "n_searches", n_present, expected, sigmas.alias("sigmas"), is_dropout.alias("is_dropout")
+    )
+
+
 def monitoring_gaps(offers: DataFrame, routes: Sequence[str] = MONITORED_ROUTES) -> DataFrame:
     """The stretches of days without any offer on a monitored route, within the calendar of the whole history."""
     day = F.col("search_date")

@@ -113,6 +113,22 @@ def error_rate_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.error_rate_by_route(read_offers(spark, tables_dir), errors)
 
 
+def open_capture_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The captures that are still failing, since when, and with which error.
+
+    This is the robots' retry list: errors that a later run has made good are left out.
+    """
+    return monitoring.open_failures(read_offers(spark, tables_dir), read_table(spark, tables_dir, "error_history"))
+
+
+def seller_presence_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each seller's daily appearances against its share of the two weeks before, with sudden dropouts marked.
+
+    When a site renames a seller, its prices are lost without any error. Only this shortfall shows it.
+    """
+    return monitoring.seller_presence_drift(read_offers(spark, tables_dir))
+
+
 def monitoring_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The days on which a monitored route gave no offers.
 

@@ -109,6 +109,34 @@ FROM failures FULL JOIN successes USING (run_id, file_name)
 WHERE file_name IS NOT NULL GROUP BY route, run_day
 """
 
+OPEN_FAILURES = f"""
+SELECT file_name, {ROUTE_OF_FILE} AS route, last_good_run, min(run_id) AS failing_since, max(run_id) AS last_run,
+    count(DISTINCT run_id) AS n_failed_runs, first(error_code ORDER BY run_id DESC, error_code NULLS LAST) AS error_code
+FROM (
+    SELECT *, (SELECT max(run_id) FROM offer_history WHERE file_name = errors.file_name) AS last_good_run
+    FROM error_history AS errors WHERE file_name IS NOT NULL
+)
+WHERE coalesce(run_id > last_good_run, true) GROUP BY file_name, last_good_run
+"""
+
+SELLER_PRESENCE_DRIFT = f"""
+WITH seen AS (
+    SELECT DISTINCT search_date, run_id, file_name, seller FROM offer_history
+    WHERE {not_null("search_date", "file_name", "seller")}
+), days AS (SELECT search_date, count(DISTINCT (run_id, file_name)) AS n FROM seen GROUP BY ALL),
+present AS (SELECT search_date, seller, count(*) AS n FROM seen GROUP BY ALL),
+totals AS (
+    SELECT today.search_date, today.n AS n_searches, sum(past.n) AS n_earlier
+    FROM days AS today JOIN days AS past ON today.search_date - past.search_date BETWEEN 1 AND 14 GROUP BY ALL
+), baselines AS (
+    SELECT totals.search_date, seller, n_searches, sum(past.n) / max(n_earlier) * max(n_searches) AS expected
+    FROM totals JOIN present AS past ON totals.search_date - past.search_date BETWEEN 1 AND 14 GROUP BY ALL
+)
+SELECT search_date, seller, n_searches, coalesce(n, 0) AS n_present, expected,
+    (n_present - expected) / sqrt(expected) AS sigmas, sigmas < -4 AND n_present < expected / 2 AS is_dropout
+FROM baselines LEFT JOIN present USING (search_date, seller)
+"""
+
 MONITORING_GAPS = f"""
 WITH calendar AS (
     SELECT unnest(generate_series(min(search_date), max(search_date), INTERVAL 1 DAY))::DATE AS day FROM offer_history

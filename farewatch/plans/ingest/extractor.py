@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farewatch.functions.dates import run_label
 from farewatch.operators.ordering import first_rows
 from farewatch.plans.extract.findings import accepted_offers, examine, logged_errors, rejected_offers
-from farewatch.plans.ingest.ledger import pending_files
+from farewatch.plans.ingest.ledger import pending_files, with_signature
 from farewatch.plans.ingest.publishing import Outputs, publish_run
 from farewatch.plans.store import Store
 from farewatch.rules import DEFAULT_RULES, LOCAL_ZONE, Rules
@@ -68,10 +68,16 @@ class Extractor:
         appended again beside its old rows. With nothing pending nothing is written.
         """
         with scratch_space(self.store.spark):
-            staged = self.stage(run_id, limit, among)
-            report = self.finish(staged) if staged else RunReport(run_id)
-        log.info("Run %s: %d files, %d new offers, %d new errors", *astuple(report))
-        return report
+            return self._conclude(run_id, self.stage(run_id, limit, among))
+
+    def reextract(self, run_id: str, among: DataFrame) -> RunReport:
+        """Extract this part of the source's listing whatever the ledger says, as is needed after a change of rules.
+
+        The new rows are appended beside the old ones, like those of a changed file.
+        """
+        with scratch_space(self.store.spark):
+            draft = self.store.master.begin(run_id)
+            return self._conclude(run_id, self._write(draft, materialize(with_signature(among), "chosen")))
 
     def run_backlog(self, run_ids: Iterable[str], limit: int | None) -> list[RunReport]:
         """Repeat limited runs, each under the next label, until nothing is pending."""
@@ -97,10 +103,7 @@ class Extractor:
         draft = self.store.master.begin(run_id)
         files = self.pending(among)
         files = first_rows(files, ["path"], limit) if limit and limit > 0 else materialize(files, "pending")
-        if files.isEmpty():
-            return None
-        captures, lineage = self.source.load(files), self.source.lineage
-        return StagedRun(draft, files, extract_into(self.store, draft, run_id, captures, self.rules, lineage))
+        return self._write(draft, files)
 
     def finish(self, staged: StagedRun) -> RunReport:
         """The second half: publish, and only then record the files and commit."""
@@ -111,6 +114,17 @@ class Extractor:
         staged.draft.commit()
         return report
 
+    def _write(self, draft: Draft, files: DataFrame) -> StagedRun | None:
+        if files.isEmpty():
+            return None
+        run_id, captures, lineage = draft.entry.label, self.source.load(files), self.source.lineage
+        return StagedRun(draft, files, extract_into(self.store, draft, run_id, captures, self.rules, lineage))
+
+    def _conclude(self, run_id: str, staged: StagedRun | None) -> RunReport:
+        report = self.finish(staged) if staged else RunReport(run_id)
+        log.info("Run %s: %d files, %d new offers, %d new errors", *astuple(report))
+        return report
+
 
 def extract_into(
     store: Store, draft: Draft, run_id: str, captures: DataFrame, rules: Rules, lineage: Sequence[str] = ()

@@ -15,11 +15,16 @@ def current_signatures(ledger: DataFrame) -> DataFrame:
     return keep_last(ledger, ["path"], order).select(*FILE_LEDGER.names)
 
 
+def with_signature(listing: DataFrame) -> DataFrame:
+    """The listed files with the `signature` of their present version."""
+    return listing.withColumn("signature", signature(F.col("size_bytes"), F.col("modified_at")))
+
+
 def pending_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """The listed files whose `signature` is not their latest in the ledger, with that `previous_signature`."""
     known = current_signatures(ledger).select("path", F.col("signature").alias("previous_signature"))
     return (
-        listing.withColumn("signature", signature(F.col("size_bytes"), F.col("modified_at")))
+        with_signature(listing)
         .join(known, "path", "left")
         .where(~F.col("signature").eqNullSafe(F.col("previous_signature")))
         .withColumn("reason", F.when(F.col("previous_signature").isNull(), "new").otherwise("changed"))

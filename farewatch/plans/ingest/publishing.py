@@ -53,6 +53,11 @@ class Outputs:
     snapshot: Literal["cumulative", "delta"] | None = "cumulative"
     report: bool = True
 
+    @property
+    def need_history(self) -> bool:
+        """Whether anything to be published depends on earlier runs."""
+        return self.consolidated or self.report or self.snapshot == "cumulative"
+
 
 def flag_errors(errors: DataFrame, offers: DataFrame) -> DataFrame:
     """The errors with `in_both`: whether their file has any offer, from any run and on any route."""
@@ -81,12 +86,16 @@ def publish(journal: Journal, offers: DataFrame, errors: DataFrame, run_id: str,
 def publish_run(store: Store, run_id: str, new_offers: DataFrame, new_errors: DataFrame, outputs: Outputs) -> None:
     """Publish the store's history together with the rows of a run that is about to be committed.
 
-    A run that gave no rows publishes nothing once the history has both offers and errors.
+    A run that gave no rows publishes nothing once the history has both offers and errors. For a delta snapshot
+    alone the history is not even listed, since a filter by run would still have to open each of its files.
     """
-    offers, errors = store.offers(), store.errors()
-    if not (new_offers.isEmpty() and new_errors.isEmpty()) or offers.isEmpty() or errors.isEmpty():
-        offers = offers.unionByName(new_offers, allowMissingColumns=True)
-        publish(store.published, offers, errors.unionByName(new_errors), run_id, outputs)
+    offers, errors = new_offers, new_errors
+    if offers.isEmpty() and errors.isEmpty() and not (store.offers().isEmpty() or store.errors().isEmpty()):
+        return
+    if outputs.need_history:
+        offers = store.offers().unionByName(new_offers, allowMissingColumns=True)
+        errors = store.errors().unionByName(new_errors)
+    publish(store.published, offers, errors, run_id, outputs)
 
 
 def published_offers(journal: Journal, schema: StructType = OFFER) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farewatch.operators.ordering import with_position
 from farewatch.plans.defaults import RUN_ID, RUN_MOMENT, WATCH, new_store, store_with_history, table_extractor
+from farewatch.plans.extract.trials import captures_naming, with_likely_sellers
 from farewatch.plans.ingest import publishing
 from farewatch.plans.ingest.accounting import run_totals
 from farewatch.plans.ingest.extractor import Extractor, run_labels
@@ -14,7 +15,8 @@ from farewatch.plans.ingest.publishing import Outputs
 from farewatch.plans.ingest.sheets import append_sheets
 from farewatch.plans.ingest.workflow import FetchedCaptures, collect_and_extract
 from farewatch.plans.store import Store
-from farewatch.schemas import ID_LEDGER, OFFER, OFFER_COLUMNS, table
+from farewatch.schemas import ID_LEDGER, LISTING, OFFER, OFFER_COLUMNS, table
+from farewatch.sources.captures import CaptureTable
 from farewatch.sources.journal import Journal
 from farewatch.sources.tables import read_captures, read_offers, read_rules, read_table
 from farewatch.sources.workspace import work_folder
@@ -76,6 +78,19 @@ def ingest_backlog_in_batches(spark: SparkSession, tables_dir: str) -> DataFrame
     return run_totals(extractor.store)
 
 
+def backfill_new_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offers that a run appends when the ten likeliest unlisted names have joined the seller list.
+
+    The ledger keeps ordinary runs away from old captures. This run parses again just those that show a new name.
+    """
+    captures, rules = read_captures(spark, tables_dir), read_rules(spark, tables_dir)
+    extended = with_likely_sellers(captures, rules)
+    affected = captures_naming(captures, set(extended.sellers) - set(rules.sellers)).select(*LISTING.names)
+    store = new_store(spark, tables_dir, file_ledger="file_ledger")
+    Extractor(store, CaptureTable(captures), extended, outputs=None).reextract(RUN_ID, affected)
+    return store.offers().select(*OFFER_COLUMNS)
+
+
 def collect_extract_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published offers, each with its upload's id, after the unseen uploads are fetched and extracted.
 

@@ -1,12 +1,13 @@
 """How fares move.
 
-The windows here run over rows that were aggregated to one per day, so the calendar bounds them
-however many offers a route has.
+The windows here run over rows that were aggregated to one per day, or per day and seller, so the
+calendar bounds them however many offers a route has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farewatch.functions.columns import first_case
 from farewatch.functions.prices import is_fare
 from farewatch.operators.quantiles import exact_quantiles
 from farewatch.plans.market.offers import usable_offers
@@ -65,6 +66,31 @@ def fare_periods(offers: DataFrame) -> DataFrame:
     )
 
 
+def price_leadership(offers: DataFrame, reaction_days: int = 3) -> DataFrame:
+    """Per seller and direction: its price moves, and how many of them follow, accompany or lead a rival's.
+
+    A move is a change in the seller's lowest daily price for a flight. It follows if a rival moved the same way on
+    that flight in the `reaction_days` before. Failing that it is joint if one did on the same day, and failing that
+    it leads if one does in the days after. Rivals' moves are all moves less the seller's own, so none are paired.
+    """
+    direction = F.when(F.col("price") < F.col("previous_price"), "cut").otherwise("rise")
+    moves = fare_periods(offers).where(F.col("previous_price").isNotNull()).withColumn("direction", direction)
+    flight = [name for name in FLIGHT_LISTING if name != "seller"]
+
+    def rival_moved(first_day: int, last_day: int) -> Column:
+        days = Window.orderBy(F.unix_date("valid_from")).rangeBetween(first_day, last_day)
+        own, everyone = (F.count("*").over(days.partitionBy(*keys, "direction")) for keys in (FLIGHT_LISTING, flight))
+        return own < everyone
+
+    roles = {"n_following": (-reaction_days, -1), "n_joint": (0, 0), "n_leading": (1, reaction_days)}
+    role = first_case((rival_moved(*days), name) for name, days in roles.items())
+    return (
+        moves.withColumn("role", role)
+        .groupBy("seller", "direction")
+        .agg(F.count("*").alias("n_moves"), *(F.count_if(F.col("role") == name).alias(name) for name in roles))
+    )
+
+
 def fare_rollup(offers: DataFrame) -> DataFrame:
     """Offers by route, airline and stop type with subtotals; `depth` says by how many of them a row is grouped."""
     levels = ["route", "airline", "stop_type"]

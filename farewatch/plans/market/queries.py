@@ -63,6 +63,14 @@ def fare_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fares.fare_periods(read_offers(spark, tables_dir))
 
 
+def price_leadership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sellers cut or raise a flight's price first, and which react.
+
+    Watching the leaders gives notice of where the other sellers' fares will go.
+    """
+    return fares.price_leadership(read_offers(spark, tables_dir))
+
+
 def fare_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offers by route, airline and stop type, with subtotals and a grand total.
 

@@ -91,6 +91,21 @@ SELECT {_LISTING}, valid_from, lead(valid_from) OVER listing AS valid_to, price,
 FROM periods WINDOW listing AS (PARTITION BY {_LISTING} ORDER BY valid_from)
 """
 
+PRICE_LEADERSHIP = f"""
+WITH moves AS (
+    SELECT *, if(price < previous_price, 'cut', 'rise') AS direction FROM ({FARE_PERIODS})
+    WHERE previous_price IS NOT NULL
+), timed AS (
+    SELECT route, flight_date, airline, time_2, own.seller, own.valid_from, direction,
+        min(other.valid_from - own.valid_from) FILTER (other.seller <> own.seller) AS first_rival
+    FROM moves AS own JOIN moves AS other USING (route, flight_date, airline, time_2, direction)
+    WHERE abs(other.valid_from - own.valid_from) <= 3 GROUP BY ALL
+)
+SELECT seller, direction, count(*) AS n_moves, count(*) FILTER (first_rival < 0) AS n_following,
+    count(*) FILTER (first_rival = 0) AS n_joint, count(*) FILTER (first_rival > 0) AS n_leading
+FROM timed GROUP BY ALL
+"""
+
 FARE_ROLLUP = f"""
 SELECT (3 - grouping(route) - grouping(airline) - grouping(stop_type))::INTEGER AS depth, route, airline, stop_type,
     count(*) AS n_offers, count(DISTINCT file_name) AS n_files,

@@ -1,11 +1,13 @@
 """The collector and the extractor as streams, writing to the same kind of store as their batch runs."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farewatch.plans.collect.uploads import Watch, unseen_uploads
-from farewatch.plans.ingest.extractor import Extractor, extract_into
+from farewatch.plans.ingest.extractor import Extractor, extract_into, run_labels
 from farewatch.plans.ingest.publishing import Outputs, publish_run
 from farewatch.plans.store import Store
 from farewatch.rules import DEFAULT_RULES, Rules
@@ -49,6 +51,25 @@ def start_inbox_watch(arrivals: DataFrame, extractor: Extractor, schedule: Sched
     return for_each_batch(arrivals, f"{extractor.store.master.root}/_inbox_progress", on_batch, schedule)
 
 
+def start_inbox_polling(
+    extractor: Extractor, schedule: Schedule = Schedule(), limit: int | None = None
+) -> StreamingQuery:
+    """Compare the whole inbox with the file ledger at every trigger, and extract up to `limit` pending files per run.
+
+    Unlike a file source, this also takes files that are rewritten, empty or named with a leading '_', and both
+    the listing and the memory of what was seen stay on the executors. The stream itself only keeps time.
+    """
+
+    def poll(tick: DataFrame, batch_id: int) -> None:
+        if schedule.once:
+            extractor.run_backlog(run_labels(datetime.now(timezone.utc), schedule.zone), limit)
+        else:
+            extractor.run(schedule.run_label(), limit)
+
+    ticks = extractor.store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(ticks, f"{extractor.store.master.root}/_polling_progress", poll, schedule)
+
+
 def start_collector(listing: DataFrame, store: Store, watch: Watch, schedule: Schedule = Schedule()) -> StreamingQuery:
     """Put each new upload on the fetch queue once, however often and however late it is listed.
 
@@ -57,7 +78,7 @@ def start_collector(listing: DataFrame, store: Store, watch: Watch, schedule: Sc
     """
 
     def write_batch(batch: DataFrame, draft: Draft) -> None:
-        known = store.id_ledger().join(batch, "file_id", "left_semi")
+        known = store.id_ledger().join(batch.select("file_id").distinct(), "file_id", "left_semi")
         store.record_uploads(draft, schedule.run_label(), unseen_uploads(batch, known, watch))
 
     return start_stream(listing.where(watch.matches()), store.uploads, write_batch, schedule)

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farewatch.functions.files import name_matches, path_order
-from farewatch.plans.datasets.merger import MERGED_OFFER, OFFER_KEY, RUN_FILES, read_as
+from farewatch.functions.files import path_order
+from farewatch.plans.datasets.merger import MERGED_OFFER, OFFER_KEY, RUN_FILES, list_run_files, read_as
 from farewatch.schemas import TEXT, table
-from farewatch.sources.folders import Folder, list_files
+from farewatch.sources.folders import Folder
 from farewatch.sources.journal import Draft, Journal
 from farewatch.sources.tabular import TabularFiles
 from farewatch.sources.upserts import KeyedTable
-from farewatch.sources.workspace import materialize
+from farewatch.sources.workspace import materialize, scratch_space
 from farewatch.streaming.runner import Schedule, start_stream
-from farewatch.streaming.sources import watch_files
+from farewatch.streaming.sources import may_be_hidden, watch_files
 
 
 class MergedRunFiles:
@@ -28,9 +28,13 @@ class MergedRunFiles:
         self._offers = KeyedTable(journal, "offers", self.SCHEMA, ["file_name", "seller"], precedence)
 
     def start(self, schedule: Schedule = Schedule(), max_files: int | None = None) -> StreamingQuery:
-        """Start or resume watching the folder, at any depth."""
+        """Start or resume watching the folder, at any depth.
+
+        No stream sees into subfolders such as '_old', so their new files are merged in at each start.
+        """
+        self._merge_hidden_files()
         files = watch_files(self._journal.spark, self._location, self._pattern, recursive=True, max_files=max_files)
-        listing = files.select("path", "size_bytes", F.lit("parquet").alias("kind"))
+        listing = files.where(~may_be_hidden(F.col("path"))).withColumn("kind", F.lit("parquet"))
         return start_stream(listing, self._journal, self._write_batch, schedule)
 
     def read(self) -> DataFrame:
@@ -39,11 +43,23 @@ class MergedRunFiles:
 
     def skipped(self) -> DataFrame:
         """(path, error) of the files that could not be read, including those of zero bytes, which no batch shows."""
-        files = list_files(self._journal.spark, self._folder, recursive=True)
-        empty = files.where(name_matches(F.col("path"), self._pattern) & (F.col("size_bytes") == 0))
+        empty = self._listing().where(F.col("size_bytes") == 0)
         unreadable = self._journal.read("skipped", table(path=TEXT, error=TEXT))
         return unreadable.union(empty.select("path", F.lit("empty file")))
 
+    def _listing(self) -> DataFrame:
+        return list_run_files(self._journal.spark, self._location, self._pattern, True, self._journal.root)
+
+    def _merge_hidden_files(self) -> None:
+        with scratch_space(self._journal.spark):
+            draft = self._journal.begin("hidden-files")
+            hidden = self._listing().where(may_be_hidden(F.col("path")) & (F.col("size_bytes") > 0))
+            unseen = hidden.join(self._journal.read("hidden_files", table(path=TEXT)), "path", "left_anti")
+            if not unseen.isEmpty():
+                self._write_batch(unseen, draft)
+                draft.append("hidden_files", unseen.select("path"))
+                draft.commit()
+
     def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
         files = TabularFiles(self._folder, materialize(batch, "arrivals"))
         self._offers.upsert(read_as(files, self.SCHEMA, OFFER_KEY), draft)

@@ -1,6 +1,6 @@
 """Folders as streams. A path is taken once, so these suit files that do not change after they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType, StructType
@@ -33,6 +33,11 @@ def watch_files(
     ).where(name_matches(F.col("path"), pattern))
 
 
+def may_be_hidden(path: Column) -> Column:
+    """Whether a path leads, below the watched folder, through a name of a kind that Spark's file source passes over."""
+    return path.rlike(r"/[_.]|\._COPYING_(?:/|\z)")
+
+
 def watch_prints(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
     """The listing of the prints that arrive directly in a folder."""
     return watch_files(spark, location, "*.pdf", max_files=max_files)

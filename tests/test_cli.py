@@ -7,7 +7,7 @@ import pytest
 
 from farewatch.cli import main, ready_made_queries
 from farewatch.plans.store import Store
-from farewatch.schemas import REMOTE_TREE, UPLOAD_MANIFEST
+from farewatch.schemas import REMOTE_TREE, SELLER_NAMES, UPLOAD_MANIFEST
 from farewatch.sources.journal import Journal
 from farewatch.streaming.health import ErrorFlags
 from tests.prints import ROBOT_CHECK, arrow_table, parquet_bytes, search_page, upload, write_files
@@ -72,12 +72,27 @@ def test_after_a_migration_only_new_prints_are_extracted(spark, tmp_path, run):
     assert_rows(store.id_ledger().select("file_id"), [("a",), ("b",)])
 
 
-def test_mirror_and_watch(spark, tmp_path):
+def test_unchanged_prints_can_be_extracted_again_with_more_sellers(spark, tmp_path, run):
+    page = search_page("Gol R$ 2", "Voa Bem R$ 1")
+    write_files(tmp_path / "inbox", {"GRUREC_1.pdf": page, "GRUSSA_2.pdf": page})
+    sellers = [{"seller": "latam", "airline_priority": 1}, {"seller": "gol"}, {"seller": "voabem"}]
+    pq.write_table(arrow_table(sellers, SELLER_NAMES), tmp_path / "sellers")
+    options = "~/store --inbox ~/inbox --format text --no-report --no-consolidated --snapshot delta"
+    assert run(f"extract {options} --run-id first") == 0
+    assert run(f"reextract {options} --run-id second --sellers ~/sellers --pattern GRUREC*") == 0
+    assert run(f"extract {options} --run-id third --sellers ~/sellers") == 0
+    expected = [("first", "GRUREC", "GOL", 1), ("first", "GRUSSA", "GOL", 1)]
+    expected += [("second", "GRUREC", "VOABEM", 1), ("second", "GRUREC", "GOL", 2)]
+    assert_rows(Store(spark, tmp_path / "store").offers().select("run_id", "route", "seller", "price_rank"), expected)
+
+
+@pytest.mark.parametrize("mode", [[], ["--arrivals-only"]])
+def test_mirror_and_watch(spark, tmp_path, mode):
     remote = write_files(tmp_path / "remote", {"GRUREC_1.pdf": search_page("Gol R$ 1")})
     pq.write_table(arrow_table([{"path": "data/GRUREC_1.pdf", "entry_type": "blob"}], REMOTE_TREE), tmp_path / "tree")
     data, tree, syncs, store = (str(tmp_path / name) for name in ("data", "tree", "syncs", "store"))
     assert main(["mirror", data, "--tree", tree, "--out", syncs, "--remote", remote], spark) == 0
-    assert main(["watch", store, "--inbox", data, "--format", "text", "--once", "--no-report"], spark) == 0
+    assert main(["watch", store, "--inbox", data, "--format", "text", "--once", "--no-report", *mode], spark) == 0
     assert_rows(Store(spark, store).offers().select("file_name", "seller"), [("GRUREC_1.PDF", "GOL")])
 
 

@@ -60,6 +60,15 @@ def test_runs_over_a_folder_take_only_what_is_new_or_changed(spark, store, tmp_p
     assert store.master.has("run-4") and not store.published.has("run-4")
 
 
+def test_a_delta_snapshot_does_not_touch_the_history(spark, store, monkeypatch):
+    for history in ("offers", "errors"):
+        monkeypatch.delattr(Store, history)
+    captures = frame(spark, [capture("GRUREC_1.pdf", search_page("Gol R$ 5"))], CAPTURES)
+    outputs = Outputs(consolidated=False, snapshot="delta", report=False)
+    Extractor(store, CaptureTable(captures), outputs=outputs).run("run-1")
+    assert_rows(publishing.run_snapshot(store.published, "run-1").select("price"), [(5.0,)])
+
+
 def test_a_run_that_stops_before_its_ledger_leaves_no_rows(spark, store):
     page = search_page("Gol R$ 5", "Gol R$ 5", ROBOT_CHECK, "R$ 1")
     captures = frame(spark, [capture("A_1.pdf", page), capture("a_1.pdf"), capture("B.pdf", "")], CAPTURES)

@@ -38,6 +38,7 @@ SQL = {
     ingest.ingest_cycle_error_log: ingest_sql.ERRORS_AFTER_RUN,
     ingest.ingest_delta_snapshot: ingest_sql.DELTA_SNAPSHOT,
     ingest.ingest_backlog_in_batches: ingest_sql.BACKLOG_RUN_TOTALS,
+    ingest.backfill_new_sellers: ingest_sql.BACKFILLED_OFFERS,
     ingest.collect_extract_publish: ingest_sql.OFFERS_OF_NEW_UPLOADS,
     ingest.append_reports_to_history: ingest_sql.SHEET_OFFERS,
     ingest.flag_errors_with_offers: ingest_sql.FLAGGED_ERRORS,
@@ -58,6 +59,8 @@ SQL = {
     history.price_outliers: history_sql.PRICE_OUTLIERS,
     history.run_metrics: history_sql.RUN_METRICS,
     history.error_rate_by_route: history_sql.ERROR_RATE_BY_ROUTE,
+    history.open_capture_failures: history_sql.OPEN_FAILURES,
+    history.seller_presence_drift: history_sql.SELLER_PRESENCE_DRIFT,
     history.monitoring_gaps: history_sql.MONITORING_GAPS,
     market.best_offer_per_search: market_sql.BEST_OFFER_PER_SEARCH,
     market.seller_rank_share: market_sql.SELLER_RANK_SHARE,
@@ -66,6 +69,7 @@ SQL = {
     market.advance_purchase_curve: market_sql.ADVANCE_PURCHASE_CURVE,
     market.daily_route_fares: market_sql.DAILY_ROUTE_FARES,
     market.fare_periods: market_sql.FARE_PERIODS,
+    market.price_leadership: market_sql.PRICE_LEADERSHIP,
     market.fare_rollup: market_sql.FARE_ROLLUP,
     market.cheapest_round_trips: market_sql.CHEAPEST_ROUND_TRIPS,
     live.stream_store_error_flags: live_sql.ERROR_FLAGS_AFTER_RUN,

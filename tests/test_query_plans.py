@@ -58,11 +58,13 @@ def test_only_a_scan_of_few_files_is_spread(spark, odd_tables, plan_of, tmp_path
         (history.dedupe_keep_last, 1),
         (history.reextraction_diff, 2),
         (history.monitoring_gaps, 2),
+        (history.seller_presence_drift, 4),
         (history.top_category_sums, 2),
         (market.best_offer_per_search, 2),
         (market.seller_head_to_head, 3),
         (market.seller_rank_share, 4),
         (market.fare_periods, 2),
+        (market.price_leadership, 4),
         (market.cheapest_round_trips, 2),
     ],
 )

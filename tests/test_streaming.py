@@ -1,6 +1,7 @@
 """The streaming jobs on made-up arrivals: late rows, restarts, and a crash right after a commit."""
 
 import os
+import time
 from collections.abc import Callable
 from datetime import date, timedelta
 from itertools import count
@@ -22,7 +23,13 @@ from farewatch.sources.captures import CaptureFolder, text_pages
 from farewatch.sources.journal import Draft, Journal
 from farewatch.streaming.fares import FareBoard, FareDropAlerts
 from farewatch.streaming.health import ErrorFlags, HourlyHealth, RobotCheckEpisodes
-from farewatch.streaming.ingestion import fetch_queue, start_collector, start_extractor, start_inbox_watch
+from farewatch.streaming.ingestion import (
+    fetch_queue,
+    start_collector,
+    start_extractor,
+    start_inbox_polling,
+    start_inbox_watch,
+)
 from farewatch.streaming.run_files import MergedRunFiles
 from farewatch.streaming.runner import Schedule
 from farewatch.streaming.sources import watch_prints, watch_table
@@ -100,6 +107,40 @@ def test_a_watch_takes_prints_however_old_and_shares_the_ledger_with_batch_runs(
     assert_rows(published_offers(store.published).select("price"), [(1.0,), (2.0,)])
 
 
+def test_polling_takes_empty_hidden_and_rewritten_prints(spark, tmp_path, crash_and_restart):
+    prints = {"GRUREC_1.pdf": search_page("Gol R$ 1"), "GRUREC_2.pdf": "", "_3.pdf": ROBOT_CHECK}
+    inbox, store = write_files(tmp_path / "inbox", prints), Store(spark, tmp_path / "store")
+    extractor = Extractor(store, CaptureFolder(spark, inbox, text_pages), outputs=None)
+    crash_and_restart(lambda: start_inbox_polling(extractor, limit=2))
+    assert_rows(store.errors().select("file_name"), [("GRUREC_2.PDF",), ("_3.PDF",)])
+
+    write_files(tmp_path / "inbox", {"GRUREC_1.pdf": search_page("Gol R$ 10"), "GRUREC_2.pdf": search_page("Tap R$ 2")})
+    query = start_inbox_polling(extractor, Schedule(once=False, interval_seconds=1), limit=1)
+    deadline = time.monotonic() + 120
+    while len(store.master.commits()) < 4 and time.monotonic() < deadline:
+        query.awaitTermination(0.1)
+    query.stop()
+    assert_rows(store.offers().select("seller", "price"), [("GOL", 1.0), ("GOL", 10.0), ("TAP", 2.0)])
+
+
+def test_run_files_in_folders_that_spark_hides_are_merged_once(journal, tmp_path):
+    def run_file(*names: str) -> bytes:
+        return parquet_bytes({"Nome do Arquivo": names})
+
+    files = {
+        "OFERTAS_1.parquet": run_file("A", "B"),
+        "_old/OFERTAS_2.parquet": run_file("B", "C"),
+        "a/.sync/OFERTAS_3.parquet": b"made-up damage",
+    }
+    job = MergedRunFiles(journal, write_files(tmp_path / "data", files))
+    job.start().awaitTermination()
+    write_files(tmp_path / "data", {"_year=1/OFERTAS_4.parquet": run_file("C")})
+    job.start().awaitTermination()
+    winners = {"A": "OFERTAS_1.parquet", "B": "_old/OFERTAS_2.parquet", "C": "_year=1/OFERTAS_4.parquet"}
+    assert_rows(job.read().select("file_name", "source_path"), [(key, f"data/{path}") for key, path in winners.items()])
+    assert_rows(job.skipped().select("path"), [("data/a/.sync/OFERTAS_3.parquet",)])
+
+
 def test_an_upload_is_queued_once(spark, tmp_path, crash_and_restart):
     spark.createDataFrame([("known",)], ["file_id"]).write.parquet(str(tmp_path / "ledger"))
     store = Store(spark, tmp_path / "store").adopt(id_ledger=str(tmp_path / "ledger"))
