@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ def base_name(path: Column) -> Column:
 
 def route_of(file_name: Column) -> Column:
     """The route that a capture is named after: its name up to the first '_', '.' or '-', in upper case."""
-    return F.upper(F.regexp_extract(file_name, r"\A[^_.-]*", 0))
+    return F.upper(reduce(lambda name, mark: F.substring_index(name, mark, 1), "_.-", file_name))
 
 
 def is_monitored(route: Column, routes: Sequence[str] = MONITORED_ROUTES) -> Column:

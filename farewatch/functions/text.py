@@ -24,8 +24,11 @@ def squeeze(text: Column) -> Column:
 
 
 def has_text(text: Column) -> Column:
-    """Whether the value holds anything but white space; false for null."""
-    return text.isNotNull() & text.rlike(f"[^{SPACE}]")
+    """Whether the value holds anything but white space; false for null.
+
+    Most values start with a printable ASCII character, which a comparison finds without a regular expression.
+    """
+    return text.isNotNull() & (text.between("!", "~") | text.rlike(f"[^{SPACE}]"))
 
 
 def longest_name_pattern(names: Iterable[str]) -> str:

@@ -24,8 +24,10 @@ def keep_latest_version(rows: DataFrame, keys: Sequence[str], version: str) -> D
     """All rows that carry the greatest `version` of their key.
 
     Only the keys with several versions are joined back, which leaves the rows unshuffled when those are few.
+    Spark sorts in order to compare versions that are not numbers, so it gets each version of a key only once.
     """
-    spans = rows.groupBy(*keys).agg(F.min(version).alias("_oldest"), F.max(version).alias("_latest"))
+    versions = rows.select(*keys, version).distinct()
+    spans = versions.groupBy(*keys).agg(F.min(version).alias("_oldest"), F.max(version).alias("_latest"))
     revised = Lookup(spans.where(F.col("_oldest") != F.col("_latest")).drop("_oldest"), keys)
     marked = revised.join(rows, "left")
     return marked.where(F.col("_latest").isNull() | (F.col(version) == F.col("_latest"))).drop("_latest")

@@ -16,7 +16,7 @@ from farewatch.schemas import SEARCH
 
 def best_offer_per_search(offers: DataFrame) -> DataFrame:
     """Each search's cheapest offer, the earliest in a tie, and the lowest price of any other seller."""
-    cheapest = F.min(F.struct("price", "row_id", "seller", "route", "flight_date")).alias("offer")
+    cheapest = F.min(F.struct("price", "row_id", "route", "flight_date")).alias("offer")
     sellers = usable_offers(offers, "file_name", "seller").groupBy(*SEARCH, "seller").agg(cheapest)
     search = Window.partitionBy(*SEARCH).orderBy("offer.price", "offer.row_id")
     ranked = sellers.select(

@@ -25,6 +25,9 @@ TABLES = {
     "report_rows": schemas.REPORT_ROWS,
 }
 
+# What Spark writes for null in the name of a 'column=value' folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # The usual upper size of a Parquet row group.
 _ROW_GROUP_BYTES = 128 * 2**20
 

@@ -11,7 +11,7 @@ from farewatch.operators.latest import keep_last
 from farewatch.schemas import LONG, table
 from farewatch.sources.journal import Draft, Journal
 from farewatch.sources.location import Location
-from farewatch.sources.tables import read_folders
+from farewatch.sources.tables import NULL_PARTITION, read_folders
 from farewatch.sources.workspace import scratch_space
 
 
@@ -62,8 +62,7 @@ class DatedTable:
 
     def __init__(self, journal: Journal, name: str, schema: StructType, date_column: str, period_days: int = 7):
         self.journal, self.name, self.schema = journal, name, schema
-        first_day = F.date_sub(date_column, F.pmod(F.unix_date(date_column), F.lit(period_days)))
-        self._period = F.coalesce(first_day.cast("string"), F.lit("undated"))
+        self._period = F.date_sub(date_column, F.pmod(F.unix_date(date_column), F.lit(period_days)))
 
     def read(self) -> DataFrame:
         """The current rows of all periods."""
@@ -72,7 +71,8 @@ class DatedTable:
     def merge(self, label: str, rows: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the periods that `rows` fall in by `resolve(their stored rows, rows)`."""
         rows = conform(rows, self.schema)
-        touched = {period for (period,) in rows.select(self._period).distinct().collect()}
+        periods = rows.select(self._period.alias("period")).distinct().select(F.col("period").cast("string"))
+        touched = {period or NULL_PARTITION for (period,) in periods.collect()}
         with scratch_space(self.journal.spark), self.journal.begin(label) as draft:
             locations = [location for period, location in self._locations().items() if period in touched]
             stored = read_folders(self.journal.spark, locations, self.schema)

@@ -19,8 +19,7 @@ from farewatch.sources.folders import BYTES_PER_TASK, open_uri
 from farewatch.sources.formats import ParquetPiece, convert
 from farewatch.sources.journal import COMMITS, LINK, Commit, Journal, commits_among
 from farewatch.sources.location import Location
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from farewatch.sources.tables import NULL_PARTITION
 
 
 def watch_commits(journal: Journal, table: str, schema: StructType) -> DataFrame:
@@ -86,8 +85,8 @@ class _CommitReader(DataSourceStreamReader):
 def _partition_value(path: str, field: pa.Field) -> pa.Scalar:
     """What a 'column=value' folder in the path says of a column that the file lacks; otherwise null."""
     values = dict(element.split("=", 1) for element in path.split("/")[:-1] if "=" in element)
-    text = values.get(field.name, _NULL_PARTITION)
-    return pa.scalar(None, field.type) if text == _NULL_PARTITION else pa.scalar(unquote(text)).cast(field.type)
+    text = values.get(field.name, NULL_PARTITION)
+    return pa.scalar(None, field.type) if text == NULL_PARTITION else pa.scalar(unquote(text)).cast(field.type)
 
 
 def _data_files(uri: str) -> Iterator[tuple[fs.FileSystem, fs.FileInfo]]:

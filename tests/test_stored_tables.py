@@ -87,6 +87,9 @@ def test_a_merge_rewrites_only_the_periods_it_touches(spark, journal):
     origins = {("second" in file, "2025-09-04" in file) for file in weeks.read().inputFiles()}
     assert origins == {(True, True), (False, False)}
 
+    weeks.merge("third", spark.createDataFrame([(None,)], weeks.schema), lambda old, new: old.union(new))
+    assert_rows(weeks.read(), [last_of_week, first_of_next, (None,), (None,)])
+
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "x").inputFiles()
