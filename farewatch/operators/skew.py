@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farewatch.functions.columns import all_of, first_case, quoted
+from farewatch.functions.columns import all_of, column, first_case, quoted
 from farewatch.sources.workspace import materialize
 
 HOT_ROWS_SETTING = "spark.farewatch.hotKeyRows"
@@ -96,8 +96,9 @@ def join_groups(
     if not hot:
         return join_null_safe(rows, groups, keys, how)
     ways = hot.ways()
+    hashable = [column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     # The partition number separates exact copies, and a retried task deals its rows the same way.
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), ways))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*hashable, F.spark_partition_id()), ways))
     copied = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return join_null_safe(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 

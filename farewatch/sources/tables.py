@@ -1,7 +1,6 @@
 """The input tables: one Parquet file or folder per table, side by side in one folder."""
 
 from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from farewatch import schemas
 from farewatch.rules import DEFAULT_RULES, Rules
-from farewatch.sources.location import Location
 
 TABLES = {
     "captures": schemas.CAPTURES,
@@ -62,9 +60,10 @@ def spread(scan: DataFrame, unique_key: str) -> DataFrame:
 
     Spark cannot split a row group, and text compresses so well that a single one can hold minutes of parsing.
     """
-    spark, files = scan.sparkSession, scan.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores or sum(Location(spark, unquote(file)).size() for file in files) >= cores * _ROW_GROUP_BYTES:
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    # Both figures stay in the JVM, which has them from planning the scan; no file name is fetched.
+    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    if size >= cores * _ROW_GROUP_BYTES or len(scan._jdf.inputFiles()) >= cores:
         return scan
     return scan.repartition(cores, unique_key)
 
