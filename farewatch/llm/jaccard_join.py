@@ -94,7 +94,8 @@ def _with_shingles(texts: DataFrame, shingle_words: int, share: float) -> DataFr
 
     def describe(chunk: pa.Array) -> tuple:
         sets = shingle_sets(chunk, shingle_words)
-        digests = [xxhash.xxh3_128_digest(own) if len(own) else None for own in np.split(sets.values, sets.offsets[1:-1])]
+        each = np.split(sets.values, sets.offsets[1:-1])
+        digests = [xxhash.xxh3_128_digest(own) if len(own) else None for own in each]
         return sets.lengths, digests, sets.where(sets.values <= highest).to_arrow()
 
     return with_text_columns(texts, "text", "size long, digest binary, shingles array<long>", describe).drop("text")

@@ -101,10 +101,12 @@ def fit_attention_model(
     """
     pieces, random = read_piece_model(model_path), np.random.default_rng(training.seed)
     network = Network.initial(shape, random)
-    model = AttentionModel(pieces, shape, *_vocabulary_tables(pieces, _subword_counts(counts, pieces), shape), network.flat)
+    tables = _vocabulary_tables(pieces, _subword_counts(counts, pieces), shape)
+    model = AttentionModel(pieces, shape, *tables, network.flat)
     # A small corpus is drawn at a higher rate, so that it fills the warm-up.
     rate = max(training.passage_rate, training.warm_up_passages * training.passage_words / max(counts.n_tokens, 1))
-    passages = materialize(_passages(docs.select(whole_text(text_col).alias("text")), model, training, rate), "passages")
+    texts = docs.select(whole_text(text_col).alias("text"))
+    passages = materialize(_passages(texts, model, training, rate), "passages")
     first = passages.orderBy("draw").limit(training.warm_up_passages).toArrow()["ids"]
     if not len(first):
         return model

@@ -99,7 +99,7 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's log10 probability under an attention model and a unigram baseline, from six sevenths of the ids."""
+    """Each document's log10 probability by attention and by unigrams, learned from six sevenths of the ids."""
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
     training = docs.where(~_in_fold(2, 7))
     counts = count_words(training)

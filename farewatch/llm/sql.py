@@ -48,7 +48,7 @@ SIMILAR_DOCUMENTS = f"""
 WITH RECURSIVE {_WORDS},
 shingles AS (
     SELECT DISTINCT doc_id, unnest(
-        list_transform(generate_series(1, greatest(len(w) - 3, 1)), lambda i: concat_ws(' ', w[i], w[i+1], w[i+2], w[i+3]))
+        [concat_ws(' ', w[i], w[i + 1], w[i + 2], w[i + 3]) FOR i IN generate_series(1, greatest(len(w) - 3, 1))]
     ) AS shingle
     FROM words
     WHERE len(w) > 0

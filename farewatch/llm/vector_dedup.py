@@ -53,7 +53,8 @@ def group_similar_vectors(
     content = F.when(usable, record(group=group, vector=vector))
     named = vectors.select(column(id_col).cast("long").alias("id"), content.alias("content")).where("id IS NOT NULL")
     digest = F.when(F.col("content").isNotNull(), F.array(F.xxhash64("content"), F.xxhash64(F.lit(1), "content")))
-    items = materialize(named.groupBy("id").agg(F.min("content").alias("content")).withColumn("digest", digest), "items")
+    per_id = named.groupBy("id").agg(F.min("content").alias("content"))
+    items = materialize(per_id.withColumn("digest", digest), "items")
     copies = items.where("digest IS NOT NULL").groupBy("digest", "content.group", "content.vector")
     originals = materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "originals")
 
@@ -74,7 +75,8 @@ def group_similar_vectors(
     def close_pairs(tile: pa.Table, n_hosts: int, first_probe: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         points, step = _on_sphere(as_matrix(tile["vector"])), max(1, _COSINES_AT_ONCE // n_hosts)
         for start in range(first_probe, len(points), step):
-            probes, hosts = np.nonzero(points[start : start + step] @ points[: min(n_hosts, start + step)].T >= threshold)
+            cosines = points[start : start + step] @ points[: min(n_hosts, start + step)].T
+            probes, hosts = np.nonzero(cosines >= threshold)
             probes = probes + start
             yield hosts[hosts < probes], probes[hosts < probes]
 

@@ -66,7 +66,13 @@ class WordChain:
 
     @classmethod
     def fit(
-        cls, spellings: Spellings, words: np.ndarray, labels: np.ndarray, priors: np.ndarray, switch_rate: float, seed: int
+        cls,
+        spellings: Spellings,
+        words: np.ndarray,
+        labels: np.ndarray,
+        priors: np.ndarray,
+        switch_rate: float,
+        seed: int,
     ) -> WordChain:
         """Maximise the conditional likelihood by AdaGrad, on about as many words as the running text `words` has.
 
@@ -111,7 +117,8 @@ class WordChain:
         grams, listed, size = spellings.grams.take(words), self._listed(spellings.keys[words]), len(self.start)
         chains = Ragged(np.arange(len(words)), np.arange(0, len(words) + 1, _CHAIN_WORDS))
         factors = np.exp(self.start), np.exp(self.transitions)
-        marginals, expected_moves = forward_backward(self._potentials(grams, listed), chains, *factors, count_moves=True)
+        potentials = self._potentials(grams, listed)
+        marginals, expected_moves = forward_backward(potentials, chains, *factors, count_moves=True)
         surprise = np.eye(size, dtype=np.float32)[labels] - marginals
         per_feature = np.repeat(surprise.T, grams.lengths * _LONGEST_GRAM, axis=1)
         of_grams = np.column_stack([np.bincount(grams.values.ravel(), own, 2**_FEATURE_BITS) for own in per_feature])

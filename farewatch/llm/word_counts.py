@@ -50,7 +50,9 @@ def count_words(docs: DataFrame, *, text_col: str = "text") -> WordCounts:
     return WordCounts(table, n_texts, (n_words or 0) + n_texts, n_distinct + (n_texts > 0))
 
 
-def score_unigrams(docs: DataFrame, counts: WordCounts, *, head_words: int = 2**19, text_col: str = "text") -> DataFrame:
+def score_unigrams(
+    docs: DataFrame, counts: WordCounts, *, head_words: int = 2**19, text_col: str = "text"
+) -> DataFrame:
     """In place of the text: `n_tokens` (its words and its end), `n_known` (those that were counted) and `base_score`.
 
     The score sums log10((c + 1) / (N + V + 1)) over the tokens, where c is the token's count, N the count of all
@@ -80,7 +82,7 @@ def score_unigrams(docs: DataFrame, counts: WordCounts, *, head_words: int = 2**
     stored = materialize(looked_up.withColumn("number", F.monotonically_increasing_id()), "looked-up")
 
     matches = stored.select("number", F.explode("rare").alias("word")).join(counts.table, "word")
-    rest = matches.groupBy("number").agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("more"))
+    rest = matches.groupBy("number").agg(F.expr("count(*) AS n_found"), F.expr("sum(log10(count + 1)) AS more"))
     n_tokens, end_gain = F.col("n_words") + 1, float(np.log10(counts.n_texts + 1))
     n_known = F.col("n_words") - F.col("n_rare") + F.coalesce("n_found", F.lit(0)) + int(counts.n_texts > 0)
     gain = F.col("gain") + F.coalesce("more", F.lit(0.0)) + end_gain

@@ -35,9 +35,9 @@ ODD_TEXTS = [
     "x",
     "  Two  spaces ▁and▁▁marks   ",
     "<s> </s> <unk> <0x41> a<|endoftext|>b <|startoftext|>",
-    "ÉCOLE école ́x İstanbul ΟΔΟΣ ﬁn it's",
+    "ÉCOLE e\u0301cole \u0301x İstanbul ΟΔΟΣ ﬁn it's",
     "日本語のテキスト 🙂🙂 \U0010ffff",
-    "nul\x00byte no break\x1cand\x85more\r\n",
+    "nul\x00byte\u00a0no\u2028break\x1cand\x85more\r\n",
     " " * 70 + "indented" + "=" * 70,
 ]
 # Names that the operators give to their results or use while they work.
@@ -75,7 +75,8 @@ def table(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES), F.create_map(F.lit(1), F.lit(2)).alias("m"))
+    extras = (F.lit("extra").alias(name) for name in CLASHING_NAMES)
+    return rows.select("*", *extras, F.expr("map(1, 2) AS unhashable"))
 
 
 def write_table(folder: Path, name: str, rows: Iterable[tuple], schema: str) -> str:

@@ -31,7 +31,8 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     chains, marginals, counts = [[0, 1], [], [2, 3, 3, 4, 0], [5], [1, 1, 2]], [], np.zeros((3, 3))
     for chain in filter(None, chains):
         paths = np.array(list(product(range(3), repeat=len(chain))))
-        odds = start[paths[:, 0]] * potentials[chain, paths].prod(axis=1) * moves[paths[:, :-1], paths[:, 1:]].prod(axis=1)
+        odds = start[paths[:, 0]] * potentials[chain, paths].prod(axis=1)
+        odds *= moves[paths[:, :-1], paths[:, 1:]].prod(axis=1)
         marginals += [np.bincount(labels, odds / odds.sum()) for labels in paths.T]
         for step in pairwise(paths.T):
             np.add.at(counts, step, odds / odds.sum())
@@ -56,10 +57,12 @@ def test_words_of_a_code_switched_text_get_their_own_language(spark, model):
 
 def test_odd_long_and_repeated_texts(spark, model):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(random.Random(16), 60_000, "de").upper()]
-    found = rows_of(identify_languages(with_clashing_columns(table(spark, enumerate(texts))), model), "text", "lang_pred", "score")
+    docs = with_clashing_columns(table(spark, enumerate(texts)))
+    found = rows_of(identify_languages(docs, model), "text", "lang_pred", "score")
     assert len(found) == len(texts) and len({row[:2] for row in found}) == len(set(texts))
     for text, lang, score in found:
-        assert (lang in SYLLABLES and 1 / 3 <= score <= 1) if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        has_letter = any(map(str.isalpha, text or ""))
+        assert (lang in SYLLABLES and 1 / 3 <= score <= 1) if has_letter else (lang, score) == ("und", 0)
     assert [(lang, round(score, 2)) for text, lang, score in found if text == texts[-1]] == [("de", 1.0)]
 
 

@@ -90,8 +90,9 @@ def test_a_text_scores_the_same_alone_and_among_odd_long_and_repeated_ones(spark
     rows = [*enumerate([*ODD_TEXTS, prose(random.Random(19), 70_000)]), (None, "One  two"), (None, "one two")]
     scored = score_texts(with_clashing_columns(table(spark, rows)), model).select("doc_id", "n_subwords", "score")
     expected = [
-        (key, 1 + sum(map(len, model.pieces.encode(words_of(text)))), float(model.log10_probabilities(pa.array([text or ""]))[0][0]))
+        (key, 1 + sum(map(len, model.pieces.encode(words_of(text)))), float(score))
         for key, text in rows
+        for score in model.log10_probabilities(pa.array([text or ""]))[0]
     ]
     assert_rows(scored, expected, tolerance=1e-4)
     assert all(-math.inf < score < 0 for _, _, score in expected)
@@ -115,7 +116,8 @@ def test_unigram_scores_do_not_depend_on_how_many_words_travel_with_the_tasks(sp
 def test_no_rows_give_an_untrained_model_and_no_scores(spark):
     nothing, one = table(spark, []), table(spark, [(1, "word")])
     untrained, counts = fitted(spark, []), count_words(nothing)
-    ((score, n_known, base_score),) = rows_of(score_unigrams(score_texts(one, untrained), counts), "score", "n_known", "base_score")
+    scored = score_unigrams(score_texts(one, untrained), counts)
+    ((score, n_known, base_score),) = rows_of(scored, "score", "n_known", "base_score")
     assert score < 0 and (n_known, base_score) == (0, 0)
     assert rows_of(score_unigrams(score_texts(nothing, untrained), counts)) == []
 

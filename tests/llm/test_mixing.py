@@ -17,7 +17,7 @@ def two_levels():
 
 
 def budgets(spark, supplies, mixture):
-    leaves = table(spark, [(list(path), supply) for path, supply in supplies.items()], "path array<string>, supply long")
+    leaves = table(spark, supplies.items(), "path array<string>, supply long")
     return {tuple(path): budget for path, budget in rows_of(leaf_budgets(leaves, mixture), "path", "budget")}
 
 

@@ -49,7 +49,7 @@ def test_the_tree_fills_windows_like_a_scan_for_the_tightest(case):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text(" \t\n\x85\xa0'sAΣé!1"), max_size=4))
+@given(st.lists(st.text() | st.text(" \t\n\x85\xa0'sAΣe\u0301!1"), max_size=4))
 def test_encoding_word_by_word_equals_the_library(texts):
     encoded = WORDWISE.encode(pa.array(texts, pa.string())).to_arrow().to_pylist()
     assert encoded == [LIBRARY.encode(text, add_special_tokens=False).ids for text in texts]

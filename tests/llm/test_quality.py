@@ -59,7 +59,8 @@ def test_scores_equal_the_textbook_discriminant(spark):
 def test_odd_rows_get_a_score_and_equal_texts_tie(spark):
     odd = [(None, text, None) for text in [*ODD_TEXTS, *ODD_TEXTS, prose(random.Random(3), 100_000)]]
     described = with_statistics(with_clashing_columns(table(spark, [*labelled_rows(), *odd, (7, "odd", 5)], LABELLED)))
-    scored = rows_of(score_quality(described, fit_quality_model(described, "quality"), 0.3), "text", "score", "predicted")
+    model = fit_quality_model(described, "quality")
+    scored = rows_of(score_quality(described, model, 0.3), "text", "score", "predicted")
     assert len(scored) == 121 + len(odd)
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, score, predicted in scored)
     assert len({(text, round(score, 9)) for text, score, _ in scored}) == len({row[0] for row in scored})
@@ -77,7 +78,8 @@ def test_the_query_never_reads_held_out_labels(spark, tmp_path_factory):
         folder, rows = tmp_path_factory.mktemp("quality"), labelled_rows()
         labels = [(key, label ^ (flip and checksum(key) % 5 == 0)) for key, _, label in rows]
         write_table(folder, "labels", labels, "doc_id long, quality int")
-        return rows_of(queries.quality_scores(spark, write_table(folder, "documents", rows, "doc_id long, text string")))
+        write_table(folder, "documents", rows, "doc_id long, text string")
+        return rows_of(queries.quality_scores(spark, str(folder)))
 
     assert_rows(scores(flip=True), scores(flip=False))
 

@@ -44,7 +44,7 @@ def test_odd_long_and_repeated_rows_are_counted_whole(spark):
 
 def test_malformed_bytes_count_as_replacement_characters(spark):
     broken = spark.sql("SELECT CAST(x'6162ff63' AS STRING) AS text")
-    assert rows_of(count_tokens(broken, MODEL).drop("text")) == [(4, len(LIBRARY.encode("ab�c")))]
+    assert rows_of(count_tokens(broken, MODEL).drop("text")) == [(4, len(LIBRARY.encode("ab\ufffdc")))]
 
 
 def test_no_rows_give_no_rows(spark):

@@ -23,7 +23,8 @@ def test_results_equal_brute_force_across_shards_and_blocks(spark, kind, bits):
         matrix[::3] = 3
     rows, schema = list(enumerate(matrix.tolist(), -50)), f"vec_id long, embedding array<{kind}>"
     vectors, asked = (with_clashing_columns(table(spark, side, schema)) for side in (rows, rows[::10]))
-    assert_rows(search_top_k(vectors, asked, 5, bits=bits, shard_rows=70, block_rows=15), brute_force(rows, rows[::10], 5))
+    found = search_top_k(vectors, asked, 5, bits=bits, shard_rows=70, block_rows=15)
+    assert_rows(found, brute_force(rows, rows[::10], 5))
 
 
 def test_bounds_spare_nearly_all_exact_reads():
@@ -36,7 +37,8 @@ def test_bounds_spare_nearly_all_exact_reads():
 
 def test_unusable_vectors_take_no_part_and_short_ones_are_filled_up(spark):
     usable = [(0, [1.0, 2.0]), (1, [3.0]), (2, []), (3, [0.0, 0.0]), (4, [1.0, 1.0, 9.0])]
-    odd = [(5, None), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [-math.inf, 1.0]), (None, [9.0]), (1, [4.0]), usable[0]]
+    odd = [(5, None), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [-math.inf, 1.0])]
+    odd += [(None, [9.0]), (1, [4.0]), usable[0]]
     vectors = table(spark, usable + odd, "vec_id long, embedding array<float>")
     assert_rows(search_top_k(vectors, vectors, 10), brute_force(usable, usable, 10))
 
@@ -47,7 +49,8 @@ def test_an_empty_side_or_a_lone_vector_gives_no_rows(spark):
 
 
 def test_the_query_leaves_out_broken_vectors_and_holds_huge_scores_in_range(spark, tmp_path):
-    rows = [(0, [1.0, -0.001]), (1, [1e30, 0.0]), (2, [-1e30, 0.0]), (3, [0.5, 0.5]), (50, [math.nan, 1.0]), (100, None)]
+    rows = [(0, [1.0, -0.001]), (1, [1e30, 0.0]), (2, [-1e30, 0.0]), (3, [0.5, 0.5])]
+    rows += [(50, [math.nan, 1.0]), (100, None)]
     folder = write_table(tmp_path, "embeddings", rows, "vec_id long, embedding array<float>")
     expected = [(0, 1, 1, 2**63 - 1), (0, 2, 3, 256 * 128 - 128), (0, 3, 2, -(2**63))]
     assert_rows(queries.nearest_vectors(spark, folder), expected)
