@@ -17,7 +17,7 @@ from farewatch.llm.attention import Adam, Network, Shape, Windows, overlapping_w
 from farewatch.llm.ragged import Ragged
 from farewatch.llm.subwords import SPACE_MARK, piece_ids, read_piece_model
 from farewatch.llm.texts import Words, chunk_bounds, whole_text, with_text_columns
-from farewatch.llm.word_counts import WordCounts, lower_words
+from farewatch.llm.word_counts import WordCounts, WordScorer, lower_words, score_unigrams
 from farewatch.sources.workspace import materialize
 
 # Words are encoded once per large chunk, while windows, which take far more memory, are built for fewer at a time.
@@ -66,11 +66,15 @@ class AttentionModel:
 
     def log10_probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The log10 probability of each text with its end, and the number of ids that it was scored on."""
-        distinct, codes = lower_words(texts)
+        return self.score_words(lower_words(texts))
+
+    def score_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts that are split already."""
+        (distinct, codes), n_texts = words, len(words.codes.lengths)
         spelled, network = piece_ids(self.pieces, distinct), Network(self.shape, self.weights)
-        scores, lengths = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+        scores, lengths = np.zeros(n_texts), np.zeros(n_texts, np.int64)
         cuts = np.flatnonzero(np.diff(codes.offsets[:-1] // _WINDOWED_WORDS)) + 1
-        for rows in np.split(np.arange(len(texts)), cuts):
+        for rows in np.split(np.arange(n_texts), cuts):
             ids = Words(distinct, codes.take(rows)).expand(spelled).append(self.end_id)
             windows, owners = self.windows(ids)
             of_classes = (network.log_probabilities(windows) * windows.real).dot(np.ones(self.shape.stride))
@@ -107,13 +111,16 @@ def fit_attention_model(
     rate = max(training.passage_rate, training.warm_up_passages * training.passage_words / max(counts.n_tokens, 1))
     texts = docs.select(whole_text(text_col).alias("text"))
     passages = materialize(_passages(texts, model, training, rate), "passages")
-    first = passages.orderBy("draw").limit(training.warm_up_passages).toArrow()["ids"]
+    n_passages = passages.count()
+    # Draws are uniform, so this filter spares the final task the best passages of every other task.
+    early = passages.where(F.col("draw") * n_passages < 2 * training.warm_up_passages + 100)
+    first = early.orderBy("draw").limit(training.warm_up_passages).toArrow()["ids"]
     if not len(first):
         return model
     windows, optimizer = model.windows(Ragged.of_arrow(first))[0], Adam(network)
     for learning_rate in np.linspace(1, 0.2, training.warm_up_steps) * training.learning_rate:
         optimizer.step(windows.take(random.integers(len(windows.real), size=_WINDOWS_PER_STEP)), float(learning_rate))
-    return replace(model, weights=_trained_in_parallel(passages, model, training))
+    return replace(model, weights=_trained_in_parallel(passages, n_passages, model, training))
 
 
 def score_texts(docs: DataFrame, model: AttentionModel, *, text_col: str = "text") -> DataFrame:
@@ -126,6 +133,14 @@ def score_texts(docs: DataFrame, model: AttentionModel, *, text_col: str = "text
     return with_text_columns(docs, text_col, "score double, n_subwords long", model.log10_probabilities, _CHUNK_BYTES)
 
 
+def score_with_baseline(
+    docs: DataFrame, model: AttentionModel, counts: WordCounts, *, text_col: str = "text"
+) -> DataFrame:
+    """The results of `score_texts` and of `score_unigrams` together, from one pass over the texts."""
+    scorer = WordScorer([("score", "double"), ("n_subwords", "long")], model.score_words)
+    return score_unigrams(docs, counts, beside=scorer, text_col=text_col)
+
+
 def _subword_counts(counts: WordCounts, pieces: SentencePieceProcessor) -> np.ndarray:
     """How often each id, and last the end of a text, occurs. Every distinct word is encoded once."""
     size = pieces.get_piece_size()
@@ -191,7 +206,7 @@ def _passages(texts: DataFrame, model: AttentionModel, training: Training, rate:
     return texts.mapInArrow(draw, "draw double, ids array<int>")
 
 
-def _trained_in_parallel(passages: DataFrame, model: AttentionModel, training: Training) -> np.ndarray:
+def _trained_in_parallel(passages: DataFrame, n_passages: int, model: AttentionModel, training: Training) -> np.ndarray:
     """The model's weights after every task has trained on its passages, averaged by how many windows each had."""
     names = [f"w{i}" for i in range(_WEIGHTS_PER_ROW)]
 
@@ -205,7 +220,7 @@ def _trained_in_parallel(passages: DataFrame, model: AttentionModel, training: T
         rows = np.pad(network.flat, (0, -len(network.flat) % len(names))).reshape(-1, len(names))
         return pa.table([np.arange(len(rows)), np.full(len(rows), len(order)), *rows.T], ["row", "n", *names])
 
-    tasks = -(-passages.count() // training.passages_per_task)
+    tasks = -(-n_passages // training.passages_per_task)
     dealt = passages.withColumn("task", F.floor(F.col("draw") * tasks).cast("int")).repartitionById(tasks, "task")
     trained = dealt.groupBy("task").applyInArrow(train, "row long, n long, " + ", ".join(f"{n} float" for n in names))
     means = (F.sum(F.col(name).cast("double") * F.col("n")) / F.sum("n") for name in names)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farewatch.functions.columns import first_case
 from farewatch.llm.jaccard_join import group_similar_documents
 from farewatch.llm.language_id import fit_language_model, identify_languages
-from farewatch.llm.language_model import fit_attention_model, score_texts
+from farewatch.llm.language_model import fit_attention_model, score_with_baseline
 from farewatch.llm.line_dedup import remove_repeated_lines
 from farewatch.llm.mixing import Level, Mixture, mix_sources, word_count
 from farewatch.llm.packing import pack_documents
@@ -16,7 +16,7 @@ from farewatch.llm.token_counts import count_tokens
 from farewatch.llm.vector_dedup import group_similar_vectors
 from farewatch.llm.vector_search import search_top_k
 from farewatch.llm.vectors import is_finite
-from farewatch.llm.word_counts import count_words, score_unigrams
+from farewatch.llm.word_counts import count_words
 from farewatch.sources.tables import spread, table_path
 from farewatch.sources.workspace import materialize
 
@@ -104,7 +104,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     training = docs.where(~_in_fold(2, 7))
     counts = count_words(training)
     model = fit_attention_model(training, counts, tokenizer_file(PIECE_MODEL))
-    scored = score_unigrams(score_texts(docs, model), counts)
+    scored = score_with_baseline(docs, model, counts)
     held_out, trained = _in_fold(2, 7).alias("held_out"), F.lit(counts.n_tokens).cast("long").alias("train_tokens")
     return scored.select("doc_id", held_out, "n_tokens", "n_known", trained, "base_score", "score", "n_subwords")
 

@@ -17,8 +17,9 @@ from farewatch.llm.texts import Words, chunk_bounds, strings
 # What SentencePiece writes for a space.
 SPACE_MARK = "▁"
 
-# The libraries keep some hundred bytes for every token of one call, which should fit in the processor's cache.
-_BYTES_PER_CALL = 2**12
+# The tokenizers library keeps some hundred bytes for every token of a call, which should fit in the processor's
+# cache. SentencePiece starts a thread for every call.
+_BYTES_PER_CALL, _BYTES_PER_PIECE_CALL = 2**12, 2**18
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,8 +34,8 @@ def read_piece_model(path: str) -> SentencePieceProcessor:
 
 def piece_ids(model: SentencePieceProcessor, words: pa.Array) -> Ragged:
     """The ids of each word on its own."""
-    calls = (model.encode(strings(words[part]), num_threads=1) for part in chunk_bounds(words, _BYTES_PER_CALL))
-    return _joined([Ragged.of_lists(ids, np.int32) for ids in calls])
+    calls = (strings(words[part]) for part in chunk_bounds(words, _BYTES_PER_PIECE_CALL))
+    return _joined([Ragged.of_lists(model.encode(some, num_threads=1), np.int32) for some in calls])
 
 
 class JsonTokenizer:

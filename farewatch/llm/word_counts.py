@@ -1,7 +1,8 @@
 """Exact word counts of a corpus, and the add-one unigram score that serves as a baseline for language models."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,13 @@ class WordCounts:
     n_distinct: int
 
 
+class WordScorer(NamedTuple):
+    """Further `columns`, each as a name and a type, and how to compute them from the words of a chunk."""
+
+    columns: Sequence[tuple[str, str]] = ()
+    compute: Callable[[Words], Sequence] = lambda words: ()
+
+
 def lower_words(texts: pa.Array) -> Words:
     """The words between ASCII white space, with A to Z in lower case."""
     return Words.of_texts(pc.ascii_lower(texts))
@@ -51,13 +59,19 @@ def count_words(docs: DataFrame, *, text_col: str = "text") -> WordCounts:
 
 
 def score_unigrams(
-    docs: DataFrame, counts: WordCounts, *, head_words: int = 2**19, text_col: str = "text"
+    docs: DataFrame,
+    counts: WordCounts,
+    *,
+    beside: WordScorer = WordScorer(),
+    head_words: int = 2**19,
+    text_col: str = "text",
 ) -> DataFrame:
     """In place of the text: `n_tokens` (its words and its end), `n_known` (those that were counted) and `base_score`.
 
     The score sums log10((c + 1) / (N + V + 1)) over the tokens, where c is the token's count, N the count of all
     and V the number of distinct ones. At most `head_words` of the commonest words travel with the tasks. All others
     are joined to the stored counts, so no frequent word is shuffled and the vocabulary may have any size.
+    The columns of `beside` are added in the same pass over the texts.
 
     A null or empty text is just its end. Every input row gives one output row, repeated or not, with its other
     columns unchanged; those named like the results are replaced.
@@ -66,18 +80,18 @@ def score_unigrams(
     words, gains = head["word"].combine_chunks(), np.append(np.log10(head["count"].to_numpy() + 1), 0)
 
     def look_up(texts: pa.Array) -> tuple:
-        distinct, codes = lower_words(texts)
+        distinct, codes = split = lower_words(texts)
         # Searching the chunk's words for the head builds the smaller of the two possible hash tables.
         found = pc.index_in(words, distinct).fill_null(-1).to_numpy()
         rows = np.full(len(distinct), -1, np.int32)
         rows[found[found >= 0]] = np.flatnonzero(found >= 0)
         others = codes.where((rows < 0)[codes.values])
         rare = Ragged(distinct.take(others.values), others.offsets).to_arrow()
-        return codes.lengths, codes.sums(gains[rows][codes.values]), others.lengths, rare
+        return codes.lengths, codes.sums(gains[rows][codes.values]), others.lengths, rare, *beside.compute(split)
 
     without_text = F.col("row").withField(quoted(text_col), F.lit(""))
     texts = wrapped(docs, column(text_col).alias("text")).withColumn("row", without_text)
-    schema = "n_words long, gain double, n_rare long, rare array<string>"
+    schema = ", ".join(["n_words long, gain double, n_rare long, rare array<string>", *map(" ".join, beside.columns)])
     looked_up = with_text_columns(texts, "text", schema, look_up, _CHUNK_BYTES).drop("text")
     stored = materialize(looked_up.withColumn("number", F.monotonically_increasing_id()), "looked-up")
 
@@ -89,6 +103,7 @@ def score_unigrams(
     score = gain - n_tokens * float(np.log10(counts.n_tokens + counts.n_distinct + 1))
     carried = [name for name in docs.columns if name.lower() != text_col.lower()]
     results = {"n_tokens": n_tokens, "n_known": n_known, "base_score": score}
+    results |= {name: F.col(name) for name, _ in beside.columns}
     return unwrapped(stored.join(rest, "number", "left"), carried, results)
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from farewatch.llm import queries, sql
 from farewatch.llm.attention import Network, Shape, overlapping_windows
-from farewatch.llm.language_model import Training, fit_attention_model, score_texts
+from farewatch.llm.language_model import Training, fit_attention_model, score_texts, score_with_baseline
 from farewatch.llm.ragged import Ragged
 from farewatch.llm.subwords import tokenizer_file
 from farewatch.llm.word_counts import count_words, score_unigrams
@@ -88,13 +88,14 @@ def test_word_order_is_learned_by_the_tasks_even_without_a_warm_up(spark, model)
 
 def test_a_text_scores_the_same_alone_and_among_odd_long_and_repeated_ones(spark, model):
     rows = [*enumerate([*ODD_TEXTS, prose(random.Random(19), 70_000)]), (None, "One  two"), (None, "one two")]
-    scored = score_texts(with_clashing_columns(table(spark, rows)), model).select("doc_id", "n_subwords", "score")
+    docs = with_clashing_columns(table(spark, rows))
     expected = [
         (key, 1 + sum(map(len, model.pieces.encode(words_of(text)))), float(score))
         for key, text in rows
         for score in model.log10_probabilities(pa.array([text or ""]))[0]
     ]
-    assert_rows(scored, expected, tolerance=1e-4)
+    for scored in (score_texts(docs, model), score_with_baseline(docs, model, count_words(docs))):
+        assert_rows(scored.select("doc_id", "n_subwords", "score"), expected, tolerance=1e-4)
     assert all(-math.inf < score < 0 for _, _, score in expected)
 
 
