@@ -23,7 +23,8 @@ def pack_documents(
     end_id: int,
     window: int = 2048,
     *,
-    pool_bytes: int = 12 * 2**20,
+    pool_bytes: int = 8 * 2**20,
+    pools_per_task: int = 24,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -31,28 +32,30 @@ def pack_documents(
 
     A document longer than a window is first cut into full windows; its rest, like any shorter document, stays in
     one piece. Pieces are placed from long to short, each in the open sequence that it fills most tightly.
-    Documents are dealt in turn to pools of about `pool_bytes` of text, which tasks pack on their own. Every pool
-    thus gets the same mix of lengths and sources, however the input is sorted or skewed.
+    Documents are dealt in turn to tasks, which thus get the same mix of lengths and sources, however the input is
+    sorted or skewed. A task shuffles its documents and packs them in pools of about `pool_bytes` of text.
 
     Returns one row per piece: `doc_id`, `start` (the document's tokens before it), `length`, `doc_tokens`,
     `sequence_id` (unique, with gaps), `offset` in the sequence, and `token_ids` as little-endian 32-bit numbers.
 
     A null or empty text is just `end_id`. Each row is a document of its own, even if its id is null or repeated.
-    Pieces of equal length are placed in id order. No rows give no pieces, and other columns are ignored.
+    Pieces of equal length go by a hash of their id. No rows give no pieces, and other columns are ignored.
     """
     if window < 1:
         raise ValueError("A window holds at least one token")
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"))
     (size,) = docs.select(F.sum(F.coalesce(F.octet_length(column(text_col).cast("string")), F.lit(0)) + 16)).first()
-    pools = texts.repartition(-(-(size or 1) // pool_bytes)).sortWithinPartitions("doc_id", "text")
+    pools, cores = -(-(size or 1) // pool_bytes), docs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(pools, cores * -(-pools // (pools_per_task * cores)))
+    dealt = texts.repartition(tasks).sortWithinPartitions(F.xxhash64("doc_id"), "text")
 
-    def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = 0
-        for pool in _gathered(batches, 2 * pool_bytes):
+        for pool in _pools(batches, pool_bytes):
             ids = tokenizer.encode(pool["text"]).append(end_id)
             doc, start, length = _cut(ids.lengths, window)
             sequence, offset = best_fit_decreasing(length, window)
-            numbers = (start, length, ids.lengths[doc], (pool["pool"][0].as_py() << 32) + used + sequence, offset)
+            numbers = (start, length, ids.lengths[doc], (pool["task"][0].as_py() << 32) + used + sequence, offset)
             used += sequence.max() + 1
             in_order = np.lexsort((offset, sequence))
             for part in np.array_split(in_order, 1 + len(ids.values) // _TOKENS_PER_OUTPUT_BATCH):
@@ -61,7 +64,7 @@ def pack_documents(
                 yield pa.record_batch(arrays, [*_NUMBERS, "token_ids"])
 
     schema = ", ".join([*(f"`{name}` long" for name in _NUMBERS), "token_ids binary"])
-    return pools.withColumn("pool", F.spark_partition_id()).mapInArrow(pack_pool, schema)
+    return dealt.withColumn("task", F.spark_partition_id()).mapInArrow(pack_task, schema)
 
 
 def training_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -127,14 +130,14 @@ def _cut(doc_tokens: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, n
     return doc, start, np.minimum(window, doc_tokens[doc] - start)
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The rows of a task as one batch, or as several if long documents have made it larger than planned."""
+def _pools(batches: Iterator[pa.RecordBatch], pool_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a task in batches of a little over `pool_bytes`, and the rest."""
     held, size = [], 0
     for batch in batches:
-        for part in chunk_bounds(batch["text"]):
+        for part in chunk_bounds(batch["text"], -(-pool_bytes // 8)):
             held.append(batch[part])
             size += held[-1].nbytes
-            if size >= most_bytes:
+            if size > pool_bytes:
                 yield pa.concat_batches(held)
                 held, size = [], 0
     if held:

@@ -8,11 +8,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from farewatch.llm.ragged import Ragged
-from farewatch.llm.texts import Words, chunk_bounds, strings
+from farewatch.llm.texts import Words, chunk_bounds, places_among, strings
 
 # What SentencePiece writes for a space.
 SPACE_MARK = "▁"
@@ -20,6 +21,8 @@ SPACE_MARK = "▁"
 # The tokenizers library keeps some hundred bytes for every token of a call, which should fit in the processor's
 # cache. SentencePiece starts a thread for every call.
 _BYTES_PER_CALL, _BYTES_PER_PIECE_CALL = 2**12, 2**18
+# A task remembers the ids of the first so many bytes of distinct words. Later ones are encoded anew in each chunk.
+_REMEMBERED_BYTES = 32 * 2**20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,14 +44,15 @@ def piece_ids(model: SentencePieceProcessor, words: pa.Array) -> Ragged:
 class JsonTokenizer:
     """A `.json` file of the tokenizers library, used without added special tokens, truncation or padding.
 
-    Pass `wordwise` for a tokenizer that drops white space and never merges across it. Each distinct word of a
-    chunk is then encoded once, which gives the same ids several times faster.
+    Pass `wordwise` for a tokenizer that drops white space and never merges across it. A task then encodes each
+    distinct word once, which gives the same ids several times faster.
     """
 
     def __init__(self, path: str, wordwise: bool = False):
         self._tokenizer, self._wordwise = Tokenizer.from_file(path), wordwise
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._known_words, self._known_ids = pa.array([], pa.string()), Ragged.of_lists([], np.uint32)
         probe = pa.array([" One word,\tthen\n\nit's 2 more "])
         if not np.array_equal(self.encode(probe).values, self._encode_each(probe).values):
             raise ValueError(f"White space changes the ids of {path}, so it cannot be used word by word")
@@ -57,8 +61,21 @@ class JsonTokenizer:
         """The ids of each text."""
         if not self._wordwise:
             return self._encode_each(texts)
-        words = Words.of_texts(texts)
-        return words.expand(self._encode_each(words.distinct))
+        distinct, codes = Words.of_texts(texts)
+        rows = places_among(distinct, self._known_words)
+        new = distinct.filter(rows < 0).cast(pa.string())
+        rows[rows < 0] = len(self._known_words) + np.arange(len(new))
+        encoded = (self._encode_words(new[part]) for part in chunk_bounds(new, _BYTES_PER_CALL))
+        ids = _joined([self._known_ids, *encoded])
+        if self._known_words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return Words(distinct, codes).expand(ids.take(rows))
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        encoding = self._tokenizer.encode(" ".join(strings(words)), add_special_tokens=False)
+        starts = np.array([start for start, _ in encoding.offsets], np.int64)
+        word_starts = np.append(0, np.cumsum(pc.utf8_length(words).to_numpy() + 1))
+        return Ragged(np.array(encoding.ids, np.uint32), np.searchsorted(starts, word_starts))
 
     def _encode_each(self, texts: pa.Array) -> Ragged:
         return _joined([self._encode_call(strings(texts[part])) for part in chunk_bounds(texts, _BYTES_PER_CALL)])

@@ -62,6 +62,14 @@ def strings(texts: pa.Array) -> list[str]:
     return texts.to_numpy(zero_copy_only=False).tolist()
 
 
+def places_among(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where each of some distinct words stands in a long list, or -1. Only the former go into a hash table."""
+    found = pc.index_in(known, words).fill_null(-1).to_numpy()
+    places = np.full(len(words), -1, np.int32)
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return places
+
+
 def code_points(words: pa.Array) -> Ragged:
     """Each word as a row of its characters' numbers."""
     points = np.frombuffer("".join(strings(words)).encode("utf-32-le"), np.uint32)
