@@ -8,11 +8,11 @@ texts of any length are read in full. The operators' docstrings tell how ties ar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farewatch.llm.defaults import standard_levels, standard_packing
 from farewatch.llm.jaccard_join import group_similar_documents
 from farewatch.llm.language_id import fit_language_model, identify_languages
 from farewatch.llm.line_dedup import remove_repeated_lines
 from farewatch.llm.mixing import Mixture, mix_sources, word_count
-from farewatch.llm.queries import standard_levels, standard_packing
 from farewatch.llm.texts import WORD_PATTERN
 from farewatch.operators.skew import Lookup
 from farewatch.sources.tables import spread, table_path

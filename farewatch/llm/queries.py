@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewatch.functions.columns import first_case
+from farewatch.llm.defaults import PIECE_MODEL, standard_levels, standard_packing
 from farewatch.llm.jaccard_join import group_similar_documents
 from farewatch.llm.language_id import fit_language_model, identify_languages
 from farewatch.llm.language_model import fit_attention_model, score_with_baseline
 from farewatch.llm.line_dedup import remove_repeated_lines
-from farewatch.llm.mixing import Level, Mixture, mix_sources, word_count
-from farewatch.llm.packing import pack_documents
+from farewatch.llm.mixing import Mixture, mix_sources, word_count
 from farewatch.llm.quality import fit_quality_model, score_quality, with_statistics
-from farewatch.llm.subwords import JsonTokenizer, tokenizer_file
+from farewatch.llm.subwords import tokenizer_file
 from farewatch.llm.token_counts import count_tokens
 from farewatch.llm.vector_dedup import group_similar_vectors
 from farewatch.llm.vector_search import search_top_k
@@ -20,46 +19,10 @@ from farewatch.llm.word_counts import count_words
 from farewatch.sources.tables import spread, table_path
 from farewatch.sources.workspace import materialize
 
-PIECE_MODEL = "piece_bpe_32k.model"
-WORD_TOKENIZER = "word_bpe_49k.json"
-
-# The standard mixture: the sources of the curated domains (all others are web), and the weights of the two upper
-# levels. The sources under one domain and language weigh the same.
-CURATED_SOURCES = {
-    "books": ("src1", "src2", "src3"),
-    "news": ("src4", "src5", "src6", "src7"),
-    "science": ("src8", "src9"),
-}
-DOMAIN_WEIGHTS = {"web": 0.5, "books": 0.2, "news": 0.15, "science": 0.15}
-LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}
-OTHER_LANGUAGE_WEIGHT = 0.05
-
-
-def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents, spread over all cores."""
-    return spread(_read(spark, tables_dir, "documents"), "doc_id")
-
-
-def standard_levels() -> list[Level]:
-    """The tree of domains, languages and sources, with the standard weights."""
-    curated = ((F.col("source").isin(*sources), domain) for domain, sources in CURATED_SOURCES.items())
-    return [
-        Level(first_case(curated).otherwise("web"), DOMAIN_WEIGHTS),
-        Level(F.col("lang"), LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT),
-        Level(F.col("source")),
-    ]
-
-
-def standard_packing(docs: DataFrame) -> DataFrame:
-    """Pieces of sequences of 2,048 word-level tokens, with id 1 after each document and a checksum of their ids."""
-    tokenizer = JsonTokenizer(tokenizer_file(WORD_TOKENIZER), wordwise=True)
-    pieces = pack_documents(docs, tokenizer, end_id=1, window=2048).withColumn("ids_crc32", F.crc32("token_ids"))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "token_ids")
-
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's chance of being of good quality, learned from the labels of four fifths of the ids."""
-    described = with_statistics(read_documents(spark, tables_dir)).select("doc_id", "statistics")
+    described = with_statistics(_documents(spark, tables_dir)).select("doc_id", "statistics")
     described = materialize(described, "statistics").withColumn("held_out", _in_fold(0, 5))
     labels = _read(spark, tables_dir, "labels").select("doc_id", "quality")
     model = fit_quality_model(described.where("NOT held_out").join(labels, "doc_id"), "quality")
@@ -68,7 +31,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reading list as long as the corpus that meets the standard weights, with up to four epochs of a scarce leaf."""
-    mixed = mix_sources(read_documents(spark, tables_dir), Mixture(standard_levels(), max_epochs=4), word_count())
+    mixed = mix_sources(_documents(spark, tables_dir), Mixture(standard_levels(), max_epochs=4), word_count())
     return mixed.select("doc_id", "epoch", standard_levels()[0].key.alias("domain"), "lang", "source", "n_tokens")
 
 
@@ -88,19 +51,19 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's main language and its share of the words, learned from two thirds of the ids."""
     model = fit_language_model(_read(spark, tables_dir, "documents").where(~_in_fold(1, 3)))
-    identified = identify_languages(read_documents(spark, tables_dir).select("doc_id", "text"), model)
+    identified = identify_languages(_documents(spark, tables_dir).select("doc_id", "text"), model)
     return identified.select("doc_id", _in_fold(1, 3).alias("held_out"), "lang_pred", "score")
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a context of 4,096."""
-    counted = count_tokens(read_documents(spark, tables_dir).select("doc_id", "text"), tokenizer_file(PIECE_MODEL))
+    counted = count_tokens(_documents(spark, tables_dir).select("doc_id", "text"), tokenizer_file(PIECE_MODEL))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's log10 probability by attention and by unigrams, learned from six sevenths of the ids."""
-    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
     training = docs.where(~_in_fold(2, 7))
     counts = count_words(training)
     model = fit_attention_model(training, counts, tokenizer_file(PIECE_MODEL))
@@ -116,19 +79,23 @@ def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that a Jaccard similarity of 0.85 or more between their four-word shingles links."""
-    groups = group_similar_documents(read_documents(spark, tables_dir), shingle_words=4, threshold=0.85)
+    groups = group_similar_documents(_documents(spark, tables_dir), shingle_words=4, threshold=0.85)
     return groups.select("doc_id", "n_shingles", "component_id", "n_links", "kept")
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the runs of three lines that occur earlier in the corpus."""
-    return remove_repeated_lines(read_documents(spark, tables_dir).select("doc_id", "text"), window=3)
+    return remove_repeated_lines(_documents(spark, tables_dir).select("doc_id", "text"), window=3)
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(_read(spark, tables_dir, "documents"), "doc_id")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document is in this part of a split by the checksum of its id. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

@@ -84,6 +84,10 @@ def write_table(folder: Path, name: str, rows: Iterable[tuple], schema: str) ->
     return str(folder)
 
 
+def documents_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/documents.parquet")
+
+
 def checksum(doc_id: int | str) -> int:
     return zlib.crc32(str(doc_id).encode())
 

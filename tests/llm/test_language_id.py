@@ -8,7 +8,16 @@ from farewatch.llm import queries
 from farewatch.llm.language_id import fit_language_model, identify_languages, label_words
 from farewatch.llm.ragged import Ragged
 from farewatch.llm.word_chain import forward_backward
-from tests.llm.corpora import ODD_TEXTS, SYLLABLES, checksum, prose, table, with_clashing_columns, write_table
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    SYLLABLES,
+    checksum,
+    documents_in,
+    prose,
+    table,
+    with_clashing_columns,
+    write_table,
+)
 from tests.support import assert_rows, rows_of, sample_tables
 
 LABELLED = "doc_id long, text string, lang string"
@@ -80,5 +89,5 @@ def test_the_query_never_reads_held_out_languages(spark, tmp_path):
 
 def test_the_query_is_accurate_on_held_out_documents(spark):
     folder = sample_tables("sf0.01")
-    judged = queries.document_languages(spark, folder).join(queries.read_documents(spark, folder), "doc_id")
+    judged = queries.document_languages(spark, folder).join(documents_in(spark, folder), "doc_id")
     assert np.mean([found == lang for found, lang in rows_of(judged.where("held_out"), "lang_pred", "lang")]) > 0.98

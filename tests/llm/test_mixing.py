@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from farewatch.llm import queries
+from farewatch.llm import defaults, queries
 from farewatch.llm.mixing import Level, Mixture, leaf_budgets, mix_sources, word_count
 from tests.llm.corpora import table, with_clashing_columns
 from tests.support import assert_rows, rows_of, sample_tables
@@ -94,6 +94,6 @@ def test_the_query_meets_the_domain_weights_without_python(spark):
     mixed = queries.source_mixture(spark, sample_tables("sf0.1"))
     tokens = dict(rows_of(mixed.groupBy("domain").sum("n_tokens")))
     shares = {domain: count / sum(tokens.values()) for domain, count in tokens.items()}
-    assert shares == pytest.approx(queries.DOMAIN_WEIGHTS, abs=0.005)
+    assert shares == pytest.approx(defaults.DOMAIN_WEIGHTS, abs=0.005)
     plan = mixed._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))

@@ -9,13 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from farewatch.llm import queries
+from farewatch.llm import defaults, queries
 from farewatch.llm.packing import best_fit_decreasing, pack_documents, training_sequences
 from farewatch.llm.subwords import JsonTokenizer, tokenizer_file
-from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents_in, prose, table, with_clashing_columns
 from tests.support import assert_rows, rows_of, sample_tables
 
-WORD_FILE, BYTE_FILE = tokenizer_file(queries.WORD_TOKENIZER), tokenizer_file("byte_bpe_50k.json")
+WORD_FILE, BYTE_FILE = tokenizer_file(defaults.WORD_TOKENIZER), tokenizer_file("byte_bpe_50k.json")
 LIBRARY, WORDWISE = Tokenizer.from_file(WORD_FILE), JsonTokenizer(WORD_FILE, wordwise=True)
 
 
@@ -90,7 +90,7 @@ def test_no_rows_give_no_pieces(spark):
 def test_the_query_packs_all_tokens_with_little_padding(spark):
     folder = sample_tables("sf0.01")
     pieces = queries.packed_pieces(spark, folder).toArrow()
-    texts = rows_of(queries.read_documents(spark, folder), "doc_id", "text")
+    texts = rows_of(documents_in(spark, folder), "doc_id", "text")
     expected = [(*piece[:-1], zlib.crc32(piece[-1])) for piece in expected_pieces(texts, 2048)]
     assert_rows(rows_of(pieces, "doc_id", "start", "length", "doc_tokens", "ids_crc32"), expected)
     assert 0.99 * 2048 < np.mean(sequence_lengths(pieces)) <= max(sequence_lengths(pieces)) == 2048

@@ -5,13 +5,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farewatch.llm import queries
+from farewatch.llm import defaults, queries
 from farewatch.llm.subwords import read_piece_model, tokenizer_file
 from farewatch.llm.token_counts import PieceCounter, count_merges, count_tokens
-from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents_in, prose, table, with_clashing_columns
 from tests.support import assert_rows, rows_of, sample_tables
 
-MODEL = tokenizer_file(queries.PIECE_MODEL)
+MODEL = tokenizer_file(defaults.PIECE_MODEL)
 LIBRARY, COUNTER = read_piece_model(MODEL), PieceCounter(MODEL)
 
 
@@ -53,6 +53,6 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_query_equals_the_library(spark):
     folder = sample_tables("sf0.01")
-    texts = rows_of(queries.read_documents(spark, folder), "doc_id", "text")
+    texts = rows_of(documents_in(spark, folder), "doc_id", "text")
     expected = [(key, len(text.encode()), n := len(LIBRARY.encode(text)), n > 4096) for key, text in texts]
     assert_rows(queries.token_counts(spark, folder), expected)
