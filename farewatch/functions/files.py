@@ -18,6 +18,11 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def dataset_of(path: Column) -> Column:
+    """The folder 'name.parquet' if the path is one of the parts that Spark wrote into it; else the path itself."""
+    return F.regexp_replace(path, r"(?<=\.parquet)/part-[0-9]{5,}-[0-9a-f-]{36}[^/]*\.parquet\z", "")
+
+
 def route_of(file_name: Column) -> Column:
     """The route that a capture is named after: its name up to the first '_', '.' or '-', in upper case."""
     return F.upper(reduce(lambda name, mark: F.substring_index(name, mark, 1), "_.-", file_name))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.functions.dates import clock_text
-from farewatch.functions.files import FILE_KINDS, file_kind, name_starts_with, size_kb
+from farewatch.functions.files import FILE_KINDS, dataset_of, file_kind, name_starts_with, size_kb
 from farewatch.operators.ordering import with_running_total
 from farewatch.rules import LOCAL_ZONE
 
@@ -18,7 +18,7 @@ def choose_files(
 ) -> DataFrame:
     """The files at any depth of the folder that are of these kinds and whose name starts with `prefix`, with `kind`."""
     path = F.col("path")
-    chosen = listing.where(path.startswith(f"{folder_name}/") & name_starts_with(path, prefix))
+    chosen = listing.where(path.startswith(f"{folder_name}/") & name_starts_with(dataset_of(path), prefix))
     return chosen.withColumn("kind", file_kind(path, kinds)).where(F.col("kind").isNotNull())
 
 
@@ -40,14 +40,14 @@ def inventory(
     )
 
 
-def schema_drift(pieces: DataFrame) -> DataFrame:
+def schema_drift(inspected: DataFrame) -> DataFrame:
     """Each column name and kind in the readable files: its files, rows and nulls, and whether its kinds conflict.
 
-    Takes inspected files: `TabularFiles.pieces`, or the result of `inspect_contents`.
+    Takes `TabularFiles.inspected`, or the result of `inspect_contents`.
     """
-    columns = pieces.where(F.col("error").isNull()).select("path", "start", "n_rows", F.inline("columns"))
+    columns = inspected.where(F.col("error").isNull()).select("path", "n_rows", F.inline("columns"))
     forms = columns.groupBy(F.col("name").alias("column_name"), "kind").agg(
-        F.count_if(F.col("start") == 0).alias("n_files"),
+        F.count("*").alias("n_files"),
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_nulls").alias("n_nulls"),
         F.min("path").alias("first_path"),

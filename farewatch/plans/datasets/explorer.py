@@ -1,24 +1,24 @@
 """All Parquet and CSV files of a folder as one typed table, and the figures of its dashboard."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType
 
-from farewatch.functions.columns import column
+from farewatch.functions.columns import column, record
+from farewatch.functions.dates import to_instant
 from farewatch.functions.files import FILE_KINDS, base_name
 from farewatch.operators.categories import top_counts, top_sums
 from farewatch.operators.inference import column_roles, typed_columns
 from farewatch.operators.variants import united
 from farewatch.plans.datasets.catalog import choose_files
-from farewatch.plans.datasets.merger import default_output, without_output
-from farewatch.schemas import DOUBLE, HEADERS, TEXT, table
+from farewatch.schemas import DOUBLE, HEADERS, INSTANT, TEXT, table
 from farewatch.sources.folders import Folder, list_files
 from farewatch.sources.headers import from_headers, stored_headers, under_headers
 from farewatch.sources.journal import Journal
 from farewatch.sources.tabular import TabularFiles
-from farewatch.sources.workspace import materialize
 
 SOURCE_FILE = HEADERS["source_file"]
 TABULAR_KINDS = ("parquet", "csv")
@@ -29,28 +29,41 @@ TOP_COUNTS, TOP_SUMS = 15, 30
 class Explorer:
     """The files at any depth of a folder, chosen by kind and by a trimmed name prefix in any case.
 
-    The merger's default output is left out, as it would show every row a second time.
+    Columns stand in the order in which they first appear: in Parquet files before CSV files, newest first. The
+    source file follows the columns of the first file.
     """
 
     def __init__(self, spark: SparkSession, location: str, kinds: Sequence[str] = FILE_KINDS, prefix: str = ""):
         folder = Folder.at(spark, location)
-        listing = without_output(list_files(spark, folder, recursive=True), location, default_output(location))
-        self.catalog = choose_files(listing, folder.name, kinds, prefix)
-        self.files = TabularFiles(folder, self.catalog.where(F.col("kind").isin(*TABULAR_KINDS)))
+        self.catalog = choose_files(list_files(spark, folder, recursive=True), folder.name, kinds, prefix)
+        order = [F.col("kind") == "csv", -F.unix_micros("modified_at"), F.col("path")]
+        self.files = TabularFiles(folder, self.catalog.where(F.col("kind").isin(*TABULAR_KINDS)), order)
 
     def untyped(self) -> DataFrame:
         """All rows united by column name, with the source file. Text, and so every CSV cell, stays text."""
         values = {header: united(variants) for header, variants in self.files.columns.items()}
-        return _with_source_file(self.files.rows(), values)
+        return self._with_source(self.files.rows(), values, base_name)
 
-    def combined(self, headers: Collection[str] | None = None) -> DataFrame:
-        """All rows, or only some headers of them, with each text column typed by its values and the source file.
+    def combined(
+        self, headers: Collection[str] | None = None, source: Callable[[Column], Column] = base_name
+    ) -> DataFrame:
+        """All rows, or only some headers of them, with each text column typed by its values.
 
-        The files are decoded once into a stored table, which is then scanned for the types.
+        One scan of the text columns decides their types. `source` turns a row's path into its source file.
         """
-        rows = materialize(self.files.rows(headers), "rows")
+        rows = self.files.rows(headers)
         wanted = {name: forms for name, forms in self.files.columns.items() if headers is None or name in headers}
-        return _with_source_file(rows, typed_columns(rows, wanted))
+        return self._with_source(rows, typed_columns(rows, wanted), source)
+
+    def preview(self, headers: Sequence[str] = ()) -> DataFrame:
+        """Every row under the chosen headers, in that order, or under the first twelve. No other column is read."""
+        shown = headers or self._headers()[:PREVIEW_COLUMNS]
+        return preview(self.combined(shown), shown)
+
+    def preview_cells(self, headers: Sequence[str] = ()) -> DataFrame:
+        """The same view in the long form of `as_cells`."""
+        shown = headers or self._headers()[:PREVIEW_COLUMNS]
+        return as_cells(self.combined(shown), shown)
 
     def export(self, journal: Journal) -> DataFrame:
         """Commit the combined table and the list of skipped files, and return the table as stored."""
@@ -85,10 +98,42 @@ class Explorer:
         labelled = (rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
         return reduce(DataFrame.union, labelled)
 
+    def _headers(self) -> list[str]:
+        headers = [header for header in self.files.columns if header != SOURCE_FILE]
+        headers.insert(self.files.n_leading_columns, SOURCE_FILE)
+        return headers
+
+    def _with_source(self, rows: DataFrame, values: Mapping[str, Column], source: Callable) -> DataFrame:
+        values = {**values, SOURCE_FILE: source(F.col("_path"))}
+        return rows.select(*under_headers({header: values[header] for header in self._headers() if header in values}))
+
+
+def preview(combined: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
+    """The columns with the chosen headers, by default the first twelve."""
+    names = {header: name for name, header in stored_headers(combined).items()}
+    if unknown := [header for header in headers if header not in names]:
+        raise ValueError(f"No file has the column(s) {unknown}")
+    return combined.select(*(column(names[header]) for header in headers or list(names)[:PREVIEW_COLUMNS]))
+
 
-def preview(combined: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The chosen columns, by default the first twelve."""
-    return combined.select(*map(column, columns or combined.columns[:PREVIEW_COLUMNS]))
+def as_cells(typed: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """One row per row and header: (source_file, column_no, column_name, text_value, number_value, time_value).
+
+    A cell stands in the value column of its type, so the result has one schema whatever the files hold. Times are UTC.
+    """
+    fields = {header: typed.schema[name] for name, header in stored_headers(typed).items()}
+
+    def cell(number: int, header: str) -> Column:
+        value, data_type = column(fields[header].name), fields[header].dataType
+        if isinstance(data_type, (DateType, TimestampNTZType)):
+            value, data_type = to_instant(value.cast("timestamp_ntz")), INSTANT
+        own = DOUBLE if isinstance(data_type, NumericType) else data_type
+        forms = {"text_value": TEXT, "number_value": DOUBLE, "time_value": INSTANT}
+        values = {name: (value if form == own else F.lit(None)).cast(form) for name, form in forms.items()}
+        return record(column_no=F.lit(number), column_name=F.lit(header), **values)
+
+    cells = F.array(*(cell(number, header) for number, header in enumerate(headers, 1)))
+    return typed.select(column(fields[SOURCE_FILE].name).alias("source_file", metadata={}), F.inline(cells))
 
 
 def quick_charts(combined: DataFrame, top_n: int = TOP_COUNTS) -> DataFrame:
@@ -105,7 +150,3 @@ def quick_charts(combined: DataFrame, top_n: int = TOP_COUNTS) -> DataFrame:
     if measures:
         charts = charts.union(top_sums(combined, categories, measures, TOP_SUMS))
     return charts.replace(stored_headers(combined), subset=["column_name", "measure_name"])
-
-
-def _with_source_file(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    return rows.select(*under_headers({**values, SOURCE_FILE: base_name(F.col("_path"))}))

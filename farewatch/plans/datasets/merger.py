@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farewatch.functions.files import name_matches
+from farewatch.functions.files import dataset_of, name_matches
 from farewatch.operators.latest import keep_last
 from farewatch.operators.ordering import missing_last, sort_for_writing
 from farewatch.operators.variants import united
 from farewatch.schemas import DOUBLE, HEADERS, LONG, OFFER, table
 from farewatch.session import concurrently
+from farewatch.sources.delivery import put_in_place, side_folder
 from farewatch.sources.folders import Folder, list_files
 from farewatch.sources.headers import from_headers, under_headers
-from farewatch.sources.journal import Journal
 from farewatch.sources.location import Location
-from farewatch.sources.tables import empty_table
-from farewatch.sources.tabular import TabularFiles, input_order
+from farewatch.sources.tables import empty_table, read_folders
+from farewatch.sources.tabular import ORIGIN_COLUMNS, TabularFiles, input_order
 
 log = logging.getLogger(__name__)
 
 RUN_FILES = "OFERTAS_*.parquet"
+MERGED_NAME = "ALL_MERGED.parquet"
 OFFER_KEY = (HEADERS["file_name"], HEADERS["seller"])
 
 # Some run files hold the whole-number columns as floats, so a merge may widen them.
@@ -42,17 +43,15 @@ class MergeReport:
     n_rows_kept: int = 0
 
 
-def default_output(location: str) -> str:
-    """Where the merge of a folder goes unless the caller says otherwise."""
-    return f"{location.rstrip('/')}/ALL_MERGED"
+def list_run_files(spark: SparkSession, location: str, pattern: str, recursive: bool = False) -> DataFrame:
+    """The listing of the Parquet files of a folder whose name matches `pattern`.
 
-
-def list_run_files(
-    spark: SparkSession, location: str, pattern: str, recursive: bool = False, out: str | None = None
-) -> DataFrame:
-    """The listing of the Parquet files of a folder whose name matches `pattern`, apart from the merger's own output."""
-    files = list_files(spark, Folder.at(spark, location), recursive).where(name_matches(F.col("path"), pattern))
-    return without_output(files, location, out or default_output(location)).withColumn("kind", F.lit("parquet"))
+    A dataset that Spark has stored in parts, such as a run's snapshot, goes by the name of its folder.
+    """
+    dataset = dataset_of(F.col("path"))
+    listing = list_files(spark, Folder.at(spark, location), recursive, with_datasets=True)
+    files = listing.where(name_matches(dataset, pattern) & (F.lit(recursive) | ~dataset.rlike("(?s)/.*/")))
+    return files.withColumn("kind", F.lit("parquet"))
 
 
 def find_run_files(
@@ -63,10 +62,10 @@ def find_run_files(
 
 
 def without_output(listing: DataFrame, location: str, out: str) -> DataFrame:
-    """The listing of the folder at `location` without what lies under `out`."""
-    root, output = (Location(listing.sparkSession, path).qualified() for path in (location, out))
-    parent = root.rpartition("/")[0]
-    return listing.where(~F.concat(F.lit(f"{parent}/"), "path").startswith(f"{output}/"))
+    """The listing of the folder at `location` without `out` and what lies under it."""
+    spark = listing.sparkSession
+    whole = F.concat(F.lit(Folder.at(spark, location).root), "path", F.lit("/"))
+    return listing.where(~whole.startswith(f"{Location(spark, out).qualified()}/"))
 
 
 def unite(files: TabularFiles, headers: Collection[str]) -> tuple[DataFrame, dict[str, str]]:
@@ -76,7 +75,7 @@ def unite(files: TabularFiles, headers: Collection[str]) -> tuple[DataFrame, dic
     """
     names = {header: f"_h{index}" for index, header in enumerate(dict.fromkeys(headers))}
     columns = (united(files.columns.get(header, [])).alias(name) for header, name in names.items())
-    return files.rows(names).select("_path", "_piece", "_row", *columns), names
+    return files.rows(names).select(*ORIGIN_COLUMNS, *columns), names
 
 
 def read_as(files: TabularFiles, schema: StructType, dedupe_on: Sequence[str] = ()) -> DataFrame:
@@ -102,38 +101,35 @@ def merge(
     with_source: bool = False,
     allow_absent_columns: bool = False,
 ) -> MergeReport:
-    """Unite the matching files by column name and commit the result to the journal `out`.
+    """Unite the matching files by column name into the Parquet dataset `out`, by default inside the folder.
 
     `dedupe_on` keeps the last row of each key and `sort_by` sorts stably, both by input order: path,
-    then place in the file. `with_source` adds each row's path. Unreadable files are skipped and listed
-    in the journal's `files` table. By default `out` is a subfolder of `location`.
+    then place in the file. `with_source` adds each row's path. Unreadable files are found before anything
+    is written; they are skipped and reported. `out` itself is never an input.
 
     A key that no file has is an error, as a misspelt one would drop rows. If allowed, it counts as null.
 
-    The columns are learnt from the footers, so each file is read once. Should that reveal damaged pages,
-    the result is not committed, and the merge is repeated after all files have been inspected in full.
+    The dataset is written aside and gets its name once it is complete. An earlier one is kept aside in turn.
     """
-    out = out or default_output(location)
-    folder, listing = Folder.at(spark, location), list_run_files(spark, location, pattern, recursive, out)
-    for footers_only in (True, False):
-        files = TabularFiles(folder, listing, footers_only=footers_only)
-        if not files.columns:
-            log.warning("No readable file in %s matches %s; nothing is written", location, pattern)
-            return MergeReport(empty_table(spark, StructType()), None, files.report())
-        absent = [header for header in (*dedupe_on, *sort_by) if header not in files.columns]
-        if absent and not allow_absent_columns:
-            raise ValueError(f"No file has the column(s) {absent}")
-        draft = Journal(spark, out).begin("merge")
-        stored = draft.overwrite("merged", _merged(files, dedupe_on, sort_by, with_source))
-        if not files.met_damage():
-            break
-
-    report = draft.overwrite("files", files.report())
-    draft.commit()
-    (n_read,), n_kept = concurrently(spark, [report.agg(F.sum("n_rows")).first, stored.count])
-    merged = MergeReport(stored, draft.location("merged"), report, len(files.columns), n_read, n_kept)
-    log.info("Read %d rows and wrote %d with %d columns to %s", n_read, n_kept, merged.n_columns, merged.location)
-    return merged
+    root = Location(spark, location).qualified()
+    out = Location(spark, out).qualified() if out else f"{root}/{MERGED_NAME}"
+    listing = without_output(list_run_files(spark, location, pattern, recursive), location, out)
+    files = TabularFiles(Folder.at(spark, location), listing)
+    if not files.columns:
+        log.warning("No readable file in %s matches %s; nothing is written", location, pattern)
+        return MergeReport(empty_table(spark, StructType()), None, files.report())
+    absent = [header for header in (*dedupe_on, *sort_by) if header not in files.columns]
+    if absent and not allow_absent_columns:
+        raise ValueError(f"No file has the column(s) {absent}")
+
+    rows = _merged(files, dedupe_on, sort_by, with_source)
+    aside = side_folder(spark, root if out.startswith(f"{root}/") else out)
+    rows.write.parquet(f"{aside}/unfinished")
+    put_in_place(spark, f"{aside}/unfinished", out, aside)
+    stored = read_folders(spark, [out], rows.schema)
+    (n_read,), n_kept = concurrently(spark, [files.inspected.agg(F.sum("n_rows")).first, stored.count])
+    log.info("Read %d rows and wrote %d with %d columns to %s", n_read, n_kept, len(files.columns), out)
+    return MergeReport(stored, out, files.report(), len(files.columns), n_read, n_kept)
 
 
 def audit(files: TabularFiles, dedupe_on: Sequence[str] = OFFER_KEY) -> DataFrame:

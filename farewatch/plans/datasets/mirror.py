@@ -9,6 +9,10 @@ from farewatch.sources.folders import Folder, Transfer, copy_file, transfer_each
 from farewatch.sources.journal import Journal
 
 
+class SyncFailed(RuntimeError):
+    """Some files could not be fetched for another reason than that they are gone. Those that arrived stay."""
+
+
 def mirror_plan(remote_tree: DataFrame, local_files: DataFrame, folder_name: str = DATA_FOLDER) -> DataFrame:
     """Each remote data file with both sizes, its `state`, and whether it is `to_fetch`."""
     blobs = choose_files(remote_tree.where(F.col("entry_type") == "blob"), folder_name)
@@ -29,6 +33,8 @@ def copy_by_path(remote: Folder, local: Folder) -> Transfer:
 
     def fetch(file: dict) -> None:
         relative = file["path"].partition("/")[2]
+        if not remote.info(f"{remote.name}/{relative}").is_file:
+            raise FileNotFoundError(f"The remote has no file {relative}")
         copy_file(remote, f"{remote.name}/{relative}", local, f"{local.name}/{relative}")
 
     return fetch
@@ -37,18 +43,26 @@ def copy_by_path(remote: Folder, local: Folder) -> Transfer:
 def sync_mirror(journal: Journal, plan: DataFrame, label: str, fetch: Transfer | None = None) -> DataFrame:
     """Store a plan and its list of files to fetch, and return the stored plan.
 
-    With `fetch`, the executors also fetch them, and the stored list says which failed and why.
+    With `fetch`, the executors also fetch them, and the stored list gives each one's `outcome` and `error`. A file
+    for which `fetch` raises FileNotFoundError is passed over. Any other error fails the sync, once all were tried.
     """
     with journal.begin(label) as draft:
         stored = draft.overwrite("plan", plan)
         wanted = stored.where("to_fetch").select("path", "remote_size")
-        draft.overwrite("fetch_list", transfer_each(wanted, fetch) if fetch else wanted)
+        if fetch:
+            is_gone = F.col("error").startswith(f"{FileNotFoundError.__name__}:")
+            outcome = F.when(F.col("error").isNull(), "fetched").when(is_gone, "not_found").otherwise("failed")
+            wanted = transfer_each(wanted, fetch).withColumn("outcome", outcome)
+        attempts = draft.overwrite("fetch_list", wanted)
+    if fetch and (n_failed := attempts.where(F.col("outcome") == "failed").count()):
+        raise SyncFailed(f"{n_failed} file(s) could not be fetched; see {draft.location('fetch_list')}")
     return stored
 
 
-def fetch_outcomes(journal: Journal, local_files: DataFrame) -> DataFrame:
-    """The last sync's fetch list with each file's `error`, whether it was `fetched`, and its size in the listing."""
-    attempts = journal.read("fetch_list", table(path=TEXT, remote_size=LONG, error=TEXT))
-    sized = attempts.join(local_files.select("path", F.col("size_bytes").alias("local_size")), "path", "left")
-    fetched = F.col("error").isNull() & F.col("local_size").isNotNull()
-    return sized.select("path", "remote_size", fetched.alias("fetched"), "local_size", "error")
+def sync_outcomes(journal: Journal, local_files: DataFrame) -> DataFrame:
+    """Per remote file, the last sync's `outcome` (current, fetched, not_found or failed) and its listed local size."""
+    planned = journal.read("plan", table(path=TEXT, remote_size=LONG))
+    attempts = journal.read("fetch_list", table(path=TEXT, outcome=TEXT, error=TEXT))
+    sizes = local_files.select("path", F.col("size_bytes").alias("local_size"))
+    outcomes = planned.join(attempts, "path", "left").fillna("current", ["outcome"]).join(sizes, "path", "left")
+    return outcomes.select("path", "remote_size", "outcome", "local_size", "error")

@@ -28,7 +28,6 @@ from farewatch.sources.location import Location
 from farewatch.sources.workspace import materialize
 
 BYTES_PER_TASK = 128 * 2**20
-SMALLEST_PIECE_BYTES = 4 * 2**20
 FILES_PER_TASK = 1_000
 ENTRIES_PER_LISTING_TASK = 10_000
 
@@ -53,26 +52,27 @@ def open_uri(uri: str) -> tuple[fs.FileSystem, str]:
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder on a shared file system. Its paths start with its own name, as in 'inbox/GRUREC_1.pdf'."""
+    """A folder on a shared file system. Its paths start with its own name, as in 'inbox/GRUREC_1.pdf'.
+
+    `parent` is what precedes such a path for Arrow, and `root` what precedes it for Spark's own readers.
+    """
 
     file_system: fs.FileSystem
     parent: str
     name: str
+    root: str | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "Folder":
         """The folder at a mounted path or at an HDFS, S3, GCS or Azure URI."""
-        file_system, path = open_uri(Location(spark, location).qualified())
+        uri = Location(spark, location).qualified()
+        file_system, path = open_uri(uri)
         parent, slash, name = path.rstrip("/").rpartition("/")
-        return cls(file_system, parent + slash, name)
-
-    def peek(self, path: str) -> pa.NativeFile:
-        """Open a file of which only a small part will be read."""
-        return self.file_system.open_input_file(self._resolve(path))
+        return cls(file_system, parent + slash, name, uri.rstrip("/").removesuffix(name))
 
     def open(self, path: str) -> pa.NativeFile:
         """Open a file for random access. One that fits a task is fetched in a single request."""
-        stream = self.peek(path)
+        stream = self.file_system.open_input_file(self._resolve(path))
         if stream.size() > BYTES_PER_TASK:
             return stream
         with stream:
@@ -85,9 +85,14 @@ class Folder:
         parent = target.rpartition("/")[0]
         partial = f"{parent}/.{uuid4().hex}.part"
         self.file_system.create_dir(parent)
-        with self.file_system.open_output_stream(partial) as stream:
-            yield stream
-        self.file_system.move(partial, target)
+        stream = self.file_system.open_output_stream(partial)
+        try:
+            with stream:
+                yield stream
+            self.file_system.move(partial, target)
+        except BaseException:
+            self.file_system.delete_file(partial)
+            raise
 
     def entries(self, path: str) -> Iterator[Entry]:
         """What lies in a folder. Subfolders, and files whose size would take a further request, have only a path."""
@@ -104,21 +109,29 @@ class Folder:
 
     def _resolve(self, path: str) -> str:
         elements = path.split("/")
-        if elements[0] != self.name or ".." in elements:
-            raise PermissionError(f"{path!r} lies outside the folder {self.name!r}")
+        if elements[0] != self.name or ".." in elements or elements[-1] in ("", "."):
+            raise PermissionError(f"{path!r} names nothing inside the folder {self.name!r}")
         return self.parent + path
 
 
 def list_files(
-    spark: SparkSession, folder: Folder, recursive: bool = False, entries_per_task: int = ENTRIES_PER_LISTING_TASK
+    spark: SparkSession,
+    folder: Folder,
+    recursive: bool = False,
+    entries_per_task: int = ENTRIES_PER_LISTING_TASK,
+    with_datasets: bool = False,
 ) -> DataFrame:
     """(path, size_bytes, modified_at) of every file, as of now. An absent folder is empty.
 
     Once a task has discovered more than `entries_per_task` paths, it hands those it has not looked at to the
     next pass. So a small tree takes one job, and a large one, or one large folder, fans out over the cluster.
+    `with_datasets` enters the subfolders named '*.parquet' even if the listing is not recursive.
     """
     schema = to_arrow_schema(LISTING)
 
+    def is_entered(path: str) -> bool:
+        return recursive or path == folder.name or with_datasets and path.endswith(".parquet")
+
     def walk(waiting: list[str]) -> Iterator[Entry]:
         n_assigned, n_discovered = len(waiting), 0
         for index, path in enumerate(waiting):
@@ -126,7 +139,7 @@ def list_files(
                 yield Entry(path)
             elif (info := folder.info(path)).is_file:
                 yield _entry(path, info)
-            elif info.type == fs.FileType.Directory and (recursive or path == folder.name):
+            elif info.type == fs.FileType.Directory and is_entered(path):
                 for entry in folder.entries(path):
                     n_discovered += 1
                     if entry.size_bytes is None and n_discovered <= entries_per_task:
@@ -151,25 +164,19 @@ def list_files(
     return reduce(DataFrame.union, passes).where(~unseen)
 
 
-class Workload(NamedTuple):
-    """How many tasks should share some files, the bytes at which to split a file, and the size of the largest."""
-
-    tasks: int
-    piece_bytes: int
-    largest: int
-
-
-def workload(files: DataFrame) -> Workload:
-    """The work of opening the listed files. The listing's own size says nothing about that.
+def share_out(files: DataFrame) -> DataFrame:
+    """Deal listed files to as many tasks as opening them needs. The listing's own size says nothing about that.
 
-    Files are split so that every core gets a share even if one file holds most of the bytes.
+    Files that fill a task on their own are dealt apart, or chance would give one task several.
     """
-    sizes = (F.coalesce(total("size_bytes"), F.lit(0)) for total in (F.sum, F.max))
-    n_files, n_bytes, largest = files.agg(F.count("*"), *sizes).first()
+    is_large = (F.col("size_bytes") >= BYTES_PER_TASK).eqNullSafe(True)
+    small_bytes = F.coalesce(F.sum(F.when(~is_large, F.col("size_bytes"))), F.lit(0))
+    n_large, n_small, n_bytes = files.agg(F.count_if(is_large), F.count_if(~is_large), small_bytes).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
-    piece_bytes = min(BYTES_PER_TASK, max(SMALLEST_PIECE_BYTES, n_bytes // (4 * cores)))
-    needed = math.ceil(n_files / FILES_PER_TASK + n_bytes / BYTES_PER_TASK)
-    return Workload(max(1, needed, min(cores, n_files + n_bytes // piece_bytes)), piece_bytes, largest)
+    tasks = max(1, math.ceil(n_small / FILES_PER_TASK + n_bytes / BYTES_PER_TASK), min(cores, n_small))
+    if not n_large:
+        return files.repartition(tasks)
+    return files.where(is_large).repartitionByRange(n_large, "path").union(files.where(~is_large).repartition(tasks))
 
 
 def copy_file(source: Folder, source_path: str, target: Folder, target_path: str) -> None:

@@ -1,13 +1,15 @@
-"""Turning a byte range of one Parquet or CSV file into Arrow batches inside a task.
+"""Reading one whole Parquet or CSV file inside a task, to learn whether it is sound and how Spark can scan it.
 
-Each reader yields an empty batch first, so that a range without rows still shows the file's columns.
+Each reader yields an empty batch first, so that a file without rows still shows its columns.
 """
 
 import codecs
 import csv
 import io
+import json
 from collections.abc import Collection, Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,85 +22,109 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType, LongType, Strin
 DELIMITERS = ",;\t|"
 ROWS_PER_BATCH = 20_000
 CSV_BLOCK_BYTES = 2**20
-FILE_END = 2**62
-
 # An unclosed quote would otherwise make the rest of a huge file one cell in memory.
-_LONGEST_CELL = 2**27
+LONGEST_CELL = 2**27
+
+# The forms of Parquet timestamps that Spark does not return as they are meant.
+NANOS, INT96 = "nanos", "int96"
 
 # Stands in for a carriage return that ends no line. Decoded UTF-8 never holds this code point.
 _LONE_CR = "\ud800"
 
 
-class Piece:
-    """The rows that belong to the bytes from `start` up to `end`. Ranges that adjoin share a file's rows exactly."""
+class Layout(NamedTuple):
+    """What Spark needs to scan a file: each column's (stored name, header, special form, type name), and a delimiter.
+
+    `record_end` is given for a CSV file with quoted line breaks, which Spark cannot split at line ends.
+    """
+
+    fields: tuple[tuple[str, str, str, str], ...]
+    delimiter: str | None = None
+    record_end: str | None = None
 
-    def __init__(self, stream: pa.NativeFile, start: int = 0, end: int = FILE_END):
-        self._stream, self._start, self._end = stream, start, end
-        self.began_at: int | None = None
-        self.stopped_at: int | None = None
+    @classmethod
+    def from_json(cls, text: str) -> "Layout":
+        fields, *splitting = json.loads(text)
+        return cls(tuple(map(tuple, fields)), *splitting)
 
 
-class ParquetPiece(Piece):
-    """A share of the row groups in proportion to the range."""
+class ParquetFile:
+    """After `batches` has run, `layout` is set unless the file has types or names that Spark would misread."""
 
-    def footer(self) -> tuple[pa.Schema, int]:
-        """The columns and the number of rows that the file claims, without a look at its pages."""
-        file, groups = self._open()
-        return file.schema_arrow, sum(file.metadata.row_group(group).num_rows for group in groups)
+    def __init__(self, stream: pa.NativeFile):
+        self._stream, self.layout = stream, None
 
     def batches(self, headers: Collection[str] | None = None) -> Iterator[pa.RecordBatch]:
         """The rows, optionally only under some headers."""
-        file, groups = self._open()
+        file = pq.ParquetFile(self._stream)
         schema = file.schema_arrow
-        columns = None if headers is None else [name for name in schema.names if name in headers]
-        yield pa.record_batch([pa.nulls(0, data_type) for data_type in schema.types], schema)
-        for batch in file.iter_batches(ROWS_PER_BATCH, groups, columns, use_threads=False):
+        exact = _exact_headers(file)
+        columns = None if headers is None else [name for name in schema.names if exact[name] in headers]
+        yield pa.record_batch([pa.nulls(0, stored) for stored in schema.types], list(map(exact.get, schema.names)))
+        for batch in file.iter_batches(ROWS_PER_BATCH, columns=columns, use_threads=False):
             batch.validate(full=True)
-            yield batch
+            yield batch.rename_columns(list(map(exact.get, batch.schema.names)))
+        old_times = {leaf.path for leaf in file.schema if leaf.physical_type == "INT96"}
+        has_distinct_names = len({name.lower() for name in schema.names if name}) == len(schema)
+        if has_distinct_names and all(map(_is_exact_in_spark, schema.types)):
+            forms = (INT96 if f.name in old_times else NANOS if "timestamp[ns" in str(f.type) else "" for f in schema)
+            type_names = (classify(stored)[1].simpleString() for stored in schema.types)
+            self.layout = Layout(tuple(sorted(zip(exact, exact.values(), forms, type_names))))
 
-    def _open(self) -> tuple[pq.ParquetFile, list[int]]:
-        file, size = pq.ParquetFile(self._stream), self._stream.size()
-        first, last = (file.num_row_groups * min(offset, size) // size for offset in (self._start, self._end))
-        return file, list(range(first, last))
 
-
-class CsvPiece(Piece):
-    """The records of a UTF-8 file that start in the range, split by the delimiter that the header holds most often.
-
-    The range's first line is taken to start a record, which is wrong inside a quoted line break. So the piece
-    notes where it began and stopped, and the caller checks that each began where the one before stopped.
+class CsvFile:
+    """The records of a UTF-8 file, split by the delimiter that the header holds most often.
 
     Arrow parses the tidy blocks. Only those with short records or stray quotes are read record by record.
+    After `batches` has run, `layout` is set unless Spark's parser would change a cell or drop a record.
     """
 
+    def __init__(self, stream: pa.NativeFile):
+        self._stream, self.layout = stream, None
+
     def batches(self, headers: Collection[str] | None = None) -> Iterator[pa.RecordBatch]:
         """The cells as text, empty and missing ones null. No header, or a record longer than it, raises."""
-        file = io.BufferedReader(self._stream, 2**20)
-        if file.read(3) != codecs.BOM_UTF8:
-            file.seek(0)
+        csv.field_size_limit(LONGEST_CELL)
+        try:
+            yield from self._batches(io.BufferedReader(self._stream, 2**16))
+        except csv.Error as error:
+            if "field limit" in str(error):
+                raise MemoryError(f"a cell has more than {LONGEST_CELL} characters; is a quote left open?") from error
+            raise
+
+    def _batches(self, file: io.BufferedReader) -> Iterator[pa.RecordBatch]:
+        def read_again(start: int) -> bytes:
+            return file.read(file.tell() - file.seek(start))
+
+        start = file.seek(3 if file.read(3) == codecs.BOM_UTF8 else 0)
         lines = (line.decode().replace("\r", _LONE_CR).replace(_LONE_CR + "\n", "\r\n") for line in file)
         first = next((line for line in lines if line.strip("\r\n")), None)
         if first is None:
             raise ValueError("the file is empty")
-        csv.field_size_limit(_LONGEST_CELL)
         delimiter = max(DELIMITERS, key=first.count)
         reader = csv.reader(chain([first], lines), delimiter=delimiter)
         names = _distinct([name.replace(_LONE_CR, "\r") for name in next(reader)])
         yield pa.record_batch({name: pa.array([], pa.string()) for name in names})
 
-        if self._start > file.tell():
-            file.seek(self._start - 1)
-            file.readline()
-        self.began_at = file.tell()
-        while (start := file.tell()) < self._end and (block := file.read(min(self._end - start, CSV_BLOCK_BYTES))):
+        header = read_again(start)
+        record_end = "\r\n" if header.endswith(b"\r\n") else "\n"
+        is_plain = header.count(b"\n") <= 1 and _is_plain(header)
+        by_lines = by_records = is_plain and _is_regular(header, delimiter, never_quoted="\r\n")
+        while block := file.read(CSV_BLOCK_BYTES):
             block += b"" if block.endswith(b"\n") else file.readline()
             columns = _parse_tidy(block, delimiter, len(names))
             if columns is None:
-                file.seek(start)
+                start = file.seek(-len(block), io.SEEK_CUR)
                 records = iter(lambda: next(reader, None) if file.tell() < start + len(block) else None, None)
                 columns = _columns(list(filter(None, records)), len(names))
+                block = read_again(start)
+            is_plain = (by_lines or by_records) and _is_plain(block)
+            by_lines = by_lines and is_plain and _is_regular(block, delimiter, never_quoted="\r\n")
+            by_records = by_records and is_plain and _is_regular(block, delimiter, "\r", record_end)
             yield pa.record_batch(columns, names)
-        self.stopped_at = file.tell()
+        if by_lines or by_records:
+            fields = tuple((f"c{place}", name, "", "string") for place, name in enumerate(names))
+            self.layout = Layout(fields, delimiter, None if by_lines else record_end)
 
 
 def classify(stored: pa.DataType) -> tuple[str, DataType]:
@@ -128,10 +154,39 @@ def convert(values: pa.Array, target: pa.DataType) -> pa.Array:
     return values.cast(target, safe=False)
 
 
+def _exact_headers(file: pq.ParquetFile) -> dict[str, str]:
+    """The header of each stored column. Where `under_headers` has changed a name, Spark's footer entry has it."""
+    entry = (file.metadata.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata", b"")
+    fields = json.loads(entry)["fields"] if b'"header"' in entry else []
+    noted = {field["name"]: field["metadata"].get("header", field["name"]) for field in fields}
+    return {name: noted.get(name, name) for name in file.schema_arrow.names}
+
+
+def _is_exact_in_spark(stored: pa.DataType) -> bool:
+    """Whether Spark's Parquet reader can give a stored type's values just as `convert` does."""
+    if pa.types.is_dictionary(stored):
+        return _is_exact_in_spark(stored.value_type)
+    simple = (pa.string(), pa.large_string(), pa.binary(), pa.bool_(), pa.null())
+    simple += (pa.float64(), pa.float32(), pa.date32())
+    tests = (pa.types.is_signed_integer, pa.types.is_timestamp, pa.types.is_decimal128)
+    return stored in simple or any(test(stored) for test in tests)
+
+
+def _is_regular(block: bytes, delimiter: str, never_quoted: str = "", record_end: str = "\r?\n") -> bool:
+    """Whether the bytes are whole records in which quotes only enclose cells."""
+    cell = rf'(?:"(?:[^"{never_quoted}]|"")*"|[^"\r\n{delimiter}]*)'
+    return pc.match_substring_regex(block, rf"\A(?:{cell}(?:[{delimiter}]|{record_end}))*{cell}\z").as_py()
+
+
+def _is_plain(block: bytes) -> bool:
+    """Spark's parser gives NUL a meaning, and drops the lines that look blank to it."""
+    looks_blank = r'(?m)^(?:[\x00-\x09\x0b\x0c\x0e- ]+|"")\r?$'
+    return b"\0" not in block and not pc.match_substring_regex(block, looks_blank).as_py()
+
+
 def _parse_tidy(block: bytes, delimiter: str, width: int) -> list[pa.Array] | None:
     """The columns of a block of whole, regularly quoted records of the right width; None for any other block."""
-    cell = rf'(?:"(?:[^"]|"")*"|[^"\r\n{delimiter}]*)'
-    if not pc.match_substring_regex(block, rf"\A(?:{cell}(?:[{delimiter}]|\r?\n))*{cell}\z").as_py():
+    if not _is_regular(block, delimiter):
         return None
     places = list(map(str, range(width)))
     try:

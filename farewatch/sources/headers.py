@@ -1,10 +1,11 @@
 """Between the library's column names and the headers of shared files.
 
 Headers are case-sensitive ('TRECHO' is a route, 'Trecho' an excerpt) while Spark's names usually
-are not. A header that clashes with an earlier one is stored with a suffix, and every column keeps
-its exact header in its metadata, which Parquet preserves.
+are not. Of headers that clash, all but the first in code point order are stored with a suffix. Every
+column keeps its exact header in its metadata, which Parquet preserves and the library reads back.
 """
 
+import re
 from collections.abc import Mapping
 from itertools import count
 
@@ -26,21 +27,26 @@ from farewatch.functions.dates import wall_clock
 from farewatch.schemas import HEADERS
 
 
+def header_of(name: str) -> str:
+    """The header of a column in shared files. A column that has none keeps its name."""
+    return HEADERS.get(name) or re.sub(r"\Atime_([0-9]+)\Z", r"Horário\1", name)
+
+
 def under_headers(values: Mapping[str, Column]) -> list[Column]:
     """Each value named by its header."""
-    reserved, taken, named = {header.lower() for header in values}, set(), []
-    for header, value in values.items():
+    reserved, taken, names = {header.lower() for header in values}, set(), {}
+    for header in sorted(values):
         name = header
         if not header or header.lower() in taken:
             name = next(f"{header}_{n}" for n in count(2) if f"{header}_{n}".lower() not in reserved | taken)
         taken.add(name.lower())
-        named.append(value.alias(name, metadata={"header": header}))
-    return named
+        names[header] = name
+    return [value.alias(names[header], metadata={"header": header}) for header, value in values.items()]
 
 
 def to_headers(rows: DataFrame) -> DataFrame:
-    """The rows under the headers of shared files. Columns that have none keep their name."""
-    return rows.select(*under_headers({HEADERS.get(name, name): column(name) for name in rows.columns}))
+    """The rows under the headers of shared files."""
+    return rows.select(*under_headers({header_of(name): column(name) for name in rows.columns}))
 
 
 def stored_headers(rows: DataFrame) -> dict[str, str]:
@@ -57,7 +63,7 @@ def from_headers(rows: DataFrame, schema: StructType, across_kinds: bool = True)
     stored = {header: rows.schema[name] for name, header in stored_headers(rows).items()}
 
     def value(name: str, target: DataType) -> Column:
-        field = stored.get(HEADERS.get(name, name))
+        field = stored.get(header_of(name))
         if field is None or not (across_kinds or _kind(field.dataType) == _kind(target)):
             return F.lit(None).cast(target)
         return _converted(column(field.name), field.dataType, target)

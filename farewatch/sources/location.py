@@ -15,13 +15,22 @@ class Location:
         """The absolute location with its scheme, not percent-encoded."""
         return self.file_system.makeQualified(self.path).toString()
 
-    def size(self) -> int:
-        """The bytes of a file."""
-        return self.file_system.getFileStatus(self.path).getLen()
+    def exists(self) -> bool:
+        return self.file_system.exists(self.path)
+
+    def make_folder(self) -> None:
+        self.file_system.mkdirs(self.path)
+
+    def rename(self, location: str) -> None:
+        """Give the file or folder an unused name on the same file system."""
+        target = getattr(self._jvm, "org.apache.hadoop.fs.Path")(str(location))
+        self.file_system.mkdirs(target.getParent())
+        if self.file_system.exists(target) or not self.file_system.rename(self.path, target):
+            raise OSError(f"Cannot rename {self.qualified()} to {location}")
 
     def names(self) -> list[str]:
         """The sorted names in a folder of bookkeeping entries; none if the folder is absent."""
-        if not self.file_system.exists(self.path):
+        if not self.exists():
             return []
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(self.path))
         # One call for the whole listing, as '{path,path}', instead of three calls into the JVM per entry.

@@ -1,110 +1,123 @@
 """Many Parquet and CSV files with drifting columns, read as one table.
 
-Spark's readers need one schema and one delimiter up front and keep what they read of a file before
-it broke. So the files are visited twice by the executors: once to learn which are sound and what
-they hold, then to read the sound ones. Large files are split over tasks in both passes. A job that
-can start again may limit the first pass to the Parquet footers, and so read every byte only once.
-Only the list of distinct columns is gathered, because it becomes the schema.
+Spark's readers need one schema and one delimiter up front and keep what they read of a file before it broke.
+So the executors first inspect every file to its end, to learn which are sound and what they hold. Spark then
+scans the sound ones, once for each layout. The few that it would hide or misread are decoded whole by a task.
 """
 
 import json
 import logging
-from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from functools import cached_property
-from itertools import zip_longest
-from typing import NamedTuple
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, NullType, StructField
 
 from farewatch.functions.files import path_order
 from farewatch.operators.variants import Variant
-from farewatch.schemas import LONG, TEXT, table
-from farewatch.sources.folders import Folder, describe, workload
-from farewatch.sources.formats import FILE_END, CsvPiece, ParquetPiece, classify, convert
+from farewatch.schemas import LISTING, LONG, TEXT, table
+from farewatch.session import concurrently
+from farewatch.sources.folders import Folder, describe, share_out
+from farewatch.sources.formats import CsvFile, Layout, ParquetFile, classify, convert
+from farewatch.sources.scans import merged_layouts, scan, spark_can_open
+from farewatch.sources.tables import empty_table
 from farewatch.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 MAX_COLUMNS = 10_000
-_BYTES_PER_BATCH = 2**22
+# Each layout may become a scan in the plan. The files of any rarer ones are decoded by tasks.
+_MOST_LAYOUTS = 256
 
 # A file that is gone or forbidden is reported as unreadable. Other I/O errors fail the task, which Spark retries.
 _UNAVAILABLE = (FileNotFoundError, PermissionError)
 
 _COLUMN = table(name=TEXT, kind=TEXT, data_type=TEXT, n_nulls=LONG)
-_PIECE = table(path=TEXT, kind=TEXT, start=LONG, end=LONG)
-_INSPECTED = table(_PIECE, n_rows=LONG, columns=ArrayType(_COLUMN), error=TEXT, began_at=LONG, stopped_at=LONG)
-_ORIGIN = table(_path=TEXT, _piece=LONG, _row=LONG)
+_FILE = table(LISTING, kind=TEXT)
+_FINDINGS = table(n_rows=LONG, columns=ArrayType(_COLUMN), layout=TEXT, error=TEXT)
+_ORIGIN = table(_path=TEXT, _split=LONG, _row=LONG)
+ORIGIN_COLUMNS = tuple(_ORIGIN.names)
 
 
 def input_order() -> list[Column]:
     """The order of `TabularFiles.rows`: by path, element by element, then by place in the file."""
-    return [path_order(F.col("_path")), F.col("_piece"), F.col("_row")]
+    return [path_order(F.col("_path")), F.col("_split"), F.col("_row")]
 
 
 def inspect_contents(files: DataFrame) -> DataFrame:
-    """What `TabularFiles.pieces` tells, for files that are held in a table as (path, kind, content)."""
-    return _inspect(files.withColumns({"start": F.lit(0), "end": F.lit(FILE_END)}), folder=None)
+    """What `TabularFiles.inspected` tells, for files that are held in a table with their `kind` and `content`."""
+    return _inspect(files, folder=None)
 
 
 class TabularFiles:
-    """The listed files of a folder, given as (path, size_bytes, kind) where kind is 'parquet' or 'csv'.
+    """The listed files of a folder, each with its `kind`, which is 'parquet' or 'csv'.
 
-    `pieces` has one row per byte range of a file, with its `n_rows` and `columns` and the file's `error`.
-
-    With `footers_only`, a Parquet file with a sound footer passes for readable and its nulls are not counted.
-    Whatever is then made of `rows` holds only if `met_damage` is false afterwards.
+    `inspected` has one row per file, with its `n_rows`, `columns` and `layout`, or else its `error`.
+    Columns stand in the order of their first appearance when files are taken in `file_order`, by default by path.
     """
 
-    def __init__(self, folder: Folder, files: DataFrame, piece_bytes: int | None = None, footers_only: bool = False):
-        self.folder = folder
-        self._damage = files.sparkSession.sparkContext.accumulator(0) if footers_only else None
-        work = workload(files)
-        self._tasks, piece_bytes = work.tasks, piece_bytes or work.piece_bytes
-        starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes"), F.lit(piece_bytes))).alias("start")
-        following = F.col("start") + piece_bytes
-        end = F.when(following <= F.col("size_bytes"), following).otherwise(FILE_END)
-        ranges = files.select("*", starts).withColumn("end", end)
-        self._n_split = ranges.where(~_is_whole_file()).count() if work.largest >= piece_bytes else 0
-        self.pieces = materialize(_inspect(self._dealt(ranges), folder, footers_only), "inspection")
-        if self._n_split:
-            self.pieces = self._reconciled(self.pieces)
+    def __init__(self, folder: Folder, files: DataFrame, file_order: Sequence[Column] = ()):
+        self.folder, self._file_order = folder, file_order or [path_order(F.col("path"))]
+        self.inspected = materialize(_inspect(share_out(files), folder), "inspection")
 
     def report(self) -> DataFrame:
         """(path, status, n_rows, n_columns, error) per file; status is 'ok', 'empty' or 'unreadable'."""
-        sound = F.col("error").isNull()
-        files = self.pieces.groupBy("path", "error").agg(
-            F.sum(F.when(sound, F.col("n_rows"))).alias("n_rows"),
-            F.max(F.when(sound, F.array_size("columns"))).alias("n_columns"),
-        )
-        status = F.when(~sound, "unreadable").when(F.col("n_rows") == 0, "empty").otherwise("ok")
-        return files.select("path", status.alias("status"), "n_rows", "n_columns", "error")
+        status = F.when(F.col("error").isNotNull(), "unreadable").when(F.col("n_rows") == 0, "empty").otherwise("ok")
+        n_columns = F.array_size("columns").alias("n_columns")
+        return self.inspected.select("path", status.alias("status"), "n_rows", n_columns, "error")
 
     def skipped(self) -> DataFrame:
         """(path, error) of the files that cannot be read."""
-        return self.pieces.where(F.col("error").isNotNull() & (F.col("start") == 0)).select("path", "error")
-
-    def met_damage(self) -> bool:
-        """Whether reading the rows has come upon damaged pages behind a sound footer."""
-        return bool(self._damage and self._damage.value)
+        return self.inspected.where(F.col("error").isNotNull()).select("path", "error")
 
     @cached_property
     def columns(self) -> dict[str, list[Variant]]:
         """The stored forms of each header in the readable files, in order of first appearance."""
+        columns: dict[str, list[Variant]] = {}
+        for number, row in enumerate(self._survey[0]):
+            if not row.sound:
+                log.warning("Skipping %d unreadable file(s), such as %s", row.n_files, row.example)
+            elif row.name is not None:
+                variants = columns.setdefault(row.name, [])
+                if (data_type := _parse_type(row.data_type)) != NullType():
+                    variants.append(Variant(f"_c{number}", row.form, data_type, row.n_values))
+        return columns
+
+    @property
+    def n_leading_columns(self) -> int:
+        """How many of the columns the first readable file has."""
+        sound = [row for row in self._survey[0] if row.sound]
+        return len({row.name for row in sound if row.first_seen.file == sound[0].first_seen.file} - {None})
+
+    def rows(self, headers: Collection[str] | None = None) -> DataFrame:
+        """The rows of the readable files: the `ORIGIN_COLUMNS`, and one column per variant of `headers`."""
+        spark, (_, layouts, paths) = self.inspected.sparkSession, self._survey
+        wanted = {header: forms for header, forms in self.columns.items() if headers is None or header in headers}
+        groups = merged_layouts({layout: paths[key] for key, layout in layouts.items()})
+        scans = concurrently(spark, [partial(scan, spark, self.folder.root, *group, wanted) for group in groups])
+        if len(paths) > len(layouts):
+            scans.append(self._decoded(self._filled().where(~F.col("key").isin(list(layouts))), wanted))
+        types = {form.column: form.data_type for forms in wanted.values() for form in forms}
+        return reduce(DataFrame.union, scans, empty_table(spark, table(_ORIGIN, **types)))
+
+    @cached_property
+    def _survey(self) -> tuple[list[Row], dict[int, Layout], dict[int, list[str]]]:
+        """What planning needs: the distinct columns, the layouts, and the paths that a file scan keeps anyway."""
+        return tuple(concurrently(self.inspected.sparkSession, [self._distinct_columns, self._layouts, self._paths]))
+
+    def _distinct_columns(self) -> list[Row]:
         sound = F.col("error").isNull()
         found = (
-            self.pieces.select("*", F.posexplode_outer(F.when(sound, F.col("columns"))).alias("place", "column"))
+            self.inspected.select("*", F.posexplode_outer("columns").alias("place", "column"))
             .groupBy(sound.alias("sound"), "column.name", F.col("column.kind").alias("form"), "column.data_type")
             .agg(
-                F.min(F.struct(path_order(F.col("path")), "place")).alias("first_seen"),
+                F.min(F.struct(F.struct(*self._file_order).alias("file"), "place")).alias("first_seen"),
                 F.sum(F.col("n_rows") - F.col("column.n_nulls")).alias("n_values"),
-                F.count_if(F.col("start") == 0).alias("n_files"),
+                F.count("*").alias("n_files"),
                 F.min("path").alias("example"),
             )
             .limit(MAX_COLUMNS + 1)
@@ -112,157 +125,89 @@ class TabularFiles:
         )
         if len(found) > MAX_COLUMNS:
             raise ValueError(f"The files have over {MAX_COLUMNS} distinct columns; are some without a header?")
-        columns: dict[str, list[Variant]] = {}
-        for number, row in enumerate(sorted(found, key=lambda row: row.first_seen)):
-            if not row.sound:
-                log.warning("Skipping %d unreadable file(s), such as %s", row.n_files, row.example)
-            elif row.name is not None:
-                variants = columns.setdefault(row.name, [])
-                if (data_type := _parse_type(row.data_type)) != NullType():
-                    variants.append(Variant(f"_c{number}", row.form, data_type, row.n_values))
-        return columns
+        return sorted(found, key=lambda row: row.first_seen)
 
-    def rows(self, headers: Collection[str] | None = None) -> DataFrame:
-        """The rows of the readable files: `_path`, `_piece`, `_row`, and one column per variant of `headers`."""
-        wanted = {header: forms for header, forms in self.columns.items() if headers is None or header in headers}
+    def _filled(self) -> DataFrame:
+        """The files with rows, each with the `key` of its layout. Those that Spark cannot open have no layout."""
+        layout = F.when(spark_can_open(F.concat(F.lit(self.folder.root), "path")), F.col("layout"))
+        return self.inspected.where("n_rows > 0").withColumns({"layout": layout, "key": F.xxhash64(layout)})
+
+    def _layouts(self) -> dict[int, Layout]:
+        sizes = self._filled().where("layout IS NOT NULL").groupBy("key", "layout").agg(F.sum("size_bytes").alias("n"))
+        largest = sizes.orderBy(F.desc("n"), "key").limit(_MOST_LAYOUTS).collect()
+        return {row.key: Layout.from_json(row.layout) for row in largest}
+
+    def _paths(self) -> dict[int, list[str]]:
+        grouped = self._filled().select("key", "path").toArrow().group_by("key").aggregate([("path", "list")])
+        return dict(zip(grouped["key"].to_pylist(), grouped["path_list"].to_pylist()))
+
+    def _decoded(self, files: DataFrame, wanted: Mapping[str, Sequence[Variant]]) -> DataFrame:
         names = {(header, form.kind, form.data_type): form.column for header in wanted for form in wanted[header]}
         result = table(_ORIGIN, **{name: data_type for (_, _, data_type), name in names.items()})
-        schema, folder, needed, damage = to_arrow_schema(result), self.folder, set(wanted), self._damage
-
-        def read(piece: dict) -> Iterator[_Chunk]:
-            with _open(folder, piece) as stream:
-                start = 0
-                try:
-                    for batch in filter(len, _reader(stream, piece).batches(needed)):
-                        yield _Chunk(piece["path"], piece["end"], start, batch)
-                        start += len(batch)
-                except (OSError, ValueError, NotImplementedError):
-                    if damage is None:
-                        raise
-                    damage.add(1)
+        schema, folder, headers = to_arrow_schema(result), self.folder, set(wanted)
+
+        def read(path: str, kind: str) -> Iterator[pa.RecordBatch]:
+            with folder.open(path) as stream:
+                for split, batch in enumerate(filter(len, _reader(stream, kind).batches(headers))):
+                    size = len(batch)
+                    found = {names.get((f.name, *classify(f.type))): batch[i] for i, f in enumerate(batch.schema)}
+                    found.update(_path=pa.repeat(path, size), _split=pa.repeat(split, size), _row=pa.array(range(size)))
+                    arrays = [convert(found.get(f.name) or pa.nulls(size, f.type), f.type) for f in schema]
+                    yield pa.record_batch(arrays, schema)
 
         def read_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            chunks = (chunk for batch in batches for piece in batch.to_pylist() for chunk in read(piece))
-            return (_widened(alike, names, schema) for alike in _by_schema(chunks))
-
-        filled = self.pieces.where(F.col("error").isNull() & (F.col("n_rows") > 0))
-        return self._dealt(filled.select(*_PIECE.names)).mapInArrow(read_task, result)
-
-    def _dealt(self, pieces: DataFrame) -> DataFrame:
-        """Share out the pieces. Those of large files are dealt apart, or chance would give one task several."""
-        if not self._n_split:
-            return pieces.repartition(self._tasks)
-        split = pieces.where(~_is_whole_file()).repartitionByRange(min(self._n_split, 4 * self._tasks), "path", "end")
-        return split.union(pieces.where(_is_whole_file()).repartition(self._tasks))
-
-    def _reconciled(self, pieces: DataFrame) -> DataFrame:
-        """Inspect again the CSV pieces that began inside a record, and then let one bad piece condemn its file."""
-        file = Window.partitionBy("path")
-        misplaced = (F.col("began_at") != F.col("expected")).eqNullSafe(True)
-        while True:
-            checked = pieces.withColumn("expected", F.lag("stopped_at").over(file.orderBy("end")))
-            if checked.where(misplaced).isEmpty():
-                return materialize(pieces.withColumn("error", F.max("error").over(file)), "inspection")
-            moved = checked.where(misplaced).withColumn("start", F.col("expected")).repartition(self._tasks)
-            settled = checked.where(~misplaced).drop("expected")
-            pieces = materialize(settled.union(_inspect(moved, self.folder)), "inspection")
-
-
-def _is_whole_file() -> Column:
-    return (F.col("start") == 0) & (F.col("end") == FILE_END)
-
-
-class _Chunk(NamedTuple):
-    """Consecutive rows of one piece of a file."""
-
-    path: str
-    piece: int
-    first_row: int
-    batch: pa.RecordBatch
-
-
-def _by_schema(chunks: Iterator[_Chunk]) -> Iterator[list[_Chunk]]:
-    """Gather the chunks of small files that have the same columns, so that they are converted and sent together."""
-    waiting, n_bytes = defaultdict(list), 0
-    for chunk in chunks:
-        waiting[chunk.batch.schema.remove_metadata().serialize().to_pybytes()].append(chunk)
-        n_bytes += chunk.batch.get_total_buffer_size() + len(chunk.path) * len(chunk.batch)
-        if n_bytes >= _BYTES_PER_BATCH:
-            yield from waiting.values()
-            waiting, n_bytes = defaultdict(list), 0
-    yield from waiting.values()
-
-
-def _widened(chunks: list[_Chunk], names: Mapping[tuple, str], schema: pa.Schema) -> pa.RecordBatch:
-    """Alike chunks as one batch of `schema`, given the column that each (header, kind, type) goes to."""
-    paths, pieces, firsts, batches = zip(*chunks)
-    owner = np.repeat(np.arange(len(chunks)), list(map(len, batches)))
-    values = {
-        "_path": pa.array(paths).take(owner),
-        "_piece": pa.array(pieces).take(owner),
-        "_row": pa.array(np.concatenate([first + np.arange(len(batch)) for first, batch in zip(firsts, batches)])),
-    }
-    for place, field in enumerate(batches[0].schema):
-        values[names.get((field.name, *classify(field.type)))] = pa.concat_arrays(batch[place] for batch in batches)
-    arrays = [convert(values[f.name], f.type) if f.name in values else pa.nulls(len(owner), f.type) for f in schema]
-    return pa.record_batch(arrays, schema)
-
-
-def _inspect(pieces: DataFrame, folder: Folder | None, footers_only: bool = False) -> DataFrame:
-    schema = to_arrow_schema(_INSPECTED)
-
-    def attempt(piece: dict) -> dict:
-        skim = footers_only and piece["kind"] == "parquet"
+            return (rows for batch in batches for file in batch.to_pylist() for rows in read(**file))
+
+        return share_out(files).select("path", "kind").mapInArrow(read_task, result)
+
+
+def _inspect(files: DataFrame, folder: Folder | None) -> DataFrame:
+    schema = to_arrow_schema(_FINDINGS)
+
+    def attempt(path: str, kind: str, content: bytes | None = None) -> dict:
         try:
-            stream = _open(folder, piece, skim) if folder else pa.BufferReader(piece["content"])
+            stream = folder.open(path) if folder else pa.BufferReader(content)
         except _UNAVAILABLE as error:
             return {"error": describe(error)}
-        reader = _reader(stream, piece)
         try:
             with stream:
-                found = _summary(*reader.footer()) if skim else _counted(reader.batches())
-        except MemoryError:
-            raise
+                return _examined(_reader(stream, kind))
+        except MemoryError as error:
+            raise MemoryError(f"{path}: {error}") from error
         except Exception as error:
-            found = {"error": describe(error)}
-        return found | {"began_at": reader.began_at, "stopped_at": reader.stopped_at}
+            return {"error": describe(error)}
 
-    def inspect(piece: dict) -> dict:
+    def inspect(file: dict) -> dict:
         # A connection that drops in the middle of a large file looks like damage, so an error must repeat to count.
-        found = attempt(piece)
-        return piece | (attempt(piece) if "error" in found else found)
+        found = attempt(**file)
+        return attempt(**file) if "error" in found else found
 
     def inspect_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([inspect(piece) for piece in batch.to_pylist()], schema)
-
-    return pieces.select(*_PIECE.names, *([] if folder else ["content"])).mapInArrow(inspect_task, _INSPECTED)
-
+            findings = [inspect(file) for file in batch.drop_columns(["size_bytes", "modified_at"]).to_pylist()]
+            arrays = batch.select(_FILE.names).columns + pa.RecordBatch.from_pylist(findings, schema).columns
+            yield pa.record_batch(arrays, _FILE.names + _FINDINGS.names)
 
-def _open(folder: Folder, piece: dict, skim: bool = False) -> pa.NativeFile:
-    is_whole = piece["start"] == 0 and piece["end"] == FILE_END
-    return folder.open(piece["path"]) if is_whole and not skim else folder.peek(piece["path"])
+    needed = files.select(*_FILE.names, *([] if folder else ["content"]))
+    return needed.mapInArrow(inspect_task, table(_FILE, _FINDINGS))
 
 
-def _reader(stream: pa.NativeFile, piece: dict) -> ParquetPiece | CsvPiece:
-    return (CsvPiece if piece["kind"] == "csv" else ParquetPiece)(stream, piece["start"], piece["end"])
+def _reader(stream: pa.NativeFile, kind: str) -> ParquetFile | CsvFile:
+    return (CsvFile if kind == "csv" else ParquetFile)(stream)
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> dict:
+def _examined(file: ParquetFile | CsvFile) -> dict:
+    batches = file.batches()
     schema = next(batches).schema
-    n_rows, n_nulls = 0, [0] * len(schema)
+    n_rows, n_nulls = 0, np.zeros(len(schema), np.int64)
     for batch in batches:
         n_rows += len(batch)
-        n_nulls = [so_far + values.null_count for so_far, values in zip(n_nulls, batch.columns)]
-    return _summary(schema, n_rows, n_nulls)
-
-
-def _summary(schema: pa.Schema, n_rows: int, n_nulls: Sequence[int] = ()) -> dict:
+        n_nulls += np.fromiter((values.null_count for values in batch.columns), np.int64)
     columns = [
         {"name": name, "kind": kind, "data_type": data_type.json(), "n_nulls": nulls}
-        for name, (kind, data_type), nulls in zip_longest(schema.names, map(classify, schema.types), n_nulls)
+        for name, (kind, data_type), nulls in zip(schema.names, map(classify, schema.types), n_nulls.tolist())
     ]
-    return {"n_rows": n_rows, "columns": columns}
+    return {"n_rows": n_rows, "columns": columns, "layout": file.layout and json.dumps(file.layout)}
 
 
 def _parse_type(text: str) -> DataType:

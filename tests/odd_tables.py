@@ -194,6 +194,7 @@ def _data_folder(random: Random) -> tuple[list[dict], list[dict]]:
     local, remote = [], []
     for number in range(150):
         folder = random.choice(["data/", "data/", "data/ofertas/", "Data/", "database/"])
+        folder = "data/ALL_MERGED/" if number % 7 == 1 else folder
         ending = random.choice([".parquet", ".parquet", ".PARQUET", ".Csv", ".pdf", "csv", ".pdf.tmp"])
         path, size = f"{folder}{random.choice(['OFERTAS_', ' ofertas', 'é'])}{number}{ending}", 256 * (number % 9)
         if number % 5:

@@ -1,11 +1,12 @@
 """The explorer and the mirror on a small made-up data folder."""
 
-from datetime import datetime
+import os
+from datetime import datetime, timezone
 
 import pytest
 
 from farewatch.plans.datasets.explorer import Explorer, preview, quick_charts
-from farewatch.plans.datasets.mirror import copy_by_path, mirror_plan, sync_mirror
+from farewatch.plans.datasets.mirror import SyncFailed, copy_by_path, mirror_plan, sync_mirror, sync_outcomes
 from farewatch.schemas import REMOTE_TREE
 from farewatch.sources.folders import Folder, list_files
 from farewatch.sources.journal import Journal
@@ -36,7 +37,11 @@ FILES = {
 
 @pytest.fixture(scope="module")
 def data(tmp_path_factory) -> str:
-    return write_files(tmp_path_factory.mktemp("explorer") / "data", FILES)
+    """The files, each older than the one before it."""
+    folder = write_files(tmp_path_factory.mktemp("explorer") / "data", FILES)
+    for age, name in enumerate(FILES):
+        os.utime(f"{folder}/{name}", (1e9 - age,) * 2)
+    return folder
 
 
 @pytest.fixture(scope="module")
@@ -48,21 +53,22 @@ def test_stored_values_count_when_text_columns_are_typed(spark, explorer, tmp_pa
     journal = Journal(spark, tmp_path)
     combined = explorer.export(journal)
     assert combined.columns == [
-        "Agência/Companhia", "Preço", "Data do Voo", "ADVP", "Observação", "TRECHO", "__source_file__"
+        "Agência/Companhia", "Preço", "Data do Voo", "ADVP", "__source_file__", "TRECHO", "Observação"
     ]
     expected = [
-        ("GOL", 10.25, MOMENT, "1", None, None, "OFERTAS_1.parquet"),
-        (None, float("inf"), MOMENT, "2", None, None, "OFERTAS_1.parquet"),
-        ("GOL", 1.5, datetime(2025, 9, 11), "x", None, "GRUREC", "ofertas+2.CSV"),
-        (None, None, None, None, None, "A", "ofertas+2.CSV"),
+        ("GOL", 10.25, MOMENT, "1", "OFERTAS_1.parquet", None, None),
+        (None, float("inf"), MOMENT, "2", "OFERTAS_1.parquet", None, None),
+        (None, 1.0, None, None, "part.parquet", None, None),
+        ("GOL", 1.5, datetime(2025, 9, 11), "x", "ofertas+2.CSV", "GRUREC", None),
+        (None, None, None, None, "ofertas+2.CSV", "A", None),
     ]
     assert_rows(combined, expected)
     assert_rows(spark.read.parquet(journal.latest("skipped")).select("path"), [("data/latin.csv",), ("data/long.csv",)])
 
 
 def test_the_summary_counts_unreadable_files_but_not_their_rows(explorer):
-    metrics = {"parquet_files": 1, "csv_files": 4, "pdf_files": 1, "tabular_files": 5, "rows_loaded": 4}
-    sections = {"metrics": metrics, "counts": {"GOL": 2, None: 2}, "sums": {None: 10.25, "GRUREC": 1.5, "A": 0}}
+    metrics = {"parquet_files": 2, "csv_files": 4, "pdf_files": 1, "tabular_files": 6, "rows_loaded": 5}
+    sections = {"metrics": metrics, "counts": {None: 3, "GOL": 2}, "sums": {None: 11.25, "GRUREC": 1.5, "A": 0}}
     expected = [
         (section, position, label, float(amount))
         for section, amounts in sections.items()
@@ -73,8 +79,8 @@ def test_the_summary_counts_unreadable_files_but_not_their_rows(explorer):
 
 def test_charts_follow_the_roles_of_the_typed_columns(explorer):
     charts = quick_charts(explorer.combined(["TRECHO", "Preço", "Data do Voo"]), top_n=2)
-    counts = [(None, 1, None, 2.0), (None, 2, "A", 1.0)]
-    sums = [("Preço", 1, None, 10.25), ("Preço", 2, "GRUREC", 1.5), ("Preço", 3, "A", 0.0)]
+    counts = [(None, 1, None, 3.0), (None, 2, "A", 1.0)]
+    sums = [("Preço", 1, None, 11.25), ("Preço", 2, "GRUREC", 1.5), ("Preço", 3, "A", 0.0)]
     assert_rows(charts, [("TRECHO", *row) for row in counts + sums])
 
 
@@ -95,6 +101,17 @@ def test_the_preview_shows_twelve_columns_unless_told_which(spark):
     assert preview(wide, ["c.19", "c.0"]).columns == ["c.19", "c.0"]
 
 
+def test_chosen_columns_are_previewed_in_wide_and_in_long_form(explorer):
+    assert explorer.preview(["TRECHO", "Preço"]).columns == ["TRECHO", "Preço"]
+    with pytest.raises(ValueError, match="Trecho"):
+        explorer.preview(["Trecho"])
+    cells = explorer.preview_cells(["Data do Voo", "ADVP", "Preço"]).where("source_file = 'OFERTAS_1.parquet'")
+    expected = [(1, "Data do Voo", None, None, MOMENT.replace(tzinfo=timezone.utc))] * 2
+    expected += [(2, "ADVP", text, None, None) for text in "12"]
+    expected += [(3, "Preço", None, price, None) for price in (10.25, float("inf"))]
+    assert_rows(cells.drop("source_file"), expected)
+
+
 def test_after_a_sync_only_unknown_sizes_and_failures_are_fetched_again(spark, tmp_path):
     served = {"new/a.csv": "aaa", "grown.pdf": "bbb", "same.csv": "new", "unknown.csv": "ccc"}
     remote = Folder.at(spark, write_files(tmp_path / "remote", served))
@@ -105,7 +122,8 @@ def test_after_a_sync_only_unknown_sizes_and_failures_are_fetched_again(spark, t
     )
     journal = Journal(spark, tmp_path / "syncs")
 
-    sync_mirror(journal, mirror_plan(tree, list_files(spark, local, True)), "first", copy_by_path(remote, local))
+    with pytest.raises(SyncFailed, match="1 file"):
+        sync_mirror(journal, mirror_plan(tree, list_files(spark, local, True)), "first", copy_by_path(remote, local))
 
     contents = {name: (tmp_path / "data" / name).read_text() for name in [*served, "mine.csv"]}
     assert contents == served | {"same.csv": "old", "mine.csv": "kept"}
@@ -113,3 +131,9 @@ def test_after_a_sync_only_unknown_sizes_and_failures_are_fetched_again(spark, t
     assert_rows(spark.read.parquet(journal.latest("fetch_list")).where("error IS NOT NULL").select("path"), failed)
     again = mirror_plan(tree, list_files(spark, local, True)).where("to_fetch")
     assert_rows(again.select("path"), [("data/unknown.csv",), *failed])
+
+    plan = mirror_plan(tree.where("path NOT LIKE '%..%'"), list_files(spark, local, True))
+    sync_mirror(journal, plan, "second", copy_by_path(remote, local))
+    outcomes = sync_outcomes(journal, list_files(spark, local, True)).where("outcome <> 'current'")
+    expected = [("data/unknown.csv", "fetched", 3), ("data/withdrawn.csv", "not_found", None)]
+    assert_rows(outcomes.select("path", "outcome", "local_size"), expected)

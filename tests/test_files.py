@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import random
 import sys
 from contextlib import nullcontext
 from types import SimpleNamespace
@@ -16,10 +17,11 @@ from pyarrow import fs
 from pyspark.sql import functions as F
 
 from farewatch.plans.extract.decoding import page_texts
+from farewatch.session import temporary_settings
 from farewatch.sources import formats
 from farewatch.sources.captures import decode_files, pdf_pages, text_pages
-from farewatch.sources.folders import BYTES_PER_TASK, Folder, list_files, workload
-from farewatch.sources.formats import DELIMITERS, CsvPiece
+from farewatch.sources.folders import BYTES_PER_TASK, Folder, list_files, share_out
+from farewatch.sources.formats import DELIMITERS, CsvFile
 from farewatch.sources.tabular import TabularFiles, input_order
 from tests.prints import NOON, parquet_bytes, write_files
 from tests.support import assert_rows, rows_of
@@ -28,7 +30,7 @@ NAMES = ["_a.pdf", ".hidden", "b 50% + é:1.pdf", "sub/c", "sub/deep/[d]*", "oth
 
 
 def read_csv(content: bytes) -> list[list]:
-    table = pa.Table.from_batches(list(CsvPiece(pa.BufferReader(content)).batches()))
+    table = pa.Table.from_batches(list(CsvFile(pa.BufferReader(content)).batches()))
     return [table.column_names, *map(list, rows_of(table))]
 
 
@@ -48,16 +50,24 @@ def test_an_absent_folder_is_empty(spark, tmp_path):
     assert list_files(spark, Folder.at(spark, tmp_path / "nowhere"), recursive=True).isEmpty()
 
 
-def test_one_big_file_is_shared_by_all_cores_and_no_piece_exceeds_a_task(spark):
-    def work(*sizes: int):
-        return workload(spark.createDataFrame([(size,) for size in sizes], "size_bytes long"))
+def test_large_files_get_a_task_each_and_small_ones_share_all_cores(spark):
+    def tasks(*sizes: int) -> list[tuple]:
+        files = spark.createDataFrame([(str(n), size) for n, size in enumerate(sizes)], "path string, size_bytes long")
+        return rows_of(share_out(files).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")), "n")
 
-    assert work().tasks == work(1000).tasks == 1
-    assert work(10**8).tasks == spark.sparkContext.defaultParallelism and work(10**8).piece_bytes < 10**7
-    assert work(1000 * BYTES_PER_TASK, 1)[:2] == (1001, BYTES_PER_TASK)
+    assert tasks() == [] and tasks(*[BYTES_PER_TASK] * 9, 1) == [(1,)] * 10
+    assert len(tasks(*[1] * 100)) == spark.sparkContext.defaultParallelism
 
 
-@pytest.mark.parametrize("path", ["data/../secret", "other/file"])
+def test_a_write_that_fails_leaves_no_partial_file(spark, tmp_path):
+    folder = Folder.at(spark, write_files(tmp_path / "data", {"a": "old"}))
+    with pytest.raises(ZeroDivisionError), folder.create("data/a") as stream:
+        stream.write(b"new")
+        raise ZeroDivisionError
+    assert {file.name: file.read_text() for file in (tmp_path / "data").iterdir()} == {"a": "old"}
+
+
+@pytest.mark.parametrize("path", ["data/../secret", "other/file", "data/", "data/."])
 def test_paths_cannot_leave_their_folder(spark, tmp_path, path):
     with pytest.raises(PermissionError), Folder.at(spark, tmp_path / "data").create(path):
         pass
@@ -152,19 +162,48 @@ def test_unreadable_csv_files(content):
         read_csv(content)
 
 
-@pytest.mark.parametrize("piece_bytes", [7, 150])
-def test_a_large_csv_is_split_exactly_even_inside_quoted_line_breaks(spark, tmp_path, piece_bytes):
-    notes = ["plain", "two\nlines", 'looks\n1,like,"a\n2,record"\n', "\n\n", "é🌱"]
+def test_a_cell_too_long_to_hold_stops_the_job_instead_of_condemning_its_file():
+    with patch.object(formats, "LONGEST_CELL", 10), pytest.raises(MemoryError, match="quote left open"):
+        read_csv(b'a,b\n1,"' + b"x" * 50)
+
+
+def test_spark_scans_only_the_csv_files_that_it_reads_exactly(spark, tmp_path):
+    generator, contents = random.Random(3), {}
+    cells = ["", "", "a", " a ", "é", " ", "#", "\\", "\ufeff", '""', '"a"', '""""', '"a""b"', '"\\"', '" ,;\t| "', "'"]
+    rare = ['"\n"', '"a\n\nb"', '"""\n"', '"\r\n"', "\r", "\0", 'a"', ' "a"', '"a"b']
+    for number in range(1500):
+        delimiter, pool = generator.choice(DELIMITERS), cells + generator.choices(rare, k=number % 3)
+        records = [generator.choices(pool, k=generator.choice([0, 1, 2, 3, 3, 3])) for _ in range(5)]
+        header = ["x", '"y"', "z"]
+        lines = [delimiter.join(record) for record in [header, *records, *[header] * (number % 2)]]
+        text = generator.choice(["", "", "\ufeff", "\n"])
+        text += "".join(line + generator.choice(["\n", "\r\n"]) for line in lines)
+        contents[f"{number}.csv"] = (text if number % 5 else text.rstrip("\r\n")).encode()
+    folder = Folder.at(spark, write_files(tmp_path / "data", contents))
+
+    files = TabularFiles(folder, list_files(spark, folder).withColumn("kind", F.lit("csv")))
+
+    assert files.skipped().isEmpty() and 500 < files.inspected.where("layout IS NOT NULL").count() < 1400
+    expected = [(f"data/{name}", *record) for name in sorted(contents) for record in read_csv(contents[name])[1:]]
+    assert rows_of(files.rows().orderBy(*input_order()).drop("_split", "_row")) == expected
+
+
+@pytest.mark.parametrize(
+    "notes", [["plain", 'a "b", c', "é🌱"], ["two\nlines", 'looks\n1,like,"a\n2,record"\n', "\n\n"]]
+)
+def test_a_large_csv_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path, notes):
     records = [(str(number), notes[number % len(notes)]) for number in range(60)]
     text = io.StringIO()
     csv.writer(text).writerows([("number", "note"), *records])
     contents = {"good.csv": text.getvalue().rstrip(), "bad.csv": text.getvalue() + "one,too,many"}
     folder = Folder.at(spark, write_files(tmp_path / "data", contents))
 
-    files = TabularFiles(folder, list_files(spark, folder).withColumn("kind", F.lit("csv")), piece_bytes)
+    files = TabularFiles(folder, list_files(spark, folder).withColumn("kind", F.lit("csv")))
 
-    assert files.pieces.where("path = 'data/good.csv' AND n_rows > 0").count() > 5
-    assert [row[3:] for row in rows_of(files.rows().orderBy(*input_order()))] == records
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        rows = rows_of(files.rows().orderBy(*input_order()))
+    assert [row[3:] for row in rows] == records
+    assert (len({row[1] for row in rows}) > 5) == ("plain" in notes)
     assert_rows(files.skipped().select("path"), [("data/bad.csv",)])
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from farewatch.operators.ordering import with_stored_position
 from farewatch.plans.datasets.catalog import schema_drift
+from farewatch.plans.datasets.continuity import snapshot_continuity
 from farewatch.plans.datasets.merger import audit, find_run_files, merge, unite
 from farewatch.plans.datasets.queries import schema_drift_report
 from farewatch.schemas import DATE, DOUBLE, LONG, RAW_FILES, TEXT, table
+from farewatch.session import temporary_settings
 from farewatch.sources.folders import Folder, list_files
 from farewatch.sources.headers import from_headers
-from farewatch.sources.journal import Journal
 from farewatch.sources.tabular import TabularFiles, input_order
 from tests.prints import NOON, arrow_table, files_under, parquet_bytes, write_files
 from tests.support import assert_rows, rows_of
@@ -48,7 +49,7 @@ def test_files_are_united_by_name_and_a_second_merge_ignores_the_first(spark, da
         merged = merge(spark, data, recursive=True)
         assert merged.rows.dtypes == [("id", "bigint"), ("price", "double"), ("note", "string"), ("unused", "boolean")]
         assert_rows(spark.read.parquet(merged.location).drop("unused"), rows)
-    assert f"{data}/ALL_MERGED/" in merged.location
+    assert merged.location.endswith(f"{data}/ALL_MERGED.parquet")
     assert_rows(merged.files.where("error IS NOT NULL").select("path"), [("data/c.parquet",), ("data/d.parquet",)])
 
 
@@ -92,7 +93,7 @@ def test_schema_drift_counts_files_rows_and_nulls_per_kind(spark, data, tmp_path
         ("note", "text", 1, 3, 0, "data/b 10:00.parquet", False),
         ("unused", "other", 1, 0, 0, "data/e.parquet", False),
     ]
-    assert_rows(schema_drift(find_run_files(spark, data, "*").pieces), expected)
+    assert_rows(schema_drift(find_run_files(spark, data, "*").inspected), expected)
     rows = [{"path": f"data/{name}", "content": content} for name, content in FILES.items()]
     pq.write_table(arrow_table(rows, RAW_FILES), tmp_path / "data_files.parquet")
     assert_rows(schema_drift_report(spark, str(tmp_path)), expected)
@@ -110,27 +111,69 @@ def test_large_files_are_read_in_pieces_but_skipped_whole(spark, tmp_path):
         "good.parquet": parquet_bytes({"id": range(50)}, row_group_size=7), "bad.parquet": broken_in_last_row_group()
     }
     folder = Folder.at(spark, write_files(tmp_path / "data", files))
-    pieces = TabularFiles(folder, list_files(spark, folder).withColumn("kind", F.lit("parquet")), piece_bytes=200)
-    rows, names = unite(pieces, pieces.columns)
-    assert list(names) == ["id"] and rows.select("_piece").distinct().count() > 4
-    assert rows_of(rows.orderBy(*input_order()), names["id"]) == [(number,) for number in range(50)]
+    inspected = TabularFiles(folder, list_files(spark, folder).withColumn("kind", F.lit("parquet")))
+    rows, names = unite(inspected, inspected.columns)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        assert list(names) == ["id"] and rows.select(F.spark_partition_id()).distinct().count() > 4
+        assert rows_of(rows.orderBy(*input_order()), names["id"]) == [(number,) for number in range(50)]
     assert_rows(
-        pieces.report().drop("error"),
+        inspected.report().drop("error"),
         [("data/good.parquet", "ok", 50, 1), ("data/bad.parquet", "unreadable", None, None)],
     )
 
 
-@pytest.mark.parametrize("damaged", [False, True])
-def test_a_merge_is_repeated_only_if_pages_are_damaged_behind_a_sound_footer(spark, tmp_path, damaged):
-    bad = broken_in_last_row_group() if damaged else b"not Parquet"
-    folder = write_files(tmp_path / "data", {"good.parquet": parquet_bytes({"id": [77]}), "bad.parquet": bad})
-    journal = Journal(spark, tmp_path / "out")
+def test_damaged_pages_are_found_before_anything_is_written(spark, tmp_path):
+    files = {"good.parquet": parquet_bytes({"id": [77]}), "bad.parquet": broken_in_last_row_group()}
+    merged = merge(spark, write_files(tmp_path / "data", files), out=str(tmp_path / "out"))
 
-    merged = merge(spark, folder, out=journal.root)
-
-    assert_rows(spark.read.parquet(journal.latest("merged")), [(77,)])
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [(77,)])
     assert_rows(merged.files.select("status", "n_rows"), [("ok", 1), ("unreadable", None)])
-    assert (len(journal.commits()), len(journal.obsolete())) == (1, damaged)
+    assert {part.parent.name for part in tmp_path.rglob("part-*")} == {"out"}
+
+
+def test_only_the_output_itself_is_left_out_and_what_it_replaces_is_kept_aside(spark, tmp_path):
+    names = ["ALL_MERGED.parquet", "ALL_MERGED/a.parquet", "ALL_MERGED.parquet.old.parquet"]
+    folder = write_files(tmp_path / "data", {name: parquet_bytes({"id": [n]}) for n, name in enumerate(names)})
+    assert audit(find_run_files(spark, folder, recursive=True)).count() == 3
+    assert_rows(merge(spark, folder, recursive=True).rows, [(1,), (2,)])
+    (earlier,) = (tmp_path / "data.aside").rglob("ALL_MERGED.parquet")
+    assert rows_of(pq.read_table(earlier)) == [(0,)]
+
+
+def test_spark_itself_scans_files_of_any_name_and_timestamp_form(spark, tmp_path, capsys):
+    moment = datetime(2025, 9, 1, 6, 30, 0, 250_000)
+    small = pa.array([1], pa.int16())
+    times = {unit: {"at": pa.array([moment], pa.timestamp(unit)), "n": small} for unit in ("ms", "ns")}
+    files = {
+        "a 10:00 50%+é.parquet": parquet_bytes(times["ns"]),
+        "_old/run=1/b.parquet": parquet_bytes(times["ms"]),
+        "c.parquet": parquet_bytes(times["ns"], use_deprecated_int96_timestamps=True),
+    }
+    rows, names = unite(find_run_files(spark, write_files(tmp_path / "my data", files), recursive=True), ["at", "n"])
+    assert_rows(rows.drop("_split"), [(f"my data/{name}", 0, moment, 1) for name in files])
+    rows.where(F.col(names["n"]) > 0).select(names["n"]).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "Arrow" not in plan
+    assert "GreaterThan(n,0)" in plan and "struct<n:bigint" in plan and "at:" not in plan.replace("Format:", "")
+
+
+def test_each_snapshot_is_compared_with_the_one_before_it_by_name(spark, tmp_path):
+    def snapshot(*prices: float | None) -> bytes:
+        return parquet_bytes({"Preço": pa.array(prices, None if prices else pa.float64())})
+
+    files = {
+        "old/OFERTAS_1.parquet": snapshot(450, 450, None),
+        "OFERTAS_2:0.parquet": snapshot(float("nan"), 450.0, 450.0, 7.5),
+        "OFERTAS_2-1.parquet": snapshot(450.0, 8.0),
+        "OFERTAS_3.parquet": b"not Parquet",
+        "OFERTAS_5.parquet": snapshot(),
+    }
+    folder = write_files(tmp_path / "data", files)
+    spark.range(8, 10, numPartitions=2).toDF("Preço").write.parquet(f"{folder}/OFERTAS_4.parquet")
+    paths = [f"data/{name}" for name in (*list(files)[:3], "OFERTAS_4.parquet", "OFERTAS_5.parquet")]
+    changes = [(3, 0, 3, 0, "first"), (4, 3, 1, 0, "cumulative"), (2, 1, 1, 3, "partial"), (2, 1, 1, 1, "partial")]
+    expected = [(*pair, *rest) for *pair, rest in zip(paths, [None, *paths], [*changes, (0, 0, 0, 2, "restarted")])]
+    assert_rows(snapshot_continuity(find_run_files(spark, folder, "OFERTAS_*.parquet", recursive=True)), expected)
 
 
 def test_uncommon_types_pass_through_and_conflicts_become_text(spark, tmp_path):
@@ -164,3 +207,4 @@ def test_headers_that_differ_only_in_case_stay_apart(spark, tmp_path):
         ("GRUREC", None, date(2025, 9, 10), None, 3.0, None),
     ]
     assert_rows(from_headers(spark.read.parquet(merge(spark, folder).location), schema), expected)
+    assert_rows(from_headers(merge(spark, folder, "ALL_*", out=str(tmp_path / "again")).rows, schema), expected)
