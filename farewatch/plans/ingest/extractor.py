@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from farewatch.functions.dates import run_label
 from farewatch.operators.ordering import first_rows
-from farewatch.plans.extract.findings import accepted_offers, examine, logged_errors, rejected_offers
+from farewatch.plans.extract.findings import accepted_offers, examine, later_times_among, logged_errors, rejected_offers
 from farewatch.plans.ingest.ledger import pending_files, with_signature
-from farewatch.plans.ingest.publishing import Outputs, publish_run
+from farewatch.plans.ingest.publishing import Outputs, deliver_snapshots, stage_publication
 from farewatch.plans.store import Store
 from farewatch.rules import DEFAULT_RULES, LOCAL_ZONE, Rules
 from farewatch.session import concurrently
@@ -45,7 +45,7 @@ class RunRows:
 
 @dataclass(frozen=True)
 class StagedRun:
-    """A run whose rows are written but not yet visible."""
+    """A run whose rows and publications are written but not yet visible."""
 
     draft: Draft
     files: DataFrame
@@ -98,7 +98,7 @@ class Extractor:
         return pending_files(among, ledger.join(among, "path", "left_semi"))
 
     def stage(self, run_id: str, limit: int | None = None, among: DataFrame | None = None) -> StagedRun | None:
-        """The first half of a run: write the rows of the pending captures."""
+        """The first half of a run: write the rows of the pending captures, and what is to be published."""
         # Begun before the ledger is read, so that the commit is refused if another run gets in between.
         draft = self.store.master.begin(run_id)
         files = self.pending(among)
@@ -106,38 +106,43 @@ class Extractor:
         return self._write(draft, files)
 
     def finish(self, staged: StagedRun) -> RunReport:
-        """The second half: publish, and only then record the files and commit."""
-        report = staged.rows.report
-        if self.outputs:
-            publish_run(self.store, report.run_id, staged.rows.offers, staged.rows.errors, self.outputs)
-        self.store.record_files(staged.draft, report.run_id, staged.files)
+        """The second half: record the files and commit, which makes rows and publications visible at once."""
+        self.store.record_files(staged.draft, staged.rows.report.run_id, staged.files)
         staged.draft.commit()
-        return report
+        self.store.tidy(staged.draft)
+        return staged.rows.report
 
     def _write(self, draft: Draft, files: DataFrame) -> StagedRun | None:
         if files.isEmpty():
             return None
-        run_id, captures, lineage = draft.entry.label, self.source.load(files), self.source.lineage
-        return StagedRun(draft, files, extract_into(self.store, draft, run_id, captures, self.rules, lineage))
+        rows = extract_into(self.store, draft, self.source.load(files), self.rules, self.source.lineage)
+        if self.outputs:
+            stage_publication(self.store, draft, rows.offers, rows.errors, self.outputs)
+        return StagedRun(draft, files, rows)
 
     def _conclude(self, run_id: str, staged: StagedRun | None) -> RunReport:
         report = self.finish(staged) if staged else RunReport(run_id)
+        if self.outputs:
+            deliver_snapshots(self.store.published, self.outputs)
         log.info("Run %s: %d files, %d new offers, %d new errors", *astuple(report))
         return report
 
 
-def extract_into(
-    store: Store, draft: Draft, run_id: str, captures: DataFrame, rules: Rules, lineage: Sequence[str] = ()
-) -> RunRows:
-    """Parse each capture once, and add its offers, rejects and errors to a commit of the master tables."""
+def extract_into(store: Store, draft: Draft, captures: DataFrame, rules: Rules, lineage: Sequence[str] = ()) -> RunRows:
+    """Parse each capture once, and add its offers, rejects and errors to the master commit that is labelled as the run.
+
+    The history's columns win: offers keep as many times as it has room for.
+    """
+    run_id, history = draft.entry.label, store.offer_schema(draft)
+    later_times = later_times_among(history.names if history else ())
     needed = captures.select(*dict.fromkeys(["path", "file_name", "pages", *lineage]))
-    findings = materialize(examine(needed, rules), "findings")
+    findings = materialize(examine(needed, rules, later_times), "findings")
     sizes = [F.coalesce(F.sum(F.array_size(name)), F.lit(0)) for name in ("accepted", "errors")]
     counts, offers, errors, _ = concurrently(
         store.spark,
         [
             findings.agg(F.count("*"), *sizes).first,
-            lambda: store.append_offers(draft, run_id, accepted_offers(findings, lineage)),
+            lambda: store.append_offers(draft, run_id, accepted_offers(findings, [*lineage, *later_times]), history),
             lambda: store.append_errors(draft, run_id, logged_errors(findings)),
             lambda: store.append_rejects(draft, run_id, rejected_offers(findings)),
         ],

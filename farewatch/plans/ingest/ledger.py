@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from farewatch.functions.files import signature
 from farewatch.operators.latest import keep_last
-from farewatch.plans.store import Store
+from farewatch.plans.store import FILE_LOG_ORDER, Store
 from farewatch.schemas import FILE_LEDGER
 
 
 def current_signatures(ledger: DataFrame) -> DataFrame:
     """The latest (path, signature, run_id) of each path in a ledger."""
-    order = [name for name in ("commit_no", "run_id", "signature") if name in ledger.columns]
+    order = [name for name in FILE_LOG_ORDER if name in ledger.columns]
     return keep_last(ledger, ["path"], order).select(*FILE_LEDGER.names)
 
 

@@ -1,11 +1,11 @@
 """What a run hands to its users: the consolidated tables, a snapshot, and a report for spreadsheets.
 
-All carry the Portuguese headers. A publication is one commit of a journal, so the consolidated tables
-are overwritten at once for their readers, and earlier snapshots stay as they are.
+All carry the Portuguese headers. A run's publication is part of its commit, so the consolidated tables change
+at the same instant as the master tables, a run that fails publishes nothing, and earlier snapshots stay as they are.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
 
@@ -20,6 +20,7 @@ from farewatch.plans.store import Store
 from farewatch.rules import MONITORED_ROUTES
 from farewatch.schemas import DATE, ERROR, HEADERS, OFFER, TEXT, table
 from farewatch.session import concurrently
+from farewatch.sources.delivery import put_in_place, side_folder
 from farewatch.sources.headers import from_headers, to_headers
 from farewatch.sources.journal import Draft, Journal
 from farewatch.sources.tables import empty_table
@@ -46,12 +47,17 @@ _CSV = {
 
 @dataclass(frozen=True)
 class Outputs:
-    """What to publish. Each of these but a 'delta' snapshot is as large as the history of the routes."""
+    """What to publish. Each of these but a 'delta' snapshot is as large as the history of the routes.
+
+    With a `data_folder`, which must be on the store's file system, the snapshot goes there as 'OFERTAS_<run>.parquet'
+    instead of staying in the store, so that the merger and the explorer find it among the other run files.
+    """
 
     routes: Sequence[str] = MONITORED_ROUTES
     consolidated: bool = True
     snapshot: Literal["cumulative", "delta"] | None = "cumulative"
     report: bool = True
+    data_folder: str | None = None
 
     @property
     def need_history(self) -> bool:
@@ -68,23 +74,16 @@ def flag_errors(errors: DataFrame, offers: DataFrame) -> DataFrame:
 
 def publish(journal: Journal, offers: DataFrame, errors: DataFrame, run_id: str, outputs: Outputs = Outputs()) -> None:
     """Publish the master tables as of a run: the offers of the monitored routes and the errors of all routes."""
-    monitored = offers.where(is_monitored(F.col("route"), outputs.routes)) if "route" in offers.columns else offers
-    snapshot = monitored.where(F.col("run_id") == run_id) if outputs.snapshot == "delta" else monitored
     with journal.begin(run_id) as draft:
-        writes = []
-        if outputs.consolidated:
-            writes.append(partial(draft.overwrite, "offers", to_headers(monitored.drop("row_id", "run_id"))))
-        if outputs.snapshot:
-            writes.append(partial(draft.append, "snapshots", to_headers(snapshot.drop("row_id", "run_id"))))
-        if outputs.report:
-            writes.append(partial(_write_sheet, draft, OFFER_SHEET, monitored))
-        if outputs.consolidated or outputs.report:
-            writes.append(partial(_write_errors, draft, errors, offers, outputs))
-        concurrently(journal.spark, writes)
+        own = offers.where(F.col("run_id") == run_id) if outputs.snapshot == "delta" else offers
+        _write_outputs(draft, offers, errors, own, outputs)
+    deliver_snapshots(journal, outputs)
 
 
-def publish_run(store: Store, run_id: str, new_offers: DataFrame, new_errors: DataFrame, outputs: Outputs) -> None:
-    """Publish the store's history together with the rows of a run that is about to be committed.
+def stage_publication(
+    store: Store, run: Draft, new_offers: DataFrame, new_errors: DataFrame, outputs: Outputs
+) -> None:
+    """Add the publication of the store's history and a run's own rows to that run's commit.
 
     A run that gave no rows publishes nothing once the history has both offers and errors. For a delta snapshot
     alone the history is not even listed, since a filter by run would still have to open each of its files.
@@ -93,9 +92,16 @@ def publish_run(store: Store, run_id: str, new_offers: DataFrame, new_errors: Da
     if offers.isEmpty() and errors.isEmpty() and not (store.offers().isEmpty() or store.errors().isEmpty()):
         return
     if outputs.need_history:
-        offers = store.offers().unionByName(new_offers, allowMissingColumns=True)
-        errors = store.errors().unionByName(new_errors)
-    publish(store.published, offers, errors, run_id, outputs)
+        offers = store.master.read("offers", new_offers.schema, run.earlier).unionByName(new_offers)
+        errors = store.master.read("errors", new_errors.schema, run.earlier).unionByName(new_errors)
+    _write_outputs(replace(run, journal=store.published), offers, errors, new_offers, outputs)
+
+
+def deliver_snapshots(journal: Journal, outputs: Outputs) -> None:
+    """Hand the committed snapshots over to the data folder, including any that a run did not live to hand over."""
+    spark, folder = journal.spark, outputs.data_folder
+    for part in journal.parts("outbox") if folder else ():
+        put_in_place(spark, part.location, f"{folder}/OFERTAS_{part.label}.parquet", side_folder(spark, folder))
 
 
 def published_offers(journal: Journal, schema: StructType = OFFER) -> DataFrame:
@@ -109,7 +115,7 @@ def published_errors(journal: Journal) -> DataFrame:
 
 
 def run_snapshot(journal: Journal, run_id: str, schema: StructType = OFFER) -> DataFrame:
-    """The snapshot of one run; empty if the run published none."""
+    """The snapshot that the store keeps of one run; empty if it has none."""
     return _read(journal, journal.latest("snapshots", run_id), schema)
 
 
@@ -122,6 +128,30 @@ def run_report(journal: Journal, run_id: str, sheet: str = OFFER_SHEET) -> DataF
     return journal.spark.read.schema(headers).options(**_CSV).csv(location).toDF(*_SHEETS[sheet].names)
 
 
+def _write_outputs(draft: Draft, offers: DataFrame, errors: DataFrame, own: DataFrame, outputs: Outputs) -> None:
+    def monitored(rows: DataFrame) -> DataFrame:
+        chosen = rows.where(is_monitored(F.col("route"), outputs.routes)) if "route" in rows.columns else rows
+        return chosen.drop("row_id", "run_id")
+
+    writes, snapshot = [], monitored(own if outputs.snapshot == "delta" else offers)
+    if outputs.snapshot and outputs.data_folder:
+        midnights = {field.name: F.to_timestamp_ntz(field.name) for field in snapshot.schema if field.dataType == DATE}
+        writes.append(partial(draft.append, "outbox", to_headers(snapshot.withColumns(midnights))))
+    elif outputs.snapshot:
+        writes.append(partial(draft.append, "snapshots", to_headers(snapshot)))
+    if outputs.consolidated and outputs.snapshot == "cumulative" and not outputs.data_folder:
+        # These are the same rows, so they are written once.
+        draft.clear("offers")
+        draft.link("offers", draft.location("snapshots"))
+    elif outputs.consolidated:
+        writes.append(partial(draft.overwrite, "offers", to_headers(monitored(offers))))
+    if outputs.report:
+        writes.append(partial(_write_sheet, draft, OFFER_SHEET, monitored(offers)))
+    if outputs.consolidated or outputs.report:
+        writes.append(partial(_write_errors, draft, errors, offers, outputs))
+    concurrently(draft.journal.spark, writes)
+
+
 def _write_errors(draft: Draft, errors: DataFrame, offers: DataFrame, outputs: Outputs) -> None:
     flagged = flag_errors(errors, offers).select(*FLAGGED_ERROR.names, "run_id")
     if outputs.consolidated and not errors.isEmpty():

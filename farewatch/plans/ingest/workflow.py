@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.operators.latest import keep_last
+from farewatch.operators.membership import likely_among
 from farewatch.plans.collect.collector import CollectReport, FetchFailed, collect
 from farewatch.plans.collect.uploads import Watch, inbox_path
 from farewatch.plans.ingest.extractor import Extractor, RunReport
@@ -27,8 +28,8 @@ class FetchedCaptures:
     lineage: tuple[str, ...] = ("file_id",)
 
     def listing(self) -> DataFrame:
-        fetched = self.store.id_ledger().where(is_capture_name(F.col("local_name")))
-        inbox = keep_last(fetched, ["local_name"], ["commit_no", "fetch_order"]).select(
+        fetched = self.store.id_ledger().where(F.col("kept") & is_capture_name(F.col("local_name")))
+        inbox = keep_last(fetched, ["local_name"], ["commit_no"]).select(
             inbox_path(F.col("local_name")).alias("path"),
             F.col("local_name").alias("file_name"),
             F.col("created_at").alias("modified_at"),
@@ -37,7 +38,8 @@ class FetchedCaptures:
         return inbox.join(self.captures.select("path", "size_bytes"), "path", "left")
 
     def load(self, files: DataFrame) -> DataFrame:
-        decoded = self.captures.select("path", "file_name", "pages").join(files.select("path", "file_id"), "path")
+        likely = likely_among(self.captures.select("path", "file_name", "pages"), files, "path")
+        decoded = likely.join(files.select("path", "file_id"), "path")
         lost = files.where(F.col("size_bytes").isNull()).select("path", "file_name", "file_id")
         return decoded.unionByName(lost, allowMissingColumns=True)
 

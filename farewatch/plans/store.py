@@ -1,33 +1,42 @@
 """Everything that the collector and the extractor remember between runs, under one root folder."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from farewatch.operators.conform import conform
+from farewatch.operators.latest import keep_last
 from farewatch.schemas import DOUBLE, ERROR_HISTORY, FILE_LEDGER, ID_LEDGER, INSTANT, LONG, OFFER_HISTORY, TEXT, table
-from farewatch.sources.journal import Draft, Journal
+from farewatch.session import concurrently
+from farewatch.sources.journal import Draft, Journal, compaction_due
 from farewatch.sources.tables import read_folders
 
+UPLOAD = table(ID_LEDGER, created_at=INSTANT, local_name=TEXT)
 # Ledger rows carry the number of their commit, which orders them even if run labels do not. Adopted rows have none.
 FILE_LOG = table(FILE_LEDGER, commit_no=LONG)
-UPLOAD_LOG = table(ID_LEDGER, created_at=INSTANT, local_name=TEXT, fetch_order=LONG, commit_no=LONG, run_id=TEXT)
+FILE_LOG_ORDER = ("commit_no", "run_id", "signature")
+UPLOAD_LOG = table(UPLOAD, kept=BooleanType(), commit_no=LONG, run_id=TEXT)
 ERROR_LOG = table(ERROR_HISTORY, path=TEXT)
 REJECTS = table(path=TEXT, line_no=LONG, seller=TEXT, price=DOUBLE, price_rank=LONG, reason=TEXT, run_id=TEXT)
 
+_ROW_IDS = table(row_id=LONG)
+
 
 class Store:
-    """Three journals: `master` (offers, errors, file ledger), `uploads` (fetch lists, id ledger) and `published`.
+    """Three journals: `master` (offers, errors, file ledger), `uploads` (fetch queue, id ledger) and `published`.
 
-    A run's offers, errors and ledger rows are one commit, so they are seen together or not at all.
-    Tables that were never written are empty.
+    A run's offers, errors, ledger rows and publications are one commit, so they are seen together or not at all.
+    Tables that were never written are empty. The parts of every `runs_per_part` runs are joined into one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, most_ledger_parts: int = 64):
-        self.spark, self.root, self._most_ledger_parts = spark, str(root).rstrip("/"), most_ledger_parts
+    def __init__(self, spark: SparkSession, root: str, runs_per_part: int = 64):
+        self.spark, self.root, self._runs_per_part = spark, str(root).rstrip("/"), runs_per_part
         self.master = Journal(spark, f"{self.root}/master")
         self.uploads = Journal(spark, f"{self.root}/uploads")
-        self.published = Journal(spark, f"{self.root}/published")
+        self.published = Journal(spark, f"{self.root}/published", leader=self.master)
 
     def adopt(
         self,
@@ -50,7 +59,7 @@ class Store:
 
     def offers(self) -> DataFrame:
         """The master table of offers, for all routes. Its columns are those of its oldest part."""
-        return self.master.read("offers", self._offer_schema() or OFFER_HISTORY)
+        return self.master.read("offers", self.offer_schema() or OFFER_HISTORY)
 
     def errors(self) -> DataFrame:
         """The master table of failed captures. Adopted rows have no `path`."""
@@ -65,17 +74,31 @@ class Store:
         return self.master.read("file_ledger", FILE_LOG)
 
     def id_ledger(self) -> DataFrame:
-        """Every upload that has been fetched."""
+        """Every upload that has been fetched, or not `kept` because a later one has its name."""
         return self.uploads.read("id_ledger", UPLOAD_LOG)
 
-    def append_offers(self, draft: Draft, run_id: str, offers: DataFrame) -> DataFrame:
-        """Add offers to a master commit, fitted to the history's columns, and return them as stored.
+    def fetch_queue(self) -> DataFrame:
+        """Every upload that was ever queued. Those that the id ledger lacks are still waiting."""
+        return self.uploads.read("queue", UPLOAD)
+
+    def offer_schema(self, draft: Draft | None = None) -> StructType | None:
+        """The columns of the history, if there is one. Every part is fitted to the one before, so any tells them."""
+        parts = self.master.parts("offers", draft and draft.earlier)
+        return self.spark.read.parquet(parts[-1].location).schema if parts else None
+
+    def append_offers(
+        self, draft: Draft, run_id: str, offers: DataFrame, schema: StructType | None = None
+    ) -> DataFrame:
+        """Add offers to a master commit, fitted to the history's columns (`schema`), and return them as stored.
 
         Their `row_id` continues the append order, with gaps.
         """
-        row_id = F.monotonically_increasing_id() + F.lit(self._last_row_id() + 1)
+        last = self._last_row_id(draft)
+        row_id = F.monotonically_increasing_id() + F.lit(last + 1)
         rows = offers.select(row_id.alias("row_id"), F.lit(run_id).alias("run_id"), "*")
-        return draft.append("offers", conform(rows, self._offer_schema() or rows.schema))
+        stored = draft.append("offers", conform(rows, schema or self.offer_schema(draft) or rows.schema))
+        draft.facts["last_row_id"] = self._greatest_row_id(draft.location("offers")) or last
+        return stored
 
     def append_errors(self, draft: Draft, run_id: str, errors: DataFrame) -> DataFrame:
         """Add errors to a master commit and return them as stored. Being few, they are packed into full files."""
@@ -87,30 +110,48 @@ class Store:
 
     def record_files(self, draft: Draft, run_id: str, files: DataFrame) -> None:
         """Note in a master commit that these (path, signature) have been processed."""
-        self._extend_ledger(draft, "file_ledger", conform(_stamped(files, draft, run_id), FILE_LOG))
+        draft.append("file_ledger", conform(_stamped(files, draft, run_id), FILE_LOG))
 
     def record_uploads(self, draft: Draft, run_id: str, uploads: DataFrame) -> None:
-        """Note in an uploads commit that these rows of a fetch list have been fetched."""
-        self._extend_ledger(draft, "id_ledger", conform(_stamped(uploads, draft, run_id), UPLOAD_LOG))
-
-    def _extend_ledger(self, draft: Draft, name: str, rows: DataFrame) -> None:
-        """Every run reads a whole ledger, so its many small parts are joined into one from time to time."""
-        if len(draft.journal.parts(name)) < self._most_ledger_parts:
-            draft.append(name, rows)
-        else:
-            draft.overwrite(name, draft.journal.read(name, rows.schema).union(rows))
-
-    def _offer_schema(self) -> StructType | None:
-        """Every part is fitted to the one before, so the newest, which is small, has the columns of the oldest."""
-        newest = self.master.latest("offers")
-        return self.spark.read.parquet(newest).schema if newest else None
-
-    def _last_row_id(self) -> int:
-        for location in reversed(self.master.parts("offers").values()):
-            (last,) = read_folders(self.spark, [location], table(row_id=LONG)).agg(F.max("row_id")).first()
-            if last is not None:
-                return last
-        return 0
+        """Note in an uploads commit that these uploads have been fetched or superseded."""
+        draft.append("id_ledger", conform(_stamped(uploads, draft, run_id), UPLOAD_LOG))
+
+    def queue_uploads(self, draft: Draft, uploads: DataFrame) -> None:
+        """Add uploads to the fetch queue in an uploads commit."""
+        draft.append("queue", conform(uploads, UPLOAD))
+
+    def tidy(self, committed: Draft) -> None:
+        """Join the small parts of recent runs if that is due after this commit."""
+        if since := compaction_due(committed.entry.number, self._runs_per_part):
+            self.begin_compaction(committed.journal, since)()
+
+    def begin_compaction(self, journal: Journal, since: int = 0) -> Callable[[], object]:
+        """Write the joined parts of a journal's growing tables, and return the function that puts them in force.
+
+        No row changes, and runs may go on appending in between.
+        """
+        tables = {"id_ledger": UPLOAD_LOG, "queue": UPLOAD}
+        if journal.root == self.master.root:
+            tables = {"offers": self.offer_schema(), "errors": ERROR_LOG, "rejects": REJECTS, "file_ledger": FILE_LOG}
+        begun = concurrently(self.spark, [partial(journal.begin_compaction, *t, since=since) for t in tables.items()])
+        return lambda: [finish() for finish in begun]
+
+    def compact_ledgers(self) -> None:
+        """Reduce both ledgers to one part, with the latest row of each path or id. The same files stay pending."""
+        latest_per_path = partial(keep_last, keys=["path"], order=FILE_LOG_ORDER)
+        latest_per_id = partial(keep_last, keys=["file_id"], order=["commit_no"])
+        self.master.begin_compaction("file_ledger", FILE_LOG, latest_per_path)()
+        self.uploads.begin_compaction("id_ledger", UPLOAD_LOG, latest_per_id)()
+
+    def _last_row_id(self, draft: Draft) -> int:
+        """Commits hand it on, so that only the first run after an adoption has to search the history."""
+        if "last_row_id" in draft.facts:
+            return draft.facts["last_row_id"]
+        found = (self._greatest_row_id(part.location) for part in reversed(self.master.parts("offers", draft.earlier)))
+        return next(filter(None, found), 0)
+
+    def _greatest_row_id(self, location: str) -> int | None:
+        return read_folders(self.spark, [location], _ROW_IDS).agg(F.max("row_id")).first()[0]
 
 
 def _stamped(rows: DataFrame, draft: Draft, run_id: str) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from farewatch.functions.files import base_name
+from farewatch.operators.membership import likely_among
 from farewatch.schemas import LISTING, TEXT, table
-from farewatch.sources.folders import Folder, describe, list_files, workload
+from farewatch.sources.folders import Folder, describe, list_files, share_out
+from farewatch.sources.tables import read_folders
 
 Decoder = Callable[[bytes], list[str]]
 
@@ -100,28 +102,36 @@ class CaptureTable:
     def load(self, files: DataFrame) -> DataFrame:
         """Pending files are mostly recent, and those of a limited run are neighbours by path.
 
-        So their bounds go to the scan, which spares the pages of most other captures the join.
+        So their bounds go to the scan. A Bloom filter then keeps the pages of other captures out of the shuffle.
         """
         micros = F.unix_micros("modified_at")
         first, last, *times = files.agg(F.min("path"), F.max("path"), F.min(micros), F.max(micros)).first()
         oldest, newest = (F.timestamp_micros(F.lit(time).cast("bigint")) for time in times)
         near = self.captures.where(F.col("path").between(first, last) & F.col("modified_at").between(oldest, newest))
-        return near.join(files, "path", "left_semi")
+        return likely_among(near, files, "path").join(files, "path", "left_semi")
 
 
 @dataclass(frozen=True)
 class CaptureFolder:
-    """The prints that lie directly in a folder."""
+    """The prints that lie directly in a folder.
+
+    One task has to enumerate a flat folder. For a very large one, name an `inventory`: a Parquet table of (path,
+    size_bytes, modified_at), such as object stores publish. It is read anew for every run, in place of the folder.
+    """
 
     spark: SparkSession
     location: str
     decoder: Decoder = pdf_pages
     lineage: tuple[str, ...] = ()
+    inventory: str | None = None
 
     def listing(self) -> DataFrame:
-        files = list_files(self.spark, Folder.at(self.spark, self.location))
-        return files.where(is_capture_name(base_name(F.col("path"))))
+        folder, name = Folder.at(self.spark, self.location), base_name(F.col("path"))
+        if self.inventory:
+            files = read_folders(self.spark, [self.inventory], LISTING)
+        else:
+            files = list_files(self.spark, folder)
+        return files.where((F.col("path") == F.concat(F.lit(f"{folder.name}/"), name)) & is_capture_name(name))
 
     def load(self, files: DataFrame) -> DataFrame:
-        shared = files.select("path").repartition(workload(files).tasks)
-        return decode_files(shared, self.decoder, Folder.at(self.spark, self.location))
+        return decode_files(share_out(files), self.decoder, Folder.at(self.spark, self.location))

@@ -1,18 +1,20 @@
 """Parquet tables that change only by whole commits.
 
-A job writes its tables into new folders and then creates one empty marker file. Readers see only
-folders that have a marker, so a job that dies leaves no trace in any result, and its restart
-doubles nothing. Nothing is ever removed or rewritten in place:
+A job writes its tables into new folders and then creates one marker file. Readers see only folders
+that have a marker, so a job that dies leaves no trace in any result, and its restart doubles nothing.
+Nothing is ever removed or rewritten in place:
 
     <root>/<table>/<number>_<label>_<attempt>/part-*.parquet
     <root>/_commits/<number>_<label>_<attempt>
 
-A commit either appends to a table or overwrites it. Overwritten folders stay until the operator lets
-them expire, so a reader that is under way is not disturbed. One job at a time may write to a root.
+A commit either appends to a table or overwrites it, and a compaction joins the parts of past commits.
+Replaced folders stay until the operator lets them expire, so a reader that is under way is not disturbed.
+One job at a time may commit to a root; a compaction may run beside it.
 """
 
+import json
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from uuid import uuid4
@@ -25,8 +27,10 @@ from farewatch.sources.tables import read_folders
 from farewatch.sources.workspace import write_and_read
 
 COMMITS = "_commits"
-# Files beside a part: one that names where an adopted part lies, and one that ends all earlier parts.
-LINK, OVERWRITE = ".link", ".overwrite"
+# Files beside a part: one names where the part really lies, one ends all earlier parts, one puts a join in force.
+LINK, OVERWRITE, FINISHED = ".link", ".overwrite", ".finished"
+
+Arrangement = Callable[[DataFrame], DataFrame]
 
 
 class ConcurrentWrite(RuntimeError):
@@ -52,21 +56,31 @@ class Commit:
         return f"{self.number:06d}_{self.label}_{self.attempt}"
 
 
-def commits_among(names: Iterable[str]) -> list[Commit]:
-    """The commits that these marker files stand for, oldest first."""
-    return sorted(filter(None, map(Commit.named, names)))
+@dataclass(frozen=True, order=True)
+class Part:
+    """A folder with the rows that the commits `first` to `last` gave to a table."""
+
+    first: int
+    last: int
+    location: str
+    label: str | None = None
+    is_linked: bool = False
 
 
 class Journal:
-    """The committed tables under one root folder, which need not exist yet."""
+    """The committed tables under one root folder, which need not exist yet.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A journal that has a `leader` shares its markers, so that one commit makes the tables of both visible.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, leader: "Journal | None" = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.markers = leader.markers if leader else f"{self.root}/{COMMITS}"
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
-        return commits_among(Location(self.spark, f"{self.root}/{COMMITS}").names())
+        return sorted(filter(None, map(Commit.named, Location(self.spark, self.markers).names())))
 
     def has(self, label: str) -> bool:
         """Whether work under this label was committed."""
@@ -76,54 +90,109 @@ class Journal:
         """Start the next commit. As a context manager it commits unless the block raises."""
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        return Draft(self, Commit(len(self.commits()) + 1, label, uuid4().hex[:8]))
-
-    def parts(self, table: str) -> dict[Commit, str]:
-        """The folders that make up a table, each with its commit, oldest first."""
-        folder = f"{self.root}/{table}"
-        commits, names, found = self.commits(), set(Location(self.spark, folder).names()), {}
+        earlier = self.commits()
+        facts = json.loads(Location(self.spark, f"{self.markers}/{earlier[-1].name}").read() or "{}") if earlier else {}
+        return Draft(self, Commit(len(earlier) + 1, label, uuid4().hex[:8]), earlier, facts)
+
+    def parts(self, table: str, commits: Sequence[Commit] | None = None) -> list[Part]:
+        """The folders that make up a table, or just what a stretch of commits gave to it, oldest first."""
+        folder, commits = f"{self.root}/{table}", self.commits() if commits is None else commits
+        names, found = set(Location(self.spark, folder).names()), []
+        commits = commits[max((i for i, commit in enumerate(commits) if commit.name + OVERWRITE in names), default=0) :]
         for commit in commits:
-            if commit.name + OVERWRITE in names:
-                found.clear()
-            if commit.name in names:
-                found[commit] = f"{folder}/{commit.name}"
-            elif commit.name + LINK in names:
-                found[commit] = Location(self.spark, f"{folder}/{commit.name}{LINK}").read()
-        return found
-
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        """The rows of a table. An absent table is empty; an unreadable one raises.
-
-        A linked part is a scan of its own, so it may be partitioned into 'column=value' folders.
-        """
-        parts = self.parts(table)
-        own = [location for commit, location in parts.items() if location.endswith(commit.name)]
-        linked = [[location] for commit, location in parts.items() if not location.endswith(commit.name)]
-        scans = (read_folders(self.spark, locations, schema) for locations in (own, *linked))
-        return reduce(DataFrame.unionByName, scans)
+            location, is_linked = f"{folder}/{commit.name}", commit.name + LINK in names
+            if is_linked:
+                location = Location(self.spark, location + LINK).read()
+            if is_linked or commit.name in names:
+                found.append(Part(commit.number, commit.number, location, commit.label, is_linked))
+        numbers = {commit.number for commit in commits}
+        for _, first, last, name in _joins(name for name in names if name + FINISHED in names):
+            if {first, last} <= numbers:
+                found = [part for part in found if not first <= part.last <= last]
+                found.append(Part(first, last, f"{folder}/{name}"))
+            elif last in numbers and all(part.last != last for part in found):
+                raise FileNotFoundError(f"{folder} has lost the separate parts of the commits {first} to {last}")
+        return sorted(found)
+
+    def read(self, table: str, schema: StructType, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows of those parts. An absent table is empty; an unreadable one raises."""
+        return self._scan(self.parts(table, commits), schema)
 
     def latest(self, table: str, label: str | None = None) -> str | None:
         """The location of the table's newest part, or of the newest under `label`."""
-        matching = [location for commit, location in self.parts(table).items() if label in (None, commit.label)]
+        matching = [part.location for part in self.parts(table) if label in (None, part.label)]
         return matching[-1] if matching else None
 
-    def obsolete(self) -> list[str]:
-        """The folders that were overwritten or whose writer was overtaken, for a retention job to expire."""
-        n_commits, folders = len(self.commits()), []
-        for table in Location(self.spark, self.root).names():
-            current = {commit.name for commit in self.parts(table)}
-            for name in [] if table.startswith("_") else Location(self.spark, f"{self.root}/{table}").names():
-                if (entry := Commit.named(name)) and entry.number <= n_commits and name not in current:
-                    folders.append(f"{self.root}/{table}/{name}")
-        return folders
+    def begin_compaction(
+        self, table: str, schema: StructType, arrange: Arrangement | None = None, since: int = 0
+    ) -> Callable[[], None]:
+        """Write the parts from commit `since` on as one, and return the function that puts it in force.
 
+        Rows that are committed in between stay as they are. Without `arrange`, which may reduce or order the rows,
+        they are copied without a shuffle, and linked parts are left where they lie.
+        """
+        folder = f"{self.root}/{table}"
+        turn = self._finished_joins(folder) + 1
+        parts = [part for part in self.parts(table) if part.first >= since]
+        if not arrange:
+            parts = parts[max((i + 1 for i, part in enumerate(parts) if part.is_linked), default=0) :]
+        if len(parts) < (1 if arrange else 2):
+            return lambda: None
+        location = f"{folder}/joined-{turn}-{parts[0].first}-{parts[-1].last}-{uuid4().hex[:8]}"
+        rows = self._scan(parts, schema)
+        (arrange(rows) if arrange else rows).write.parquet(location)
+
+        def finish() -> None:
+            if self._finished_joins(folder) >= turn:
+                raise ConcurrentWrite(f"Another compaction of {folder} has finished first")
+            Location(self.spark, location + FINISHED).create()
+
+        return finish
 
+    def obsolete(self) -> list[str]:
+        """The folders that were replaced or whose writer was overtaken, for a retention job to expire."""
+        commits, past, current = self.commits(), [], set()
+        for table in (name for name in Location(self.spark, self.root).names() if not name.startswith("_")):
+            names = Location(self.spark, f"{self.root}/{table}").names()
+            n_joins = sum(name.endswith(FINISHED) for name in names)
+            past += [(table, name) for name in names if (entry := Commit.named(name)) and entry.number <= len(commits)]
+            past += [(table, name) for turn, _, _, name in _joins(names) if turn <= n_joins]
+            current |= {tuple(part.location.split("/")[-2:]) for part in self.parts(table, commits)}
+        return [f"{self.root}/{table}/{name}" for table, name in past if (table, name) not in current]
+
+    def _scan(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
+        """A linked part is a scan of its own, so it may be partitioned into 'column=value' folders."""
+        own = [part.location for part in parts if not part.is_linked]
+        linked = [[part.location] for part in parts if part.is_linked]
+        return reduce(DataFrame.unionByName, (read_folders(self.spark, group, schema) for group in (own, *linked)))
+
+    def _finished_joins(self, folder: str) -> int:
+        return sum(name.endswith(FINISHED) for name in Location(self.spark, folder).names())
+
+
+def compaction_due(n_commits: int, fan_in: int) -> int | None:
+    """The commit from which on parts should now be joined, if any.
+
+    That is the last `fan_in` commits after every so many, the last `fan_in` squared after every so many, and so on.
+    A table thus has few parts, and a row is rewritten only a logarithmic number of times.
+    """
+    span = 1
+    while n_commits and n_commits % (span * max(2, fan_in)) == 0:
+        span *= max(2, fan_in)
+    return n_commits - span + 1 if span > 1 else None
+
+
+@dataclass(frozen=True)
 class Draft:
-    """Tables that are being written and that no reader sees before `commit`."""
+    """Tables that are being written and that no reader sees before `commit`.
 
-    def __init__(self, journal: Journal, entry: Commit):
-        self.journal = journal
-        self.entry = entry
+    It builds on the `earlier` commits. `facts` are a few numbers that each marker hands on to the next draft.
+    """
+
+    journal: Journal
+    entry: Commit
+    earlier: list[Commit]
+    facts: dict[str, int]
 
     def location(self, table: str) -> str:
         """The new folder for this commit's part of `table`."""
@@ -133,9 +202,13 @@ class Draft:
         """Add rows to a table and return them as stored."""
         return write_and_read(rows, self.location(table))
 
+    def clear(self, table: str) -> None:
+        """End all that a table held before this commit."""
+        Location(self.journal.spark, self.location(table) + OVERWRITE).create()
+
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Let the rows replace all that a table held, and return them as stored."""
-        Location(self.journal.spark, self.location(table) + OVERWRITE).create()
+        self.clear(table)
         return self.append(table, rows)
 
     def link(self, table: str, location: str) -> None:
@@ -145,9 +218,11 @@ class Draft:
 
     def commit(self) -> None:
         """Make everything written so far visible, all at once."""
+        marker = Location(self.journal.spark, f"{self.journal.markers}/.{self.entry.name}")
+        marker.create(json.dumps(self.facts))
         if len(self.journal.commits()) >= self.entry.number:
             raise ConcurrentWrite(f"{self.journal.root} changed while {self.entry.label} was being written")
-        Location(self.journal.spark, f"{self.journal.root}/{COMMITS}/{self.entry.name}").create()
+        marker.rename(f"{self.journal.markers}/{self.entry.name}")
 
     def __enter__(self) -> "Draft":
         return self
@@ -155,3 +230,9 @@ class Draft:
     def __exit__(self, error_type, error, traceback) -> None:
         if error_type is None:
             self.commit()
+
+
+def _joins(names: Iterable[str]) -> list[tuple[int, int, int, str]]:
+    """(turn, first commit, last commit, name) of the folders that compactions wrote, in their order."""
+    matches = filter(None, (re.fullmatch(r"joined-(\d+)-(\d+)-(\d+)-[0-9a-f]+", name) for name in names))
+    return sorted((*map(int, match.groups()), match[0]) for match in matches)

@@ -2,21 +2,24 @@
 
 import os
 from dataclasses import astuple
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
 from farewatch.plans.collect.uploads import Watch
+from farewatch.plans.datasets.merger import RUN_FILES, merge
 from farewatch.plans.history.revisions import CurrentOffers
 from farewatch.plans.ingest import publishing
 from farewatch.plans.ingest.accounting import file_totals, run_totals
+from farewatch.plans.ingest.backfill import backfill_sellers
 from farewatch.plans.ingest.extractor import Extractor, run_labels
 from farewatch.plans.ingest.publishing import Outputs, publish
 from farewatch.plans.ingest.workflow import FetchedCaptures, collect_and_extract
 from farewatch.plans.store import Store
-from farewatch.schemas import CAPTURES, ERROR_HISTORY, OFFER_HEADERS, OFFER_HISTORY, UPLOAD_MANIFEST
+from farewatch.rules import DEFAULT_RULES
+from farewatch.schemas import CAPTURES, ERROR_HISTORY, LISTING, OFFER_HEADERS, OFFER_HISTORY, UPLOAD_MANIFEST
 from farewatch.sources.captures import CaptureFolder, CaptureTable, text_pages
 from farewatch.sources.journal import ConcurrentWrite, Journal
 from tests.prints import NOON, ROBOT_CHECK, capture, files_under, frame, search_page, upload, write_files
@@ -28,6 +31,13 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, tmp_path / "store")
 
 
+def assert_published_once(store: Store) -> None:
+    """The consolidated table, and all delta snapshots together, hold just the master offers."""
+    master = rows_of(store.offers().drop("row_id", "run_id"))
+    assert_rows(publishing.published_offers(store.published), master)
+    assert_rows(store.spark.read.parquet(*(part.location for part in store.published.parts("snapshots"))), master)
+
+
 def test_runs_over_a_folder_take_only_what_is_new_or_changed(spark, store, tmp_path):
     prints = {
         "GRUREC_1.pdf": search_page("Gol R$ 1"), "POACWB_2.pdf": search_page("Gol R$ 2"), "GRUSSA_3.pdf": ROBOT_CHECK
@@ -57,12 +67,17 @@ def test_runs_over_a_folder_take_only_what_is_new_or_changed(spark, store, tmp_p
 
     write_files(tmp_path / "inbox", {"GRUREC_silent.pdf": "Tap"})
     assert astuple(extractor.run("run-4")) == ("run-4", 1, 0, 0)
-    assert store.master.has("run-4") and not store.published.has("run-4")
+    assert store.master.has("run-4") and store.published.latest("snapshots", "run-4") is None
 
 
 def test_a_delta_snapshot_does_not_touch_the_history(spark, store, monkeypatch):
-    for history in ("offers", "errors"):
-        monkeypatch.delattr(Store, history)
+    read = Journal.read
+
+    def read_only_the_ledger(journal, table, *arguments):
+        assert table == "file_ledger"
+        return read(journal, table, *arguments)
+
+    monkeypatch.setattr(Journal, "read", read_only_the_ledger)
     captures = frame(spark, [capture("GRUREC_1.pdf", search_page("Gol R$ 5"))], CAPTURES)
     outputs = Outputs(consolidated=False, snapshot="delta", report=False)
     Extractor(store, CaptureTable(captures), outputs=outputs).run("run-1")
@@ -72,11 +87,14 @@ def test_a_delta_snapshot_does_not_touch_the_history(spark, store, monkeypatch):
 def test_a_run_that_stops_before_its_ledger_leaves_no_rows(spark, store):
     page = search_page("Gol R$ 5", "Gol R$ 5", ROBOT_CHECK, "R$ 1")
     captures = frame(spark, [capture("A_1.pdf", page), capture("a_1.pdf"), capture("B.pdf", "")], CAPTURES)
-    Extractor(store, CaptureTable(captures), outputs=None).stage("run-1")
+    outputs = Outputs(routes=["A"], snapshot="delta")
+    Extractor(store, CaptureTable(captures), outputs=outputs).stage("run-1")
     assert store.offers().isEmpty() and store.errors().isEmpty() and store.file_ledger().isEmpty()
+    assert not any(map(store.published.latest, ("offers", "errors", "snapshots", publishing.OFFER_SHEET)))
 
     restarted = Store(spark, store.root)
-    Extractor(restarted, CaptureTable(captures), outputs=None).run("run-1")
+    Extractor(restarted, CaptureTable(captures), outputs=outputs).run("run-2")
+    assert_published_once(restarted)
     assert_rows(file_totals(restarted, captures), [("A_1.PDF", 2, 2, 2), ("B.PDF", 1, 0, 0)])
     assert_rows(restarted.rejects().select("path", "reason"), [("inbox/A_1.pdf", "excluded_seller")])
 
@@ -95,15 +113,89 @@ def test_a_task_that_dies_is_repeated_without_blaming_or_doubling_its_files(spar
 
 def test_of_two_overlapping_runs_only_one_commits(spark, store):
     captures = frame(spark, [capture("A.pdf", search_page("Gol R$ 5"))], CAPTURES)
+    outputs = Outputs(routes=["A"], snapshot="delta")
 
     class OvertakenWhileLoading(CaptureTable):
         def load(self, files):
-            Extractor(store, CaptureTable(captures), outputs=None).run("faster")
+            Extractor(store, CaptureTable(captures), outputs=outputs).run("faster")
             return super().load(files)
 
     with pytest.raises(ConcurrentWrite):
-        Extractor(store, OvertakenWhileLoading(captures), outputs=None).run("slower")
+        Extractor(store, OvertakenWhileLoading(captures), outputs=outputs).run("slower")
     assert_rows(store.offers().select("run_id"), [("faster",)])
+    assert_published_once(store)
+
+
+def test_the_consolidated_table_and_a_cumulative_snapshot_are_one_folder_that_never_expires(spark, store):
+    for number in (1, 2):
+        captures = frame(spark, [capture(f"GRUREC_{number}.pdf", search_page(f"Gol R$ {number}"))], CAPTURES)
+        Extractor(store, CaptureTable(captures), outputs=Outputs(report=False)).run(f"run-{number}")
+    assert store.published.latest("offers").endswith(store.published.latest("snapshots"))
+    assert_rows(publishing.published_offers(store.published).select("price"), [(1.0,), (2.0,)])
+    assert store.published.obsolete() == []
+
+
+def test_snapshots_reach_the_data_folder_only_after_their_commit_and_the_merger_finds_them(spark, store, tmp_path):
+    def extractor(*numbers: int) -> Extractor:
+        captures = frame(spark, [capture(f"GRUREC_{n}.pdf", search_page(f"Gol R$ {n}")) for n in numbers], CAPTURES)
+        return Extractor(store, CaptureTable(captures), outputs=Outputs(report=False, data_folder=data))
+
+    data = write_files(tmp_path / "data", {})
+    extractor(1).stage("crashed")
+    extractor(1).finish(extractor(1).stage("stopped-after-commit"))
+    assert os.listdir(data) == []
+    extractor(1, 2).run("next")
+    assert sorted(os.listdir(data)) == ["OFERTAS_next.parquet", "OFERTAS_stopped-after-commit.parquet"]
+    merged = merge(spark, data, RUN_FILES).rows.select("Preço", "Data do Voo")
+    assert_rows(merged, [(price, datetime(2025, 9, 10)) for price in (1.0, 1.0, 2.0)])
+
+
+def test_an_inventory_takes_the_place_of_listing_the_inbox(spark, store, tmp_path):
+    prints = dict.fromkeys(["A.pdf", "unlisted.pdf", "sub/B.pdf"], search_page("Gol R$ 1"))
+    inbox, paths = write_files(tmp_path / "inbox", prints), ("inbox/A.pdf", "inbox/sub/B.pdf", "x/C.pdf")
+    listed = [{"path": path, "size_bytes": 1, "modified_at": NOON} for path in paths]
+    frame(spark, listed, LISTING).write.parquet(str(tmp_path / "inventory"))
+    source = CaptureFolder(spark, inbox, text_pages, inventory=str(tmp_path / "inventory"))
+    assert astuple(Extractor(store, source, outputs=None).run("run-1")) == ("run-1", 1, 1, 0)
+
+
+def test_runs_join_their_parts_and_ledgers_can_be_reduced_without_changing_what_is_pending(spark, tmp_path):
+    store = Store(spark, tmp_path / "store", runs_per_part=2)
+    for size in range(1, 6):
+        source = CaptureTable(frame(spark, [capture("A.pdf", search_page(f"Gol R$ {size}"), size=size)], CAPTURES))
+        Extractor(store, source, outputs=None).run(f"run-{9 - size}")
+    assert [(part.first, part.last) for part in store.master.parts("offers")] == [(1, 4), (5, 5)]
+    assert [price for _, price in sorted(rows_of(store.offers(), "row_id", "price"))] == [1, 2, 3, 4, 5]
+    assert store.file_ledger().count() == 5
+    store.compact_ledgers()
+    assert_rows(store.file_ledger().select("run_id"), [("run-4",)])
+    assert Extractor(store, source).pending().isEmpty()
+
+
+def test_a_backfill_appends_whole_captures_that_then_replace_their_old_rows(spark, store, tmp_path):
+    pages = {"A.pdf": search_page("Gol R$ 9", "Voa Bem R$ 5"), "B.pdf": search_page("Gol R$ 7")}
+    captures = frame(spark, [capture(*item) for item in pages.items()], CAPTURES)
+    Extractor(store, CaptureTable(captures), outputs=None).run("run-1")
+    assert backfill_sellers(store, captures, DEFAULT_RULES, [], "run-2").n_files == 0
+    assert backfill_sellers(store, captures, DEFAULT_RULES, ["Voa Bem"], "run-3").n_files == 1
+
+    current = CurrentOffers(Journal(spark, tmp_path / "current"))
+    current.merge("all", store.offers())
+    expected = [("run-1", "B.PDF", "GOL", 1), ("run-3", "A.PDF", "VOABEM", 1), ("run-3", "A.PDF", "GOL", 2)]
+    columns = "run_id", "file_name", "seller", "price_rank"
+    assert_rows(store.offers().select(*columns), [("run-1", "A.PDF", "GOL", 1), *expected])
+    assert_rows(current.read().select(*columns), expected)
+
+
+def test_later_times_are_kept_where_the_history_has_room_for_them(spark, store, tmp_path):
+    spark.createDataFrame([("old", "", "", "")], "seller time_4 time_6 time_7".split()).write.parquet(f"{tmp_path}/old")
+    page = search_page("Gol R$ 5").replace("Direto", "Direto 10:04 10:05 10:06")
+    source = CaptureTable(frame(spark, [capture("A.pdf", page)], CAPTURES))
+    store.adopt(offers=f"{tmp_path}/old")
+    Extractor(store, source, outputs=Outputs(consolidated=False, report=False)).run("new")
+    published = spark.read.parquet(store.published.latest("snapshots"))
+    assert published.columns == ["Agência/Companhia", "Horário4", "Horário6", "Horário7"]
+    assert_rows(published, [("old", "", "", ""), ("GOL", "10:04", "10:06", None)])
 
 
 @pytest.mark.parametrize(("limit", "batches"), [(2, ["BC", "a"]), (0, ["BCa"])])

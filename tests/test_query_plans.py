@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from farewatch.operators.membership import likely_among
 from farewatch.plans.extract import findings, parsing
 from farewatch.plans.history import queries as history
 from farewatch.plans.ingest.ledger import pending_files
@@ -46,6 +47,20 @@ def test_loading_captures_pushes_the_bounds_of_the_pending_files_to_the_scan(spa
     assert "GreaterThanOrEqual(modified_at," in plan and "LessThanOrEqual(path," in plan
 
 
+def test_the_pages_of_captures_that_are_not_pending_stay_out_of_the_shuffle(spark, odd_tables, plan_of, as_if_large):
+    source = CaptureTable(read_table(spark, odd_tables, "captures"))
+    pending = source.listing().where("pmod(hash(path), 2) = 0")
+    tree = plan_of(source.load(pending)).partition("\n\n")[0]
+    assert re.search(r"(?s)SortMergeJoin LeftSemi.*Exchange.*BroadcastHashJoin LeftSemi", tree)
+    assert likely_among(source.captures, pending, "path").count() == pending.count() < source.captures.count()
+    assert pending.count() < likely_among(source.captures, pending, "path", words=1).count()
+
+
+def test_frequent_trips_are_counted_by_every_task_of_one_scan(spark, odd_tables, plan_of):
+    plan = plan_of(market.approx_frequent_trips(spark, odd_tables))
+    assert nodes(plan, "Scan") == 1 and "Coalesce" not in plan and "TakeOrderedAndProject" in plan
+
+
 def test_only_a_scan_of_few_files_is_spread(spark, odd_tables, plan_of, tmp_path):
     one_file = read_captures(spark, odd_tables)
     one_file.write.parquet(str(tmp_path / "captures.parquet"))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from farewatch.schemas import DATE, LONG, TEXT, table
 from farewatch.session import concurrently
-from farewatch.sources.journal import ConcurrentWrite, Journal
+from farewatch.sources.journal import ConcurrentWrite, Journal, compaction_due
+from farewatch.sources.location import Location
 from farewatch.sources.upserts import DatedTable, KeyedTable
 from farewatch.sources.workspace import materialize, scratch_space, shared_folder
 from tests.support import assert_rows
@@ -67,10 +68,55 @@ def test_a_label_cannot_leave_the_root(journal):
         journal.begin("../elsewhere")
 
 
+def append_each(journal: Journal, *ids: int) -> None:
+    for number in ids:
+        with journal.begin(f"run-{number}") as draft:
+            draft.append("ids", journal.spark.range(number, number + 1, numPartitions=1))
+
+
+def test_a_compaction_keeps_what_is_appended_meanwhile_and_shows_only_once_finished(journal):
+    append_each(journal, 1, 1, 2)
+    abandoned, finish = (journal.begin_compaction("ids", IDS) for _ in range(2))
+    under_way = journal.begin("run-3")
+    under_way.append("ids", journal.spark.range(3, 4))
+    assert len(journal.parts("ids")) == 3 and journal.obsolete() == []
+    finish()
+    under_way.commit()
+    with pytest.raises(ConcurrentWrite):
+        abandoned()
+    assert [(part.first, part.last) for part in journal.parts("ids")] == [(1, 3), (4, 4)]
+    assert_rows(journal.read("ids", IDS), [(1,), (1,), (2,), (3,)])
+    assert len(journal.obsolete()) == 4
+
+
+def test_a_reader_of_later_commits_gets_just_their_rows_or_an_error_once_they_have_expired(journal, monkeypatch):
+    append_each(journal, 1, 2, 3)
+    journal.begin_compaction("ids", IDS)()
+    later, names = journal.commits()[1:], Location.names
+    assert_rows(journal.read("ids", IDS, later), [(2,), (3,)])
+    monkeypatch.setattr(Location, "names", lambda location: [name for name in names(location) if "run" not in name])
+    with pytest.raises(FileNotFoundError):
+        journal.read("ids", IDS, later)
+
+
+def test_older_parts_are_joined_ever_more_rarely():
+    assert [compaction_due(n, 3) for n in (0, 1, 3, 6, 8, 9, 12, 18, 27)] == [None, None, 1, 4, None, 1, 10, 10, 1]
+
+
+def test_looking_up_a_few_keys_reaches_the_scan(spark, journal, capsys):
+    board = KeyedTable(journal, "board", IDS, ["id"])
+    with journal.begin("all") as draft:
+        board.upsert(spark.range(5000), draft)
+    found = board.read(only=spark.range(4999, 5002))
+    found.explain()
+    assert "In(_bucket" in capsys.readouterr().out
+    assert_rows(found, [(4999,)])
+
+
 def test_upserts_give_the_same_rows_before_and_after_compaction(spark, journal):
-    board = KeyedTable(journal, "board", table(key=TEXT, value=LONG), ["key"], compact_every=2)
+    board = KeyedTable(journal, "board", table(key=TEXT, value=LONG), ["key"], fan_in=2)
     expected = {}
-    for step, changes in enumerate([{"a": 9, None: 1}, {"a": 2}, {"b": 3, None: None}, {"a": 0}]):
+    for step, changes in enumerate([{"a": 9, None: 1}, {"a": 2}, {"b": 3, None: None}, {"a": 0}, {"c": 1}]):
         with journal.begin(f"step-{step}") as draft:
             board.upsert(spark.createDataFrame(list(changes.items()), board.schema), draft)
         expected |= changes
