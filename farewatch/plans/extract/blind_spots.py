@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions import lines
+from farewatch.functions.columns import record
 from farewatch.functions.prices import CURRENCY
 from farewatch.functions.text import squeeze
 from farewatch.operators.skew import join_groups
@@ -28,17 +29,27 @@ def repeated_captures(captures: DataFrame) -> DataFrame:
     return repeated.select("path", "original_path", "n_copies")
 
 
-def unlisted_seller_candidates(captures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """How often each text stands before a price that found no seller, on its line or else on the line above."""
+def orphan_prices(captures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each price that found no seller, with the `candidate` text before it, on its line or else on the line above.
+
+    `lowest` and `highest` are the prices that listed sellers ask in the same capture.
+    """
 
-    def candidate(price: Column) -> Column:
+    def orphan(price: Column) -> Column:
         own = squeeze(F.substring_index(F.get("lines", price["line_no"] - 1), CURRENCY, 1))
-        return F.when(own != "", own).otherwise(squeeze(F.get("lines", price["line_no"] - 2)))
+        candidate = F.when(own != "", own).otherwise(squeeze(F.get("lines", price["line_no"] - 2)))
+        return record(candidate=candidate, price=price["price"])
 
-    orphans = F.filter(lines.attribute_prices(F.col("lines"), rules.sellers), lambda price: price["seller"] == "")
-    candidates = F.array_compact(F.transform(orphans, candidate))
-    found = with_lines(captures, rules).select("path", F.explode(candidates).alias("candidate"))
-    per_capture = found.groupBy("candidate", "path").count()
+    priced = with_lines(captures, rules).withColumn("prices", lines.attribute_prices(F.col("lines"), rules.sellers))
+    listed = F.filter("prices", lambda price: price["seller"] != "")["price"]
+    orphans = F.transform(F.filter("prices", lambda price: price["seller"] == ""), orphan)
+    bounds = F.array_min(listed).alias("lowest"), F.array_max(listed).alias("highest")
+    return priced.select("path", *bounds, F.inline(orphans)).where(F.col("candidate").isNotNull())
+
+
+def unlisted_seller_candidates(captures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How often each text stands before a price that found no seller."""
+    per_capture = orphan_prices(captures, rules).groupBy("candidate", "path").count()
     return per_capture.groupBy("candidate").agg(
         F.sum("count").alias("n_prices"), F.count("*").alias("n_captures"), F.min("path").alias("example_path")
     )

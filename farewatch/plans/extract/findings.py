@@ -4,7 +4,8 @@
 row and parses each capture once; a job that needs one lets Spark prune what it does not use.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,14 +30,22 @@ REQUIRED = {
 _FLIGHT = tuple(name for names in REQUIRED.values() for name in names)
 
 
-def examine(captures: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def examine(captures: DataFrame, rules: Rules = DEFAULT_RULES, later_times: Sequence[str] = ()) -> DataFrame:
     """Replace each capture's pages by its flight, any `defect` of it, and the arrays `accepted`, `rejected`, `errors`.
 
-    Offers are ranked before they are judged, so a rejected offer still uses up its rank.
+    Offers are ranked before they are judged, so a rejected offer still uses up its rank. `later_times` names
+    further columns to fill, such as `time_4`; no offer is rejected for lacking them.
     """
     parsed = with_offers(with_header(with_errors(with_first_page(captures), rules), rules), rules)
     kept = [name for name in captures.columns if name not in ("pages", *_FLIGHT)]
-    return parsed.withColumn("defect", _defect()).select(*kept, *_FLIGHT, "defect", *_verdicts(rules), "errors")
+    times = (F.get("times", int(name.removeprefix("time_")) - 1).alias(name) for name in later_times)
+    judged = parsed.withColumn("defect", _defect())
+    return judged.select(*kept, *_FLIGHT, *times, "defect", *_verdicts(rules), "errors")
+
+
+def later_times_among(columns: Iterable[str]) -> list[str]:
+    """The columns that have room for the fourth or a later time of a first page."""
+    return [name for name in columns if re.fullmatch("time_[1-9][0-9]*", name) and name not in OFFER_COLUMNS]
 
 
 def accepted_offers(findings: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:

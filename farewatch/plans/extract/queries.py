@@ -101,7 +101,16 @@ def proposed_error_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failure_pages.proposed_rules(discover_failure_pages(spark, tables_dir))
 
 
+def suggested_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unlisted names before prices, each vetted by how its prices compare with the other offers of their captures.
+
+    Fees and instalments recur as often as shops do, but they are far cheaper than any fare.
+    """
+    return trials.suggested_sellers(read_captures(spark, tables_dir), read_rules(spark, tables_dir))
+
+
 def new_sellers_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What every seller would gain or lose if the ten likeliest unlisted names were added to the list."""
+    """What every seller would gain or lose if all the plausible unlisted names were added to the list."""
     captures, rules = read_captures(spark, tables_dir), read_rules(spark, tables_dir)
-    return trials.rule_change_impact(captures, rules, trials.with_likely_sellers(captures, rules))
+    proposed = rules.with_more_sellers(trials.plausible_sellers(captures, rules))
+    return trials.rule_change_impact(captures, rules, proposed)

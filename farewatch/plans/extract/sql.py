@@ -168,7 +168,7 @@ WHERE array_to_string(texts, '') <> ''
 QUALIFY n_copies > 1
 """
 
-UNLISTED_SELLER_CANDIDATES = f"""
+_ORPHAN_PRICES = f"""
 WITH lines AS (
     SELECT path, line_no,
         regexp_replace(lower(split_part(line, 'R$', 1)), '{_SPACE}', '', 'g') AS own,
@@ -177,8 +177,26 @@ WITH lines AS (
 ), orphans AS (
     FROM ({TAGGED_LINES}) ANTI JOIN ({PAIRED_OFFERS}) USING (path, line_no) WHERE price IS NOT NULL
 )
-SELECT coalesce(nullif(own, ''), above) AS candidate, count(*) AS n_prices, count(DISTINCT path) AS n_captures,
-    min(path) AS example_path
+SELECT coalesce(nullif(own, ''), above) AS candidate, path, price
 FROM orphans JOIN lines USING (path, line_no)
-WHERE candidate IS NOT NULL GROUP BY candidate
+WHERE candidate IS NOT NULL
+"""
+
+UNLISTED_SELLER_CANDIDATES = f"""
+SELECT candidate, count(*) AS n_prices, count(DISTINCT path) AS n_captures, min(path) AS example_path
+FROM ({_ORPHAN_PRICES}) GROUP BY candidate
+"""
+
+SUGGESTED_SELLERS = rf"""
+WITH per_capture AS (
+    SELECT candidate, bool_and(price BETWEEN lowest / 2 AND highest * 2) AS fare_like
+    FROM ({_ORPHAN_PRICES})
+    LEFT JOIN (SELECT path, min(price) AS lowest, max(price) AS highest FROM ({PAIRED_OFFERS}) GROUP BY path)
+        USING (path)
+    WHERE regexp_full_match(candidate, '[\pL\pM0-9.&-]+') AND regexp_matches(candidate, '\pL\pL')
+    GROUP BY candidate, path
+)
+SELECT candidate, count(*) AS n_captures, count(fare_like) AS n_compared, count(*) FILTER (fare_like) AS n_fare_like,
+    n_fare_like >= 2 AND 5 * n_fare_like >= 4 * n_compared AS plausible
+FROM per_capture GROUP BY candidate
 """

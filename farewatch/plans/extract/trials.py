@@ -5,26 +5,46 @@ Both sets of rules read each capture in the same row, so only the totals are shu
 """
 
 from collections.abc import Iterable
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions.columns import record
 from farewatch.functions.text import longest_name_pattern, squeeze
-from farewatch.plans.extract.blind_spots import unlisted_seller_candidates
+from farewatch.plans.extract.blind_spots import orphan_prices
 from farewatch.plans.extract.findings import examine
-from farewatch.rules import Rules
-
-# What could be a seller's name: a few letters or more, perhaps with digits and dots, but no sentence.
-_NAME_LIKE = r"\A(?=.*\p{L}{3})[\p{L}0-9.]{4,24}\z"
-
-
-def with_likely_sellers(captures: DataFrame, rules: Rules, n: int = 10) -> Rules:
-    """The rules with the `n` name-like texts that stand before an unclaimed price in the most captures as sellers."""
-    candidates = unlisted_seller_candidates(captures, rules).where(F.col("candidate").rlike(_NAME_LIKE))
-    top = candidates.orderBy(F.desc("n_captures"), "candidate").limit(n).collect()
-    return replace(rules, sellers=(*rules.sellers, *(row.candidate for row in top)))
+from farewatch.rules import MAX_SELLER_NAMES, Rules
+
+# What could be a seller's name: letters, perhaps with digits, dots and hyphens, but no other punctuation.
+_NAME_LIKE = r"\A(?=.*\p{L}{2})[\p{L}\p{M}0-9.&-]+\z"
+
+
+def suggested_sellers(captures: DataFrame, rules: Rules, least_captures: int = 2, spread: float = 2.0) -> DataFrame:
+    """Each name-like text that stands before unclaimed prices, and whether it is `plausible` as a seller.
+
+    A price is fare-like if it lies within a factor `spread` of what listed sellers ask in the same capture, which
+    a baggage fee or an instalment does not. `n_compared` counts the captures that allow this comparison, and
+    `n_fare_like` those in which all the text's prices pass. Plausible are `least_captures` and four fifths of them.
+    """
+    fare_like = F.col("price").between(F.col("lowest") / spread, F.col("highest") * spread)
+    named = orphan_prices(captures, rules).where(F.col("candidate").rlike(_NAME_LIKE))
+    per_capture = named.groupBy("candidate", "path").agg(F.bool_and(fare_like).alias("fare_like"))
+    counted = per_capture.groupBy("candidate").agg(
+        F.count("*").alias("n_captures"),
+        F.count("fare_like").alias("n_compared"),
+        F.count_if("fare_like").alias("n_fare_like"),
+    )
+    enough = (F.col("n_fare_like") >= least_captures) & (5 * F.col("n_fare_like") >= 4 * F.col("n_compared"))
+    return counted.withColumn("plausible", enough)
+
+
+def plausible_sellers(captures: DataFrame, rules: Rules) -> list[str]:
+    """All the plausible names, for a person to approve. More than a seller list can hold are refused."""
+    plausible = suggested_sellers(captures, rules).where("plausible")
+    names = plausible.select("candidate").limit(MAX_SELLER_NAMES + 1).collect()
+    if len(names) > MAX_SELLER_NAMES:
+        raise ValueError(f"Over {MAX_SELLER_NAMES} texts look like sellers")
+    return sorted(name for (name,) in names)
 
 
 def captures_naming(captures: DataFrame, sellers: Iterable[str]) -> DataFrame:

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farewatch.operators.ordering import with_position
 from farewatch.plans.defaults import RUN_ID, RUN_MOMENT, WATCH, new_store, store_with_history, table_extractor
-from farewatch.plans.extract.trials import captures_naming, with_likely_sellers
+from farewatch.plans.extract.trials import plausible_sellers
 from farewatch.plans.ingest import publishing
 from farewatch.plans.ingest.accounting import run_totals
+from farewatch.plans.ingest.backfill import backfill_sellers
 from farewatch.plans.ingest.extractor import Extractor, run_labels
 from farewatch.plans.ingest.ledger import current_signatures, mark_processed, pending_files
 from farewatch.plans.ingest.publishing import Outputs
 from farewatch.plans.ingest.sheets import append_sheets
 from farewatch.plans.ingest.workflow import FetchedCaptures, collect_and_extract
 from farewatch.plans.store import Store
-from farewatch.schemas import ID_LEDGER, LISTING, OFFER, OFFER_COLUMNS, table
-from farewatch.sources.captures import CaptureTable
+from farewatch.schemas import ID_LEDGER, OFFER, OFFER_COLUMNS, table
 from farewatch.sources.journal import Journal
 from farewatch.sources.tables import read_captures, read_offers, read_rules, read_table
 from farewatch.sources.workspace import work_folder
@@ -57,7 +57,7 @@ def ingest_cycle_error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     Its flag separates captures that were lost from those that gave offers all the same, then or later.
     """
     store = _after_one_run(spark, tables_dir, Outputs(snapshot=None, report=False))
-    if store.published.has(RUN_ID):
+    if store.published.latest("errors"):
         return publishing.published_errors(store.published)
     return publishing.flag_errors(store.errors(), store.offers()).select("run_id", *publishing.FLAGGED_ERROR.names)
 
@@ -79,16 +79,14 @@ def ingest_backlog_in_batches(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def backfill_new_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The offers that a run appends when the ten likeliest unlisted names have joined the seller list.
+    """The master offers after the captures that show a plausible unlisted seller are extracted on top of the history.
 
-    The ledger keeps ordinary runs away from old captures. This run parses again just those that show a new name.
+    The ledger keeps ordinary runs away from old captures. Here every name that passes the vetting counts as approved.
     """
     captures, rules = read_captures(spark, tables_dir), read_rules(spark, tables_dir)
-    extended = with_likely_sellers(captures, rules)
-    affected = captures_naming(captures, set(extended.sellers) - set(rules.sellers)).select(*LISTING.names)
-    store = new_store(spark, tables_dir, file_ledger="file_ledger")
-    Extractor(store, CaptureTable(captures), extended, outputs=None).reextract(RUN_ID, affected)
-    return store.offers().select(*OFFER_COLUMNS)
+    store = store_with_history(spark, tables_dir)
+    backfill_sellers(store, captures, rules, plausible_sellers(captures, rules), RUN_ID)
+    return store.offers().select("run_id", *OFFER_COLUMNS)
 
 
 def collect_extract_publish(spark: SparkSession, tables_dir: str) -> DataFrame:

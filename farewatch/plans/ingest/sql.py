@@ -1,7 +1,7 @@
 """What the extractor's runs should leave behind, in DuckDB SQL."""
 
 from farewatch.plans.collect.sql import FETCH_LIST
-from farewatch.plans.extract.sql import CAPTURE_ERRORS, CAPTURE_OUTCOMES, OFFERS_BY_PATH, UNLISTED_SELLER_CANDIDATES
+from farewatch.plans.extract.sql import CAPTURE_ERRORS, CAPTURE_OUTCOMES, OFFERS_BY_PATH, SUGGESTED_SELLERS
 from farewatch.plans.sql import IS_MONITORED, OFFER_LIST, ROUTE_OF_FILE, SPACES, filled
 from farewatch.schemas import OFFER_COLUMNS, OFFER_TEXT_COLUMNS
 
@@ -50,19 +50,18 @@ JOIN ({CAPTURE_OUTCOMES}) USING (path)
 GROUP BY run_no
 """
 
-BACKFILLED_OFFERS = rf"""
-WITH added AS MATERIALIZED (
-    SELECT candidate AS seller FROM ({UNLISTED_SELLER_CANDIDATES})
-    WHERE regexp_full_match(candidate, '[\pL0-9.]{{4,24}}') AND regexp_matches(candidate, '\pL{{3}}')
-    ORDER BY n_captures DESC, candidate LIMIT 10
-), extended AS MATERIALIZED (FROM seller_names UNION ALL BY NAME FROM added),
+BACKFILLED_OFFERS = f"""
+WITH added AS MATERIALIZED (SELECT candidate AS seller FROM ({SUGGESTED_SELLERS}) WHERE plausible),
+extended AS MATERIALIZED (FROM seller_names UNION ALL BY NAME FROM added),
 affected AS (
     SELECT path FROM (
         SELECT path, regexp_replace(lower(array_to_string(pages, '')), '[{SPACES}]', '', 'g') AS text FROM captures
     )
     SEMI JOIN added ON contains(text, seller)
 )
-SELECT {OFFER_LIST}
+SELECT run_id, {OFFER_LIST} FROM offer_history
+UNION ALL
+SELECT {_RUN_ID}, {OFFER_LIST}
 FROM (WITH seller_names AS (FROM extended) FROM ({OFFERS_BY_PATH})) SEMI JOIN affected USING (path)
 """
 

@@ -1,5 +1,6 @@
 """What extraction looks for on a printed search page. Every list, phrase and width can be replaced."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -85,6 +86,11 @@ class Rules:
         for name in ("sellers", "airlines", "excluded_sellers", "blocked_pages", "landing_pages"):
             object.__setattr__(self, name, tuple(getattr(self, name)))
 
+    def with_more_sellers(self, names: Iterable[str]) -> "Rules":
+        """These rules with further sellers, whose names may be given in any case and with spaces."""
+        added = ("".join(name.lower().split()) for name in names)
+        return replace(self, sellers=tuple(dict.fromkeys([*self.sellers, *filter(None, added)])))
+
     def with_sellers(self, seller_names: DataFrame) -> "Rules":
         """These rules with the sellers and airlines of a (seller, airline_priority) table."""
         rows = [row for row in seller_list(seller_names) if row.seller]

@@ -4,8 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from farewatch.plans.extract.queries import discover_failure_pages
-from farewatch.plans.extract.sql import CAPTURE_OUTCOMES
+from farewatch.plans.extract.queries import discover_failure_pages, new_sellers_impact, proposed_error_rules
+from farewatch.plans.extract.sql import CAPTURE_OUTCOMES, OFFERS_BY_PATH, SUGGESTED_SELLERS
 from farewatch.plans.market import queries as market
 from farewatch.plans.market.sql import SELLER_HEAD_TO_HEAD
 from farewatch.plans.models import queries as models
@@ -15,9 +15,9 @@ from tests.support import assert_rows, rows_of, run_sql, sample_tables
 HOLDOUT = pd.Timestamp("2025-11-20").date()
 
 
-@pytest.fixture(params=["sample", "odd"])
+@pytest.fixture(params=["sf0.01", "odd"])
 def tables(request, odd_tables) -> str:
-    return odd_tables if request.param == "odd" else sample_tables("sf0.01")
+    return odd_tables if request.param == "odd" else sample_tables(request.param)
 
 
 def fares(tables: str, *required: str) -> pd.DataFrame:
@@ -95,7 +95,8 @@ def test_fare_model(spark, tables):
     assert len(training) < 20_000 or model_error <= 0.9 * baseline_error
 
 
-def test_fare_drop_forecast(spark, tables):
+@pytest.mark.parametrize("tables, has_enough_to_learn", [("sf0.1", True), ("odd", False)], indirect=["tables"])
+def test_fare_drop_forecast(spark, tables, has_enough_to_learn):
     sql = f"""
     SELECT route, flight_date, search_date, min(price) AS fare, lead(min(price)) OVER trip < min(price) AS dropped,
         lead(search_date) OVER trip < DATE '{HOLDOUT}' AS is_training
@@ -105,7 +106,8 @@ def test_fare_drop_forecast(spark, tables):
     days, result = rows_of(run_sql(sql, tables)), rows_of(models.fare_drop_forecast(spark, tables))
     assert_rows([row[:5] for row in result], [day[:5] for day in days if day[2] >= HOLDOUT])
     assert all(0 <= row[5] <= 1 for row in result)
-    if len(training := [day[4] for day in days if day[5]]) >= 5_000:
+    if has_enough_to_learn:
+        training = [day[4] for day in days if day[5]]
         dropped, chance = np.array([row[4:] for row in result if row[4] is not None], float).T
         assert np.mean((chance - dropped) ** 2) <= 0.95 * np.mean((np.mean(training) - dropped) ** 2)
 
@@ -126,3 +128,25 @@ def test_every_unexplained_capture_has_one_group(spark, tables):
     unexplained = run_sql(f"SELECT path, outcome FROM ({CAPTURE_OUTCOMES}) WHERE n_offers + n_errors = 0", tables)
     groups = discover_failure_pages(spark, tables).where("page_group IS NOT NULL")
     assert_rows(groups.select("path", "outcome"), rows_of(unexplained))
+
+
+def test_each_proposed_rule_matches_the_captures_that_it_claims(spark):
+    tables = sample_tables("sf0.01")
+    unexplained = f"SEMI JOIN (FROM ({CAPTURE_OUTCOMES}) WHERE n_offers + n_errors = 0) USING (path)"
+    pages = spark.createDataFrame(run_sql(f"SELECT lower(pages[1]) AS page FROM captures {unexplained}", tables))
+    proposals = rows_of(proposed_error_rules(spark, tables), "proposed_rule", "n_captures")
+    assert proposals and all(pages.where(pages.page.rlike(f"(?U){rule}")).count() >= n > 0 for rule, n in proposals)
+
+
+def test_the_impact_of_new_sellers_equals_two_separate_extractions(spark):
+    tables = sample_tables("sf0.01")
+    totals = f"SELECT seller, count(*), count(*) FILTER (price_rank = 1) FROM ({OFFERS_BY_PATH}) GROUP BY seller"
+    added = f"SELECT candidate AS seller FROM ({SUGGESTED_SELLERS}) WHERE plausible"
+    extended = f"WITH more AS MATERIALIZED (FROM seller_names UNION ALL BY NAME {added})"
+    after = run_sql(f"{extended} FROM (WITH seller_names AS (FROM more) FROM ({totals}))", tables)
+    impact = spark.createDataFrame(new_sellers_impact(spark, tables).toArrow())
+    before = run_sql(totals, tables)
+    assert_rows(impact.where("n_before > 0").select("seller", "n_before", "n_first_before"), rows_of(before))
+    assert_rows(impact.where("n_after > 0").select("seller", "n_after", "n_first_after"), rows_of(after))
+    assert impact.where("n_before = 0").count() > 0
+    assert impact.where("n_after <> n_before + n_gained - n_lost OR seller LIKE 'MALA%'").isEmpty()

@@ -115,7 +115,15 @@ def test_a_trial_shows_the_offers_that_a_new_seller_finds_and_those_that_it_take
         search_page("Kayak", "parceira da Nova Loja", "R$ 3"),
     ]
     captures = frame(spark, [*(capture("A.pdf", page) for page in pages), capture("unreadable.pdf")], CAPTURES)
-    proposed = trials.with_likely_sellers(captures, DEFAULT_RULES, n=1)
+    proposed = DEFAULT_RULES.with_more_sellers(["Nova Loja", "GOL", " "])
     assert set(proposed.sellers) - set(DEFAULT_RULES.sellers) == {"novaloja"}
     expected = [("GOL", 2, 2, 0, 0, 2, 1), ("KAYAK", 1, 0, 0, 1, 1, 0), ("NOVALOJA", 0, 3, 3, 0, 0, 2)]
     assert_rows(trials.rule_change_impact(captures, DEFAULT_RULES, proposed), expected)
+
+
+def test_a_baggage_fee_never_becomes_a_seller_while_short_and_long_names_do(spark):
+    lines = ["Gol R$ 700", "Mala despachada R$ 120", "Voe R$ 650", "Agência de Viagens do Litoral Sul", "R$ 900"]
+    captures = frame(spark, [capture(f"A_{number}.pdf", search_page(*lines)) for number in range(3)], CAPTURES)
+    assert trials.plausible_sellers(captures, DEFAULT_RULES) == ["agênciadeviagensdolitoralsul", "voe"]
+    refused = trials.suggested_sellers(captures, DEFAULT_RULES).where("NOT plausible")
+    assert_rows(refused, [("maladespachada", 3, 3, 0, False)])

@@ -29,6 +29,7 @@ SQL = {
     extract.capture_outcomes: extract_sql.CAPTURE_OUTCOMES,
     extract.repeated_captures: extract_sql.REPEATED_CAPTURES,
     extract.unlisted_seller_candidates: extract_sql.UNLISTED_SELLER_CANDIDATES,
+    extract.suggested_sellers: extract_sql.SUGGESTED_SELLERS,
     collect.collect_new_uploads: collect_sql.FETCH_LIST,
     collect.pull_metrics: collect_sql.DAILY_PULL_METRICS,
     collect.upload_to_ingest_lag: collect_sql.INGEST_LAG,
