@@ -1,4 +1,4 @@
-"""One run of the collector."""
+"""One run of the collector, from a listing or from the fetch queue."""
 
 import logging
 from dataclasses import dataclass
@@ -6,11 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farewatch.operators.latest import keep_last
+from farewatch.operators.membership import likely_among
 from farewatch.operators.skew import join_groups
 from farewatch.plans.collect.uploads import Watch, in_fetch_order, unseen_uploads, with_kept
-from farewatch.plans.store import Store
+from farewatch.plans.store import UPLOAD, Store
 from farewatch.session import concurrently
 from farewatch.sources.folders import Folder, Transfer, copy_file, transfer_each
+from farewatch.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -62,11 +65,41 @@ def collect(
             n_failed = draft.append("fetch_failures", attempts.where(F.col("error").isNotNull())).count()
             taken = _safely_fetched(attempts) if n_failed else planned
         store.record_uploads(draft, run_id, taken)
+    store.tidy(draft)
     if n_failed:
         raise FetchFailed(f"{n_failed} of {n_new} uploads failed; see {draft.location('fetch_failures')}")
     return CollectReport(n_found, n_new, planned)
 
 
+def fetch_queued(store: Store, run_id: str, fetch: Transfer) -> int:
+    """Transfer the waiting uploads of the fetch queue, and return how many failed.
+
+    Only the latest upload of a name, by time and then id, is transferred, and not even that if the inbox has a
+    later one. Ids enter the ledger once their name holds its latest upload. The others stay queued, and the
+    table `queue_failures` says why. A run reads only those and what was queued since the run before it.
+    """
+    draft = store.uploads.begin(run_id)
+    new = store.uploads.read("queue", UPLOAD, draft.earlier[draft.facts.get("queue_read", 0) :])
+    queued = new.union(store.uploads.read("queue_failures", UPLOAD, draft.earlier))
+    if queued.isEmpty():
+        return 0
+    ledger = store.id_ledger()
+    waiting = materialize(queued.join(likely_among(ledger, queued, "file_id"), "file_id", "left_anti"), "waiting")
+    held = likely_among(ledger.where("kept"), waiting, "local_name").select(*UPLOAD.names, F.lit(False))
+    rivals = waiting.withColumn("kept", F.lit(True)).union(held)
+    attempts = transfer_each(keep_last(rivals, ["local_name"], ["created_at", "file_id"]).where("kept"), fetch)
+    of_name = attempts.select("local_name", F.col("file_id").alias("winner"), "error")
+    judged = join_groups(waiting, of_name, ["local_name"], "left").withColumn("kept", F.equal_null("file_id", "winner"))
+    with draft:
+        draft.facts["queue_read"] = len(draft.earlier)
+        n_failed = draft.overwrite("queue_failures", judged.where("error IS NOT NULL").drop("winner", "kept")).count()
+        store.record_uploads(draft, run_id, judged.where("error IS NULL"))
+    store.tidy(draft)
+    if n_failed:
+        log.warning("%d upload(s) failed and stay queued; see %s", n_failed, draft.location("queue_failures"))
+    return n_failed
+
+
 def _safely_fetched(attempts: DataFrame) -> DataFrame:
     """The uploads ahead of the first failure under their name.
 

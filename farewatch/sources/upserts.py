@@ -2,24 +2,28 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from farewatch.operators.conform import conform
 from farewatch.operators.latest import keep_last
 from farewatch.schemas import LONG, table
-from farewatch.sources.journal import Draft, Journal
+from farewatch.sources.journal import Draft, Journal, compaction_due
 from farewatch.sources.location import Location
 from farewatch.sources.tables import NULL_PARTITION, read_folders
 from farewatch.sources.workspace import scratch_space
 
+_BUCKETS = 4096
+
 
 class KeyedTable:
-    """One current row per key. An upsert writes only its own rows, and readers pick each key's winner.
+    """One current row per key. An upsert writes only its own rows, and readers combine the rows of each key.
 
-    The winner is the greatest row by `precedence`, then the latest written. After `compact_every`
-    upserts the winners are written out whole, so a key never has more candidates than that.
+    By default the latest written wins. Any other `combine` gets rows with their `_commit`, must return one per
+    key, and must give the same however it is applied in steps: the newest parts are joined after every `fan_in`
+    commits, and older ones ever more rarely. Files are sorted by a bucket of the `lookup` columns, by default the
+    keys, so that looking up a few keys reads only a few pages.
     """
 
     def __init__(
@@ -28,30 +32,39 @@ class KeyedTable:
         name: str,
         schema: StructType,
         keys: Sequence[str],
-        precedence: Sequence[Column] = (),
-        compact_every: int = 16,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        lookup: Sequence[str] = (),
+        fan_in: int = 16,
     ):
-        self.journal, self.name, self.schema, self.keys = journal, name, schema, keys
-        self._order = [*precedence, F.col("_commit")]
-        self._compact_every = compact_every
+        self.journal, self.name, self.schema = journal, name, schema
+        self._combine = combine or (lambda rows: keep_last(rows, keys, ["_commit"]))
+        self._lookup, self._fan_in = list(lookup or keys), fan_in
+        self._stored = table(schema, _commit=LONG, _bucket=IntegerType())
+        self._bucket = F.pmod(F.hash(*self._lookup), F.lit(_BUCKETS))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, those that agree with one of its rows in its key columns."""
-        candidates = self._candidates()
+        """The current rows; with `only`, those that agree with one of its rows in the lookup columns."""
+        candidates = self.journal.read(self.name, self._stored)
         if only is not None:
-            candidates = candidates.join(only, only.columns, "left_semi")
-        return keep_last(candidates, self.keys, self._order).drop("_commit")
+            buckets = [str(bucket) for (bucket,) in only.select(self._bucket).distinct().collect()]
+            if len(buckets) < _BUCKETS // 4:
+                candidates = candidates.where(f"_bucket IN ({', '.join(buckets or ['-1'])})")
+            candidates = candidates.join(only, self._lookup, "left_semi")
+        return conform(self._combine(candidates), self.schema)
 
     def upsert(self, rows: DataFrame, draft: Draft) -> None:
-        """Add rows, at most one per key, to a commit of the table's journal."""
-        changes = conform(rows, self.schema).withColumn("_commit", F.lit(draft.entry.number).cast(LONG))
-        if len(self.journal.parts(self.name)) < self._compact_every:
-            draft.append(self.name, changes)
-        else:
-            draft.overwrite(self.name, keep_last(self._candidates().union(changes), self.keys, self._order))
+        """Add rows to a commit of the table's journal."""
+        if since := compaction_due(len(draft.earlier), self._fan_in):
+
+            def joined(parts: DataFrame) -> DataFrame:
+                return self._stamped(self._combine(parts), len(draft.earlier)).orderBy("_bucket")
+
+            self.journal.begin_compaction(self.name, self._stored, joined, since)()
+        draft.append(self.name, self._stamped(rows, draft.entry.number).sortWithinPartitions("_bucket"))
 
-    def _candidates(self) -> DataFrame:
-        return self.journal.read(self.name, table(self.schema, _commit=LONG))
+    def _stamped(self, rows: DataFrame, commit: int) -> DataFrame:
+        stamps = {"_commit": F.lit(commit).cast(LONG), "_bucket": self._bucket}
+        return conform(rows, self.schema).withColumns(stamps)
 
 
 class DatedTable:
@@ -81,8 +94,8 @@ class DatedTable:
 
     def _locations(self) -> dict[str, str]:
         return {
-            name.removeprefix("period="): f"{location}/{name}"
-            for location in self.journal.parts(self.name).values()
-            for name in Location(self.journal.spark, location).names()
+            name.removeprefix("period="): f"{part.location}/{name}"
+            for part in self.journal.parts(self.name)
+            for name in Location(self.journal.spark, part.location).names()
             if name.startswith("period=")
         }

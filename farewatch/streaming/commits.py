@@ -1,100 +1,38 @@
-"""The committed rows of a journal table as a stream, so that live views can follow the master tables.
+"""Following the commits of a journal, so that live views can keep up with the master tables.
 
-Watching the table's folder would not do: files land there one by one before their run is committed, and those of
-a run that crashed stay. Here the offset is the number of commits, so each run arrives whole, once and in order.
+Watching a table's folder would not do: files land there one by one before their run is committed, and those of a
+run that crashed stay. So the stream is that of the commit markers, and each batch scans the parts that they name.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from urllib.parse import unquote
+from collections.abc import Callable
+from functools import partial
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from farewatch.sources.folders import BYTES_PER_TASK, open_uri
-from farewatch.sources.formats import ParquetPiece, convert
-from farewatch.sources.journal import COMMITS, LINK, Commit, Journal, commits_among
+from farewatch.sources.journal import Draft, Journal
 from farewatch.sources.location import Location
-from farewatch.sources.tables import NULL_PARTITION
+from farewatch.streaming.runner import Schedule, start_stream
+from farewatch.streaming.sources import ANY_AGE
 
+# Reads the rows that a batch of commits gave to a table, under a schema.
+NewRows = Callable[[str, StructType], DataFrame]
 
-def watch_commits(journal: Journal, table: str, schema: StructType) -> DataFrame:
-    """The rows that commits add to an append-only table. Only the columns of `schema` are read."""
-    spark = journal.spark
-    spark.dataSource.register(_JournalSource)
-    root = Location(spark, journal.root).qualified()
-    return spark.readStream.load(format=_JournalSource.name(), schema=schema, root=root, table=table)
 
+def follow_commits(
+    source: Journal, view: Journal, write_batch: Callable[[NewRows, Draft], object], schedule: Schedule
+) -> StreamingQuery:
+    """Start or resume handing the commits of `source` to `write_batch`: each whole, once and in order."""
 
-class _JournalSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "farewatch_journal"
+    def on_markers(markers: DataFrame, draft: Draft) -> None:
+        (newest,), done = markers.agg(F.max("number")).first(), draft.facts.get("followed", 0)
+        if newest and newest > done:
+            write_batch(partial(source.read, commits=source.commits()[done:newest]), draft)
+            draft.facts["followed"] = newest
 
-    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _CommitReader(self.options["root"], self.options["table"], to_arrow_schema(schema))
-
-
-@dataclass(frozen=True)
-class _CommitReader(DataSourceStreamReader):
-    root: str
-    table: str
-    schema: pa.Schema
-
-    def initialOffset(self) -> dict:
-        return {"commits": 0}
-
-    def latestOffset(self) -> dict:
-        return {"commits": len(self._commits())}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [
-            InputPartition((file_system, file.path, offset))
-            for commit in self._commits()[start["commits"] : end["commits"]]
-            for file_system, file in _data_files(self._part(commit))
-            for offset in range(0, file.size, BYTES_PER_TASK)
-        ]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        file_system, path, offset = partition.value
-        absent = {field.name: _partition_value(path, field) for field in self.schema}
-        with file_system.open_input_file(path) as stream:
-            for batch in filter(len, ParquetPiece(stream, offset, offset + BYTES_PER_TASK).batches(self.schema.names)):
-                stored = {name: convert(batch[name], self.schema.field(name).type) for name in batch.schema.names}
-                filled = {name: pa.repeat(value, len(batch)) for name, value in absent.items() if name not in stored}
-                yield pa.RecordBatch.from_pydict(stored | filled, self.schema)
-
-    def _commits(self) -> list[Commit]:
-        file_system, folder = open_uri(f"{self.root}/{COMMITS}")
-        markers = file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-        return commits_among(marker.base_name for marker in markers)
-
-    def _part(self, commit: Commit) -> str:
-        location = f"{self.root}/{self.table}/{commit.name}"
-        file_system, link = open_uri(location + LINK)
-        if not file_system.get_file_info(link).is_file:
-            return location
-        with file_system.open_input_file(link) as stream:
-            return stream.read().decode()
-
-
-def _partition_value(path: str, field: pa.Field) -> pa.Scalar:
-    """What a 'column=value' folder in the path says of a column that the file lacks; otherwise null."""
-    values = dict(element.split("=", 1) for element in path.split("/")[:-1] if "=" in element)
-    text = values.get(field.name, NULL_PARTITION)
-    return pa.scalar(None, field.type) if text == NULL_PARTITION else pa.scalar(unquote(text)).cast(field.type)
-
-
-def _data_files(uri: str) -> Iterator[tuple[fs.FileSystem, fs.FileInfo]]:
-    """The file at a location, or those below it that Spark would not hide."""
-    file_system, path = open_uri(uri)
-    if (single := file_system.get_file_info(path)).is_file:
-        yield file_system, single
-        return
-    for file in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True)):
-        if file.is_file and not any(name.startswith(("_", ".")) for name in file.path[len(path) :].split("/")):
-            yield file_system, file
+    Location(source.spark, source.markers).make_folder()
+    number = F.substring_index("_metadata.file_name", "_", 1).try_cast("long").alias("number")
+    markers = source.spark.readStream.options(**ANY_AGE).text(source.markers).select(number)
+    return start_stream(markers, view, on_markers, schedule)

@@ -1,5 +1,7 @@
 """Live views of fares, fed by the offers that runs append."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,51 +12,73 @@ from farewatch.schemas import DATE, DOUBLE, FLIGHT_LISTING, LONG, OFFER_HISTORY,
 from farewatch.sources.journal import Draft, Journal
 from farewatch.sources.upserts import KeyedTable
 from farewatch.sources.workspace import materialize
-from farewatch.streaming.commits import watch_commits
+from farewatch.streaming.commits import NewRows, follow_commits
 from farewatch.streaming.runner import Schedule, start_stream
 
 _TRIP = table(route=TEXT, flight_date=DATE)
 
 
-class FareBoard:
+class _OfferView(ABC):
+    """A view that takes in each batch of offers with one commit of its journal."""
+
+    NEEDED: tuple[str, ...]
+
+    def __init__(self, journal: Journal):
+        self._journal = journal
+
+    def start(self, offers: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
+        """Start or resume on a stream of offers."""
+        return start_stream(offers.select(*self.NEEDED), self._journal, self._write_batch, schedule)
+
+    def follow(self, store: Store, schedule: Schedule = Schedule()) -> StreamingQuery:
+        """Start or resume on the runs that are committed to a store."""
+
+        def write_runs(new_rows: NewRows, draft: Draft) -> None:
+            self._write_batch(new_rows("offers", only(OFFER_HISTORY, *self.NEEDED)), draft)
+
+        return follow_commits(store.master, self._journal, write_runs, schedule)
+
+    @abstractmethod
+    def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
+        """Add what the batch changes to the commit."""
+
+
+class FareBoard(_OfferView):
     """Per flight and seller: the latest price, the lowest so far, and how often it was seen.
 
     Latest means by search day and then append order, so an old search that arrives late replaces nothing.
+    A batch writes the summary of its own offers and reads nothing that is stored.
     """
 
     SCHEMA = table(
         table(_TRIP, airline=TEXT, time_2=TEXT, seller=TEXT),
         table(price=DOUBLE, search_date=DATE, row_id=LONG, n_seen=LONG, lowest_price=DOUBLE),
     )
+    NEEDED = (*FLIGHT_LISTING, "search_date", "row_id", "price")
 
     def __init__(self, journal: Journal):
-        self._board = KeyedTable(journal, "board", self.SCHEMA, FLIGHT_LISTING)
-
-    def start(self, offers: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
-        """Start or resume upserting."""
-        listings = (
-            usable_offers(offers, *FLIGHT_LISTING, "search_date")
-            .groupBy(*FLIGHT_LISTING)
-            .agg(
-                F.max(F.struct("search_date", "row_id", "price")).alias("latest"),
-                F.count("*").alias("n_seen"),
-                F.min("price").alias("lowest_price"),
-            )
-        )
-        changed = listings.select("*", "latest.*")
-        return start_stream(changed, self._board.journal, self._board.upsert, schedule, "update")
-
-    def follow(self, store: Store, schedule: Schedule = Schedule()) -> StreamingQuery:
-        """Start or resume on the runs that are committed to a store."""
-        needed = only(OFFER_HISTORY, *FLIGHT_LISTING, "search_date", "row_id", "price")
-        return self.start(watch_commits(store.master, "offers", needed), schedule)
+        super().__init__(journal)
+        self._board = KeyedTable(journal, "board", self.SCHEMA, FLIGHT_LISTING, self._summed_up)
 
     def read(self) -> DataFrame:
         """The current board."""
         return self._board.read()
 
+    def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
+        seen = usable_offers(batch, *FLIGHT_LISTING, "search_date")
+        self._board.upsert(self._summed_up(seen.selectExpr("*", "1 AS n_seen", "price AS lowest_price")), draft)
+
+    @staticmethod
+    def _summed_up(rows: DataFrame) -> DataFrame:
+        listings = rows.groupBy(*FLIGHT_LISTING).agg(
+            F.max(F.struct("search_date", "row_id", "price")).alias("latest"),
+            F.sum("n_seen").alias("n_seen"),
+            F.min("lowest_price").alias("lowest_price"),
+        )
+        return listings.select("*", "latest.*")
 
-class FareDropAlerts:
+
+class FareDropAlerts(_OfferView):
     """An alert for every run that beats all earlier prices of a trip. Runs must arrive whole and in order.
 
     A batch is reduced to one row per trip and run before it meets the stored lows, and its alerts and
@@ -62,30 +86,27 @@ class FareDropAlerts:
     """
 
     SCHEMA = table(_TRIP, run_id=TEXT, price=DOUBLE, seller=TEXT, previous_low=DOUBLE)
-    _NEEDED = (*TRIP, "run_id", "row_id", "price", "seller")
+    NEEDED = (*TRIP, "run_id", "row_id", "price", "seller")
 
     def __init__(self, journal: Journal):
-        self._lows = KeyedTable(journal, "lows", table(_TRIP, price=DOUBLE), TRIP, precedence=[-F.col("price")])
-
-    def start(self, offers: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
-        """Start or resume alerting."""
-        fares = usable_offers(offers, *TRIP).select(*self._NEEDED)
-        return start_stream(fares, self._lows.journal, self._write_batch, schedule)
-
-    def follow(self, store: Store, schedule: Schedule = Schedule()) -> StreamingQuery:
-        """Start or resume on the runs that are committed to a store."""
-        return self.start(watch_commits(store.master, "offers", only(OFFER_HISTORY, *self._NEEDED)), schedule)
+        super().__init__(journal)
+        self._lows = KeyedTable(journal, "lows", table(_TRIP, price=DOUBLE), TRIP, self._lowest)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        return self._lows.journal.read("alerts", self.SCHEMA)
+        return self._journal.read("alerts", self.SCHEMA)
+
+    @staticmethod
+    def _lowest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*TRIP).agg(F.min("price").alias("price"))
 
     def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
-        cheapest = batch.groupBy(*TRIP, "run_id").agg(F.min(F.struct("price", "row_id", "seller")).alias("best"))
+        runs = usable_offers(batch, *TRIP).groupBy(*TRIP, "run_id")
+        cheapest = runs.agg(F.min(F.struct("price", "row_id", "seller")).alias("best"))
         best = materialize(cheapest.select(*TRIP, "run_id", "best.price", "best.seller"), "run-lows")
         # A stored low has no run, so it sorts ahead of the batch's runs.
         timeline = best.unionByName(self._lows.read(only=best.select(*TRIP)), allowMissingColumns=True)
         earlier = Window.partitionBy(*TRIP).orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
         compared = timeline.withColumn("previous_low", F.min("price").over(earlier))
         draft.append("alerts", compared.where(F.col("price") < F.col("previous_low")))
-        self._lows.upsert(best.groupBy(*TRIP).agg(F.min("price").alias("price")), draft)
+        self._lows.upsert(self._lowest(best), draft)

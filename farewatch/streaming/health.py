@@ -1,12 +1,11 @@
 """Live views of how capturing fails."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farewatch.functions.files import route_of
 from farewatch.functions.first_page import first_page, rule_code
-from farewatch.operators.latest import keep_last
 from farewatch.plans.ingest.publishing import NO, YES
 from farewatch.plans.store import Store
 from farewatch.rules import DEFAULT_RULES, ROBOT_CHECK, WRONG_PAGE, Rules
@@ -15,7 +14,7 @@ from farewatch.session import concurrently
 from farewatch.sources.journal import Draft, Journal
 from farewatch.sources.upserts import KeyedTable
 from farewatch.sources.workspace import materialize
-from farewatch.streaming.commits import watch_commits
+from farewatch.streaming.commits import NewRows, follow_commits
 from farewatch.streaming.runner import Schedule, start_stream
 
 
@@ -58,76 +57,107 @@ class HourlyHealth:
 class RobotCheckEpisodes:
     """Per route, the stretches in which robot checks followed each other by at most `gap_minutes`.
 
-    A late capture can join two episodes into one, so each batch stores the whole list anew. That list is
-    bounded by the calendar, and checks are merged in every task before they are shuffled by route.
+    A batch is reduced to one row per route and stretch of that length, and then merged with the stored episodes of
+    its routes. Only the episodes that it touches are written, and a row without captures for each that it absorbs.
     """
 
     SCHEMA = table(route=TEXT, first_at=INSTANT, last_at=INSTANT, n_captures=LONG)
 
     def __init__(self, journal: Journal, rules: Rules = DEFAULT_RULES, gap_minutes: int = 30):
-        self._journal, self._rules, self._gap = journal, rules, f"{gap_minutes} minutes"
+        self._rules, self._gap_micros = rules, gap_minutes * 60 * 10**6
+        self._episodes = KeyedTable(journal, "episodes", self.SCHEMA, ["route", "first_at"], lookup=["route"])
 
     def start(self, captures: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
         """Start or resume grouping."""
-        episodes = (
-            captures.where(rule_code(_lowered_page(), self._rules.blocked_pages) == ROBOT_CHECK)
-            .select(route_of(F.col("file_name")).alias("route"), "modified_at")
-            .groupBy("route", F.session_window("modified_at", self._gap))
-            .agg(
-                F.min("modified_at").alias("first_at"),
-                F.max("modified_at").alias("last_at"),
-                F.count("*").alias("n_captures"),
-            )
-            .select(*self.SCHEMA.names)
+        blocked = captures.where(rule_code(_lowered_page(), self._rules.blocked_pages) == ROBOT_CHECK)
+        checks = blocked.select(route_of(F.col("file_name")).alias("route"), "modified_at")
+        return start_stream(checks, self._episodes.journal, self._write_batch, schedule)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current episodes, including those that may still go on; with `only`, those of its routes."""
+        return self._episodes.read(only).where("n_captures > 0")
+
+    def _write_batch(self, checks: DataFrame, draft: Draft) -> None:
+        stretches = checks.groupBy("route", F.floor(F.unix_micros("modified_at") / max(1, self._gap_micros))).agg(
+            F.min("modified_at").alias("first_at"),
+            F.max("modified_at").alias("last_at"),
+            F.count("*").alias("n_captures"),
         )
-        return start_stream(
-            episodes, self._journal, lambda rows, draft: draft.overwrite("episodes", rows), schedule, "complete"
+        new = materialize(stretches.select(*self.SCHEMA.names), "stretches")
+        both = new.withColumn("is_new", F.lit(True)).union(self.read(new).withColumn("is_new", F.lit(False)))
+        in_time = Window.partitionBy("route").orderBy("first_at", "is_new")
+        reached = F.max(F.unix_micros("last_at")).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.coalesce(F.unix_micros("first_at") - reached > self._gap_micros, F.lit(True))
+        started = F.max(F.when(F.col("opens"), F.col("first_at"))).over(in_time).alias("started")
+        episodes = both.withColumn("opens", opens).select("*", started).groupBy("route", "started").agg(
+            F.max("last_at").alias("last_at"),
+            F.sum("n_captures").alias("n_captures"),
+            F.max("is_new").alias("touched"),
+            F.collect_set(F.when(F.col("opens") | ~F.col("is_new"), F.col("first_at"))).alias("keys"),
         )
-
-    def read(self) -> DataFrame:
-        """The current episodes, including those that may still go on."""
-        return self._journal.read("episodes", self.SCHEMA)
+        changes = episodes.where("touched").withColumn("first_at", F.explode("keys"))
+        n_captures = F.when(F.col("first_at") == F.col("started"), F.col("n_captures")).otherwise(0)
+        self._episodes.upsert(changes.withColumn("n_captures", n_captures), draft)
 
 
 class ErrorFlags:
     """Per file name and error code: its errors, their last run, and whether the file has offers.
 
-    Offers and errors may arrive in either order and any time apart. Both streams are reduced per key before
-    they meet, so a name that every run reuses costs one row per batch rather than a row per pair.
+    Offers and errors may arrive in either order and any time apart. Both are reduced per key before they meet, so
+    a name that every run reuses costs one row per batch. A batch looks up its own names and writes only its changes.
     """
 
     SCHEMA = table(file_name=TEXT, error_code=TEXT, n_errors=LONG, last_run=TEXT, in_both=TEXT)
     KEY = ("file_name", "error_code")
 
     def __init__(self, journal: Journal):
-        self._flags = KeyedTable(journal, "flags", self.SCHEMA, self.KEY)
-        self._offered = KeyedTable(journal, "offered_names", table(file_name=TEXT), ["file_name"])
+        self._flags = KeyedTable(journal, "flags", self.SCHEMA, self.KEY, self._summed_up, lookup=["file_name"])
+        self._offered = KeyedTable(journal, "offered_names", table(file_name=TEXT), ["file_name"], self._names)
 
     def start(self, errors: DataFrame, offers: DataFrame, schedule: Schedule = Schedule()) -> StreamingQuery:
         """Start or resume flagging."""
-        tallies = errors.groupBy(*self.KEY).agg(F.count("*").alias("n_errors"), F.max("run_id").alias("last_run"))
-        names = offers.where(F.col("file_name").isNotNull()).select("file_name")
-        news = tallies.unionByName(names, allowMissingColumns=True)
-        return start_stream(news, self._flags.journal, self._write_batch, schedule, "update")
+        return start_stream(self._side_by_side(errors, offers), self._flags.journal, self._write_batch, schedule)
 
     def follow(self, store: Store, schedule: Schedule = Schedule()) -> StreamingQuery:
         """Start or resume on the runs that are committed to a store."""
-        errors = watch_commits(store.master, "errors", only(ERROR_HISTORY, *self.KEY, "run_id"))
-        return self.start(errors, watch_commits(store.master, "offers", table(file_name=TEXT)), schedule)
+
+        def write_runs(new_rows: NewRows, draft: Draft) -> None:
+            errors = new_rows("errors", only(ERROR_HISTORY, *self.KEY, "run_id"))
+            self._write_batch(self._side_by_side(errors, new_rows("offers", table(file_name=TEXT))), draft)
+
+        return follow_commits(store.master, self._flags.journal, write_runs, schedule)
 
     def read(self) -> DataFrame:
         """The current flags."""
         return self._flags.read()
 
+    def _side_by_side(self, errors: DataFrame, offers: DataFrame) -> DataFrame:
+        """Errors and offers as rows of the flag table. An offer counts no error."""
+        of_errors = errors.select(*self.KEY, F.lit(1), "run_id", F.lit(NO))
+        of_offers = offers.where("file_name IS NOT NULL").select("file_name", *map(F.lit, (None, 0, None, YES)))
+        return of_errors.union(of_offers).toDF(*self.SCHEMA.names)
+
     def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
-        news, is_offer = materialize(batch.distinct(), "flag-news"), F.col("n_errors").isNull()
-        new_names, recounted = news.where(is_offer).select("file_name"), news.where(~is_offer)
-        turned = self._flags.read(only=new_names).where(F.col("in_both") == NO)
-        rows = keep_last(recounted.unionByName(turned.drop("in_both")), self.KEY, ["n_errors"])
-        offered = self._offered.read(only=recounted.select("file_name")).union(new_names).distinct()
-        flags = rows.join(offered.withColumn("in_both", F.lit(YES)), "file_name", "left").fillna(NO, ["in_both"])
-        upserts = [lambda: self._flags.upsert(flags, draft), lambda: self._offered.upsert(new_names, draft)]
-        concurrently(batch.sparkSession, upserts)
+        news = materialize(self._summed_up(batch), "flag-news")
+        new_names, errors = news.where(F.col("in_both") == YES).select("file_name"), news.where("n_errors > 0")
+
+        def upsert_flags() -> None:
+            turned = self._flags.read(only=new_names).where(F.col("in_both") == NO)
+            offered = self._names(self._offered.read(only=errors).union(new_names)).withColumn("in_both", F.lit(YES))
+            flagged = errors.drop("in_both").join(offered, "file_name", "left").fillna(NO, ["in_both"])
+            changes = flagged.unionByName(turned.withColumns({"n_errors": F.lit(0), "in_both": F.lit(YES)}))
+            self._flags.upsert(changes, draft)
+
+        concurrently(batch.sparkSession, [upsert_flags, lambda: self._offered.upsert(new_names, draft)])
+
+    def _summed_up(self, rows: DataFrame) -> DataFrame:
+        in_both = F.when(F.bool_or(F.col("in_both") == YES), YES).otherwise(NO).alias("in_both")
+        counted = F.sum("n_errors").alias("n_errors"), F.max("last_run").alias("last_run")
+        return rows.groupBy(*self.KEY).agg(*counted, in_both)
+
+    @staticmethod
+    def _names(rows: DataFrame) -> DataFrame:
+        return rows.select("file_name").distinct()
 
 
 def _lowered_page() -> Column:

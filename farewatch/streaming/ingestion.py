@@ -1,19 +1,24 @@
 """The collector and the extractor as streams, writing to the same kind of store as their batch runs."""
 
-from datetime import datetime, timezone
+import logging
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farewatch.operators.membership import likely_among
+from farewatch.plans.collect.collector import fetch_queued
 from farewatch.plans.collect.uploads import Watch, unseen_uploads
-from farewatch.plans.ingest.extractor import Extractor, extract_into, run_labels
-from farewatch.plans.ingest.publishing import Outputs, publish_run
+from farewatch.plans.ingest.extractor import Extractor, RunReport, extract_into
+from farewatch.plans.ingest.publishing import Outputs, deliver_snapshots, stage_publication
 from farewatch.plans.store import Store
 from farewatch.rules import DEFAULT_RULES, Rules
-from farewatch.sources.journal import Draft
-from farewatch.sources.workspace import materialize
-from farewatch.streaming.runner import Schedule, for_each_batch, start_stream
+from farewatch.sources.folders import Transfer
+from farewatch.streaming.runner import Schedule, for_each_run, unless_committed
+from farewatch.streaming.sources import ticks
+
+log = logging.getLogger(__name__)
 
 
 def start_extractor(
@@ -25,65 +30,68 @@ def start_extractor(
 ) -> StreamingQuery:
     """Append the offers, each with its capture's path, and the errors of arriving captures exactly once.
 
-    Each batch is a run, labelled with its time and published if `outputs` is given. The stream's saved
-    progress takes the place of the file ledger, so a batch's cost does not grow with the history.
+    Each batch is a run, which is published if `outputs` is given. The stream's saved progress takes the place
+    of the file ledger, so a batch's cost does not grow with the history.
     """
 
-    def write_batch(batch: DataFrame, draft: Draft) -> None:
-        run_id = schedule.run_label()
-        rows = extract_into(store, draft, run_id, batch, rules, lineage=["path"])
+    def run(batch: DataFrame, run_id: str) -> None:
+        if draft := unless_committed(store.master, run_id):
+            with draft:
+                rows = extract_into(store, draft, batch, rules, lineage=["path"])
+                if outputs:
+                    stage_publication(store, draft, rows.offers, rows.errors, outputs)
+            store.tidy(draft)
         if outputs:
-            publish_run(store, run_id, rows.offers, rows.errors, outputs)
-
-    return start_stream(captures, store.master, write_batch, schedule)
-
-
-def start_inbox_watch(arrivals: DataFrame, extractor: Extractor, schedule: Schedule = Schedule()) -> StreamingQuery:
-    """Make an ordinary extractor run of each batch of arriving files, such as `watch_prints` lists.
-
-    The file ledger turns a replayed batch into a run with nothing to do, and lets batch runs over the
-    same folder and store go before or after the stream without doubling anything.
-    """
+            deliver_snapshots(store.published, outputs)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        extractor.run(schedule.run_label(), among=materialize(batch, "arrivals"))
-
-    return for_each_batch(arrivals, f"{extractor.store.master.root}/_inbox_progress", on_batch, schedule)
+    return for_each_run(captures, f"{store.master.root}/_progress", run, schedule)
 
 
 def start_inbox_polling(
-    extractor: Extractor, schedule: Schedule = Schedule(), limit: int | None = None
+    extractor: Extractor,
+    schedule: Schedule = Schedule(),
+    limit: int | None = None,
+    after_cycle: Callable[[RunReport | Exception], object] | None = None,
 ) -> StreamingQuery:
     """Compare the whole inbox with the file ledger at every trigger, and extract up to `limit` pending files per run.
 
-    Unlike a file source, this also takes files that are rewritten, empty or named with a leading '_', and both
-    the listing and the memory of what was seen stay on the executors. The stream itself only keeps time.
+    That takes just the files that a batch run would, and batch runs over the same store may go before or after.
+    A cycle that fails is logged, leaves nothing visible and is made up for by the next. `after_cycle` gets each
+    cycle's report or error. Run once, the job works off the whole backlog and raises any error.
     """
 
-    def poll(tick: DataFrame, batch_id: int) -> None:
-        if schedule.once:
-            extractor.run_backlog(run_labels(datetime.now(timezone.utc), schedule.zone), limit)
-        else:
-            extractor.run(schedule.run_label(), limit)
+    def catch_up(tick: DataFrame, run_id: str) -> None:
+        extractor.run_backlog((f"{run_id}.{step:04d}" for step in count(1)), limit)
+
+    def cycle(tick: DataFrame, run_id: str) -> None:
+        try:
+            outcome = extractor.run(run_id, limit)
+        except Exception as error:
+            log.exception("Run %s failed; its files stay pending", run_id)
+            outcome = error
+        if after_cycle:
+            after_cycle(outcome)
 
-    ticks = extractor.store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    return for_each_batch(ticks, f"{extractor.store.master.root}/_polling_progress", poll, schedule)
+    progress = f"{extractor.store.master.root}/_polling_progress"
+    return for_each_run(ticks(extractor.store.spark), progress, catch_up if schedule.once else cycle, schedule)
 
 
-def start_collector(listing: DataFrame, store: Store, watch: Watch, schedule: Schedule = Schedule()) -> StreamingQuery:
+def start_collector(
+    listing: DataFrame, store: Store, watch: Watch, schedule: Schedule = Schedule(), fetch: Transfer | None = None
+) -> StreamingQuery:
     """Put each new upload on the fetch queue once, however often and however late it is listed.
 
-    The queue is the store's id ledger, so the stream and batch runs of the collector share one memory.
-    The ledger is narrowed to a batch's ids first, so that a small batch does not have all of it shuffled.
+    With `fetch`, every batch ends by working off the queue. Only that adds an id to the ledger, which the stream
+    shares with batch runs. Queue and ledger are narrowed to a batch's ids before they are shuffled.
     """
 
-    def write_batch(batch: DataFrame, draft: Draft) -> None:
-        known = store.id_ledger().join(batch.select("file_id").distinct(), "file_id", "left_semi")
-        store.record_uploads(draft, schedule.run_label(), unseen_uploads(batch, known, watch))
-
-    return start_stream(listing.where(watch.matches()), store.uploads, write_batch, schedule)
-
+    def run(batch: DataFrame, run_id: str) -> None:
+        if draft := unless_committed(store.uploads, run_id):
+            known = store.id_ledger().select("file_id").union(store.fetch_queue().select("file_id"))
+            with draft:
+                store.queue_uploads(draft, unseen_uploads(batch, likely_among(known, batch, "file_id"), watch))
+            store.tidy(draft)
+        if fetch:
+            fetch_queued(store, f"{run_id}.fetch", fetch)
 
-def fetch_queue(store: Store) -> DataFrame:
-    """(file_id, created_at, local_name) of every upload that this store has queued."""
-    return store.id_ledger().where(F.col("local_name").isNotNull()).select("file_id", "created_at", "local_name")
+    return for_each_run(listing, f"{store.uploads.root}/_progress", run, schedule)

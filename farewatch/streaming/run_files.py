@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farewatch.functions.files import path_order
-from farewatch.plans.datasets.merger import MERGED_OFFER, OFFER_KEY, RUN_FILES, list_run_files, read_as
+from farewatch.operators.latest import keep_last
+from farewatch.operators.ordering import first_rows
+from farewatch.plans.datasets.merger import MERGED_OFFER, OFFER_KEY, RUN_FILES, list_run_files, read_as, without_output
 from farewatch.schemas import TEXT, table
+from farewatch.session import concurrently
 from farewatch.sources.folders import Folder
-from farewatch.sources.journal import Draft, Journal
+from farewatch.sources.journal import Journal, compaction_due
 from farewatch.sources.tabular import TabularFiles
 from farewatch.sources.upserts import KeyedTable
-from farewatch.sources.workspace import materialize, scratch_space
-from farewatch.streaming.runner import Schedule, start_stream
-from farewatch.streaming.sources import may_be_hidden, watch_files
+from farewatch.sources.workspace import materialize
+from farewatch.streaming.runner import Schedule, for_each_batch
+from farewatch.streaming.sources import ticks
+
+_KEY = ["file_name", "seller"]
+_TAKEN = table(path=TEXT, error=TEXT)
+_BATCHES_PER_PART = 16
 
 
 class MergedRunFiles:
@@ -23,44 +30,42 @@ class MergedRunFiles:
 
     def __init__(self, journal: Journal, location: str, pattern: str = RUN_FILES):
         self._journal, self._location, self._pattern = journal, location, pattern
-        self._folder = Folder.at(journal.spark, location)
-        precedence = [path_order(F.col("source_path"))]
-        self._offers = KeyedTable(journal, "offers", self.SCHEMA, ["file_name", "seller"], precedence)
+        order = [path_order(F.col("source_path"))]
+        self._offers = KeyedTable(journal, "offers", self.SCHEMA, _KEY, lambda rows: keep_last(rows, _KEY, order))
 
     def start(self, schedule: Schedule = Schedule(), max_files: int | None = None) -> StreamingQuery:
-        """Start or resume watching the folder, at any depth.
+        """Start or resume watching the folder, at any depth, with at most `max_files` in a batch.
 
-        No stream sees into subfolders such as '_old', so their new files are merged in at each start.
+        Every trigger compares the folder with the files taken so far, so hidden subfolders count like any.
         """
-        self._merge_hidden_files()
-        files = watch_files(self._journal.spark, self._location, self._pattern, recursive=True, max_files=max_files)
-        listing = files.where(~may_be_hidden(F.col("path"))).withColumn("kind", F.lit("parquet"))
-        return start_stream(listing, self._journal, self._write_batch, schedule)
+
+        def on_tick(tick: DataFrame, batch_id: int) -> None:
+            while self._merge_arrivals(f"batch-{batch_id}", max_files) and max_files and schedule.once:
+                pass
+
+        return for_each_batch(ticks(self._journal.spark), f"{self._journal.root}/_ticks", on_tick, schedule)
 
     def read(self) -> DataFrame:
         """The current dataset."""
         return self._offers.read()
 
     def skipped(self) -> DataFrame:
-        """(path, error) of the files that could not be read, including those of zero bytes, which no batch shows."""
-        empty = self._listing().where(F.col("size_bytes") == 0)
-        unreadable = self._journal.read("skipped", table(path=TEXT, error=TEXT))
-        return unreadable.union(empty.select("path", F.lit("empty file")))
-
-    def _listing(self) -> DataFrame:
-        return list_run_files(self._journal.spark, self._location, self._pattern, True, self._journal.root)
-
-    def _merge_hidden_files(self) -> None:
-        with scratch_space(self._journal.spark):
-            draft = self._journal.begin("hidden-files")
-            hidden = self._listing().where(may_be_hidden(F.col("path")) & (F.col("size_bytes") > 0))
-            unseen = hidden.join(self._journal.read("hidden_files", table(path=TEXT)), "path", "left_anti")
-            if not unseen.isEmpty():
-                self._write_batch(unseen, draft)
-                draft.append("hidden_files", unseen.select("path"))
-                draft.commit()
+        """(path, error) of the files that could not be read."""
+        return self._journal.read("files", _TAKEN).where("error IS NOT NULL")
 
-    def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
-        files = TabularFiles(self._folder, materialize(batch, "arrivals"))
-        self._offers.upsert(read_as(files, self.SCHEMA, OFFER_KEY), draft)
-        draft.append("skipped", files.skipped())
+    def _merge_arrivals(self, label: str, max_files: int | None) -> bool:
+        """Commit the files not taken before, and tell whether there were any."""
+        journal, spark, draft = self._journal, self._journal.spark, self._journal.begin(label)
+        matching = list_run_files(spark, self._location, self._pattern, recursive=True)
+        listing = without_output(matching, self._location, journal.root)
+        unseen = listing.join(journal.read("files", _TAKEN, draft.earlier), "path", "left_anti")
+        arrivals = first_rows(unseen, ["path"], max_files) if max_files else materialize(unseen, "arrivals")
+        if arrivals.isEmpty():
+            return False
+        files = TabularFiles(Folder.at(spark, self._location), arrivals)
+        offers, taken = read_as(files, self.SCHEMA, OFFER_KEY), files.inspected.select(*_TAKEN.names)
+        with draft:
+            concurrently(spark, [lambda: self._offers.upsert(offers, draft), lambda: draft.append("files", taken)])
+        if since := compaction_due(draft.entry.number, _BATCHES_PER_PART):
+            journal.begin_compaction("files", _TAKEN, since=since)()
+        return True

@@ -2,8 +2,10 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farewatch.functions.dates import run_label
@@ -18,7 +20,6 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -34,9 +35,11 @@ class Schedule:
     state_partitions: int | None = None
     zone: str = LOCAL_ZONE
 
-    def run_label(self) -> str:
-        """The label of a run that starts now."""
-        return run_label(zone=self.zone)
+
+def unless_committed(journal: Journal, label: str) -> Draft | None:
+    """The next commit of the journal, or None if a batch that Spark replays has been committed already."""
+    draft = journal.begin(label)
+    return None if any(commit.label == label for commit in draft.earlier) else draft
 
 
 def start_stream(
@@ -53,16 +56,32 @@ def start_stream(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if journal.has(label):
+        if draft := unless_committed(journal, f"batch-{batch_id}"):
+            with draft:
+                write_batch(batch, draft)
+        else:
             batch.write.format("noop").mode("append").save()
-            return
-        with journal.begin(label) as draft:
-            write_batch(batch, draft)
 
     return for_each_batch(stream, f"{journal.root}/_progress", on_batch, schedule, output_mode)
 
 
+def for_each_run(
+    stream: DataFrame, progress: str, run: Callable[[DataFrame, str], None], schedule: Schedule
+) -> StreamingQuery:
+    """Like `for_each_batch`, but with a run label for every batch that has rows: its local time and its number.
+
+    Spark saves that time with the batch's offsets, so a replayed batch gets the same label.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if row := batch.select("_planned_at").first():
+            moment = datetime.fromtimestamp(row[0], timezone.utc)
+            run(batch.drop("_planned_at"), f"{run_label(moment, schedule.zone)}_batch-{batch_id:06d}")
+
+    stamped = stream.withColumn("_planned_at", F.unix_seconds(F.current_timestamp()))
+    return for_each_batch(stamped, progress, on_batch, schedule)
+
+
 def for_each_batch(
     stream: DataFrame,
     progress: str,

@@ -1,49 +1,21 @@
-"""Folders as streams. A path is taken once, so these suit files that do not change after they arrive."""
+"""What drives the streams: a folder of arriving table files, or a clock."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from farewatch.functions.files import name_matches
-from farewatch.schemas import INSTANT, LONG, TEXT, table
-from farewatch.sources.location import Location
-
-_BINARY_FILES = table(path=TEXT, modificationTime=INSTANT, length=LONG, content=BinaryType())
+# By default Spark ignores a file that is more than a week older than the newest it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def watch_table(spark: SparkSession, location: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The rows of the Parquet files that arrive at any depth of a folder, at most `max_files` per batch."""
-    return _reader(spark, schema, True, max_files).parquet(location)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **ANY_AGE)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files and max_files > 0 else reader).parquet(location)
 
 
-def watch_files(
-    spark: SparkSession, location: str, pattern: str, recursive: bool = False, max_files: int | None = None
-) -> DataFrame:
-    """(path, size_bytes, modified_at) of the arriving files whose name matches `pattern`; none is opened.
+def ticks(spark: SparkSession) -> DataFrame:
+    """One batch per trigger, for jobs that compare a folder with their ledger.
 
-    Spark's file source passes over empty files and names that start with '_' or '.'.
+    Spark's file source would pass over empty files, names that start with '_' or '.', and files that are rewritten.
     """
-    files = _reader(spark, _BINARY_FILES, recursive, max_files).load(location, "binaryFile")
-    parent = Location(spark, location).qualified().rpartition("/")[0]
-    return files.select(
-        F.substr("path", F.lit(len(parent) + 2)).alias("path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    ).where(name_matches(F.col("path"), pattern))
-
-
-def may_be_hidden(path: Column) -> Column:
-    """Whether a path leads, below the watched folder, through a name of a kind that Spark's file source passes over."""
-    return path.rlike(r"/[_.]|\._COPYING_(?:/|\z)")
-
-
-def watch_prints(spark: SparkSession, location: str, max_files: int | None = None) -> DataFrame:
-    """The listing of the prints that arrive directly in a folder."""
-    return watch_files(spark, location, "*.pdf", max_files=max_files)
-
-
-def _reader(spark: SparkSession, schema: StructType, recursive: bool, max_files: int | None) -> DataStreamReader:
-    # By default Spark ignores a file that is more than a week older than the newest it has seen.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=recursive, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", max_files) if max_files and max_files > 0 else reader
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)

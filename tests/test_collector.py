@@ -36,8 +36,8 @@ def test_a_run_takes_each_new_upload_once_and_the_next_takes_none(spark, tmp_pat
     assert (second.n_found, second.n_new) == (3, 0) and second.fetch_list.isEmpty() and files_under(tmp_path) == before
 
 
-@pytest.mark.parametrize("most_ledger_parts", [64, 1])
-def test_a_failing_run_keeps_its_progress_without_letting_an_older_upload_win(spark, tmp_path, most_ledger_parts):
+@pytest.mark.parametrize("runs_per_part", [64, 2])
+def test_a_failing_run_keeps_its_progress_without_letting_an_older_upload_win(spark, tmp_path, runs_per_part):
     names = {"a": "one.pdf", "b": "twice.pdf", "c": "twice.pdf", "d": "other.pdf"}
     manifest = frame(spark, [upload(*item, minutes=n) for n, item in enumerate(names.items())], UPLOAD_MANIFEST)
 
@@ -47,7 +47,7 @@ def test_a_failing_run_keeps_its_progress_without_letting_an_older_upload_win(sp
 
     with pytest.raises(FetchFailed, match="1 of 4"):
         collect(Store(spark, tmp_path), manifest, WATCH, "run-1", unreliable)
-    resumed = collect(Store(spark, tmp_path, most_ledger_parts), manifest, WATCH, "run-2")
+    resumed = collect(Store(spark, tmp_path, runs_per_part), manifest, WATCH, "run-2")
 
     assert_rows(resumed.fetch_list.select("file_id", "kept"), [("b", False), ("c", True)])
     ledger = Store(spark, tmp_path).id_ledger().select("file_id", "run_id")

@@ -1,6 +1,7 @@
 """The streaming jobs on made-up arrivals: late rows, restarts, and a crash right after a commit."""
 
 import os
+import re
 import time
 from collections.abc import Callable
 from datetime import date, timedelta
@@ -14,25 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from farewatch.plans.collect.collector import copy_by_id
 from farewatch.plans.collect.uploads import Watch
 from farewatch.plans.ingest.extractor import Extractor
 from farewatch.plans.ingest.publishing import Outputs, published_offers
 from farewatch.plans.store import Store
 from farewatch.schemas import CAPTURES, ERROR_HISTORY, OFFER, OFFER_HISTORY, UPLOAD_MANIFEST
 from farewatch.sources.captures import CaptureFolder, text_pages
+from farewatch.sources.folders import Folder
 from farewatch.sources.journal import Draft, Journal
 from farewatch.streaming.fares import FareBoard, FareDropAlerts
 from farewatch.streaming.health import ErrorFlags, HourlyHealth, RobotCheckEpisodes
-from farewatch.streaming.ingestion import (
-    fetch_queue,
-    start_collector,
-    start_extractor,
-    start_inbox_polling,
-    start_inbox_watch,
-)
+from farewatch.streaming.ingestion import start_collector, start_extractor, start_inbox_polling
 from farewatch.streaming.run_files import MergedRunFiles
 from farewatch.streaming.runner import Schedule
-from farewatch.streaming.sources import watch_prints, watch_table
+from farewatch.streaming.sources import watch_table
 from tests.prints import NOON, ROBOT_CHECK, arrow_table, capture, frame, parquet_bytes, search_page, upload, write_files
 from tests.support import assert_rows
 
@@ -51,6 +48,23 @@ class Feed:
         pq.write_table(arrow_table(list(rows), self._schema), self._folder / f"{next(self._numbers)}.parquet")
 
 
+def wait_for(query: StreamingQuery, condition: Callable[[], object]) -> None:
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert not query.awaitTermination(0.1) and time.monotonic() < deadline
+
+
+def last_written(journal: Journal, name: str) -> DataFrame:
+    return journal.spark.read.parquet(journal.latest(name))
+
+
+@pytest.fixture(autouse=True)
+def stop_streams(spark):
+    yield
+    for query in spark.streams.active:
+        query.stop()
+
+
 @pytest.fixture
 def journal(spark, tmp_path) -> Journal:
     return Journal(spark, tmp_path / "job")
@@ -87,21 +101,55 @@ def test_captures_become_offers_and_errors_exactly_once(spark, tmp_path, crash_a
     assert_rows(store.errors().select("path", "error_code"), [("inbox/A_unreadable.pdf", "ERRO DE LEITURA")])
 
 
+def test_a_replayed_batch_keeps_its_label_and_publishes_once(spark, tmp_path, monkeypatch):
+    feed, store, labels = Feed(spark, tmp_path / "in", CAPTURES), Store(spark, tmp_path / "store"), []
+    feed.send(capture("GRUREC_1.pdf", search_page("Gol R$ 1")))
+
+    def die(draft: Draft) -> None:
+        labels.append(draft.entry.label)
+        time.sleep(1)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(Draft, "commit", die)
+        start_extractor(feed.stream, store, outputs=Outputs(report=False)).awaitTermination()
+    assert published_offers(store.published).isEmpty()
+    start_extractor(feed.stream, store, outputs=Outputs(report=False)).awaitTermination()
+
+    assert re.fullmatch(r"[\d_-]{19}_batch-000000", labels[0])
+    assert [part.label for part in store.published.parts("snapshots")] == labels
+    assert_rows(store.offers().select("run_id"), [labels])
+
+
+def test_polling_outlives_a_failed_cycle(spark, tmp_path, monkeypatch):
+    inbox = write_files(tmp_path / "inbox", {"GRUREC_1.pdf": search_page("Gol R$ 1")})
+    store, cycles = Store(spark, tmp_path / "store"), []
+
+    def note_and_mend(outcome: object) -> None:
+        cycles.append((type(outcome).__name__, store.offers().count(), published_offers(store.published).count()))
+        monkeypatch.undo()
+
+    monkeypatch.setattr(Store, "record_files", lambda *arguments: 1 / 0)
+    extractor = Extractor(store, CaptureFolder(spark, inbox, text_pages), outputs=Outputs(report=False))
+    query = start_inbox_polling(extractor, Schedule(once=False, interval_seconds=1), after_cycle=note_and_mend)
+    wait_for(query, lambda: len(cycles) >= 3)
+    assert cycles[:3] == [("ZeroDivisionError", 0, 0), ("RunReport", 1, 1), ("RunReport", 1, 1)]
+
+
 def test_a_watch_takes_prints_however_old_and_shares_the_ledger_with_batch_runs(spark, tmp_path):
     inbox = write_files(tmp_path / "in box", {"GRUREC_1 10:00 50%.pdf": search_page("Gol R$ 1"), "GRUREC_2.txt": "?"})
     store = Store(spark, tmp_path / "store")
     extractor = Extractor(store, CaptureFolder(spark, inbox, text_pages), outputs=Outputs(snapshot=None, report=False))
     assert extractor.run("before").n_files == 1
 
-    query = start_inbox_watch(watch_prints(spark, inbox), extractor, Schedule(once=False, interval_seconds=1))
-    try:
-        query.processAllAvailable()
-        ancient = Path(write_files(tmp_path / "waiting", {"GRUREC_0.pdf": search_page("Gol R$ 2")})) / "GRUREC_0.pdf"
-        os.utime(ancient, (1e9, 1e9))
-        os.link(ancient, Path(inbox) / ancient.name)
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    cycles = []
+    query = start_inbox_polling(extractor, Schedule(once=False, interval_seconds=1), after_cycle=cycles.append)
+    wait_for(query, lambda: cycles)
+    ancient = Path(write_files(tmp_path / "waiting", {"GRUREC_0.pdf": search_page("Gol R$ 2")})) / "GRUREC_0.pdf"
+    os.utime(ancient, (1e9, 1e9))
+    os.link(ancient, Path(inbox) / ancient.name)
+    wait_for(query, lambda: any(cycle.n_files for cycle in cycles))
+    query.stop()
 
     assert extractor.run("after").n_files == 0
     assert_rows(published_offers(store.published).select("price"), [(1.0,), (2.0,)])
@@ -116,9 +164,7 @@ def test_polling_takes_empty_hidden_and_rewritten_prints(spark, tmp_path, crash_
 
     write_files(tmp_path / "inbox", {"GRUREC_1.pdf": search_page("Gol R$ 10"), "GRUREC_2.pdf": search_page("Tap R$ 2")})
     query = start_inbox_polling(extractor, Schedule(once=False, interval_seconds=1), limit=1)
-    deadline = time.monotonic() + 120
-    while len(store.master.commits()) < 4 and time.monotonic() < deadline:
-        query.awaitTermination(0.1)
+    wait_for(query, lambda: len(store.master.commits()) >= 4)
     query.stop()
     assert_rows(store.offers().select("seller", "price"), [("GOL", 1.0), ("GOL", 10.0), ("TAP", 2.0)])
 
@@ -133,9 +179,12 @@ def test_run_files_in_folders_that_spark_hides_are_merged_once(journal, tmp_path
         "a/.sync/OFERTAS_3.parquet": b"made-up damage",
     }
     job = MergedRunFiles(journal, write_files(tmp_path / "data", files))
-    job.start().awaitTermination()
-    write_files(tmp_path / "data", {"_year=1/OFERTAS_4.parquet": run_file("C")})
-    job.start().awaitTermination()
+    job.start(max_files=2).awaitTermination()
+    query = job.start(Schedule(once=False, interval_seconds=1))
+    wait_for(query, lambda: query.lastProgress)
+    with Folder.at(journal.spark, tmp_path / "data").create("data/_year=1/OFERTAS_4.parquet") as stream:
+        stream.write(run_file("C"))
+    wait_for(query, lambda: len(journal.commits()) == 3)
     winners = {"A": "OFERTAS_1.parquet", "B": "_old/OFERTAS_2.parquet", "C": "_year=1/OFERTAS_4.parquet"}
     assert_rows(job.read().select("file_name", "source_path"), [(key, f"data/{path}") for key, path in winners.items()])
     assert_rows(job.skipped().select("path"), [("data/a/.sync/OFERTAS_3.parquet",)])
@@ -149,7 +198,29 @@ def test_an_upload_is_queued_once(spark, tmp_path, crash_and_restart):
     crash_and_restart(lambda: start_collector(feed.stream, store, Watch("prints")))
     feed.send(upload("a", "renamed.pdf", -60), upload("A", "x?1.pdf"), upload("b", "y"))
     start_collector(feed.stream, store, Watch("prints")).awaitTermination()
-    assert_rows(fetch_queue(store), [("a", NOON, "x_1.pdf"), ("A", NOON, "x_1.pdf"), ("b", NOON, "y")])
+    assert_rows(store.fetch_queue(), [("a", NOON, "x_1.pdf"), ("A", NOON, "x_1.pdf"), ("b", NOON, "y")])
+    assert_rows(store.id_ledger().select("file_id"), [("known",)])
+
+
+def test_queued_uploads_are_fetched_and_extracted_once_and_the_latest_wins(spark, tmp_path, crash_and_restart):
+    prints = {name: search_page(f"Gol R$ {price}") for name, price in {"old": 1, "new": 2, "late": 3}.items()}
+    remote, inbox = write_files(tmp_path / "remote", prints), str(tmp_path / "inbox")
+    feed, store = Feed(spark, tmp_path / "in", UPLOAD_MANIFEST), Store(spark, tmp_path / "store")
+    fetch = copy_by_id(Folder.at(spark, remote), Folder.at(spark, inbox))
+    extractor = Extractor(store, CaptureFolder(spark, inbox, text_pages), outputs=None)
+
+    feed.send(upload("new", "A.pdf", 9), upload("old", "A.pdf", 1), upload("missing", "B.pdf"))
+    crash_and_restart(lambda: start_collector(feed.stream, store, Watch("prints"), fetch=fetch))
+    assert_rows(store.id_ledger().select("file_id", "kept"), [("new", True), ("old", False)])
+    extractor.run("run-1")
+
+    write_files(tmp_path / "remote", {"missing": search_page("Gol R$ 4")})
+    feed.send(upload("late", "A.pdf", 5), upload("new", "A.pdf", 9))
+    start_collector(feed.stream, store, Watch("prints"), fetch=fetch).awaitTermination()
+    extractor.run("run-2")
+    assert_rows(store.id_ledger().select("file_id"), [(name,) for name in (*prints, "missing")])
+    offers = store.offers().select("run_id", "file_name", "price")
+    assert_rows(offers, [("run-1", "A.PDF", 2.0), ("run-2", "B.PDF", 4.0)])
 
 
 def test_late_captures_count_in_their_own_hour(spark, tmp_path, journal, crash_and_restart):
@@ -177,6 +248,10 @@ def test_a_late_robot_check_joins_two_episodes(spark, tmp_path, journal):
     feed.send(capture("a-2", ROBOT_CHECK, minutes=30), capture("_3", ROBOT_CHECK, minutes=30))
     job.start(feed.stream).awaitTermination()
     assert_rows(job.read(), episodes(("A", 0, 60, 4), ("A", 90.001, 90.001, 1), ("", 30, 30, 1)))
+    assert_rows(last_written(journal, "episodes").select("route", "n_captures"), [("A", 4), ("A", 0), ("", 1)])
+    feed.send(*(capture("A_4", ROBOT_CHECK, minutes=minutes) for minutes in (-30, 5, 60)))
+    job.start(feed.stream).awaitTermination()
+    assert_rows(job.read(), episodes(("A", -30, 60, 7), ("A", 90.001, 90.001, 1), ("", 30, 30, 1)))
 
 
 def test_flags_turn_whichever_side_arrives_first(spark, tmp_path, journal):
@@ -199,6 +274,9 @@ def test_flags_turn_whichever_side_arrives_first(spark, tmp_path, journal):
         (None, "E", 1, "r1", "NÃO"),
     ]
     assert_rows(job.read(), expected)
+    offers.send({"file_name": "NEVER"}, {"file_name": "ERROR FIRST"})
+    job.start(errors.stream, offers.stream).awaitTermination()
+    assert_rows(last_written(journal, "flags").select("file_name", "in_both"), [("NEVER", "SIM")])
 
 
 def test_an_older_search_never_replaces_a_newer_fare(spark, tmp_path, journal, crash_and_restart):
@@ -211,6 +289,9 @@ def test_an_older_search_never_replaces_a_newer_fare(spark, tmp_path, journal, c
     feed.send(offer(4, 1, 100.0))
     crash_and_restart(lambda: job.start(feed.stream))
     assert_rows(job.read(), [(*FLIGHT.values(), "TAP", 200.0, date(2025, 9, 5), 2, 3, 100.0)])
+    feed.send(offer(5, 1, 50.0) | {"seller": "GOL"})
+    job.start(feed.stream).awaitTermination()
+    assert_rows(last_written(journal, "board").select("seller"), [("GOL",)])
 
 
 def test_an_alert_needs_a_price_below_all_earlier_runs(spark, tmp_path, journal, crash_and_restart):
