@@ -32,7 +32,7 @@ def contest_totals(
     group weighing 1 / its size. Where `a` equals `b`, `n_met` counts the groups in which it met anyone.
 
     A group is gathered only after it is down to one entry per player, so it is at most the square
-    root of the result in size.
+    root of the result in size. No matrix has much more than `matrix_cells` cells, however large a group.
     """
     schema = to_arrow_schema(_TOTALS)
 
@@ -62,17 +62,22 @@ def _tally(groups: pa.ListArray, matrix_cells: int) -> Iterator[list]:
     logs[cells], present[cells] = np.log(values), 1
     weighted = present / sizes[:, None]
 
-    n_met = (present.T @ present).astype(np.int64)
-    attended = (cells[0][cells[1] == player] for player in range(len(players)))
-    lower = np.array([(scores[rows, player, None] < scores[rows]).sum(axis=0) for player, rows in enumerate(attended)])
-    own_logs, weighted_logs = logs.T @ present, logs.T @ weighted
-    sums = {
-        "n_met": n_met,
-        "a_lower": lower,
-        "n_ties": n_met - lower - lower.T,
-        "log_ratio": own_logs - own_logs.T,
-        "share": present.T @ weighted,
-        "share_log_ratio": weighted_logs - weighted_logs.T,
-    }
-    a, b = np.nonzero(np.triu(n_met))
-    yield [players.take(a), players.take(b), *(sums[name][a, b] for name in _SUMS.names)]
+    step = max(1, matrix_cells // len(players))
+    for start in range(0, len(players), step):
+        own, rivals = slice(start, start + step), slice(start, None)
+        n_met = (present[:, own].T @ present[:, rivals]).astype(np.int64)
+        lower, ties = np.zeros_like(n_met), np.zeros_like(n_met)
+        for row, player in enumerate(range(len(players))[own]):
+            met = scores[present[:, player] > 0]
+            lower[row] = (met[:, player, None] < met[:, rivals]).sum(axis=0)
+            ties[row] = (met[:, player, None] == met[:, rivals]).sum(axis=0)
+        sums = {
+            "n_met": n_met,
+            "a_lower": lower,
+            "n_ties": ties,
+            "log_ratio": logs[:, own].T @ present[:, rivals] - present[:, own].T @ logs[:, rivals],
+            "share": present[:, own].T @ weighted[:, rivals],
+            "share_log_ratio": logs[:, own].T @ weighted[:, rivals] - weighted[:, own].T @ logs[:, rivals],
+        }
+        a, b = np.nonzero(np.triu(n_met))
+        yield [players.take(a + start), players.take(b + start), *(sums[name][a, b] for name in _SUMS.names)]

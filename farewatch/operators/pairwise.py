@@ -1,6 +1,7 @@
 """Fitting one number per player to a table of totals for pairs of players."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,46 +9,48 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farewatch.schemas import DOUBLE, LONG, table
 from farewatch.sources.workspace import materialize
 
-LOCAL_PAIRS = 1_000_000
+MAX_PLAYERS = 1_000_000
+_MAX_STEPS = 1000
+_REMEMBERED_STEPS = 30
+_TOLERANCE = 1e-12
 
 Pairs = Mapping[str, np.ndarray]
-Terms = Callable[[Pairs], tuple[np.ndarray, np.ndarray]]
+Terms = Callable[[Pairs], Sequence[tuple[np.ndarray, np.ndarray]]]
 
 
 class PairTable:
-    """Stored `contest_totals`, which an iterative fit sums over once per step.
+    """Stored `contest_totals`, which an iterative fit sums over with one Spark job per step.
 
-    As in MLlib, the model (one number per player) is held by the application. The pairs are fetched
-    too if a count shows them to be few; otherwise every sum is a Spark job.
+    As in MLlib, the pairs stay on the cluster while the application holds the model, one number per player.
+    More than `MAX_PLAYERS` are refused.
     """
 
-    def __init__(self, totals: DataFrame, local_pairs: int = LOCAL_PAIRS):
+    def __init__(self, totals: DataFrame):
         stored = materialize(totals, "pairs")
         self._own = stored.where(F.col("a") == F.col("b")).select(F.col("a").alias("player"), "n_met")
         self._pairs = stored.where(F.col("a") != F.col("b"))
-        self.players = self._own.toArrow()["player"].combine_chunks().sort()
-        self._local = _as_arrays(self._pairs.toArrow(), self.players) if self._pairs.count() <= local_pairs else None
+        self.players = self._own.select("player").limit(MAX_PLAYERS + 1).toArrow()["player"].combine_chunks().sort()
+        if len(self.players) > MAX_PLAYERS:
+            raise ValueError(f"There are over {MAX_PLAYERS} players; are their names free of noise?")
 
-    def sum(self, terms: Terms) -> np.ndarray:
-        """Per player, the sum of what `terms` gives to each pair's `a` and `b`, which it sees as player numbers."""
-        players = self.players
+    def sums(self, terms: Terms, n_terms: int) -> np.ndarray:
+        """For each of `terms` and each player, the sum of what it gives to the pairs' `a` and `b`.
 
-        def add_up(pairs: Pairs) -> np.ndarray:
-            for_a, for_b = terms(pairs)
-            return np.bincount(pairs["a"], for_a, len(players)) + np.bincount(pairs["b"], for_b, len(players))
+        `terms` sees `a` and `b` as player numbers.
+        """
+        players, size = self.players, n_terms * len(self.players)
 
         def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = sum((add_up(_as_arrays(batch, players)) for batch in batches), np.zeros(len(players)))
-            yield pa.record_batch({"player": np.flatnonzero(sums), "sum": sums[sums != 0]})
+            totals = np.zeros((n_terms, len(players)))
+            for pairs in (_as_arrays(batch, players) for batch in batches):
+                for total, (for_a, for_b) in zip(totals, terms(pairs), strict=True):
+                    total += np.bincount(pairs["a"], for_a, len(players)) + np.bincount(pairs["b"], for_b, len(players))
+            yield pa.record_batch({"cell": np.flatnonzero(totals), "part": totals[totals != 0]})
 
-        if self._local is not None:
-            return add_up(self._local)
-        partial = self._pairs.mapInArrow(sum_task, table(player=LONG, sum=DOUBLE))
-        totals = partial.groupBy("player").agg(F.sum("sum").alias("sum")).toArrow()
-        return np.bincount(totals["player"].to_numpy(), totals["sum"].to_numpy(), len(players))
+        found = self._pairs.mapInArrow(sum_task, "cell long, part double").groupBy("cell").sum("part").toArrow()
+        return np.bincount(found[0].to_numpy(), found[1].to_numpy(), size).astype(float).reshape(n_terms, len(players))
 
     def per_player(self, **columns: np.ndarray) -> DataFrame:
         """(player, n_met) joined with fitted values that are in the order of `players`."""
@@ -55,23 +58,41 @@ class PairTable:
         return self._own.join(fitted, "player")
 
 
-def solve(times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The x with `times(x) == target` for a positive definite matrix, by preconditioned conjugate gradients."""
-    x, residual = np.zeros(len(target)), target.astype(float)
-    direction = residual / diagonal
-    error = residual @ direction
-    goal = error * 1e-26
-    for _ in range(10 * len(target) + 100):
-        if error <= goal:
-            return x
-        image = times(direction)
-        step = error / (direction @ image)
-        x, residual = x + step * direction, residual - step * image
-        earlier_error, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + direction * error / earlier_error
-    raise ArithmeticError("Conjugate gradients did not converge")
-
-
-def _as_arrays(pairs: pa.Table | pa.RecordBatch, players: pa.Array) -> Pairs:
+def minimize(derivatives: Callable[[np.ndarray], Sequence[np.ndarray]], size: int) -> np.ndarray:
+    """The numbers with mean 0 at which a convex function is least, by limited-memory BFGS.
+
+    `derivatives` gives the gradient and the diagonal of the Hessian, and is called about once per step. No number
+    moves by more than 2 at a time, and a step that overshoots the minimum along its line by far is shortened.
+    """
+    point, memory = np.zeros(size), deque(maxlen=_REMEMBERED_STEPS)
+    if not size:
+        return point
+    gradient, curvature = derivatives(point)
+    for _ in range(_MAX_STEPS):
+        if np.abs(gradient / curvature).max() < _TOLERANCE:
+            return point
+        step = -_times_inverse_hessian(gradient, curvature, memory)
+        step = (step - step.mean()) / max(1.0, np.abs(step).max() / 2)
+        while (slope := (found := derivatives(point + step))[0] @ step) > -0.8 * (gradient @ step) > 0:
+            step *= (gradient @ step) / (gradient @ step - slope)
+        if (found[0] - gradient) @ step > 0:
+            memory.append((step, found[0] - gradient))
+        point, (gradient, curvature) = point + step, found
+    raise ArithmeticError("The fit did not converge")
+
+
+def _times_inverse_hessian(vector: np.ndarray, diagonal: np.ndarray, memory: Sequence[tuple]) -> np.ndarray:
+    """The two-loop recursion over earlier (step, change of gradient), starting from the diagonal."""
+    weights = []
+    for step, change in reversed(memory):
+        weights.append(step @ vector / (step @ change))
+        vector = vector - weights[-1] * change
+    vector = vector / diagonal
+    for step, change in memory:
+        vector = vector + (weights.pop() - change @ vector / (step @ change)) * step
+    return vector
+
+
+def _as_arrays(pairs: pa.RecordBatch, players: pa.Array) -> Pairs:
     numbered = {side: pc.index_in(pairs[side], players) for side in ("a", "b")}
     return {name: np.asarray(numbered.get(name, pairs[name])) for name in pairs.schema.names}

@@ -59,29 +59,17 @@ def coverage(sketches: DataFrame) -> DataFrame:
     )
 
 
-def frequent_trips(offers: DataFrame, share: float = 0.002, error: float = 0.001) -> DataFrame:
-    """Every (route, flight_date) with more than `share` of the offers, and none with less than `share - error`.
+def frequent_trips(offers: DataFrame, share: float = 0.002) -> DataFrame:
+    """Every (route, flight_date) with more than `share` of the offers.
 
-    A frequent-items sketch with m slots is off by at most 3.5 / m of the rows. It is sized to stay
-    within half of `error`, and the cut lies midway between the two bounds.
+    Routes and the calendar bound the number of trips, so each task's partial counts are a small summary already,
+    and need no error. Fewer than 1 / `share` trips can qualify, so only so many meet the grand total.
     """
-    slots = 2 ** math.ceil(math.log2(8 / error))
-    cut = share - error / 2
-    most_results = math.ceil(1 / (share - error))
-    trips = offers.where(F.col("route").isNotNull() & F.col("flight_date").isNotNull()).select(
-        F.concat_ws(" ", F.unix_date("flight_date"), "route").alias("trip")
-    )
-    # One sketch per core rather than per input split keeps the final merge independent of the table's size.
-    top = trips.coalesce(offers.sparkSession.sparkContext.defaultParallelism).agg(
-        F.count("*").alias("n"), F.expr(f"approx_top_k(trip, {most_results}, {slots * 3 // 4})").alias("top")
-    )
-    parts = F.split("item", " ", 2)
-    return (
-        top.select("n", F.inline("top"))
-        .where(F.col("count") > F.col("n") * cut)
-        .select(
-            parts[1].alias("route"),
-            F.date_from_unix_date(parts[0].cast("int")).alias("flight_date"),
-            F.col("count").alias("approx_rows"),
-        )
-    )
+    known = offers.where(F.col("route").isNotNull() & F.col("flight_date").isNotNull())
+    counts = known.groupBy("route", "flight_date").agg(F.count("*").alias("n"))
+    with_total = counts.groupingSets([["route", "flight_date"], []], "route", "flight_date").agg(F.sum("n").alias("n"))
+    top = with_total.orderBy(F.desc("n")).limit(math.ceil(1 / share) + 1)
+    gathered = top.agg(F.max("n").alias("total"), F.collect_list(F.struct("*")).alias("top"))
+    trips = gathered.select("total", F.inline("top"))
+    frequent = trips.where(F.col("route").isNotNull() & (F.col("n") > F.col("total") * share))
+    return frequent.select("route", "flight_date", F.col("n").alias("approx_rows"))

@@ -7,71 +7,57 @@ offers is enough, and the iterations never touch them again.
 from collections.abc import Callable
 
 import numpy as np
+from numpy.polynomial import Chebyshev
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farewatch.operators.pairwise import LOCAL_PAIRS, Pairs, PairTable, solve
+from farewatch.operators.pairwise import Pairs, PairTable, minimize
 from farewatch.plans.market.sellers import price_contests
 
-_MAX_NEWTON_STEPS = 200
-_BLOCK_CELLS = 2**22
 
-
-def seller_price_index(offers: DataFrame, local_pairs: int = LOCAL_PAIRS) -> DataFrame:
+def seller_price_index(offers: DataFrame) -> DataFrame:
     """Each seller's price level against the others on the same searches, where 100 is the geometric mean.
 
     The model is log price = search effect + seller effect, by least squares with a unit penalty on the
-    seller effects. Eliminating the search effects leaves a linear system over the sellers alone.
+    seller effects. Eliminating the search effects leaves a quadratic function of the sellers alone.
     """
-    table = PairTable(price_contests(offers), local_pairs)
+    table = PairTable(price_contests(offers))
+
+    def derivatives(effects: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def terms(pairs: Pairs) -> list[tuple]:
+            excess = pairs["share"] * (effects[pairs["a"]] - effects[pairs["b"]]) - pairs["share_log_ratio"]
+            return [(excess, -excess), (pairs["share"], pairs["share"])]
 
-    def times(effects: np.ndarray) -> np.ndarray:
-        return effects + table.sum(lambda p: _opposed(p["share"] * (effects[p["a"]] - effects[p["b"]])))
+        gradient, curvature = table.sums(terms, 2)
+        return gradient + effects, curvature + 1
 
-    diagonal = 1 + table.sum(lambda p: (p["share"], p["share"]))
-    effects = solve(times, diagonal, table.sum(lambda p: _opposed(p["share_log_ratio"])))
-    fitted = table.per_player(price_index=100 * np.exp(effects))
+    fitted = table.per_player(price_index=100 * np.exp(minimize(derivatives, len(table.players))))
     return fitted.select(F.col("player").alias("seller"), F.col("n_met").alias("n_searches"), "price_index")
 
 
-def seller_strength(offers: DataFrame, local_pairs: int = LOCAL_PAIRS) -> DataFrame:
+def seller_strength(offers: DataFrame) -> DataFrame:
     """Each seller's games, wins and Bradley-Terry strength, where the cheaper of two in a search wins.
 
     A tie is half a win. One tied game is added between every two sellers, so that the rating exists
-    even for a seller that never lost. Newton's method finds the strengths, which add up to 1.
+    even for a seller that never lost. The strengths maximise the likelihood and add up to 1.
     """
-    table = PairTable(price_contests(offers), local_pairs)
+    table = PairTable(price_contests(offers))
     n_sellers = len(table.players)
-    n_games, wins = table.sum(lambda p: (p["n_met"], p["n_met"])), table.sum(_wins)
-    rating = np.zeros(n_sellers)
-
-    def chance(own: np.ndarray, rival: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(rating[rival] - rating[own]))
-
-    def slope(own: np.ndarray, rival: np.ndarray) -> np.ndarray:
-        return chance(own, rival) * chance(rival, own)
-
-    def times(change: np.ndarray) -> np.ndarray:
-        # Moving all ratings alike changes nothing; the added sum rules that direction out.
-        return _over_games(table, lambda own, rival: slope(own, rival) * (change[own] - change[rival])) + change.sum()
-
-    for _ in range(_MAX_NEWTON_STEPS):
-        surplus = wins + (n_sellers - 1) / 2 - _over_games(table, chance)
-        step = solve(times, _over_games(table, slope) + 1, surplus)
-        longest = np.abs(step - step[:1]).max(initial=0)
-        rating = rating + step / max(1.0, longest)
-        if longest < 1e-7:
-            break
-    else:
-        raise ArithmeticError("The seller strengths did not converge")
-
-    strength = np.exp(rating) / np.exp(rating).sum()
-    fitted = table.per_player(n_games=n_games.astype(np.int64), wins=wins.astype(float), strength=strength)
-    return fitted.select(F.col("player").alias("seller"), "n_games", "wins", "strength")
+    n_games, wins = table.sums(lambda pairs: [(pairs["n_met"], pairs["n_met"]), _wins(pairs)], 2)
 
+    def derivatives(rating: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def terms(pairs: Pairs) -> list[tuple]:
+            lead, (won, lost) = rating[pairs["a"]] - rating[pairs["b"]], _wins(pairs)
+            excess, weight = lost * _chance(lead) - won * _chance(-lead), pairs["n_met"] * _slope(lead)
+            return [(excess, -excess), (weight, weight)]
 
-def _opposed(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return values, -values
+        gradient, curvature = table.sums(terms, 2)
+        added = _against_all(rating, _chance) - n_sellers / 2
+        return gradient + added - added.mean(), curvature + _against_all(rating, _slope)
+
+    odds = np.exp(minimize(derivatives, n_sellers))
+    fitted = table.per_player(n_games=n_games.astype(np.int64), wins=wins, strength=odds / odds.sum())
+    return fitted.select(F.col("player").alias("seller"), "n_games", "wins", "strength")
 
 
 def _wins(pairs: Pairs) -> tuple[np.ndarray, np.ndarray]:
@@ -79,10 +65,23 @@ def _wins(pairs: Pairs) -> tuple[np.ndarray, np.ndarray]:
     return won_by_a, pairs["n_met"] - won_by_a
 
 
-def _over_games(table: PairTable, value: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Per seller, the sum of `value(own, rival)` over its real games and its one added game with every rival."""
-    real = table.sum(lambda p: (p["n_met"] * value(p["a"], p["b"]), p["n_met"] * value(p["b"], p["a"])))
-    sellers = np.arange(len(table.players))
-    blocks = np.array_split(sellers, 1 + len(sellers) ** 2 // _BLOCK_CELLS)
-    added = np.concatenate([value(block[:, None], sellers).sum(axis=1) for block in blocks])
-    return real + added - value(sellers, sellers)
+def _chance(lead: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-lead))
+
+
+def _slope(lead: np.ndarray) -> np.ndarray:
+    return _chance(lead) * _chance(-lead)
+
+
+def _against_all(rating: np.ndarray, value: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Per seller, the sum of `value` of its lead over every seller, without going through all pairs.
+
+    The sum is a smooth function of the seller's own rating, which a polynomial through a few points matches
+    to the last digits.
+    """
+    low, high = rating.min() - 1, rating.max() + 1
+
+    def at(points: np.ndarray) -> np.ndarray:
+        return np.array([value(point - rating).sum() for point in points])
+
+    return Chebyshev.interpolate(at, 16 + int(6 * (high - low)), [low, high])(rating)

@@ -89,10 +89,25 @@ def test_the_price_index_is_the_penalised_least_squares_fit(spark):
 
 
 @pytest.mark.parametrize("rating", [seller_strength, seller_price_index])
-def test_ratings_are_the_same_when_the_pairs_stay_on_the_cluster(spark, rating):
-    offers = frame(spark, search("1", A=1, B=2) + search("2", A=3, B=3) + search("3", A=5), OFFER_HISTORY)
-    assert_rows(rating(offers, local_pairs=0), rows_of(rating(offers)))
-    assert rating(offers.where("seller = 'A'")).isEmpty()
+def test_without_a_contest_there_is_no_rating(spark, rating):
+    assert rating(frame(spark, search("1", A=1) + search("2", A=3), OFFER_HISTORY)).isEmpty()
+
+
+def test_strengths_of_thousands_of_sellers(spark):
+    random, names = Random(6), [f"{number:04d}" for number in range(3000)]
+    rows = [
+        row
+        for number in range(6000)
+        for row in search(str(number), **{n: 1 + int(n) + 3000 * random.random() for n in random.sample(names, 4)})
+    ]
+    result = sorted(rows_of(seller_strength(frame(spark, rows, OFFER_HISTORY))))
+    place, (wins, strength) = {row[0]: n for n, row in enumerate(result)}, np.array([row[2:] for row in result]).T
+    games = 1 - np.eye(len(result))
+    for prices in lowest_prices(rows):
+        for own, rival in permutations(prices, 2):
+            games[place[own], place[rival]] += 1
+    expected = (games * strength[:, None] / (strength[:, None] + strength)).sum(axis=1)
+    assert len(result) > 2900 and np.allclose(expected, wins + (len(result) - 1) / 2, rtol=1e-10, atol=0)
 
 
 def test_the_fare_model_beats_the_route_median_without_seeing_later_prices(spark, tmp_path):
