@@ -15,16 +15,17 @@ from farewatch.functions.files import FILE_KINDS, name_matches
 from farewatch.plans.collect.collector import FetchFailed, collect, copy_by_id
 from farewatch.plans.collect.uploads import Watch
 from farewatch.plans.datasets.catalog import inventory, schema_drift
+from farewatch.plans.datasets.continuity import snapshot_continuity
 from farewatch.plans.datasets.explorer import TOP_COUNTS, Explorer, preview, quick_charts
-from farewatch.plans.datasets.merger import merge
-from farewatch.plans.datasets.mirror import copy_by_path, mirror_plan, sync_mirror
+from farewatch.plans.datasets.merger import RUN_FILES, find_run_files, merge
+from farewatch.plans.datasets.mirror import SyncFailed, copy_by_path, mirror_plan, sync_mirror
 from farewatch.plans.ingest.extractor import Extractor, run_labels
 from farewatch.plans.ingest.migration import migrate
 from farewatch.plans.ingest.publishing import Outputs, publish
 from farewatch.plans.ingest.workflow import collect_and_extract
 from farewatch.plans.store import Store
 from farewatch.rules import DEFAULT_RULES, LOCAL_ZONE, MONITORED_ROUTES, Rules
-from farewatch.schemas import CAPTURES
+from farewatch.schemas import CAPTURES, UPLOAD_MANIFEST
 from farewatch.session import build_session
 from farewatch.sources.captures import CaptureFolder, pdf_pages, text_pages
 from farewatch.sources.folders import Folder, Transfer, list_files
@@ -32,10 +33,10 @@ from farewatch.sources.journal import Journal
 from farewatch.sources.workspace import scratch_space
 from farewatch.streaming.fares import FareBoard, FareDropAlerts
 from farewatch.streaming.health import ErrorFlags, HourlyHealth, RobotCheckEpisodes
-from farewatch.streaming.ingestion import start_inbox_polling, start_inbox_watch
+from farewatch.streaming.ingestion import start_collector, start_inbox_polling
 from farewatch.streaming.run_files import MergedRunFiles
 from farewatch.streaming.runner import Schedule
-from farewatch.streaming.sources import watch_prints, watch_table
+from farewatch.streaming.sources import watch_table
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +58,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         with scratch_space(spark):
             args.command(spark, args)
-    except FetchFailed as failure:
+    except (FetchFailed, SyncFailed) as failure:
         log.error("%s", failure)
         return 1
     return 0
@@ -111,13 +112,14 @@ def _workflow(spark: SparkSession, args: Arguments) -> None:
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
-    """Keep extracting the prints that arrive or change in the inbox."""
-    extractor, schedule = _extractor(spark, args), _schedule(args)
-    if args.arrivals_only:
-        query = start_inbox_watch(watch_prints(spark, args.inbox, args.limit), extractor, schedule)
-    else:
-        query = start_inbox_polling(extractor, schedule, args.limit)
-    query.awaitTermination()
+    """Keep extracting the prints that arrive or change in the inbox. A failed cycle is logged and made up for."""
+    start_inbox_polling(_extractor(spark, args), _schedule(args), args.limit).awaitTermination()
+
+
+def _queue(spark: SparkSession, args: Arguments) -> None:
+    """Keep queueing the new uploads of the listings that arrive in a folder, and with --remote fetch them."""
+    listing, store = watch_table(spark, args.manifest, UPLOAD_MANIFEST), Store(spark, args.store)
+    start_collector(listing, store, _watched(args), _schedule(args), _fetch(spark, args)).awaitTermination()
 
 
 def _live(spark: SparkSession, args: Arguments) -> None:
@@ -144,7 +146,15 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Compact the Parquet files of a folder into one dataset."""
-    merge(spark, args.folder, args.pattern, args.recursive, args.out, args.dedupe_on, args.sort_by, args.with_source)
+    options = args.pattern, args.recursive, args.out, args.dedupe_on, args.sort_by, args.with_source
+    files = merge(spark, args.folder, *options).files
+    if args.report:
+        files.write.parquet(args.report)
+
+
+def _continuity(spark: SparkSession, args: Arguments) -> None:
+    """Compare each run snapshot of a folder with the one before it, to reveal lost history before a merge."""
+    _hand_over(snapshot_continuity(find_run_files(spark, args.folder, args.pattern, recursive=True)), args.out)
 
 
 def _explore(spark: SparkSession, args: Arguments) -> None:
@@ -153,7 +163,7 @@ def _explore(spark: SparkSession, args: Arguments) -> None:
     combined = explorer.export(journal)
     with journal.begin("dashboard") as draft:
         draft.overwrite("inventory", inventory(explorer.catalog, explorer.files.folder.name, zone=args.zone))
-        draft.overwrite("schema_drift", schema_drift(explorer.files.pieces))
+        draft.overwrite("schema_drift", schema_drift(explorer.files.inspected))
         draft.overwrite("charts", quick_charts(combined, args.top))
         draft.overwrite("metrics", explorer.metrics()).show()
     preview(combined, args.columns).show()
@@ -167,6 +177,14 @@ def _mirror(spark: SparkSession, args: Arguments) -> None:
     sync_mirror(Journal(spark, args.out), plan, run_label(zone=args.zone), fetch).groupBy("state").count().show()
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Join the parts of the master tables, and reduce the ledgers to one row per entry. Runs may go on meanwhile."""
+    store = Store(spark, args.store)
+    store.compact_ledgers()
+    for journal in (store.master, store.uploads):
+        store.begin_compaction(journal)()
+
+
 def _obsolete(spark: SparkSession, args: Arguments) -> None:
     """Print the folders of a journal that no new reader needs. The library never removes them itself."""
     for folder in Journal(spark, args.journal).obsolete():
@@ -175,9 +193,12 @@ def _obsolete(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of input tables, and show its result or write it to a new folder."""
-    result = ready_made_queries()[args.name](spark, args.tables)
-    if args.out:
-        result.write.parquet(args.out)
+    _hand_over(ready_made_queries()[args.name](spark, args.tables), args.out)
+
+
+def _hand_over(result: DataFrame, out: str | None) -> None:
+    if out:
+        result.write.parquet(out)
     else:
         result.show(truncate=False)
 
@@ -203,11 +224,12 @@ def _rules(spark: SparkSession, args: Arguments) -> Rules:
 
 
 def _outputs(args: Arguments) -> Outputs:
-    return Outputs(args.routes, args.consolidated, None if args.snapshot == "none" else args.snapshot, args.report)
+    snapshot = None if args.snapshot == "none" else args.snapshot
+    return Outputs(args.routes, args.consolidated, snapshot, args.report, args.data_folder)
 
 
 def _extractor(spark: SparkSession, args: Arguments) -> Extractor:
-    source = CaptureFolder(spark, args.inbox, DECODERS[args.format])
+    source = CaptureFolder(spark, args.inbox, DECODERS[args.format], inventory=args.inventory)
     return Extractor(Store(spark, args.store), source, _rules(spark, args), _outputs(args))
 
 
@@ -238,12 +260,14 @@ def _parser() -> argparse.ArgumentParser:
     uploads.add_argument("--remote", help="folder that holds each upload under its id; without it nothing is copied")
     prints.add_argument("--format", choices=DECODERS, default="pdf", help="how the prints are decoded")
     prints.add_argument("--sellers", help="Parquet table of (seller, airline_priority) to use instead of the built-in")
+    prints.add_argument("--inventory", help="Parquet table of (path, size_bytes, modified_at) that lists the inbox")
     batches = argparse.ArgumentParser(add_help=False, parents=[prints])
     batches.add_argument("--limit", type=int, help="take at most so many files per run")
     outputs.add_argument("--routes", nargs="+", default=MONITORED_ROUTES, help="the routes to publish")
     outputs.add_argument("--consolidated", action=argparse.BooleanOptionalAction, default=True)
     outputs.add_argument("--snapshot", choices=["cumulative", "delta", "none"], default="cumulative")
     outputs.add_argument("--report", action=argparse.BooleanOptionalAction, default=True)
+    outputs.add_argument("--data-folder", help="leave each snapshot in this folder, for the merger and the explorer")
     polling.add_argument("--once", action="store_true", help="stop when caught up")
     polling.add_argument("--interval", type=int, default=Schedule.interval_seconds, help="seconds between polls")
 
@@ -267,8 +291,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_workflow, store, run, inbox, uploads, batches, outputs)
 
-    option = command(_watch, store, inbox, batches, outputs, polling)
-    option("--arrivals-only", action="store_true", help="use Spark's file source: no rewritten, empty or '_' files")
+    command(_watch, store, inbox, batches, outputs, polling)
+
+    command(_queue, store, inbox, uploads, polling)
 
     option = command(_live, polling)
     option("view", choices=[*STORE_VIEWS, *CAPTURE_VIEWS, "run-files"])
@@ -281,11 +306,17 @@ def _parser() -> argparse.ArgumentParser:
     option("folder")
     option("--pattern", default="*.parquet", help="shell pattern of the file names")
     option("--recursive", action="store_true")
-    option("--out", help="root of the output; by default inside the folder")
+    option("--out", help="the merged dataset; by default ALL_MERGED.parquet inside the folder")
+    option("--report", help="new folder for the table of the files that were read or skipped")
     option("--dedupe-on", nargs="+", default=(), metavar="COLUMN", help="keep the last row per key")
     option("--sort-by", nargs="+", default=(), metavar="COLUMN")
     option("--with-source", action="store_true", help="add the path of each row's file")
 
+    option = command(_continuity)
+    option("folder")
+    option("--pattern", default=RUN_FILES, help="shell pattern of the snapshots' names")
+    option("--out")
+
     option = command(_explore)
     option("folder")
     option("--out", required=True, help="root of the output, outside the folder")
@@ -300,6 +331,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--out", required=True, help="root for the plan and the fetch list, outside the folder")
     option("--remote", help="the remote data folder")
 
+    command(_compact, store)
+
     option = command(_obsolete)
     option("journal", help="the root of an output, or the master, uploads or published folder of a store")
 

@@ -24,7 +24,7 @@ def test_from_uploads_to_the_explorer(spark, tmp_path, run):
     uploads = [upload("one", "GRUREC:1.pdf"), upload("two", "GRUSSA_2.pdf")]
     pq.write_table(arrow_table(uploads, UPLOAD_MANIFEST), tmp_path / "manifest")
     remote = "--manifest ~/manifest --folder-id prints --remote ~/remote"
-    workflow = f"workflow ~/store --inbox ~/inbox {remote} --format text"
+    workflow = f"workflow ~/store --inbox ~/inbox {remote} --format text --data-folder ~/data"
 
     write_files(tmp_path / "remote", {"one": search_page("Gol R$ 1")})
     assert run(f"{workflow} --run-id first") == 1
@@ -32,8 +32,10 @@ def test_from_uploads_to_the_explorer(spark, tmp_path, run):
     assert run(f"{workflow} --run-id second --no-report") == 0
     assert_rows(Store(spark, tmp_path / "store").offers().select("run_id", "price"), [("first", 1.0), ("second", 2.0)])
 
-    assert run("merge ~/store/published/snapshots --recursive --dedupe-on TRECHO --sort-by Preço --out ~/merge") == 0
-    assert run("explore ~/merge/merged --out ~/dashboard") == 0
+    assert run("compact ~/store") == run("continuity ~/data --out ~/continuity") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "continuity")).select("relation"), [("first",), ("cumulative",)])
+    assert run("merge ~/data --pattern OFERTAS_*.parquet --dedupe-on TRECHO --sort-by Preço --report ~/files") == 0
+    assert run("explore ~/data --prefix all_merged --out ~/dashboard") == 0
     combined = spark.read.parquet(Journal(spark, tmp_path / "dashboard").latest("combined"))
     assert_rows(combined.select("TRECHO", "Preço"), [("GRUREC", 1.0), ("GRUSSA", 2.0)])
 
@@ -86,13 +88,23 @@ def test_unchanged_prints_can_be_extracted_again_with_more_sellers(spark, tmp_pa
     assert_rows(Store(spark, tmp_path / "store").offers().select("run_id", "route", "seller", "price_rank"), expected)
 
 
-@pytest.mark.parametrize("mode", [[], ["--arrivals-only"]])
-def test_mirror_and_watch(spark, tmp_path, mode):
+def test_a_queue_is_worked_off_and_a_failed_sync_is_an_error(tmp_path, run):
+    write_files(tmp_path / "remote", {"one": "content", "a.csv": "x"})
+    pq.write_to_dataset(arrow_table([upload("one", "A.pdf")], UPLOAD_MANIFEST), tmp_path / "listings")
+    assert run("queue ~/store --manifest ~/listings --folder-id prints --remote ~/remote --inbox ~/inbox --once") == 0
+    assert (tmp_path / "inbox/A.pdf").read_text() == "content"
+
+    pq.write_table(arrow_table([{"path": "data/a.csv", "entry_type": "blob"}], REMOTE_TREE), tmp_path / "tree")
+    write_files(tmp_path / "data", {"a.csv/in the way": ""})
+    assert run("mirror ~/data --tree ~/tree --out ~/syncs --remote ~/remote") == 1
+
+
+def test_mirror_and_watch(spark, tmp_path):
     remote = write_files(tmp_path / "remote", {"GRUREC_1.pdf": search_page("Gol R$ 1")})
     pq.write_table(arrow_table([{"path": "data/GRUREC_1.pdf", "entry_type": "blob"}], REMOTE_TREE), tmp_path / "tree")
     data, tree, syncs, store = (str(tmp_path / name) for name in ("data", "tree", "syncs", "store"))
     assert main(["mirror", data, "--tree", tree, "--out", syncs, "--remote", remote], spark) == 0
-    assert main(["watch", store, "--inbox", data, "--format", "text", "--once", "--no-report", *mode], spark) == 0
+    assert main(["watch", store, "--inbox", data, "--format", "text", "--once", "--no-report"], spark) == 0
     assert_rows(Store(spark, store).offers().select("file_name", "seller"), [("GRUREC_1.PDF", "GOL")])
 
 
