@@ -24,7 +24,7 @@ def pack_documents(
     window: int = 2048,
     *,
     pool_bytes: int = 8 * 2**20,
-    pools_per_task: int = 24,
+    pools_per_task: int = 10,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
