@@ -49,10 +49,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that a similarity of 0.8 or more between five-word shingles links.
 
-    Texts without words link with nothing and stay. Rows without an id cannot be compared and go. Of rows that
-    share an id, one stays.
+    Texts without words and rows without an id link with nothing and stay. Of rows that share an id, one stays.
     """
-    docs = docs.select(*COLUMNS).where("doc_id IS NOT NULL")
+    docs = docs.select(*COLUMNS)
     groups = group_similar_documents(spread(docs, "doc_id"), shingle_words=5, threshold=0.8)
     exceptions = Lookup(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"), ["doc_id"])
     single = exceptions.join(docs, "left_anti")
