@@ -58,7 +58,9 @@ def group_similar_vectors(
     copies = items.where("digest IS NOT NULL").groupBy("digest", "content.group", "content.vector")
     originals = materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "originals")
 
-    pivots = originals.orderBy(F.xxhash64("id")).limit(max_pivots).select("vector").toArrow()["vector"]
+    draw = F.xxhash64("id") / 2.0**64 + 0.5
+    early = originals.where(draw * originals.count() < 2 * max_pivots + 100)
+    pivots = early.orderBy(draw).limit(max_pivots).select("vector").toArrow()["vector"]
     wanted = F.least(F.ceil(F.sqrt(F.count("*") / rows_per_pivot)), F.lit(len(pivots))).alias("n_pivots")
     sizes = Lookup(originals.groupBy("group").agg(wanted).where("n_pivots > 1"), ["group"])
     cells = _cells(pivots, math.sqrt(2 - 2 * threshold), F.col("vector"), F.coalesce("n_pivots", F.lit(1)))
