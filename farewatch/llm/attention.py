@@ -12,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from farewatch.llm.ragged import Ragged
 
 # So many windows at once keep all intermediate arrays in the processor's cache.
-_SCORED_WINDOWS = 48
+_WINDOWS_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -95,8 +95,8 @@ class Network:
         """The natural logarithm of the probability of each target, given the inputs up to its place."""
         result, mask = np.empty(windows.targets.shape, self.flat.dtype), self._mask()
         bias = self.weights["output_bias"]
-        for start in range(0, len(result), _SCORED_WINDOWS):
-            part = slice(start, start + _SCORED_WINDOWS)
+        for start in range(0, len(result), _WINDOWS_AT_ONCE):
+            part = slice(start, start + _WINDOWS_AT_ONCE)
             logits, targets = self._forward(windows.inputs[part], mask)[-1], windows.targets[part].ravel()
             totals = _odds(logits, np.exp(bias))[1]
             chosen = logits.ravel().take(np.arange(0, logits.size, len(bias)) + targets) + bias.take(targets)
@@ -105,36 +105,44 @@ class Network:
 
     def gradient(self, windows: Windows) -> np.ndarray:
         """The gradient of the real targets' mean negative log probability, laid out like `flat`."""
+        shape, mask, total = self.shape, self._mask(), Network(self.shape, np.zeros_like(self.flat))
+        d_seen = np.empty((*windows.inputs.shape, shape.width), self.flat.dtype)
+        for start in range(0, len(d_seen), _WINDOWS_AT_ONCE):
+            part = slice(start, start + _WINDOWS_AT_ONCE)
+            d_seen[part] = self._backward(windows.take(part), mask, total.weights)
+        rows, columns = windows.inputs.ravel(), d_seen.reshape(-1, shape.width).T
+        total.weights["embedding"].T[:] = [np.bincount(rows, column, shape.input_rows) for column in columns]
+        return total.flat / int(windows.real.sum())
+
+    def _backward(self, windows: Windows, mask: np.ndarray, sums: dict[str, np.ndarray]) -> np.ndarray:
+        """Add these windows' gradients to `sums`, and return that of the embeddings which they read."""
         shape, weights = self.shape, self.weights
-        *activations, logits = self._forward(windows.inputs, self._mask())
+        *activations, logits = self._forward(windows.inputs, mask)
         seen, own, queries, attention, scale, gathered, middle, hidden, final = activations
-        prior, share = np.exp(weights["output_bias"]), (windows.real.ravel() / windows.real.sum()).astype(logits.dtype)
-        odds, totals = _odds(logits, prior)
-        d_logits = odds * (share / totals)[:, None] * prior
-        d_logits[np.arange(len(share)), windows.targets.ravel()] -= share
-        d_final = d_logits @ weights["output"].T
-        d_hidden = d_final @ weights["contract"].T * (hidden > 0)
-        d_middle = d_final + d_hidden @ weights["expand"].T
-        d_gathered = d_middle @ weights["value"].T
-        attention *= scale
-        average = np.einsum("ij,ij->i", d_gathered, gathered).reshape(scale.shape)
-        d_gathered = d_gathered.reshape(queries.shape)
-        d_scores = attention * (d_gathered @ seen.transpose(0, 2, 1) - average)
+        # The gradient of the logits is `surprise` times `share` per row and `prior` per column. Applying those two
+        # factors to the narrow matrices beside it spares two passes over the widest array.
+        prior, targets = np.exp(weights["output_bias"]), windows.targets.ravel()
+        surprise, totals = _odds(logits, prior)
+        surprise.ravel()[np.arange(0, surprise.size, len(prior)) + targets] -= totals / prior.take(targets)
+        share = (windows.real.ravel() / totals)[:, None]
+        d_final = surprise.dot((weights["output"] * prior).T.copy()) * share
+        d_hidden = d_final.dot(weights["contract"].T.copy()) * (hidden > 0)
+        d_middle = d_final + d_hidden.dot(weights["expand"].T.copy())
+        d_gathered = d_middle.dot(weights["value"].T.copy()).reshape(queries.shape) * scale
+        d_scores = d_gathered @ np.ascontiguousarray(seen.transpose(0, 2, 1))
+        d_scores -= np.einsum("ij,ij->i", d_gathered.reshape(own.shape), gathered).reshape(scale.shape)
+        d_scores *= attention
         d_queries = (d_scores @ seen).reshape(own.shape)
         d_seen = attention.transpose(0, 2, 1) @ d_gathered + d_scores.transpose(0, 2, 1) @ queries
-        d_seen[:, shape.overlap :] += (d_middle + d_queries @ weights["query_key"].T).reshape(queries.shape)
-        cells = windows.inputs.astype(np.int64)[..., None] * shape.width + np.arange(shape.width)
-        parts = {
-            "embedding": np.bincount(cells.ravel(), d_seen.ravel(), weights["embedding"].size),
-            "query_key": own.T @ d_queries,
-            "distance_bias": np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel(), shape.window),
-            "value": gathered.T @ d_middle,
-            "expand": middle.T @ d_hidden,
-            "contract": hidden.T @ d_final,
-            "output": final.T @ d_logits,
-            "output_bias": d_logits.sum(axis=0),
-        }
-        return np.concatenate([parts[name].ravel() for name in weights], dtype=self.flat.dtype)
+        d_seen[:, shape.overlap :] += (d_middle + d_queries.dot(weights["query_key"].T.copy())).reshape(queries.shape)
+        sums["query_key"] += own.T.dot(d_queries)
+        sums["distance_bias"] += np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel(), shape.window)
+        sums["value"] += gathered.T.dot(d_middle)
+        sums["expand"] += middle.T.dot(d_hidden)
+        sums["contract"] += hidden.T.dot(d_final)
+        sums["output"] += (final * share).T.dot(surprise) * prior
+        sums["output_bias"] += share.ravel().dot(surprise) * prior
+        return d_seen
 
     def _mask(self) -> np.ndarray:
         """What is added to the attention from each scored place to each place of the window; later ones get none."""
@@ -160,16 +168,16 @@ class Adam:
     """Gradient steps on a network, in place (Kingma and Ba, 2015)."""
 
     def __init__(self, network: Network):
-        self._network, self._steps = network, 0
+        self._network, self.steps = network, 0
         self._mean, self._square = np.zeros_like(network.flat), np.zeros_like(network.flat)
 
     def step(self, windows: Windows, rate: float) -> None:
         # The offset keeps the moments of unused embeddings from decaying into slow subnormal numbers.
         gradient = self._network.gradient(windows) + 1e-15
-        self._steps += 1
+        self.steps += 1
         self._mean += 0.1 * (gradient - self._mean)
         self._square += 0.01 * (np.square(gradient) - self._square)
-        correction = math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
+        correction = math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
         self._network.flat -= rate * correction * self._mean / (np.sqrt(self._square) + 1e-8)
 
 

@@ -8,7 +8,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -18,30 +17,27 @@ from farewatch.llm.ragged import Ragged
 from farewatch.llm.subwords import SPACE_MARK, piece_ids, read_piece_model
 from farewatch.llm.texts import Words, chunk_bounds, whole_text, with_text_columns
 from farewatch.llm.word_counts import WordCounts, WordScorer, lower_words, score_unigrams
-from farewatch.sources.workspace import materialize
 
 # Words are encoded once per large chunk, while windows, which take far more memory, are built for fewer at a time.
 _CHUNK_BYTES = 16 * 2**20
 _WINDOWED_WORDS = 2**16
-_WINDOWS_PER_STEP = 64
+_WARM_UP_WINDOWS = 64
 _WEIGHTS_PER_ROW = 32
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the network learns. Texts are cut into passages of `passage_words`, and each is drawn with `passage_rate`.
+    """How the network learns: one epoch over every token, in which each task descends on its own texts.
 
-    Training therefore grows with the corpus, and a rate of 1 is one epoch over all of it. `warm_up_steps` on at most
-    `warm_up_passages` give all tasks a common start. Each task then continues on its own `passages_per_task`, and
-    the tasks' weights are averaged.
+    The tasks' weights are then averaged. That needs a common start, which `warm_up_steps` on a seeded sample of
+    at most `warm_up_texts` texts of up to `warm_up_bytes` provide.
     """
 
-    passage_words: int = 64
-    passage_rate: float = 0.04
-    passages_per_task: int = 8192
-    warm_up_passages: int = 8192
+    warm_up_texts: int = 2000
+    warm_up_bytes: int = 8192
     warm_up_steps: int = 1000
     learning_rate: float = 0.02
+    windows_per_step: int = 256
     seed: int = 0
 
 
@@ -70,17 +66,19 @@ class AttentionModel:
 
     def score_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The same for texts that are split already."""
-        (distinct, codes), n_texts = words, len(words.codes.lengths)
-        spelled, network = piece_ids(self.pieces, distinct), Network(self.shape, self.weights)
-        scores, lengths = np.zeros(n_texts), np.zeros(n_texts, np.int64)
-        cuts = np.flatnonzero(np.diff(codes.offsets[:-1] // _WINDOWED_WORDS)) + 1
-        for rows in np.split(np.arange(n_texts), cuts):
-            ids = Words(distinct, codes.take(rows)).expand(spelled).append(self.end_id)
+        network, scores, lengths = Network(self.shape, self.weights), [], []
+        for ids in self.encoded(words):
             windows, owners = self.windows(ids)
             of_classes = (network.log_probabilities(windows) * windows.real).dot(np.ones(self.shape.stride))
-            scores[rows] = np.bincount(owners, of_classes) + ids.sums(self.log_shares.take(ids.values))
-            lengths[rows] = ids.lengths
-        return scores / math.log(10), lengths
+            scores.append(np.bincount(owners, of_classes) + ids.sums(self.log_shares.take(ids.values)))
+            lengths.append(ids.lengths)
+        return np.concatenate(scores) / math.log(10), np.concatenate(lengths)
+
+    def encoded(self, words: Words) -> Iterator[Ragged]:
+        """The ids of each text with its end, for a few texts at a time."""
+        spelled, starts = piece_ids(self.pieces, words.distinct), words.codes.offsets[:-1]
+        for rows in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts // _WINDOWED_WORDS)) + 1):
+            yield Words(words.distinct, words.codes.take(rows)).expand(spelled).append(self.end_id)
 
     def windows(self, ids: Ragged) -> tuple[Windows, np.ndarray]:
         """What the network reads and predicts for these rows of ids, and the row of each window."""
@@ -99,7 +97,7 @@ def fit_attention_model(
 ) -> AttentionModel:
     """Train on `docs`, whose words `counts` holds, with the subwords of a SentencePiece model.
 
-    Classes and shares come from every token of every row; the network learns as `training` describes. Null texts
+    Classes, shares and network all learn from every token of every row, and only weights are shuffled. Null texts
     are empty, repeated rows count each time, and no rows give an untrained model. The same rows in the same
     partitions give the same model.
     """
@@ -107,20 +105,17 @@ def fit_attention_model(
     network = Network.initial(shape, random)
     tables = _vocabulary_tables(pieces, _subword_counts(counts, pieces), shape)
     model = AttentionModel(pieces, shape, *tables, network.flat)
-    # A small corpus is drawn at a higher rate, so that it fills the warm-up.
-    rate = max(training.passage_rate, training.warm_up_passages * training.passage_words / max(counts.n_tokens, 1))
-    texts = docs.select(whole_text(text_col).alias("text"))
-    passages = materialize(_passages(texts, model, training, rate), "passages")
-    n_passages = passages.count()
-    # Draws are uniform, so this filter spares the final task the best passages of every other task.
-    early = passages.where(F.col("draw") * n_passages < 2 * training.warm_up_passages + 100)
-    first = early.orderBy("draw").limit(training.warm_up_passages).toArrow()["ids"]
-    if not len(first):
+    if not counts.n_texts:
         return model
-    windows, optimizer = model.windows(Ragged.of_arrow(first))[0], Adam(network)
-    for learning_rate in np.linspace(1, 0.2, training.warm_up_steps) * training.learning_rate:
-        optimizer.step(windows.take(random.integers(len(windows.real), size=_WINDOWS_PER_STEP)), float(learning_rate))
-    return replace(model, weights=_trained_in_parallel(passages, n_passages, model, training))
+    texts = docs.select(whole_text(text_col).alias("text"))
+    drawn = texts.sample(min(1.0, 0.9 * training.warm_up_texts / counts.n_texts), training.seed)
+    first = drawn.where(F.octet_length("text") <= training.warm_up_bytes).limit(training.warm_up_texts).toArrow()[0]
+    if len(first):
+        parts = [model.windows(ids)[0] for ids in model.encoded(lower_words(first.combine_chunks().sort()))]
+        windows, optimizer = Windows(*map(np.concatenate, zip(*parts))), Adam(network)
+        for rate in np.linspace(1, 0.2, training.warm_up_steps) * training.learning_rate:
+            optimizer.step(windows.take(random.integers(len(windows.real), size=_WARM_UP_WINDOWS)), float(rate))
+    return replace(model, weights=_trained_in_parallel(texts, model, training))
 
 
 def score_texts(docs: DataFrame, model: AttentionModel, *, text_col: str = "text") -> DataFrame:
@@ -179,50 +174,24 @@ def _vocabulary_tables(pieces: SentencePieceProcessor, counts: np.ndarray, shape
     return input_rows, classes, np.log(smoothed / np.bincount(classes, smoothed)[classes])
 
 
-def _passages(texts: DataFrame, model: AttentionModel, training: Training, rate: float) -> DataFrame:
-    """The `ids` of the drawn passages, each with a `draw` that puts them in random order."""
-    length = training.passage_words
-
-    def draw_from(chunk: pa.Array) -> pa.RecordBatch:
-        lists = pc.ascii_split_whitespace(chunk)
-        sizes = pc.list_value_length(lists).to_numpy()
-        random = np.random.default_rng([training.seed, len(sizes), *sizes[:64].tolist()])
-        per_text = sizes // length + 1
-        owners = Ragged.of_lengths(np.repeat(np.arange(len(sizes)), per_text), per_text)
-        drawn = random.random(len(owners.values)) < rate
-        text, start = owners.values[drawn], owners.places()[drawn] * length
-        rest, flat = sizes[text] - start, lists.flatten()
-        places = Ragged.of_lengths(np.arange(len(flat)), sizes)
-        taken = places.slices(places.offsets[text] + start, np.minimum(rest, length))
-        words = Words.of_lists(Ragged(pc.ascii_lower(flat.take(taken.values)), taken.offsets).to_arrow())
-        ids = words.expand(piece_ids(model.pieces, words.distinct))
-        is_last = rest < length
-        ids = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:][is_last], model.end_id), ids.lengths + is_last)
-        return pa.record_batch([random.random(len(text)), ids.to_arrow()], ["draw", "ids"]).filter(ids.lengths > 0)
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (draw_from(batch["text"][part]) for batch in batches for part in chunk_bounds(batch["text"]))
-
-    return texts.mapInArrow(draw, "draw double, ids array<int>")
-
-
-def _trained_in_parallel(passages: DataFrame, n_passages: int, model: AttentionModel, training: Training) -> np.ndarray:
-    """The model's weights after every task has trained on its passages, averaged by how many windows each had."""
+def _trained_in_parallel(texts: DataFrame, model: AttentionModel, training: Training) -> np.ndarray:
+    """The model's weights after every task has trained on all its texts, averaged by how many windows each had."""
     names = [f"w{i}" for i in range(_WEIGHTS_PER_ROW)]
 
-    def train(share: pa.Table) -> pa.Table:
-        network = Network(model.shape, model.weights.copy())
-        windows, optimizer = model.windows(Ragged.of_arrow(share.sort_by("draw")["ids"]))[0], Adam(network)
-        order = np.random.default_rng(training.seed).permutation(len(windows.real))
-        for start in range(0, len(order), _WINDOWS_PER_STEP):
-            rate = 0.3 * training.learning_rate * (1 - start / len(order))
-            optimizer.step(windows.take(order[start : start + _WINDOWS_PER_STEP]), rate)
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, random, n_windows = Network(model.shape, model.weights.copy()), np.random.default_rng(training.seed), 0
+        chunks = (batch["text"][part] for batch in batches for part in chunk_bounds(batch["text"], _CHUNK_BYTES))
+        optimizer = Adam(network)
+        for windows, _ in (model.windows(ids) for chunk in chunks for ids in model.encoded(lower_words(chunk))):
+            order = random.permutation(len(windows.real))
+            n_windows += len(order)
+            for rows in np.array_split(order, -(-len(order) // training.windows_per_step)):
+                optimizer.step(windows.take(rows), 0.25 * training.learning_rate / math.sqrt(1 + optimizer.steps / 200))
         rows = np.pad(network.flat, (0, -len(network.flat) % len(names))).reshape(-1, len(names))
-        return pa.table([np.arange(len(rows)), np.full(len(rows), len(order)), *rows.T], ["row", "n", *names])
+        if n_windows:
+            yield pa.record_batch([np.arange(len(rows)), np.full(len(rows), n_windows), *rows.T], ["row", "n", *names])
 
-    tasks = -(-n_passages // training.passages_per_task)
-    dealt = passages.withColumn("task", F.floor(F.col("draw") * tasks).cast("int")).repartitionById(tasks, "task")
-    trained = dealt.groupBy("task").applyInArrow(train, "row long, n long, " + ", ".join(f"{n} float" for n in names))
+    trained = texts.mapInArrow(train, "row long, n long, " + ", ".join(f"{name} float" for name in names))
     means = (F.sum(F.col(name).cast("double") * F.col("n")) / F.sum("n") for name in names)
     averaged = trained.groupBy("row").agg(F.array(*means).alias("weights")).toArrow().sort_by("row")
     return Ragged.of_arrow(averaged["weights"]).values[: len(model.weights)].astype(np.float32)

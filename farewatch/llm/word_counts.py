@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farewatch.functions.columns import column, quoted
 from farewatch.llm.ragged import Ragged
 from farewatch.llm.rows import unwrapped, wrapped
-from farewatch.llm.texts import Words, chunk_bounds, whole_text, with_text_columns
+from farewatch.llm.texts import Words, chunk_bounds, places_among, whole_text, with_text_columns
 from farewatch.sources.workspace import materialize
 
 # Larger chunks repeat fewer words.
@@ -81,10 +81,7 @@ def score_unigrams(
 
     def look_up(texts: pa.Array) -> tuple:
         distinct, codes = split = lower_words(texts)
-        # Searching the chunk's words for the head builds the smaller of the two possible hash tables.
-        found = pc.index_in(words, distinct).fill_null(-1).to_numpy()
-        rows = np.full(len(distinct), -1, np.int32)
-        rows[found[found >= 0]] = np.flatnonzero(found >= 0)
+        rows = places_among(distinct, words)
         others = codes.where((rows < 0)[codes.values])
         rare = Ragged(distinct.take(others.values), others.offsets).to_arrow()
         return codes.lengths, codes.sums(gains[rows][codes.values]), others.lengths, rare, *beside.compute(split)

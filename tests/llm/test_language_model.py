@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from farewatch.llm import queries, sql
+from farewatch.llm import defaults, queries, sql
 from farewatch.llm.attention import Network, Shape, overlapping_windows
 from farewatch.llm.language_model import Training, fit_attention_model, score_texts, score_with_baseline
 from farewatch.llm.ragged import Ragged
@@ -17,7 +17,7 @@ from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, prose, table, with_
 from tests.support import assert_rows, rows_of, sample_tables
 
 TINY = Shape(width=4, hidden=6, overlap=2, stride=3, input_rows=7, classes=7)
-QUICK = Training(warm_up_steps=100, warm_up_passages=50, passage_rate=1.0, passages_per_task=100)
+QUICK = Training(warm_up_steps=100, warm_up_texts=50, windows_per_step=64)
 # A made-up language that only ever counts upwards.
 COUNTING = "one two three four five six seven eight nine ten".split()
 
@@ -29,7 +29,7 @@ def tiny_network():
 
 def fitted(spark, rows, training=QUICK):
     docs = with_clashing_columns(table(spark, rows))
-    return fit_attention_model(docs, count_words(docs), tokenizer_file(queries.PIECE_MODEL), training=training)
+    return fit_attention_model(docs, count_words(docs), tokenizer_file(defaults.PIECE_MODEL), training=training)
 
 
 def counting_rows():
@@ -80,7 +80,7 @@ def test_the_next_id_has_a_proper_distribution(model):
 
 def test_word_order_is_learned_by_the_tasks_even_without_a_warm_up(spark, model):
     texts = pa.array([" ".join(COUNTING * 3), " ".join(random.Random(18).sample(COUNTING * 3, 30))])
-    parallel_only = fitted(spark, counting_rows() * 40, replace(QUICK, warm_up_steps=0, passages_per_task=6000))
+    parallel_only = fitted(spark, counting_rows() * 40, replace(QUICK, warm_up_texts=0))
     for trained in (model, parallel_only):
         (in_order, shuffled), _ = trained.log10_probabilities(texts)
         assert 3 * in_order > shuffled
