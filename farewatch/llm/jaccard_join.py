@@ -68,7 +68,7 @@ def group_similar_documents(
     def probe_tree(tile: pa.Table, n_hosts: int, first_probe: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         return PrefixTree(_numbered(tile), n_hosts).matches(first_probe, least)
 
-    tallies = join_cells(_placed_in_trees(ordered, tree_elements), probe_tree, 2 * tree_elements)
+    tallies = join_cells(_placed_in_trees(ordered, tree_elements), probe_tree, tree_elements * 3 // 2)
     return with_components(items, originals, tallies).withColumnsRenamed({"id": "doc_id", "size": "n_shingles"})
 
 

@@ -11,13 +11,14 @@ from farewatch.functions.columns import column
 from farewatch.llm.ragged import Ragged
 from farewatch.llm.texts import Words, whole_text, with_text_columns
 from farewatch.llm.word_chain import Spellings, WordChain
+from farewatch.llm.workers import CHUNK_BYTES
 
 UNDETERMINED = "und"
 # The model has half a megabyte of weights per language and travels with every task.
 MAX_LANGUAGES = 256
 
 # Memory grows with a chunk's bytes times the number of languages.
-_CHUNK_CELLS = 24 * 2**20
+_CHUNK_CELLS = 4 * CHUNK_BYTES
 _WORD_LABELS = "words array<struct<word: string, lang: string, probability: double>>"
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,10 @@ from sentencepiece import SentencePieceProcessor
 from farewatch.llm.attention import Adam, Network, Shape, Windows, overlapping_windows
 from farewatch.llm.ragged import Ragged
 from farewatch.llm.subwords import SPACE_MARK, piece_ids, read_piece_model
-from farewatch.llm.texts import Words, chunk_bounds, whole_text, with_text_columns
+from farewatch.llm.texts import WordMemory, Words, gathered, whole_text, with_text_columns
 from farewatch.llm.word_counts import WordCounts, WordScorer, lower_words, score_unigrams
+from farewatch.llm.workers import in_small_batches
 
-# Words are encoded once per large chunk, while windows, which take far more memory, are built for fewer at a time.
-_CHUNK_BYTES = 16 * 2**20
-_WINDOWED_WORDS = 2**16
 _WARM_UP_WINDOWS = 64
 _WEIGHTS_PER_ROW = 32
 
@@ -41,7 +40,7 @@ class Training:
     seed: int = 0
 
 
-@dataclass(frozen=True)
+@dataclass
 class AttentionModel:
     """The probability of a subword is the network's for its class, times its share of that class in the corpus.
 
@@ -56,6 +55,9 @@ class AttentionModel:
     log_shares: np.ndarray
     weights: np.ndarray
 
+    def __post_init__(self) -> None:
+        self._word_ids = WordMemory(partial(piece_ids, self.pieces))
+
     @property
     def end_id(self) -> int:
         return len(self.classes) - 1
@@ -76,9 +78,7 @@ class AttentionModel:
 
     def encoded(self, words: Words) -> Iterator[Ragged]:
         """The ids of each text with its end, for a few texts at a time."""
-        spelled, starts = piece_ids(self.pieces, words.distinct), words.codes.offsets[:-1]
-        for rows in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts // _WINDOWED_WORDS)) + 1):
-            yield Words(words.distinct, words.codes.take(rows)).expand(spelled).append(self.end_id)
+        return (ids.append(self.end_id) for ids in words.expand_in_parts(self._word_ids(words.distinct)))
 
     def windows(self, ids: Ragged) -> tuple[Windows, np.ndarray]:
         """What the network reads and predicts for these rows of ids, and the row of each window."""
@@ -107,7 +107,7 @@ def fit_attention_model(
     model = AttentionModel(pieces, shape, *tables, network.flat)
     if not counts.n_texts:
         return model
-    texts = docs.select(whole_text(text_col).alias("text"))
+    texts = in_small_batches(docs).select(whole_text(text_col).alias("text"))
     drawn = texts.sample(min(1.0, 0.9 * training.warm_up_texts / counts.n_texts), training.seed)
     first = drawn.where(F.octet_length("text") <= training.warm_up_bytes).limit(training.warm_up_texts).toArrow()[0]
     if len(first):
@@ -125,7 +125,7 @@ def score_texts(docs: DataFrame, model: AttentionModel, *, text_col: str = "text
     or blank text is just its end. Equal texts tie up to rounding. Every input row gives one output row; input
     columns named like the two results are replaced.
     """
-    return with_text_columns(docs, text_col, "score double, n_subwords long", model.log10_probabilities, _CHUNK_BYTES)
+    return with_text_columns(docs, text_col, "score double, n_subwords long", model.log10_probabilities)
 
 
 def score_with_baseline(
@@ -180,7 +180,7 @@ def _trained_in_parallel(texts: DataFrame, model: AttentionModel, training: Trai
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, random, n_windows = Network(model.shape, model.weights.copy()), np.random.default_rng(training.seed), 0
-        chunks = (batch["text"][part] for batch in batches for part in chunk_bounds(batch["text"], _CHUNK_BYTES))
+        chunks = (batch["text"] for batch in gathered(batches))
         optimizer = Adam(network)
         for windows, _ in (model.windows(ids) for chunk in chunks for ids in model.encoded(lower_words(chunk))):
             order = random.permutation(len(windows.real))

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farewatch.llm.workers import release_memory
 from farewatch.operators.skew import Lookup, join_groups
 from farewatch.sources.workspace import materialize
 
@@ -46,7 +47,9 @@ def join_cells(placed: DataFrame, find_links: LinkFinder, part_cost: int) -> Dat
         tile = tile.sort_by([("is_host", "descending"), ("id", "ascending")])
         n_hosts = pc.sum(tile["is_host"]).as_py()
         links = find_links(tile, n_hosts, 0 if tile["hosts_probe"][0].as_py() else n_hosts) if n_hosts else ()
-        return _tally(tile["id"].to_numpy(), tile["copies"].to_numpy(), links)
+        tallies = _tally(tile["id"].to_numpy(), tile["copies"].to_numpy(), links)
+        release_memory()
+        return tallies
 
     return tiles.groupBy("cell", "host_part", "probe_part").applyInArrow(join_tile, "id long, n_links long, root long")
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from farewatch.functions.columns import column
 from farewatch.llm.ragged import Ragged
 from farewatch.llm.subwords import JsonTokenizer
-from farewatch.llm.texts import chunk_bounds, whole_text
+from farewatch.llm.texts import gathered, whole_text
+from farewatch.llm.workers import in_small_batches
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _ID_TYPE = np.dtype("<u4")
-_TOKENS_PER_OUTPUT_BATCH = 2**21
+_TOKENS_PER_OUTPUT_BATCH = 2**18
 
 
 def pack_documents(
@@ -23,8 +24,8 @@ def pack_documents(
     end_id: int,
     window: int = 2048,
     *,
-    pool_bytes: int = 8 * 2**20,
-    pools_per_task: int = 10,
+    pool_bytes: int = 4 * 2**20,
+    pools_per_task: int = 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -47,11 +48,11 @@ def pack_documents(
     (size,) = docs.select(F.sum(F.coalesce(F.octet_length(column(text_col).cast("string")), F.lit(0)) + 16)).first()
     pools, cores = -(-(size or 1) // pool_bytes), docs.sparkSession.sparkContext.defaultParallelism
     tasks = min(pools, cores * -(-pools // (pools_per_task * cores)))
-    dealt = texts.repartition(tasks).sortWithinPartitions(F.xxhash64("doc_id"), "text")
+    dealt = in_small_batches(texts).repartition(tasks).sortWithinPartitions(F.xxhash64("doc_id"), "text")
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = 0
-        for pool in _pools(batches, pool_bytes):
+        for pool in gathered(batches, pool_bytes):
             ids = tokenizer.encode(pool["text"]).append(end_id)
             doc, start, length = _cut(ids.lengths, window)
             sequence, offset = best_fit_decreasing(length, window)
@@ -130,20 +131,6 @@ def _cut(doc_tokens: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, n
     return doc, start, np.minimum(window, doc_tokens[doc] - start)
 
 
-def _pools(batches: Iterator[pa.RecordBatch], pool_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The rows of a task in batches of a little over `pool_bytes`, and the rest."""
-    held, size = [], 0
-    for batch in batches:
-        for part in chunk_bounds(batch["text"], -(-pool_bytes // 8)):
-            held.append(batch[part])
-            size += held[-1].nbytes
-            if size > pool_bytes:
-                yield pa.concat_batches(held)
-                held, size = [], 0
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _as_bytes(pieces: Ragged) -> pa.Array:
     offsets = (pieces.offsets * _ID_TYPE.itemsize).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(pieces.values.astype(_ID_TYPE, copy=False))]

@@ -9,7 +9,7 @@ import numpy as np
 
 from farewatch.llm.ragged import Ragged
 
-_CELLS_AT_ONCE = 2**21
+_CELLS_AT_ONCE = 2**20
 
 
 class OrderedSets(NamedTuple):

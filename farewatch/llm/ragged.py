@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -31,6 +31,12 @@ class Ragged(NamedTuple):
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         return cls.of_lengths(pc.list_flatten(lists).to_numpy(zero_copy_only=False), lengths)
 
+    @classmethod
+    def joined(cls, parts: Iterable[Ragged]) -> Ragged:
+        """The rows of one part after the other."""
+        values, lengths = zip(*((part.values, part.lengths) for part in parts))
+        return cls.of_lengths(np.concatenate(values), np.concatenate(lengths))
+
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
@@ -54,7 +60,8 @@ class Ragged(NamedTuple):
 
     def take(self, rows: np.ndarray) -> Ragged:
         """These rows, in this order; a row may be named many times."""
-        return self.slices(self.offsets[rows], self.lengths[rows])
+        starts = self.offsets[rows]
+        return self.slices(starts, self.offsets[1:][rows] - starts)
 
     def where(self, keep: np.ndarray) -> Ragged:
         """The same rows with only the marked values."""

@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from farewatch.llm.ragged import Ragged
-from farewatch.llm.texts import Words, chunk_bounds, places_among, strings
+from farewatch.llm.texts import WordMemory, Words, chunk_bounds, strings
 
 # What SentencePiece writes for a space.
 SPACE_MARK = "▁"
@@ -21,8 +21,6 @@ SPACE_MARK = "▁"
 # The tokenizers library keeps some hundred bytes for every token of a call, which should fit in the processor's
 # cache. SentencePiece starts a thread for every call.
 _BYTES_PER_CALL, _BYTES_PER_PIECE_CALL = 2**12, 2**18
-# A task remembers the ids of the first so many bytes of distinct words. Later ones are encoded anew in each chunk.
-_REMEMBERED_BYTES = 32 * 2**20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,7 +36,7 @@ def read_piece_model(path: str) -> SentencePieceProcessor:
 def piece_ids(model: SentencePieceProcessor, words: pa.Array) -> Ragged:
     """The ids of each word on its own."""
     calls = (strings(words[part]) for part in chunk_bounds(words, _BYTES_PER_PIECE_CALL))
-    return _joined([Ragged.of_lists(model.encode(some, num_threads=1), np.int32) for some in calls])
+    return Ragged.joined(Ragged.of_lists(model.encode(some, num_threads=1), np.int32) for some in calls)
 
 
 class JsonTokenizer:
@@ -49,43 +47,35 @@ class JsonTokenizer:
     """
 
     def __init__(self, path: str, wordwise: bool = False):
-        self._tokenizer, self._wordwise = Tokenizer.from_file(path), wordwise
+        self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known_words, self._known_ids = pa.array([], pa.string()), Ragged.of_lists([], np.uint32)
+        self._word_ids = WordMemory(self._encode_words) if wordwise else None
         probe = pa.array([" One word,\tthen\n\nit's 2 more "])
         if not np.array_equal(self.encode(probe).values, self._encode_each(probe).values):
             raise ValueError(f"White space changes the ids of {path}, so it cannot be used word by word")
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
-        if not self._wordwise:
+        if not self._word_ids:
             return self._encode_each(texts)
-        distinct, codes = Words.of_texts(texts)
-        rows = places_among(distinct, self._known_words)
-        new = distinct.filter(rows < 0).cast(pa.string())
-        rows[rows < 0] = len(self._known_words) + np.arange(len(new))
-        encoded = (self._encode_words(new[part]) for part in chunk_bounds(new, _BYTES_PER_CALL))
-        ids = _joined([self._known_ids, *encoded])
-        if self._known_words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
-        return Words(distinct, codes).expand(ids.take(rows))
+        words = Words.of_texts(texts)
+        return words.expand(self._word_ids(words.distinct))
 
     def _encode_words(self, words: pa.Array) -> Ragged:
+        return Ragged.joined(self._encode_as_one_text(words[part]) for part in chunk_bounds(words, _BYTES_PER_CALL))
+
+    def _encode_as_one_text(self, words: pa.Array) -> Ragged:
         encoding = self._tokenizer.encode(" ".join(strings(words)), add_special_tokens=False)
         starts = np.array([start for start, _ in encoding.offsets], np.int64)
         word_starts = np.append(0, np.cumsum(pc.utf8_length(words).to_numpy() + 1))
         return Ragged(np.array(encoding.ids, np.uint32), np.searchsorted(starts, word_starts))
 
     def _encode_each(self, texts: pa.Array) -> Ragged:
-        return _joined([self._encode_call(strings(texts[part])) for part in chunk_bounds(texts, _BYTES_PER_CALL)])
+        return Ragged.joined(self._encode_apart(strings(texts[part])) for part in chunk_bounds(texts, _BYTES_PER_CALL))
 
-    def _encode_call(self, texts: list[str]) -> Ragged:
+    def _encode_apart(self, texts: list[str]) -> Ragged:
         # The items of a pre-tokenized input are encoded apart from each other, in one call and on one thread.
         encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
         return Ragged.of_lengths(np.array(encoding.ids, np.uint32), lengths)
-
-
-def _joined(parts: list[Ragged]) -> Ragged:
-    return Ragged.of_lengths(np.concatenate([p.values for p in parts]), np.concatenate([p.lengths for p in parts]))

@@ -21,10 +21,12 @@ from pyspark.sql.types import StructType
 
 from farewatch.functions.columns import column
 from farewatch.llm.ragged import Ragged
+from farewatch.llm.workers import CHUNK_BYTES, in_small_batches, release_memory
 
 WHITE_SPACE = " \t\n\v\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-CHUNK_BYTES = 4 * 2**20
+
+_EXPANDED_WORDS = 2**16
 
 
 class Words(NamedTuple):
@@ -48,8 +50,37 @@ class Words(NamedTuple):
 
     def expand(self, per_word: Ragged) -> Ragged:
         """Each text as the joined rows of its words."""
-        spelled = per_word.take(self.codes.values)
-        return Ragged(spelled.values, spelled.offsets[self.codes.offsets])
+        return Ragged.joined(self.expand_in_parts(per_word))
+
+    def expand_in_parts(self, per_word: Ragged) -> Iterator[Ragged]:
+        """The same for a few texts at a time, which keeps the indexes small."""
+        starts = self.codes.offsets[:-1]
+        for rows in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts // _EXPANDED_WORDS)) + 1):
+            codes = self.codes.take(rows)
+            spelled = per_word.take(codes.values)
+            yield Ragged(spelled.values, spelled.offsets[codes.offsets])
+
+
+class WordMemory:
+    """Spares a task from computing the same word's row of numbers in chunk after chunk.
+
+    It keeps the first `most_bytes` of distinct words, which include the common ones. Others are computed each time.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], Ragged], most_bytes: int = 10 * 2**20):
+        self._compute, self._most_bytes = compute, most_bytes
+        self._words = pa.array([], pa.string())
+        self._rows = compute(self._words)
+
+    def __call__(self, distinct: pa.Array) -> Ragged:
+        places = places_among(distinct, self._words)
+        is_new = places < 0
+        new = distinct.filter(is_new).cast(pa.string())
+        known, computed = self._rows.take(places[~is_new]), self._compute(new)
+        if self._words.nbytes + new.nbytes <= self._most_bytes:
+            self._words, self._rows = pa.concat_arrays([self._words, new]), Ragged.joined([self._rows, computed])
+        order = np.where(is_new, np.cumsum(is_new) + len(known.lengths), np.cumsum(~is_new)) - 1
+        return Ragged.joined([known, computed]).take(order)
 
 
 def whole_text(name: str) -> Column:
@@ -100,6 +131,21 @@ def chunk_bounds(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sl
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
+def gathered(batches: Iterator[pa.RecordBatch], chunk_bytes: int = 2 * CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a task, which have a `text`, in batches of a little over `chunk_bytes`, and the rest."""
+    held, size = [], 0
+    for batch in batches:
+        for part in chunk_bounds(batch["text"], -(-chunk_bytes // 8)):
+            held.append(batch[part])
+            size += held[-1].nbytes
+            if size > chunk_bytes:
+                full, held, size = pa.concat_batches(held), [], 0
+                yield full
+                release_memory()
+    if held:
+        yield pa.concat_batches(held)
+
+
 def with_text_columns(
     rows: DataFrame, text_col: str, schema: str, compute: Callable[[pa.Array], Sequence], chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -114,9 +160,11 @@ def with_text_columns(
         return pa.StructArray.from_arrays([pa.array(a, f.type) for a, f in zip(arrays, fields)], fields=fields)
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_struct(compute(texts[part])) for part in chunk_bounds(texts, chunk_bytes)])
+        results = [as_struct(compute(texts[part])) for part in chunk_bounds(texts, chunk_bytes)]
+        release_memory()
+        return pa.concat_arrays(results)
 
     # Spark would run a deterministic function a second time for a filter on its result.
     once, result = F.arrow_udf(in_chunks, result_type).asNondeterministic(), f"result_{uuid4().hex}"
-    computed = rows.withColumn(result, once(whole_text(text_col)))
+    computed = in_small_batches(rows).withColumn(result, once(whole_text(text_col)))
     return computed.withColumns({name: F.col(result)[name] for name in result_type.names}).drop(result)

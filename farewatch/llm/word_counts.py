@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from farewatch.functions.columns import column, quoted
 from farewatch.llm.ragged import Ragged
 from farewatch.llm.rows import unwrapped, wrapped
-from farewatch.llm.texts import Words, chunk_bounds, places_among, whole_text, with_text_columns
+from farewatch.llm.texts import Words, gathered, places_among, whole_text, with_text_columns
+from farewatch.llm.workers import in_small_batches
 from farewatch.sources.workspace import materialize
 
-# Larger chunks repeat fewer words.
-_CHUNK_BYTES = 16 * 2**20
+# Counting larger chunks leaves Spark fewer rows to add up.
+_COUNTED_BYTES = 12 * 2**20
 
 
 @dataclass(frozen=True)
@@ -46,13 +47,13 @@ def count_words(docs: DataFrame, *, text_col: str = "text") -> WordCounts:
     """Count every word of every row. Tasks count first, so a common word is shuffled once per task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunk_bounds(batch["text"], _CHUNK_BYTES):
-                distinct, codes = lower_words(batch["text"][part])
-                counts = np.bincount(codes.values, minlength=len(distinct))
-                yield pa.record_batch([distinct, counts], ["word", "count"]).filter(counts > 0)
+        for batch in gathered(batches, _COUNTED_BYTES):
+            distinct, codes = lower_words(batch["text"])
+            counts = np.bincount(codes.values, minlength=len(distinct))
+            yield pa.record_batch([distinct, counts], ["word", "count"]).filter(counts > 0)
 
-    partial = docs.select(whole_text(text_col).alias("text")).mapInArrow(count, "word string, count long")
+    texts = in_small_batches(docs).select(whole_text(text_col).alias("text"))
+    partial = texts.mapInArrow(count, "word string, count long")
     table = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     (n_words, n_distinct), n_texts = table.agg(F.sum("count"), F.count("*")).first(), docs.count()
     return WordCounts(table, n_texts, (n_words or 0) + n_texts, n_distinct + (n_texts > 0))
@@ -89,7 +90,7 @@ def score_unigrams(
     without_text = F.col("row").withField(quoted(text_col), F.lit(""))
     texts = wrapped(docs, column(text_col).alias("text")).withColumn("row", without_text)
     schema = ", ".join(["n_words long, gain double, n_rare long, rare array<string>", *map(" ".join, beside.columns)])
-    looked_up = with_text_columns(texts, "text", schema, look_up, _CHUNK_BYTES).drop("text")
+    looked_up = with_text_columns(texts, "text", schema, look_up).drop("text")
     stored = materialize(looked_up.withColumn("number", F.monotonically_increasing_id()), "looked-up")
 
     matches = stored.select("number", F.explode("rare").alias("word")).join(counts.table, "word")

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from farewatch.llm import defaults, queries
 from farewatch.llm.packing import best_fit_decreasing, pack_documents, training_sequences
 from farewatch.llm.subwords import JsonTokenizer, tokenizer_file
+from farewatch.llm.texts import WordMemory, code_points
 from tests.llm.corpora import ODD_TEXTS, documents_in, prose, table, with_clashing_columns
 from tests.support import assert_rows, rows_of, sample_tables
 
@@ -94,3 +95,17 @@ def test_the_query_packs_all_tokens_with_little_padding(spark):
     expected = [(*piece[:-1], zlib.crc32(piece[-1])) for piece in expected_pieces(texts, 2048)]
     assert_rows(rows_of(pieces, "doc_id", "start", "length", "doc_tokens", "ids_crc32"), expected)
     assert 0.99 * 2048 < np.mean(sequence_lengths(pieces)) <= max(sequence_lengths(pieces)) == 2048
+
+
+@pytest.mark.parametrize("most_bytes, computed", [(0, 6), (12, 4), (1000, 3)])
+def test_remembered_words_are_not_encoded_again(most_bytes, computed):
+    asked = []
+
+    def spell(words):
+        asked.extend(words)
+        return code_points(words)
+
+    memory = WordMemory(spell, most_bytes)
+    for words in (["a", "bc"], ["def", "a"], ["bc", "def"]):
+        assert memory(pa.array(words)).to_arrow().to_pylist() == [list(map(ord, word)) for word in words]
+    assert len(asked) == computed
