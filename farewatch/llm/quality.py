@@ -16,7 +16,7 @@ from farewatch.llm.texts import Words, code_points, in_categories, with_text_col
 # Sizes enter as logarithms and shares through the arcsine of their root, which brings both nearer to a bell shape.
 SIZES = ("words", "word_length", "words_per_line")
 SHARES = (
-    "letters",
+    "non_letters",
     "capitals",
     "digits",
     "symbols",
@@ -29,6 +29,8 @@ SHARES = (
     "repeated_word_pairs",
 )
 _WIDTH = len(SIZES) + len(SHARES)
+# Each share counts so many unremarkable items more, or a single mark would make a very short text look extreme.
+_PLAIN_ITEMS = 10
 _SENTENCE_MARKS = ".?!"
 _PROSE_MARKS = ".,;:?'\"()-"
 
@@ -136,7 +138,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         "words_per_line": n_words / (pc.count_substring(texts, "\n").to_numpy() + 1),
     }
     shares = {
-        "letters": (n_letters, n_characters),
+        "non_letters": (n_characters - n_letters, n_characters),
         "capitals": (per_text(spelling.sums(in_categories(points, "Lu"))), n_letters),
         "digits": (per_text(spelling.sums(in_categories(points, "N"))), n_characters),
         "symbols": (per_text(spelling.sums(in_categories(points, "P", "S", "C") & ~among(_PROSE_MARKS))), n_characters),
@@ -148,7 +150,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         "doubled_words": (codes.sums(has_previous & (previous == codes.values)), n_words),
         "repeated_word_pairs": (_repeats(pairs)[0], n_words),
     }
-    angles = (np.arcsin(np.sqrt(shares[name][0] / np.maximum(shares[name][1], 1))) for name in SHARES)
+    angles = (np.arcsin(np.sqrt(shares[name][0] / (shares[name][1] + _PLAIN_ITEMS))) for name in SHARES)
     return np.column_stack([*(np.log1p(sizes[name]) for name in SIZES), *angles])
 
 

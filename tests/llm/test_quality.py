@@ -28,9 +28,9 @@ def test_statistics_of_a_text_worked_out_by_hand():
     sizes = dict(zip(SIZES, np.expm1(statistics)))
     shares = dict(zip(SHARES, np.sin(statistics[len(SIZES) :]) ** 2))
     assert sizes == pytest.approx({"words": 7, "word_length": 16 / 7, "words_per_line": 3.5})
-    of_characters = {"letters": 12 / 16, "capitals": 1 / 12, "digits": 2 / 16, "symbols": 1 / 16}
-    of_words = {"short_words": 4 / 7, "words_without_letters": 2 / 7, "repeated_word_pairs": 0}
-    assert shares == pytest.approx(dict.fromkeys(SHARES, 1 / 7) | of_characters | of_words)
+    of_characters = {"non_letters": 4 / 26, "capitals": 1 / 22, "digits": 2 / 26, "symbols": 1 / 26}
+    of_words = {"short_words": 4 / 17, "words_without_letters": 2 / 17, "repeated_word_pairs": 0}
+    assert shares == pytest.approx(dict.fromkeys(SHARES, 1 / 17) | of_characters | of_words)
 
 
 def test_statistics_do_not_depend_on_the_other_texts_of_a_chunk():
