@@ -13,8 +13,8 @@ from farewatch.llm.texts import WORD_PATTERN
 from farewatch.operators.skew import Lookup
 from farewatch.sources.workspace import materialize
 
-# The end of a leaf's prefix is located by the first 12 bits of the seeded order, then by 24, then by all 64.
-_UNREAD_BITS = (52, 40, 0)
+# The end of a leaf's prefix is located by the first 8 bits of the seeded order, then by 16, 24 and all 64.
+_UNREAD_BITS = (56, 48, 40, 0)
 
 
 @dataclass(frozen=True)
