@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farewatch.functions.columns import column
+from farewatch.functions.columns import column, first_case
 from farewatch.llm.ragged import Ragged
 from farewatch.llm.texts import Words, whole_text, with_text_columns
 from farewatch.llm.word_chain import Spellings, WordChain
@@ -66,10 +66,12 @@ def fit_language_model(
     Copies of a text count once in the sample. More than `MAX_LANGUAGES` languages are refused.
     """
     labelled = docs.select(column(lang_col).cast("string").alias("lang"), whole_text(text_col).alias("text")).dropna()
-    counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(counts) > MAX_LANGUAGES:
+    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+    sizes = drawn.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"'{lang_col}' has more than {MAX_LANGUAGES} values")
-    sample = _sample(labelled, docs_per_language, excerpt_characters, seed)
+    counts = {lang: n_rows for lang, n_rows, _ in sizes}
+    sample = _sample(drawn, {lang: n_texts for lang, _, n_texts in sizes}, docs_per_language, excerpt_characters)
     distinct, codes = Words.of_texts(sample["excerpt"].combine_chunks())
     spellings = Spellings.of(distinct)
     words = codes.where(spellings.has_letter[codes.values])
@@ -110,15 +112,15 @@ def label_words(docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
     return with_text_columns(docs, text_col, _WORD_LABELS, label, model.chunk_bytes)
 
 
-def _sample(labelled: DataFrame, per_language: int, characters: int, seed: int) -> pa.Table:
-    """Excerpts of each language's distinct texts with the smallest seeded hashes.
+def _sample(drawn: DataFrame, n_texts: dict[str, int], per_language: int, characters: int) -> pa.Table:
+    """Excerpts of each language's distinct texts with the smallest draws.
 
-    The hashes are chosen first, so that only the chosen excerpts are shuffled.
+    Draws are uniform, so a rough count of the texts lets the scan keep not many more than are wanted.
     """
-    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = drawn.select("lang", "draw").distinct().withColumn("turn", turn).where(F.col("turn") <= per_language)
+    shares = ((F.col("lang") == lang, F.lit((1.5 * per_language + 20) / n)) for lang, n in n_texts.items())
+    early = drawn.where(F.col("draw") / 2.0**64 + 0.5 < first_case(shares, "double"))
     start = 1 + F.pmod("draw", F.greatest(F.length("text") - characters + 1, F.lit(1))).cast("int")
-    excerpt = F.substring("text", start, characters).alias("excerpt")
-    sample = drawn.join(F.broadcast(chosen), ["lang", "draw"]).select("lang", "turn", excerpt).distinct()
+    excerpts = early.select("lang", "draw", F.substring("text", start, characters).alias("excerpt")).distinct()
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    sample = excerpts.withColumn("turn", turn).where(F.col("turn") <= per_language)
     return sample.toArrow().sort_by([("lang", "ascending"), ("turn", "ascending")])
