@@ -19,12 +19,12 @@ from farewatch.sources.tables import spread, table_path
 from farewatch.sources.workspace import scratch_space, work_folder, write_and_read
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-LEAST_LANGUAGE_SHARE = 0.5
+LEAST_LANGUAGE_SHARE = 0.4
 MIXED_SHARE = 0.8
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in which one language has at least half of the words, with that language as `lang`.
+    """Keep the documents in which one language has two fifths of the words or more, with that language as `lang`.
 
     The model learns from the rows that have a `lang`; the others are judged like any. Texts that are null, empty or
     without a letter go, and so does every text if no row has a language. Repeated rows are judged alike.

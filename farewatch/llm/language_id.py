@@ -87,16 +87,21 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
     """Add `lang_pred`, the language expected to have most of a text's words, and `score`, its expected share of them.
 
-    The whole text is one chain, however long, and nothing is shuffled. Words without a letter are passed over. A
-    text that is null, empty or without a letter is `und` with score 0. A tie goes to the first language in sort
-    order. Every input row gives one output row; input columns named like the two results are replaced.
+    A word that occurs n times counts as the root of n, so that a phrase repeated over and over cannot outvote the
+    rest. The whole text is one chain, however long, and nothing is shuffled.
+
+    Words without a letter are passed over. A text that is null, empty or without a letter is `und` with score 0.
+    A tie goes to the first language in sort order. Every input row gives one output row; input columns named like
+    the two results are replaced.
     """
 
     def identify(texts: pa.Array) -> tuple:
-        words, marginals = model.word_marginals(texts)
-        shares = words.codes.sums(marginals).astype(np.float64) / np.maximum(words.codes.lengths, 1)[:, None]
+        (_, codes), marginals = model.word_marginals(texts)
+        in_text = pa.array(codes.rows() << 32 | codes.values).dictionary_encode().indices.to_numpy()
+        votes = (np.bincount(in_text) ** -0.5)[in_text, None]
+        shares = codes.sums(marginals * votes) / np.maximum(codes.sums(votes), 1)
         best = model.labels.take(shares.argmax(axis=1)).to_numpy(zero_copy_only=False)
-        return np.where(words.codes.lengths > 0, best, UNDETERMINED), np.minimum(shares.max(axis=1), 1)
+        return np.where(codes.lengths > 0, best, UNDETERMINED), np.minimum(shares.max(axis=1), 1)
 
     return with_text_columns(docs, text_col, "lang_pred string, score double", identify, model.chunk_bytes)
 

@@ -64,6 +64,11 @@ def test_words_of_a_code_switched_text_get_their_own_language(spark, model):
     assert_rows(identify_languages(docs, model).drop("text"), [(1, "fr", 0.6), (2, "und", 0.0)], tolerance=0.05)
 
 
+def test_a_repeated_phrase_does_not_outvote_the_text(spark, model):
+    docs = table(spark, [(1, prose(random.Random(25), 60, "fr") + " schung keit" * 200)])
+    assert rows_of(identify_languages(docs, model), "lang_pred") == [("fr",)]
+
+
 def test_odd_long_and_repeated_texts(spark, model):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(random.Random(16), 60_000, "de").upper()]
     docs = with_clashing_columns(table(spark, enumerate(texts)))

@@ -33,7 +33,8 @@ def through(spark, stage, rows):
 
 def test_texts_without_a_main_language_go_and_missing_languages_are_filled_in(spark):
     generator, clean = random.Random(23), clean_rows()
-    french, jumble = prose(generator, 30_000, "fr"), " ".join(prose(generator, 20, lang) for lang in SYLLABLES)
+    french = prose(generator, 30_000, "fr")
+    jumble = " ".join(word for lang in SYLLABLES for word in sorted(set(prose(generator, 60, lang).split()))[:20])
     rows = [*clean, clean[0], document(None, french, None, None)]
     rows += [document(200, text) for text in (jumble, None, "", "1 2")]
     expected = [*clean, clean[0], document(None, french, "fr", None)]
