@@ -36,7 +36,7 @@ def test_texts_without_a_main_language_go_and_missing_languages_are_filled_in(sp
     french = prose(generator, 30_000, "fr")
     jumble = " ".join(word for lang in SYLLABLES for word in sorted(set(prose(generator, 60, lang).split()))[:20])
     rows = [*clean, clean[0], document(None, french, None, None)]
-    rows += [document(200, text) for text in (jumble, None, "", "1 2")]
+    rows += [document(200, text, None) for text in (jumble, None, "", "1 2")]
     expected = [*clean, clean[0], document(None, french, "fr", None)]
     assert_rows(through(spark, corpus_pipeline.keep_identified_languages, rows), expected)
 
