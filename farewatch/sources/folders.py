@@ -164,6 +164,11 @@ def list_files(
     return reduce(DataFrame.union, passes).where(~unseen)
 
 
+def work_of(n_files: int, n_bytes: int, bytes_per_task: int = BYTES_PER_TASK) -> float:
+    """How many tasks the reading of some files would fill."""
+    return n_files / FILES_PER_TASK + n_bytes / bytes_per_task
+
+
 def share_out(files: DataFrame) -> DataFrame:
     """Deal listed files to as many tasks as opening them needs. The listing's own size says nothing about that.
 
@@ -173,7 +178,7 @@ def share_out(files: DataFrame) -> DataFrame:
     small_bytes = F.coalesce(F.sum(F.when(~is_large, F.col("size_bytes"))), F.lit(0))
     n_large, n_small, n_bytes = files.agg(F.count_if(is_large), F.count_if(~is_large), small_bytes).first()
     cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, math.ceil(n_small / FILES_PER_TASK + n_bytes / BYTES_PER_TASK), min(cores, n_small))
+    tasks = max(1, math.ceil(work_of(n_small, n_bytes)), min(cores, n_small))
     if not n_large:
         return files.repartition(tasks)
     return files.where(is_large).repartitionByRange(n_large, "path").union(files.where(~is_large).repartition(tasks))

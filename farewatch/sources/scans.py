@@ -18,6 +18,7 @@ _ANY_NAME = {
 }
 _PARQUET = {"datetimeRebaseMode": "CORRECTED", "int96RebaseMode": "CORRECTED"}
 _CSV = {"header": True, "escape": '"'}
+_FILE = "_farewatch_file"
 _WITHOUT_ZONE = "timestampadd(MICROSECOND, {}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
 
 
@@ -27,20 +28,21 @@ def spark_can_open(path: Column) -> Column:
 
 
 def merged_layouts(files: Mapping[Layout, Sequence[str]]) -> list[tuple[Layout, list[str]]]:
-    """The files of each layout, with Parquet layouts put together unless they disagree about a column.
+    """The files of each layout, with layouts put together that split alike and disagree about no column.
 
-    Spark fills in the columns that a Parquet file lacks, but it matches names in any case.
+    Spark fills in the columns that a file lacks, but it matches Parquet names in any case.
     """
-    groups: list[tuple[dict, list[str]]] = []
-    for layout in (layout for layout in files if not layout.delimiter):
-        own = {field[0].lower(): field for field in layout.fields}
-        agreeing = (group for group in groups if all(group[0].get(key, field) == field for key, field in own.items()))
-        if not (group := next(agreeing, None)):
-            groups.append(group := ({}, []))
-        group[0].update(own)
-        group[1].extend(files[layout])
-    parquet = [(Layout(tuple(fields.values())), paths) for fields, paths in groups]
-    return parquet + [(layout, list(paths)) for layout, paths in files.items() if layout.delimiter]
+    groups: list[tuple[Layout, list[str]]] = []
+    for layout, paths in files.items():
+        for index, (other, others) in enumerate(groups):
+            fields = tuple(dict.fromkeys(other.fields + layout.fields))
+            names, headers = {field[0].lower() for field in fields}, {field[1] for field in fields}
+            if layout[1:] == other[1:] and len(fields) == len(names) == len(headers):
+                groups[index] = other._replace(fields=fields), [*others, *paths]
+                break
+        else:
+            groups.append((layout, list(paths)))
+    return groups
 
 
 def scan(
@@ -65,15 +67,15 @@ def scan(
     if layout.delimiter:
         line_ends = {"multiLine": True, "lineSep": layout.record_end} if layout.record_end else {}
         rows = reader.options(sep=layout.delimiter, **_CSV, **line_ends).csv([root + path for path in paths])
-        split, row = "_file.file_block_start", "monotonically_increasing_id()"
+        split, row = f"{_FILE}.file_block_start", "monotonically_increasing_id()"
     else:
         rows = reader.options(**_PARQUET).parquet(*(root + path for path in paths))
-        split, row = "0L", "_file.row_index"
-    decoded = "url_decode(replace(_file.file_path, '+', '%2B'))"
+        split, row = "0L", f"{_FILE}.row_index"
+    decoded = f"url_decode(replace({_FILE}.file_path, '+', '%2B'))"
     columns = (
         f"{values.get(variant.column, 'NULL')} AS {variant.column}" for forms in wanted.values() for variant in forms
     )
-    return rows.select("*", rows.metadataColumn("_metadata").alias("_file")).selectExpr(
+    return rows.select("*", rows.metadataColumn("_metadata").alias(_FILE)).selectExpr(
         f"substr(replace({decoded}, ':///', ':/'), {len(root) + 1}) AS _path",
         f"{split} AS _split",
         f"{row} AS _row",

@@ -7,6 +7,8 @@ scans the sound ones, once for each layout. The few that it would hide or misrea
 
 import json
 import logging
+import math
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import cached_property, partial, reduce
 
@@ -21,7 +23,7 @@ from farewatch.functions.files import path_order
 from farewatch.operators.variants import Variant
 from farewatch.schemas import LISTING, LONG, TEXT, table
 from farewatch.session import concurrently
-from farewatch.sources.folders import Folder, describe, share_out
+from farewatch.sources.folders import Folder, describe, share_out, work_of
 from farewatch.sources.formats import CsvFile, Layout, ParquetFile, classify, convert
 from farewatch.sources.scans import merged_layouts, scan, spark_can_open
 from farewatch.sources.tables import empty_table
@@ -95,19 +97,32 @@ class TabularFiles:
 
     def rows(self, headers: Collection[str] | None = None) -> DataFrame:
         """The rows of the readable files: the `ORIGIN_COLUMNS`, and one column per variant of `headers`."""
-        spark, (_, layouts, paths) = self.inspected.sparkSession, self._survey
+        spark, (_, layouts, files) = self.inspected.sparkSession, self._survey
         wanted = {header: forms for header, forms in self.columns.items() if headers is None or header in headers}
-        groups = merged_layouts({layout: paths[key] for key, layout in layouts.items()})
-        scans = concurrently(spark, [partial(scan, spark, self.folder.root, *group, wanted) for group in groups])
-        if len(paths) > len(layouts):
-            scans.append(self._decoded(self._filled().where(~F.col("key").isin(list(layouts))), wanted))
+        paths, work, split_bytes = defaultdict(list), {}, spark._jconf.filesMaxPartitionBytes()
+        for key, path, size in zip(*files.to_pydict().values()):
+            paths[layouts.get(key)].append(path)
+            work[path] = work_of(1, size, split_bytes)
+        others = paths.pop(None, [])
+        groups = merged_layouts(paths)
+        parts = concurrently(spark, [partial(scan, spark, self.folder.root, *group, wanted) for group in groups])
+        if others:
+            groups.append((None, others))
+            parts.append(self._decoded(self._filled().where(~F.col("key").isin(list(layouts))), wanted))
+
+        # Spark would give even the smallest scan a task for every core.
+        per_work = max(1, spark.sparkContext.defaultParallelism / (sum(work.values()) or 1))
+        tasks = [math.ceil(per_work * sum(map(work.get, own))) for _, own in groups]
         types = {form.column: form.data_type for forms in wanted.values() for form in forms}
-        return reduce(DataFrame.union, scans, empty_table(spark, table(_ORIGIN, **types)))
+        sized = (part.coalesce(n) for part, n in zip(parts, tasks))
+        # This merges no more tasks. It keeps later projections from being copied into every scan and compiled for each.
+        return reduce(DataFrame.union, sized, empty_table(spark, table(_ORIGIN, **types))).coalesce(sum(tasks) + 1)
 
     @cached_property
-    def _survey(self) -> tuple[list[Row], dict[int, Layout], dict[int, list[str]]]:
+    def _survey(self) -> tuple[list[Row], dict[int, Layout], pa.Table]:
         """What planning needs: the distinct columns, the layouts, and the paths that a file scan keeps anyway."""
-        return tuple(concurrently(self.inspected.sparkSession, [self._distinct_columns, self._layouts, self._paths]))
+        files = self._filled().select("key", "path", "size_bytes")
+        return tuple(concurrently(files.sparkSession, [self._distinct_columns, self._layouts, files.toArrow]))
 
     def _distinct_columns(self) -> list[Row]:
         sound = F.col("error").isNull()
@@ -137,10 +152,6 @@ class TabularFiles:
         largest = sizes.orderBy(F.desc("n"), "key").limit(_MOST_LAYOUTS).collect()
         return {row.key: Layout.from_json(row.layout) for row in largest}
 
-    def _paths(self) -> dict[int, list[str]]:
-        grouped = self._filled().select("key", "path").toArrow().group_by("key").aggregate([("path", "list")])
-        return dict(zip(grouped["key"].to_pylist(), grouped["path_list"].to_pylist()))
-
     def _decoded(self, files: DataFrame, wanted: Mapping[str, Sequence[Variant]]) -> DataFrame:
         names = {(header, form.kind, form.data_type): form.column for header in wanted for form in wanted[header]}
         result = table(_ORIGIN, **{name: data_type for (_, _, data_type), name in names.items()})
