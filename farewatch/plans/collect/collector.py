@@ -13,6 +13,7 @@ from farewatch.plans.collect.uploads import Watch, in_fetch_order, unseen_upload
 from farewatch.plans.store import UPLOAD, Store
 from farewatch.session import concurrently
 from farewatch.sources.folders import Folder, Transfer, copy_file, transfer_each
+from farewatch.sources.tables import read_folders
 from farewatch.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -79,19 +80,21 @@ def fetch_queued(store: Store, run_id: str, fetch: Transfer) -> int:
     table `queue_failures` says why. A run reads only those and what was queued since the run before it.
     """
     draft = store.uploads.begin(run_id)
-    new = store.uploads.read("queue", UPLOAD, draft.earlier[draft.facts.get("queue_read", 0) :])
+    unread = [part for part in store.uploads.parts("queue", draft.earlier) if part.last > draft.facts.get("queued", 0)]
+    new = read_folders(store.spark, (part.location for part in unread), UPLOAD)
     queued = new.union(store.uploads.read("queue_failures", UPLOAD, draft.earlier))
     if queued.isEmpty():
         return 0
     ledger = store.id_ledger()
-    waiting = materialize(queued.join(likely_among(ledger, queued, "file_id"), "file_id", "left_anti"), "waiting")
+    unrecorded = queued.distinct().join(likely_among(ledger, queued, "file_id"), "file_id", "left_anti")
+    waiting = materialize(unrecorded, "waiting")
     held = likely_among(ledger.where("kept"), waiting, "local_name").select(*UPLOAD.names, F.lit(False))
     rivals = waiting.withColumn("kept", F.lit(True)).union(held)
     attempts = transfer_each(keep_last(rivals, ["local_name"], ["created_at", "file_id"]).where("kept"), fetch)
     of_name = attempts.select("local_name", F.col("file_id").alias("winner"), "error")
     judged = join_groups(waiting, of_name, ["local_name"], "left").withColumn("kept", F.equal_null("file_id", "winner"))
     with draft:
-        draft.facts["queue_read"] = len(draft.earlier)
+        draft.facts["queued"] = len(draft.earlier)
         n_failed = draft.overwrite("queue_failures", judged.where("error IS NOT NULL").drop("winner", "kept")).count()
         store.record_uploads(draft, run_id, judged.where("error IS NULL"))
     store.tidy(draft)

@@ -1,6 +1,7 @@
 """Everything that the collector and the extractor remember between runs, under one root folder."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from farewatch.operators.conform import conform
 from farewatch.operators.latest import keep_last
 from farewatch.schemas import DOUBLE, ERROR_HISTORY, FILE_LEDGER, ID_LEDGER, INSTANT, LONG, OFFER_HISTORY, TEXT, table
 from farewatch.session import concurrently
-from farewatch.sources.journal import Draft, Journal, compaction_due
+from farewatch.sources.journal import ConcurrentWrite, Draft, Journal, compaction_due
 from farewatch.sources.tables import read_folders
 
 UPLOAD = table(ID_LEDGER, created_at=INSTANT, local_name=TEXT)
@@ -121,9 +122,10 @@ class Store:
         draft.append("queue", conform(uploads, UPLOAD))
 
     def tidy(self, committed: Draft) -> None:
-        """Join the small parts of recent runs if that is due after this commit."""
+        """Join the small parts of recent runs if that is due after this commit and nobody else is quicker."""
         if since := compaction_due(committed.entry.number, self._runs_per_part):
-            self.begin_compaction(committed.journal, since)()
+            with suppress(ConcurrentWrite):
+                self.begin_compaction(committed.journal, since)()
 
     def begin_compaction(self, journal: Journal, since: int = 0) -> Callable[[], object]:
         """Write the joined parts of a journal's growing tables, and return the function that puts them in force.
