@@ -1,3 +1,4 @@
+import os
 import random
 import zlib
 from collections import defaultdict
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from farewatch.llm import defaults, queries
@@ -74,6 +76,22 @@ def test_every_id_lies_in_exactly_one_piece_across_pools(spark):
     assert max(sequence_lengths(pieces)) == 64
 
 
+def test_a_task_that_dies_midway_is_repeated_with_the_same_result(spark):
+    class DiesAtFirst(JsonTokenizer):
+        pools = 0
+
+        def encode(self, texts):
+            self.pools += 1
+            if self.pools == 3 and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            return super().encode(texts)
+
+    generator = random.Random(26)
+    docs = table(spark, [(key, prose(generator, 30)) for key in range(400)])
+    shaken, calm = (pack_documents(docs, own, 1, 64, pool_bytes=4000) for own in (DiesAtFirst(WORD_FILE), WORDWISE))
+    assert_rows(shaken, rows_of(calm))
+
+
 def test_sequences_hold_their_pieces_in_order_and_are_padded(spark):
     pieces = pack_documents(table(spark, [(1, "a a a a"), (2, "b"), (3, "c c c")]), WORDWISE, 1, 8)
     a, b, c = LIBRARY.encode("a b c").ids
