@@ -46,11 +46,12 @@ class MergeReport:
 def list_run_files(spark: SparkSession, location: str, pattern: str, recursive: bool = False) -> DataFrame:
     """The listing of the Parquet files of a folder whose name matches `pattern`.
 
-    A dataset that Spark has stored in parts, such as a run's snapshot, goes by the name of its folder.
+    A dataset that Spark has stored in parts, such as a run's snapshot, also goes by the name of its folder.
     """
     dataset = dataset_of(F.col("path"))
     listing = list_files(spark, Folder.at(spark, location), recursive, with_datasets=True)
-    files = listing.where(name_matches(dataset, pattern) & (F.lit(recursive) | ~dataset.rlike("(?s)/.*/")))
+    matching = name_matches(F.col("path"), pattern) | name_matches(dataset, pattern)
+    files = listing.where(matching & (F.lit(recursive) | ~dataset.rlike("(?s)/.*/")))
     return files.withColumn("kind", F.lit("parquet"))
 
 

@@ -1,6 +1,8 @@
 """Scanning inspected files with Spark's own Parquet and CSV readers, once for all files of a layout."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -8,8 +10,16 @@ from pyspark.sql.types import StructField, StructType
 from farewatch.functions.columns import quoted
 from farewatch.operators.variants import Variant
 from farewatch.schemas import INSTANT, LONG, TEXT
+from farewatch.session import concurrently, temporary_settings
+from farewatch.sources.folders import work_of
 from farewatch.sources.formats import INT96, NANOS, Layout
+from farewatch.sources.tables import empty_table
 
+# The bytes of each file, by path.
+FileSizes = dict[str, int]
+
+# Left alone, Spark looks up the paths of a scan with one task for each.
+_LOOKUP_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Hadoop's checksummed local file system cannot open a name with a colon, as in a time of day.
 _ANY_NAME = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -27,28 +37,50 @@ def spark_can_open(path: Column) -> Column:
     return ~path.rlike(r"/[_.][^/]*\z|\._COPYING_\z|[{}\[\]*?\\\p{Cc}]")
 
 
-def merged_layouts(files: Mapping[Layout, Sequence[str]]) -> list[tuple[Layout, list[str]]]:
-    """The files of each layout, with layouts put together that split alike and disagree about no column.
+def scan_layouts(
+    spark: SparkSession, root: str, files: Mapping[Layout, FileSizes], wanted: Mapping[str, Sequence[Variant]]
+) -> list[tuple[DataFrame, FileSizes]]:
+    """Few scans that together read the files below the location `root`, each with the files that it reads."""
+    groups = _merged(files)
+    lookups = spark.sparkContext.defaultParallelism + int(work_of(sum(map(len, files.values())), 0))
+    with temporary_settings(spark, {_LOOKUP_TASKS_SETTING: str(lookups)}):
+        scans = concurrently(spark, [partial(_scan, spark, root, *group, wanted) for group in groups])
+    return [(rows, sizes) for rows, (_, sizes) in zip(scans, groups)]
+
+
+def as_one_table(spark: SparkSession, parts: Sequence[tuple[DataFrame, FileSizes]], schema: StructType) -> DataFrame:
+    """The union of scans, each with tasks in proportion to its files. Spark would give even the smallest all cores."""
+    split_bytes = spark._jconf.filesMaxPartitionBytes()
+    works = [work_of(len(sizes), sum(sizes.values()), split_bytes) for _, sizes in parts]
+    tasks = [math.ceil(work * max(1, spark.sparkContext.defaultParallelism / sum(works))) for work in works]
+    sized = (rows.coalesce(n) for (rows, _), n in zip(parts, tasks))
+    united = reduce(DataFrame.union, sized, empty_table(spark, schema))
+    # This merges no more tasks. It keeps later projections from being copied into every scan and compiled for each.
+    return united.coalesce(sum(tasks) + 1)
+
+
+def _merged(files: Mapping[Layout, FileSizes]) -> list[tuple[Layout, FileSizes]]:
+    """Layouts that split alike and disagree about no column become one.
 
     Spark fills in the columns that a file lacks, but it matches Parquet names in any case.
     """
-    groups: list[tuple[Layout, list[str]]] = []
-    for layout, paths in files.items():
+    groups: list[tuple[Layout, FileSizes]] = []
+    for layout, sizes in files.items():
         for index, (other, others) in enumerate(groups):
             fields = tuple(dict.fromkeys(other.fields + layout.fields))
             names, headers = {field[0].lower() for field in fields}, {field[1] for field in fields}
             if layout[1:] == other[1:] and len(fields) == len(names) == len(headers):
-                groups[index] = other._replace(fields=fields), [*others, *paths]
+                groups[index] = other._replace(fields=fields), others | sizes
                 break
         else:
-            groups.append((layout, list(paths)))
+            groups.append((layout, sizes))
     return groups
 
 
-def scan(
-    spark: SparkSession, root: str, layout: Layout, paths: Sequence[str], wanted: Mapping[str, Sequence[Variant]]
+def _scan(
+    spark: SparkSession, root: str, layout: Layout, paths: Iterable[str], wanted: Mapping[str, Sequence[Variant]]
 ) -> DataFrame:
-    """`_path`, `_split`, `_row` and the column of every wanted variant, for these files below the location `root`."""
+    """`_path`, `_split`, `_row` and the column of every wanted variant."""
     fields, values = [], {}
     for name, header, form, type_name in layout.fields:
         alike = [variant for variant in wanted.get(header, ()) if variant.data_type.simpleString() == type_name]

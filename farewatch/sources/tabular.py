@@ -7,10 +7,10 @@ scans the sound ones, once for each layout. The few that it would hide or misrea
 
 import json
 import logging
-import math
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from functools import cached_property, partial, reduce
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,9 @@ from farewatch.functions.files import path_order
 from farewatch.operators.variants import Variant
 from farewatch.schemas import LISTING, LONG, TEXT, table
 from farewatch.session import concurrently
-from farewatch.sources.folders import Folder, describe, share_out, work_of
+from farewatch.sources.folders import Folder, describe, share_out
 from farewatch.sources.formats import CsvFile, Layout, ParquetFile, classify, convert
-from farewatch.sources.scans import merged_layouts, scan, spark_can_open
-from farewatch.sources.tables import empty_table
+from farewatch.sources.scans import FileSizes, as_one_table, scan_layouts, spark_can_open
 from farewatch.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -45,6 +44,14 @@ _ORIGIN = table(_path=TEXT, _split=LONG, _row=LONG)
 ORIGIN_COLUMNS = tuple(_ORIGIN.names)
 
 
+class _Overview(NamedTuple):
+    """What planning needs: the distinct columns, the layouts by key, and the paths, which a file scan keeps anyway."""
+
+    columns: list[Row]
+    layouts: dict[int, Layout]
+    files: pa.Table
+
+
 def input_order() -> list[Column]:
     """The order of `TabularFiles.rows`: by path, element by element, then by place in the file."""
     return [path_order(F.col("_path")), F.col("_split"), F.col("_row")]
@@ -80,7 +87,7 @@ class TabularFiles:
     def columns(self) -> dict[str, list[Variant]]:
         """The stored forms of each header in the readable files, in order of first appearance."""
         columns: dict[str, list[Variant]] = {}
-        for number, row in enumerate(self._survey[0]):
+        for number, row in enumerate(self._overview.columns):
             if not row.sound:
                 log.warning("Skipping %d unreadable file(s), such as %s", row.n_files, row.example)
             elif row.name is not None:
@@ -92,37 +99,27 @@ class TabularFiles:
     @property
     def n_leading_columns(self) -> int:
         """How many of the columns the first readable file has."""
-        sound = [row for row in self._survey[0] if row.sound]
+        sound = [row for row in self._overview.columns if row.sound]
         return len({row.name for row in sound if row.first_seen.file == sound[0].first_seen.file} - {None})
 
     def rows(self, headers: Collection[str] | None = None) -> DataFrame:
         """The rows of the readable files: the `ORIGIN_COLUMNS`, and one column per variant of `headers`."""
-        spark, (_, layouts, files) = self.inspected.sparkSession, self._survey
+        spark, layouts = self.inspected.sparkSession, self._overview.layouts
         wanted = {header: forms for header, forms in self.columns.items() if headers is None or header in headers}
-        paths, work, split_bytes = defaultdict(list), {}, spark._jconf.filesMaxPartitionBytes()
-        for key, path, size in zip(*files.to_pydict().values()):
-            paths[layouts.get(key)].append(path)
-            work[path] = work_of(1, size, split_bytes)
-        others = paths.pop(None, [])
-        groups = merged_layouts(paths)
-        parts = concurrently(spark, [partial(scan, spark, self.folder.root, *group, wanted) for group in groups])
+        sizes: dict[Layout | None, FileSizes] = defaultdict(dict)
+        for key, path, size in zip(*self._overview.files.to_pydict().values()):
+            sizes[layouts.get(key)][path] = size
+        others = sizes.pop(None, {})
+        parts = scan_layouts(spark, self.folder.root, sizes, wanted)
         if others:
-            groups.append((None, others))
-            parts.append(self._decoded(self._filled().where(~F.col("key").isin(list(layouts))), wanted))
-
-        # Spark would give even the smallest scan a task for every core.
-        per_work = max(1, spark.sparkContext.defaultParallelism / (sum(work.values()) or 1))
-        tasks = [math.ceil(per_work * sum(map(work.get, own))) for _, own in groups]
+            parts.append((self._decoded(self._filled().where(~F.col("key").isin(list(layouts))), wanted), others))
         types = {form.column: form.data_type for forms in wanted.values() for form in forms}
-        sized = (part.coalesce(n) for part, n in zip(parts, tasks))
-        # This merges no more tasks. It keeps later projections from being copied into every scan and compiled for each.
-        return reduce(DataFrame.union, sized, empty_table(spark, table(_ORIGIN, **types))).coalesce(sum(tasks) + 1)
+        return as_one_table(spark, parts, table(_ORIGIN, **types))
 
     @cached_property
-    def _survey(self) -> tuple[list[Row], dict[int, Layout], pa.Table]:
-        """What planning needs: the distinct columns, the layouts, and the paths that a file scan keeps anyway."""
+    def _overview(self) -> _Overview:
         files = self._filled().select("key", "path", "size_bytes")
-        return tuple(concurrently(files.sparkSession, [self._distinct_columns, self._layouts, files.toArrow]))
+        return _Overview(*concurrently(files.sparkSession, [self._distinct_columns, self._layouts, files.toArrow]))
 
     def _distinct_columns(self) -> list[Row]:
         sound = F.col("error").isNull()
