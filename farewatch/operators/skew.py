@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions.columns import all_of, column, first_case, quoted
+from farewatch.operators.membership import likely_among
 from farewatch.sources.workspace import materialize
 
 HOT_ROWS_SETTING = "spark.farewatch.hotKeyRows"
@@ -121,3 +122,7 @@ class Lookup:
         if self._is_small:
             return join_null_safe(rows, F.broadcast(self.table), self._keys, how)
         return join_groups(rows, self.table, self._keys, how)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The inner join, for when few rows match: a Bloom filter keeps most others out of any shuffle."""
+        return self.join(rows if self._is_small else likely_among(rows, self.table, self._keys[0]))
