@@ -62,7 +62,7 @@ def group_similar_documents(
     originals = materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "originals")
 
     hopeful = Lookup(_hopeful(originals, screened, least).selectExpr("id", "copies", "digest AS wanted"), ["id"])
-    sets = _with_shingles(hopeful.join(texts), shingle_words, 1.0).where("digest = wanted").dropDuplicates(["id"])
+    sets = _with_shingles(hopeful.pick(texts), shingle_words, 1.0).where("digest = wanted").dropDuplicates(["id"])
     ordered = _in_global_order(materialize(sets.drop("digest", "wanted"), "sets"), least)
 
     def probe_tree(tile: pa.Table, n_hosts: int, first_probe: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
