@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from farewatch.llm.ragged import Ragged
 
 # So many windows at once keep all intermediate arrays in the processor's cache.
-_WINDOWS_AT_ONCE = 32
+_WINDOWS_AT_ONCE = 26
+# BLAS multiplies small matrices without repacking them, so the output layer is applied in bands of classes.
+_CLASSES_AT_ONCE = 32
+_CACHE_LINE_BYTES = 64
+_LN_2 = math.log(2)
 
 
 @dataclass(frozen=True)
@@ -81,8 +86,6 @@ class Network:
         shapes = shape.weight_shapes()
         parts = np.split(flat, np.cumsum([math.prod(own) for own in shapes.values()])[:-1])
         self.weights = {name: part.reshape(own) for (name, own), part in zip(shapes.items(), parts)}
-        distances = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
-        self._visible, self._distances = distances >= 0, np.maximum(distances, 0)
 
     @classmethod
     def initial(cls, shape: Shape, random: np.random.Generator) -> Network:
@@ -93,102 +96,215 @@ class Network:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each target, given the inputs up to its place."""
-        result, mask = np.empty(windows.targets.shape, self.flat.dtype), self._mask()
-        bias = self.weights["output_bias"]
-        for start in range(0, len(result), _WINDOWS_AT_ONCE):
-            part = slice(start, start + _WINDOWS_AT_ONCE)
-            logits, targets = self._forward(windows.inputs[part], mask)[-1], windows.targets[part].ravel()
-            totals = _odds(logits, np.exp(bias))[1]
-            chosen = logits.ravel().take(np.arange(0, logits.size, len(bias)) + targets) + bias.take(targets)
-            result[part] = (chosen - np.log(totals)).reshape(-1, self.shape.stride)
-        return result
+        inputs, cells = _in_groups(windows.inputs), _target_cells(windows)
+        chosen, totals = np.empty((2, *cells.shape), self.flat.dtype)
+        self._layers.load(self.weights)
+        with np.errstate(over="ignore", invalid="ignore"):
+            for group, own in enumerate(inputs):
+                chosen[group], totals[group] = self._layers.forward(own, cells[group])
+        return (chosen * _LN_2 - np.log(totals)).reshape(-1, self.shape.stride)[: len(windows.inputs)]
 
     def gradient(self, windows: Windows) -> np.ndarray:
         """The gradient of the real targets' mean negative log probability, laid out like `flat`."""
-        shape, mask, total = self.shape, self._mask(), Network(self.shape, np.zeros_like(self.flat))
-        d_seen = np.empty((*windows.inputs.shape, shape.width), self.flat.dtype)
-        for start in range(0, len(d_seen), _WINDOWS_AT_ONCE):
-            part = slice(start, start + _WINDOWS_AT_ONCE)
-            d_seen[part] = self._backward(windows.take(part), mask, total.weights)
-        rows, columns = windows.inputs.ravel(), d_seen.reshape(-1, shape.width).T
-        total.weights["embedding"].T[:] = [np.bincount(rows, column, shape.input_rows) for column in columns]
-        return total.flat / int(windows.real.sum())
-
-    def _backward(self, windows: Windows, mask: np.ndarray, sums: dict[str, np.ndarray]) -> np.ndarray:
-        """Add these windows' gradients to `sums`, and return that of the embeddings which they read."""
-        shape, weights = self.shape, self.weights
-        *activations, logits = self._forward(windows.inputs, mask)
-        seen, own, queries, attention, scale, gathered, middle, hidden, final = activations
-        # The gradient of the logits is `surprise` times `share` per row and `prior` per column. Applying those two
-        # factors to the narrow matrices beside it spares two passes over the widest array.
-        prior, targets = np.exp(weights["output_bias"]), windows.targets.ravel()
-        surprise, totals = _odds(logits, prior)
-        surprise.ravel()[np.arange(0, surprise.size, len(prior)) + targets] -= totals / prior.take(targets)
-        share = (windows.real.ravel() / totals)[:, None]
-        d_final = surprise.dot((weights["output"] * prior).T.copy()) * share
-        d_hidden = d_final.dot(weights["contract"].T.copy()) * (hidden > 0)
-        d_middle = d_final + d_hidden.dot(weights["expand"].T.copy())
-        d_gathered = d_middle.dot(weights["value"].T.copy()).reshape(queries.shape) * scale
-        d_scores = d_gathered @ np.ascontiguousarray(seen.transpose(0, 2, 1))
-        d_scores -= np.einsum("ij,ij->i", d_gathered.reshape(own.shape), gathered).reshape(scale.shape)
-        d_scores *= attention
-        d_queries = (d_scores @ seen).reshape(own.shape)
-        d_seen = attention.transpose(0, 2, 1) @ d_gathered + d_scores.transpose(0, 2, 1) @ queries
-        d_seen[:, shape.overlap :] += (d_middle + d_queries.dot(weights["query_key"].T.copy())).reshape(queries.shape)
-        sums["query_key"] += own.T.dot(d_queries)
-        sums["distance_bias"] += np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel(), shape.window)
-        sums["value"] += gathered.T.dot(d_middle)
-        sums["expand"] += middle.T.dot(d_hidden)
-        sums["contract"] += hidden.T.dot(d_final)
-        sums["output"] += (final * share).T.dot(surprise) * prior
-        sums["output_bias"] += share.ravel().dot(surprise) * prior
-        return d_seen
-
-    def _mask(self) -> np.ndarray:
-        """What is added to the attention from each scored place to each place of the window; later ones get none."""
-        return np.where(self._visible, self.weights["distance_bias"][self._distances], -np.inf)
-
-    def _forward(self, inputs: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, ...]:
-        shape, weights = self.shape, self.weights
-        seen = weights["embedding"].take(inputs, axis=0)
-        own = seen[:, shape.overlap :].reshape(-1, shape.width)
-        queries = own.dot(weights["query_key"]).reshape(-1, shape.stride, shape.width)
-        scores = queries @ np.ascontiguousarray(seen.transpose(0, 2, 1))
-        scores += mask
-        odds, totals = _odds(scores.reshape(-1, shape.window), np.ones_like(mask[0]))
-        attention, scale = odds.reshape(scores.shape), 1 / totals.reshape(-1, shape.stride, 1)
-        gathered = (attention @ seen * scale).reshape(own.shape)
-        middle = own + gathered.dot(weights["value"])
-        hidden = middle.dot(weights["expand"]).clip(0, np.inf)
-        final = middle + hidden.dot(weights["contract"])
-        return seen, own, queries, attention, scale, gathered, middle, hidden, final, final.dot(weights["output"])
+        inputs, cells = _in_groups(windows.inputs), _target_cells(windows)
+        shares = _in_groups(windows.real).astype(self.flat.dtype).reshape(cells.shape) / int(windows.real.sum())
+        d_seen = np.empty((self.shape.width, *inputs.shape), self.flat.dtype)
+        self._layers.load(self.weights)
+        with np.errstate(over="ignore", invalid="ignore"):
+            for group, own in enumerate(inputs):
+                d_seen[:, group] = self._layers.backward(own, cells[group], shares[group]).transpose(2, 0, 1)
+        total = Network(self.shape, np.empty_like(self.flat))
+        self._layers.hand_over_sums(total.weights)
+        for sums, amounts in zip(total.weights["embedding"].T, d_seen):
+            sums[:] = np.bincount(inputs.ravel(), amounts.ravel(), self.shape.input_rows)
+        return total.flat
+
+    @cached_property
+    def _layers(self) -> _Layers:
+        return _Layers(self.shape, self.flat.dtype)
+
+
+class _Layers:
+    """The passes through a network for one group of windows at a time, in arrays that every group uses again.
+
+    Activations have one column per scored place, so that NumPy's inner loops are long. Logits are taken to base 2,
+    whose powers are the fastest to compute.
+    """
+
+    def __init__(self, shape: Shape, dtype: np.dtype):
+        def array(*sizes: int) -> np.ndarray:
+            return _aligned_zeros(sizes, dtype)
+
+        self.shape, places, width = shape, _WINDOWS_AT_ONCE * shape.stride, shape.width
+        self.seen, self.d_seen, self.d_keys = (array(_WINDOWS_AT_ONCE, shape.window, width) for _ in range(3))
+        self.own, self.queries, self.gathered, self.middle, self.d_final, self.d_gathered = array(6, width, places)
+        self.d_both = array(2 * width, places)
+        self.d_queries, self.d_middle = np.split(self.d_both, 2)
+        self.attention, self.d_scores, self.mask_factors, self.d_mask = array(4, shape.window, places)
+        self.hidden, self.d_hidden, self.zeros = array(3, shape.hidden, places)
+        self.by_place = array(places, width)
+        # The last row of `final` holds ones, which bring in the bias of the output.
+        self.final, self.odds = array(width + 1, places), array(shape.classes, places)
+        self.bands = self.odds.reshape(-1, math.gcd(shape.classes, _CLASSES_AT_ONCE), places)
+        self.ones = np.ones(max(shape.classes, shape.window, width), dtype)
+        distances = np.arange(shape.overlap, shape.window) - np.arange(shape.window)[:, None]
+        self.visible, self.distances = distances >= 0, np.maximum(distances, 0)
+        self.sums = {name: array(*shape.weight_shapes()[name]) for name in ("query_key", "value", "expand", "contract")}
+        self.d_output = array(*self.bands.shape[:2], width + 1)
+
+    def load(self, weights: dict[str, np.ndarray]) -> None:
+        """Take over the weights in the forms that the passes multiply by."""
+        self.weights, self.turned = weights, {name: weights[name].T.copy() for name in self.sums}
+        self.to_queries = self.turned["query_key"] / _LN_2
+        self.to_own = np.vstack([self.turned["query_key"], np.eye(self.shape.width, dtype=self.own.dtype)])
+        output = np.vstack([weights["output"], weights["output_bias"]]).T.copy() / _LN_2
+        self.to_logits = output.reshape(self.d_output.shape)
+        self.mask = np.where(self.visible, weights["distance_bias"][self.distances], -np.inf)
+        self._windowed(self.mask_factors)[:] = np.exp(self.mask)
+
+    def forward(self, inputs: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logit of each place's target, and the total of that place's `odds`."""
+        self.weights["embedding"].take(inputs, axis=0, out=self.seen, mode="clip")
+        self._attend()
+        self._feed_forward()
+        return self._predict(cells)
+
+    def backward(self, inputs: np.ndarray, cells: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Add these targets' gradients, weighted by `shares`, to the sums, and return that of the embeddings read."""
+        self._back_through_prediction(cells, shares, totals=self.forward(inputs, cells)[1])
+        self._back_through_feed_forward()
+        self._back_through_attention()
+        return self._back_to_embeddings()
+
+    def hand_over_sums(self, gradients: dict[str, np.ndarray]) -> None:
+        """Write the gradients of all weights but the embeddings, and start their sums anew."""
+        shape, d_output = self.shape, self.d_output.reshape(self.shape.classes, -1).T
+        d_bias = np.bincount(self.distances.ravel(), self._windowed(self.d_mask).sum(axis=0).ravel(), shape.window)
+        others = {"output": d_output[:-1], "output_bias": d_output[-1], "distance_bias": d_bias}
+        for name, total in (self.sums | others).items():
+            gradients[name][:] = total
+        for total in (*self.sums.values(), self.d_output, self.d_mask):
+            total.fill(0)
+
+    def _attend(self) -> None:
+        """Each scored place gathers from the places of its window up to itself."""
+        self._windowed(self.own)[:] = self.seen[:, self.shape.overlap :].mT
+        queries = self._windowed(np.matmul(self.to_queries, self.own, out=self.queries))
+        scores = np.matmul(self.seen, queries, out=self._windowed(self.attention))
+        np.exp2(self.attention, out=self.attention)
+        self.attention *= self.mask_factors
+        if not _in_range(totals := self._totals(self.attention)):
+            scores[:] = self.seen @ queries + self.mask / _LN_2
+            totals = self._totals(np.exp2(self.attention - self.attention.max(axis=0), out=self.attention))
+        self.attention *= 1 / totals
+        np.matmul(self.seen.mT, scores, out=self._windowed(self.gathered))
+        np.matmul(self.turned["value"], self.gathered, out=self.middle)
+        self.middle += self.own
+
+    def _feed_forward(self) -> None:
+        np.matmul(self.turned["expand"], self.middle, out=self.hidden)
+        np.maximum(self.hidden, self.zeros, out=self.hidden)
+        stream = np.matmul(self.turned["contract"], self.hidden, out=self.final[:-1])
+        stream += self.middle
+        self.final[-1] = 1
+
+    def _predict(self, cells: np.ndarray, shifted: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        np.matmul(self.to_logits, self.final, out=self.bands)
+        if shifted:
+            self.odds -= self.odds.max(axis=0)
+        chosen = self.odds.take(cells)
+        totals = self._totals(np.exp2(self.odds, out=self.odds))
+        return (chosen, totals) if shifted or _in_range(totals) else self._predict(cells, shifted=True)
+
+    def _back_through_prediction(self, cells: np.ndarray, shares: np.ndarray, totals: np.ndarray) -> None:
+        # The gradient of the logits is now `odds` times `scale`, which is cheaper to apply to the narrow arrays.
+        self.odds.ravel()[cells] -= totals
+        scale = shares / totals
+        self.final *= scale
+        self.d_output += self.bands @ self.final.T
+        halves = self.weights["output"].reshape(math.gcd(self.shape.width, 2), -1, self.shape.classes)
+        np.matmul(halves, self.odds, out=self.d_final.reshape(len(halves), -1, len(scale)))
+        self.d_final *= scale
+
+    def _back_through_feed_forward(self) -> None:
+        self.sums["contract"] += self.hidden @ self.d_final.T
+        np.matmul(self.weights["contract"], self.d_final, out=self.d_hidden)
+        self.d_hidden *= self.hidden > 0
+        self.sums["expand"] += self.middle @ self.d_hidden.T
+        np.matmul(self.weights["expand"], self.d_hidden, out=self.d_middle)
+        self.d_middle += self.d_final
+
+    def _back_through_attention(self) -> None:
+        self.sums["value"] += self.gathered @ self.d_middle.T
+        np.matmul(self.weights["value"], self.d_middle, out=self.d_gathered)
+        d_scores = np.matmul(self.seen, self._windowed(self.d_gathered), out=self._windowed(self.d_scores))
+        self.gathered *= self.d_gathered
+        self.d_scores -= self._totals(self.gathered)
+        self.d_scores *= self.attention
+        self.d_mask += self.d_scores
+        np.matmul(self.seen.mT, d_scores, out=self._windowed(self.d_queries))
+        self.sums["query_key"] += self.own @ self.d_queries.T
+
+    def _back_to_embeddings(self) -> np.ndarray:
+        """An embedding served as a value, as a key, and at a scored place also as a query and as the residual."""
+        by_window = self.by_place.reshape(_WINDOWS_AT_ONCE, self.shape.stride, -1)
+        np.matmul(self.d_middle.T, self.turned["value"], out=self.by_place)
+        np.matmul(self._windowed(self.attention), by_window, out=self.d_seen)
+        np.matmul(self.own.T, self.weights["query_key"], out=self.by_place)
+        self.d_seen += np.matmul(self._windowed(self.d_scores), by_window, out=self.d_keys)
+        np.matmul(self.d_both.T, self.to_own, out=self.by_place)
+        self.d_seen[:, self.shape.overlap :] += by_window
+        return self.d_seen
+
+    def _windowed(self, columns: np.ndarray) -> np.ndarray:
+        return columns.reshape(len(columns), _WINDOWS_AT_ONCE, -1).swapaxes(0, 1)
+
+    def _totals(self, columns: np.ndarray) -> np.ndarray:
+        return self.ones[: len(columns)].dot(columns)
 
 
 class Adam:
-    """Gradient steps on a network, in place (Kingma and Ba, 2015)."""
+    """Gradient steps on a network, in place (Kingma and Ba, 2015). The moments are kept as decaying sums."""
 
     def __init__(self, network: Network):
         self._network, self.steps = network, 0
-        self._mean, self._square = np.zeros_like(network.flat), np.zeros_like(network.flat)
+        self._sum, self._squares = np.zeros_like(network.flat), np.zeros_like(network.flat)
 
     def step(self, windows: Windows, rate: float) -> None:
+        work = self._network.gradient(windows)
         # The offset keeps the moments of unused embeddings from decaying into slow subnormal numbers.
-        gradient = self._network.gradient(windows) + 1e-15
+        work += 1e-15
         self.steps += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (np.square(gradient) - self._square)
-        correction = math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
-        self._network.flat -= rate * correction * self._mean / (np.sqrt(self._square) + 1e-8)
+        self._sum *= 0.9
+        self._sum += work
+        self._squares *= 0.99
+        self._squares += np.square(work, out=work)
+        np.sqrt(self._squares, out=work)
+        work += 1e-7
+        np.divide(self._sum, work, out=work)
+        work *= rate * math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
+        self._network.flat -= work
 
 
-def _odds(logits: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The exponentials of the logits, and each row's total with these factors.
+def _in_groups(rows: np.ndarray) -> np.ndarray:
+    """The rows of the windows in groups of equal size, the last one filled up with zeros."""
+    filling = np.zeros((-len(rows) % _WINDOWS_AT_ONCE, rows.shape[1]), rows.dtype)
+    return np.concatenate([rows, filling]).reshape(-1, _WINDOWS_AT_ONCE, rows.shape[1])
 
-    Subtracting each row's maximum is slow, so it is done, in place, only if a total would be out of range.
-    """
-    with np.errstate(over="ignore", invalid="ignore"):
-        totals = (odds := np.exp(logits)).dot(factors)
-    if not 1e-15 < totals.min() <= totals.max() < 1e15:
-        logits -= logits.max(axis=1, keepdims=True)
-        totals = (odds := np.exp(logits)).dot(factors)
-    return odds, totals
+
+def _target_cells(windows: Windows) -> np.ndarray:
+    """For each group, where each place's target stands in a flat array of classes by places."""
+    places = _WINDOWS_AT_ONCE * windows.targets.shape[1]
+    return _in_groups(windows.targets).reshape(-1, places) * places + np.arange(places)
+
+
+def _aligned_zeros(sizes: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An array that starts at a cache line, so that no vector instruction has to read two."""
+    n_bytes = math.prod(sizes) * dtype.itemsize
+    raw = np.zeros(n_bytes + _CACHE_LINE_BYTES, np.uint8)
+    return raw[-raw.ctypes.data % _CACHE_LINE_BYTES :][:n_bytes].view(dtype).reshape(sizes)
+
+
+def _in_range(totals: np.ndarray) -> bool:
+    """Whether odds can do without subtracting each place's largest logit first, which is slow."""
+    return 1e-15 < totals[totals.argmin()] and totals[totals.argmax()] < 1e15

@@ -58,15 +58,39 @@ def test_attention_sees_earlier_places_but_no_later_ones():
     assert changed.tolist() == [False, True, True, True, True, True]
 
 
-def test_the_gradient_equals_finite_differences():
+def place_by_place(network, inputs, targets):
+    """The log probabilities of one window, straight from the definition of the block."""
+    weights = network.weights
+    for place, target in enumerate(targets, network.shape.overlap):
+        seen = weights["embedding"][inputs[: place + 1]]
+        scores = seen @ (seen[-1] @ weights["query_key"]) + weights["distance_bias"][place::-1]
+        middle = seen[-1] + np.exp(scores - np.logaddexp.reduce(scores)) @ seen @ weights["value"]
+        final = middle + np.maximum(middle @ weights["expand"], 0) @ weights["contract"]
+        logits = final @ weights["output"] + weights["output_bias"]
+        yield logits[target] - np.logaddexp.reduce(logits)
+
+
+@pytest.mark.parametrize("shape", [TINY, replace(TINY, width=5), Shape()])
+@pytest.mark.parametrize("magnitude", [3, 300], ids=["ordinary", "overflowing"])
+def test_batched_scores_equal_those_computed_place_by_place(shape, magnitude):
+    generator = np.random.default_rng(21)
+    network = Network(shape, Network.initial(shape, generator).flat.astype(np.float64) * magnitude)
+    windows, _ = overlapping_windows(Ragged.of_lists([generator.integers(7, size=700), [4]], np.int64), shape, 0)
+    expected = [list(place_by_place(network, *window)) for window in zip(windows.inputs, windows.targets)]
+    assert np.allclose(network.log_probabilities(windows), expected)
+
+
+@pytest.mark.parametrize("repeats", [1, 30], ids=["one group of windows", "several"])
+def test_the_gradient_equals_finite_differences(repeats):
     network = tiny_network()
-    windows, _ = overlapping_windows(Ragged.of_lists([[1, 2, 3, 4, 5, 6, 2], [3, 3]], np.int64), TINY, 0)
+    windows, _ = overlapping_windows(Ragged.of_lists([[1, 2, 3, 4, 5, 6, 2] * repeats, [3, 3]], np.int64), TINY, 0)
 
     def loss(step):
         return -Network(TINY, network.flat + step).log_probabilities(windows)[windows.real].mean()
 
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(network.flat))]
     assert np.allclose(network.gradient(windows), slopes, atol=1e-6)
+    assert np.array_equal(network.gradient(windows), tiny_network().gradient(windows))
 
 
 def test_the_next_id_has_a_proper_distribution(model):
