@@ -90,14 +90,17 @@ def pivot_cells(points: np.ndarray, pivots: np.ndarray, n_pivots: np.ndarray, ra
     """For each unit vector, its own cell among the first `n_pivots`, followed by the cells that it visits.
 
     If x lives with pivot p and a partner y with pivot q, then d(x, q) <= d(y, q) + r <= d(y, p) + r <= d(x, p) + 2r.
-    That holds in both directions, so only one of two cells sends visitors. Parity decides which, to even the load.
+    In many dimensions nearly all pivots pass that test. But the way from x to y also crosses the plane halfway
+    between p and q, so x lies within r of that border: d(x, q)² - d(x, p)² <= 2r d(p, q).
+
+    Both hold in either direction, so only one of two cells sends visitors. Parity decides which, to even the load.
     """
-    numbers = np.arange(len(pivots))
-    distances = np.sqrt(np.maximum(2 - 2 * points @ pivots.T, 0))
+    numbers, distances = np.arange(len(pivots)), _distances(points, pivots)
     distances[numbers >= n_pivots[:, None]] = np.inf
-    home = distances.argmin(axis=1, keepdims=True)
-    in_reach = distances <= distances.min(axis=1, keepdims=True) + 2 * radius + _SLACK
-    visits = in_reach & np.where((numbers + home) % 2 == 0, numbers < home, numbers > home)
+    home, nearest = distances.argmin(axis=1, keepdims=True), distances.min(axis=1, keepdims=True)
+    in_reach = distances <= nearest + 2 * radius + _SLACK
+    near_border = distances**2 - nearest**2 <= 2 * radius * _distances(pivots[home[:, 0]], pivots) + _SLACK
+    visits = in_reach & near_border & np.where((numbers + home) % 2 == 0, numbers < home, numbers > home)
     listed = np.hstack([np.ones_like(home, bool), visits])
     return Ragged.of_lengths(np.hstack([home, np.broadcast_to(numbers, visits.shape)])[listed], listed.sum(axis=1))
 
@@ -115,6 +118,11 @@ def _cells(pivots: pa.ChunkedArray, radius: float, vector: Column, n_pivots: Col
     return assign(vector, n_pivots)
 
 
+def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """From each unit vector to each of the others."""
+    return np.sqrt(np.maximum(2 - 2 * points @ others.T, 0))
+
+
 def _on_sphere(matrix: np.ndarray) -> np.ndarray:
     """Rows of length 1. Dividing by the largest component first keeps the squares in range."""
     scaled = matrix.astype(np.float64)

@@ -35,6 +35,28 @@ def test_only_vectors_near_a_border_are_replicated():
     assert 2000 < len(cells.values) < 2300
 
 
+def unit_rows(matrix):
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def test_vectors_that_fill_many_dimensions_visit_few_of_the_cells():
+    points = unit_rows(np.random.default_rng(11).normal(size=(3000, 64)))
+    cells = pivot_cells(points[1000:], points[:1000], np.full(2000, 1000), radius=0.2)
+    assert cells.lengths.mean() < 120
+
+
+@pytest.mark.parametrize("dimensions", [2, 3, 64])
+@pytest.mark.parametrize("angle", [0, 0.01, 0.2, 1.5, math.pi])
+def test_partners_exactly_at_the_radius_meet_in_just_one_cell(dimensions, angle):
+    points, aside = map(unit_rows, np.random.default_rng(12).normal(size=(2, 2000, dimensions)))
+    aside = unit_rows(aside - points * (aside * points).sum(axis=1, keepdims=True))
+    partners, radius = math.cos(angle) * points + math.sin(angle) * aside, 2 * math.sin(angle / 2)
+    pivots = np.vstack([points[:60], points[:4]])
+    cells = (pivot_cells(side, pivots, np.full(2000, 64), radius).to_arrow().to_pylist() for side in (points, partners))
+    for (home, *visited), (other_home, *other_visited) in zip(*cells):
+        assert (home == other_home) + (home in other_visited) + (other_home in visited) == 1
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     linked = [(1, [1.0, 0.0], 7), (1, [1.0, 0.0], 7), (2, [1e300], 7), (3, [1e-300, 0.0, 0.0], 7), (None, [1.0], 7)]
     broken = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 0.0], [math.inf, 0.0]]
