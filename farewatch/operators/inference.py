@@ -22,6 +22,8 @@ _NUMBER = r"\A *+[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][+-]?[0-9]++)? *
 _WHOLE_NUMBER = r"\A *+([+-]?[0-9]++)(?:[.,]0*+)? *+\z"
 _DAY = f"(?:{YEAR}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{2}}/[0-9]{{2}}/{YEAR})"
 _TIME = rf"\A *+{_DAY}(?: {HOUR}:{SIXTY}:{SIXTY}|, {HOUR}:{SIXTY})? *+\z"
+# Every empty cell, number and time fits this looser pattern, which Arrow can apply as well.
+MAYBE_TYPED = r"\A *(?:[ 0-9eE+.,-]*\z|[0-9]+[-/])"
 _COUNTS = ("n_rows", "n_filled", "n_numbers", "n_whole", "n_times")
 
 Columns = Mapping[str, Sequence[Variant]]
@@ -48,10 +50,15 @@ def text_columns(names: Sequence[str]) -> Columns:
     return {name: [Variant(name)] for name in names}
 
 
-def profile(rows: DataFrame, columns: Columns) -> DataFrame:
-    """One row per column, each of which has a text variant: its counts, `inferred_type` and `role`."""
+def profile(rows: DataFrame, columns: Columns, n_rows: int | None = None) -> DataFrame:
+    """One row per column, each of which has a text variant: its counts, `inferred_type` and `role`.
+
+    If the table's `n_rows` are known, only rows with such text are read, so Spark drops the scans that hold none.
+    """
     cell, is_number = F.col("cell"), F.col("cell").rlike(_NUMBER)
     names = {form.column: name for name, variants in columns.items() for form in variants if form.kind == "text"}
+    if n_rows is not None:
+        rows = rows.where(F.coalesce(*map(column, names)).isNotNull())
     from_text = (
         rows.unpivot([], list(map(column, names)), "column_name", "cell")
         .groupBy("column_name")
@@ -66,6 +73,8 @@ def profile(rows: DataFrame, columns: Columns) -> DataFrame:
     )
     from_typed = rows.sparkSession.createDataFrame(pa.Table.from_pylist([_stored(*item) for item in columns.items()]))
     counts = from_text.unionByName(from_typed).groupBy("column_name").agg(*(F.sum(n).alias(n) for n in _COUNTS))
+    if n_rows is not None:
+        counts = counts.withColumn("n_rows", F.lit(n_rows).cast("long"))
     inferred = (
         F.when((F.col("n_filled") > 0) & (F.col("n_filled") == F.col("n_numbers")), "number")
         .when(F.col("n_times") >= F.greatest(F.lit(MIN_TIMES), F.floor(F.col("n_rows") / 10)), "timestamp")
@@ -75,15 +84,23 @@ def profile(rows: DataFrame, columns: Columns) -> DataFrame:
     return counts.withColumn("inferred_type", inferred).withColumn("role", roles[F.col("inferred_type")])
 
 
-def typed_columns(rows: DataFrame, columns: Columns) -> dict[str, Column]:
-    """An expression for each column under its inferred type. Scans the rows once, for one verdict per column."""
-    with_text = {
+def typed_columns(rows: DataFrame, columns: Columns, n_rows: int | None = None) -> dict[str, Column]:
+    """An expression for each column under its inferred type.
+
+    One scan gives a verdict on all text columns that the counts of their variants leave open; without such
+    columns, nothing is scanned. Pass the table's `n_rows` if they are known.
+    """
+    settled = {name for name, variants in columns.items() if _stays_text(variants, n_rows or 0)}
+    undecided = {
         name: variants
         for name, variants in columns.items()
-        if any(variant.kind == "text" and variant.n_values != 0 for variant in variants)
+        if name not in settled and any(variant.kind == "text" and variant.n_values != 0 for variant in variants)
+    }
+    verdicts = {row.column_name: row for row in profile(rows, undecided, n_rows).collect()} if undecided else {}
+    return {
+        name: united(variants) if name in settled else _typed(variants, verdicts.get(name))
+        for name, variants in columns.items()
     }
-    verdicts = {row.column_name: row for row in profile(rows, with_text).collect()} if with_text else {}
-    return {name: _typed(variants, verdicts.get(name)) for name, variants in columns.items()}
 
 
 def promote_text(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -111,6 +128,12 @@ def column_roles(rows: DataFrame, ignore: Sequence[str] = ()) -> tuple[list[str]
     return categories, [field.name for field in fields if isinstance(field.dataType, (NumericType, BooleanType))]
 
 
+def _stays_text(variants: Sequence[Variant], n_rows: int) -> bool:
+    """Whether a cell is known to be no number, and too few of the others can be times."""
+    most_times = sum((form.n_values or 0) - form.n_plain for form in variants if form.kind in ("text", "time"))
+    return any(form.n_plain for form in variants) and most_times < max(MIN_TIMES, n_rows // 10)
+
+
 def _stored(name: str, variants: Sequence[Variant]) -> dict:
     typed = [variant for variant in variants if variant.kind != "text"]
     return {

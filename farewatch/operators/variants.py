@@ -21,6 +21,8 @@ class Variant:
     kind: str = "text"
     data_type: DataType = StringType()
     n_values: int | None = None
+    # How many of a text variant's values are known to be neither empty nor a number nor a time.
+    n_plain: int = 0
 
     def cast(self, target: str) -> Column:
         """The values as another type; instants are read as UTC."""

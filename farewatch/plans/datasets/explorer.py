@@ -11,7 +11,7 @@ from farewatch.functions.columns import column, record
 from farewatch.functions.dates import to_instant
 from farewatch.functions.files import FILE_KINDS, base_name
 from farewatch.operators.categories import top_counts, top_sums
-from farewatch.operators.inference import column_roles, typed_columns
+from farewatch.operators.inference import MAYBE_TYPED, column_roles, typed_columns
 from farewatch.operators.variants import united
 from farewatch.plans.datasets.catalog import choose_files
 from farewatch.schemas import DOUBLE, HEADERS, INSTANT, TEXT, table
@@ -37,7 +37,7 @@ class Explorer:
         folder = Folder.at(spark, location)
         self.catalog = choose_files(list_files(spark, folder, recursive=True), folder.name, kinds, prefix)
         order = [F.col("kind") == "csv", -F.unix_micros("modified_at"), F.col("path")]
-        self.files = TabularFiles(folder, self.catalog.where(F.col("kind").isin(*TABULAR_KINDS)), order)
+        self.files = TabularFiles(folder, self.catalog.where(F.col("kind").isin(*TABULAR_KINDS)), order, MAYBE_TYPED)
 
     def untyped(self) -> DataFrame:
         """All rows united by column name, with the source file. Text, and so every CSV cell, stays text."""
@@ -49,11 +49,12 @@ class Explorer:
     ) -> DataFrame:
         """All rows, or only some headers of them, with each text column typed by its values.
 
-        One scan of the text columns decides their types. `source` turns a row's path into its source file.
+        The inspection has settled the columns of plain text. One scan of the files that hold any other as text
+        decides the rest. `source` turns a row's path into its source file.
         """
         rows = self.files.rows(headers)
         wanted = {name: forms for name, forms in self.files.columns.items() if headers is None or name in headers}
-        return self._with_source(rows, typed_columns(rows, wanted), source)
+        return self._with_source(rows, typed_columns(rows, wanted, self.files.n_rows), source)
 
     def preview(self, headers: Sequence[str] = ()) -> DataFrame:
         """Every row under the chosen headers, in that order, or under the first twelve. No other column is read."""

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -37,7 +38,7 @@ _MOST_LAYOUTS = 256
 # A file that is gone or forbidden is reported as unreadable. Other I/O errors fail the task, which Spark retries.
 _UNAVAILABLE = (FileNotFoundError, PermissionError)
 
-_COLUMN = table(name=TEXT, kind=TEXT, data_type=TEXT, n_nulls=LONG)
+_COLUMN = table(name=TEXT, kind=TEXT, data_type=TEXT, n_nulls=LONG, n_plain=LONG)
 _FILE = table(LISTING, kind=TEXT)
 _FINDINGS = table(n_rows=LONG, columns=ArrayType(_COLUMN), layout=TEXT, error=TEXT)
 _ORIGIN = table(_path=TEXT, _split=LONG, _row=LONG)
@@ -67,11 +68,12 @@ class TabularFiles:
 
     `inspected` has one row per file, with its `n_rows`, `columns` and `layout`, or else its `error`.
     Columns stand in the order of their first appearance when files are taken in `file_order`, by default by path.
+    Given the pattern `maybe_typed`, the inspection also counts the text cells that do not fit it, as `n_plain`.
     """
 
-    def __init__(self, folder: Folder, files: DataFrame, file_order: Sequence[Column] = ()):
+    def __init__(self, folder: Folder, files: DataFrame, file_order: Sequence[Column] = (), maybe_typed: str = ""):
         self.folder, self._file_order = folder, file_order or [path_order(F.col("path"))]
-        self.inspected = materialize(_inspect(share_out(files), folder), "inspection")
+        self.inspected = materialize(_inspect(share_out(files), folder, maybe_typed), "inspection")
 
     def report(self) -> DataFrame:
         """(path, status, n_rows, n_columns, error) per file; status is 'ok', 'empty' or 'unreadable'."""
@@ -93,9 +95,14 @@ class TabularFiles:
             elif row.name is not None:
                 variants = columns.setdefault(row.name, [])
                 if (data_type := _parse_type(row.data_type)) != NullType():
-                    variants.append(Variant(f"_c{number}", row.form, data_type, row.n_values))
+                    variants.append(Variant(f"_c{number}", row.form, data_type, row.n_values, row.n_plain))
         return columns
 
+    @property
+    def n_rows(self) -> int:
+        """How many rows the readable files have."""
+        return int(self._overview.files["n_rows"].to_numpy().sum())
+
     @property
     def n_leading_columns(self) -> int:
         """How many of the columns the first readable file has."""
@@ -107,7 +114,7 @@ class TabularFiles:
         spark, layouts = self.inspected.sparkSession, self._overview.layouts
         wanted = {header: forms for header, forms in self.columns.items() if headers is None or header in headers}
         sizes: dict[Layout | None, FileSizes] = defaultdict(dict)
-        for key, path, size in zip(*self._overview.files.to_pydict().values()):
+        for key, path, size, _ in zip(*self._overview.files.to_pydict().values()):
             sizes[layouts.get(key)][path] = size
         others = sizes.pop(None, {})
         parts = scan_layouts(spark, self.folder.root, sizes, wanted)
@@ -118,7 +125,7 @@ class TabularFiles:
 
     @cached_property
     def _overview(self) -> _Overview:
-        files = self._filled().select("key", "path", "size_bytes")
+        files = self._filled().select("key", "path", "size_bytes", "n_rows")
         return _Overview(*concurrently(files.sparkSession, [self._distinct_columns, self._layouts, files.toArrow]))
 
     def _distinct_columns(self) -> list[Row]:
@@ -129,6 +136,7 @@ class TabularFiles:
             .agg(
                 F.min(F.struct(F.struct(*self._file_order).alias("file"), "place")).alias("first_seen"),
                 F.sum(F.col("n_rows") - F.col("column.n_nulls")).alias("n_values"),
+                F.sum("column.n_plain").alias("n_plain"),
                 F.count("*").alias("n_files"),
                 F.min("path").alias("example"),
             )
@@ -169,7 +177,7 @@ class TabularFiles:
         return share_out(files).select("path", "kind").mapInArrow(read_task, result)
 
 
-def _inspect(files: DataFrame, folder: Folder | None) -> DataFrame:
+def _inspect(files: DataFrame, folder: Folder | None, maybe_typed: str = "") -> DataFrame:
     schema = to_arrow_schema(_FINDINGS)
 
     def attempt(path: str, kind: str, content: bytes | None = None) -> dict:
@@ -179,7 +187,7 @@ def _inspect(files: DataFrame, folder: Folder | None) -> DataFrame:
             return {"error": describe(error)}
         try:
             with stream:
-                return _examined(_reader(stream, kind))
+                return _examined(_reader(stream, kind), maybe_typed)
         except MemoryError as error:
             raise MemoryError(f"{path}: {error}") from error
         except Exception as error:
@@ -204,16 +212,20 @@ def _reader(stream: pa.NativeFile, kind: str) -> ParquetFile | CsvFile:
     return (CsvFile if kind == "csv" else ParquetFile)(stream)
 
 
-def _examined(file: ParquetFile | CsvFile) -> dict:
+def _examined(file: ParquetFile | CsvFile, maybe_typed: str) -> dict:
     batches = file.batches()
     schema = next(batches).schema
-    n_rows, n_nulls = 0, np.zeros(len(schema), np.int64)
+    forms = list(map(classify, schema.types))
+    screened = [place for place, (kind, _) in enumerate(forms) if maybe_typed and kind == "text"]
+    n_rows, n_nulls, n_plain = 0, np.zeros(len(schema), np.int64), [0] * len(schema)
     for batch in batches:
         n_rows += len(batch)
         n_nulls += np.fromiter((values.null_count for values in batch.columns), np.int64)
+        for place in screened:
+            n_plain[place] += pc.match_substring_regex(convert(batch[place], pa.string()), maybe_typed).false_count
     columns = [
-        {"name": name, "kind": kind, "data_type": data_type.json(), "n_nulls": nulls}
-        for name, (kind, data_type), nulls in zip(schema.names, map(classify, schema.types), n_nulls.tolist())
+        {"name": name, "kind": kind, "data_type": data_type.json(), "n_nulls": nulls, "n_plain": plain}
+        for name, (kind, data_type), nulls, plain in zip(schema.names, forms, n_nulls.tolist(), n_plain)
     ]
     return {"n_rows": n_rows, "columns": columns, "layout": file.layout and json.dumps(file.layout)}
 

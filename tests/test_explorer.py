@@ -1,10 +1,13 @@
 """The explorer and the mirror on a small made-up data folder."""
 
 import os
+from dataclasses import replace
 from datetime import datetime, timezone
 
+import pyarrow as pa
 import pytest
 
+from farewatch.operators.inference import profile, typed_columns
 from farewatch.plans.datasets.explorer import Explorer, preview, quick_charts
 from farewatch.plans.datasets.mirror import SyncFailed, copy_by_path, mirror_plan, sync_mirror, sync_outcomes
 from farewatch.schemas import REMOTE_TREE
@@ -66,6 +69,31 @@ def test_stored_values_count_when_text_columns_are_typed(spark, explorer, tmp_pa
     assert_rows(spark.read.parquet(journal.latest("skipped")).select("path"), [("data/latin.csv",), ("data/long.csv",)])
 
 
+def test_the_counts_of_the_inspection_change_no_type(spark, tmp_path):
+    dates = [" 11/09/2025, 10:30 ", "2025-09-11 10:30:00", "2025-09-11", "11/09/2025"]
+    cells = {
+        "numbers": [" +1,5 ", "-.5e3", "", "1E-2", None],
+        "nearly numbers": ["1", "2", "3", "4", "1-e"],
+        "enough dates": [*dates, "logo"],
+        "too few dates": [*dates[:3], "logo", "logo"],
+        "an impossible date": [*dates[:3], "31/02/2025", "logo"],
+        "names": pa.array(["GOL", "123MILHAS", "10:30", "", None]).dictionary_encode(),
+    }
+    files = {"text.parquet": parquet_bytes(cells), "other.parquet": parquet_bytes({"numbers": [1.0] * 35})}
+    explorer = Explorer(spark, write_files(tmp_path / "data", files))
+    combined, rows = explorer.combined().select(*cells), explorer.files.rows()
+    assert [kind for _, kind in combined.dtypes] == ["double", "string", "timestamp_ntz", "string", "string", "string"]
+    unscreened = {name: [replace(form, n_plain=0) for form in explorer.files.columns[name]] for name in cells}
+    assert_rows(combined, rows_of(rows.select(*typed_columns(rows, unscreened).values()).toDF(*cells)))
+
+
+def test_typing_scans_only_the_files_that_hold_a_column_in_doubt_as_text(spark, explorer):
+    files = explorer.files
+    assert list(typed_columns(spark.range(0), {"TRECHO": files.columns["TRECHO"]}, files.n_rows)) == ["TRECHO"]
+    scanned = profile(files.rows(), {"Preço": files.columns["Preço"]}, files.n_rows).inputFiles()
+    assert [path.rpartition(".")[2] for path in scanned] == ["CSV"]
+
+
 def test_the_summary_counts_unreadable_files_but_not_their_rows(explorer):
     metrics = {"parquet_files": 2, "csv_files": 4, "pdf_files": 1, "tabular_files": 6, "rows_loaded": 5}
     sections = {"metrics": metrics, "counts": {None: 3, "GOL": 2}, "sums": {None: 11.25, "GRUREC": 1.5, "A": 0}}
