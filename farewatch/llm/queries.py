@@ -1,4 +1,4 @@
-"""Ready-made corpus queries over the tables `documents`, `labels` and `embeddings` of one folder."""
+"""Ready-made corpus queries over the tables `documents`, `labels`, `benchmark` and `embeddings` of one folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,11 +7,14 @@ from farewatch.llm.defaults import PIECE_MODEL, standard_levels, standard_packin
 from farewatch.llm.jaccard_join import group_similar_documents
 from farewatch.llm.language_id import fit_language_model, identify_languages
 from farewatch.llm.language_model import fit_attention_model, score_with_baseline
+from farewatch.llm.lexical_search import Bm25, rank_documents
 from farewatch.llm.line_dedup import remove_repeated_lines
 from farewatch.llm.mixing import Mixture, mix_sources, word_count
 from farewatch.llm.quality import fit_quality_model, score_quality, with_statistics
+from farewatch.llm.resampling import Features, draw_by_weight, fit_importance_model, with_importance_weights
 from farewatch.llm.subwords import tokenizer_file
 from farewatch.llm.token_counts import count_tokens
+from farewatch.llm.toxicity import fit_toxicity_model, infer_spans, labelled_sample, tag_toxic_spans
 from farewatch.llm.vector_dedup import group_similar_vectors
 from farewatch.llm.vector_search import search_top_k
 from farewatch.llm.vectors import is_finite
@@ -88,6 +91,29 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeated_lines(_documents(spark, tables_dir).select("doc_id", "text"), window=3)
 
 
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each benchmark item the ten documents that BM25 ranks highest, where a leaked item would be found."""
+    docs, items = _documents(spark, tables_dir), _read(spark, tables_dir, "benchmark")
+    return rank_documents(docs, items, k=10, formula=Bm25(k1_tenths=8, b_percent=75))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark's words, and the ranks of a tenth of those with 20 words or more."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    model = fit_importance_model(docs, _read(spark, tables_dir, "benchmark"), Features(longest_run=1, buckets=10_000))
+    weighted = with_importance_weights(docs, model).drop("text")
+    drawn = draw_by_weight(weighted, share=0.1, eligible=F.col("n_words") >= 20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's chance of being toxic and its offending spans, learned from four fifths of the ids' labels."""
+    labels = _read(spark, tables_dir, "labels").where(~_in_fold(0, 5))
+    model = fit_toxicity_model(infer_spans(labelled_sample(_read(spark, tables_dir, "documents"), labels, "toxic")))
+    tagged = tag_toxic_spans(_documents(spark, tables_dir).select("doc_id", "text"), model, threshold=0.5)
+    return tagged.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", "predicted", "spans")
+
+
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 

@@ -118,3 +118,61 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_t
 FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY doc_id, held_out, n
 """
+
+_TERMS = r"""regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+)"""
+
+BENCHMARK_MATCHES = f"""
+WITH held AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY ALL
+),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM held GROUP BY doc_id),
+norms AS (SELECT doc_id, 25 + 75 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM held
+    GROUP BY term
+),
+scored AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, unnest({_TERMS}) AS term FROM benchmark)
+    JOIN weights USING (term) JOIN held USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 10
+"""
+
+# DuckDB has no crc32, so the caller supplies that function.
+RESAMPLED_DOCUMENTS = f"""
+WITH own AS (SELECT doc_id, unnest({_TERMS}) AS term FROM documents),
+wanted AS (SELECT unnest({_TERMS}) AS term FROM benchmark),
+terms AS (
+    SELECT term, crc32(term) % 10000 AS bucket, sum(s) AS s, sum(t) AS t
+    FROM (SELECT term, 1 AS s, 0 AS t FROM own UNION ALL SELECT term, 0, 1 FROM wanted)
+    GROUP BY term
+),
+buckets AS (SELECT bucket, sum(s)::DOUBLE AS s, sum(t)::DOUBLE AS t FROM terms GROUP BY bucket),
+gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM buckets
+),
+weighted AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain::BIGINT), 0)::BIGINT AS weight,
+        ('0x' || sha256('2024:' || doc_id)[:8])::BIGINT::DOUBLE AS h
+    FROM documents LEFT JOIN (own JOIN terms USING (term) JOIN gains USING (bucket)) USING (doc_id)
+    GROUP BY doc_id
+),
+placed AS (
+    SELECT *, weight + floor(-1000 * ln(-ln((h + 0.5) / 4294967296)))::BIGINT AS score,
+        row_number() OVER (PARTITION BY n_features >= 20 ORDER BY score DESC, doc_id) AS place,
+        count(*) FILTER (n_features >= 20) OVER () // 10 AS n_drawn
+    FROM weighted
+)
+SELECT doc_id, n_features, weight, score, CASE WHEN n_features >= 20 AND place <= n_drawn THEN place END AS rank
+FROM placed
+"""

@@ -44,7 +44,8 @@ ODD_TEXTS = [
 CLASHING_NAMES = (
     "row id path tokens score predicted statistics lang_pred words n_tokens n_bytes epoch rest range spans version "
     "n_removed digest size shingles cell vector group copies pool start length offset kept n_links component_id "
-    "number count base_score rank _salt _right_0 a.b"
+    "number count base_score rank _salt _right_0 a.b item terms before weight n_words n_features place takes_part "
+    "draw starts ends cues"
 ).split()
 
 
@@ -65,6 +66,10 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", lowered)
 
 
+def terms_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ".join(words_of(text)))
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
