@@ -7,10 +7,16 @@ from farewatch.functions.files import base_name, dataset_of
 from farewatch.operators.ordering import with_position
 from farewatch.operators.skew import Lookup
 from farewatch.plans.datasets.merger import read_as
-from farewatch.schemas import DOUBLE, TEXT, table
+from farewatch.schemas import DOUBLE, HEADERS, TEXT, table
 from farewatch.sources.tabular import TabularFiles
 
 _OFFER = table(file_name=TEXT, seller=TEXT, price=DOUBLE)
+COMPARED_HEADERS = tuple(HEADERS[name] for name in (*_OFFER.names, "source_path"))
+
+
+def snapshot_order(snapshot: Column) -> list[Column]:
+    """The order in which runs left their snapshots: by name in any folder, however the time is punctuated."""
+    return [F.translate(base_name(snapshot), ":", "-"), snapshot]
 
 
 def snapshot_continuity(files: TabularFiles) -> DataFrame:
@@ -20,9 +26,9 @@ def snapshot_continuity(files: TabularFiles) -> DataFrame:
     is 'cumulative' if nothing was lost, else 'restarted' if nothing was carried, else 'partial'. A cumulative
     snapshot makes its predecessor redundant; a partial one has silently lost history.
     """
-    readable = files.inspected.where("error IS NULL").groupBy(dataset_of(F.col("path")).alias("path"))
-    name = F.translate(base_name(F.col("path")), ":", "-")
-    snapshots = Lookup(with_position(readable.agg(F.sum("n_rows").alias("n_rows")), [name, "path"]), ["path"])
+    readable = files.checked.where("error IS NULL").groupBy(dataset_of(F.col("path")).alias("path"))
+    sized = readable.agg(F.sum("n_rows").alias("n_rows"))
+    snapshots = Lookup(with_position(sized, snapshot_order(F.col("path"))), ["path"])
     rows = read_as(files, table(_OFFER, source_path=TEXT)).withColumn("path", dataset_of(F.col("source_path")))
     offers = _twice(snapshots.join(rows).withColumn("price", F.nanvl("price", F.lit(None))))
     in_both = F.least(F.count_if(_own()), F.count_if(~_own()))

@@ -1,7 +1,7 @@
 """All Parquet and CSV files of a folder as one typed table, and the figures of its dashboard."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,10 @@ from farewatch.operators.inference import MAYBE_TYPED, column_roles, typed_colum
 from farewatch.operators.variants import united
 from farewatch.plans.datasets.catalog import choose_files
 from farewatch.schemas import DOUBLE, HEADERS, INSTANT, TEXT, table
+from farewatch.session import concurrently
 from farewatch.sources.folders import Folder, list_files
 from farewatch.sources.headers import from_headers, stored_headers, under_headers
-from farewatch.sources.journal import Journal
+from farewatch.sources.journal import Draft, Journal
 from farewatch.sources.tabular import TabularFiles
 
 SOURCE_FILE = HEADERS["source_file"]
@@ -25,23 +26,33 @@ TABULAR_KINDS = ("parquet", "csv")
 PREVIEW_COLUMNS = 12
 TOP_COUNTS, TOP_SUMS = 15, 30
 
+_RANKED = table(seller=TEXT, route=TEXT, price=DOUBLE)
+
 
 class Explorer:
     """The files at any depth of a folder, chosen by kind and by a trimmed name prefix in any case.
 
     Columns stand in the order in which they first appear: in Parquet files before CSV files, newest first. The
-    source file follows the columns of the first file.
+    source file follows the columns of the first file. Pass the folder's `listing` if it is at hand.
     """
 
-    def __init__(self, spark: SparkSession, location: str, kinds: Sequence[str] = FILE_KINDS, prefix: str = ""):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | Folder,
+        kinds: Sequence[str] = FILE_KINDS,
+        prefix: str = "",
+        listing: DataFrame | None = None,
+    ):
         folder = Folder.at(spark, location)
-        self.catalog = choose_files(list_files(spark, folder, recursive=True), folder.name, kinds, prefix)
+        listing = list_files(spark, folder, recursive=True) if listing is None else listing
+        self.catalog = choose_files(listing, folder.name, kinds, prefix)
         order = [F.col("kind") == "csv", -F.unix_micros("modified_at"), F.col("path")]
         self.files = TabularFiles(folder, self.catalog.where(F.col("kind").isin(*TABULAR_KINDS)), order, MAYBE_TYPED)
 
     def untyped(self) -> DataFrame:
         """All rows united by column name, with the source file. Text, and so every CSV cell, stays text."""
-        values = {header: united(variants) for header, variants in self.files.columns.items()}
+        values = {header: united(variants) for header, variants in self.files.variants.items()}
         return self._with_source(self.files.rows(), values, base_name)
 
     def combined(
@@ -49,7 +60,7 @@ class Explorer:
     ) -> DataFrame:
         """All rows, or only some headers of them, with each text column typed by its values.
 
-        The inspection has settled the columns of plain text. One scan of the files that hold any other as text
+        A cheap count settles the columns of plain text. One scan of the kinds of file that hold any other as text
         decides the rest. `source` turns a row's path into its source file.
         """
         rows = self.files.rows(headers)
@@ -57,7 +68,7 @@ class Explorer:
         return self._with_source(rows, typed_columns(rows, wanted, self.files.n_rows), source)
 
     def preview(self, headers: Sequence[str] = ()) -> DataFrame:
-        """Every row under the chosen headers, in that order, or under the first twelve. No other column is read."""
+        """Every row under the chosen headers, in that order, or under the first twelve. No other column is typed."""
         shown = headers or self._headers()[:PREVIEW_COLUMNS]
         return preview(self.combined(shown), shown)
 
@@ -69,38 +80,23 @@ class Explorer:
     def export(self, journal: Journal) -> DataFrame:
         """Commit the combined table and the list of skipped files, and return the table as stored."""
         with journal.begin("export") as draft:
-            draft.overwrite("skipped", self.files.skipped())
-            return draft.overwrite("combined", self.combined())
+            return self.write(draft)
+
+    def write(self, draft: Draft) -> DataFrame:
+        """The same as a part of the caller's commit."""
+        skipped = partial(draft.overwrite, "skipped", self.files.skipped())
+        return concurrently(draft.journal.spark, [lambda: draft.overwrite("combined", self.combined()), skipped])[0]
 
     def metrics(self) -> DataFrame:
         """(position, label, amount): the files of each kind, readable or not, and the rows that they hold."""
-        kind = F.col("kind")
-        counts = {
-            **{f"{name}_files": F.count_if(kind == name) for name in FILE_KINDS},
-            "tabular_files": F.count_if(kind.isin(*TABULAR_KINDS)),
-            "rows_loaded": F.coalesce(F.sum("n_rows"), F.lit(0)),
-        }
-        facts = self.catalog.select("kind").unionByName(self.files.report().select("n_rows"), allowMissingColumns=True)
-        labelled = [
-            F.struct(F.lit(position).alias("position"), F.lit(label).alias("label"), n.cast("double").alias("amount"))
-            for position, (label, n) in enumerate(counts.items(), 1)
-        ]
-        return facts.agg(F.array(*labelled).alias("metrics")).select(F.inline("metrics"))
+        return folder_metrics(self.catalog, self.files.n_rows)
 
     def summary(self) -> DataFrame:
         """(section, position, label, amount): the metrics, the top sellers, and the top price sums by route."""
-        schema = table(seller=TEXT, route=TEXT, price=DOUBLE)
-        offers = from_headers(self.combined([HEADERS[name] for name in schema.names]), schema, across_kinds=False)
-        sections = {
-            "metrics": self.metrics(),
-            "counts": top_counts(offers, ["seller"], TOP_COUNTS).select("position", "category", "n_rows"),
-            "sums": top_sums(offers, ["route"], ["price"], TOP_SUMS).select("position", "category", "total"),
-        }
-        labelled = (rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
-        return reduce(DataFrame.union, labelled)
+        return summary_of(self.metrics(), rankings(self.combined([HEADERS[name] for name in _RANKED.names])))
 
     def _headers(self) -> list[str]:
-        headers = [header for header in self.files.columns if header != SOURCE_FILE]
+        headers = [header for header in self.files.variants if header != SOURCE_FILE]
         headers.insert(self.files.n_leading_columns, SOURCE_FILE)
         return headers
 
@@ -109,6 +105,36 @@ class Explorer:
         return rows.select(*under_headers({header: values[header] for header in self._headers() if header in values}))
 
 
+def folder_metrics(catalog: DataFrame, n_rows: int) -> DataFrame:
+    """(position, label, amount): the catalog's files of each kind, and the rows that were loaded from them."""
+    kind = F.col("kind")
+    counts = {
+        **{f"{name}_files": F.count_if(kind == name) for name in FILE_KINDS},
+        "tabular_files": F.count_if(kind.isin(*TABULAR_KINDS)),
+        "rows_loaded": F.lit(n_rows),
+    }
+    labelled = [
+        record(position=F.lit(position), label=F.lit(label), amount=n.cast("double"))
+        for position, (label, n) in enumerate(counts.items(), 1)
+    ]
+    return catalog.agg(F.array(*labelled).alias("metrics")).select(F.inline("metrics"))
+
+
+def rankings(combined: DataFrame) -> DataFrame:
+    """(section, position, label, amount): the 'counts' of the top sellers and the top price 'sums' by route."""
+    offers = from_headers(combined, _RANKED, across_kinds=False)
+    counts = top_counts(offers, ["seller"], TOP_COUNTS).withColumn("total", F.col("n_rows").cast("double"))
+    sections = {"counts": counts, "sums": top_sums(offers, ["route"], ["price"], TOP_SUMS)}
+    columns = "position", "category AS label", "total AS amount"
+    labelled = (rows.selectExpr(f"'{name}' AS section", *columns) for name, rows in sections.items())
+    return reduce(DataFrame.union, labelled)
+
+
+def summary_of(metrics: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The metrics as a section ahead of the rankings."""
+    return metrics.select(F.lit("metrics").alias("section"), "*").union(ranked)
+
+
 def preview(combined: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
     """The columns with the chosen headers, by default the first twelve."""
     names = {header: name for name, header in stored_headers(combined).items()}

@@ -1,8 +1,10 @@
 """Compacting Parquet run files, whose schemas drift, into one dataset."""
 
+import json
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +16,9 @@ from farewatch.operators.ordering import missing_last, sort_for_writing
 from farewatch.operators.variants import united
 from farewatch.schemas import DOUBLE, HEADERS, LONG, OFFER, table
 from farewatch.session import concurrently
-from farewatch.sources.delivery import put_in_place, side_folder
-from farewatch.sources.folders import Folder, list_files
-from farewatch.sources.headers import from_headers, under_headers
+from farewatch.sources.delivery import Replacement, pending_replacements, side_folder
+from farewatch.sources.folders import Folder, fingerprint, list_files
+from farewatch.sources.headers import from_headers, header_of, under_headers
 from farewatch.sources.location import Location
 from farewatch.sources.tables import empty_table, read_folders
 from farewatch.sources.tabular import ORIGIN_COLUMNS, TabularFiles, input_order
@@ -33,7 +35,10 @@ MERGED_OFFER = table(**{field.name: DOUBLE if field.dataType == LONG else field.
 
 @dataclass(frozen=True)
 class MergeReport:
-    """The merged dataset as stored, where it lies, and what went into it. Without a readable file there is none."""
+    """The merged dataset as stored, where it lies, and what went into it. Without a readable file there is none.
+
+    `resumed` tells that an earlier attempt had merged these very files, so that only its last step was left.
+    """
 
     rows: DataFrame
     location: str | None
@@ -41,9 +46,10 @@ class MergeReport:
     n_columns: int = 0
     n_rows_read: int = 0
     n_rows_kept: int = 0
+    resumed: bool = False
 
 
-def list_run_files(spark: SparkSession, location: str, pattern: str, recursive: bool = False) -> DataFrame:
+def list_run_files(spark: SparkSession, location: str | Folder, pattern: str, recursive: bool = False) -> DataFrame:
     """The listing of the Parquet files of a folder whose name matches `pattern`.
 
     A dataset that Spark has stored in parts, such as a run's snapshot, also goes by the name of its folder.
@@ -56,13 +62,18 @@ def list_run_files(spark: SparkSession, location: str, pattern: str, recursive:
 
 
 def find_run_files(
-    spark: SparkSession, location: str, pattern: str = "*.parquet", recursive: bool = False
+    spark: SparkSession,
+    location: str | Folder,
+    pattern: str = "*.parquet",
+    recursive: bool = False,
+    headers: Collection[str] | None = None,
 ) -> TabularFiles:
-    """Those files, each inspected to its end."""
-    return TabularFiles(Folder.at(spark, location), list_run_files(spark, location, pattern, recursive))
+    """Those files, each read and checked to its end. With `headers`, only the cells of those are kept."""
+    folder = Folder.at(spark, location)
+    return TabularFiles(folder, list_run_files(spark, folder, pattern, recursive), headers=headers)
 
 
-def without_output(listing: DataFrame, location: str, out: str) -> DataFrame:
+def without_output(listing: DataFrame, location: str | Folder, out: str) -> DataFrame:
     """The listing of the folder at `location` without `out` and what lies under it."""
     spark = listing.sparkSession
     whole = F.concat(F.lit(Folder.at(spark, location).root), "path", F.lit("/"))
@@ -75,7 +86,7 @@ def unite(files: TabularFiles, headers: Collection[str]) -> tuple[DataFrame, dic
     A header that no file has is null throughout.
     """
     names = {header: f"_h{index}" for index, header in enumerate(dict.fromkeys(headers))}
-    columns = (united(files.columns.get(header, [])).alias(name) for header, name in names.items())
+    columns = (united(files.variants.get(header, [])).alias(name) for header, name in names.items())
     return files.rows(names).select(*ORIGIN_COLUMNS, *columns), names
 
 
@@ -84,61 +95,118 @@ def read_as(files: TabularFiles, schema: StructType, dedupe_on: Sequence[str] =
 
     A `source_path` in the schema is filled with each row's file.
     """
-    rows, names = unite(files, [*(HEADERS[name] for name in schema.names), *dedupe_on])
+    rows, names = unite(files, [*map(header_of, schema.names), *dedupe_on])
     if dedupe_on:
         rows = keep_last(rows, [names[header] for header in dedupe_on], input_order())
     values = {header: F.col(name) for header, name in names.items()} | {HEADERS["source_path"]: F.col("_path")}
     return from_headers(rows.select(*under_headers(values)), schema)
 
 
-def merge(
-    spark: SparkSession,
-    location: str,
-    pattern: str = "*.parquet",
-    recursive: bool = False,
-    out: str | None = None,
-    dedupe_on: Sequence[str] = (),
-    sort_by: Sequence[str] = (),
-    with_source: bool = False,
-    allow_absent_columns: bool = False,
-) -> MergeReport:
-    """Unite the matching files by column name into the Parquet dataset `out`, by default inside the folder.
-
-    `dedupe_on` keeps the last row of each key and `sort_by` sorts stably, both by input order: path,
-    then place in the file. `with_source` adds each row's path. Unreadable files are found before anything
-    is written; they are skipped and reported. `out` itself is never an input.
-
-    A key that no file has is an error, as a misspelt one would drop rows. If allowed, it counts as null.
+@dataclass(frozen=True)
+class Merge:
+    """Unites the matching files by column name into the Parquet dataset `out`, by default inside the folder.
 
-    The dataset is written aside and gets its name once it is complete. An earlier one is kept aside in turn.
+    `dedupe_on` keeps the last row of each key and `sort_by` sorts stably, both by input order: path, then place in
+    the file. `with_source` adds each row's path. `out` itself is never an input. A key that no file has is an error,
+    as a misspelt one would drop rows. If allowed, it counts as null.
     """
-    root = Location(spark, location).qualified()
-    out = Location(spark, out).qualified() if out else f"{root}/{MERGED_NAME}"
-    listing = without_output(list_run_files(spark, location, pattern, recursive), location, out)
-    files = TabularFiles(Folder.at(spark, location), listing)
-    if not files.columns:
-        log.warning("No readable file in %s matches %s; nothing is written", location, pattern)
-        return MergeReport(empty_table(spark, StructType()), None, files.report())
-    absent = [header for header in (*dedupe_on, *sort_by) if header not in files.columns]
-    if absent and not allow_absent_columns:
-        raise ValueError(f"No file has the column(s) {absent}")
-
-    rows = _merged(files, dedupe_on, sort_by, with_source)
-    aside = side_folder(spark, root if out.startswith(f"{root}/") else out)
-    rows.write.parquet(f"{aside}/unfinished")
-    put_in_place(spark, f"{aside}/unfinished", out, aside)
-    stored = read_folders(spark, [out], rows.schema)
-    (n_read,), n_kept = concurrently(spark, [files.inspected.agg(F.sum("n_rows")).first, stored.count])
-    log.info("Read %d rows and wrote %d with %d columns to %s", n_read, n_kept, len(files.columns), out)
-    return MergeReport(stored, out, files.report(), len(files.columns), n_read, n_kept)
+
+    spark: SparkSession
+    location: str | Folder
+    pattern: str = "*.parquet"
+    recursive: bool = False
+    out: str | None = None
+    dedupe_on: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    with_source: bool = False
+    allow_absent_columns: bool = False
+
+    def run(self) -> MergeReport:
+        """Damaged files are skipped and reported. Failing storage raises, and the earlier output stays as it is.
+
+        If an earlier merge was stopped while it replaced the output, that is completed first. Unless the files or
+        the options have changed since, nothing else is left to do.
+        """
+        stopped = self.complete_stopped()
+        listing = self._listing()
+        if stopped and stopped.notes["inputs"] == self._inputs(listing):
+            return self._report(stopped, resumed=True)
+        files = TabularFiles(self._folder, listing)
+        if replacement := self._write_aside(files, listing):
+            replacement.complete(self.spark)
+            return self._report(replacement)
+        return MergeReport(empty_table(self.spark, StructType()), None, files.report())
+
+    def stage(self) -> Replacement | None:
+        """All of a merge but the exchange of the output, which the caller or the next `run` may complete."""
+        self.complete_stopped()
+        listing = self._listing()
+        return self._write_aside(TabularFiles(self._folder, listing), listing)
+
+    def complete_stopped(self) -> Replacement | None:
+        """Complete a recorded replacement of this output, if there is one, from that record alone."""
+        stopped = next((r for r in pending_replacements(self.spark, self._home) if r.target == self._target), None)
+        if stopped:
+            log.warning("Completing the interrupted replacement of %s", self._target)
+            stopped.complete(self.spark)
+        return stopped
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder.at(self.spark, self.location)
+
+    @cached_property
+    def _target(self) -> str:
+        return Location(self.spark, self.out).qualified() if self.out else f"{self._folder.location}/{MERGED_NAME}"
+
+    @property
+    def _home(self) -> str:
+        """The folder next to which the unfinished and the replaced datasets lie."""
+        return self._folder.location if self._target.startswith(f"{self._folder.location}/") else self._target
+
+    def _listing(self) -> DataFrame:
+        matching = list_run_files(self.spark, self._folder, self.pattern, self.recursive)
+        return without_output(matching, self._folder, self._target)
+
+    def _inputs(self, listing: DataFrame) -> str:
+        options = [*self.dedupe_on], [*self.sort_by], self.with_source
+        return json.dumps([self._folder.location, fingerprint(listing), *options])
+
+    def _write_aside(self, files: TabularFiles, listing: DataFrame) -> Replacement | None:
+        """The dataset, the account of its files beside it, and last the record of what is to happen with it."""
+        if not files.variants:
+            log.warning("No readable file in %s matches %s; nothing is written", self._folder.location, self.pattern)
+            return None
+        absent = [header for header in (*self.dedupe_on, *self.sort_by) if header not in files.variants]
+        if absent and not self.allow_absent_columns:
+            raise ValueError(f"No file has the column(s) {absent}")
+        rows = _merged(files, self.dedupe_on, self.sort_by, self.with_source)
+        aside, tables = side_folder(self.spark, self._home), {"merged": rows, "files": files.report()}
+        writes = [partial(written.write.parquet, f"{aside}/{name}") for name, written in tables.items()]
+        *_, inputs = concurrently(self.spark, [*writes, partial(self._inputs, listing)])
+        n_kept = read_folders(self.spark, [f"{aside}/merged"], rows.schema).count() if self.dedupe_on else files.n_rows
+        schemas = {name: written.schema.jsonValue() for name, written in tables.items()}
+        notes = {"inputs": inputs, "counts": [len(files.variants), files.n_rows, n_kept], **schemas}
+        return Replacement(f"{aside}/merged", self._target, aside, notes).record(self.spark)
+
+    def _report(self, done: Replacement, resumed: bool = False) -> MergeReport:
+        log.info("%s has %d columns; of %d rows read, %d were kept", done.target, *done.notes["counts"])
+        stored = {"merged": done.target, "files": f"{done.aside}/files"}
+        rows, files = (read_folders(self.spark, [at], StructType.fromJson(done.notes[n])) for n, at in stored.items())
+        return MergeReport(rows, done.target, files, *done.notes["counts"], resumed)
+
+
+def merge(spark: SparkSession, location: str | Folder, *options: object, **named: object) -> MergeReport:
+    """Run a `Merge` of the folder with these options."""
+    return Merge(spark, location, *options, **named).run()
 
 
 def audit(files: TabularFiles, dedupe_on: Sequence[str] = OFFER_KEY) -> DataFrame:
     """Per file: its status, its rows and columns, and `n_kept`, its rows that survive deduplication.
 
-    Only the key columns are read again and shuffled.
+    The files need to have been read only with the key's headers.
     """
-    log.info("The files have %d columns once they are united", len(files.columns))
+    log.info("The files have %d columns once they are united", len(files.variants))
     rows, names = unite(files, dedupe_on)
     kept = keep_last(rows, list(names.values()), input_order()).groupBy(F.col("_path").alias("path")).count()
     n_kept = F.when(F.col("status") != "unreadable", F.coalesce("count", F.lit(0)))
@@ -147,12 +215,12 @@ def audit(files: TabularFiles, dedupe_on: Sequence[str] = OFFER_KEY) -> DataFram
 
 
 def _merged(files: TabularFiles, dedupe_on: Sequence[str], sort_by: Sequence[str], with_source: bool) -> DataFrame:
-    rows, names = unite(files, [*files.columns, *dedupe_on, *sort_by])
+    rows, names = unite(files, [*files.variants, *dedupe_on, *sort_by])
     if dedupe_on:
         rows = keep_last(rows, [names[header] for header in dict.fromkeys(dedupe_on)], input_order())
     if sort_by:
         rows = sort_for_writing(rows, [*missing_last(rows, [names[header] for header in sort_by]), *input_order()])
-    values = {header: F.col(names[header]) for header in files.columns}
+    values = {header: F.col(names[header]) for header in files.variants}
     if with_source:
         values[HEADERS["source_path"]] = F.col("_path")
     return rows.select(*under_headers(values))

@@ -9,9 +9,9 @@ from farewatch.plans.datasets.catalog import choose_files, inventory, schema_dri
 from farewatch.plans.datasets.mirror import mirror_plan, sync_mirror
 from farewatch.plans.defaults import RUN_ID
 from farewatch.schemas import REPORT_CELLS
+from farewatch.sources.inspection import inspect_contents
 from farewatch.sources.journal import Journal
 from farewatch.sources.tables import read_table, spread
-from farewatch.sources.tabular import inspect_contents
 from farewatch.sources.workspace import work_folder, write_and_read
 
 SEARCH_TEXT = " Ofertas "

@@ -1,5 +1,16 @@
-"""Putting a finished dataset into a folder that other people and jobs read by listing it."""
+"""Putting a finished dataset into a folder that other people and jobs read by listing it.
 
+A file system cannot exchange two folders in one step. So the intent is recorded first, and whoever starts next
+completes a replacement that was cut short:
+
+    <folder>.aside/_pending/<attempt>    what is to replace what
+    <folder>.aside/<attempt>/            what was replaced, and in the end that record
+
+Nothing is removed. One job at a time may replace a given target.
+"""
+
+import json
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -7,14 +18,58 @@ from pyspark.sql import SparkSession
 from farewatch.sources.location import Location
 
 
+@dataclass(frozen=True)
+class Replacement:
+    """The intent to give the complete dataset `written` the name `target`, and to keep what had it under `aside`.
+
+    `notes` are for whoever completes it. Each step is safe to repeat, also where a rename moves one file at a time.
+    """
+
+    written: str
+    target: str
+    aside: str
+    notes: dict = field(default_factory=dict)
+
+    def record(self, spark: SparkSession) -> "Replacement":
+        """Store the intent. From here on the replacement will happen, now or at a later start."""
+        draft = Location(spark, f"{self.aside}/intent.draft")
+        draft.create(json.dumps(asdict(self)))
+        draft.rename(self._pending)
+        return self
+
+    def vacate(self, spark: SparkSession) -> None:
+        """Move whatever has the name aside, and note that anything found under it later is the new dataset."""
+        earlier, vacated = Location(spark, self.target), Location(spark, f"{self.aside}/vacated")
+        if not vacated.exists():
+            if earlier.exists():
+                earlier.rename(f"{self.aside}/replaced-{uuid4().hex[:8]}/{earlier.path.getName()}")
+            vacated.create()
+
+    def complete(self, spark: SparkSession) -> None:
+        """Do all that is left to do, and retire the record."""
+        self.vacate(spark)
+        written, target = Location(spark, self.written), Location(spark, self.target)
+        if not target.exists():
+            written.rename(self.target)
+        elif left := written.names():
+            for name in sorted(set(left) - set(target.names())):
+                Location(spark, f"{self.written}/{name}").rename(f"{self.target}/{name}")
+            written.rename(f"{self.aside}/moved-{uuid4().hex[:8]}")
+        Location(spark, self._pending).rename(f"{self.aside}/intent")
+
+    @property
+    def _pending(self) -> str:
+        side, _, attempt = self.aside.rpartition("/")
+        return f"{side}/_pending/{attempt}"
+
+
 def side_folder(spark: SparkSession, folder: str) -> str:
     """An unused location next to a folder: on the same file system, yet out of sight of whoever lists the folder."""
     return f"{Location(spark, folder).qualified()}.aside/{uuid4().hex[:12]}"
 
 
-def put_in_place(spark: SparkSession, written: str, target: str, aside: str) -> None:
-    """Give a written dataset its name. Whatever had that name is not removed, but kept under `aside`."""
-    earlier = Location(spark, target)
-    if earlier.exists():
-        earlier.rename(f"{aside}/{earlier.path.getName()}")
-    Location(spark, written).rename(target)
+def pending_replacements(spark: SparkSession, folder: str) -> list[Replacement]:
+    """The replacements that were recorded next to a folder and have not been completed."""
+    pending = f"{Location(spark, folder).qualified()}.aside/_pending"
+    records = (Location(spark, f"{pending}/{name}").read() for name in Location(spark, pending).names())
+    return [Replacement(**json.loads(text)) for text in records]

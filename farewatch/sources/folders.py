@@ -63,20 +63,23 @@ class Folder:
     root: str | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> "Folder":
-        """The folder at a mounted path or at an HDFS, S3, GCS or Azure URI."""
+    def at(cls, spark: SparkSession, location: "str | Folder") -> "Folder":
+        """The folder at a mounted path or at an HDFS, S3, GCS or Azure URI. A ready-made one is left as it is."""
+        if isinstance(location, Folder):
+            return location
         uri = Location(spark, location).qualified()
         file_system, path = open_uri(uri)
         parent, slash, name = path.rstrip("/").rpartition("/")
         return cls(file_system, parent + slash, name, uri.rstrip("/").removesuffix(name))
 
+    @property
+    def location(self) -> str:
+        """The folder as Spark's readers know it."""
+        return self.root + self.name
+
     def open(self, path: str) -> pa.NativeFile:
-        """Open a file for random access. One that fits a task is fetched in a single request."""
-        stream = self.file_system.open_input_file(self._resolve(path))
-        if stream.size() > BYTES_PER_TASK:
-            return stream
-        with stream:
-            return pa.BufferReader(stream.read_buffer())
+        """Open a file for random access."""
+        return self.file_system.open_input_file(self._resolve(path))
 
     @contextmanager
     def create(self, path: str) -> Iterator[pa.NativeFile]:
@@ -164,6 +167,12 @@ def list_files(
     return reduce(DataFrame.union, passes).where(~unseen)
 
 
+def fingerprint(listing: DataFrame) -> str:
+    """A short text that changes when a listed file comes, goes, or changes its size or its modification time."""
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), *LISTING.names)) for seed in (0, 1))
+    return ":".join(map(str, listing.agg(F.count("*"), *hashes).first()))
+
+
 def work_of(n_files: int, n_bytes: int, bytes_per_task: int = BYTES_PER_TASK) -> float:
     """How many tasks the reading of some files would fill."""
     return n_files / FILES_PER_TASK + n_bytes / bytes_per_task
@@ -197,21 +206,24 @@ def transfer_each(files: DataFrame, transfer: Transfer) -> DataFrame:
     A retried task calls it again, so it must be safe to repeat.
     """
 
-    def outcome(row: dict) -> str | None:
-        try:
-            transfer(row)
-        except Exception as error:
-            return describe(error)
-        return None
-
     def transfer_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("error", pa.array(map(outcome, batch.to_pylist()), pa.string()))
+            errors = [attempt(transfer, row) for row in batch.to_pylist()]
+            yield batch.append_column("error", pa.array(errors, pa.string()))
 
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
     return materialize(files.repartition(tasks).mapInArrow(transfer_task, table(files.schema, error=TEXT)), "transfers")
 
 
+def attempt(transfer: Transfer, row: dict) -> str | None:
+    """Why a transfer failed, or None if it did not."""
+    try:
+        transfer(row)
+    except Exception as error:
+        return describe(error)
+    return None
+
+
 def describe(error: Exception) -> str:
     """An error as one line for a report."""
     return f"{type(error).__name__}: {' '.join(str(error).split())}"

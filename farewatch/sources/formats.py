@@ -1,4 +1,4 @@
-"""Reading one whole Parquet or CSV file inside a task, to learn whether it is sound and how Spark can scan it.
+"""Opening one Parquet or CSV file inside a task: its columns, how Spark can scan it, and failing that its rows.
 
 Each reader yields an empty batch first, so that a file without rows still shows its columns.
 """
@@ -7,7 +7,8 @@ import codecs
 import csv
 import io
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -24,6 +25,7 @@ ROWS_PER_BATCH = 20_000
 CSV_BLOCK_BYTES = 2**20
 # An unclosed quote would otherwise make the rest of a huge file one cell in memory.
 LONGEST_CELL = 2**27
+LONG_RECORD = "a record has more cells than the header"
 
 # The forms of Parquet timestamps that Spark does not return as they are meant.
 NANOS, INT96 = "nanos", "int96"
@@ -33,14 +35,16 @@ _LONE_CR = "\ud800"
 
 
 class Layout(NamedTuple):
-    """What Spark needs to scan a file: each column's (stored name, header, special form, type name), and a delimiter.
+    """What Spark needs to scan a file: each column's (stored name, header, special form, type name).
 
-    `record_end` is given for a CSV file with quoted line breaks, which Spark cannot split at line ends.
+    A CSV file also has a delimiter. If it can be split at line ends, it has the text of its `header_line`; one
+    with quoted line breaks has its `record_end` instead.
     """
 
     fields: tuple[tuple[str, str, str, str], ...]
     delimiter: str | None = None
     record_end: str | None = None
+    header_line: str | None = None
 
     @classmethod
     def from_json(cls, text: str) -> "Layout":
@@ -49,84 +53,114 @@ class Layout(NamedTuple):
 
 
 class ParquetFile:
-    """After `batches` has run, `layout` is set unless the file has types or names that Spark would misread."""
-
-    def __init__(self, stream: pa.NativeFile):
-        self._stream, self.layout = stream, None
-
-    def batches(self, headers: Collection[str] | None = None) -> Iterator[pa.RecordBatch]:
-        """The rows, optionally only under some headers."""
-        file = pq.ParquetFile(self._stream)
-        schema = file.schema_arrow
-        exact = _exact_headers(file)
-        columns = None if headers is None else [name for name in schema.names if exact[name] in headers]
-        yield pa.record_batch([pa.nulls(0, stored) for stored in schema.types], list(map(exact.get, schema.names)))
-        for batch in file.iter_batches(ROWS_PER_BATCH, columns=columns, use_threads=False):
-            batch.validate(full=True)
-            yield batch.rename_columns(list(map(exact.get, batch.schema.names)))
-        old_times = {leaf.path for leaf in file.schema if leaf.physical_type == "INT96"}
+    """The footer gives `schema`, under the exact headers, and the `n_rows` that the pages should hold."""
+
+    def __init__(self, stream: io.RawIOBase):
+        self._file = pq.ParquetFile(stream, pre_buffer=False, page_checksum_verification=True)
+        self._stored, self._headers = self._file.schema_arrow, _exact_headers(self._file)
+        self.schema = pa.schema((self._headers[field.name], field.type) for field in self._stored)
+        self.n_rows = self._file.metadata.num_rows
+
+    def layout(self) -> Layout | None:
+        """None if the file has types or names that Spark would misread."""
+        schema = self._stored
         has_distinct_names = len({name.lower() for name in schema.names if name}) == len(schema)
-        if has_distinct_names and all(map(_is_exact_in_spark, schema.types)):
-            forms = (INT96 if f.name in old_times else NANOS if "timestamp[ns" in str(f.type) else "" for f in schema)
-            type_names = (classify(stored)[1].simpleString() for stored in schema.types)
-            self.layout = Layout(tuple(sorted(zip(exact, exact.values(), forms, type_names))))
+        if not (has_distinct_names and all(map(_is_exact_in_spark, schema.types))):
+            return None
+        old_times = {leaf.path for leaf in self._file.schema if leaf.physical_type == "INT96"}
+        forms = (INT96 if f.name in old_times else NANOS if "timestamp[ns" in str(f.type) else "" for f in schema)
+        type_names = (classify(stored)[1].simpleString() for stored in schema.types)
+        return Layout(tuple(sorted(zip(schema.names, self.schema.names, forms, type_names))))
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        """The rows. A damaged page raises."""
+        yield pa.record_batch([pa.nulls(0, stored) for stored in self.schema.types], self.schema)
+        n_decoded = 0
+        for batch in self._file.iter_batches(ROWS_PER_BATCH, use_threads=False):
+            batch.validate(full=True)
+            n_decoded += len(batch)
+            yield batch.rename_columns(self.schema.names)
+        if n_decoded != self.n_rows:
+            raise ValueError(f"the pages hold {n_decoded} rows and the footer names {self.n_rows}")
 
 
 class CsvFile:
-    """The records of a UTF-8 file, split by the delimiter that the header holds most often.
+    """The records of a UTF-8 file, split by the delimiter that the header holds most often. No header raises.
 
-    Arrow parses the tidy blocks. Only those with short records or stray quotes are read record by record.
-    After `batches` has run, `layout` is set unless Spark's parser would change a cell or drop a record.
+    Either `layout` or `batches` may follow the opening, as both read on from the header.
     """
 
-    def __init__(self, stream: pa.NativeFile):
-        self._stream, self.layout = stream, None
+    n_rows = None
 
-    def batches(self, headers: Collection[str] | None = None) -> Iterator[pa.RecordBatch]:
-        """The cells as text, empty and missing ones null. No header, or a record longer than it, raises."""
+    def __init__(self, stream: io.RawIOBase):
         csv.field_size_limit(LONGEST_CELL)
-        try:
-            yield from self._batches(io.BufferedReader(self._stream, 2**16))
-        except csv.Error as error:
-            if "field limit" in str(error):
-                raise MemoryError(f"a cell has more than {LONGEST_CELL} characters; is a quote left open?") from error
-            raise
-
-    def _batches(self, file: io.BufferedReader) -> Iterator[pa.RecordBatch]:
-        def read_again(start: int) -> bytes:
-            return file.read(file.tell() - file.seek(start))
-
+        self._file = file = io.BufferedReader(stream, 2**16)
         start = file.seek(3 if file.read(3) == codecs.BOM_UTF8 else 0)
         lines = (line.decode().replace("\r", _LONE_CR).replace(_LONE_CR + "\n", "\r\n") for line in file)
         first = next((line for line in lines if line.strip("\r\n")), None)
         if first is None:
             raise ValueError("the file is empty")
-        delimiter = max(DELIMITERS, key=first.count)
-        reader = csv.reader(chain([first], lines), delimiter=delimiter)
-        names = _distinct([name.replace(_LONE_CR, "\r") for name in next(reader)])
-        yield pa.record_batch({name: pa.array([], pa.string()) for name in names})
-
-        header = read_again(start)
-        record_end = "\r\n" if header.endswith(b"\r\n") else "\n"
-        is_plain = header.count(b"\n") <= 1 and _is_plain(header)
-        by_lines = by_records = is_plain and _is_regular(header, delimiter, never_quoted="\r\n")
-        while block := file.read(CSV_BLOCK_BYTES):
-            block += b"" if block.endswith(b"\n") else file.readline()
-            columns = _parse_tidy(block, delimiter, len(names))
+        self._delimiter = max(DELIMITERS, key=first.count)
+        self._records = csv.reader(chain([first], lines), delimiter=self._delimiter)
+        names = _distinct([name.replace(_LONE_CR, "\r") for name in self._next_record()])
+        self.schema, self._header = pa.schema((name, pa.string()) for name in names), self._read_again(start)
+
+    def layout(self) -> Layout | None:
+        """No cell is parsed for this. If the first block has one record per line, the scan judges all the rest.
+
+        Quoted line breaks leave Spark a single task that cannot tell a stray quote or a long record, so the bytes of
+        such a file are screened here to their end. None if it has to be decoded.
+        """
+        header, delimiter, width = self._header, self._delimiter, len(self.schema)
+        fields = tuple((f"c{place}", name, "", "string") for place, name in enumerate(self.schema.names))
+        if not _is_regular(header, delimiter, never_quoted="\r\n"):
+            return None
+        if _is_regular(block := self._next_block(), delimiter, never_quoted="\r\n"):
+            self._file.seek(-1, io.SEEK_END)
+            ends_in_cell = self._file.read(1) == b"\r"
+            return None if ends_in_cell else Layout(fields, delimiter, header_line=header.decode().strip("\r\n"))
+        record_end, block = "\r\n" if header.endswith(b"\r\n") else "\n", header + block
+        while block:
+            n_quotes, pieces = block.count(b'"'), [block]
+            while n_quotes % 2 and len(pieces) < ROWS_PER_BATCH and (line := self._file.readline()):
+                n_quotes += line.count(b'"')
+                pieces.append(line)
+            if header.count(b"\n") > 1 or not _suits_spark(b"".join(pieces), delimiter, record_end, width):
+                return None
+            block = self._next_block()
+        return Layout(fields, delimiter, record_end)
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        """The cells as text, empty and missing ones null. A record longer than the header raises.
+
+        Arrow parses the tidy blocks. Only those with short records or stray quotes are read record by record.
+        """
+        yield pa.RecordBatch.from_pylist([], self.schema)
+        while block := self._next_block():
+            columns = _parse_tidy(block, self._delimiter, len(self.schema))
             if columns is None:
-                start = file.seek(-len(block), io.SEEK_CUR)
-                records = iter(lambda: next(reader, None) if file.tell() < start + len(block) else None, None)
-                columns = _columns(list(filter(None, records)), len(names))
-                block = read_again(start)
-            is_plain = (by_lines or by_records) and _is_plain(block)
-            by_lines = by_lines and is_plain and _is_regular(block, delimiter, never_quoted="\r\n")
-            by_records = by_records and is_plain and _is_regular(block, delimiter, "\r", record_end)
-            yield pa.record_batch(columns, names)
-        if by_lines or by_records:
-            fields = tuple((f"c{place}", name, "", "string") for place, name in enumerate(names))
-            self.layout = Layout(fields, delimiter, None if by_lines else record_end)
+                end = self._file.seek(-len(block), io.SEEK_CUR) + len(block)
+                records = iter(lambda: self._next_record() if self._file.tell() < end else None, None)
+                columns = _columns(list(filter(None, records)), len(self.schema))
+            yield pa.record_batch(columns, self.schema)
 
+    def _next_block(self) -> bytes:
+        block = self._file.read(CSV_BLOCK_BYTES)
+        return block if block.endswith(b"\n") else block + self._file.readline()
 
+    def _next_record(self) -> list[str] | None:
+        try:
+            return next(self._records, None)
+        except csv.Error as error:
+            if "field limit" in str(error):
+                raise MemoryError(f"a cell has more than {LONGEST_CELL} characters; is a quote left open?") from error
+            raise
+
+    def _read_again(self, start: int) -> bytes:
+        return self._file.read(self._file.tell() - self._file.seek(start))
+
+
+@lru_cache
 def classify(stored: pa.DataType) -> tuple[str, DataType]:
     """A stored type's kind (text, integer, float, time or other) and the Spark type that holds its values."""
     if pa.types.is_dictionary(stored):
@@ -162,6 +196,7 @@ def _exact_headers(file: pq.ParquetFile) -> dict[str, str]:
     return {name: noted.get(name, name) for name in file.schema_arrow.names}
 
 
+@lru_cache
 def _is_exact_in_spark(stored: pa.DataType) -> bool:
     """Whether Spark's Parquet reader can give a stored type's values just as `convert` does."""
     if pa.types.is_dictionary(stored):
@@ -178,10 +213,17 @@ def _is_regular(block: bytes, delimiter: str, never_quoted: str = "", record_end
     return pc.match_substring_regex(block, rf"\A(?:{cell}(?:[{delimiter}]|{record_end}))*{cell}\z").as_py()
 
 
-def _is_plain(block: bytes) -> bool:
-    """Spark's parser gives NUL a meaning, and drops the lines that look blank to it."""
-    looks_blank = r'(?m)^(?:[\x00-\x09\x0b\x0c\x0e- ]+|"")\r?$'
-    return b"\0" not in block and not pc.match_substring_regex(block, looks_blank).as_py()
+def _suits_spark(block: bytes, delimiter: str, record_end: str, width: int) -> bool:
+    """Whether whole records are regular and fit the header. Raises unless they are UTF-8.
+
+    Spark's reader of records also gives NUL a meaning, and drops the lines that look blank to it.
+    """
+    text, looks_blank = block.decode(), r'(?m)^(?:[\x00-\x09\x0b\x0c\x0e- ]+|"")\r?$'
+    if "\0" in text or pc.match_substring_regex(block, looks_blank).as_py():
+        return False
+    lines = pc.split_pattern(pc.replace_substring_regex(text, '"[^"]*"', ""), "\n").values
+    fits = pc.max(pc.count_substring(lines, delimiter)).as_py() < width
+    return fits and _is_regular(block, delimiter, "\r", record_end)
 
 
 def _parse_tidy(block: bytes, delimiter: str, width: int) -> list[pa.Array] | None:
@@ -206,7 +248,7 @@ def _parse_tidy(block: bytes, delimiter: str, width: int) -> list[pa.Array] | No
 
 def _columns(records: list[list[str]], width: int) -> list[pa.Array]:
     if max(map(len, records), default=0) > width:
-        raise ValueError("a record has more cells than the header")
+        raise ValueError(LONG_RECORD)
     try:
         rows = pa.array(records, pa.list_(pa.string()))
     except UnicodeEncodeError:

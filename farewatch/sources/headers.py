@@ -32,6 +32,12 @@ def header_of(name: str) -> str:
     return HEADERS.get(name) or re.sub(r"\Atime_([0-9]+)\Z", r"Horário\1", name)
 
 
+def name_of(header: str) -> str:
+    """The other way round."""
+    names = {known: name for name, known in HEADERS.items()}
+    return names.get(header) or re.sub(r"\AHorário([0-9]+)\Z", r"time_\1", header)
+
+
 def under_headers(values: Mapping[str, Column]) -> list[Column]:
     """Each value named by its header."""
     reserved, taken, names = {header.lower() for header in values}, set(), {}
@@ -66,7 +72,7 @@ def from_headers(rows: DataFrame, schema: StructType, across_kinds: bool = True)
         field = stored.get(header_of(name))
         if field is None or not (across_kinds or _kind(field.dataType) == _kind(target)):
             return F.lit(None).cast(target)
-        return _converted(column(field.name), field.dataType, target)
+        return converted(column(field.name), field.dataType, target)
 
     return rows.select(*(value(field.name, field.dataType).alias(field.name, metadata={}) for field in schema))
 
@@ -76,7 +82,8 @@ def _kind(data_type: DataType) -> str:
     return next((kind for kind, types in kinds.items() if isinstance(data_type, types)), "other")
 
 
-def _converted(value: Column, source: DataType, target: DataType) -> Column:
+def converted(value: Column, source: DataType, target: DataType) -> Column:
+    """A stored value as another type, or null if it is none of that type. A date drops the time of day."""
     if source == target:
         return value
     if isinstance(source, TimestampType):

@@ -18,6 +18,10 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self.file_system.getContentSummary(self.path).getLength()
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.path)
 

@@ -1,65 +1,145 @@
-"""Scanning inspected files with Spark's own Parquet and CSV readers, once for all files of a layout."""
+"""Scanning surveyed files with Spark's own readers, which share a large file among many tasks.
+
+A scan does not stop at a flaw. Every row comes with its file, its place and a `_mark`, so that each file can be
+judged afterwards by what it gave.
+"""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from enum import IntEnum
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from farewatch.functions.columns import quoted
+from farewatch.functions.columns import first_case, quoted
+from farewatch.operators.ordering import with_position
 from farewatch.operators.variants import Variant
-from farewatch.schemas import INSTANT, LONG, TEXT
-from farewatch.session import concurrently, temporary_settings
+from farewatch.schemas import INSTANT, LONG, TEXT, table
+from farewatch.session import concurrently
 from farewatch.sources.folders import work_of
 from farewatch.sources.formats import INT96, NANOS, Layout
 from farewatch.sources.tables import empty_table
+from farewatch.sources.workspace import materialize
+
+WAVE_FILES_SETTING = "spark.farewatch.filesPerWave"
+DEFAULT_WAVE_FILES = 100_000
+
+ORIGIN = table(_path=TEXT, _split=LONG, _row=LONG)
 
-# The bytes of each file, by path.
+# The bytes of each file, by path; and some files by their layout.
 FileSizes = dict[str, int]
+Wave = dict[Layout, FileSizes]
+Variants = Mapping[str, Sequence[Variant]]
 
-# Left alone, Spark looks up the paths of a scan with one task for each.
-_LOOKUP_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Each layout may become a scan in a plan.
+_LAYOUTS_PER_WAVE = 128
 # Hadoop's checksummed local file system cannot open a name with a colon, as in a time of day.
 _ANY_NAME = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
     "recursiveFileLookup": True,
 }
-_PARQUET = {"datetimeRebaseMode": "CORRECTED", "int96RebaseMode": "CORRECTED"}
-_CSV = {"header": True, "escape": '"'}
+# A Parquet file that breaks off for whatever reason just gives fewer rows than its footer names.
+_PARQUET = {
+    "ignoreCorruptFiles": True,
+    "ignoreMissingFiles": True,
+    "parquet.page.verify-checksum.enabled": True,
+    "datetimeRebaseMode": "CORRECTED",
+    "int96RebaseMode": "CORRECTED",
+}
 _FILE = "_farewatch_file"
 _WITHOUT_ZONE = "timestampadd(MICROSECOND, {}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
 
 
+class Mark(IntEnum):
+    """What a scanned row is. The greatest mark of a file decides: beside a stray quote, a long line proves nothing."""
+
+    SOUND = 0
+    HEADER = 1
+    TOO_LONG = 2
+    DOUBTFUL = 3
+    NOT_UTF8 = 4
+
+
 def spark_can_open(path: Column) -> Column:
     """Spark hides names that start with '_' or '.', and takes some characters in a path for a pattern."""
     return ~path.rlike(r"/[_.][^/]*\z|\._COPYING_\z|[{}\[\]*?\\\p{Cc}]")
 
 
-def scan_layouts(
-    spark: SparkSession, root: str, files: Mapping[Layout, FileSizes], wanted: Mapping[str, Sequence[Variant]]
-) -> list[tuple[DataFrame, FileSizes]]:
-    """Few scans that together read the files below the location `root`, each with the files that it reads."""
-    groups = _merged(files)
-    lookups = spark.sparkContext.defaultParallelism + int(work_of(sum(map(len, files.values())), 0))
-    with temporary_settings(spark, {_LOOKUP_TASKS_SETTING: str(lookups)}):
-        scans = concurrently(spark, [partial(_scan, spark, root, *group, wanted) for group in groups])
-    return [(rows, sizes) for rows, (_, sizes) in zip(scans, groups)]
-
+def in_waves(files: DataFrame, at_most: int) -> Iterator[Wave]:
+    """The (path, size_bytes, layout) rows of a table of `at_most` so many, one wave at a time.
 
-def as_one_table(spark: SparkSession, parts: Sequence[tuple[DataFrame, FileSizes]], schema: StructType) -> DataFrame:
+    A scan keeps its paths in the application, so a wave has no more than `spark.farewatch.filesPerWave`. The files
+    are numbered by layout, which gives a wave few scans and lets it skip the rest of the stored numbers.
+    """
+    size = int(files.sparkSession.conf.get(WAVE_FILES_SETTING, str(DEFAULT_WAVE_FILES)))
+    stretches = [files]
+    if at_most > size:
+        key = F.xxhash64("layout")
+        numbered = materialize(with_position(files.select("path", "size_bytes", "layout"), [key, "path"]), "waves")
+        stretches = (numbered.where(F.col("position").between(n + 1, n + size)) for n in range(0, at_most, size))
+    sizes = F.map_from_entries(F.collect_list(F.struct("path", "size_bytes")))
+    for stretch in stretches:
+        found = sorted(stretch.groupBy("layout").agg(sizes).collect())
+        while found:
+            yield {Layout.from_json(layout): own for layout, own in found[:_LAYOUTS_PER_WAVE]}
+            del found[:_LAYOUTS_PER_WAVE]
+
+
+def scan_settings(spark: SparkSession, wave: Wave) -> dict[str, str]:
+    """What has to hold while a wave is planned and read.
+
+    Left alone, Spark looks up the paths with one task for each, and refuses timestamps in nanoseconds.
+    """
+    lookups = spark.sparkContext.defaultParallelism + int(work_of(sum(map(len, wave.values())), 0))
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lookups),
+        "spark.sql.legacy.parquet.nanosAsLong": "true",
+    }
+
+
+def scan_parquet(spark: SparkSession, root: str, wave: Wave, variants: Variants, kept: StructType) -> DataFrame:
+    """The `kept` columns and the marks of Parquet files below the location `root`. Every page is decoded."""
+    scans = [(partial(_scan, spark, root, *group, variants), group[1]) for group in _merged(wave)]
+    forms = [form for header in variants for form in variants[header]]
+    texts = "".join(f", {form.column}" for form in forms if form.kind == "text")
+    # Asking for a hash makes Spark read the columns that nobody wants, where damage condemns a file all the same.
+    others = "".join(f", {form.column}" for form in forms if form.column not in kept.names)
+    is_sound = f"is_valid_utf8(concat_ws(' '{texts})) AND xxhash64(1{others}) <> 0"
+    mark = f"IF({is_sound}, {Mark.SOUND}, {Mark.DOUBTFUL}) AS _mark"
+    return _united(spark, scans, variants).selectExpr(*kept.names, mark)
+
+
+def scan_csv(spark: SparkSession, root: str, wave: Wave, variants: Variants, kept: StructType) -> DataFrame:
+    """The same for CSV files. Those with one record per line share a scan if they are of similar width."""
+    by_records, by_lines = {}, defaultdict(dict)
+    for layout, sizes in wave.items():
+        (by_records if layout.record_end else by_lines[(len(layout.fields) // 32).bit_length()])[layout] = sizes
+    scans = [(partial(_scan, spark, root, *group, variants), group[1]) for group in _merged(by_records)]
+    for alike in by_lines.values():
+        sizes = {path: size for own in alike.values() for path, size in own.items()}
+        scans.append((partial(_scan_lines, spark, root, alike, variants), sizes))
+    return _united(spark, scans, variants).selectExpr(*kept.names, "_mark")
+
+
+def _united(spark: SparkSession, scans: Sequence[tuple[partial, FileSizes]], variants: Variants) -> DataFrame:
     """The union of scans, each with tasks in proportion to its files. Spark would give even the smallest all cores."""
     split_bytes = spark._jconf.filesMaxPartitionBytes()
-    works = [work_of(len(sizes), sum(sizes.values()), split_bytes) for _, sizes in parts]
+    works = [work_of(len(sizes), sum(sizes.values()), split_bytes) for _, sizes in scans]
     tasks = [math.ceil(work * max(1, spark.sparkContext.defaultParallelism / sum(works))) for work in works]
-    sized = (rows.coalesce(n) for (rows, _), n in zip(parts, tasks))
-    united = reduce(DataFrame.union, sized, empty_table(spark, schema))
+    sized = (rows.coalesce(n) for rows, n in zip(concurrently(spark, [plan for plan, _ in scans]), tasks))
+    types = {form.column: form.data_type for forms in variants.values() for form in forms}
+    united = reduce(DataFrame.union, sized, empty_table(spark, table(ORIGIN, _mark=IntegerType(), **types)))
     # This merges no more tasks. It keeps later projections from being copied into every scan and compiled for each.
     return united.coalesce(sum(tasks) + 1)
 
 
-def _merged(files: Mapping[Layout, FileSizes]) -> list[tuple[Layout, FileSizes]]:
+def _merged(files: Wave) -> list[tuple[Layout, FileSizes]]:
     """Layouts that split alike and disagree about no column become one.
 
     Spark fills in the columns that a file lacks, but it matches Parquet names in any case.
@@ -77,44 +157,89 @@ def _merged(files: Mapping[Layout, FileSizes]) -> list[tuple[Layout, FileSizes]]
     return groups
 
 
-def _scan(
-    spark: SparkSession, root: str, layout: Layout, paths: Iterable[str], wanted: Mapping[str, Sequence[Variant]]
-) -> DataFrame:
-    """`_path`, `_split`, `_row` and the column of every wanted variant."""
+def _scan(spark: SparkSession, root: str, layout: Layout, paths: Iterable[str], variants: Variants) -> DataFrame:
+    """Parquet files of one layout, or CSV files whose records the survey has screened."""
     fields, values = [], {}
     for name, header, form, type_name in layout.fields:
-        alike = [variant for variant in wanted.get(header, ()) if variant.data_type.simpleString() == type_name]
-        variant = max(alike, key=lambda variant: variant.kind == "text", default=None)
-        if layout.delimiter:
-            fields.append(StructField(name, TEXT))
-        elif variant:
+        alike = [variant for variant in variants.get(header, ()) if variant.data_type.simpleString() == type_name]
+        if variant := max(alike, key=lambda variant: variant.kind == "text", default=None):
             fields.append(StructField(name, {NANOS: LONG, INT96: INSTANT}.get(form, variant.data_type)))
-        if variant:
             values[variant.column] = _as_meant(quoted(name), form, type_name)
-        if form == NANOS:
-            # Without this setting Spark refuses such files; it changes how no other file is read.
-            spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
 
-    reader = spark.read.schema(StructType(fields)).options(**_ANY_NAME)
+    reader, locations = spark.read.schema(StructType(fields)).options(**_ANY_NAME), [root + path for path in paths]
     if layout.delimiter:
-        line_ends = {"multiLine": True, "lineSep": layout.record_end} if layout.record_end else {}
-        rows = reader.options(sep=layout.delimiter, **_CSV, **line_ends).csv([root + path for path in paths])
-        split, row = f"{_FILE}.file_block_start", "monotonically_increasing_id()"
+        records = {"sep": layout.delimiter, "lineSep": layout.record_end, "multiLine": True}
+        rows, place = reader.options(header=True, escape='"', **records).csv(locations), "monotonically_increasing_id()"
     else:
-        rows = reader.options(**_PARQUET).parquet(*(root + path for path in paths))
-        split, row = "0L", f"{_FILE}.row_index"
-    decoded = f"url_decode(replace({_FILE}.file_path, '+', '%2B'))"
-    columns = (
-        f"{values.get(variant.column, 'NULL')} AS {variant.column}" for forms in wanted.values() for variant in forms
-    )
-    return rows.select("*", rows.metadataColumn("_metadata").alias(_FILE)).selectExpr(
-        f"substr(replace({decoded}, ':///', ':/'), {len(root) + 1}) AS _path",
-        f"{split} AS _split",
-        f"{row} AS _row",
-        *columns,
+        rows, place = reader.options(**_PARQUET).parquet(*locations), f"{_FILE}.row_index"
+    columns = (f"{values.get(form.column, 'NULL')} AS {form.column}" for forms in variants.values() for form in forms)
+    return _with_path(rows, root, "0L AS _split", f"{place} AS _row", f"{Mark.SOUND} AS _mark", *columns)
+
+
+def _scan_lines(spark: SparkSession, root: str, files: Wave, variants: Variants) -> DataFrame:
+    """CSV files of any layouts, read as lines so that each record can be judged before Spark's parser splits it.
+
+    Spark's reader of CSV files would drop lines that look blank and mend broken UTF-8 without a word. Both
+    broadcast tables are bounded by the wave.
+    """
+    paths = {path: number for number, sizes in enumerate(files.values()) for path in sizes}
+    wanted = [(header, form.column) for header, forms in variants.items() for form in forms]
+    places = [{field[1]: place for place, field in enumerate(layout.fields)} for layout in files]
+    layouts = {
+        "layout": range(len(files)),
+        "delimiter": [layout.delimiter for layout in files],
+        "header_line": [layout.header_line for layout in files],
+        "width": list(map(len, places)),
+        "places": pa.array([[own.get(header) for header, _ in wanted] for own in places], pa.list_(pa.int32())),
+    }
+    text = spark.read.options(lineSep="\n", **_ANY_NAME).text([root + path for path in paths])
+    line = r"IF(is_valid_utf8(value), IF(endswith(value, '\r'), left(value, length(value) - 1), value), NULL) AS line"
+    lines = _with_path(text, root, f"{_FILE}.file_block_start AS _split", "monotonically_increasing_id() AS _row", line)
+    for known, key in ({"_path": list(paths), "layout": list(paths.values())}, "_path"), (layouts, "layout"):
+        lines = lines.join(F.broadcast(spark.createDataFrame(pa.table(known))), key)
+    records = _as_records(lines.where("NOT line <=> ''"), sorted(set(layouts["delimiter"])), max(layouts["width"]))
+    cells = (f"get(cells, places[{number}]) AS {name}" for number, (_, name) in enumerate(wanted))
+    return records.selectExpr(*ORIGIN.names, "_mark", *cells)
+
+
+def _as_records(lines: DataFrame, delimiters: Sequence[str], widest: int) -> DataFrame:
+    """Add each line's `_mark` and its `cells`. Short records are filled up, as the parser is slow to excuse them."""
+    line, delimiter, n_cells = F.col("line"), F.col("delimiter"), F.col("n_cells")
+    names = [f"c{place}" for place in range(widest)]
+
+    def is_regular(mark: str) -> Column:
+        cell = f'(?:"(?:[^"]++|"")*+"|[^"{mark}]*+)'
+        return line.rlike(rf"\A{cell}(?:{re.escape(mark)}{cell})*+\z")
+
+    def parsed(mark: str) -> Column:
+        filled = F.concat(line, F.repeat(delimiter, widest - n_cells))
+        return F.from_csv(filled, ", ".join(f"{name} string" for name in names), {"sep": mark, "escape": '"'})
+
+    has_stray_quote = line.contains('"') & ~first_case(((delimiter == d, is_regular(d)) for d in delimiters), "boolean")
+    marks = {
+        Mark.NOT_UTF8: line.isNull(),
+        Mark.DOUBTFUL: line.contains("\0") | line.contains("\r") | line.contains("￿") | has_stray_quote,
+        Mark.TOO_LONG: n_cells > F.col("width"),
+        Mark.HEADER: line == F.col("header_line"),
+    }
+    mark = first_case(((holds, int(mark)) for mark, holds in marks.items()), "int").otherwise(int(Mark.SOUND))
+    is_whole = F.col("_mark") <= int(Mark.HEADER)
+    return (
+        lines.selectExpr("*", """IF(contains(line, '"'), regexp_replace(line, '"[^"]*+"', ''), line) AS bare""")
+        .selectExpr("*", "octet_length(bare) - octet_length(replace(bare, delimiter)) + 1 AS n_cells")
+        .withColumn("_mark", mark)
+        .withColumn("record", F.coalesce(*(F.when(is_whole & (delimiter == d), parsed(d)) for d in delimiters)))
+        .selectExpr("*", f"array({', '.join(f'record.{name}' for name in names)}) AS cells")
     )
 
 
+def _with_path(scan: DataFrame, root: str, *columns: str) -> DataFrame:
+    """`_path`, as the listing has it, and then the columns, which may refer to the file's metadata."""
+    decoded = f"url_decode(replace({_FILE}.file_path, '+', '%2B'))"
+    located = scan.select("*", scan.metadataColumn("_metadata").alias(_FILE))
+    return located.selectExpr(f"substr(replace({decoded}, ':///', ':/'), {len(root) + 1}) AS _path", *columns)
+
+
 def _as_meant(value: str, form: str, type_name: str) -> str:
     if form not in (NANOS, INT96):
         return value

@@ -1,56 +1,47 @@
-"""Many Parquet and CSV files with drifting columns, read as one table.
+"""Many Parquet and CSV files with drifting columns, read as one table in which a file counts whole or not at all.
 
-Spark's readers need one schema and one delimiter up front and keep what they read of a file before it broke.
-So the executors first inspect every file to its end, to learn which are sound and what they hold. Spark then
-scans the sound ones, once for each layout. The few that it would hide or misread are decoded whole by a task.
+1. Tasks survey each file's footer or header, since Spark's readers need a schema and a delimiter up front.
+2. Spark scans the files once, in waves of bounded size, into an intermediate table.
+3. Each file is checked by the rows that it gave: against its footer's count, and for the marks of bad records.
+4. A task decodes each file that is still in doubt, or that Spark would hide or misread. That tells damage, for which
+   the file is skipped, from failing storage, which fails the job.
+
+All later reads go to the intermediate table, so they see just what was checked, even if a file changes meanwhile.
 """
 
 import json
 import logging
-from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from functools import cached_property
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import math
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import replace
+from functools import cached_property, partial, reduce
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, NullType, StructField
+from pyspark.sql.types import DataType, IntegerType, NullType, StructField, StructType
 
+from farewatch.functions.columns import first_case
 from farewatch.functions.files import path_order
+from farewatch.operators.skew import Lookup
 from farewatch.operators.variants import Variant
-from farewatch.schemas import LISTING, LONG, TEXT, table
-from farewatch.session import concurrently
-from farewatch.sources.folders import Folder, describe, share_out
-from farewatch.sources.formats import CsvFile, Layout, ParquetFile, classify, convert
-from farewatch.sources.scans import FileSizes, as_one_table, scan_layouts, spark_can_open
-from farewatch.sources.workspace import materialize
+from farewatch.schemas import table
+from farewatch.session import concurrently, temporary_settings
+from farewatch.sources.faults import surfacing_storage_errors
+from farewatch.sources.folders import Folder, work_of
+from farewatch.sources.formats import LONG_RECORD
+from farewatch.sources.inspection import INSPECTED, decode, survey
+from farewatch.sources.scans import ORIGIN, Mark, Wave, in_waves, scan_csv, scan_parquet, scan_settings, spark_can_open
+from farewatch.sources.tables import empty_table
+from farewatch.sources.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
 MAX_COLUMNS = 10_000
-# Each layout may become a scan in the plan. The files of any rarer ones are decoded by tasks.
-_MOST_LAYOUTS = 256
-
-# A file that is gone or forbidden is reported as unreadable. Other I/O errors fail the task, which Spark retries.
-_UNAVAILABLE = (FileNotFoundError, PermissionError)
-
-_COLUMN = table(name=TEXT, kind=TEXT, data_type=TEXT, n_nulls=LONG, n_plain=LONG)
-_FILE = table(LISTING, kind=TEXT)
-_FINDINGS = table(n_rows=LONG, columns=ArrayType(_COLUMN), layout=TEXT, error=TEXT)
-_ORIGIN = table(_path=TEXT, _split=LONG, _row=LONG)
-ORIGIN_COLUMNS = tuple(_ORIGIN.names)
-
-
-class _Overview(NamedTuple):
-    """What planning needs: the distinct columns, the layouts by key, and the paths, which a file scan keeps anyway."""
+ORIGIN_COLUMNS = tuple(ORIGIN.names)
 
-    columns: list[Row]
-    layouts: dict[int, Layout]
-    files: pa.Table
+_SCANS = {"parquet": scan_parquet, "csv": scan_csv}
+_REASONS = {Mark.TOO_LONG: f"ValueError: {LONG_RECORD}", Mark.NOT_UTF8: "UnicodeDecodeError: the text is not UTF-8"}
 
 
 def input_order() -> list[Column]:
@@ -58,87 +49,132 @@ def input_order() -> list[Column]:
     return [path_order(F.col("_path")), F.col("_split"), F.col("_row")]
 
 
-def inspect_contents(files: DataFrame) -> DataFrame:
-    """What `TabularFiles.inspected` tells, for files that are held in a table with their `kind` and `content`."""
-    return _inspect(files, folder=None)
-
-
 class TabularFiles:
-    """The listed files of a folder, each with its `kind`, which is 'parquet' or 'csv'.
+    """The listed files of a folder, each with its `kind`, which is 'parquet' or 'csv'. They are read at once.
 
-    `inspected` has one row per file, with its `n_rows`, `columns` and `layout`, or else its `error`.
-    Columns stand in the order of their first appearance when files are taken in `file_order`, by default by path.
-    Given the pattern `maybe_typed`, the inspection also counts the text cells that do not fit it, as `n_plain`.
+    `checked` has one row per file, with its `n_rows` and `columns`, or else its `error`; it has a `layout` if Spark
+    scanned it. `variants` has the stored forms of each header in the readable files, in the order of their first
+    appearance when files are taken in `file_order`, by default by path. With `headers`, only the cells of those
+    are kept, though damage anywhere still condemns a file.
     """
 
-    def __init__(self, folder: Folder, files: DataFrame, file_order: Sequence[Column] = (), maybe_typed: str = ""):
+    @surfacing_storage_errors()
+    def __init__(
+        self,
+        folder: Folder,
+        files: DataFrame,
+        file_order: Sequence[Column] = (),
+        maybe_typed: str = "",
+        headers: Collection[str] | None = None,
+    ):
         self.folder, self._file_order = folder, file_order or [path_order(F.col("path"))]
-        self.inspected = materialize(_inspect(share_out(files), folder, maybe_typed), "inspection")
+        self._spark, self._maybe_typed, self._headers = files.sparkSession, maybe_typed, headers
+        surveyed, n_files = self._survey(files)
+        waves = in_waves(surveyed.where("layout IS NOT NULL AND NOT n_rows <=> 0"), n_files)
+        found, first = concurrently(self._spark, [partial(self._distinct_columns, surveyed), partial(next, waves, {})])
+        self._forms = {
+            (row.name, row.form, row.data_type): (Variant(f"_c{number}", row.form, data_type), row.file_kinds)
+            for number, row in enumerate(found)
+            if row.name is not None and (data_type := _parse_type(row.data_type)) != NullType()
+        }
+        self.checked, self._parts, is_revised = self._check(surveyed, self._load(chain([first], waves)))
+        self._found = self._distinct_columns(self.checked) if is_revised else found
+        self.variants: dict[str, list[Variant]] = {}
+        for row in self._found:
+            if not row.sound:
+                log.warning("Skipping %d unreadable file(s), such as %s", row.n_files, row.example)
+            elif row.name is not None:
+                self.variants.setdefault(row.name, []).extend(self._forms.get(row[1:4], ())[:1])
 
     def report(self) -> DataFrame:
         """(path, status, n_rows, n_columns, error) per file; status is 'ok', 'empty' or 'unreadable'."""
         status = F.when(F.col("error").isNotNull(), "unreadable").when(F.col("n_rows") == 0, "empty").otherwise("ok")
         n_columns = F.array_size("columns").alias("n_columns")
-        return self.inspected.select("path", status.alias("status"), "n_rows", n_columns, "error")
+        return self.checked.select("path", status.alias("status"), "n_rows", n_columns, "error")
 
     def skipped(self) -> DataFrame:
         """(path, error) of the files that cannot be read."""
-        return self.inspected.where(F.col("error").isNotNull()).select("path", "error")
+        return self.checked.where(F.col("error").isNotNull()).select("path", "error")
+
+    def rows(self, headers: Collection[str] | None = None) -> DataFrame:
+        """The rows of the readable files: the `ORIGIN_COLUMNS`, and one column per variant of `headers`.
+
+        In a Parquet file, `_row` counts from 0 without gaps.
+        """
+        if headers is not None and (dropped := [h for h in headers if h in self.variants and not self._keeps(h)]):
+            raise ValueError(f"The files were read without the column(s) {dropped}")
+        wanted = [header for header in self.variants if self._keeps(header) and (headers is None or header in headers)]
+        schema = table(ORIGIN, **{form.column: form.data_type for header in wanted for form in self.variants[header]})
+        parts = (part.selectExpr(*(n if n in part.columns else "NULL" for n in schema.names)) for part in self._parts)
+        return reduce(DataFrame.union, parts, empty_table(self._spark, schema))
 
     @cached_property
     def columns(self) -> dict[str, list[Variant]]:
-        """The stored forms of each header in the readable files, in order of first appearance."""
-        columns: dict[str, list[Variant]] = {}
-        for number, row in enumerate(self._overview.columns):
-            if not row.sound:
-                log.warning("Skipping %d unreadable file(s), such as %s", row.n_files, row.example)
-            elif row.name is not None:
-                variants = columns.setdefault(row.name, [])
-                if (data_type := _parse_type(row.data_type)) != NullType():
-                    variants.append(Variant(f"_c{number}", row.form, data_type, row.n_values, row.n_plain))
-        return columns
+        """The `variants`. Given the pattern `maybe_typed`, each counts its values and its texts that misfit it."""
+        forms = [form for header, own in self.variants.items() if self._keeps(header) for form in own]
+        if not (self._maybe_typed and forms):
+            return self.variants
+        texts = [form.column for form in forms if form.kind == "text"]
+        plain = (F.count_if(~F.col(name).rlike(self._maybe_typed)) for name in texts)
+        counts = self.rows().agg(*(F.count(form.column) for form in forms), *plain).first()
+        n_values, n_plain = dict(zip(forms, counts)), dict(zip(texts, counts[len(forms) :]))
+        return {
+            header: [replace(form, n_values=n_values.get(form), n_plain=n_plain.get(form.column, 0)) for form in own]
+            for header, own in self.variants.items()
+        }
 
     @property
+    def inspected(self) -> DataFrame:
+        """`checked`, with the `n_nulls` of each file's kept columns."""
+        forms = {"\0".join(key): form for key, (form, _) in self._forms.items() if self._keeps(key[0])}
+        rows = self.rows()
+        pairs = [(F.lit(key), F.count(form.column)) for key, form in forms.items() if form.column in rows.columns]
+        filled = rows.groupBy(F.col("_path").alias("path")).agg(F.create_map(*chain(*pairs)).alias("filled"))
+
+        def with_nulls(column: Column) -> Column:
+            key = F.concat_ws("\0", column["name"], column["kind"], column["data_type"])
+            n_values = F.coalesce(F.try_element_at(F.col("filled").cast("map<string,long>"), key), F.lit(0))
+            is_kept = F.lit(True) if self._headers is None else column["name"].isin(*self._headers)
+            return column.withField("n_nulls", F.when(is_kept, F.col("n_rows") - n_values))
+
+        counted = self.checked.join(filled, "path", "left")
+        return counted.withColumn("columns", F.transform("columns", with_nulls)).drop("filled")
+
+    @cached_property
     def n_rows(self) -> int:
         """How many rows the readable files have."""
-        return int(self._overview.files["n_rows"].to_numpy().sum())
+        return sum(row.n_rows or 0 for row in self._found)
 
     @property
     def n_leading_columns(self) -> int:
         """How many of the columns the first readable file has."""
-        sound = [row for row in self._overview.columns if row.sound]
+        sound = [row for row in self._found if row.sound]
         return len({row.name for row in sound if row.first_seen.file == sound[0].first_seen.file} - {None})
 
-    def rows(self, headers: Collection[str] | None = None) -> DataFrame:
-        """The rows of the readable files: the `ORIGIN_COLUMNS`, and one column per variant of `headers`."""
-        spark, layouts = self.inspected.sparkSession, self._overview.layouts
-        wanted = {header: forms for header, forms in self.columns.items() if headers is None or header in headers}
-        sizes: dict[Layout | None, FileSizes] = defaultdict(dict)
-        for key, path, size, _ in zip(*self._overview.files.to_pydict().values()):
-            sizes[layouts.get(key)][path] = size
-        others = sizes.pop(None, {})
-        parts = scan_layouts(spark, self.folder.root, sizes, wanted)
-        if others:
-            parts.append((self._decoded(self._filled().where(~F.col("key").isin(list(layouts))), wanted), others))
-        types = {form.column: form.data_type for forms in wanted.values() for form in forms}
-        return as_one_table(spark, parts, table(_ORIGIN, **types))
+    def _keeps(self, header: str) -> bool:
+        return self._headers is None or header in self._headers
 
-    @cached_property
-    def _overview(self) -> _Overview:
-        files = self._filled().select("key", "path", "size_bytes", "n_rows")
-        return _Overview(*concurrently(files.sparkSession, [self._distinct_columns, self._layouts, files.toArrow]))
+    def _survey(self, files: DataFrame) -> tuple[DataFrame, int]:
+        """The stored survey and its size. Of a Parquet file only the footer is read, so its bytes are no work."""
+        n_files, n_bytes = files.selectExpr("count(*)", "sum(IF(kind = 'csv', size_bytes, 0))").first()
+        cores = self._spark.sparkContext.defaultParallelism
+        tasks = max(1, min(n_files, max(cores, math.ceil(work_of(n_files, n_bytes or 0)))))
+        layout = F.when(spark_can_open(F.concat(F.lit(self.folder.root), "path")), F.col("layout"))
+        surveyed = survey(files.repartition(tasks), self.folder).withColumn("layout", layout)
+        return materialize(surveyed, "survey"), n_files
 
-    def _distinct_columns(self) -> list[Row]:
+    def _distinct_columns(self, files: DataFrame) -> list[Row]:
+        """One row per (sound, name, form, data_type). A file's rows are counted with its first column."""
         sound = F.col("error").isNull()
         found = (
-            self.inspected.select("*", F.posexplode_outer("columns").alias("place", "column"))
+            files.select("*", F.posexplode_outer("columns").alias("place", "column"))
             .groupBy(sound.alias("sound"), "column.name", F.col("column.kind").alias("form"), "column.data_type")
             .agg(
                 F.min(F.struct(F.struct(*self._file_order).alias("file"), "place")).alias("first_seen"),
-                F.sum(F.col("n_rows") - F.col("column.n_nulls")).alias("n_values"),
-                F.sum("column.n_plain").alias("n_plain"),
-                F.count("*").alias("n_files"),
-                F.min("path").alias("example"),
+                F.expr("array(min(kind), max(kind)) AS file_kinds"),
+                F.expr("sum(IF(place > 0, 0, n_rows)) AS n_rows"),
+                F.expr("count(*) AS n_files"),
+                F.expr("min(path) AS example"),
             )
             .limit(MAX_COLUMNS + 1)
             .collect()
@@ -147,87 +183,90 @@ class TabularFiles:
             raise ValueError(f"The files have over {MAX_COLUMNS} distinct columns; are some without a header?")
         return sorted(found, key=lambda row: row.first_seen)
 
-    def _filled(self) -> DataFrame:
-        """The files with rows, each with the `key` of its layout. Those that Spark cannot open have no layout."""
-        layout = F.when(spark_can_open(F.concat(F.lit(self.folder.root), "path")), F.col("layout"))
-        return self.inspected.where("n_rows > 0").withColumns({"layout": layout, "key": F.xxhash64(layout)})
-
-    def _layouts(self) -> dict[int, Layout]:
-        sizes = self._filled().where("layout IS NOT NULL").groupBy("key", "layout").agg(F.sum("size_bytes").alias("n"))
-        largest = sizes.orderBy(F.desc("n"), "key").limit(_MOST_LAYOUTS).collect()
-        return {row.key: Layout.from_json(row.layout) for row in largest}
-
-    def _decoded(self, files: DataFrame, wanted: Mapping[str, Sequence[Variant]]) -> DataFrame:
-        names = {(header, form.kind, form.data_type): form.column for header in wanted for form in wanted[header]}
-        result = table(_ORIGIN, **{name: data_type for (_, _, data_type), name in names.items()})
-        schema, folder, headers = to_arrow_schema(result), self.folder, set(wanted)
-
-        def read(path: str, kind: str) -> Iterator[pa.RecordBatch]:
-            with folder.open(path) as stream:
-                for split, batch in enumerate(filter(len, _reader(stream, kind).batches(headers))):
-                    size = len(batch)
-                    found = {names.get((f.name, *classify(f.type))): batch[i] for i, f in enumerate(batch.schema)}
-                    found.update(_path=pa.repeat(path, size), _split=pa.repeat(split, size), _row=pa.array(range(size)))
-                    arrays = [convert(found.get(f.name) or pa.nulls(size, f.type), f.type) for f in schema]
-                    yield pa.record_batch(arrays, schema)
-
-        def read_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (rows for batch in batches for file in batch.to_pylist() for rows in read(**file))
-
-        return share_out(files).select("path", "kind").mapInArrow(read_task, result)
-
-
-def _inspect(files: DataFrame, folder: Folder | None, maybe_typed: str = "") -> DataFrame:
-    schema = to_arrow_schema(_FINDINGS)
-
-    def attempt(path: str, kind: str, content: bytes | None = None) -> dict:
-        try:
-            stream = folder.open(path) if folder else pa.BufferReader(content)
-        except _UNAVAILABLE as error:
-            return {"error": describe(error)}
-        try:
-            with stream:
-                return _examined(_reader(stream, kind), maybe_typed)
-        except MemoryError as error:
-            raise MemoryError(f"{path}: {error}") from error
-        except Exception as error:
-            return {"error": describe(error)}
-
-    def inspect(file: dict) -> dict:
-        # A connection that drops in the middle of a large file looks like damage, so an error must repeat to count.
-        found = attempt(**file)
-        return attempt(**file) if "error" in found else found
-
-    def inspect_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            findings = [inspect(file) for file in batch.drop_columns(["size_bytes", "modified_at"]).to_pylist()]
-            arrays = batch.select(_FILE.names).columns + pa.RecordBatch.from_pylist(findings, schema).columns
-            yield pa.record_batch(arrays, _FILE.names + _FINDINGS.names)
-
-    needed = files.select(*_FILE.names, *([] if folder else ["content"]))
-    return needed.mapInArrow(inspect_task, table(_FILE, _FINDINGS))
-
-
-def _reader(stream: pa.NativeFile, kind: str) -> ParquetFile | CsvFile:
-    return (CsvFile if kind == "csv" else ParquetFile)(stream)
-
-
-def _examined(file: ParquetFile | CsvFile, maybe_typed: str) -> dict:
-    batches = file.batches()
-    schema = next(batches).schema
-    forms = list(map(classify, schema.types))
-    screened = [place for place, (kind, _) in enumerate(forms) if maybe_typed and kind == "text"]
-    n_rows, n_nulls, n_plain = 0, np.zeros(len(schema), np.int64), [0] * len(schema)
-    for batch in batches:
-        n_rows += len(batch)
-        n_nulls += np.fromiter((values.null_count for values in batch.columns), np.int64)
-        for place in screened:
-            n_plain[place] += pc.match_substring_regex(convert(batch[place], pa.string()), maybe_typed).false_count
-    columns = [
-        {"name": name, "kind": kind, "data_type": data_type.json(), "n_nulls": nulls, "n_plain": plain}
-        for name, (kind, data_type), nulls, plain in zip(schema.names, forms, n_nulls.tolist(), n_plain)
-    ]
-    return {"n_rows": n_rows, "columns": columns, "layout": file.layout and json.dumps(file.layout)}
+    def _schema(self, kind: str | None = None) -> StructType:
+        """The origin, and the kept variants that occur in files of this kind, or of any."""
+        own = (form for key, (form, kinds) in self._forms.items() if self._keeps(key[0]) and kind in (None, *kinds))
+        return table(ORIGIN, **{form.column: form.data_type for form in own})
+
+    def _load(self, waves: Iterable[Wave]) -> list[DataFrame]:
+        """The marked rows of all waves, as one stored table for each kind of file that has any."""
+        spark, folder, loaded = self._spark, scratch_folder(self._spark, "loaded"), set()
+
+        def store(kind: str, files: Wave, number: int) -> None:
+            variants: dict[str, list[Variant]] = {}
+            for (header, _, _), (form, kinds) in self._forms.items():
+                if kind in kinds:
+                    variants.setdefault(header, []).append(form)
+            rows = _SCANS[kind](spark, self.folder.root, files, variants, self._schema(kind))
+            rows.write.parquet(f"{folder}/{kind}/{number}")
+            loaded.add(kind)
+
+        for number, wave in enumerate(waves):
+            kinds: dict[str, Wave] = {}
+            with temporary_settings(spark, scan_settings(spark, wave)):
+                for layout in list(wave):
+                    kinds.setdefault("csv" if layout.delimiter else "parquet", {})[layout] = wave.pop(layout)
+                concurrently(spark, [partial(store, kind, kinds.pop(kind), number) for kind in list(kinds)])
+        readers = ((spark.read.schema(table(self._schema(kind), _mark=IntegerType())), kind) for kind in sorted(loaded))
+        return [reader.parquet(f"{folder}/{kind}", recursiveFileLookup=True) for reader, kind in readers]
+
+    def _check(self, surveyed: DataFrame, loaded: list[DataFrame]) -> tuple[DataFrame, list[DataFrame], bool]:
+        """The verdicts, the tables that hold the sound rows, and whether the survey may have been wrong or silent."""
+        tallied = materialize(_tallied(surveyed, loaded), "checked")
+        totals = tallied.selectExpr(
+            "count_if(is_doubtful) AS doubtful",
+            "count_if(is_withdrawn) AS withdrawn",
+            "count_if(n_headers > 1) AS with_echoes",
+            "count_if(kind = 'csv') AS uncounted",
+        ).first()
+        checked = tallied.where("NOT is_doubtful").select(*INSPECTED.names)
+
+        def scanned() -> list[DataFrame]:
+            parts = loaded
+            if totals.withdrawn:
+                withdrawn = Lookup(tallied.where("is_withdrawn").selectExpr("path AS _path"), ["_path"])
+                parts = [withdrawn.join(rows, "left_anti") for rows in parts]
+            echoes = list(map(_echoes, parts)) if totals.with_echoes else []
+            return [rows.where(f"_mark = {Mark.SOUND}") for rows in parts] + echoes
+
+        def decoded() -> DataFrame:
+            names = {(key[0], form.kind, form.data_type): form.column for key, (form, _) in self._forms.items()}
+            return materialize(decode(tallied.where("is_doubtful"), self.folder, self._schema(), names), "decoded")
+
+        if not totals.doubtful:
+            return checked, scanned(), bool(totals.uncounted)
+        parts, others = concurrently(self._spark, [scanned, decoded])
+        verdicts = others.where("_path IS NULL").select("_file.*")
+        return checked.union(verdicts), [*parts, others.where("_path IS NOT NULL")], True
+
+
+def _tallied(surveyed: DataFrame, loaded: Sequence[DataFrame]) -> DataFrame:
+    """The survey, corrected by what each file gave. The rows of a file that `is_withdrawn` must not be used."""
+    nothing = empty_table(surveyed.sparkSession, table(ORIGIN, _mark=IntegerType()))
+    marks = reduce(DataFrame.union, (rows.selectExpr("_path AS path", "_mark") for rows in (nothing, *loaded)))
+    measures = "count(*) AS n_scanned", f"count_if(_mark = {Mark.HEADER}) AS n_headers", "max(_mark) AS worst"
+    tallies = surveyed.join(marks.groupBy("path").agg(*map(F.expr, measures)), "path", "left")
+    n_records = F.expr("nvl(n_scanned - least(n_headers, 1), 0)")
+    lost_header = F.expr("by_lines AND nvl(n_headers, 0) = 0")
+    is_amiss = F.expr(f"layout IS NULL OR worst = {Mark.DOUBTFUL}") | lost_header | (n_records != F.col("n_rows"))
+    error = F.coalesce("error", first_case((F.col("worst") == int(mark), why) for mark, why in _REASONS.items()))
+    is_doubtful = (error.isNull() & is_amiss).eqNullSafe(True)
+    return tallies.withColumns(
+        {
+            "n_rows": F.when(error.isNull(), n_records),
+            "columns": F.when(error.isNull(), F.col("columns")),
+            "error": error,
+            "is_doubtful": is_doubtful,
+            "is_withdrawn": F.col("n_scanned").isNotNull() & (error.isNotNull() | is_doubtful),
+        }
+    )
+
+
+def _echoes(rows: DataFrame) -> DataFrame:
+    """The records that read just like their file's header: all such lines but the first."""
+    lines, place = rows.where(f"_mark = {Mark.HEADER}"), F.struct("_split", "_row")
+    headers = lines.groupBy("_path").agg(F.min(place).alias("_header"))
+    return lines.join(headers, "_path").where(place > F.col("_header"))
 
 
 def _parse_type(text: str) -> DataType:

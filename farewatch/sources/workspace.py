@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farewatch.sources.location import Location
 
-# The folders that `materialize` has made inside the innermost `scratch_space` block.
+# The folders that `scratch_folder` has named inside the innermost `scratch_space` block.
 _scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
@@ -37,6 +37,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/farewatch-{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused location for intermediate tables, which the enclosing `scratch_space` block gives back."""
+    folder = work_folder(spark, purpose)
+    _scratch_folders.get([]).append(folder)
+    return folder
+
+
 def write_and_read(rows: DataFrame, location: str) -> DataFrame:
     """Write a new Parquet table and return it as stored."""
     rows.write.parquet(location)
@@ -50,16 +57,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     optimizer the true size when it chooses how to join. Inside a `scratch_space` block, the table
     lasts until the block ends.
     """
-    folder = work_folder(rows.sparkSession, purpose)
-    _scratch_folders.get([]).append(folder)
-    return write_and_read(rows, folder)
+    return write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Give back the tables that the block materializes, so that a job which runs for months does not fill the disk.
 
-    Only the new folders that `materialize` made inside the block are removed. Whatever is needed afterwards
+    Only the new scratch folders that were made inside the block are removed. Whatever is needed afterwards
     must have been written elsewhere.
     """
     folders: list[str] = []
