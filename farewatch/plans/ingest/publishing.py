@@ -1,38 +1,37 @@
 """What a run hands to its users: the consolidated tables, a snapshot, and a report for spreadsheets.
 
-All carry the Portuguese headers. A run's publication is part of its commit, so the consolidated tables change
-at the same instant as the master tables, a run that fails publishes nothing, and earlier snapshots stay as they are.
+All have the columns of the history, under the Portuguese headers. A run's publication is part of its commit, so the
+consolidated tables change at the same instant as the master tables, a run that fails publishes nothing, and earlier
+snapshots stay as they are. A store publishes incrementally: all three outputs reuse the parts of the ones before.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from farewatch.functions.files import is_monitored
+from farewatch.functions.columns import column
 from farewatch.operators.conform import conform
-from farewatch.operators.skew import join_groups
+from farewatch.plans.ingest.consolidation import Consolidation, flag_errors, flagged_schema, monitored_offers
 from farewatch.plans.store import Store
 from farewatch.rules import MONITORED_ROUTES
-from farewatch.schemas import DATE, ERROR, HEADERS, OFFER, TEXT, table
+from farewatch.schemas import DATE, ERROR, OFFER, TEXT, table
 from farewatch.session import concurrently
-from farewatch.sources.delivery import put_in_place, side_folder
+from farewatch.sources.delivery import Replacement, pending_replacements, side_folder
 from farewatch.sources.headers import from_headers, to_headers
 from farewatch.sources.journal import Draft, Journal
+from farewatch.sources.location import Location
 from farewatch.sources.tables import empty_table
 
-YES, NO = "SIM", "NÃO"
 OFFER_SHEET, ERROR_SHEET = "OFERTAS", "ERRO_MONITORAMENTO"
 FLAGGED_ERROR = table(ERROR, in_both=TEXT)
+PUBLISHED_ERROR = table(table(run_id=TEXT), FLAGGED_ERROR)
 
-_SHEETS = {
-    OFFER_SHEET: table(**{field.name: TEXT if field.dataType == DATE else field.dataType for field in OFFER}),
-    ERROR_SHEET: FLAGGED_ERROR,
-}
 # Standard quoting, with white space and line breaks inside cells left exactly as they are.
 _CSV = {
     "header": True,
@@ -42,15 +41,20 @@ _CSV = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# Beside a sheet's files, the names and types of its columns.
+_SHEET_SCHEMA = "_columns.json"
 
 
 @dataclass(frozen=True)
 class Outputs:
-    """What to publish. Each of these but a 'delta' snapshot is as large as the history of the routes.
+    """What to publish.
 
     With a `data_folder`, which must be on the store's file system, the snapshot goes there as 'OFERTAS_<run>.parquet'
-    instead of staying in the store, so that the merger and the explorer find it among the other run files.
+    instead of staying in the store, so that the merger and the explorer find it among the other run files. There it
+    has to stand alone, so a cumulative one is a full copy.
     """
 
     routes: Sequence[str] = MONITORED_ROUTES
@@ -59,25 +63,43 @@ class Outputs:
     report: bool = True
     data_folder: str | None = None
 
-    @property
-    def need_history(self) -> bool:
-        """Whether anything to be published depends on earlier runs."""
-        return self.consolidated or self.report or self.snapshot == "cumulative"
 
+def publish(journal: Journal, offers: DataFrame, errors: DataFrame, run_id: str, outputs: Outputs = Outputs()) -> None:
+    """Publish any two tables in full as of a run: the offers of the monitored routes and the errors of all routes."""
+    monitored, draft = monitored_offers(offers, outputs.routes), journal.begin(run_id)
+
+    def write_errors() -> None:
+        flagged = conform(flag_errors(errors, offers), flagged_schema(errors.schema))
+        if outputs.consolidated and not errors.isEmpty():
+            flagged = draft.overwrite("errors", to_headers(flagged)).toDF(*flagged.columns)
+        if outputs.report:
+            _write_sheet(flagged, draft.location(ERROR_SHEET))
+
+    with draft:
+        writes = [write_errors] if outputs.consolidated or outputs.report else []
+        if outputs.consolidated:
+            writes.append(partial(draft.overwrite, "offers", to_headers(monitored)))
+        if outputs.report:
+            writes.append(partial(_write_sheet, monitored, draft.location(OFFER_SHEET)))
+        if outputs.snapshot == "cumulative" and outputs.consolidated and not outputs.data_folder:
+            draft.link("snapshots", draft.location("offers"))
+        elif outputs.snapshot:
+            own = offers.where(F.col("run_id") == run_id) if outputs.snapshot == "delta" else offers
+            writes.append(partial(_write_snapshot, draft, monitored_offers(own, outputs.routes), outputs))
+        concurrently(journal.spark, writes)
+    deliver_snapshots(journal, outputs)
 
-def flag_errors(errors: DataFrame, offers: DataFrame) -> DataFrame:
-    """The errors with `in_both`: whether their file has any offer, from any run and on any route."""
-    names = offers.where(F.col("file_name").isNotNull()).select("file_name").distinct()
-    flagged = join_groups(errors, names.withColumn("in_both", F.lit(YES)), ["file_name"], "left")
-    return flagged.fillna(NO, ["in_both"])
 
+def publish_store(store: Store, run_id: str, outputs: Outputs = Outputs()) -> None:
+    """Bring a store's publication up to its master tables, reading only what they have gained since the last one.
 
-def publish(journal: Journal, offers: DataFrame, errors: DataFrame, run_id: str, outputs: Outputs = Outputs()) -> None:
-    """Publish the master tables as of a run: the offers of the monitored routes and the errors of all routes."""
-    with journal.begin(run_id) as draft:
-        own = offers.where(F.col("run_id") == run_id) if outputs.snapshot == "delta" else offers
-        _write_outputs(draft, offers, errors, own, outputs)
-    deliver_snapshots(journal, outputs)
+    A delta snapshot has the offers of the run `run_id`, and so has to search the history.
+    """
+    with store.published.begin(run_id) as draft:
+        offers = store.offers()
+        delta = offers.where(F.col("run_id") == run_id) if outputs.snapshot == "delta" else None
+        _extend_outputs(store, draft, {"offers": offers.limit(0), "errors": store.errors().limit(0)}, delta, outputs)
+    deliver_snapshots(store.published, outputs)
 
 
 def stage_publication(
@@ -86,86 +108,126 @@ def stage_publication(
     """Add the publication of the store's history and a run's own rows to that run's commit.
 
     A run that gave no rows publishes nothing once the history has both offers and errors. For a delta snapshot
-    alone the history is not even listed, since a filter by run would still have to open each of its files.
+    alone the history is not even listed.
     """
-    offers, errors = new_offers, new_errors
-    if offers.isEmpty() and errors.isEmpty() and not (store.offers().isEmpty() or store.errors().isEmpty()):
+    if new_offers.isEmpty() and new_errors.isEmpty() and not (store.offers().isEmpty() or store.errors().isEmpty()):
         return
-    if outputs.need_history:
-        offers = store.master.read("offers", new_offers.schema, run.earlier).unionByName(new_offers)
-        errors = store.master.read("errors", new_errors.schema, run.earlier).unionByName(new_errors)
-    _write_outputs(replace(run, journal=store.published), offers, errors, new_offers, outputs)
+    own = {"offers": new_offers, "errors": new_errors}
+    _extend_outputs(store, replace(run, journal=store.published), own, new_offers, outputs)
 
 
 def deliver_snapshots(journal: Journal, outputs: Outputs) -> None:
     """Hand the committed snapshots over to the data folder, including any that a run did not live to hand over."""
     spark, folder = journal.spark, outputs.data_folder
-    for part in journal.parts("outbox") if folder else ():
-        put_in_place(spark, part.location, f"{folder}/OFERTAS_{part.label}.parquet", side_folder(spark, folder))
+    if not folder:
+        return
+    outbox, data = (Location(spark, location).qualified() for location in (f"{journal.root}/outbox", folder))
+    for stopped in pending_replacements(spark, data):
+        if stopped.written.startswith(f"{outbox}/"):
+            stopped.complete(spark)
+    for part in journal.parts("outbox"):
+        written, target = Location(spark, part.location).qualified(), f"{data}/OFERTAS_{part.label}.parquet"
+        Replacement(written, target, side_folder(spark, data)).record(spark).complete(spark)
+
+
+def published_folders(journal: Journal, name: str, run_id: str | None = None) -> list[str]:
+    """The folders that together hold an output, as of the newest publication that has it or that of one run.
+
+    `name` is 'offers', 'errors', 'snapshots' or a sheet. Any Parquet or CSV reader can open them.
+    """
+    of_run = (journal.parts(name, [commit]) for commit in reversed(journal.commits()) if commit.label == run_id)
+    parts = next(filter(None, of_run), []) if run_id else journal.parts(name)
+    return [part.location for part in parts if part.last == parts[-1].last]
 
 
 def published_offers(journal: Journal, schema: StructType = OFFER) -> DataFrame:
     """The consolidated offers."""
-    return _read(journal, journal.latest("offers"), schema)
+    return _read(journal, published_folders(journal, "offers"), schema)
 
 
-def published_errors(journal: Journal) -> DataFrame:
+def published_errors(journal: Journal, schema: StructType = PUBLISHED_ERROR) -> DataFrame:
     """The consolidated errors, each with its run and `in_both`."""
-    return _read(journal, journal.latest("errors"), table(table(run_id=TEXT), FLAGGED_ERROR))
+    return _read(journal, published_folders(journal, "errors"), schema)
 
 
 def run_snapshot(journal: Journal, run_id: str, schema: StructType = OFFER) -> DataFrame:
     """The snapshot that the store keeps of one run; empty if it has none."""
-    return _read(journal, journal.latest("snapshots", run_id), schema)
+    return _read(journal, published_folders(journal, "snapshots", run_id), schema)
 
 
 def run_report(journal: Journal, run_id: str, sheet: str = OFFER_SHEET) -> DataFrame:
-    """One table of a run's report. Dates are dd/MM/yyyy text, and empty cells are null."""
-    location = journal.latest(sheet, run_id)
-    if location is None:
-        return empty_table(journal.spark, _SHEETS[sheet])
-    headers = table(**{HEADERS[field.name]: field.dataType for field in _SHEETS[sheet]})
-    return journal.spark.read.schema(headers).options(**_CSV).csv(location).toDF(*_SHEETS[sheet].names)
-
-
-def _write_outputs(draft: Draft, offers: DataFrame, errors: DataFrame, own: DataFrame, outputs: Outputs) -> None:
-    def monitored(rows: DataFrame) -> DataFrame:
-        chosen = rows.where(is_monitored(F.col("route"), outputs.routes)) if "route" in rows.columns else rows
-        return chosen.drop("row_id", "run_id")
-
-    writes, snapshot = [], monitored(own if outputs.snapshot == "delta" else offers)
-    if outputs.snapshot and outputs.data_folder:
-        midnights = {field.name: F.to_timestamp_ntz(field.name) for field in snapshot.schema if field.dataType == DATE}
-        writes.append(partial(draft.append, "outbox", to_headers(snapshot.withColumns(midnights))))
-    elif outputs.snapshot:
-        writes.append(partial(draft.append, "snapshots", to_headers(snapshot)))
-    if outputs.consolidated and outputs.snapshot == "cumulative" and not outputs.data_folder:
-        # These are the same rows, so they are written once.
-        draft.clear("offers")
-        draft.link("offers", draft.location("snapshots"))
-    elif outputs.consolidated:
-        writes.append(partial(draft.overwrite, "offers", to_headers(monitored(offers))))
-    if outputs.report:
-        writes.append(partial(_write_sheet, draft, OFFER_SHEET, monitored(offers)))
-    if outputs.consolidated or outputs.report:
-        writes.append(partial(_write_errors, draft, errors, offers, outputs))
-    concurrently(draft.journal.spark, writes)
-
-
-def _write_errors(draft: Draft, errors: DataFrame, offers: DataFrame, outputs: Outputs) -> None:
-    flagged = flag_errors(errors, offers).select(*FLAGGED_ERROR.names, "run_id")
-    if outputs.consolidated and not errors.isEmpty():
-        flagged = from_headers(draft.overwrite("errors", to_headers(flagged)), FLAGGED_ERROR)
-    if outputs.report:
-        _write_sheet(draft, ERROR_SHEET, flagged)
-
-
-def _write_sheet(draft: Draft, sheet: str, rows: DataFrame) -> None:
-    dates = {field.name: F.date_format(field.name, "dd/MM/yyyy") for field in rows.schema if field.dataType == DATE}
-    to_headers(conform(rows.withColumns(dates), _SHEETS[sheet])).write.options(**_CSV).csv(draft.location(sheet))
-
-
-def _read(journal: Journal, location: str | None, schema: StructType) -> DataFrame:
-    if location is None:
-        return empty_table(journal.spark, schema)
-    return from_headers(journal.spark.read.parquet(location), schema)
+    """One table of a run's report, with all its columns. Dates are dd/MM/yyyy text, and empty cells are null."""
+    spark, folders = journal.spark, published_folders(journal, sheet, run_id)
+    if not folders:
+        return _as_sheet(empty_table(spark, OFFER if sheet == OFFER_SHEET else FLAGGED_ERROR))
+    schema = StructType.fromJson(json.loads(Location(spark, f"{folders[0]}/{_SHEET_SCHEMA}").read()))
+    headers = to_headers(empty_table(spark, schema)).schema
+    return spark.read.schema(headers).options(**_CSV).csv(folders).toDF(*schema.names)
+
+
+def publication_totals(journal: Journal) -> DataFrame:
+    """(kind, label, n_rows, n_files, price_sum) of the consolidated tables: offers by route, and errors by flag."""
+    finite = "IF(abs(price) < double('inf'), price, NULL) AS price"
+    offers = published_offers(journal).selectExpr("'offer' AS kind", "upper(route) AS label", "file_name", finite)
+    rows = offers.union(published_errors(journal).selectExpr("'error'", "in_both", "file_name", "NULL"))
+    totals = "count(*) AS n_rows", "count(DISTINCT file_name) AS n_files", "sum(price) AS price_sum"
+    return rows.groupBy("kind", "label").agg(*map(F.expr, totals))
+
+
+def _extend_outputs(
+    store: Store, draft: Draft, own: Mapping[str, DataFrame], delta: DataFrame | None, outputs: Outputs
+) -> None:
+    tables = Consolidation(store, draft, own)
+
+    def extend_offers() -> None:
+        offers = tables.offers(outputs.routes)
+        if outputs.consolidated:
+            offers.show_as("offers")
+        if outputs.report:
+            draft.link(OFFER_SHEET, *offers.render("offer_sheet_parts", _write_sheet))
+        if outputs.snapshot == "cumulative" and outputs.data_folder:
+            _write_snapshot(draft, offers.read(), outputs)
+        elif outputs.snapshot == "cumulative":
+            draft.link("snapshots", *offers.parts)
+
+    def extend_errors() -> None:
+        errors = tables.errors()
+        if outputs.consolidated and not errors.read().isEmpty():
+            errors.show_as("errors")
+        if outputs.report:
+            draft.link(ERROR_SHEET, *errors.render("error_sheet_parts", _write_sheet))
+
+    writes = [extend_errors] if outputs.consolidated or outputs.report else []
+    if writes or outputs.snapshot == "cumulative":
+        writes.append(extend_offers)
+    if outputs.snapshot == "delta":
+        writes.append(partial(_write_snapshot, draft, monitored_offers(delta, outputs.routes), outputs))
+    concurrently(store.spark, writes)
+
+
+def _write_snapshot(draft: Draft, offers: DataFrame, outputs: Outputs) -> None:
+    """Among the run files of a data folder, dates are timestamps at midnight."""
+    if outputs.data_folder:
+        dates = (field.name for field in offers.schema if field.dataType == DATE)
+        offers = offers.withColumns({name: column(name).cast("timestamp_ntz") for name in dates})
+    draft.append("outbox" if outputs.data_folder else "snapshots", to_headers(offers))
+
+
+def _as_sheet(rows: DataFrame) -> DataFrame:
+    def cell(field: StructField) -> Column:
+        value = column(field.name)
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            return F.to_json(value)
+        return F.date_format(value, "dd/MM/yyyy") if field.dataType == DATE else value
+
+    return rows.select(*(cell(field).alias(field.name) for field in rows.schema if field.name != "run_id"))
+
+
+def _write_sheet(rows: DataFrame, location: str) -> None:
+    sheet = _as_sheet(rows)
+    to_headers(sheet).write.options(**_CSV).csv(location)
+    Location(rows.sparkSession, f"{location}/{_SHEET_SCHEMA}").create(sheet.schema.json())
+
+
+def _read(journal: Journal, folders: Sequence[str], schema: StructType) -> DataFrame:
+    return from_headers(journal.spark.read.parquet(*folders), schema) if folders else empty_table(journal.spark, schema)

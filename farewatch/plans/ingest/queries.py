@@ -10,6 +10,7 @@ from farewatch.plans.extract.trials import plausible_sellers
 from farewatch.plans.ingest import publishing
 from farewatch.plans.ingest.accounting import run_totals
 from farewatch.plans.ingest.backfill import backfill_sellers
+from farewatch.plans.ingest.consolidation import flag_errors
 from farewatch.plans.ingest.extractor import Extractor, run_labels
 from farewatch.plans.ingest.ledger import current_signatures, mark_processed, pending_files
 from farewatch.plans.ingest.publishing import Outputs
@@ -59,7 +60,7 @@ def ingest_cycle_error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _after_one_run(spark, tables_dir, Outputs(snapshot=None, report=False))
     if store.published.latest("errors"):
         return publishing.published_errors(store.published)
-    return publishing.flag_errors(store.errors(), store.offers()).select("run_id", *publishing.FLAGGED_ERROR.names)
+    return flag_errors(store.errors(), store.offers()).select(*publishing.PUBLISHED_ERROR.names)
 
 
 def ingest_delta_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,6 +79,18 @@ def ingest_backlog_in_batches(spark: SparkSession, tables_dir: str) -> DataFrame
     return run_totals(extractor.store)
 
 
+def error_log_after_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published error log after the pending captures are worked off a quarter at a time, on top of the history.
+
+    Each run extends the publication of the one before, and still turns the flags of all older errors of its files.
+    """
+    store, outputs = store_with_history(spark, tables_dir), Outputs(snapshot=None, report=False)
+    publishing.publish_store(store, "adopted", outputs)
+    extractor = table_extractor(store, tables_dir, outputs)
+    extractor.run_backlog(run_labels(RUN_MOMENT), limit=math.ceil(extractor.pending().count() / BACKLOG_RUNS))
+    return publishing.published_errors(store.published, publishing.FLAGGED_ERROR)
+
+
 def backfill_new_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The master offers after the captures that show a plausible unlisted seller are extracted on top of the history.
 
@@ -115,7 +128,7 @@ def flag_errors_with_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Only the errors without offers stand for missing data.
     """
-    return publishing.flag_errors(read_table(spark, tables_dir, "error_history"), read_offers(spark, tables_dir))
+    return flag_errors(read_table(spark, tables_dir, "error_history"), read_offers(spark, tables_dir))
 
 
 def publish_offers(spark: SparkSession, tables_dir: str) -> DataFrame:

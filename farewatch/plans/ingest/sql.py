@@ -42,6 +42,8 @@ FROM (
 )
 """
 
+ERRORS_AFTER_BACKLOG = f"SELECT * EXCLUDE (run_id) FROM ({ERRORS_AFTER_RUN})"
+
 BACKLOG_RUN_TOTALS = f"""
 SELECT run_no, count(*) AS n_files, min(path) AS first_path, max(path) AS last_path,
     sum(n_offers)::BIGINT AS n_offers, sum(n_errors)::BIGINT AS n_errors

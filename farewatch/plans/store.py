@@ -1,21 +1,24 @@
 """Everything that the collector and the extractor remember between runs, under one root folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from farewatch.functions.columns import column
 from farewatch.operators.conform import conform
 from farewatch.operators.latest import keep_last
 from farewatch.schemas import DOUBLE, ERROR_HISTORY, FILE_LEDGER, ID_LEDGER, INSTANT, LONG, OFFER_HISTORY, TEXT, table
 from farewatch.session import concurrently
-from farewatch.sources.journal import ConcurrentWrite, Draft, Journal, compaction_due
+from farewatch.sources.journal import Commit, ConcurrentWrite, Draft, Journal, compaction_due
 from farewatch.sources.tables import read_folders
 
 UPLOAD = table(ID_LEDGER, created_at=INSTANT, local_name=TEXT)
+# An upload is queued as `superseded` if the inbox is known to hold a later one under its name.
+QUEUED_UPLOAD = table(UPLOAD, superseded=BooleanType())
 # Ledger rows carry the number of their commit, which orders them even if run labels do not. Adopted rows have none.
 FILE_LOG = table(FILE_LEDGER, commit_no=LONG)
 FILE_LOG_ORDER = ("commit_no", "run_id", "signature")
@@ -34,7 +37,7 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str, runs_per_part: int = 64):
-        self.spark, self.root, self._runs_per_part = spark, str(root).rstrip("/"), runs_per_part
+        self.spark, self.root, self.runs_per_part = spark, str(root).rstrip("/"), runs_per_part
         self.master = Journal(spark, f"{self.root}/master")
         self.uploads = Journal(spark, f"{self.root}/uploads")
         self.published = Journal(spark, f"{self.root}/published", leader=self.master)
@@ -63,8 +66,8 @@ class Store:
         return self.master.read("offers", self.offer_schema() or OFFER_HISTORY)
 
     def errors(self) -> DataFrame:
-        """The master table of failed captures. Adopted rows have no `path`."""
-        return self.master.read("errors", ERROR_LOG)
+        """The master table of failed captures. Its columns are those of its oldest rows."""
+        return self.master.read("errors", self.error_schema() or ERROR_LOG)
 
     def rejects(self) -> DataFrame:
         """The quarantine: offers that validation dropped, each with its reason."""
@@ -82,28 +85,46 @@ class Store:
         """Every upload that was ever queued. Those that the id ledger lacks are still waiting."""
         return self.uploads.read("queue", UPLOAD)
 
+    def uploads_after(self, n_commits: int, commits: Sequence[Commit]) -> tuple[DataFrame, DataFrame]:
+        """What queue and id ledger gained after the first so many commits; all of both if those parts have expired."""
+        tables = {"queue": QUEUED_UPLOAD, "id_ledger": UPLOAD_LOG}
+        try:
+            return tuple(self.uploads.read(*own, commits[n_commits:]) for own in tables.items())
+        except FileNotFoundError:
+            return tuple(self.uploads.read(*own, commits) for own in tables.items())
+
     def offer_schema(self, draft: Draft | None = None) -> StructType | None:
         """The columns of the history, if there is one. Every part is fitted to the one before, so any tells them."""
-        parts = self.master.parts("offers", draft and draft.earlier)
-        return self.spark.read.parquet(parts[-1].location).schema if parts else None
+        return self._stored_schema("offers", draft)
+
+    def error_schema(self, draft: Draft | None = None) -> StructType | None:
+        """The same for the errors, where a history without a single row has no say."""
+        schema = self._stored_schema("errors", draft)
+        if schema is None or schema.names == ERROR_LOG.names:
+            return schema
+        return None if self.master.read("errors", schema, draft and draft.earlier).isEmpty() else schema
 
     def append_offers(
         self, draft: Draft, run_id: str, offers: DataFrame, schema: StructType | None = None
     ) -> DataFrame:
         """Add offers to a master commit, fitted to the history's columns (`schema`), and return them as stored.
 
-        Their `row_id` continues the append order, with gaps.
+        Their `row_id` continues the append order, with gaps. Rows that bring an order as `row_id`, or a run, keep it.
         """
         last = self._last_row_id(draft)
-        row_id = F.monotonically_increasing_id() + F.lit(last + 1)
-        rows = offers.select(row_id.alias("row_id"), F.lit(run_id).alias("run_id"), "*")
+        place = F.col("row_id") if "row_id" in offers.columns else F.monotonically_increasing_id() + 1
+        others = (column(name) for name in offers.columns if name not in ("row_id", "run_id"))
+        rows = offers.select((place + last).alias("row_id"), _run_of(offers, run_id).alias("run_id"), *others)
         stored = draft.append("offers", conform(rows, schema or self.offer_schema(draft) or rows.schema))
         draft.facts["last_row_id"] = self._greatest_row_id(draft.location("offers")) or last
         return stored
 
-    def append_errors(self, draft: Draft, run_id: str, errors: DataFrame) -> DataFrame:
-        """Add errors to a master commit and return them as stored. Being few, they are packed into full files."""
-        return draft.append("errors", conform(_stamped(errors, draft, run_id), ERROR_LOG).hint("rebalance"))
+    def append_errors(
+        self, draft: Draft, run_id: str, errors: DataFrame, schema: StructType | None = None
+    ) -> DataFrame:
+        """Add errors likewise. Being few, they are packed into full files."""
+        rows = errors.withColumn("run_id", _run_of(errors, run_id))
+        return draft.append("errors", conform(rows, schema or self.error_schema(draft) or ERROR_LOG).hint("rebalance"))
 
     def append_rejects(self, draft: Draft, run_id: str, rejects: DataFrame) -> None:
         """Add rejected offers to a master commit, packed likewise."""
@@ -119,11 +140,11 @@ class Store:
 
     def queue_uploads(self, draft: Draft, uploads: DataFrame) -> None:
         """Add uploads to the fetch queue in an uploads commit."""
-        draft.append("queue", conform(uploads, UPLOAD))
+        draft.append("queue", conform(uploads, QUEUED_UPLOAD))
 
     def tidy(self, committed: Draft) -> None:
         """Join the small parts of recent runs if that is due after this commit and nobody else is quicker."""
-        if since := compaction_due(committed.entry.number, self._runs_per_part):
+        if since := compaction_due(committed.entry.number, self.runs_per_part):
             with suppress(ConcurrentWrite):
                 self.begin_compaction(committed.journal, since)()
 
@@ -132,9 +153,10 @@ class Store:
 
         No row changes, and runs may go on appending in between.
         """
-        tables = {"id_ledger": UPLOAD_LOG, "queue": UPLOAD}
+        tables = {"id_ledger": UPLOAD_LOG, "queue": QUEUED_UPLOAD}
         if journal.root == self.master.root:
-            tables = {"offers": self.offer_schema(), "errors": ERROR_LOG, "rejects": REJECTS, "file_ledger": FILE_LOG}
+            histories = {"offers": self.offer_schema(), "errors": self.error_schema() or ERROR_LOG}
+            tables = {**histories, "rejects": REJECTS, "file_ledger": FILE_LOG}
         begun = concurrently(self.spark, [partial(journal.begin_compaction, *t, since=since) for t in tables.items()])
         return lambda: [finish() for finish in begun]
 
@@ -145,6 +167,10 @@ class Store:
         self.master.begin_compaction("file_ledger", FILE_LOG, latest_per_path)()
         self.uploads.begin_compaction("id_ledger", UPLOAD_LOG, latest_per_id)()
 
+    def _stored_schema(self, name: str, draft: Draft | None) -> StructType | None:
+        parts = self.master.parts(name, draft and draft.earlier)
+        return self.spark.read.parquet(parts[-1].location).schema if parts else None
+
     def _last_row_id(self, draft: Draft) -> int:
         """Commits hand it on, so that only the first run after an adoption has to search the history."""
         if "last_row_id" in draft.facts:
@@ -156,5 +182,9 @@ class Store:
         return read_folders(self.spark, [location], _ROW_IDS).agg(F.max("row_id")).first()[0]
 
 
+def _run_of(rows: DataFrame, run_id: str) -> Column:
+    return F.coalesce("run_id", F.lit(run_id)) if "run_id" in rows.columns else F.lit(run_id)
+
+
 def _stamped(rows: DataFrame, draft: Draft, run_id: str) -> DataFrame:
     return rows.withColumns({"run_id": F.lit(run_id), "commit_no": F.lit(draft.entry.number)})

@@ -27,7 +27,7 @@ from farewatch.sources.tables import read_folders
 from farewatch.sources.workspace import write_and_read
 
 COMMITS = "_commits"
-# Files beside a part: one names where the part really lies, one ends all earlier parts, one puts a join in force.
+# Files beside a part: one lists where its rows really lie, one ends all earlier parts, one puts a join in force.
 LINK, OVERWRITE, FINISHED = ".link", ".overwrite", ".finished"
 
 Arrangement = Callable[[DataFrame], DataFrame]
@@ -101,10 +101,9 @@ class Journal:
         commits = commits[max((i for i, commit in enumerate(commits) if commit.name + OVERWRITE in names), default=0) :]
         for commit in commits:
             location, is_linked = f"{folder}/{commit.name}", commit.name + LINK in names
-            if is_linked:
-                location = Location(self.spark, location + LINK).read()
             if is_linked or commit.name in names:
-                found.append(Part(commit.number, commit.number, location, commit.label, is_linked))
+                locations = Location(self.spark, location + LINK).read().split("\n") if is_linked else [location]
+                found += [Part(commit.number, commit.number, own, commit.label, is_linked) for own in locations]
         numbers = {commit.number for commit in commits}
         for _, first, last, name in _joins(name for name in names if name + FINISHED in names):
             if {first, last} <= numbers:
@@ -186,13 +185,13 @@ def compaction_due(n_commits: int, fan_in: int) -> int | None:
 class Draft:
     """Tables that are being written and that no reader sees before `commit`.
 
-    It builds on the `earlier` commits. `facts` are a few numbers that each marker hands on to the next draft.
+    It builds on the `earlier` commits. `facts` are a few values that each marker hands on to the next draft.
     """
 
     journal: Journal
     entry: Commit
     earlier: list[Commit]
-    facts: dict[str, int]
+    facts: dict[str, int | str]
 
     def location(self, table: str) -> str:
         """The new folder for this commit's part of `table`."""
@@ -211,10 +210,10 @@ class Draft:
         self.clear(table)
         return self.append(table, rows)
 
-    def link(self, table: str, location: str) -> None:
-        """Let an existing Parquet table be this commit's part of `table`, without copying it."""
-        spark = self.journal.spark
-        Location(spark, self.location(table) + LINK).create(Location(spark, location).qualified())
+    def link(self, table: str, *locations: str) -> None:
+        """Let existing tables be this commit's parts of `table`, without copying them."""
+        lines = (Location(self.journal.spark, location).qualified() for location in locations)
+        Location(self.journal.spark, self.location(table) + LINK).create("\n".join(lines))
 
     def commit(self) -> None:
         """Make everything written so far visible, all at once."""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farewatch.functions.files import route_of
 from farewatch.functions.first_page import first_page, rule_code
-from farewatch.plans.ingest.publishing import NO, YES
+from farewatch.plans.ingest.consolidation import NO, YES
 from farewatch.plans.store import Store
 from farewatch.rules import DEFAULT_RULES, ROBOT_CHECK, WRONG_PAGE, Rules
 from farewatch.schemas import ERROR_HISTORY, INSTANT, LONG, TEXT, only, table

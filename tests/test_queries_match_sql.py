@@ -39,6 +39,7 @@ SQL = {
     ingest.ingest_cycle_error_log: ingest_sql.ERRORS_AFTER_RUN,
     ingest.ingest_delta_snapshot: ingest_sql.DELTA_SNAPSHOT,
     ingest.ingest_backlog_in_batches: ingest_sql.BACKLOG_RUN_TOTALS,
+    ingest.error_log_after_backlog: ingest_sql.ERRORS_AFTER_BACKLOG,
     ingest.backfill_new_sellers: ingest_sql.BACKFILLED_OFFERS,
     ingest.collect_extract_publish: ingest_sql.OFFERS_OF_NEW_UPLOADS,
     ingest.append_reports_to_history: ingest_sql.SHEET_OFFERS,
