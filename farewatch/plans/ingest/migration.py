@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farewatch.plans.datasets.merger import find_run_files, read_as
+from farewatch.plans.datasets.merger import find_run_files
+from farewatch.plans.ingest.discovery import with_all_columns
 from farewatch.plans.store import Store
-from farewatch.schemas import ERROR, OFFER
+from farewatch.schemas import ERROR_HISTORY, OFFER, TEXT, table
+from farewatch.sources.tabular import ORIGIN_COLUMNS
 
 
 def migrate(
@@ -22,13 +24,19 @@ def migrate(
     `offers` and `errors` are Parquet files under the Portuguese headers, and their last path element may be
     a shell pattern. `signatures` is a JSON object from path to signature, and `fetched_ids` one whose lists
     hold upload ids. This is history, so unlike in a merge an unreadable file stops the job.
+
+    The master tables get every column that the files have, so later runs fill a `Horário4` too. Only `EM_AMBAS` is
+    left out, as publishing derives it. A store whose own history has no room for a column refuses the files.
     """
     spark = store.spark
     with store.master.begin(run_id) as draft:
         if offers:
-            store.append_offers(draft, run_id, _tables(spark, offers, OFFER))
+            rows = _history(spark, offers, table(OFFER, run_id=TEXT), reserved="row_id")
+            store.append_offers(draft, run_id, rows, _with_room(store.offer_schema(draft), rows))
         if errors:
-            store.append_errors(draft, run_id, _tables(spark, errors, ERROR))
+            rows = _history(spark, errors, ERROR_HISTORY, reserved="path").drop("in_both")
+            schema = _with_room(store.error_schema(draft), rows) or table(rows.schema, path=TEXT)
+            store.append_errors(draft, run_id, rows, schema)
         if signatures:
             entries = _json_object(spark, signatures, "string").toDF("path", "signature")
             store.record_files(draft, run_id, entries.withColumn("path", F.substring_index("path", "/", -2)))
@@ -38,14 +46,20 @@ def migrate(
                 store.record_uploads(uploads, run_id, ids.subtract(store.id_ledger().select("file_id")))
 
 
-def _tables(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+def _history(spark: SparkSession, location: str, known: StructType, reserved: str) -> DataFrame:
     folder, _, pattern = location.rpartition("/")
     files = find_run_files(spark, folder or ".", pattern)
     if unreadable := files.skipped().first():
         raise ValueError(f"Cannot read {unreadable.path}: {unreadable.error}")
-    if not files.columns:
+    if not files.variants:
         raise FileNotFoundError(f"No file matches {location}")
-    return read_as(files, schema)
+    return with_all_columns(files, known, [reserved]).drop(*ORIGIN_COLUMNS)
+
+
+def _with_room(history: StructType | None, rows: DataFrame) -> StructType | None:
+    if history and (lost := [name for name in rows.columns if name not in (*history.names, "run_id")]):
+        raise ValueError(f"The store's history has no room for the column(s) {lost}")
+    return history
 
 
 def _json_object(spark: SparkSession, location: str, value_type: str) -> DataFrame:
