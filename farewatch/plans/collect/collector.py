@@ -1,23 +1,30 @@
 """One run of the collector, from a listing or from the fetch queue."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, IntegerType
 
-from farewatch.operators.latest import keep_last
 from farewatch.operators.membership import likely_among
-from farewatch.operators.skew import join_groups
+from farewatch.operators.skew import HotKeys, find_hot_keys, join_groups
 from farewatch.plans.collect.uploads import Watch, in_fetch_order, unseen_uploads, with_kept
-from farewatch.plans.store import UPLOAD, Store
+from farewatch.plans.store import QUEUED_UPLOAD, UPLOAD, Store
+from farewatch.schemas import TEXT, table
 from farewatch.session import concurrently
-from farewatch.sources.folders import Folder, Transfer, copy_file, transfer_each
-from farewatch.sources.tables import read_folders
+from farewatch.sources.folders import FILES_PER_TASK, Folder, Transfer, attempt, copy_file, transfer_each
 from farewatch.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# Up to this rank, Spark lets every task drop a name's other uploads before the shuffle.
+TRIES_PER_PASS = 1000
+
 
 @dataclass(frozen=True)
 class CollectReport:
@@ -72,37 +79,82 @@ def collect(
     return CollectReport(n_found, n_new, planned)
 
 
-def fetch_queued(store: Store, run_id: str, fetch: Transfer) -> int:
+def upload_order() -> Column:
+    """What makes one upload later than another."""
+    return F.struct("created_at", "file_id")
+
+
+def fetch_queued(store: Store, run_id: str, fetch: Transfer, tries_per_pass: int = TRIES_PER_PASS) -> int:
     """Transfer the waiting uploads of the fetch queue, and return how many failed.
 
-    Only the latest upload of a name, by time and then id, is transferred, and not even that if the inbox has a
-    later one. Ids enter the ledger once their name holds its latest upload. The others stay queued, and the
-    table `queue_failures` says why. A run reads only those and what was queued since the run before it.
+    The uploads of a name are tried from the latest backwards until one arrives, and never if the inbox has a later
+    one. An id enters the ledger once it, or a later upload of its name, has arrived. The others stay queued, and the
+    table `queue_failures` says why. A run reads only those, and what queue and ledger gained since the run before.
     """
     draft = store.uploads.begin(run_id)
-    unread = [part for part in store.uploads.parts("queue", draft.earlier) if part.last > draft.facts.get("queued", 0)]
-    new = read_folders(store.spark, (part.location for part in unread), UPLOAD)
-    queued = new.union(store.uploads.read("queue_failures", UPLOAD, draft.earlier))
+    new, ledger = store.uploads_after(draft.facts.get("queued", 0), draft.earlier)
+    queued = new.union(store.uploads.read("queue_failures", QUEUED_UPLOAD, draft.earlier))
     if queued.isEmpty():
         return 0
-    ledger = store.id_ledger()
     unrecorded = queued.distinct().join(likely_among(ledger, queued, "file_id"), "file_id", "left_anti")
-    waiting = materialize(unrecorded, "waiting")
-    held = likely_among(ledger.where("kept"), waiting, "local_name").select(*UPLOAD.names, F.lit(False))
-    rivals = waiting.withColumn("kept", F.lit(True)).union(held)
-    attempts = transfer_each(keep_last(rivals, ["local_name"], ["created_at", "file_id"]).where("kept"), fetch)
-    of_name = attempts.select("local_name", F.col("file_id").alias("winner"), "error")
-    judged = join_groups(waiting, of_name, ["local_name"], "left").withColumn("kept", F.equal_null("file_id", "winner"))
+    held = likely_among(ledger.where("kept"), queued, "local_name")
+    hot = find_hot_keys(queued, ["local_name"])
+    waiting = materialize(mark_superseded(unrecorded, held, hot), "waiting")
+    attempts = _fetch_latest(waiting.where("NOT superseded"), fetch, tries_per_pass)
+    arrived = attempts.where("error IS NULL")
+    settled = mark_superseded(waiting, arrived, hot).where("superseded").withColumn("kept", F.lit(False))
     with draft:
-        draft.facts["queued"] = len(draft.earlier)
-        n_failed = draft.overwrite("queue_failures", judged.where("error IS NOT NULL").drop("winner", "kept")).count()
-        store.record_uploads(draft, run_id, judged.where("error IS NULL"))
+        draft.facts["queued"] = draft.entry.number
+        failures = partial(draft.overwrite, "queue_failures", attempts.where("error IS NOT NULL").drop("kept"))
+        record = partial(store.record_uploads, draft, run_id, arrived.unionByName(settled, allowMissingColumns=True))
+        n_failed = concurrently(store.spark, [failures, record])[0].count()
     store.tidy(draft)
     if n_failed:
         log.warning("%d upload(s) failed and stay queued; see %s", n_failed, draft.location("queue_failures"))
     return n_failed
 
 
+def mark_superseded(uploads: DataFrame, arrived: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The uploads, `superseded` also where a later one of their name is among those that have arrived."""
+    latest = arrived.groupBy("local_name").agg(F.max(upload_order()).alias("latest"))
+    is_outdone = (F.col("superseded") | (upload_order() < F.col("latest"))).eqNullSafe(True)
+    return join_groups(uploads, latest, ["local_name"], "left", hot).withColumn("superseded", is_outdone).drop("latest")
+
+
+def _fetch_latest(uploads: DataFrame, fetch: Transfer, tries_per_pass: int) -> DataFrame:
+    """The uploads that were tried, each with its `error`.
+
+    The tries of one name have to follow each other, so a pass gives a task only the latest so many. A further
+    pass is needed only where all of those fail.
+    """
+    latest_first = [F.desc("created_at"), F.desc("file_id")]
+    result = table(UPLOAD, kept=BooleanType(), turn=IntegerType(), error=TEXT)
+    schema = to_arrow_schema(result)
+
+    def transfer_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrived = None
+        for batch in batches:
+            tried = []
+            for upload in batch.to_pylist():
+                if upload["local_name"] != arrived:
+                    tried.append(upload | {"error": attempt(fetch, upload)})
+                    arrived = None if tried[-1]["error"] else upload["local_name"]
+            yield pa.RecordBatch.from_pylist(tried, schema)
+
+    uploads, passes = uploads.select(*UPLOAD.names, F.lit(True).alias("kept")), []
+    tasks = max(uploads.sparkSession.sparkContext.defaultParallelism, uploads.count() // FILES_PER_TASK)
+    while True:
+        ranked = uploads.withColumn("turn", F.row_number().over(Window.partitionBy("local_name").orderBy(latest_first)))
+        dealt = ranked.where(F.col("turn") <= tries_per_pass).repartition(tasks, "local_name")
+        tried = dealt.sortWithinPartitions("local_name", "turn").mapInArrow(transfer_task, result)
+        passes.append(materialize(tried, "transfers"))
+        unfinished = passes[-1].where(f"turn = {tries_per_pass} AND error IS NOT NULL")
+        if unfinished.isEmpty():
+            return reduce(DataFrame.union, passes).drop("turn")
+        reached = join_groups(uploads, unfinished.select("local_name", upload_order().alias("reached")), ["local_name"])
+        uploads = materialize(reached.where(upload_order() < F.col("reached")).drop("reached"), "untried")
+
+
 def _safely_fetched(attempts: DataFrame) -> DataFrame:
     """The uploads ahead of the first failure under their name.
 

@@ -1,4 +1,4 @@
-"""The collector and the extractor as streams, writing to the same kind of store as their batch runs."""
+"""The extractor as a stream, writing to the same kind of store as its batch runs."""
 
 import logging
 from collections.abc import Callable
@@ -7,14 +7,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from farewatch.operators.membership import likely_among
-from farewatch.plans.collect.collector import fetch_queued
-from farewatch.plans.collect.uploads import Watch, unseen_uploads
 from farewatch.plans.ingest.extractor import Extractor, RunReport, extract_into
 from farewatch.plans.ingest.publishing import Outputs, deliver_snapshots, stage_publication
 from farewatch.plans.store import Store
 from farewatch.rules import DEFAULT_RULES, Rules
-from farewatch.sources.folders import Transfer
 from farewatch.streaming.runner import Schedule, for_each_run, unless_committed
 from farewatch.streaming.sources import ticks
 
@@ -74,24 +70,3 @@ def start_inbox_polling(
 
     progress = f"{extractor.store.master.root}/_polling_progress"
     return for_each_run(ticks(extractor.store.spark), progress, catch_up if schedule.once else cycle, schedule)
-
-
-def start_collector(
-    listing: DataFrame, store: Store, watch: Watch, schedule: Schedule = Schedule(), fetch: Transfer | None = None
-) -> StreamingQuery:
-    """Put each new upload on the fetch queue once, however often and however late it is listed.
-
-    With `fetch`, every batch ends by working off the queue. Only that adds an id to the ledger, which the stream
-    shares with batch runs. Queue and ledger are narrowed to a batch's ids before they are shuffled.
-    """
-
-    def run(batch: DataFrame, run_id: str) -> None:
-        if draft := unless_committed(store.uploads, run_id):
-            known = store.id_ledger().select("file_id").union(store.fetch_queue().select("file_id"))
-            with draft:
-                store.queue_uploads(draft, unseen_uploads(batch, likely_among(known, batch, "file_id"), watch))
-            store.tidy(draft)
-        if fetch:
-            fetch_queued(store, f"{run_id}.fetch", fetch)
-
-    return for_each_run(listing, f"{store.uploads.root}/_progress", run, schedule)

@@ -1,4 +1,4 @@
-"""The merger as a stream: each run file is read once, when it arrives."""
+"""The merger as a stream: a run file is read when it arrives, and again only after it has changed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,11 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from farewatch.functions.files import path_order
 from farewatch.operators.latest import keep_last
 from farewatch.operators.ordering import first_rows
+from farewatch.operators.skew import join_null_safe
 from farewatch.plans.datasets.merger import MERGED_OFFER, OFFER_KEY, RUN_FILES, list_run_files, read_as, without_output
-from farewatch.schemas import TEXT, table
+from farewatch.schemas import LISTING, LONG, TEXT, table
 from farewatch.session import concurrently
 from farewatch.sources.folders import Folder
-from farewatch.sources.journal import Journal, compaction_due
+from farewatch.sources.headers import header_of
+from farewatch.sources.journal import Draft, Journal, compaction_due
 from farewatch.sources.tabular import TabularFiles
 from farewatch.sources.upserts import KeyedTable
 from farewatch.sources.workspace import materialize
@@ -19,7 +21,7 @@ from farewatch.streaming.runner import Schedule, for_each_batch
 from farewatch.streaming.sources import ticks
 
 _KEY = ["file_name", "seller"]
-_TAKEN = table(path=TEXT, error=TEXT)
+_TAKEN = table(LISTING, n_rows=LONG, error=TEXT, commit_no=LONG)
 _BATCHES_PER_PART = 16
 
 
@@ -30,13 +32,14 @@ class MergedRunFiles:
 
     def __init__(self, journal: Journal, location: str, pattern: str = RUN_FILES):
         self._journal, self._location, self._pattern = journal, location, pattern
-        order = [path_order(F.col("source_path"))]
+        order = [path_order(F.col("source_path")), "_commit"]
         self._offers = KeyedTable(journal, "offers", self.SCHEMA, _KEY, lambda rows: keep_last(rows, _KEY, order))
 
     def start(self, schedule: Schedule = Schedule(), max_files: int | None = None) -> StreamingQuery:
         """Start or resume watching the folder, at any depth, with at most `max_files` in a batch.
 
-        Every trigger compares the folder with the files taken so far, so hidden subfolders count like any.
+        Every trigger compares the sizes and times in the folder with those of the files as they were last read. So
+        hidden subfolders count like any, and a file that was seen half-written is read again once it has grown.
         """
 
         def on_tick(tick: DataFrame, batch_id: int) -> None:
@@ -49,23 +52,55 @@ class MergedRunFiles:
         """The current dataset."""
         return self._offers.read()
 
+    def files(self) -> DataFrame:
+        """Each file as it was last read: its listing, its `n_rows` or its `error`, and the `commit_no` that took it."""
+        return keep_last(self._journal.read("files", _TAKEN), ["path"], ["commit_no"])
+
     def skipped(self) -> DataFrame:
-        """(path, error) of the files that could not be read."""
-        return self._journal.read("files", _TAKEN).where("error IS NOT NULL")
+        """(path, error) of the files that could not be read as they last were."""
+        return self.files().where("error IS NOT NULL").select("path", "error")
 
     def _merge_arrivals(self, label: str, max_files: int | None) -> bool:
-        """Commit the files not taken before, and tell whether there were any."""
+        """Commit the files that are new or have changed, and tell whether there were any."""
         journal, spark, draft = self._journal, self._journal.spark, self._journal.begin(label)
         matching = list_run_files(spark, self._location, self._pattern, recursive=True)
         listing = without_output(matching, self._location, journal.root)
-        unseen = listing.join(journal.read("files", _TAKEN, draft.earlier), "path", "left_anti")
-        arrivals = first_rows(unseen, ["path"], max_files) if max_files else materialize(unseen, "arrivals")
-        if arrivals.isEmpty():
+        taken = self.files().selectExpr("path", "(size_bytes, modified_at) AS version", "error IS NULL AS was_merged")
+        changed = listing.join(taken, "path", "left").where("NOT version <=> (size_bytes, modified_at)")
+        arrivals = first_rows(changed, ["path"], max_files) if max_files else materialize(changed, "arrivals")
+        n_arrivals, n_rewritten = arrivals.selectExpr("count(*)", "count_if(was_merged)").first()
+        if not n_arrivals:
             return False
-        files = TabularFiles(Folder.at(spark, self._location), arrivals)
-        offers, taken = read_as(files, self.SCHEMA, OFFER_KEY), files.inspected.select(*_TAKEN.names)
+        files, offers = self._read(arrivals)
         with draft:
-            concurrently(spark, [lambda: self._offers.upsert(offers, draft), lambda: draft.append("files", taken)])
+            if n_rewritten:
+                offers = self._without_withdrawn(offers, arrivals, listing, draft)
+            versions = files.checked.withColumn("commit_no", F.lit(draft.entry.number).cast(LONG)).select(*_TAKEN.names)
+            concurrently(spark, [lambda: self._offers.upsert(offers, draft), lambda: draft.append("files", versions)])
         if since := compaction_due(draft.entry.number, _BATCHES_PER_PART):
             journal.begin_compaction("files", _TAKEN, since=since)()
         return True
+
+    def _read(self, listed: DataFrame) -> tuple[TabularFiles, DataFrame]:
+        folder = Folder.at(self._journal.spark, self._location)
+        files = TabularFiles(folder, listed, headers=list(map(header_of, self.SCHEMA.names)))
+        return files, read_as(files, self.SCHEMA, OFFER_KEY)
+
+    def _without_withdrawn(self, offers: DataFrame, arrivals: DataFrame, listing: DataFrame, draft: Draft) -> DataFrame:
+        """What to upsert when files that were merged before have been rewritten.
+
+        Mostly they still have all their keys, and their new rows just win. A key that one has dropped falls back to
+        the other files, whose losing rows are not kept. Only then are those read again and the dataset replaced.
+        """
+        stored, rewritten = self.read(), arrivals.selectExpr("path AS source_path")
+        successors = offers.select(*_KEY, path_order(F.col("source_path")).alias("successor"))
+        stale = join_null_safe(stored.join(rewritten, "source_path", "left_semi"), successors, _KEY, "left")
+        is_covered = (F.col("successor") >= path_order(F.col("source_path"))).eqNullSafe(True)
+        orphans = materialize(stale.where(~is_covered).select(*_KEY), "orphans")
+        if orphans.isEmpty():
+            return offers
+        merged = self.files().where("error IS NULL").join(arrivals, "path", "left_anti")
+        _, others = self._read(listing.join(merged, "path", "left_semi"))
+        draft.clear(self._offers.name)
+        standing = stored.join(rewritten, "source_path", "left_anti")
+        return standing.unionByName(offers).unionByName(join_null_safe(others, orphans, _KEY, "left_semi"))

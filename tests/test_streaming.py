@@ -26,10 +26,11 @@ from farewatch.sources.folders import Folder
 from farewatch.sources.journal import Draft, Journal
 from farewatch.streaming.fares import FareBoard, FareDropAlerts
 from farewatch.streaming.health import ErrorFlags, HourlyHealth, RobotCheckEpisodes
-from farewatch.streaming.ingestion import start_collector, start_extractor, start_inbox_polling
+from farewatch.streaming.ingestion import start_extractor, start_inbox_polling
 from farewatch.streaming.run_files import MergedRunFiles
 from farewatch.streaming.runner import Schedule
 from farewatch.streaming.sources import watch_table
+from farewatch.streaming.uploads import start_collector
 from tests.prints import NOON, ROBOT_CHECK, arrow_table, capture, frame, parquet_bytes, search_page, upload, write_files
 from tests.support import assert_rows
 
