@@ -15,28 +15,33 @@ from farewatch.functions.files import FILE_KINDS, name_matches
 from farewatch.plans.collect.collector import FetchFailed, collect, copy_by_id
 from farewatch.plans.collect.uploads import Watch
 from farewatch.plans.datasets.catalog import inventory, schema_drift
-from farewatch.plans.datasets.continuity import snapshot_continuity
+from farewatch.plans.datasets.continuity import COMPARED_HEADERS, snapshot_continuity
+from farewatch.plans.datasets.dashboard import Dashboard, Remote
 from farewatch.plans.datasets.explorer import TOP_COUNTS, Explorer, preview, quick_charts
 from farewatch.plans.datasets.merger import RUN_FILES, find_run_files, merge
 from farewatch.plans.datasets.mirror import SyncFailed, copy_by_path, mirror_plan, sync_mirror
 from farewatch.plans.ingest.extractor import Extractor, run_labels
 from farewatch.plans.ingest.migration import migrate
-from farewatch.plans.ingest.publishing import Outputs, publish
+from farewatch.plans.ingest.publishing import ERROR_SHEET, OFFER_SHEET, Outputs, publish_store, published_folders
+from farewatch.plans.ingest.recovery import rebuild_history
 from farewatch.plans.ingest.workflow import collect_and_extract
 from farewatch.plans.store import Store
 from farewatch.rules import DEFAULT_RULES, LOCAL_ZONE, MONITORED_ROUTES, Rules
 from farewatch.schemas import CAPTURES, UPLOAD_MANIFEST
 from farewatch.session import build_session
 from farewatch.sources.captures import CaptureFolder, pdf_pages, text_pages
+from farewatch.sources.faults import StorageError
 from farewatch.sources.folders import Folder, Transfer, list_files
 from farewatch.sources.journal import Journal
+from farewatch.sources.name_ranges import s3_names
 from farewatch.sources.workspace import scratch_space
 from farewatch.streaming.fares import FareBoard, FareDropAlerts
 from farewatch.streaming.health import ErrorFlags, HourlyHealth, RobotCheckEpisodes
-from farewatch.streaming.ingestion import start_collector, start_inbox_polling
+from farewatch.streaming.ingestion import start_inbox_polling
 from farewatch.streaming.run_files import MergedRunFiles
 from farewatch.streaming.runner import Schedule
 from farewatch.streaming.sources import watch_table
+from farewatch.streaming.uploads import start_collector
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +63,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         with scratch_space(spark):
             args.command(spark, args)
-    except (FetchFailed, SyncFailed) as failure:
+    except (FetchFailed, SyncFailed, StorageError) as failure:
         log.error("%s", failure)
         return 1
     return 0
@@ -85,6 +90,11 @@ def _migrate(spark: SparkSession, args: Arguments) -> None:
     migrate(Store(spark, args.store), _run_id(args), args.offers, args.errors, args.signatures, args.fetched_ids)
 
 
+def _rebuild(spark: SparkSession, args: Arguments) -> None:
+    """Recover lost master offers from the overlapping run snapshots of a folder."""
+    rebuild_history(Store(spark, args.store), args.folder, args.pattern).files.groupBy("status").count().show()
+
+
 def _collect(spark: SparkSession, args: Arguments) -> None:
     """List the uploads not seen before, fetch them into the inbox, and remember their ids."""
     manifest = spark.read.parquet(args.manifest)
@@ -139,9 +149,14 @@ def _live(spark: SparkSession, args: Arguments) -> None:
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Publish the history as it stands, for stores whose runs publish less or nothing."""
-    store = Store(spark, args.store)
-    publish(store.published, store.offers(), store.errors(), _run_id(args), _outputs(args))
+    """Bring the publication up to the history, for stores whose runs publish less, or after a change of routes."""
+    publish_store(Store(spark, args.store), _run_id(args), _outputs(args))
+
+
+def _locate(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders that together hold a published table, for readers other than this library."""
+    for folder in published_folders(Store(spark, args.store).published, args.table, args.run_id):
+        print(folder)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
@@ -154,7 +169,8 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
 
 def _continuity(spark: SparkSession, args: Arguments) -> None:
     """Compare each run snapshot of a folder with the one before it, to reveal lost history before a merge."""
-    _hand_over(snapshot_continuity(find_run_files(spark, args.folder, args.pattern, recursive=True)), args.out)
+    files = find_run_files(spark, args.folder, args.pattern, recursive=True, headers=COMPARED_HEADERS)
+    _hand_over(snapshot_continuity(files), args.out)
 
 
 def _explore(spark: SparkSession, args: Arguments) -> None:
@@ -169,6 +185,22 @@ def _explore(spark: SparkSession, args: Arguments) -> None:
     preview(combined, args.columns).show()
 
 
+def _visit(spark: SparkSession, args: Arguments) -> None:
+    """Show the dashboard's figures of the mirror, or of the local folder until a sync has succeeded.
+
+    The combined table is kept between visits, and loaded again only when its files have changed.
+    """
+    remote = None
+    if args.sync:
+        tree, served, mirror = args.sync
+        fetch = copy_by_path(Folder.at(spark, served), Folder.at(spark, mirror))
+        remote = Remote(lambda: spark.read.parquet(tree), fetch)
+    dashboard = Dashboard(Journal(spark, args.out), args.folder, args.sync and args.sync[2], args.kinds, args.prefix)
+    visit = dashboard.visit(remote, run_label(zone=args.zone))
+    log.info("Showing the %s folder, %s", visit.source, "loaded anew" if visit.reloaded else "unchanged")
+    visit.summary.orderBy("section", "position").show(visit.summary.count())
+
+
 def _mirror(spark: SparkSession, args: Arguments) -> None:
     """Plan which remote data files the local folder lacks, and with --remote fetch them."""
     local = Folder.at(spark, args.folder)
@@ -229,7 +261,8 @@ def _outputs(args: Arguments) -> Outputs:
 
 
 def _extractor(spark: SparkSession, args: Arguments) -> Extractor:
-    source = CaptureFolder(spark, args.inbox, DECODERS[args.format], inventory=args.inventory)
+    names_after = s3_names(args.inbox) if args.list_by_ranges else None
+    source = CaptureFolder(spark, args.inbox, DECODERS[args.format], inventory=args.inventory, names_after=names_after)
     return Extractor(Store(spark, args.store), source, _rules(spark, args), _outputs(args))
 
 
@@ -261,6 +294,7 @@ def _parser() -> argparse.ArgumentParser:
     prints.add_argument("--format", choices=DECODERS, default="pdf", help="how the prints are decoded")
     prints.add_argument("--sellers", help="Parquet table of (seller, airline_priority) to use instead of the built-in")
     prints.add_argument("--inventory", help="Parquet table of (path, size_bytes, modified_at) that lists the inbox")
+    prints.add_argument("--list-by-ranges", action="store_true", help="list an inbox on S3 in many tasks")
     batches = argparse.ArgumentParser(add_help=False, parents=[prints])
     batches.add_argument("--limit", type=int, help="take at most so many files per run")
     outputs.add_argument("--routes", nargs="+", default=MONITORED_ROUTES, help="the routes to publish")
@@ -281,6 +315,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--signatures", help="JSON object from each processed path to its 'size-mtime'")
     option("--fetched-ids", help="JSON object whose lists hold the ids of fetched uploads")
 
+    option = command(_rebuild, store)
+    option("folder")
+    option("--pattern", default=RUN_FILES, help="shell pattern of the snapshots' names")
+
     command(_collect, store, run, inbox, uploads)
 
     option = command(_extract, store, run, inbox, batches, outputs)
@@ -302,6 +340,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_publish, store, run, outputs)
 
+    option = command(_locate, store)
+    option("table", choices=["offers", "errors", "snapshots", OFFER_SHEET, ERROR_SHEET])
+    option("--run-id", help="label of the run; by default the newest")
+
     option = command(_merge)
     option("folder")
     option("--pattern", default="*.parquet", help="shell pattern of the file names")
@@ -317,11 +359,16 @@ def _parser() -> argparse.ArgumentParser:
     option("--pattern", default=RUN_FILES, help="shell pattern of the snapshots' names")
     option("--out")
 
-    option = command(_explore)
-    option("folder")
-    option("--out", required=True, help="root of the output, outside the folder")
-    option("--kinds", nargs="+", choices=FILE_KINDS, default=FILE_KINDS)
-    option("--prefix", default="", help="only files whose name starts with this, in any case")
+    shown = argparse.ArgumentParser(add_help=False)
+    shown.add_argument("folder")
+    shown.add_argument("--out", required=True, help="root of the output, outside the folder")
+    shown.add_argument("--kinds", nargs="+", choices=FILE_KINDS, default=FILE_KINDS)
+    shown.add_argument("--prefix", default="", help="only files whose name starts with this, in any case")
+
+    option = command(_visit, shown)
+    option("--sync", nargs=3, metavar=("TREE", "REMOTE", "MIRROR"), help="the remote's listing, its folder, the mirror")
+
+    option = command(_explore, shown)
     option("--columns", nargs="+", default=(), help="columns of the preview; by default the first twelve")
     option("--top", type=int, default=TOP_COUNTS, help="values per count chart")
 

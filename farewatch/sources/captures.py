@@ -15,6 +15,7 @@ from farewatch.functions.files import base_name
 from farewatch.operators.membership import likely_among
 from farewatch.schemas import LISTING, TEXT, table
 from farewatch.sources.folders import Folder, describe, list_files, share_out
+from farewatch.sources.name_ranges import NamesAfter, list_by_ranges
 from farewatch.sources.tables import read_folders
 
 Decoder = Callable[[bytes], list[str]]
@@ -115,8 +116,9 @@ class CaptureTable:
 class CaptureFolder:
     """The prints that lie directly in a folder.
 
-    One task has to enumerate a flat folder. For a very large one, name an `inventory`: a Parquet table of (path,
-    size_bytes, modified_at), such as object stores publish. It is read anew for every run, in place of the folder.
+    A mounted folder hands out its names in one stream, which a task deals to others to look at. A very large folder
+    of an object store is better listed by ranges of names, given `names_after`, or taken from an `inventory`: a
+    Parquet table of (path, size_bytes, modified_at), such as those stores publish, which is read anew for every run.
     """
 
     spark: SparkSession
@@ -124,11 +126,14 @@ class CaptureFolder:
     decoder: Decoder = pdf_pages
     lineage: tuple[str, ...] = ()
     inventory: str | None = None
+    names_after: NamesAfter | None = None
 
     def listing(self) -> DataFrame:
         folder, name = Folder.at(self.spark, self.location), base_name(F.col("path"))
         if self.inventory:
             files = read_folders(self.spark, [self.inventory], LISTING)
+        elif self.names_after:
+            files = list_by_ranges(self.spark, folder.name, self.names_after)
         else:
             files = list_files(self.spark, folder)
         return files.where((F.col("path") == F.concat(F.lit(f"{folder.name}/"), name)) & is_capture_name(name))
