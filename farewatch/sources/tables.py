@@ -76,4 +76,4 @@ def read_folders(spark: SparkSession, locations: Iterable[str], schema: StructTy
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, in a form that the optimizer removes from joins and unions."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).selectExpr("row.*").limit(0)

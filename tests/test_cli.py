@@ -20,7 +20,7 @@ def run(spark, tmp_path):
     return lambda line: main(line.replace("~", str(tmp_path)).split(), spark)
 
 
-def test_from_uploads_to_the_explorer(spark, tmp_path, run):
+def test_from_uploads_to_the_explorer(spark, tmp_path, run, capsys):
     uploads = [upload("one", "GRUREC:1.pdf"), upload("two", "GRUSSA_2.pdf")]
     pq.write_table(arrow_table(uploads, UPLOAD_MANIFEST), tmp_path / "manifest")
     remote = "--manifest ~/manifest --folder-id prints --remote ~/remote"
@@ -39,6 +39,14 @@ def test_from_uploads_to_the_explorer(spark, tmp_path, run):
     combined = spark.read.parquet(Journal(spark, tmp_path / "dashboard").latest("combined"))
     assert_rows(combined.select("TRECHO", "Preço"), [("GRUREC", 1.0), ("GRUSSA", 2.0)])
 
+    assert run("rebuild ~/recovered ~/data") == 0
+    recovered = Store(spark, tmp_path / "recovered").offers()
+    assert_rows(recovered.select("run_id", "price"), [("first", 1.0), ("second", 2.0)])
+    assert run("visit ~/data --prefix all_merged --out ~/visits --sync ~/no-tree ~/remote ~/mirror/data") == 0
+    assert "GRUSSA" in capsys.readouterr().out.rpartition("section")[2]
+    assert run("locate ~/store offers") == 0
+    assert spark.read.parquet(*capsys.readouterr().out.split()).count() == 2
+
 
 def test_adopted_history_can_be_published(spark, tmp_path):
     history = f"{sample_tables('sf0.001')}/offer_history.parquet"

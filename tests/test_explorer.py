@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from farewatch.operators.inference import profile, typed_columns
+from farewatch.plans.datasets.dashboard import Dashboard, Remote
 from farewatch.plans.datasets.explorer import Explorer, preview, quick_charts
 from farewatch.plans.datasets.mirror import SyncFailed, copy_by_path, mirror_plan, sync_mirror, sync_outcomes
 from farewatch.schemas import REMOTE_TREE
@@ -91,7 +92,8 @@ def test_typing_scans_only_the_files_that_hold_a_column_in_doubt_as_text(spark,
     files = explorer.files
     assert list(typed_columns(spark.range(0), {"TRECHO": files.columns["TRECHO"]}, files.n_rows)) == ["TRECHO"]
     scanned = profile(files.rows(), {"Preço": files.columns["Preço"]}, files.n_rows).inputFiles()
-    assert [path.rpartition(".")[2] for path in scanned] == ["CSV"]
+    sources = spark.read.schema("_path string").parquet(*scanned).where("_path IS NOT NULL")
+    assert {path.rpartition(".")[2].lower() for (path,) in rows_of(sources)} == {"csv"}
 
 
 def test_the_summary_counts_unreadable_files_but_not_their_rows(explorer):
@@ -165,3 +167,25 @@ def test_after_a_sync_only_unknown_sizes_and_failures_are_fetched_again(spark, t
     outcomes = sync_outcomes(journal, list_files(spark, local, True)).where("outcome <> 'current'")
     expected = [("data/unknown.csv", "fetched", 3), ("data/withdrawn.csv", "not_found", None)]
     assert_rows(outcomes.select("path", "outcome", "local_size"), expected)
+
+
+def test_visits_fall_back_to_the_local_folder_and_reload_only_changed_files(spark, tmp_path, monkeypatch):
+    local, mirror = write_files(tmp_path / "local", {"a.csv": "Preço\n1", "torn.parquet": "?"}), f"{tmp_path}/data"
+    served = write_files(tmp_path / "remote", {"a.csv": "Preço\n20", "b.csv": "Preço\ncaro", "c.pdf": "filler"})
+    fetch = copy_by_path(Folder.at(spark, served), Folder.at(spark, mirror))
+    dashboard = Dashboard(Journal(spark, tmp_path / "dashboard"), local, mirror)
+
+    def visit(*names: str) -> tuple:
+        tree = spark.createDataFrame([(f"data/{name}", "blob", 9) for name in names], REMOTE_TREE)
+        seen = dashboard.visit(Remote(lambda: tree, fetch))
+        amounts = {(section, label): amount for section, _, label, amount in rows_of(seen.summary)}
+        return seen.source, seen.reloaded, bool(seen.sync_error), amounts["sums", None], amounts["metrics", "pdf_files"]
+
+    assert visit("notes.txt") == ("local", True, True, 1, 0)
+    assert_rows(dashboard.skipped().select("path"), [("local/torn.parquet",)])
+    assert visit("a.csv") == ("mirror", True, False, 20, 0)
+    with monkeypatch.context() as patch:
+        patch.delattr(Explorer, "__init__")
+        assert visit("a.csv", "c.pdf", "../escape.csv") == ("mirror", False, True, 20, 1)
+    assert visit("b.csv") == ("mirror", True, False, 0, 1)
+    assert_rows(dashboard.combined().select("Preço"), [("20",), ("caro",)])

@@ -126,11 +126,12 @@ def test_of_two_overlapping_runs_only_one_commits(spark, store):
     assert_published_once(store)
 
 
-def test_the_consolidated_table_and_a_cumulative_snapshot_are_one_folder_that_never_expires(spark, store):
+def test_the_consolidated_table_and_a_cumulative_snapshot_share_folders_that_never_expire(spark, store):
     for number in (1, 2):
         captures = frame(spark, [capture(f"GRUREC_{number}.pdf", search_page(f"Gol R$ {number}"))], CAPTURES)
         Extractor(store, CaptureTable(captures), outputs=Outputs(report=False)).run(f"run-{number}")
-    assert store.published.latest("offers").endswith(store.published.latest("snapshots"))
+    offers, snapshot = (publishing.published_folders(store.published, name) for name in ("offers", "snapshots"))
+    assert offers == snapshot and len(offers) == 2
     assert_rows(publishing.published_offers(store.published).select("price"), [(1.0,), (2.0,)])
     assert store.published.obsolete() == []
 

@@ -106,16 +106,17 @@ def test_nothing_is_written_without_a_readable_file(spark, tmp_path):
     assert merged.location is None and merged.rows.isEmpty() and files_under(tmp_path) == before
 
 
-def test_large_files_are_read_in_pieces_but_skipped_whole(spark, tmp_path):
+def test_large_files_are_shared_by_many_tasks_but_skipped_whole(spark, tmp_path):
     files = {
         "good.parquet": parquet_bytes({"id": range(50)}, row_group_size=7), "bad.parquet": broken_in_last_row_group()
     }
     folder = Folder.at(spark, write_files(tmp_path / "data", files))
-    inspected = TabularFiles(folder, list_files(spark, folder).withColumn("kind", F.lit("parquet")))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        rows, names = unite(inspected, inspected.columns)
-        assert list(names) == ["id"] and rows.select(F.spark_partition_id()).distinct().count() > 4
-        assert rows_of(rows.orderBy(*input_order()), names["id"]) == [(number,) for number in range(50)]
+        inspected = TabularFiles(folder, list_files(spark, folder).withColumn("kind", F.lit("parquet")))
+    rows, names = unite(inspected, inspected.columns)
+    of_each_task = (pq.read_table(part.removeprefix("file://"))["_path"].to_pylist() for part in rows.inputFiles())
+    assert list(names) == ["id"] and sum("data/good.parquet" in paths for paths in of_each_task) > 4
+    assert rows_of(rows.orderBy(*input_order()), names["id"]) == [(number,) for number in range(50)]
     assert_rows(
         inspected.report().drop("error"),
         [("data/good.parquet", "ok", 50, 1), ("data/bad.parquet", "unreadable", None, None)],
@@ -128,7 +129,7 @@ def test_damaged_pages_are_found_before_anything_is_written(spark, tmp_path):
 
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(77,)])
     assert_rows(merged.files.select("status", "n_rows"), [("ok", 1), ("unreadable", None)])
-    assert {part.parent.name for part in tmp_path.rglob("part-*")} == {"out"}
+    assert {part.parent.name for part in tmp_path.rglob("part-*")} == {"out", "files"}
 
 
 def test_only_the_output_itself_is_left_out_and_what_it_replaces_is_kept_aside(spark, tmp_path):
@@ -149,12 +150,15 @@ def test_spark_itself_scans_files_of_any_name_and_timestamp_form(spark, tmp_path
         "_old/run=1/b.parquet": parquet_bytes(times["ms"]),
         "c.parquet": parquet_bytes(times["ns"], use_deprecated_int96_timestamps=True),
     }
-    rows, names = unite(find_run_files(spark, write_files(tmp_path / "my data", files), recursive=True), ["at", "n"])
+    found = find_run_files(spark, write_files(tmp_path / "my data", files), recursive=True)
+    rows, names = unite(found, ["at", "n"])
+    assert found.checked.where("layout IS NOT NULL").count() == len(files)
     assert_rows(rows.drop("_split"), [(f"my data/{name}", 0, moment, 1) for name in files])
     rows.where(F.col(names["n"]) > 0).select(names["n"]).explain()
     plan = capsys.readouterr().out
     assert "FileScan parquet" in plan and "Arrow" not in plan
-    assert "GreaterThan(n,0)" in plan and "struct<n:bigint" in plan and "at:" not in plan.replace("Format:", "")
+    (at,), (n,) = found.variants.values()
+    assert f"GreaterThan({n.column},0)" in plan and f"struct<{n.column}:bigint" in plan and f"{at.column}:" not in plan
 
 
 def test_each_snapshot_is_compared_with_the_one_before_it_by_name(spark, tmp_path):

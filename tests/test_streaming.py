@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from farewatch.plans.collect.collector import copy_by_id
+from farewatch.plans.collect.collector import collect, copy_by_id, fetch_queued
 from farewatch.plans.collect.uploads import Watch
 from farewatch.plans.ingest.extractor import Extractor
 from farewatch.plans.ingest.publishing import Outputs, published_offers
-from farewatch.plans.store import Store
+from farewatch.plans.store import UPLOAD, Store
 from farewatch.schemas import CAPTURES, ERROR_HISTORY, OFFER, OFFER_HISTORY, UPLOAD_MANIFEST
 from farewatch.sources.captures import CaptureFolder, text_pages
 from farewatch.sources.folders import Folder
@@ -32,7 +32,7 @@ from farewatch.streaming.runner import Schedule
 from farewatch.streaming.sources import watch_table
 from farewatch.streaming.uploads import start_collector
 from tests.prints import NOON, ROBOT_CHECK, arrow_table, capture, frame, parquet_bytes, search_page, upload, write_files
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 FLIGHT = {"route": "GRUREC", "flight_date": date(2025, 10, 1), "airline": "GOL", "time_2": "06:00"}
 
@@ -224,6 +224,55 @@ def test_queued_uploads_are_fetched_and_extracted_once_and_the_latest_wins(spark
     assert_rows(offers, [("run-1", "A.PDF", 2.0), ("run-2", "B.PDF", 4.0)])
 
 
+def test_a_failed_upload_is_fetched_at_a_later_trigger_without_any_new_listing(spark, tmp_path):
+    feed, store = Feed(spark, tmp_path / "in", UPLOAD_MANIFEST), Store(spark, tmp_path / "store")
+    remote, held = write_files(tmp_path / "remote", {"old": "older"}), tmp_path / "inbox/A.pdf"
+    fetch = copy_by_id(Folder.at(spark, remote), Folder.at(spark, tmp_path / "inbox"))
+    feed.send(upload("old", "A.pdf"), upload("new", "A.pdf", 9))
+
+    query = start_collector(feed.stream, store, Watch("prints"), Schedule(once=False, interval_seconds=1), fetch)
+    wait_for(query, lambda: query.lastProgress)
+    assert held.read_text() == "older" and rows_of(store.id_ledger(), "file_id") == [("old",)]
+    assert rows_of(last_written(store.uploads, "queue_failures"), "file_id") == [("new",)]
+    write_files(tmp_path / "remote", {"new": "newer"})
+    wait_for(query, lambda: store.id_ledger().count() == 2)
+    assert held.read_text() == "newer"
+
+
+@pytest.mark.parametrize("commits_per_seed", [1, 100])
+def test_the_stream_shares_the_ledger_with_batch_runs_but_never_scans_it_again(
+    spark, tmp_path, monkeypatch, commits_per_seed
+):
+    feed, store, watch = Feed(spark, tmp_path / "in", UPLOAD_MANIFEST), Store(spark, tmp_path / "s"), Watch("prints")
+    listed = [upload(name + age, name, minutes) for name in "AB" for age, minutes in (("-new", 9), ("-old", 1))]
+    remote = write_files(tmp_path / "remote", {name: name for name in ("A-new", "A-old", "B-new", "B-old", "C")})
+    fetch, scan, scanned = copy_by_id(Folder.at(spark, remote), Folder.at(spark, tmp_path / "inbox")), Journal._scan, []
+
+    collect(store, frame(spark, listed[:1], UPLOAD_MANIFEST), watch, "long-ago", fetch)
+    feed.send(upload("C", "C"))
+    start_collector(feed.stream, store, watch, Schedule(), fetch, commits_per_seed).awaitTermination()
+    assert collect(store, frame(spark, [listed[2], upload("C", "C")], UPLOAD_MANIFEST), watch, "just", fetch).n_new == 1
+    feed.send(*listed)
+    with monkeypatch.context() as patch:
+        patch.setattr(Journal, "_scan", lambda *arguments: scanned.extend(arguments[1]) or scan(*arguments))
+        start_collector(feed.stream, store, watch, Schedule(), fetch, commits_per_seed).awaitTermination()
+
+    assert "just" in {part.label for part in scanned} and "long-ago" not in {part.label for part in scanned}
+    assert {file.read_text() for file in (tmp_path / "inbox").iterdir()} == {"A-new", "B-new", "C"}
+    expected = [("A-new", True), ("A-old", False), ("B-new", True), ("B-old", False), ("C", True)]
+    assert_rows(store.id_ledger().select("file_id", "kept"), expected)
+
+
+def test_a_crowded_name_is_tried_from_its_latest_upload_back_to_the_first_that_arrives(spark, tmp_path, as_if_large):
+    store, remote = Store(spark, tmp_path / "store"), write_files(tmp_path / "remote", {"54": "54", "10": "10"})
+    crowd = [{"file_id": str(number), "created_at": NOON, "local_name": "A.pdf"} for number in range(10, 60)]
+    with store.uploads.begin("queued") as draft:
+        store.queue_uploads(draft, frame(spark, crowd, UPLOAD))
+    fetch = copy_by_id(Folder.at(spark, remote), Folder.at(spark, tmp_path / "inbox"))
+    assert fetch_queued(store, "run", fetch, tries_per_pass=4) == 5 and (tmp_path / "inbox/A.pdf").read_text() == "54"
+    assert_rows(store.id_ledger().select("file_id", "kept"), [(str(number), number == 54) for number in range(10, 55)])
+
+
 def test_late_captures_count_in_their_own_hour(spark, tmp_path, journal, crash_and_restart):
     feed, job = Feed(spark, tmp_path / "in", CAPTURES), HourlyHealth(journal)
     feed.send(capture("a", f"{ROBOT_CHECK} Pacotes de viagens"), capture("b", "", minutes=60 * 999))
@@ -374,3 +423,21 @@ def test_a_late_run_file_never_overrides_one_with_a_greater_path(spark, tmp_path
     ]
     assert_rows(job.read().select("source_path", "file_name", "price"), expected)
     assert_rows(job.skipped().select("path"), [("data/OFERTAS_bad.parquet",), ("data/OFERTAS_empty.parquet",)])
+
+
+def test_a_run_file_counts_as_it_now_is_whether_completed_or_rewritten(tmp_path, journal):
+    def run_file(**prices: int) -> bytes:
+        return parquet_bytes({"Nome do Arquivo": list(prices), "Preço": list(prices.values())})
+
+    def after(**contents: bytes) -> dict:
+        folder = write_files(tmp_path / "data", {f"OFERTAS_{name}.parquet": own for name, own in contents.items()})
+        job = MergedRunFiles(journal, folder)
+        job.start().awaitTermination()
+        return dict(rows_of(job.read(), "file_name", "price"), skipped=job.skipped().count())
+
+    assert after(a=run_file(A=1, B=1), b=run_file(A=2, C=2)[:99]) == {"A": 1, "B": 1, "skipped": 1}
+    assert after(b=run_file(A=2, C=2)) == after() == {"A": 2, "B": 1, "C": 2, "skipped": 0}
+    assert len(journal.commits()) == 2
+    assert after(b=run_file(A=3, C=3, D=3)) == {"A": 3, "B": 1, "C": 3, "D": 3, "skipped": 0}
+    assert last_written(journal, "offers").count() == 3
+    assert after(b=run_file(D=4)) == {"A": 1, "B": 1, "D": 4, "skipped": 0}
