@@ -1,22 +1,31 @@
 """Language identification for words and documents, including those that switch language midway."""
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.functions.columns import column, first_case
 from farewatch.llm.ragged import Ragged
-from farewatch.llm.texts import Words, whole_text, with_text_columns
-from farewatch.llm.word_chain import Spellings, WordChain
-from farewatch.llm.workers import CHUNK_BYTES
+from farewatch.llm.shards import average_over_shards
+from farewatch.llm.texts import Words, gathered, whole_text, with_text_columns
+from farewatch.llm.word_chain import FRAGMENT_BITS, Spellings, WordChain, spliced
+from farewatch.llm.workers import CHUNK_BYTES, in_small_batches
+from farewatch.session import concurrently
+from farewatch.sources.workspace import materialize
 
 UNDETERMINED = "und"
-# The model has half a megabyte of weights per language and travels with every task.
-MAX_LANGUAGES = 256
 
+# A word enters a language's lexicon once it has been seen in it this often, and the commonest so many entries count.
+_LEXICON_COUNT, _LEXICON_ENTRIES = 3, 2**18
+# A sample of fewer bytes than a shard is gone through several times.
+_SHARD_BYTES, _MOST_EPOCHS = 3 * 2**19, 60
 # Memory grows with a chunk's bytes times the number of languages.
 _CHUNK_CELLS = 4 * CHUNK_BYTES
 _WORD_LABELS = "words array<struct<word: string, lang: string, probability: double>>"
@@ -24,10 +33,16 @@ _WORD_LABELS = "words array<struct<word: string, lang: string, probability: doub
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages and their field. Without languages, every text is undetermined."""
+    """The learned languages and their field. Without languages, every text is undetermined.
 
-    languages: tuple[str, ...]
-    chain: WordChain | None
+    `seen` has a bit for each hashed fragment of a word that occurred in training, and `coverage` tells for each
+    language what share of the fragments in a further text should have one.
+    """
+
+    languages: tuple[str, ...] = ()
+    chain: WordChain | None = None
+    seen: np.ndarray | None = None
+    coverage: np.ndarray | None = None
 
     @property
     def labels(self) -> pa.Array:
@@ -37,20 +52,25 @@ class LanguageModel:
     def chunk_bytes(self) -> int:
         return _CHUNK_CELLS // max(4, len(self.languages))
 
-    def word_marginals(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
-        """The words with a letter of each text, and for each of them the probability of every label."""
-        distinct, codes = Words.of_texts(texts)
-        spellings = Spellings.of(distinct)
-        chains = codes.where(spellings.has_letter[codes.values])
-        marginals = self.chain.marginals(spellings, chains) if self.chain else np.zeros((len(chains.values), 1))
-        return Words(distinct, chains), marginals
+    def marginals(self, spellings: Spellings, chains: Ragged) -> np.ndarray:
+        """For each word of the chains, the probability of every label."""
+        return self.chain.marginals(spellings, chains) if self.chain else np.zeros((len(chains.values), 1))
+
+    def familiarity(self, spellings: Spellings, chains: Ragged, votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """For each chain, its share of seen fragments against what is usual under its label, up to 1."""
+        if not self.chain:
+            return np.zeros(len(labels))
+        fragments = spellings.fragments
+        n_seen = fragments.sums(self.seen[fragments.values >> 3] >> (fragments.values & 7) & 1)
+        seen, total = (chains.sums(votes * counts[chains.values]) for counts in (n_seen, fragments.lengths))
+        return np.minimum(seen / np.maximum(total, 1) / self.coverage[labels], 1)
 
 
 def fit_language_model(
     docs: DataFrame,
     *,
     docs_per_language: int = 600,
-    excerpt_characters: int = 2000,
+    max_languages: int = 256,
     switch_rate: float = 0.02,
     seed: int = 0,
     text_col: str = "text",
@@ -58,30 +78,35 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train a conditional random field on a bounded, seeded sample of documents that have one language each.
 
-    The sample has at most `docs_per_language` rows of each language, and of each a stretch of at most
-    `excerpt_characters` from anywhere in the text. How common each language is comes from all rows. `switch_rate`
-    is the share of words at which training examples are spliced, from which the transitions are learned.
+    The sample has at most `docs_per_language` rows of each language. The executors train on every word of them, in
+    shards whose weights are averaged, so no text reaches the application. How common each language is comes from all
+    rows. `switch_rate` is the share of words at which examples are spliced, from which the transitions are learned.
 
     Rows without a language or without a letter teach nothing; with no other rows, the model knows no language.
-    Copies of a text count once in the sample. More than `MAX_LANGUAGES` languages are refused.
+    Copies of a text count once in the sample. The model takes half a megabyte per language to every task, so more
+    than `max_languages` are refused.
     """
     labelled = docs.select(column(lang_col).cast("string").alias("lang"), whole_text(text_col).alias("text")).dropna()
-    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    sizes = drawn.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"'{lang_col}' has more than {MAX_LANGUAGES} values")
+    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text", "lang"))
+    sizes = drawn.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("draw")).limit(max_languages + 1).collect()
+    if len(sizes) > max_languages:
+        raise ValueError(f"'{lang_col}' has more than {max_languages} values")
     counts = {lang: n_rows for lang, n_rows, _ in sizes}
-    sample = _sample(drawn, {lang: n_texts for lang, _, n_texts in sizes}, docs_per_language, excerpt_characters)
-    distinct, codes = Words.of_texts(sample["excerpt"].combine_chunks())
-    spellings = Spellings.of(distinct)
-    words = codes.where(spellings.has_letter[codes.values])
-    if not len(words.values):
-        return LanguageModel((), None)
-    useful = words.lengths > 0
-    languages, labels = np.unique(sample["lang"].to_numpy()[useful], return_inverse=True)
-    priors = np.array([counts[language] for language in languages]) / sum(counts.values())
-    chain = WordChain.fit(spellings, words.values, np.repeat(labels, words.lengths[useful]), priors, switch_rate, seed)
-    return LanguageModel(tuple(languages), chain)
+    sample = materialize(_sample(drawn, {lang: n_texts for lang, _, n_texts in sizes}, docs_per_language), "sample")
+    coverage, seen, entries, n_bytes = _vocabulary(sample)
+    if not coverage:
+        return LanguageModel()
+
+    languages = pa.array(sorted(coverage))
+    keys, rows = np.unique(entries["key"].to_numpy().view(np.uint64), return_inverse=True)
+    lexicons = np.zeros((len(keys), len(languages)), bool)
+    lexicons[rows, pc.index_in(entries["lang"], languages).to_numpy()] = True
+    chain, epochs = WordChain(keys, lexicons), min(_MOST_EPOCHS, math.ceil(_SHARD_BYTES / n_bytes))
+    descend = partial(_descend, partial(WordChain, keys, lexicons), languages, epochs, switch_rate, seed)
+    weights, _ = average_over_shards(sample, math.ceil(n_bytes / _SHARD_BYTES), descend, chain.flat.size)
+    chain.flat = weights.reshape(chain.flat.shape)
+    chain.start = np.log([counts[lang] / sum(counts.values()) for lang in sorted(coverage)], dtype=np.float32)
+    return LanguageModel(tuple(sorted(coverage)), chain, seen, np.array([coverage[lang] for lang in sorted(coverage)]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
@@ -90,42 +115,113 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
     A word that occurs n times counts as the root of n, so that a phrase repeated over and over cannot outvote the
     rest. The whole text is one chain, however long, and nothing is shuffled.
 
-    Words without a letter are passed over. A text that is null, empty or without a letter is `und` with score 0.
-    A tie goes to the first language in sort order. Every input row gives one output row; input columns named like
-    the two results are replaced.
+    The field has to choose among its languages even for another script or for gibberish. `familiarity` reveals those:
+    it is near 1 if the text's n-grams were seen in training as often as is usual for that language, and else near 0.
+
+    Words without a letter are passed over. A text that is null, empty or without a letter is `und` with both figures
+    0. A tie goes to the first language in sort order. Every input row gives one output row, so no rows give no rows.
+    Input columns named like the three results are replaced.
     """
 
     def identify(texts: pa.Array) -> tuple:
-        (_, codes), marginals = model.word_marginals(texts)
+        (_, codes), spellings = _spelled(texts)
         in_text = pa.array(codes.rows() << 32 | codes.values).dictionary_encode().indices.to_numpy()
         votes = (np.bincount(in_text) ** -0.5)[in_text, None]
-        shares = codes.sums(marginals * votes) / np.maximum(codes.sums(votes), 1)
-        best = model.labels.take(shares.argmax(axis=1)).to_numpy(zero_copy_only=False)
-        return np.where(codes.lengths > 0, best, UNDETERMINED), np.minimum(shares.max(axis=1), 1)
+        shares = codes.sums(model.marginals(spellings, codes) * votes) / np.maximum(codes.sums(votes), 1)
+        best = shares.argmax(axis=1)
+        names = np.where(codes.lengths > 0, model.labels.take(best).to_numpy(zero_copy_only=False), UNDETERMINED)
+        return names, np.minimum(shares.max(axis=1), 1), model.familiarity(spellings, codes, votes[:, 0], best)
 
-    return with_text_columns(docs, text_col, "lang_pred string, score double", identify, model.chunk_bytes)
+    results = "lang_pred string, score double, familiarity double"
+    return with_text_columns(docs, text_col, results, identify, model.chunk_bytes)
 
 
 def label_words(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
-    """Add or replace `words`: each word with a letter, in order, with its likeliest language and that probability."""
+    """Add or replace `words`: each word with a letter, in order, with its likeliest language and that probability.
+
+    A text of any length is one chain, and a null or empty one has no words. A tie goes to the first language in sort
+    order. Every row gives one row with its other columns unchanged, repeated or not, and no rows give no rows.
+    """
 
     def label(texts: pa.Array) -> list[pa.Array]:
-        (distinct, codes), marginals = model.word_marginals(texts)
+        (distinct, codes), spellings = _spelled(texts)
+        marginals = model.marginals(spellings, codes)
         fields = [distinct.take(codes.values), model.labels.take(marginals.argmax(axis=1)), marginals.max(axis=1)]
         return [Ragged(pa.StructArray.from_arrays(fields, ["word", "lang", "probability"]), codes.offsets).to_arrow()]
 
     return with_text_columns(docs, text_col, _WORD_LABELS, label, model.chunk_bytes)
 
 
-def _sample(drawn: DataFrame, n_texts: dict[str, int], per_language: int, characters: int) -> pa.Table:
-    """Excerpts of each language's distinct texts with the smallest draws.
+def _spelled(texts: pa.Array) -> tuple[Words, Spellings]:
+    """The words with a letter of each text, and the features of the distinct ones."""
+    distinct, codes = Words.of_texts(texts)
+    spellings = Spellings.of(distinct)
+    return Words(distinct, codes.where(spellings.has_letter[codes.values])), spellings
+
+
+def _sample(drawn: DataFrame, n_texts: dict[str, int], per_language: int) -> DataFrame:
+    """Each language's distinct texts with the smallest draws.
 
     Draws are uniform, so a rough count of the texts lets the scan keep not many more than are wanted.
     """
     shares = ((F.col("lang") == lang, F.lit((1.5 * per_language + 20) / n)) for lang, n in n_texts.items())
-    early = drawn.where(F.col("draw") / 2.0**64 + 0.5 < first_case(shares, "double"))
-    start = 1 + F.pmod("draw", F.greatest(F.length("text") - characters + 1, F.lit(1))).cast("int")
-    excerpts = early.select("lang", "draw", F.substring("text", start, characters).alias("excerpt")).distinct()
+    early = drawn.where(F.col("draw") / 2.0**64 + 0.5 < first_case(shares, "double")).distinct()
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = excerpts.withColumn("turn", turn).where(F.col("turn") <= per_language)
-    return sample.toArrow().sort_by([("lang", "ascending"), ("turn", "ascending")])
+    sample = early.withColumn("turn", turn).where(F.col("turn") <= per_language).drop("turn")
+    return sample.repartition(drawn.sparkSession.sparkContext.defaultParallelism, "draw")
+
+
+def _vocabulary(sample: DataFrame) -> tuple[dict[str, float], np.ndarray, pa.Table, int]:
+    """The coverage of each language that has words, the bits of the fragments, the lexicons' entries, and the bytes.
+
+    By Good and Turing, the fragments that occur only once stand for the share that further texts will add.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in gathered(batches, CHUNK_BYTES):
+            (_, codes), spellings = _spelled(chunk["text"])
+            langs = chunk["lang"].dictionary_encode()
+            of_words = langs.indices.to_numpy()[codes.rows()]
+            for number, lang in enumerate(langs.dictionary):
+                words, counts = np.unique(codes.values[of_words == number], return_counts=True)
+                own = spellings.fragments.take(words)
+                fragments, places = np.unique(own.values.astype(np.int64), return_inverse=True)
+                of_fragments = fragments, np.bincount(places, np.repeat(counts, own.lengths)).astype(np.int64)
+                for is_word, (keys, n) in (True, (spellings.keys[words].view(np.int64), counts)), (False, of_fragments):
+                    kinds = {"lang": pa.repeat(lang, len(keys)), "is_word": np.full(len(keys), is_word)}
+                    yield pa.record_batch(kinds | {"key": keys, "n": n})
+
+    found = in_small_batches(sample).mapInArrow(count, "lang string, is_word boolean, key long, n long")
+    counted = materialize(found.groupBy("lang", "is_word", "key").agg(F.sum("n").alias("n")), "vocabulary")
+    fragments, words = counted.where("NOT is_word"), counted.where(f"is_word AND n >= {_LEXICON_COUNT}")
+    coverage, bits, entries, (n_bytes,) = concurrently(
+        sample.sparkSession,
+        [
+            fragments.groupBy("lang").agg(F.expr("1 - count_if(n = 1) / (sum(n) + 1)")).collect,
+            fragments.groupBy(F.expr("int(key DIV 8)")).agg(F.expr("bit_or(shiftleft(1, int(key % 8)))")).toArrow,
+            words.orderBy(F.desc("n"), "key", "lang").limit(_LEXICON_ENTRIES).toArrow,
+            sample.agg(F.sum(F.octet_length("text"))).first,
+        ],
+    )
+    seen = np.zeros(2**FRAGMENT_BITS // 8, np.uint8)
+    seen[bits[0].to_numpy()] = bits[1].to_numpy()
+    return dict(coverage), seen, entries, n_bytes
+
+
+def _descend(
+    untrained: Callable[[], WordChain],
+    languages: pa.Array,
+    epochs: int,
+    switch_rate: float,
+    seed: int,
+    chunks: Iterator[pa.RecordBatch],
+) -> tuple[np.ndarray, np.ndarray]:
+    """Train on one shard, whose say about a weight is the squared gradient that it saw for it."""
+    chain, random = untrained(), np.random.default_rng(seed)
+    squares = np.zeros_like(chain.flat)
+    for chunk in chunks:
+        (_, codes), spellings = _spelled(chunk["text"])
+        labels = np.repeat(pc.index_in(chunk["lang"], languages).fill_null(0).to_numpy(), codes.lengths)
+        for _ in range(epochs):
+            chain.learn(spellings, codes.values, labels, spliced(len(labels), switch_rate, random), squares)
+    return chain.flat.ravel(), squares.ravel()

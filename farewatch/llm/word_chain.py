@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -14,11 +13,9 @@ from farewatch.llm.ragged import Ragged
 from farewatch.llm.texts import code_points, in_categories, scramble
 
 _LONGEST_GRAM = 4
-_FEATURE_BITS = 17
+_FEATURE_BITS, FRAGMENT_BITS = 17, 24
 _WORD_START, _WORD_END = ord("^"), ord("$")
-# A word enters a label's lexicon once it has been seen with it this often.
-_LEXICON_COUNT = 3
-_CHAINS_PER_STEP, _CHAIN_WORDS, _LEAST_STEPS = 128, 32, 60
+_CHAINS_PER_STEP, _CHAIN_WORDS = 128, 32
 _LEARNING_RATE = 0.3
 
 
@@ -26,12 +23,14 @@ class Spellings(NamedTuple):
     """The features of distinct words, taken from their lower-case letters between a start and an end mark.
 
     `grams` has for every character the hashed n-grams that begin there. Those with a mark are the word's prefixes
-    and suffixes. Feature 0 stands for none. `keys` identify the words in a lexicon.
+    and suffixes. Feature 0 stands for none. `keys` identify the words in a lexicon. `fragments` has a finer hash of
+    the longest n-gram at each place that has three characters or more, by which strange words can be told.
     """
 
     grams: Ragged
     keys: np.ndarray
     has_letter: np.ndarray
+    fragments: Ragged
 
     @classmethod
     def of(cls, words: pa.Array) -> Spellings:
@@ -42,64 +41,53 @@ class Spellings(NamedTuple):
         room = np.repeat(marked.lengths, marked.lengths) - places
         grams, hashes = np.empty((len(characters), _LONGEST_GRAM), np.int32), np.zeros(len(characters), np.uint64)
         for step in range(_LONGEST_GRAM):
-            hashes = scramble(hashes + np.roll(characters, -step))
+            hashes = scramble(hashes + np.roll(characters, -step) * (room > step))
             grams[:, step] = (hashes >> np.uint64(64 - _FEATURE_BITS)) * (room > step)
         keys = marked.sums(scramble(scramble(characters + (places.astype(np.uint64) << np.uint64(32)))))
-        return cls(Ragged(grams, marked.offsets), keys, points.sums(in_categories(points.values, "L")) > 0)
+        fragments = Ragged((hashes >> np.uint64(64 - FRAGMENT_BITS)).astype(np.int32), marked.offsets).where(room > 2)
+        return cls(Ragged(grams, marked.offsets), keys, points.sums(in_categories(points.values, "L")) > 0, fragments)
 
 
-@dataclass
 class WordChain:
-    """The weights of the field. `lexicons` tells for each of the sorted `lexicon_keys` which labels list the word."""
+    """The field. Its weights are views of `flat`, which is all zeros at first.
 
-    gram_weights: np.ndarray
-    lexicon_keys: np.ndarray
-    lexicons: np.ndarray
-    lexicon_weights: np.ndarray
-    transitions: np.ndarray
-    start: np.ndarray
+    `lexicons` tells for each of the `lexicon_keys` which labels list the word, and `start` is the log prior of each.
+    """
+
+    def __init__(self, lexicon_keys: np.ndarray, lexicons: np.ndarray):
+        size = lexicons.shape[1]
+        self.lexicon_keys, self.lexicons, self.start = lexicon_keys, lexicons, np.zeros(size, np.float32)
+        self.flat = np.zeros((2**_FEATURE_BITS + 2 * size, size), np.float32)
+
+    @property
+    def gram_weights(self) -> np.ndarray:
+        return self.flat[: 2**_FEATURE_BITS]
+
+    @property
+    def lexicon_weights(self) -> np.ndarray:
+        return self.flat[2**_FEATURE_BITS : -len(self.start)]
+
+    @property
+    def transitions(self) -> np.ndarray:
+        return self.flat[-len(self.start) :]
 
     def marginals(self, spellings: Spellings, chains: Ragged) -> np.ndarray:
         """For each word of the chains, which index `spellings`, the probability of each label."""
         potentials = self._potentials(spellings.grams, self._listed(spellings.keys))
         return forward_backward(potentials, chains, np.exp(self.start), np.exp(self.transitions))[0]
 
-    @classmethod
-    def fit(
-        cls,
-        spellings: Spellings,
-        words: np.ndarray,
-        labels: np.ndarray,
-        priors: np.ndarray,
-        switch_rate: float,
-        seed: int,
-    ) -> WordChain:
-        """Maximise the conditional likelihood by AdaGrad, on about as many words as the running text `words` has.
-
-        Training chains follow the text, but jump elsewhere before a share `switch_rate` of their words. That
-        makes code-switched examples from documents that have one label each.
+    def learn(
+        self, spellings: Spellings, words: np.ndarray, labels: np.ndarray, splices: np.ndarray, squares: np.ndarray
+    ) -> None:
+        """Raise the conditional likelihood of the labelled words in the order `splices`, by AdaGrad.
+
+        `squares` sums the squared gradients, laid out like `flat`.
         """
-        size = len(priors)
-        keys, key_numbers = np.unique(spellings.keys, return_inverse=True)
-        pairs, counts = np.unique(key_numbers[words] * size + labels, return_counts=True)
-        entries, entry_labels = np.divmod(pairs[counts >= _LEXICON_COUNT], size)
-        entries, rows = np.unique(entries, return_inverse=True)
-        lexicons = np.zeros((len(entries), size), bool)
-        lexicons[rows, entry_labels] = True
-        weights = [np.zeros((height, size), np.float32) for height in (2**_FEATURE_BITS, size, size)]
-        chain = cls(weights[0], keys[entries], lexicons, weights[1], weights[2], np.zeros(size, np.float32))
-
-        random, n_words = np.random.default_rng(seed), _CHAINS_PER_STEP * _CHAIN_WORDS
-        squares = [np.ones_like(part) for part in weights]
-        for _ in range(max(_LEAST_STEPS, len(words) // n_words)):
-            jumps = random.random(n_words) < switch_rate
-            jumps[::_CHAIN_WORDS] = True
-            at = (np.arange(n_words) + np.cumsum(jumps * random.integers(len(words), size=n_words))) % len(words)
-            for part, square, gradient in zip(weights, squares, chain._gradients(spellings, words[at], labels[at])):
-                square += np.square(gradient)
-                part += _LEARNING_RATE * gradient / np.sqrt(square)
-        chain.start = np.log(priors).astype(np.float32)
-        return chain
+        n_words = _CHAINS_PER_STEP * _CHAIN_WORDS
+        for at in np.resize(splices, (-(-len(splices) // n_words), n_words)):
+            gradient = np.vstack(self._gradients(spellings, words[at], labels[at]))
+            squares += np.square(gradient)
+            self.flat += _LEARNING_RATE * gradient / np.sqrt(1 + squares)
 
     def _listed(self, keys: np.ndarray) -> np.ndarray:
         rows = pc.index_in(keys, pa.array(self.lexicon_keys)).fill_null(-1).to_numpy()
@@ -128,6 +116,15 @@ class WordChain:
         return [of_grams.astype(np.float32), listed.T @ surprise, (moves - expected_moves).astype(np.float32)]
 
 
+def spliced(n_words: int, switch_rate: float, random: np.random.Generator) -> np.ndarray:
+    """Every place of a running text once, in shuffled stretches that begin at a share `switch_rate` of the words.
+
+    That makes code-switched examples from documents that have one label each.
+    """
+    stretches = np.cumsum(random.random(n_words) < switch_rate)
+    return np.argsort(random.permutation(n_words + 1)[stretches], kind="stable")
+
+
 def forward_backward(
     potentials: np.ndarray, chains: Ragged, start: np.ndarray, moves: np.ndarray, count_moves: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,6 @@
 import random
-from itertools import pairwise, product
+from dataclasses import replace
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from farewatch.llm import queries
 from farewatch.llm.language_id import fit_language_model, identify_languages, label_words
 from farewatch.llm.ragged import Ragged
-from farewatch.llm.word_chain import forward_backward
+from farewatch.llm.word_chain import WordChain, forward_backward
 from tests.llm.corpora import (
     ODD_TEXTS,
     SYLLABLES,
@@ -61,7 +62,8 @@ def test_words_of_a_code_switched_text_get_their_own_language(spark, model):
     (_, words), (_, no_words) = sorted(rows_of(label_words(docs, model), "doc_id", "words"))
     truth = [lang for lang, n in stretches for _ in range(n)]
     assert no_words == [] and np.mean([word["lang"] == lang for word, lang in zip(words, truth, strict=True)]) > 0.97
-    assert_rows(identify_languages(docs, model).drop("text"), [(1, "fr", 0.6), (2, "und", 0.0)], tolerance=0.05)
+    identified = identify_languages(docs, model).drop("text")
+    assert_rows(identified, [(1, "fr", 0.6, 1.0), (2, "und", 0.0, 0.0)], tolerance=0.05)
 
 
 def test_a_repeated_phrase_does_not_outvote_the_text(spark, model):
@@ -78,12 +80,59 @@ def test_odd_long_and_repeated_texts(spark, model):
         has_letter = any(map(str.isalpha, text or ""))
         assert (lang in SYLLABLES and 1 / 3 <= score <= 1) if has_letter else (lang, score) == ("und", 0)
     assert [(lang, round(score, 2)) for text, lang, score in found if text == texts[-1]] == [("de", 1.0)]
+    labelled = rows_of(label_words(docs, model).selectExpr("text", "array_join(words.word, ' ')"))
+    assert len(labelled) == len(texts) and {(None, ""), ("12 345 !!!", ""), (texts[-1], texts[-1])} <= set(labelled)
 
 
 def test_without_examples_every_text_is_undetermined(spark, model):
     untrained = fit_language_model(table(spark, [], LABELLED))
-    assert rows_of(identify_languages(table(spark, [(1, "some words")]), untrained).drop("text")) == [(1, "und", 0.0)]
-    assert rows_of(identify_languages(table(spark, []), model)) == []
+    assert rows_of(identify_languages(table(spark, [(1, "some words")]), untrained).drop("text")) == [(1, "und", 0, 0)]
+    assert rows_of(identify_languages(table(spark, []), model)) == rows_of(label_words(table(spark, []), model)) == []
+
+
+def test_the_end_of_a_long_text_is_learned_as_well_whatever_the_partitioning(spark):
+    generator = random.Random(27)
+    long = f"{prose(generator, 20_000)} {prose(generator, 300, 'fr')}"
+    rows = [(1, long, "a"), (2, prose(generator, 9000, "de"), "b")]
+    one, other = (fit_language_model(table(spark, rows, LABELLED).repartition(n)) for n in (1, 5))
+    assert np.array_equal(one.chain.flat, other.chain.flat)
+    (identified,) = identify_languages(table(spark, [(1, prose(generator, 50, "fr"))]), one).collect()
+    assert identified.lang_pred == "a" and identified.score > 0.95 and identified.familiarity > 0.8
+
+
+def test_languages_and_scores_equal_those_of_a_field_in_plain_python(spark, model):
+    def scrambled(value: int) -> int:
+        mixed = value * 0x9E3779B97F4A7C15 % 2**64
+        return mixed ^ mixed >> 32
+
+    def potentials(word: str) -> np.ndarray:
+        marked = [ord(letter) for letter in ("^", *filter(str.isalpha, word.lower()), "$")]
+        key = sum(scrambled(scrambled(point + (place << 32))) for place, point in enumerate(marked)) % 2**64
+        score = lexicons.get(key, np.zeros(3)) @ chain.lexicon_weights
+        for start in range(len(marked)):
+            for gram in list(accumulate(marked[start : start + 4], lambda a, b: scrambled(a + b), initial=0))[1:]:
+                score = score + chain.gram_weights[gram >> 47]
+        return np.exp(np.maximum(score - score.max(), -25))
+
+    generator, chain, expected = random.Random(28), model.chain, []
+    lexicons, moves = dict(zip(chain.lexicon_keys.tolist(), chain.lexicons)), np.exp(chain.transitions)
+    texts = [" 7, ".join(prose(generator, generator.randint(1, n), lang).title() for lang in SYLLABLES) for n in (2, 9)]
+    for text in texts:
+        words = [word for word in text.split() if any(map(str.isalpha, word))]
+        forward, backward = [np.exp(chain.start) * potentials(words[0])], [np.ones(3)]
+        for ahead, behind in zip(words[1:], words[:0:-1]):
+            forward.append(forward[-1] / forward[-1].sum() @ moves * potentials(ahead))
+            backward.append(moves @ (backward[-1] / backward[-1].sum() * potentials(behind)))
+        marginals = [a * b / (a * b).sum() for a, b in zip(forward, backward[::-1])]
+        shares = np.average(marginals, axis=0, weights=[words.count(word) ** -0.5 for word in words])
+        expected.append((text, model.languages[shares.argmax()], shares.max()))
+    found = identify_languages(table(spark, enumerate(texts)), model).select("text", "lang_pred", "score")
+    assert_rows(found, expected, tolerance=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, chain=WordChain(model.chain.lexicon_keys, model.chain.lexicons))
+    assert rows_of(identify_languages(table(spark, [(1, "eau ing")]), undecided), "lang_pred") == [("de",)]
 
 
 def test_the_query_never_reads_held_out_languages(spark, tmp_path):
