@@ -1,8 +1,11 @@
 import random
+import string
+from collections import Counter
 
 import pytest
 
 import corpus_pipeline
+from farewatch.llm import stages
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, SYLLABLES, edited, prose, table, with_clashing_columns, write_table
 from tests.support import assert_rows, rows_of
 
@@ -36,28 +39,46 @@ def test_texts_without_a_main_language_go_and_missing_languages_are_filled_in(sp
     french = prose(generator, 30_000, "fr")
     jumble = " ".join(word for lang in SYLLABLES for word in sorted(set(prose(generator, 60, lang).split()))[:20])
     rows = [*clean, clean[0], document(None, french, None, None)]
-    rows += [document(200, text, None) for text in (jumble, None, "", "1 2")]
+    gibberish = " ".join("".join(generator.choices(string.ascii_lowercase, k=6)) for _ in range(40))
+    foreign = "Это предложение написано на другом языке.", "これは別の言語で書かれた文です。"
+    rows += [document(200, text, None) for text in (jumble, None, "", "1 2", gibberish, *foreign)]
     expected = [*clean, clean[0], document(None, french, "fr", None)]
-    assert_rows(through(spark, corpus_pipeline.keep_identified_languages, rows), expected)
+    assert_rows(through(spark, stages.keep_identified_languages, rows), expected)
 
 
-def test_repeated_lines_go_and_so_do_documents_with_nothing_else(spark):
+def test_repeated_lines_go_and_so_do_documents_with_little_else(spark):
     untouched, text = clean_rows() + odd_rows(), clean_rows()[0][1]
-    rows = [*untouched, document(200, text + "\n\n"), document(201, f"{text}\nown line")]
-    assert_rows(through(spark, corpus_pipeline.drop_repeated_lines, rows), [*untouched, document(201, "own line")])
+    own, lines = prose(random.Random(26), 40), [prose(random.Random(seed), 20, "de") for seed in range(30)]
+    untouched.append(document(150, "\n".join(lines)))
+    near_copy = "\n".join(f"{line} edit" if number % 10 == 5 else line for number, line in enumerate(lines))
+    rows = [*untouched, document(200, text + "\n\n"), document(201, f"{text}\n{own}"), document(202, near_copy)]
+    assert_rows(through(spark, stages.drop_repeated_lines, rows), [*untouched, document(201, own)])
 
 
 def test_one_document_of_each_group_stays(spark):
     clean, odd = clean_rows(), odd_rows()
     copies = [document(200, clean[0][1]), document(201, edited(random.Random(24), clean[1][1], 1)), clean[2], clean[2]]
-    assert_rows(through(spark, corpus_pipeline.drop_near_duplicates, clean + copies + odd), clean + odd)
+    assert_rows(through(spark, stages.drop_near_duplicates, clean + copies + odd), clean + odd)
 
 
 def test_mixing_keeps_about_its_share_and_repeats_nothing(spark):
     rows = clean_rows()
-    kept = through(spark, corpus_pipeline.mix_to_weights, rows + odd_rows()[:4])
+    kept = through(spark, stages.mix_to_weights, rows + odd_rows()[:4])
     assert len(set(kept)) == len(kept) and set(kept) < set(rows)
-    assert len(kept) / len(rows) == pytest.approx(corpus_pipeline.MIXED_SHARE, abs=0.05)
+    assert len(kept) / len(rows) == pytest.approx(stages.MIXED_SHARE, abs=0.05)
+
+
+def test_mixing_takes_a_long_text_whole_and_repeated_rows_together(spark):
+    rows = [*clean_rows() * 2, *odd_rows()]
+    kept = through(spark, stages.mix_to_weights, rows)
+    assert kept and all(kept.count(row) == rows.count(row) for row in kept)
+
+
+def test_packing_gives_every_row_pieces_of_its_whole_length(spark):
+    rows = [*odd_rows(), *clean_rows()[:1] * 2]
+    pieces = stages.pack_sequences(spark, with_clashing_columns(table(spark, rows, DOCUMENTS)), "")
+    packed = rows_of(pieces.groupBy("doc_id", "doc_tokens").sum("length"))
+    assert {key: length / tokens for key, tokens, length in packed} == Counter(row[0] for row in rows)
 
 
 def test_every_decision_reaches_the_packed_pieces(spark, tmp_path):
