@@ -1,86 +1,17 @@
-"""From raw documents to packed training sequences, in five stages.
-
-Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return just
-the columns of `documents`, so extra input columns are dropped, whatever their names. No rows give no rows, and
-texts of any length are read in full. The operators' docstrings tell how ties are settled.
-"""
+"""From raw documents to packed training sequences, in five stages. `farewatch.llm.stages` tells what each decides."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from farewatch.llm.defaults import standard_levels, standard_packing
-from farewatch.llm.jaccard_join import group_similar_documents
-from farewatch.llm.language_id import fit_language_model, identify_languages
-from farewatch.llm.line_dedup import remove_repeated_lines
-from farewatch.llm.mixing import Mixture, mix_sources, word_count
-from farewatch.llm.texts import WORD_PATTERN
-from farewatch.operators.skew import Lookup
-from farewatch.sources.tables import spread, table_path
+from farewatch.llm import stages
+from farewatch.sources.tables import table_path
 from farewatch.sources.workspace import scratch_space, work_folder, write_and_read
 
-COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-LEAST_LANGUAGE_SHARE = 0.4
-MIXED_SHARE = 0.8
-
-
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in which one language has two fifths of the words or more, with that language as `lang`.
-
-    The model learns from the rows that have a `lang`; the others are judged like any. Texts that are null, empty or
-    without a letter go, and so does every text if no row has a language. Repeated rows are judged alike.
-    """
-    docs = docs.select(*COLUMNS)
-    identified = identify_languages(spread(docs, "doc_id"), fit_language_model(docs))
-    kept = identified.where(F.col("score") >= LEAST_LANGUAGE_SHARE)
-    return kept.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
-
-
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove later occurrences of three-line windows, and the documents that have no word left after that.
-
-    `n_chars` follows the new text. Documents that lose nothing stay, null and empty ones and repeated rows included.
-    """
-    cleaned = remove_repeated_lines(docs.select(*COLUMNS))
-    untouched = F.col("n_removed") == 0
-    n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
-    return cleaned.where(untouched | F.col("text").rlike(WORD_PATTERN)).withColumn("n_chars", n_chars).select(*COLUMNS)
-
-
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that a similarity of 0.8 or more between five-word shingles links.
-
-    Texts without words and rows without an id link with nothing and stay. Of rows that share an id, one stays.
-    """
-    docs = docs.select(*COLUMNS)
-    groups = group_similar_documents(spread(docs, "doc_id"), shingle_words=5, threshold=0.8)
-    exceptions = Lookup(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"), ["doc_id"])
-    single = exceptions.join(docs, "left_anti")
-    if exceptions.table.where("kept").isEmpty():
-        return single
-    repeated = exceptions.join(docs).where("kept").groupBy("doc_id").agg(F.max(F.struct(*COLUMNS)).alias("row"))
-    return single.union(repeated.select("row.*"))
-
-
-def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose four fifths of the words, as near to the standard weights as is possible without repeating a document.
-
-    Texts without words go. A null language or source is a branch of its own, and repeated rows stay or go together.
-    """
-    mixture = Mixture(standard_levels(), share=MIXED_SHARE, max_epochs=1)
-    return mix_sources(docs.select(*COLUMNS), mixture, word_count()).select(*COLUMNS)
-
-
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 2,048 tokens, with their ids. Every row is packed; a null text is just its end."""
-    return standard_packing(docs)
-
-
 STAGES = [
-    ("language_id", keep_identified_languages),
-    ("line_dedup", drop_repeated_lines),
-    ("ngram_jaccard_join", drop_near_duplicates),
-    ("mixing", mix_to_weights),
-    ("packing", pack_sequences),
+    ("language_id", stages.keep_identified_languages),
+    ("line_dedup", stages.drop_repeated_lines),
+    ("ngram_jaccard_join", stages.drop_near_duplicates),
+    ("mixing", stages.mix_to_weights),
+    ("packing", stages.pack_sequences),
 ]
 
 
