@@ -148,8 +148,7 @@ class Merge:
         stopped = next((r for r in pending_replacements(self.spark, self._home) if r.target == self._target), None)
         if stopped:
             log.warning("Completing the interrupted replacement of %s", self._target)
-            stopped.complete(self.spark)
-        return stopped
+        return stopped if stopped and stopped.complete(self.spark) else None
 
     @cached_property
     def _folder(self) -> Folder:

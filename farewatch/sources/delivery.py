@@ -45,17 +45,18 @@ class Replacement:
                 earlier.rename(f"{self.aside}/replaced-{uuid4().hex[:8]}/{earlier.path.getName()}")
             vacated.create()
 
-    def complete(self, spark: SparkSession) -> None:
-        """Do all that is left to do, and retire the record."""
-        self.vacate(spark)
+    def complete(self, spark: SparkSession) -> bool:
+        """Do all that is left, retire the record, and tell whether the dataset is in place. It may have expired."""
         written, target = Location(spark, self.written), Location(spark, self.target)
-        if not target.exists():
-            written.rename(self.target)
-        elif left := written.names():
-            for name in sorted(set(left) - set(target.names())):
-                Location(spark, f"{self.written}/{name}").rename(f"{self.target}/{name}")
-            written.rename(f"{self.aside}/moved-{uuid4().hex[:8]}")
+        if written.exists():
+            self.vacate(spark)
+            if target.exists():
+                for name in sorted(set(written.names()) - set(target.names())):
+                    Location(spark, f"{self.written}/{name}").rename(f"{self.target}/{name}")
+            else:
+                written.rename(self.target)
         Location(spark, self._pending).rename(f"{self.aside}/intent")
+        return target.exists() and Location(spark, f"{self.aside}/vacated").exists()
 
     @property
     def _pending(self) -> str:
