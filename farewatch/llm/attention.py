@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,15 +15,16 @@ from farewatch.llm.ragged import Ragged
 
 # So many windows at once keep all intermediate arrays in the processor's cache.
 _WINDOWS_AT_ONCE = 26
-# BLAS multiplies small matrices without repacking them, so the output layer is applied in bands of classes.
-_CLASSES_AT_ONCE = 32
 _CACHE_LINE_BYTES = 64
 _LN_2 = math.log(2)
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The size of the network. A window has `overlap` places of context, then `stride` places that it scores."""
+    """The size of the network. A window has `overlap` places of context, then `stride` places that it scores.
+
+    The `classes` are divided into `families` of equally many.
+    """
 
     width: int = 24
     hidden: int = 48
@@ -30,6 +32,11 @@ class Shape:
     stride: int = 24
     input_rows: int = 4096
     classes: int = 128
+    families: int = 8
+
+    def __post_init__(self) -> None:
+        if self.classes % self.families:
+            raise ValueError("The families must divide the classes evenly")
 
     @property
     def window(self) -> int:
@@ -43,8 +50,8 @@ class Shape:
             "value": (self.width, self.width),
             "expand": (self.width, self.hidden),
             "contract": (self.hidden, self.width),
-            "output": (self.width, self.classes),
-            "output_bias": (self.classes,),
+            "output": (self.width, self.families + self.classes),
+            "output_bias": (self.families + self.classes,),
         }
 
 
@@ -78,7 +85,8 @@ def overlapping_windows(texts: Ragged, shape: Shape, filler: int) -> tuple[Windo
 class Network:
     """One block: masked single-head attention with a learned bias per distance, then a feed-forward layer.
 
-    Both add to the residual stream, from which a softmax predicts the next target. All weights are views of `flat`.
+    Both add to the residual stream. From it one softmax predicts the family of the next target, and a second one
+    its class within that family, so that a place needs only a fifth of the logits. All weights are views of `flat`.
     """
 
     def __init__(self, shape: Shape, flat: np.ndarray):
@@ -96,23 +104,25 @@ class Network:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each target, given the inputs up to its place."""
-        inputs, cells = _in_groups(windows.inputs), _target_cells(windows)
-        chosen, totals = np.empty((2, *cells.shape), self.flat.dtype)
+        inputs, targets = _in_groups(windows.inputs), _Targets.of(windows, self.shape)
+        chosen, totals = np.empty((2, *targets.cells.shape), self.flat.dtype)
         self._layers.load(self.weights)
         with np.errstate(over="ignore", invalid="ignore"):
-            for group, own in enumerate(inputs):
-                chosen[group], totals[group] = self._layers.forward(own, cells[group])
-        return (chosen * _LN_2 - np.log(totals)).reshape(-1, self.shape.stride)[: len(windows.inputs)]
+            for group, own in enumerate(map(_Targets, *targets)):
+                chosen[group], totals[group] = self._layers.forward(inputs[group], own)
+        by_place = np.take_along_axis((chosen * _LN_2 - np.log(totals)).sum(axis=1), targets.ranks, axis=1)
+        return by_place.reshape(-1, self.shape.stride)[: len(windows.inputs)]
 
     def gradient(self, windows: Windows) -> np.ndarray:
         """The gradient of the real targets' mean negative log probability, laid out like `flat`."""
-        inputs, cells = _in_groups(windows.inputs), _target_cells(windows)
-        shares = _in_groups(windows.real).astype(self.flat.dtype).reshape(cells.shape) / int(windows.real.sum())
+        inputs, targets = _in_groups(windows.inputs), _Targets.of(windows, self.shape)
+        real = np.take_along_axis(_in_groups(windows.real).reshape(targets.order.shape), targets.order, axis=1)
+        shares = real.astype(self.flat.dtype) / int(windows.real.sum())
         d_seen = np.empty((self.shape.width, *inputs.shape), self.flat.dtype)
         self._layers.load(self.weights)
         with np.errstate(over="ignore", invalid="ignore"):
-            for group, own in enumerate(inputs):
-                d_seen[:, group] = self._layers.backward(own, cells[group], shares[group]).transpose(2, 0, 1)
+            for group, own in enumerate(map(_Targets, *targets)):
+                d_seen[:, group] = self._layers.backward(inputs[group], own, shares[group]).transpose(2, 0, 1)
         total = Network(self.shape, np.empty_like(self.flat))
         self._layers.hand_over_sums(total.weights)
         for sums, amounts in zip(total.weights["embedding"].T, d_seen):
@@ -124,6 +134,29 @@ class Network:
         return _Layers(self.shape, self.flat.dtype)
 
 
+class _Targets(NamedTuple):
+    """For each group of windows, its places in the `order` of their targets' families, which have those `bounds`.
+
+    `ranks` undoes that order. `cells` tells where each place's two targets stand in a flat array of logits by places.
+    """
+
+    order: np.ndarray
+    ranks: np.ndarray
+    bounds: list
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, windows: Windows, shape: Shape) -> _Targets:
+        places = np.arange(_WINDOWS_AT_ONCE * shape.stride)
+        classes = _in_groups(windows.targets).reshape(-1, len(places)).astype(np.min_scalar_type(shape.classes))
+        order, ranks = np.argsort(classes, axis=1, kind="stable"), np.empty(classes.shape, np.int64)
+        np.put_along_axis(ranks, order, places, axis=1)
+        families, members = np.divmod(np.take_along_axis(classes, order, axis=1), shape.classes // shape.families)
+        bounds = [own.searchsorted(np.arange(shape.families + 1, dtype=own.dtype)).tolist() for own in families]
+        rows = np.stack([families, members], axis=1) + np.array([[0], [shape.families]])
+        return cls(order, ranks, bounds, rows * len(places) + places)
+
+
 class _Layers:
     """The passes through a network for one group of windows at a time, in arrays that every group uses again.
 
@@ -143,42 +176,46 @@ class _Layers:
         self.attention, self.d_scores, self.mask_factors, self.d_mask = array(4, shape.window, places)
         self.hidden, self.d_hidden, self.zeros = array(3, shape.hidden, places)
         self.by_place = array(places, width)
-        # The last row of `final` holds ones, which bring in the bias of the output.
-        self.final, self.odds = array(width + 1, places), array(shape.classes, places)
-        self.bands = self.odds.reshape(-1, math.gcd(shape.classes, _CLASSES_AT_ONCE), places)
-        self.ones = np.ones(max(shape.classes, shape.window, width), dtype)
+        # The output works on the places in the targets' order. The last row of `ordered` holds ones for its bias.
+        self.final, self.d_ordered = array(2, width, places)
+        self.levels = np.repeat(np.eye(2, dtype=dtype), [shape.families, shape.classes // shape.families], axis=1)
+        self.ordered, self.odds = array(width + 1, places), array(self.levels.shape[1], places)
+        self.ordered[-1] = 1
+        self.ones = np.ones(max(shape.window, width), dtype)
         distances = np.arange(shape.overlap, shape.window) - np.arange(shape.window)[:, None]
         self.visible, self.distances = distances >= 0, np.maximum(distances, 0)
         self.sums = {name: array(*shape.weight_shapes()[name]) for name in ("query_key", "value", "expand", "contract")}
-        self.d_output = array(*self.bands.shape[:2], width + 1)
+        self.d_output = array(shape.families, len(self.odds), width + 1)
 
     def load(self, weights: dict[str, np.ndarray]) -> None:
         """Take over the weights in the forms that the passes multiply by."""
         self.weights, self.turned = weights, {name: weights[name].T.copy() for name in self.sums}
         self.to_queries = self.turned["query_key"] / _LN_2
         self.to_own = np.vstack([self.turned["query_key"], np.eye(self.shape.width, dtype=self.own.dtype)])
-        output = np.vstack([weights["output"], weights["output_bias"]]).T.copy() / _LN_2
-        self.to_logits = output.reshape(self.d_output.shape)
+        output, n = np.vstack([weights["output"], weights["output_bias"]]).T, self.shape.families
+        by_family = np.hstack([np.tile(output[:n], (n, 1, 1)), output[n:].reshape(n, -1, output.shape[1])])
+        self.to_logits, self.from_logits = list(by_family / _LN_2), list(by_family[:, :, :-1].mT.copy())
         self.mask = np.where(self.visible, weights["distance_bias"][self.distances], -np.inf)
         self._windowed(self.mask_factors)[:] = np.exp(self.mask)
 
-    def forward(self, inputs: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The logit of each place's target, and the total of that place's `odds`."""
+    def forward(self, inputs: np.ndarray, targets: _Targets) -> tuple[np.ndarray, np.ndarray]:
+        """For both softmaxes, in the targets' order: the logit of each place's target, and the total of its `odds`."""
         self.weights["embedding"].take(inputs, axis=0, out=self.seen, mode="clip")
         self._attend()
         self._feed_forward()
-        return self._predict(cells)
+        return self._predict(targets)
 
-    def backward(self, inputs: np.ndarray, cells: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    def backward(self, inputs: np.ndarray, targets: _Targets, shares: np.ndarray) -> np.ndarray:
         """Add these targets' gradients, weighted by `shares`, to the sums, and return that of the embeddings read."""
-        self._back_through_prediction(cells, shares, totals=self.forward(inputs, cells)[1])
+        self._back_through_prediction(targets, shares, totals=self.forward(inputs, targets)[1])
         self._back_through_feed_forward()
         self._back_through_attention()
         return self._back_to_embeddings()
 
     def hand_over_sums(self, gradients: dict[str, np.ndarray]) -> None:
         """Write the gradients of all weights but the embeddings, and start their sums anew."""
-        shape, d_output = self.shape, self.d_output.reshape(self.shape.classes, -1).T
+        shape, (of_families, of_members) = self.shape, np.split(self.d_output, [self.shape.families], axis=1)
+        d_output = np.vstack([of_families.sum(axis=0), *of_members]).T
         d_bias = np.bincount(self.distances.ravel(), self._windowed(self.d_mask).sum(axis=0).ravel(), shape.window)
         others = {"output": d_output[:-1], "output_bias": d_output[-1], "distance_bias": d_bias}
         for name, total in (self.sums | others).items():
@@ -204,27 +241,29 @@ class _Layers:
     def _feed_forward(self) -> None:
         np.matmul(self.turned["expand"], self.middle, out=self.hidden)
         np.maximum(self.hidden, self.zeros, out=self.hidden)
-        stream = np.matmul(self.turned["contract"], self.hidden, out=self.final[:-1])
-        stream += self.middle
-        self.final[-1] = 1
-
-    def _predict(self, cells: np.ndarray, shifted: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        np.matmul(self.to_logits, self.final, out=self.bands)
-        if shifted:
-            self.odds -= self.odds.max(axis=0)
-        chosen = self.odds.take(cells)
-        totals = self._totals(np.exp2(self.odds, out=self.odds))
-        return (chosen, totals) if shifted or _in_range(totals) else self._predict(cells, shifted=True)
-
-    def _back_through_prediction(self, cells: np.ndarray, shares: np.ndarray, totals: np.ndarray) -> None:
-        # The gradient of the logits is now `odds` times `scale`, which is cheaper to apply to the narrow arrays.
-        self.odds.ravel()[cells] -= totals
-        scale = shares / totals
-        self.final *= scale
-        self.d_output += self.bands @ self.final.T
-        halves = self.weights["output"].reshape(math.gcd(self.shape.width, 2), -1, self.shape.classes)
-        np.matmul(halves, self.odds, out=self.d_final.reshape(len(halves), -1, len(scale)))
-        self.d_final *= scale
+        np.matmul(self.turned["contract"], self.hidden, out=self.final)
+        self.final += self.middle
+
+    def _predict(self, targets: _Targets, shifted: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        self.final.take(targets.order, axis=1, out=self.ordered[:-1], mode="clip")
+        for to_logits, (begin, end) in zip(self.to_logits, pairwise(targets.bounds)):
+            np.matmul(to_logits, self.ordered[:, begin:end], out=self.odds[:, begin:end])
+        for level in np.split(self.odds, [self.shape.families]) if shifted else ():
+            level -= level.max(axis=0)
+        chosen = self.odds.take(targets.cells)
+        totals = self.levels.dot(np.exp2(self.odds, out=self.odds))
+        return (chosen, totals) if shifted or _in_range(totals.ravel()) else self._predict(targets, shifted=True)
+
+    def _back_through_prediction(self, targets: _Targets, shares: np.ndarray, totals: np.ndarray) -> None:
+        self.odds.ravel()[targets.cells] -= totals
+        of_families, of_members = shares / totals
+        self.odds[: self.shape.families] *= of_families
+        self.odds[self.shape.families :] *= of_members
+        for d_output, from_logits, (begin, end) in zip(self.d_output, self.from_logits, pairwise(targets.bounds)):
+            d_logits = self.odds[:, begin:end]
+            d_output += d_logits @ self.ordered[:, begin:end].T
+            np.matmul(from_logits, d_logits, out=self.d_ordered[:, begin:end])
+        self.d_ordered.take(targets.ranks, axis=1, out=self.d_final, mode="clip")
 
     def _back_through_feed_forward(self) -> None:
         self.sums["contract"] += self.hidden @ self.d_final.T
@@ -292,12 +331,6 @@ def _in_groups(rows: np.ndarray) -> np.ndarray:
     return np.concatenate([rows, filling]).reshape(-1, _WINDOWS_AT_ONCE, rows.shape[1])
 
 
-def _target_cells(windows: Windows) -> np.ndarray:
-    """For each group, where each place's target stands in a flat array of classes by places."""
-    places = _WINDOWS_AT_ONCE * windows.targets.shape[1]
-    return _in_groups(windows.targets).reshape(-1, places) * places + np.arange(places)
-
-
 def _aligned_zeros(sizes: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
     """An array that starts at a cache line, so that no vector instruction has to read two."""
     n_bytes = math.prod(sizes) * dtype.itemsize

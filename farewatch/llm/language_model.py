@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,32 +14,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from farewatch.functions.columns import column
 from farewatch.llm.attention import Adam, Network, Shape, Windows, overlapping_windows
 from farewatch.llm.ragged import Ragged
+from farewatch.llm.shards import average_over_shards
 from farewatch.llm.subwords import SPACE_MARK, piece_ids, read_piece_model
-from farewatch.llm.texts import WordMemory, Words, gathered, whole_text, with_text_columns
+from farewatch.llm.texts import WordMemory, Words, whole_text, with_text_columns
 from farewatch.llm.word_counts import WordCounts, WordScorer, lower_words, score_unigrams
-from farewatch.llm.workers import in_small_batches
+from farewatch.llm.workers import CHUNK_BYTES
+from farewatch.sources.workspace import materialize
 
-_WARM_UP_WINDOWS = 64
-_WEIGHTS_PER_ROW = 32
+_GROWTH, _MOST_DOUBLINGS = 8, 5
+
+
+class Round(NamedTuple):
+    """The texts whose hash, as a share from 0 to 1, lies in [begin, end), and how they are learned."""
+
+    begin: float
+    end: float
+    n_shards: int
+    windows_per_step: int
+    learning_rate: float
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the network learns: one epoch over every token, in which each task descends on its own texts.
+    """How the network learns: a seeded hash deals the texts to rounds and shards, so every token is read once.
 
-    The tasks' weights are then averaged. That needs a common start, which `warm_up_steps` on a seeded sample of
-    at most `warm_up_texts` texts of up to `warm_up_bytes` provide.
+    The shards of a round descend on their own and are then averaged, which only works from a good common start. So
+    the first round is one shard of about `first_words`, taken in small and bold steps. Each later one has eight times
+    the words of the last, in shards of twice the size up to 32 times the first. More `epochs` suit a tiny corpus.
     """
 
-    warm_up_texts: int = 2000
-    warm_up_bytes: int = 8192
-    warm_up_steps: int = 1000
+    first_words: int = 2**19
+    epochs: int = 1
     learning_rate: float = 0.02
     windows_per_step: int = 256
     seed: int = 0
 
+    def rounds(self, n_words: int) -> Iterator[Round]:
+        """The same for every cluster and partitioning."""
+        done, number = 0, 0
+        while done < n_words:
+            size = min(n_words - done, self.first_words * _GROWTH**number)
+            n_shards = math.ceil(size / (self.first_words << min(number, _MOST_DOUBLINGS)))
+            steps = (self.windows_per_step, self.learning_rate / 4)
+            steps = steps if number else (math.ceil(self.windows_per_step / 4), self.learning_rate)
+            yield Round(done / n_words, (done + size) / n_words, n_shards, *steps)
+            done, number = done + size, number + 1
+
 
 @dataclass
 class AttentionModel:
@@ -93,37 +117,38 @@ def fit_attention_model(
     *,
     shape: Shape = Shape(),
     training: Training = Training(),
+    id_col: str = "doc_id",
     text_col: str = "text",
 ) -> AttentionModel:
     """Train on `docs`, whose words `counts` holds, with the subwords of a SentencePiece model.
 
-    Classes, shares and network all learn from every token of every row, and only weights are shuffled. Null texts
-    are empty, repeated rows count each time, and no rows give an untrained model. The same rows in the same
-    partitions give the same model.
+    Classes, shares and network all learn from every token of every row. The texts are shuffled once, and only weights
+    reach the application. Null texts are empty, repeated rows count each time, and no rows give an untrained model.
+    The same rows give the same model however they are partitioned; the ids only serve to deal copies apart.
     """
     pieces, random = read_piece_model(model_path), np.random.default_rng(training.seed)
     network = Network.initial(shape, random)
     tables = _vocabulary_tables(pieces, _subword_counts(counts, pieces), shape)
     model = AttentionModel(pieces, shape, *tables, network.flat)
-    if not counts.n_texts:
-        return model
-    texts = in_small_batches(docs).select(whole_text(text_col).alias("text"))
-    drawn = texts.sample(min(1.0, 0.9 * training.warm_up_texts / counts.n_texts), training.seed)
-    first = drawn.where(F.octet_length("text") <= training.warm_up_bytes).limit(training.warm_up_texts).toArrow()[0]
-    if len(first):
-        parts = [model.windows(ids)[0] for ids in model.encoded(lower_words(first.combine_chunks().sort()))]
-        windows, optimizer = Windows(*map(np.concatenate, zip(*parts))), Adam(network)
-        for rate in np.linspace(1, 0.2, training.warm_up_steps) * training.learning_rate:
-            optimizer.step(windows.take(random.integers(len(windows.real), size=_WARM_UP_WINDOWS)), float(rate))
-    return replace(model, weights=_trained_in_parallel(texts, model, training))
+    text = whole_text(text_col)
+    texts = docs.select(text.alias("text"), F.xxhash64(F.lit(training.seed), column(id_col), text).alias("draw"))
+    rounds, share = list(training.rounds(counts.n_tokens)), F.shiftrightunsigned("draw", 11) / 2.0**53
+    # All but the last two rounds are small, and are spared a scan of the corpus each.
+    early = materialize(texts.where(share < rounds[-2].begin), "early-rounds") if len(rounds) > 3 else texts
+    for turn in rounds * training.epochs:
+        own = (texts if turn in rounds[-2:] else early).where((share >= turn.begin) & (share < turn.end))
+        descend = partial(_descend, model, turn, training.seed)
+        moves, _ = average_over_shards(own, turn.n_shards, descend, len(model.weights), 2 * CHUNK_BYTES)
+        model = replace(model, weights=model.weights + moves)
+    return model
 
 
 def score_texts(docs: DataFrame, model: AttentionModel, *, text_col: str = "text") -> DataFrame:
     """Add `score`, the log10 probability of the text's lower-cased words and its end, and `n_subwords`, their ids.
 
     Overlapping windows score each id of a text once, however long the text, and nothing is shuffled. A null, empty
-    or blank text is just its end. Equal texts tie up to rounding. Every input row gives one output row; input
-    columns named like the two results are replaced.
+    or blank text is just its end. Equal texts tie up to rounding. Every input row gives one output row, so no
+    rows give no rows. Input columns named like the two results are replaced.
     """
     return with_text_columns(docs, text_col, "score double, n_subwords long", model.log10_probabilities)
 
@@ -174,24 +199,15 @@ def _vocabulary_tables(pieces: SentencePieceProcessor, counts: np.ndarray, shape
     return input_rows, classes, np.log(smoothed / np.bincount(classes, smoothed)[classes])
 
 
-def _trained_in_parallel(texts: DataFrame, model: AttentionModel, training: Training) -> np.ndarray:
-    """The model's weights after every task has trained on all its texts, averaged by how many windows each had."""
-    names = [f"w{i}" for i in range(_WEIGHTS_PER_ROW)]
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, random, n_windows = Network(model.shape, model.weights.copy()), np.random.default_rng(training.seed), 0
-        chunks = (batch["text"] for batch in gathered(batches))
-        optimizer = Adam(network)
-        for windows, _ in (model.windows(ids) for chunk in chunks for ids in model.encoded(lower_words(chunk))):
-            order = random.permutation(len(windows.real))
-            n_windows += len(order)
-            for rows in np.array_split(order, -(-len(order) // training.windows_per_step)):
-                optimizer.step(windows.take(rows), 0.25 * training.learning_rate / math.sqrt(1 + optimizer.steps / 200))
-        rows = np.pad(network.flat, (0, -len(network.flat) % len(names))).reshape(-1, len(names))
-        if n_windows:
-            yield pa.record_batch([np.arange(len(rows)), np.full(len(rows), n_windows), *rows.T], ["row", "n", *names])
-
-    trained = texts.mapInArrow(train, "row long, n long, " + ", ".join(f"{name} float" for name in names))
-    means = (F.sum(F.col(name).cast("double") * F.col("n")) / F.sum("n") for name in names)
-    averaged = trained.groupBy("row").agg(F.array(*means).alias("weights")).toArrow().sort_by("row")
-    return Ragged.of_arrow(averaged["weights"]).values[: len(model.weights)].astype(np.float32)
+def _descend(
+    model: AttentionModel, turn: Round, seed: int, chunks: Iterator[pa.RecordBatch]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Train on all windows of a shard, whose say in the average is their number."""
+    network, random, n_windows = Network(model.shape, model.weights.copy()), np.random.default_rng(seed), 0
+    optimizer = Adam(network)
+    for windows, _ in (model.windows(ids) for chunk in chunks for ids in model.encoded(lower_words(chunk["text"]))):
+        order = random.permutation(len(windows.real))
+        n_windows += len(order)
+        for rows in np.array_split(order, math.ceil(len(order) / turn.windows_per_step)):
+            optimizer.step(windows.take(rows), turn.learning_rate / math.sqrt(1 + optimizer.steps / 200))
+    return network.flat - model.weights, np.full(len(model.weights), n_windows)

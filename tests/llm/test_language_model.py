@@ -7,17 +7,26 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from farewatch.llm import defaults, queries, sql
+from farewatch.llm import defaults, language_model, queries, sql
 from farewatch.llm.attention import Network, Shape, overlapping_windows
 from farewatch.llm.language_model import Training, fit_attention_model, score_texts, score_with_baseline
 from farewatch.llm.ragged import Ragged
-from farewatch.llm.subwords import tokenizer_file
+from farewatch.llm.subwords import read_piece_model, tokenizer_file
 from farewatch.llm.word_counts import count_words, score_unigrams
-from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, prose, table, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_matches_sql,
+    checksum,
+    documents_in,
+    prose,
+    table,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_rows, rows_of, sample_tables
 
-TINY = Shape(width=4, hidden=6, overlap=2, stride=3, input_rows=7, classes=7)
-QUICK = Training(warm_up_steps=100, warm_up_texts=50, windows_per_step=64)
+TINY = Shape(width=4, hidden=6, overlap=2, stride=3, input_rows=7, classes=9, families=3)
+QUICK = Training(epochs=3, windows_per_step=64)
 # A made-up language that only ever counts upwards.
 COUNTING = "one two three four five six seven eight nine ten".split()
 
@@ -67,7 +76,10 @@ def place_by_place(network, inputs, targets):
         middle = seen[-1] + np.exp(scores - np.logaddexp.reduce(scores)) @ seen @ weights["value"]
         final = middle + np.maximum(middle @ weights["expand"], 0) @ weights["contract"]
         logits = final @ weights["output"] + weights["output_bias"]
-        yield logits[target] - np.logaddexp.reduce(logits)
+        of_families, of_classes = np.split(logits, [network.shape.families])
+        family, member = divmod(target, network.shape.classes // network.shape.families)
+        siblings = of_classes.reshape(network.shape.families, -1)[family]
+        yield of_families[family] - np.logaddexp.reduce(of_families) + siblings[member] - np.logaddexp.reduce(siblings)
 
 
 @pytest.mark.parametrize("shape", [TINY, replace(TINY, width=5), Shape()])
@@ -102,14 +114,42 @@ def test_the_next_id_has_a_proper_distribution(model):
     assert model.pieces.id_to_piece(int(probabilities.argmax())) == "▁three"
 
 
-def test_word_order_is_learned_by_the_tasks_even_without_a_warm_up(spark, model):
+def test_rounds_of_shards_learn_word_order_from_every_window_whatever_the_partitioning(spark, model, monkeypatch):
     texts = pa.array([" ".join(COUNTING * 3), " ".join(random.Random(18).sample(COUNTING * 3, 30))])
-    parallel_only = fitted(spark, counting_rows() * 40, replace(QUICK, warm_up_texts=0))
-    for trained in (model, parallel_only):
+    rows = list(enumerate([text for _, text in counting_rows() * 8] + [" ".join(COUNTING * 900)]))
+    docs, average, n_windows = table(spark, rows), language_model.average_over_shards, []
+
+    def counting_windows(*arguments):
+        moves, say = average(*arguments)
+        n_windows.append(say[0])
+        return moves, say
+
+    monkeypatch.setattr(language_model, "average_over_shards", counting_windows)
+    arguments, training = (count_words(docs), tokenizer_file(defaults.PIECE_MODEL)), Training(1500, windows_per_step=32)
+    one, other = (fit_attention_model(docs.repartition(n), *arguments, training=training) for n in (1, 5))
+
+    assert len(n_windows) == 8 and np.array_equal(one.weights, other.weights)
+    assert sum(n_windows[:4]) == sum(math.ceil((len(model.pieces.encode(text)) + 1) / 24) for _, text in rows)
+    for trained in (model, one):
         (in_order, shuffled), _ = trained.log10_probabilities(texts)
         assert 3 * in_order > shuffled
 
 
+def test_a_document_scores_the_sum_over_its_tokens_taken_one_by_one(spark, model):
+    network, shape = Network(model.shape, model.weights.astype(np.float64)), model.shape
+    texts, expected = ["", "One two", f"{prose(random.Random(29), 60)} nine  ten\none"], []
+    for text in texts:
+        ids = [*(i for word in words_of(text) for i in model.pieces.encode(word)), model.end_id]
+        before, total = [model.end_id] * (shape.overlap + 1) + ids, 0.0
+        for place, own in enumerate(ids):
+            start = place - place % shape.stride
+            context, targets = before[start : place + shape.overlap + 1], ids[start : place + 1]
+            *_, of_class = place_by_place(network, model.input_rows[context], model.classes[targets])
+            total += of_class + model.log_shares[own]
+        expected.append((text, total / math.log(10)))
+    assert_rows(score_texts(table(spark, enumerate(texts)), model).select("text", "score"), expected, tolerance=1e-4)
+
+
 def test_a_text_scores_the_same_alone_and_among_odd_long_and_repeated_ones(spark, model):
     rows = [*enumerate([*ODD_TEXTS, prose(random.Random(19), 70_000)]), (None, "One  two"), (None, "one two")]
     docs = with_clashing_columns(table(spark, rows))
@@ -147,9 +187,16 @@ def test_no_rows_give_an_untrained_model_and_no_scores(spark):
     assert rows_of(score_unigrams(score_texts(nothing, untrained), counts)) == []
 
 
-def test_the_query_matches_its_sql_and_the_model_keeps_up_with_the_baseline_on_held_out_texts(spark):
+def test_the_query_matches_its_sql_and_the_model_clearly_beats_subword_unigrams_on_held_out_texts(spark):
     folder = sample_tables("sf0.01")
     scored = queries.language_model_scores(spark, folder)
     assert_matches_sql(scored.drop("score", "n_subwords"), sql.UNIGRAM_SCORES, folder)
     ((score, base_score),) = rows_of(scored.where("held_out").groupBy().sum("score", "base_score"))
     assert 1.15 * base_score < score < 0
+
+    pieces, counts = read_piece_model(tokenizer_file(defaults.PIECE_MODEL)), {True: Counter(), False: Counter()}
+    for key, text in rows_of(documents_in(spark, folder), "doc_id", "text"):
+        counts[checksum(key) % 7 == 2].update([*pieces.encode(" ".join(words_of(text))), "end"])
+    held_out, known = counts[True], counts[False]
+    total = known.total() + 0.1 * (pieces.get_piece_size() + 1)
+    assert score > 0.8 * sum(n * math.log10((known[token] + 0.1) / total) for token, n in held_out.items())
