@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,7 @@ from farewatch.sources.delivery import Replacement, pending_replacements, side_f
 from farewatch.sources.folders import Folder, fingerprint, list_files
 from farewatch.sources.headers import from_headers, header_of, under_headers
 from farewatch.sources.location import Location
+from farewatch.sources.scans import Variants
 from farewatch.sources.tables import empty_table, read_folders
 from farewatch.sources.tabular import ORIGIN_COLUMNS, TabularFiles, input_order
 
@@ -131,8 +132,8 @@ class Merge:
         listing = self._listing()
         if stopped and stopped.notes["inputs"] == self._inputs(listing):
             return self._report(stopped, resumed=True)
-        files = TabularFiles(self._folder, listing)
-        if replacement := self._write_aside(files, listing):
+        files, replacement = self._write_aside(listing)
+        if replacement:
             replacement.complete(self.spark)
             return self._report(replacement)
         return MergeReport(empty_table(self.spark, StructType()), None, files.report())
@@ -140,8 +141,7 @@ class Merge:
     def stage(self) -> Replacement | None:
         """All of a merge but the exchange of the output, which the caller or the next `run` may complete."""
         self.complete_stopped()
-        listing = self._listing()
-        return self._write_aside(TabularFiles(self._folder, listing), listing)
+        return self._write_aside(self._listing())[1]
 
     def complete_stopped(self) -> Replacement | None:
         """Complete a recorded replacement of this output, if there is one, from that record alone."""
@@ -171,22 +171,35 @@ class Merge:
         options = [*self.dedupe_on], [*self.sort_by], self.with_source
         return json.dumps([self._folder.location, fingerprint(listing), *options])
 
-    def _write_aside(self, files: TabularFiles, listing: DataFrame) -> Replacement | None:
+    def _read(self, listing: DataFrame, unfinished: str) -> TabularFiles:
+        """Without a key or an order, the sound waves go straight to the dataset, so their rows are written once."""
+        if not (self.dedupe_on or self.sort_by):
+            copier = _Copier(self.spark, unfinished, self.with_source)
+            files = TabularFiles(self._folder, listing, shortcut=copier.copy)
+            if copier.columns in (None, list(files.variants.items())):
+                return files
+            # A file that proved damaged has had a say in the columns.
+            copier.take_back()
+        return TabularFiles(self._folder, listing)
+
+    def _write_aside(self, listing: DataFrame) -> tuple[TabularFiles, Replacement | None]:
         """The dataset, the account of its files beside it, and last the record of what is to happen with it."""
+        aside = side_folder(self.spark, self._home)
+        files = self._read(listing, f"{aside}/merged")
         if not files.variants:
             log.warning("No readable file in %s matches %s; nothing is written", self._folder.location, self.pattern)
-            return None
+            return files, None
         absent = [header for header in (*self.dedupe_on, *self.sort_by) if header not in files.variants]
         if absent and not self.allow_absent_columns:
             raise ValueError(f"No file has the column(s) {absent}")
         rows = _merged(files, self.dedupe_on, self.sort_by, self.with_source)
-        aside, tables = side_folder(self.spark, self._home), {"merged": rows, "files": files.report()}
-        writes = [partial(written.write.parquet, f"{aside}/{name}") for name, written in tables.items()]
+        tables = {"merged": rows, "files": files.report()}
+        writes = [partial(written.write.parquet, f"{aside}/{name}", "append") for name, written in tables.items()]
         *_, inputs = concurrently(self.spark, [*writes, partial(self._inputs, listing)])
         n_kept = read_folders(self.spark, [f"{aside}/merged"], rows.schema).count() if self.dedupe_on else files.n_rows
         schemas = {name: written.schema.jsonValue() for name, written in tables.items()}
         notes = {"inputs": inputs, "counts": [len(files.variants), files.n_rows, n_kept], **schemas}
-        return Replacement(f"{aside}/merged", self._target, aside, notes).record(self.spark)
+        return files, Replacement(f"{aside}/merged", self._target, aside, notes).record(self.spark)
 
     def _report(self, done: Replacement, resumed: bool = False) -> MergeReport:
         log.info("%s has %d columns; of %d rows read, %d were kept", done.target, *done.notes["counts"])
@@ -195,6 +208,32 @@ class Merge:
         return MergeReport(rows, done.target, files, *done.notes["counts"], resumed)
 
 
+class _Copier:
+    """Appends waves of files to the new dataset that a merge is writing. `columns` are those of the waves it kept."""
+
+    def __init__(self, spark: SparkSession, unfinished: str, with_source: bool):
+        self._spark, self._folder, self._with_source, self.columns = spark, unfinished, with_source, None
+
+    def copy(self, rows: DataFrame, variants: Variants, n_rows: int) -> bool:
+        values = {header: united(forms) for header, forms in variants.items()}
+        wave, earlier = _as_merged(rows, values, self._with_source), self._parts()
+        wave.write.parquet(self._folder, "append")
+        if read_folders(self._spark, self._parts() - earlier, wave.schema).count() != n_rows:
+            self.take_back(but=earlier)
+            return False
+        self.columns = list(variants.items())
+        return True
+
+    def take_back(self, but: Collection[str] = ()) -> None:
+        """Remove parts that this merge has just written into its own new folder."""
+        for part in (Location(self._spark, location) for location in self._parts().difference(but)):
+            part.file_system.delete(part.path, False)
+
+    def _parts(self) -> set[str]:
+        names = Location(self._spark, self._folder).names()
+        return {f"{self._folder}/{name}" for name in names if name.startswith("part-")}
+
+
 def merge(spark: SparkSession, location: str | Folder, *options: object, **named: object) -> MergeReport:
     """Run a `Merge` of the folder with these options."""
     return Merge(spark, location, *options, **named).run()
@@ -219,7 +258,8 @@ def _merged(files: TabularFiles, dedupe_on: Sequence[str], sort_by: Sequence[str
         rows = keep_last(rows, [names[header] for header in dict.fromkeys(dedupe_on)], input_order())
     if sort_by:
         rows = sort_for_writing(rows, [*missing_last(rows, [names[header] for header in sort_by]), *input_order()])
-    values = {header: F.col(names[header]) for header in files.variants}
-    if with_source:
-        values[HEADERS["source_path"]] = F.col("_path")
-    return rows.select(*under_headers(values))
+    return _as_merged(rows, {header: F.col(names[header]) for header in files.variants}, with_source)
+
+
+def _as_merged(rows: DataFrame, values: dict[str, Column], with_source: bool) -> DataFrame:
+    return rows.select(*under_headers(values | ({HEADERS["source_path"]: F.col("_path")} if with_source else {})))

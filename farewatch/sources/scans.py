@@ -71,23 +71,26 @@ def spark_can_open(path: Column) -> Column:
     return ~path.rlike(r"/[_.][^/]*\z|\._COPYING_\z|[{}\[\]*?\\\p{Cc}]")
 
 
-def in_waves(files: DataFrame, at_most: int) -> Iterator[Wave]:
-    """The (path, size_bytes, layout) rows of a table of `at_most` so many, one wave at a time.
+def in_waves(files: DataFrame, at_most: int) -> Iterator[tuple[Wave, int]]:
+    """The surveyed files of a table of `at_most` so many, one wave at a time, with the rows that their footers name.
 
     A scan keeps its paths in the application, so a wave has no more than `spark.farewatch.filesPerWave`. The files
-    are numbered by layout, which gives a wave few scans and lets it skip the rest of the stored numbers.
+    are numbered by layout, which gives a wave few scans and lets it skip the rest of the stored numbers. A wave is
+    emptied before the next one is fetched.
     """
     size = int(files.sparkSession.conf.get(WAVE_FILES_SETTING, str(DEFAULT_WAVE_FILES)))
     stretches = [files]
     if at_most > size:
-        key = F.xxhash64("layout")
-        numbered = materialize(with_position(files.select("path", "size_bytes", "layout"), [key, "path"]), "waves")
+        needed = files.select("path", "size_bytes", "layout", "n_rows")
+        numbered = materialize(with_position(needed, [F.xxhash64("layout"), "path"]), "waves")
         stretches = (numbered.where(F.col("position").between(n + 1, n + size)) for n in range(0, at_most, size))
     sizes = F.map_from_entries(F.collect_list(F.struct("path", "size_bytes")))
     for stretch in stretches:
-        found = sorted(stretch.groupBy("layout").agg(sizes).collect())
+        found = sorted(stretch.groupBy("layout").agg(sizes, F.expr("nvl(sum(n_rows), 0)")).collect())
         while found:
-            yield {Layout.from_json(layout): own for layout, own in found[:_LAYOUTS_PER_WAVE]}
+            wave = {Layout.from_json(layout): own for layout, own, _ in found[:_LAYOUTS_PER_WAVE]}
+            yield wave, sum(n_rows for _, _, n_rows in found[:_LAYOUTS_PER_WAVE])
+            wave.clear()
             del found[:_LAYOUTS_PER_WAVE]
 
 

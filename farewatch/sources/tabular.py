@@ -12,11 +12,12 @@ All later reads go to the intermediate table, so they see just what was checked,
 import json
 import logging
 import math
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import replace
 from functools import cached_property, partial, reduce
 from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, NullType, StructField, StructType
@@ -31,7 +32,17 @@ from farewatch.sources.faults import surfacing_storage_errors
 from farewatch.sources.folders import Folder, work_of
 from farewatch.sources.formats import LONG_RECORD
 from farewatch.sources.inspection import INSPECTED, decode, survey
-from farewatch.sources.scans import ORIGIN, Mark, Wave, in_waves, scan_csv, scan_parquet, scan_settings, spark_can_open
+from farewatch.sources.scans import (
+    ORIGIN,
+    Mark,
+    Variants,
+    Wave,
+    in_waves,
+    scan_csv,
+    scan_parquet,
+    scan_settings,
+    spark_can_open,
+)
 from farewatch.sources.tables import empty_table
 from farewatch.sources.workspace import materialize, scratch_folder
 
@@ -40,6 +51,9 @@ log = logging.getLogger(__name__)
 MAX_COLUMNS = 10_000
 ORIGIN_COLUMNS = tuple(ORIGIN.names)
 
+# Stores the rows of a wave, which have these variants, if they are exactly so many, and tells whether they were.
+Shortcut = Callable[[DataFrame, Variants, int], bool]
+
 _SCANS = {"parquet": scan_parquet, "csv": scan_csv}
 _REASONS = {Mark.TOO_LONG: f"ValueError: {LONG_RECORD}", Mark.NOT_UTF8: "UnicodeDecodeError: the text is not UTF-8"}
 
@@ -56,6 +70,9 @@ class TabularFiles:
     scanned it. `variants` has the stored forms of each header in the readable files, in the order of their first
     appearance when files are taken in `file_order`, by default by path. With `headers`, only the cells of those
     are kept, though damage anywhere still condemns a file.
+
+    A caller that only copies Parquet files can take each wave by a `shortcut`. No file gives more rows than its footer
+    names, so the right total proves them all whole. Only the other waves are read again, and only they are in `rows`.
     """
 
     @surfacing_storage_errors()
@@ -66,25 +83,26 @@ class TabularFiles:
         file_order: Sequence[Column] = (),
         maybe_typed: str = "",
         headers: Collection[str] | None = None,
+        shortcut: Shortcut | None = None,
     ):
         self.folder, self._file_order = folder, file_order or [path_order(F.col("path"))]
         self._spark, self._maybe_typed, self._headers = files.sparkSession, maybe_typed, headers
         surveyed, n_files = self._survey(files)
         waves = in_waves(surveyed.where("layout IS NOT NULL AND NOT n_rows <=> 0"), n_files)
-        found, first = concurrently(self._spark, [partial(self._distinct_columns, surveyed), partial(next, waves, {})])
+        planning = [partial(self._distinct_columns, surveyed), partial(next, waves, ({}, 0))]
+        found, first = concurrently(self._spark, planning)
         self._forms = {
             (row.name, row.form, row.data_type): (Variant(f"_c{number}", row.form, data_type), row.file_kinds)
             for number, row in enumerate(found)
             if row.name is not None and (data_type := _parse_type(row.data_type)) != NullType()
         }
+        self._shortcut, self.variants = shortcut, self._by_header(found)
         self.checked, self._parts, is_revised = self._check(surveyed, self._load(chain([first], waves)))
         self._found = self._distinct_columns(self.checked) if is_revised else found
-        self.variants: dict[str, list[Variant]] = {}
+        self.variants = self._by_header(self._found)
         for row in self._found:
             if not row.sound:
                 log.warning("Skipping %d unreadable file(s), such as %s", row.n_files, row.example)
-            elif row.name is not None:
-                self.variants.setdefault(row.name, []).extend(self._forms.get(row[1:4], ())[:1])
 
     def report(self) -> DataFrame:
         """(path, status, n_rows, n_columns, error) per file; status is 'ok', 'empty' or 'unreadable'."""
@@ -183,36 +201,49 @@ class TabularFiles:
             raise ValueError(f"The files have over {MAX_COLUMNS} distinct columns; are some without a header?")
         return sorted(found, key=lambda row: row.first_seen)
 
+    def _by_header(self, found: Sequence[Row]) -> dict[str, list[Variant]]:
+        """A header that is only ever stored as nulls has no variant."""
+        variants: dict[str, list[Variant]] = {row.name: [] for row in found if row.name is not None}
+        for key in (key for row in found if (key := (row.name, row.form, row.data_type)) in self._forms):
+            variants[key[0]].append(self._forms[key][0])
+        return variants
+
     def _schema(self, kind: str | None = None) -> StructType:
         """The origin, and the kept variants that occur in files of this kind, or of any."""
         own = (form for key, (form, kinds) in self._forms.items() if self._keeps(key[0]) and kind in (None, *kinds))
         return table(ORIGIN, **{form.column: form.data_type for form in own})
 
-    def _load(self, waves: Iterable[Wave]) -> list[DataFrame]:
+    def _load(self, waves: Iterable[tuple[Wave, int]]) -> list[DataFrame]:
         """The marked rows of all waves, as one stored table for each kind of file that has any."""
         spark, folder, loaded = self._spark, scratch_folder(self._spark, "loaded"), set()
 
-        def store(kind: str, files: Wave, number: int) -> None:
+        def store(kind: str, files: Wave, number: int, n_rows: int) -> None:
             variants: dict[str, list[Variant]] = {}
             for (header, _, _), (form, kinds) in self._forms.items():
                 if kind in kinds:
                     variants.setdefault(header, []).append(form)
             rows = _SCANS[kind](spark, self.folder.root, files, variants, self._schema(kind))
+            if self._shortcut and kind == "parquet":
+                if self._shortcut(rows.where(f"_mark = {Mark.SOUND}"), self.variants, n_rows):
+                    return
+                # A header row for each file tells one that gives no row at all from one that took the shortcut.
+                paths = spark.createDataFrame(pa.table({"_path": list(chain(*files.values()))}))
+                rows = rows.unionByName(paths.selectExpr("*", f"{Mark.HEADER} AS _mark"), allowMissingColumns=True)
             rows.write.parquet(f"{folder}/{kind}/{number}")
             loaded.add(kind)
 
-        for number, wave in enumerate(waves):
+        for number, (wave, n_rows) in enumerate(waves):
             kinds: dict[str, Wave] = {}
+            for layout in wave:
+                kinds.setdefault("csv" if layout.delimiter else "parquet", {})[layout] = wave[layout]
             with temporary_settings(spark, scan_settings(spark, wave)):
-                for layout in list(wave):
-                    kinds.setdefault("csv" if layout.delimiter else "parquet", {})[layout] = wave.pop(layout)
-                concurrently(spark, [partial(store, kind, kinds.pop(kind), number) for kind in list(kinds)])
+                concurrently(spark, [partial(store, kind, kinds.pop(kind), number, n_rows) for kind in list(kinds)])
         readers = ((spark.read.schema(table(self._schema(kind), _mark=IntegerType())), kind) for kind in sorted(loaded))
         return [reader.parquet(f"{folder}/{kind}", recursiveFileLookup=True) for reader, kind in readers]
 
     def _check(self, surveyed: DataFrame, loaded: list[DataFrame]) -> tuple[DataFrame, list[DataFrame], bool]:
         """The verdicts, the tables that hold the sound rows, and whether the survey may have been wrong or silent."""
-        tallied = materialize(_tallied(surveyed, loaded), "checked")
+        tallied = materialize(_tallied(surveyed, loaded, bool(self._shortcut)), "checked")
         totals = tallied.selectExpr(
             "count_if(is_doubtful) AS doubtful",
             "count_if(is_withdrawn) AS withdrawn",
@@ -240,13 +271,13 @@ class TabularFiles:
         return checked.union(verdicts), [*parts, others.where("_path IS NOT NULL")], True
 
 
-def _tallied(surveyed: DataFrame, loaded: Sequence[DataFrame]) -> DataFrame:
+def _tallied(surveyed: DataFrame, loaded: Sequence[DataFrame], has_shortcut: bool) -> DataFrame:
     """The survey, corrected by what each file gave. The rows of a file that `is_withdrawn` must not be used."""
     nothing = empty_table(surveyed.sparkSession, table(ORIGIN, _mark=IntegerType()))
     marks = reduce(DataFrame.union, (rows.selectExpr("_path AS path", "_mark") for rows in (nothing, *loaded)))
     measures = "count(*) AS n_scanned", f"count_if(_mark = {Mark.HEADER}) AS n_headers", "max(_mark) AS worst"
     tallies = surveyed.join(marks.groupBy("path").agg(*map(F.expr, measures)), "path", "left")
-    n_records = F.expr("nvl(n_scanned - least(n_headers, 1), 0)")
+    n_records = F.expr(f"coalesce(n_scanned - least(n_headers, 1), IF({has_shortcut}, n_rows, NULL), 0)")
     lost_header = F.expr("by_lines AND nvl(n_headers, 0) = 0")
     is_amiss = F.expr(f"layout IS NULL OR worst = {Mark.DOUBTFUL}") | lost_header | (n_records != F.col("n_rows"))
     error = F.coalesce("error", first_case((F.col("worst") == int(mark), why) for mark, why in _REASONS.items()))

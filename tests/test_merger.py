@@ -123,7 +123,7 @@ def test_large_files_are_shared_by_many_tasks_but_skipped_whole(spark, tmp_path)
     )
 
 
-def test_damaged_pages_are_found_before_anything_is_written(spark, tmp_path):
+def test_damaged_pages_leave_no_row_in_the_output_or_beside_it(spark, tmp_path):
     files = {"good.parquet": parquet_bytes({"id": [77]}), "bad.parquet": broken_in_last_row_group()}
     merged = merge(spark, write_files(tmp_path / "data", files), out=str(tmp_path / "out"))
 

@@ -133,9 +133,9 @@ def test_tiny_waves_give_the_same_rows_and_verdicts(spark, tmp_path, monkeypatch
     folder, sizes = Folder.at(spark, write_files(tmp_path / "data", files)), []
 
     def measured(*arguments):
-        for wave in in_waves(*arguments):
+        for wave, n_rows in in_waves(*arguments):
             sizes.append(sum(map(len, wave.values())))
-            yield wave
+            yield wave, n_rows
 
     def outcome() -> tuple[list, list]:
         found = read_all(spark, folder)
@@ -149,6 +149,25 @@ def test_tiny_waves_give_the_same_rows_and_verdicts(spark, tmp_path, monkeypatch
     assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
 
 
+@pytest.mark.parametrize("columns", [["id", "note"], ["id"]], ids=["same columns", "one only in the damaged file"])
+def test_a_plain_merge_copies_sound_waves_and_checks_the_others_file_by_file(spark, tmp_path, monkeypatch, columns):
+    rows = [(number, "x")[: len(columns)] for number in range(5)]
+    files = {f"{row[0]}.parquet": parquet_bytes(dict(zip(columns, zip(row)))) for row in rows}
+    data = write_files(tmp_path / "data", files | {"2-bad.parquet": with_page_zeroed(MANY_ROWS)})
+    check, n_checked = TabularFiles._check, []
+
+    def counting(found: TabularFiles, surveyed, loaded):
+        n_checked.append(loaded[0].select("_path").distinct().count())
+        return check(found, surveyed, loaded)
+
+    monkeypatch.setattr(TabularFiles, "_check", counting)
+    with temporary_settings(spark, {WAVE_FILES_SETTING: "2"}):
+        merged = merge(spark, data)
+    assert_rows(spark.read.option("mergeSchema", True).parquet(merged.location), rows)
+    assert n_checked == ([2] if "note" in columns else [2, 6]) and merged.n_rows_kept == 5
+    assert_rows(merged.files.select("status", "n_rows"), [("ok", 1)] * 5 + [("unreadable", None)])
+
+
 def test_a_merge_that_stops_between_its_renames_is_repaired_without_reading_a_file(spark, tmp_path, monkeypatch):
     files = {"a.parquet": parquet_bytes({"id": [1]}), "torn.parquet": b"?", "ALL_MERGED.parquet/earlier": "rows"}
     data, rename = write_files(tmp_path / "data", files), Location.rename
