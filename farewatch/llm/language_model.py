@@ -27,7 +27,7 @@ from farewatch.sources.workspace import materialize
 _GROWTH, _MOST_DOUBLINGS = 8, 5
 
 
-class Round(NamedTuple):
+class Phase(NamedTuple):
     """The texts whose hash, as a share from 0 to 1, lies in [begin, end), and how they are learned."""
 
     begin: float
@@ -39,10 +39,10 @@ class Round(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """How the network learns: a seeded hash deals the texts to rounds and shards, so every token is read once.
+    """How the network learns: a seeded hash deals the texts to phases and shards, so every token is read once.
 
-    The shards of a round descend on their own and are then averaged, which only works from a good common start. So
-    the first round is one shard of about `first_words`, taken in small and bold steps. Each later one has eight times
+    The shards of a phase descend on their own and are then averaged, which only works from a good common start. So
+    the first phase is one shard of about `first_words`, taken in small and bold steps. Each later one has eight times
     the words of the last, in shards of twice the size up to 32 times the first. More `epochs` suit a tiny corpus.
     """
 
@@ -52,7 +52,7 @@ class Training:
     windows_per_step: int = 256
     seed: int = 0
 
-    def rounds(self, n_words: int) -> Iterator[Round]:
+    def phases(self, n_words: int) -> Iterator[Phase]:
         """The same for every cluster and partitioning."""
         done, number = 0, 0
         while done < n_words:
@@ -60,7 +60,7 @@ class Training:
             n_shards = math.ceil(size / (self.first_words << min(number, _MOST_DOUBLINGS)))
             steps = (self.windows_per_step, self.learning_rate / 4)
             steps = steps if number else (math.ceil(self.windows_per_step / 4), self.learning_rate)
-            yield Round(done / n_words, (done + size) / n_words, n_shards, *steps)
+            yield Phase(done / n_words, (done + size) / n_words, n_shards, *steps)
             done, number = done + size, number + 1
 
 
@@ -132,13 +132,13 @@ def fit_attention_model(
     model = AttentionModel(pieces, shape, *tables, network.flat)
     text = whole_text(text_col)
     texts = docs.select(text.alias("text"), F.xxhash64(F.lit(training.seed), column(id_col), text).alias("draw"))
-    rounds, share = list(training.rounds(counts.n_tokens)), F.shiftrightunsigned("draw", 11) / 2.0**53
-    # All but the last two rounds are small, and are spared a scan of the corpus each.
-    early = materialize(texts.where(share < rounds[-2].begin), "early-rounds") if len(rounds) > 3 else texts
-    for turn in rounds * training.epochs:
-        own = (texts if turn in rounds[-2:] else early).where((share >= turn.begin) & (share < turn.end))
-        descend = partial(_descend, model, turn, training.seed)
-        moves, _ = average_over_shards(own, turn.n_shards, descend, len(model.weights), 2 * CHUNK_BYTES)
+    phases, share = list(training.phases(counts.n_tokens)), F.shiftrightunsigned("draw", 11) / 2.0**53
+    # All but the last two phases are small, and are spared a scan of the corpus each.
+    early = materialize(texts.where(share < phases[-2].begin), "early-phases") if len(phases) > 3 else texts
+    for phase in phases * training.epochs:
+        own = (texts if phase in phases[-2:] else early).where((share >= phase.begin) & (share < phase.end))
+        descend = partial(_descend, model, phase, training.seed)
+        moves, _ = average_over_shards(own, phase.n_shards, descend, len(model.weights), 2 * CHUNK_BYTES)
         model = replace(model, weights=model.weights + moves)
     return model
 
@@ -200,7 +200,7 @@ def _vocabulary_tables(pieces: SentencePieceProcessor, counts: np.ndarray, shape
 
 
 def _descend(
-    model: AttentionModel, turn: Round, seed: int, chunks: Iterator[pa.RecordBatch]
+    model: AttentionModel, phase: Phase, seed: int, chunks: Iterator[pa.RecordBatch]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Train on all windows of a shard, whose say in the average is their number."""
     network, random, n_windows = Network(model.shape, model.weights.copy()), np.random.default_rng(seed), 0
@@ -208,6 +208,6 @@ def _descend(
     for windows, _ in (model.windows(ids) for chunk in chunks for ids in model.encoded(lower_words(chunk["text"]))):
         order = random.permutation(len(windows.real))
         n_windows += len(order)
-        for rows in np.array_split(order, math.ceil(len(order) / turn.windows_per_step)):
-            optimizer.step(windows.take(rows), turn.learning_rate / math.sqrt(1 + optimizer.steps / 200))
+        for rows in np.array_split(order, math.ceil(len(order) / phase.windows_per_step)):
+            optimizer.step(windows.take(rows), phase.learning_rate / math.sqrt(1 + optimizer.steps / 200))
     return network.flat - model.weights, np.full(len(model.weights), n_windows)

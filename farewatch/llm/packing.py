@@ -69,7 +69,11 @@ def pack_documents(
 
 
 def training_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
-    """One row per sequence: its `token_ids` padded to the window, and the `doc_ids` and `lengths` of its pieces."""
+    """One row per sequence: its `token_ids` padded to the window, and the `doc_ids` and `lengths` of its pieces.
+
+    A long document spans several sequences, repeated documents appear each time, and a null id stays null. Other
+    columns are ignored, and no pieces give no rows.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     joined = F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece["token_ids"]))
     padded = F.rpad(joined, window * _ID_TYPE.itemsize, F.lit(np.array(pad_id, _ID_TYPE).tobytes()))

@@ -21,7 +21,7 @@ Descent = Callable[[Iterator[pa.RecordBatch]], tuple[np.ndarray, np.ndarray]]
 def average_over_shards(
     rows: DataFrame, n_shards: int, descend: Descent, size: int, chunk_bytes: int = CHUNK_BYTES
 ) -> tuple[np.ndarray, np.ndarray]:
-    """One round on rows with a `text` and a hash `draw`: the mean move of each of `size` weights, and its total say.
+    """One pass over rows with a `text` and a hash `draw`: the mean move of each of `size` weights, and its total say.
 
     A shard is streamed through its task, and the application receives only the two sums per weight.
     """

@@ -24,7 +24,7 @@ def count_tokens(docs: DataFrame, model_path: str, *, text_col: str = "text") ->
 
     A null or empty text has 0 bytes and 0 tokens. A text or word of any length is counted in full, in time
     n log n. Of pairs with equal rank the leftmost merges first. Every input row gives one output row, repeated or
-    not, with its other columns unchanged; input columns named like the two results are replaced.
+    not, with its other columns unchanged; input columns named like the two results are replaced. No rows give no rows.
     """
     counter = PieceCounter(model_path)
     size = F.coalesce(F.octet_length(column(text_col).cast("string")), F.lit(0)).cast("long")

@@ -93,10 +93,10 @@ def infer_spans(examples: DataFrame, *, least_ratio: float = 10.0) -> DataFrame:
     return marked.select("text", "toxic", "weight", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def fit_toxicity_model(examples: DataFrame, *, rounds: int = 3, seed: int = 0) -> ToxicityModel:
+def fit_toxicity_model(examples: DataFrame, *, epochs: int = 3, seed: int = 0) -> ToxicityModel:
     """Train on every word of every row of (text, spans); a span has a `start` and an exclusive `end` in characters.
 
-    In each round, shards of the texts descend on the executors and their weights are averaged. Then the documents'
+    In each epoch, shards of the texts descend on the executors and their weights are averaged. Then the documents'
     score is fitted to `toxic`, by default whether there is a span, with each row counting `weight` times, by default
     once. Only weights and a histogram reach the application.
 
@@ -114,8 +114,8 @@ def fit_toxicity_model(examples: DataFrame, *, rounds: int = 3, seed: int = 0) -
     rows = materialize(rows.withColumn("draw", F.xxhash64(F.lit(seed), "text", "starts", "ends")), "examples")
     n_shards = max(1, math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _SHARD_BYTES))
     field = SpanField.untrained()
-    for _ in range(rounds):
-        field = _after_round(field, rows, n_shards)
+    for _ in range(epochs):
+        field = _after_epoch(field, rows, n_shards)
     return ToxicityModel(field, _fit_summary_weights(rows, field))
 
 
@@ -177,7 +177,7 @@ def _telling_cues(originals: DataFrame, least_ratio: float) -> DataFrame:
     return counted.where((toxic >= least_ratio * clean) & (surprise > math.log(n_candidates))).select("cue")
 
 
-def _after_round(field: SpanField, rows: DataFrame, n_shards: int) -> SpanField:
+def _after_epoch(field: SpanField, rows: DataFrame, n_shards: int) -> SpanField:
     """Each weight follows the shards in proportion to the squared gradients that they saw for it."""
 
     def descend(chunks: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:

@@ -114,7 +114,7 @@ def test_the_next_id_has_a_proper_distribution(model):
     assert model.pieces.id_to_piece(int(probabilities.argmax())) == "▁three"
 
 
-def test_rounds_of_shards_learn_word_order_from_every_window_whatever_the_partitioning(spark, model, monkeypatch):
+def test_phases_of_shards_learn_word_order_from_every_window_whatever_the_partitioning(spark, model, monkeypatch):
     texts = pa.array([" ".join(COUNTING * 3), " ".join(random.Random(18).sample(COUNTING * 3, 30))])
     rows = list(enumerate([text for _, text in counting_rows() * 8] + [" ".join(COUNTING * 900)]))
     docs, average, n_windows = table(spark, rows), language_model.average_over_shards, []

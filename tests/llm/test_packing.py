@@ -102,8 +102,16 @@ def test_sequences_hold_their_pieces_in_order_and_are_padded(spark):
     assert sequences == [([a, a, a, a, 1, b, 1, 300], [1, 2], [5, 2]), ([c, c, c, 1, 300, 300, 300, 300], [3], [4])]
 
 
+def test_sequences_hold_every_token_of_long_empty_and_repeated_documents(spark):
+    pieces = pack_documents(table(spark, [(1, "a " * 30), (None, None), (2, "b"), (2, "b")]), WORDWISE, 1, window=8)
+    sequences = training_sequences(pieces.selectExpr("*", "1 AS pieces", "2 AS lengths"), pad_id=300, window=8)
+    held = sequences.selectExpr("inline(arrays_zip(doc_ids, lengths))").groupBy("doc_ids").sum("lengths")
+    assert_rows(held, [(1, 31), (None, 1), (2, 4)])
+
+
 def test_no_rows_give_no_pieces(spark):
-    assert rows_of(pack_documents(table(spark, []), WORDWISE, 1)) == []
+    pieces = pack_documents(table(spark, []), WORDWISE, 1)
+    assert rows_of(pieces) == rows_of(training_sequences(pieces, pad_id=0)) == []
 
 
 def test_the_query_packs_all_tokens_with_little_padding(spark):

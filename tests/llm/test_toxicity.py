@@ -126,7 +126,7 @@ def test_the_sample_is_bounded_and_stands_for_all_labelled_rows(spark):
 
 
 def test_without_examples_nothing_is_toxic_and_no_rows_give_no_rows(spark, model):
-    untrained = fit_toxicity_model(infer_spans(table(spark, [], LABELLED)), rounds=1)
+    untrained = fit_toxicity_model(infer_spans(table(spark, [], LABELLED)), epochs=1)
     assert rows_of(tag_toxic_spans(table(spark, [(1, "zork")]), untrained), "predicted", "spans") == [(0, [])]
     assert rows_of(tag_toxic_spans(table(spark, []), model)) == []
 
