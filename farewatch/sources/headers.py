@@ -33,7 +33,7 @@ def header_of(name: str) -> str:
 
 
 def name_of(header: str) -> str:
-    """The other way round."""
+    """The column that a header of shared files stands for. An unknown header is its own name."""
     names = {known: name for name, known in HEADERS.items()}
     return names.get(header) or re.sub(r"\AHorário([0-9]+)\Z", r"time_\1", header)
 

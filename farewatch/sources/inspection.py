@@ -1,4 +1,4 @@
-"""What tasks do with single data files: survey each one's footer or header, and decode the few that are in doubt.
+"""What tasks do with single data files: outline each from its footer or header, and decode the few that are in doubt.
 
 A file that is gone or damaged gets an `error`. Failing storage fails the task, at any size of file.
 """
@@ -25,7 +25,7 @@ INSPECTED = table(_FILE, _FINDINGS)
 _READERS = {"parquet": ParquetFile, "csv": CsvFile}
 
 
-def survey(files: DataFrame, folder: Folder) -> DataFrame:
+def outline_files(files: DataFrame, folder: Folder) -> DataFrame:
     """Each listed file with its `columns`, its `layout` and the `n_rows` that a footer names, or with its `error`."""
 
     def outline(reader: ParquetFile | CsvFile) -> dict:
@@ -53,7 +53,7 @@ def inspect_contents(files: DataFrame) -> DataFrame:
 def decode(
     files: DataFrame, folder: Folder, rows: StructType, names: Mapping[tuple[str, str, DataType], str]
 ) -> DataFrame:
-    """For each surveyed file, one row whose `_file` is its verdict, and if that is good all its `rows`.
+    """For each outlined file, one row whose `_file` is its verdict, and if that is good all its `rows`.
 
     `names` gives the column of each (header, kind, type) that is wanted. A task takes a whole file, and hands on
     no row before it has seen the last one.

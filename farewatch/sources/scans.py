@@ -1,4 +1,4 @@
-"""Scanning surveyed files with Spark's own readers, which share a large file among many tasks.
+"""Scanning outlined files with Spark's own readers, which share a large file among many tasks.
 
 A scan does not stop at a flaw. Every row comes with its file, its place and a `_mark`, so that each file can be
 judged afterwards by what it gave.
@@ -72,7 +72,7 @@ def spark_can_open(path: Column) -> Column:
 
 
 def in_waves(files: DataFrame, at_most: int) -> Iterator[tuple[Wave, int]]:
-    """The surveyed files of a table of `at_most` so many, one wave at a time, with the rows that their footers name.
+    """The outlined files of a table of `at_most` so many, one wave at a time, with the rows that their footers name.
 
     A scan keeps its paths in the application, so a wave has no more than `spark.farewatch.filesPerWave`. The files
     are numbered by layout, which gives a wave few scans and lets it skip the rest of the stored numbers. A wave is
@@ -161,7 +161,7 @@ def _merged(files: Wave) -> list[tuple[Layout, FileSizes]]:
 
 
 def _scan(spark: SparkSession, root: str, layout: Layout, paths: Iterable[str], variants: Variants) -> DataFrame:
-    """Parquet files of one layout, or CSV files whose records the survey has screened."""
+    """Parquet files of one layout, or CSV files whose records the outline has screened."""
     fields, values = [], {}
     for name, header, form, type_name in layout.fields:
         alike = [variant for variant in variants.get(header, ()) if variant.data_type.simpleString() == type_name]

@@ -1,6 +1,6 @@
 """Many Parquet and CSV files with drifting columns, read as one table in which a file counts whole or not at all.
 
-1. Tasks survey each file's footer or header, since Spark's readers need a schema and a delimiter up front.
+1. Tasks outline each file from its footer or header, since Spark's readers need a schema and a delimiter up front.
 2. Spark scans the files once, in waves of bounded size, into an intermediate table.
 3. Each file is checked by the rows that it gave: against its footer's count, and for the marks of bad records.
 4. A task decodes each file that is still in doubt, or that Spark would hide or misread. That tells damage, for which
@@ -31,7 +31,7 @@ from farewatch.session import concurrently, temporary_settings
 from farewatch.sources.faults import surfacing_storage_errors
 from farewatch.sources.folders import Folder, work_of
 from farewatch.sources.formats import LONG_RECORD
-from farewatch.sources.inspection import INSPECTED, decode, survey
+from farewatch.sources.inspection import INSPECTED, decode, outline_files
 from farewatch.sources.scans import (
     ORIGIN,
     Mark,
@@ -87,9 +87,9 @@ class TabularFiles:
     ):
         self.folder, self._file_order = folder, file_order or [path_order(F.col("path"))]
         self._spark, self._maybe_typed, self._headers = files.sparkSession, maybe_typed, headers
-        surveyed, n_files = self._survey(files)
-        waves = in_waves(surveyed.where("layout IS NOT NULL AND NOT n_rows <=> 0"), n_files)
-        planning = [partial(self._distinct_columns, surveyed), partial(next, waves, ({}, 0))]
+        outlined, n_files = self._outline(files)
+        waves = in_waves(outlined.where("layout IS NOT NULL AND NOT n_rows <=> 0"), n_files)
+        planning = [partial(self._distinct_columns, outlined), partial(next, waves, ({}, 0))]
         found, first = concurrently(self._spark, planning)
         self._forms = {
             (row.name, row.form, row.data_type): (Variant(f"_c{number}", row.form, data_type), row.file_kinds)
@@ -97,7 +97,7 @@ class TabularFiles:
             if row.name is not None and (data_type := _parse_type(row.data_type)) != NullType()
         }
         self._shortcut, self.variants = shortcut, self._by_header(found)
-        self.checked, self._parts, is_revised = self._check(surveyed, self._load(chain([first], waves)))
+        self.checked, self._parts, is_revised = self._check(outlined, self._load(chain([first], waves)))
         self._found = self._distinct_columns(self.checked) if is_revised else found
         self.variants = self._by_header(self._found)
         for row in self._found:
@@ -172,14 +172,14 @@ class TabularFiles:
     def _keeps(self, header: str) -> bool:
         return self._headers is None or header in self._headers
 
-    def _survey(self, files: DataFrame) -> tuple[DataFrame, int]:
-        """The stored survey and its size. Of a Parquet file only the footer is read, so its bytes are no work."""
+    def _outline(self, files: DataFrame) -> tuple[DataFrame, int]:
+        """The stored outline and its size. Of a Parquet file only the footer is read, so its bytes are no work."""
         n_files, n_bytes = files.selectExpr("count(*)", "sum(IF(kind = 'csv', size_bytes, 0))").first()
         cores = self._spark.sparkContext.defaultParallelism
         tasks = max(1, min(n_files, max(cores, math.ceil(work_of(n_files, n_bytes or 0)))))
         layout = F.when(spark_can_open(F.concat(F.lit(self.folder.root), "path")), F.col("layout"))
-        surveyed = survey(files.repartition(tasks), self.folder).withColumn("layout", layout)
-        return materialize(surveyed, "survey"), n_files
+        outlined = outline_files(files.repartition(tasks), self.folder).withColumn("layout", layout)
+        return materialize(outlined, "outline"), n_files
 
     def _distinct_columns(self, files: DataFrame) -> list[Row]:
         """One row per (sound, name, form, data_type). A file's rows are counted with its first column."""
@@ -241,9 +241,9 @@ class TabularFiles:
         readers = ((spark.read.schema(table(self._schema(kind), _mark=IntegerType())), kind) for kind in sorted(loaded))
         return [reader.parquet(f"{folder}/{kind}", recursiveFileLookup=True) for reader, kind in readers]
 
-    def _check(self, surveyed: DataFrame, loaded: list[DataFrame]) -> tuple[DataFrame, list[DataFrame], bool]:
-        """The verdicts, the tables that hold the sound rows, and whether the survey may have been wrong or silent."""
-        tallied = materialize(_tallied(surveyed, loaded, bool(self._shortcut)), "checked")
+    def _check(self, outlined: DataFrame, loaded: list[DataFrame]) -> tuple[DataFrame, list[DataFrame], bool]:
+        """The verdicts, the tables that hold the sound rows, and whether the outline may have been wrong or silent."""
+        tallied = materialize(_tallied(outlined, loaded, bool(self._shortcut)), "checked")
         totals = tallied.selectExpr(
             "count_if(is_doubtful) AS doubtful",
             "count_if(is_withdrawn) AS withdrawn",
@@ -271,12 +271,12 @@ class TabularFiles:
         return checked.union(verdicts), [*parts, others.where("_path IS NOT NULL")], True
 
 
-def _tallied(surveyed: DataFrame, loaded: Sequence[DataFrame], has_shortcut: bool) -> DataFrame:
-    """The survey, corrected by what each file gave. The rows of a file that `is_withdrawn` must not be used."""
-    nothing = empty_table(surveyed.sparkSession, table(ORIGIN, _mark=IntegerType()))
+def _tallied(outlined: DataFrame, loaded: Sequence[DataFrame], has_shortcut: bool) -> DataFrame:
+    """The outline, corrected by what each file gave. The rows of a file that `is_withdrawn` must not be used."""
+    nothing = empty_table(outlined.sparkSession, table(ORIGIN, _mark=IntegerType()))
     marks = reduce(DataFrame.union, (rows.selectExpr("_path AS path", "_mark") for rows in (nothing, *loaded)))
     measures = "count(*) AS n_scanned", f"count_if(_mark = {Mark.HEADER}) AS n_headers", "max(_mark) AS worst"
-    tallies = surveyed.join(marks.groupBy("path").agg(*map(F.expr, measures)), "path", "left")
+    tallies = outlined.join(marks.groupBy("path").agg(*map(F.expr, measures)), "path", "left")
     n_records = F.expr(f"coalesce(n_scanned - least(n_headers, 1), IF({has_shortcut}, n_rows, NULL), 0)")
     lost_header = F.expr("by_lines AND nvl(n_headers, 0) = 0")
     is_amiss = F.expr(f"layout IS NULL OR worst = {Mark.DOUBTFUL}") | lost_header | (n_records != F.col("n_rows"))

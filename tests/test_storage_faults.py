@@ -156,9 +156,9 @@ def test_a_plain_merge_copies_sound_waves_and_checks_the_others_file_by_file(spa
     data = write_files(tmp_path / "data", files | {"2-bad.parquet": with_page_zeroed(MANY_ROWS)})
     check, n_checked = TabularFiles._check, []
 
-    def counting(found: TabularFiles, surveyed, loaded):
+    def counting(found: TabularFiles, outlined, loaded):
         n_checked.append(loaded[0].select("_path").distinct().count())
-        return check(found, surveyed, loaded)
+        return check(found, outlined, loaded)
 
     monkeypatch.setattr(TabularFiles, "_check", counting)
     with temporary_settings(spark, {WAVE_FILES_SETTING: "2"}):
