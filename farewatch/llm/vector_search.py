@@ -1,18 +1,36 @@
-"""Exact top-k search by inner product with vector-approximation files (Weber, Schek and Blott, 1998)."""
+"""Exact top-k search by inner product with vector-approximation files (Weber, Schek and Blott, 1998).
 
-from collections.abc import Iterator
+1. The vectors are quantised where they lie, into a stored table of approximation files.
+2. One block of queries after the other is broadcast and scans those files. No vector and no cell is shuffled for it.
+3. Only the rows whose bounds leave them a chance have their exact vectors fetched, and are read in bound order.
+4. A query near a crowd that the cells cannot tell apart would fetch all of it. It goes to the vectors instead.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from farewatch.functions.columns import column
+from farewatch.llm.approximation import ApproximationFile, Candidates, refine, with_width
+from farewatch.llm.ragged import run_starts
 from farewatch.llm.vectors import as_matrix, is_finite
-from farewatch.sources.workspace import materialize
+from farewatch.operators.membership import likely_among
+from farewatch.operators.ordering import with_position
+from farewatch.operators.skew import join_groups
+from farewatch.session import concurrently
+from farewatch.sources.workspace import materialize, scratch_folder
+
+Batches = Iterator[pa.RecordBatch]
 
-_BOUNDS_AT_ONCE = 2**20
+_FILES = "ids array<long>, origin array<double>, step array<double>, cells binary"
+_BOUNDS = "query_id long, id long, lowest double, highest double"
 
 
 def search_top_k(
@@ -20,17 +38,18 @@ def search_top_k(
     queries: DataFrame,
     k: int,
     *,
-    bits: int = 6,
+    bits: int = 8,
     shard_rows: int = 32_768,
     block_rows: int = 16_384,
+    fetches_per_result: int = 16,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """For each query, the `k` rows of `vectors` with the largest inner product, other than the one with its own id.
 
-    Vectors are dealt into shards and queries into blocks. A task searches the approximation file of one shard for
-    one block, and each query's best rows of all shards are merged. Neither side is broadcast or collected.
-    `bits` per dimension and the two sizes steer the cost, never the result.
+    An approximation file has `bits` per dimension for up to `shard_rows` vectors. No more than `block_rows` queries
+    are held or broadcast at a time. A query fetches up to `k * fetches_per_result` vectors; if its kth result is
+    not certain by then, the search goes on where the vectors lie. All four steer the cost, never the result.
 
     Returns `query_id`, `rank` from 1, `vec_id` and `score`. Ties go to the smaller id, and a query gets all rows
     if there are fewer than `k`. If both sides hold integers, scores are exact longs, held at the ends of that range.
@@ -39,87 +58,165 @@ def search_top_k(
     that share an id, the smallest vector stands for all. A shorter or empty vector counts as filled up with zeros.
     An empty side gives no rows, and other columns are ignored.
     """
-    if k < 1 or not 1 <= bits <= 8:
-        raise ValueError("k must be positive, and bits between 1 and 8")
+    if min(k, shard_rows, block_rows, fetches_per_result) < 1 or not 1 <= bits <= 8:
+        raise ValueError("k and the sizes must be positive, and bits between 1 and 8")
     components = (side.select(column(vector_col)).schema[0].dataType.elementType for side in (vectors, queries))
     number = "long" if all(isinstance(kind, IntegralType) for kind in components) else "double"
+    scored, n_fetches = f"query_id long, vec_id long, score {number}, is_certain boolean", k * fetches_per_result
 
     def usable(rows: DataFrame) -> DataFrame:
         named = rows.select(column(id_col).cast("long").alias("id"), column(vector_col).alias("vector"))
         present = named.where(F.col("id").isNotNull() & is_finite(F.col("vector")))
         return materialize(present.groupBy("id").agg(F.min("vector").cast(f"array<{number}>").alias("vector")), "side")
 
-    def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-
-    def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        matrix = as_matrix(pa.concat_tables([shard.select(["vector"]), block.select(["vector"])])["vector"])
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, matrix.dtype))]
-        if len(shard):
-            file = ApproximationFile(shard["id"].to_numpy(), matrix[: len(shard)], bits)
-            found += file.search(block["id"].to_numpy(), matrix[len(shard) :], k)
-        return pa.table([np.concatenate(part) for part in zip(*found)], ["query_id", "vec_id", "score"])
-
-    stored, asked = usable(vectors), usable(queries)
-    blocks = max(1, -(-asked.count() // block_rows))
-    shards = max(1, -(-stored.count() // shard_rows), vectors.sparkSession.sparkContext.defaultParallelism // blocks)
-    by_shard = tiled(stored, "shard", shards, "block", blocks).groupBy("shard", "block")
-    by_block = tiled(asked, "block", blocks, "shard", shards).groupBy("shard", "block")
-    best = by_shard.cogroup(by_block).applyInArrow(search_tile, f"query_id long, vec_id long, score {number}")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def quantise(batches: Batches) -> Batches:
+        return (file.to_row() for file, _ in _shards(batches, shard_rows, bits, k))
+
+    def search_in_place(batches: Batches, block: pa.Table) -> Batches:
+        return _best_of_shards(_shards(batches, shard_rows, bits, k), block, k)
+
+    stored, asked = concurrently(vectors.sparkSession, [partial(usable, vectors), partial(usable, queries)])
+    files = materialize(stored.mapInArrow(quantise, _FILES), "approximations")
+    scan = partial(_best_bounds, k=k, n_fetches=n_fetches)
+    survivors = _by_blocks(files, asked, block_rows, scan, _BOUNDS, partial(_survivors, k=k, n_fetches=n_fetches))
+    fetched = join_groups(survivors, likely_among(stored, survivors, "id"), ["id"]).groupBy("query_id")
+    lists = fetched.agg(F.sort_array(F.collect_list(F.struct("highest", "id", "vector")), asc=False).alias("fetched"))
+    lists = lists.join(asked.withColumnRenamed("id", "query_id"), "query_id")
+    best = materialize(lists.mapInArrow(partial(_best_fetched, k=k, n_fetches=n_fetches), scored), "best")
+
+    if not (doubtful := best.where("NOT is_certain")).isEmpty():
+        floors = doubtful.groupBy(F.col("query_id").alias("id")).agg(F.min("score").cast("double").alias("floor"))
+        crowded = materialize(asked.join(floors, "id"), "crowded")
+        settled = _by_blocks(stored, crowded, block_rows, search_in_place, scored, partial(_ranked, k=k))
+        best = best.where("is_certain").unionByName(settled.drop("rank"))
+    return _ranked(best, k).select("query_id", "rank", "vec_id", "score")
+
 
+def _by_blocks(
+    rows: DataFrame,
+    queries: DataFrame,
+    block_rows: int,
+    search: Callable[[Batches, pa.Table], Batches],
+    schema: str,
+    merge: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Search all rows for each block of queries. What its tasks find is merged and stored before the next block."""
+    spark, blocks = rows.sparkSession, [queries]
+    if (n_queries := queries.count()) > block_rows:
+        numbered, place = materialize(with_position(queries, ["id"]), "queries"), F.col("position")
+        blocks = (numbered.where(place.between(n + 1, n + block_rows)) for n in range(0, n_queries, block_rows))
+
+    def search_task(block: Broadcast, batches: Batches) -> Batches:
+        return search(batches, block.value)
+
+    folder = scratch_folder(spark, "found")
+    for number, block in enumerate(blocks):
+        shared = spark.sparkContext.broadcast(block.toArrow())
+        found = merge(rows.mapInArrow(partial(search_task, shared), schema))
+        found.write.parquet(f"{folder}/{number}")
+        shared.destroy()
+    return spark.read.schema(found.schema).parquet(folder, recursiveFileLookup=True)
 
-class ApproximationFile:
-    """The vectors of one shard and the grid cell of each. Every dimension is cut at its quantiles.
 
-    The distance to a query is the negated inner product, so the lower bound of a distance is the negated
-    `highest` score that a cell allows.
+def _shards(batches: Batches, shard_rows: int, bits: int, k: int) -> Iterator[tuple[ApproximationFile, np.ndarray]]:
+    """The approximation files of a task's rows, each with its exact vectors.
+
+    Vectors of very different sizes get files of their own, so that an outlier does not coarsen everyone's cells.
+    Of equal vectors, only the k + 1 with the smallest ids can be among any query's results.
     """
+    for shard in _regrouped(batches, shard_rows):
+        ids, matrix = shard["id"].to_numpy(), as_matrix(shard["vector"])
+        kinds = pa.array(map(bytes, matrix), pa.large_binary()).dictionary_encode().indices.to_numpy()
+        order = np.lexsort((ids, kinds))
+        eligible = order[_places(kinds[order]) <= k]
+        sizes = np.frexp(np.abs(matrix, dtype=np.float64).max(axis=1))[1][eligible]
+        classes = (sizes - np.median(sizes) + 2) // 4
+        for rows in (eligible[classes == size] for size in np.unique(classes)):
+            yield ApproximationFile.of(ids[rows], vectors := matrix[rows], bits), vectors
+
+
+def _regrouped(batches: Batches, n_rows: int) -> Batches:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= n_rows:
+            joined = pa.concat_batches(held)
+            yield joined[:n_rows]
+            held = [joined[n_rows:]]
+    if sum(map(len, held)):
+        yield pa.concat_batches(held)
+
+
+def _best_bounds(batches: Batches, block: pa.Table, k: int, n_fetches: int) -> Batches:
+    """Each query's most promising rows in a task's files. What k rows are sure to score is the floor for the rest."""
+    query_ids, queries, floors = block["id"].to_numpy(), as_matrix(block["vector"]), np.full(len(block), -np.inf)
+
+    def leading(found: Candidates) -> Candidates:
+        sure = found.take(np.lexsort((-found.lowest, found.queries)))
+        kth = sure.take(_places(sure.queries) == k - 1)
+        np.maximum.at(floors, kth.queries, kth.lowest)
+        found = found.take(found.highest >= floors[found.queries]).in_bound_order()
+        return found.take(_places(found.queries) < n_fetches)
+
+    held = Candidates(*np.empty((2, 0), np.int64), *np.empty((2, 0)))
+    for file in (file for batch in batches for file in ApproximationFile.of_rows(batch)):
+        scanned = file.scan(query_ids, queries, k, floors)
+        parts = [leading(found._replace(rows=file.ids[found.rows])) for found in scanned]
+        held = leading(Candidates(*map(np.concatenate, zip(held, *parts))))
+    yield pa.record_batch([query_ids[held.queries], *held[1:]], ["query_id", "id", "lowest", "highest"])
+
+
+def _survivors(bounds: DataFrame, k: int, n_fetches: int) -> DataFrame:
+    """The same across tasks. A query that is left with fewer than `n_fetches` rows has lost none that matters."""
+    own = Window.partitionBy("query_id")
+    placed = bounds.withColumn("place", F.row_number().over(own.orderBy(F.desc("highest"), "id")))
+    by_certainty = own.orderBy(F.desc("lowest")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    floored = placed.where(F.col("place") <= n_fetches).withColumn("floor", F.nth_value("lowest", k).over(by_certainty))
+    return floored.where("floor IS NULL OR highest >= floor").select("query_id", "id", "highest")
+
+
+def _best_fetched(batches: Batches, k: int, n_fetches: int) -> Batches:
+    """Each query's best fetched rows. They are certain unless a row after the last could still match the kth."""
+    for batch in filter(len, batches):
+        highest, ids, vectors = batch["fetched"].flatten().flatten()
+        highest, ids, vectors, results = highest.to_numpy(), ids.to_numpy(), as_matrix(vectors), []
+        queries = with_width(as_matrix(batch["vector"]), vectors.shape[1])
+        lists = np.split(np.arange(len(ids)), np.cumsum(batch["fetched"].value_lengths())[:-1])
+        for query_id, query, rows in zip(batch["query_id"].to_numpy(), queries, lists):
+            best, scores = refine(query, ids, vectors, rows, highest[rows], k)
+            results.append((query_id, best, scores, len(rows) < n_fetches or highest[rows[-1]] < scores[-1]))
+        yield _as_batch(results)
+
+
+def _best_of_shards(shards: Iterable[tuple[ApproximationFile, np.ndarray]], block: pa.Table, k: int) -> Batches:
+    """Each query's best rows of every shard that may reach its `floor`, however many have to be read for that."""
+    query_ids, floors = block["id"].to_numpy(), block["floor"].to_numpy().copy()
+    for file, vectors in shards:
+        queries = with_width(as_matrix(block["vector"]), vectors.shape[1])
+        for found in map(Candidates.in_bound_order, file.scan(query_ids, queries, k, floors)):
+            results = []
+            for first, end in pairwise([*np.flatnonzero(run_starts(found.queries)), len(found.queries)]):
+                place, own = found.queries[first], found.take(np.arange(first, end))
+                best, scores = refine(queries[place], file.ids, vectors, own.rows, own.highest, k)
+                results.append((query_ids[place], best, scores, True))
+                if len(best) == k:
+                    floors[place] = max(floors[place], scores[-1])
+            if results:
+                yield _as_batch(results)
+
+
+def _as_batch(results: list[tuple[int, np.ndarray, np.ndarray, bool]]) -> pa.RecordBatch:
+    query_ids, ids, scores, is_certain = zip(*results)
+    sizes = list(map(len, ids))
+    columns = [np.repeat(query_ids, sizes), np.concatenate(ids), np.concatenate(scores), np.repeat(is_certain, sizes)]
+    return pa.record_batch(columns, ["query_id", "vec_id", "score", "is_certain"])
+
+
+def _ranked(scored: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k)
+
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, bits: int):
-        self._ids, self._vectors, self.exact_reads = ids, vectors, 0
-        ranks = np.linspace(0, len(ids) - 1, 2**bits + 1).round().astype(int)
-        self._marks = np.sort(vectors, axis=0)[ranks].astype(np.float64)
-        slices = (np.searchsorted(marks[1:-1], values, "right") for marks, values in zip(self._marks.T, vectors.T))
-        self._cells = np.column_stack([numbers.astype(np.uint8) for numbers in slices])
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each query: its id repeated, the ids of its best rows, and their scores."""
-        for query_id, query, (lowest, highest) in zip(query_ids, queries, self._score_bounds(queries)):
-            others = self._ids != query_id
-            sure = lowest[others]
-            kth_sure = np.partition(sure, -k)[-k] if len(sure) >= k else -np.inf
-            candidates = np.flatnonzero(others & (highest >= kth_sure))
-            rows, scores = self._refine(query, candidates[np.argsort(-highest[candidates])], highest, k)
-            yield np.full(len(rows), query_id), self._ids[rows], scores
-
-    def _score_bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the lowest and the highest score in each row's cell, widened to cover rounding."""
-        low, high, dimensions = self._marks[:-1], self._marks[1:], np.arange(self._marks.shape[1])
-        centres = ((low + high) / 2)[self._cells, dimensions]
-        radii = ((high - low) / 2 + 1e-9 * (np.abs(low) + np.abs(high)))[self._cells, dimensions]
-        limit = 2.0**63 if queries.dtype.kind == "i" else np.inf
-        step = max(1, _BOUNDS_AT_ONCE // len(centres))
-        for start in range(0, len(queries), step):
-            some = queries[start : start + step].astype(np.float64)
-            middle, reach = some @ centres.T, np.abs(some) @ radii.T
-            yield from zip(np.minimum(middle - reach, limit), np.maximum(middle + reach, -limit))
-
-    def _refine(self, query: np.ndarray, waiting: np.ndarray, highest: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """Read exact vectors, in ever longer stretches, until no unread one can match the kth score."""
-        best, scores, stretch = waiting[:0], np.empty(0, query.dtype), k
-        while len(waiting) and (len(best) < k or highest[waiting[0]] >= scores[-1]):
-            read, waiting, stretch = waiting[:stretch], waiting[stretch:], 2 * stretch
-            best, scores = np.concatenate([best, read]), np.concatenate([scores, self._exact_scores(read, query)])
-            top = np.lexsort((~self._ids[best], scores))[::-1][:k]
-            best, scores = best[top], scores[top]
-        return best, scores
-
-    def _exact_scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        self.exact_reads += len(rows)
-        vectors = self._vectors[rows]
-        if query.dtype.kind == "f" or (np.abs(vectors.astype(float)) @ np.abs(query.astype(float))).max() < 2.0**62:
-            return vectors @ query
-        return np.clip(vectors.astype(object) @ query.astype(object), -(2**63), 2**63 - 1).astype(np.int64)
+def _places(ascending: np.ndarray) -> np.ndarray:
+    """How many equal keys come before each."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

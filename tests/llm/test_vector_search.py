@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from farewatch.llm import queries, sql
-from farewatch.llm.vector_search import ApproximationFile, search_top_k
+from farewatch.llm.approximation import ApproximationFile, refine
+from farewatch.llm.vector_search import search_top_k
 from tests.llm.corpora import assert_matches_sql, table, with_clashing_columns, write_table
 from tests.support import assert_rows, rows_of, sample_tables
 
@@ -28,11 +29,37 @@ def test_results_equal_brute_force_across_shards_and_blocks(spark, kind, bits):
 
 
 def test_bounds_spare_nearly_all_exact_reads():
-    matrix = np.random.default_rng(8).integers(-100, 100, (5000, 32))
-    file = ApproximationFile(np.arange(5000), matrix, bits=6)
-    for (query_id, *_), _, scores in file.search(np.arange(20), matrix[:20], 5):
+    ids, matrix = np.arange(5000), np.random.default_rng(8).integers(-100, 100, (5000, 32))
+    (found,) = ApproximationFile.of(ids, matrix, bits=6).scan(ids[:20], matrix[:20], 5, np.full(20, -np.inf))
+    for query_id in range(20):
+        own = found.take(found.queries == query_id).in_bound_order()
+        _, scores = refine(matrix[query_id], ids, matrix, own.rows, own.highest, 5)
         assert scores.tolist() == sorted(np.delete(matrix @ matrix[query_id], query_id), reverse=True)[:5]
-    assert file.exact_reads < 0.02 * 20 * 5000
+    assert len(found.rows) < 0.02 * 20 * 5000
+
+
+@pytest.mark.parametrize("bits", [1, 8])
+@pytest.mark.parametrize("size, offset", [(1, 0), (1e-100, 0), (1e100, 0), (1e-3, 1e9), (0, 7)])
+def test_a_stored_file_has_a_byte_per_component_and_bounds_every_score(bits, size, offset):
+    ids, matrix = np.arange(300), offset + size * np.random.default_rng(13).standard_cauchy((300, 40))
+    row = ApproximationFile.of(ids, matrix, bits).to_row()
+    (file,) = ApproximationFile.of_rows(row)
+    (found,) = file.scan(ids[:30], matrix[:30], 300, np.full(30, -np.inf))
+    scores = (matrix[found.queries] * matrix[found.rows]).sum(axis=1)
+    assert len(row["cells"][0].as_py()) == matrix.size and len(scores) == 30 * 299
+    assert (found.lowest <= scores).all() and (scores <= found.highest).all()
+
+
+@pytest.mark.parametrize("fetches_per_result", [1, 16])
+def test_crowds_outliers_and_zero_queries_equal_brute_force(spark, as_if_large, fetches_per_result):
+    random = np.random.default_rng(14)
+    matrix = random.integers(-(10**6), 10**6, (900, 6))
+    matrix[::3] = 10**6 + random.integers(0, 3, (300, 6))
+    matrix[1::3], matrix[20], matrix[23] = -(10**6), 0, 10**11
+    rows, schema = list(enumerate(matrix.tolist())), "vec_id long, embedding array<long>"
+    vectors, asked = (table(spark, side, schema) for side in (rows, rows[::10]))
+    found = search_top_k(vectors, asked, 3, shard_rows=100, fetches_per_result=fetches_per_result)
+    assert_rows(found, brute_force(rows, rows[::10], 3))
 
 
 def test_unusable_vectors_take_no_part_and_short_ones_are_filled_up(spark):
