@@ -8,6 +8,7 @@ from farewatch.plans.datasets.merger import find_run_files
 from farewatch.plans.ingest.discovery import with_all_columns
 from farewatch.plans.store import Store
 from farewatch.schemas import ERROR_HISTORY, OFFER, TEXT, table
+from farewatch.sources.json_state import read_entries, read_listed
 from farewatch.sources.tabular import ORIGIN_COLUMNS
 
 
@@ -38,10 +39,10 @@ def migrate(
             schema = _with_room(store.error_schema(draft), rows) or table(rows.schema, path=TEXT)
             store.append_errors(draft, run_id, rows, schema)
         if signatures:
-            entries = _json_object(spark, signatures, "string").toDF("path", "signature")
+            entries = read_entries(spark, signatures).toDF("path", "signature")
             store.record_files(draft, run_id, entries.withColumn("path", F.substring_index("path", "/", -2)))
         if fetched_ids:
-            ids = _json_object(spark, fetched_ids, "array<string>").select(F.explode("value").alias("file_id"))
+            ids = read_listed(spark, fetched_ids).toDF("file_id")
             with store.uploads.begin(run_id) as uploads:
                 store.record_uploads(uploads, run_id, ids.subtract(store.id_ledger().select("file_id")))
 
@@ -60,8 +61,3 @@ def _with_room(history: StructType | None, rows: DataFrame) -> StructType | None
     if history and (lost := [name for name in rows.columns if name not in (*history.names, "run_id")]):
         raise ValueError(f"The store's history has no room for the column(s) {lost}")
     return history
-
-
-def _json_object(spark: SparkSession, location: str, value_type: str) -> DataFrame:
-    parsed = F.from_json("value", f"map<string,{value_type}>", {"mode": "FAILFAST"})
-    return spark.read.text(location, wholetext=True).select(F.explode(parsed))
