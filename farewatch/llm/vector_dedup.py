@@ -2,22 +2,28 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from farewatch.functions.columns import column, record
 from farewatch.llm.links import join_cells, with_components
 from farewatch.llm.ragged import Ragged
 from farewatch.llm.vectors import as_matrix, is_finite
 from farewatch.operators.skew import Lookup
+from farewatch.schemas import LONG, table
 from farewatch.sources.workspace import materialize
 
 # Covers the rounding of distances, whose roots magnify it near 0. It only ever adds a visit.
 _SLACK = 1e-6
 _COSINES_AT_ONCE = 2**20
+_PROBES_AT_ONCE = 256
+# So many of a group's vectors are drawn for each pivot that it may have, and so many try the pivots out.
+_DRAWS_PER_PIVOT, _TRIAL_ROWS = 4, 512
 
 
 def group_similar_vectors(
@@ -27,6 +33,7 @@ def group_similar_vectors(
     within: str | None = None,
     rows_per_pivot: int = 128,
     max_pivots: int = 1024,
+    max_copies: float = 2.0,
     part_components: int = 2**21,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -36,8 +43,11 @@ def group_similar_vectors(
     On the unit sphere that is a range join by Euclidean distance. Every vector lives in the cell of its nearest
     pivot and visits those cells in which the triangle inequality leaves room for a partner, so cells join
     independently and find each link once. Exact copies are joined as one vector, and cells that hold more than
-    `part_components` numbers are split. A group of n vectors uses the root of n / `rows_per_pivot` pivots, from a
-    seeded sample of at most `max_pivots`. These sizes steer the cost, never the result.
+    `part_components` numbers are split. Within a cell, only vectors about equally far from its pivot are compared.
+
+    A group of n vectors draws its own pivots: up to the root of n / `rows_per_pivot`, and at most `max_pivots`.
+    A trial then finds the number that spares the most comparisons while a vector is shuffled `max_copies` times on
+    average, or as seldom as any number allows. These sizes steer the cost, never the result.
 
     Returns one row per id: `vec_id`, `n_links` (other vectors linked directly), `component_id` (the smallest id
     that links reach) and `kept` (whether that is its own).
@@ -58,34 +68,110 @@ def group_similar_vectors(
     copies = items.where("digest IS NOT NULL").groupBy("digest", "content.group", "content.vector")
     originals = materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "originals")
 
-    draw = F.xxhash64("id") / 2.0**64 + 0.5
-    early = originals.where(draw * originals.count() < 2 * max_pivots + 100)
-    pivots = early.orderBy(draw).limit(max_pivots).select("vector").toArrow()["vector"]
-    wanted = F.least(F.ceil(F.sqrt(F.count("*") / rows_per_pivot)), F.lit(len(pivots))).alias("n_pivots")
-    sizes = Lookup(originals.groupBy("group").agg(wanted).where("n_pivots > 1"), ["group"])
-    cells = _cells(pivots, math.sqrt(2 - 2 * threshold), F.col("vector"), F.coalesce("n_pivots", F.lit(1)))
-    assigned = materialize(sizes.join(originals.drop("digest"), "left").withColumn("cells", cells), "cells")
+    plan = Partitioning(math.sqrt(2 - 2 * threshold), rows_per_pivot, max_pivots, max_copies, part_components)
+    assigned = materialize(with_cells(originals.drop("digest"), plan), "cells")
     placed = assigned.select("*", F.posexplode("cells").alias("visit", "pivot")).select(
         F.struct("group", "pivot").alias("cell"),
         (F.col("visit") > 0).alias("is_visitor"),
         F.size("vector").alias("cost"),
+        F.get("distances", "visit").alias("distance"),
         "id",
         "copies",
         "vector",
     )
 
-    def close_pairs(tile: pa.Table, n_hosts: int, first_probe: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        points, step = _on_sphere(as_matrix(tile["vector"])), max(1, _COSINES_AT_ONCE // n_hosts)
-        for start in range(first_probe, len(points), step):
-            cosines = points[start : start + step] @ points[: min(n_hosts, start + step)].T
-            probes, hosts = np.nonzero(cosines >= threshold)
-            probes = probes + start
-            yield hosts[hosts < probes], probes[hosts < probes]
+    def find_links(tile: pa.Table, n_hosts: int, first_probe: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        points, distances = _on_sphere(as_matrix(tile["vector"])), tile["distance"].to_numpy()
+        for hosts, probes in rings(distances, n_hosts, first_probe, plan.radius):
+            yield _close_pairs(points, hosts, probes, threshold)
 
-    tallies = join_cells(placed, close_pairs, part_components)
+    tallies = join_cells(placed, find_links, part_components)
     return with_components(items.select("id", "digest"), originals, tallies).withColumnRenamed("id", "vec_id")
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """How groups of vectors are cut into cells for a join within `radius`."""
+
+    radius: float
+    rows_per_pivot: int
+    max_pivots: int
+    max_copies: float
+    part_components: int
+
+    def choose_pivots(self, sample: np.ndarray, most: int, n_rows: int) -> list[int]:
+        """The places of at most so many pivots in a shuffled sample of a group's `n_rows` unit vectors.
+
+        They keep twice the radius apart, as a border through a tight cluster would make all its members visit.
+        """
+        candidates, chosen = sample[: _DRAWS_PER_PIVOT * most], []
+        is_free = np.ones(len(candidates), bool)
+        while is_free.any() and len(chosen) < most:
+            chosen.append(int(is_free.argmax()))
+            is_free &= _distances(candidates, candidates[chosen[-1]]) > 2 * self.radius + _SLACK
+        return chosen[: self._best_count(sample[-_TRIAL_ROWS:], sample[chosen], n_rows)]
+
+    def assigned(self, vectors: pa.ChunkedArray, pivots: pa.ChunkedArray) -> tuple[pa.ChunkedArray, pa.ChunkedArray]:
+        """Each vector's cells, and its distances to their pivots."""
+        points = _on_sphere(as_matrix(vectors, as_matrix(pivots).shape[1]))
+        centres, step = _on_sphere(as_matrix(pivots, points.shape[1])), max(1, _COSINES_AT_ONCE // len(pivots))
+        cells, distances = [], []
+        for some in (points[start : start + step] for start in range(0, len(points), step)):
+            own = pivot_cells(some, centres, np.full(len(some), len(centres)), self.radius)
+            cells.append(own.to_arrow())
+            distances.append(Ragged(_distances(some, centres)[own.rows(), own.values], own.offsets).to_arrow())
+        return pa.chunked_array(cells, pa.list_(pa.int64())), pa.chunked_array(distances, pa.list_(pa.float64()))
+
+    def _best_count(self, trial: np.ndarray, pivots: np.ndarray, n_rows: int) -> int:
+        costs = {}
+        for count in np.unique(np.geomspace(1, len(pivots), 16).round().astype(int)).tolist():
+            cells = pivot_cells(trial, pivots[:count], np.full(len(trial), count), self.radius)
+            residents = np.bincount(cells.values[cells.offsets[:-1]], minlength=count) / len(trial)
+            visitors = np.bincount(cells.values, minlength=count) / len(trial) - residents
+            parts = np.array([residents, visitors]) * n_rows * trial.shape[1] / self.part_components
+            home_parts, guest_parts = np.maximum(1, np.ceil(parts))
+            # In a split cell, a vector is shuffled once for every part that it has to meet.
+            copies = residents @ (home_parts + guest_parts - 1) + visitors @ home_parts
+            costs[count] = max(copies, self.max_copies), residents @ (residents / 2 + visitors)
+        return min(costs, key=costs.get)
+
+
+def with_cells(rows: DataFrame, plan: Partitioning) -> DataFrame:
+    """Add to (`group`, `id`, `vector`) its `cells`, the own one first, and its `distances` to their pivots.
+
+    Pivots are neither collected nor broadcast. A large group is dealt into slices of about `part_components`
+    numbers, and its pivots go to each of them. A small group is one cell.
+    """
+    n_slices = F.ceil(F.sum(F.size("vector")) / plan.part_components).alias("n_slices")
+    sizes = rows.groupBy("group").agg(F.count("*").alias("n_rows"), n_slices)
+    large = Lookup(sizes.where(F.col("n_rows") > plan.rows_per_pivot), ["group"])
+    sized, names = large.join(rows), rows.columns
+
+    def assign(members: pa.Table, pivots: pa.Table) -> pa.Table:
+        cells, distances = plan.assigned(members["vector"], pivots.sort_by("id")["vector"])
+        return members.select(names).append_column("cells", cells).append_column("distances", distances)
+
+    dealt = sized.withColumn("slice", F.pmod(F.xxhash64("id", F.lit(1)), "n_slices")).groupBy("group", "slice")
+    copied = _pivots(sized, plan).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+    schema = table(rows.schema, cells=ArrayType(LONG), distances=ArrayType(DoubleType()))
+    divided = dealt.cogroup(copied.groupBy("group", "slice")).applyInArrow(assign, schema)
+    return divided.union(large.join(rows, "left_anti").selectExpr("*", "array(0L)", "array(0D)"))
+
+
+def _pivots(sized: DataFrame, plan: Partitioning) -> DataFrame:
+    """The rows that serve as pivots, from a seeded sample of bounded size per group."""
+    wanted = F.least(F.ceil(F.sqrt(F.col("n_rows") / plan.rows_per_pivot)), F.lit(plan.max_pivots))
+    drawn = sized.withColumns({"draw": F.xxhash64("id") / 2.0**64 + 0.5, "wanted": wanted})
+    sample = drawn.where(F.col("draw") * F.col("n_rows") <= _DRAWS_PER_PIVOT * F.col("wanted") + _TRIAL_ROWS)
+
+    def choose(own: pa.Table) -> pa.Table:
+        own = own.sort_by("draw")
+        points, most = _on_sphere(as_matrix(own["vector"])), own["wanted"][0].as_py()
+        return own.take(plan.choose_pivots(points, most, own["n_rows"][0].as_py()))
+
+    return materialize(sample.groupBy("group").applyInArrow(choose, sample.schema), "pivots")
+
+
 def pivot_cells(points: np.ndarray, pivots: np.ndarray, n_pivots: np.ndarray, radius: float) -> Ragged:
     """For each unit vector, its own cell among the first `n_pivots`, followed by the cells that it visits.
 
@@ -105,17 +191,33 @@ def pivot_cells(points: np.ndarray, pivots: np.ndarray, n_pivots: np.ndarray, ra
     return Ragged.of_lengths(np.hstack([home, np.broadcast_to(numbers, visits.shape)])[listed], listed.sum(axis=1))
 
 
-def _cells(pivots: pa.ChunkedArray, radius: float, vector: Column, n_pivots: Column) -> Column:
-    @F.arrow_udf("array<long>")
-    def assign(vectors: pa.Array, counts: pa.Array) -> pa.Array:
-        counts = counts.to_numpy()
-        used = pivots[: counts.max()]
-        points = _on_sphere(as_matrix(vectors, as_matrix(used).shape[1]))
-        centres, step = _on_sphere(as_matrix(used, points.shape[1])), max(1, _COSINES_AT_ONCE // len(used))
-        parts = (slice(start, start + step) for start in range(0, len(points), step))
-        return pa.concat_arrays([pivot_cells(points[part], centres, counts[part], radius).to_arrow() for part in parts])
+def rings(
+    distances: np.ndarray, n_hosts: int, first_probe: int, radius: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bounded blocks (hosts, probes) of a tile's rows that hold every possible link once, given the pivot distances.
 
-    return assign(vector, n_pivots)
+    Partners differ by at most the radius in their distance to the pivot, so probes that are about equally far from
+    it meet just one ring of the hosts. A block of hosts that meets itself is the same array twice.
+    """
+    hosts, guests = np.argsort(distances[:n_hosts]), n_hosts + np.argsort(distances[n_hosts:])
+    ascending, reach, step = distances[hosts], radius + _SLACK, _COSINES_AT_ONCE // _PROBES_AT_ONCE
+    for side in (hosts, guests) if first_probe < n_hosts else (guests,):
+        for start in range(0, len(side), _PROBES_AT_ONCE):
+            probes = side[start : start + _PROBES_AT_ONCE]
+            inner, outer = np.searchsorted(ascending, [distances[probes[0]] - reach, distances[probes[-1]] + reach])
+            if side is hosts:
+                yield probes, probes
+            ring = hosts[inner : start if side is hosts else outer]
+            yield from ((ring[first : first + step], probes) for first in range(0, len(ring), step))
+
+
+def _close_pairs(
+    points: np.ndarray, hosts: np.ndarray, probes: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    left, right = np.divmod(np.flatnonzero(points[hosts] @ points[probes].T >= threshold), len(probes))
+    once = (hosts is not probes) | (left < right)
+    ends = hosts[left[once]], probes[right[once]]
+    return np.minimum(*ends), np.maximum(*ends)
 
 
 def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:

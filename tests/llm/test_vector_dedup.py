@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from farewatch.llm import queries, sql
-from farewatch.llm.vector_dedup import group_similar_vectors, pivot_cells
+from farewatch.llm.vector_dedup import Partitioning, group_similar_vectors, pivot_cells, rings, with_cells
 from tests.llm.corpora import assert_matches_sql, linked_groups, table, with_clashing_columns, write_table
 from tests.support import assert_rows, rows_of
 
@@ -57,6 +57,37 @@ def test_partners_exactly_at_the_radius_meet_in_just_one_cell(dimensions, angle)
         assert (home == other_home) + (home in other_visited) + (other_home in visited) == 1
 
 
+def test_the_trial_takes_many_pivots_for_clusters_and_few_for_evenly_spread_vectors():
+    random, partitioning = np.random.default_rng(15), Partitioning(0.2, 128, 1024, 2.0, 2**30)
+    even = unit_rows(random.normal(size=(600, 64)))
+    clustered = unit_rows(even[random.integers(0, 40, 600)] + random.normal(0, 0.02, (600, 64)))
+    few, many = (len(partitioning.choose_pivots(points, 64, 500_000)) for points in (even, clustered))
+    assert 1 < few < 6 and many > 30
+    assert pivot_cells(even[64:], even[:few], np.full(536, few), 0.2).lengths.mean() <= 2
+
+
+def test_each_group_has_pivots_of_its_own(spark):
+    random = np.random.default_rng(16)
+    matrix = np.repeat(np.eye(3), 200, axis=0) + random.normal(0, 0.1, (600, 3))
+    rows = [(key // 200, key, vector) for key, vector in enumerate(matrix.tolist())] + [(9, 600, [1.0])]
+    vectors = table(spark, rows, "group int, id long, vector array<double>")
+    assigned = with_cells(vectors, Partitioning(0.001, 2, 8, 2.0, 2**20))
+    pivots = assigned.where("distances[0] < 1e-6").groupBy("group").count()
+    assert_rows(pivots, [(0, 8), (1, 8), (2, 8), (9, 1)])
+
+
+@pytest.mark.parametrize("first_probe", [0, 3000])
+def test_rings_hold_each_pair_within_the_radius_once_and_spare_most_others(first_probe):
+    distances = np.random.default_rng(17).integers(0, 200, 5000) / 100
+    met = np.zeros((5000, 5000), np.int8)
+    for hosts, probes in rings(distances, 3000, first_probe, 0.05):
+        met[np.ix_(hosts, probes)] += 1
+        met[np.ix_(probes, hosts)] += hosts is not probes
+    met, close = (np.triu(pairs, 1) for pairs in (met, np.abs(distances[:3000, None] - distances) <= 0.05))
+    assert met[:3000, first_probe:][close[:, first_probe:]].all() and met.max() == 1
+    assert met.sum() == met[:3000, first_probe:].sum() < 0.2 * 3000 * (5000 - first_probe)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     linked = [(1, [1.0, 0.0], 7), (1, [1.0, 0.0], 7), (2, [1e300], 7), (3, [1e-300, 0.0, 0.0], 7), (None, [1.0], 7)]
     broken = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 0.0], [math.inf, 0.0]]
