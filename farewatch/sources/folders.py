@@ -178,10 +178,11 @@ def work_of(n_files: int, n_bytes: int, bytes_per_task: int = BYTES_PER_TASK) ->
     return n_files / FILES_PER_TASK + n_bytes / bytes_per_task
 
 
-def share_out(files: DataFrame) -> DataFrame:
+def share_out(files: DataFrame, *parts: str) -> DataFrame:
     """Deal listed files to as many tasks as opening them needs. The listing's own size says nothing about that.
 
-    Files that fill a task on their own are dealt apart, or chance would give one task several.
+    Files that fill a task on their own are dealt apart, or chance would give one task several. The columns `parts`
+    tell the rows of one file apart if several tasks are to share it.
     """
     is_large = (F.col("size_bytes") >= BYTES_PER_TASK).eqNullSafe(True)
     small_bytes = F.coalesce(F.sum(F.when(~is_large, F.col("size_bytes"))), F.lit(0))
@@ -190,7 +191,8 @@ def share_out(files: DataFrame) -> DataFrame:
     tasks = max(1, math.ceil(work_of(n_small, n_bytes)), min(cores, n_small))
     if not n_large:
         return files.repartition(tasks)
-    return files.where(is_large).repartitionByRange(n_large, "path").union(files.where(~is_large).repartition(tasks))
+    large = files.where(is_large).repartitionByRange(n_large, "path", *parts)
+    return large.union(files.where(~is_large).repartition(tasks))
 
 
 def copy_file(source: Folder, source_path: str, target: Folder, target_path: str) -> None:

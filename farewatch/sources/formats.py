@@ -37,14 +37,13 @@ _LONE_CR = "\ud800"
 class Layout(NamedTuple):
     """What Spark needs to scan a file: each column's (stored name, header, special form, type name).
 
-    A CSV file also has a delimiter. If it can be split at line ends, it has the text of its `header_line`; one
-    with quoted line breaks has its `record_end` instead.
+    A CSV file also has a delimiter and the text of its `header_line`, and it `has_breaks` if cells span lines.
     """
 
     fields: tuple[tuple[str, str, str, str], ...]
     delimiter: str | None = None
-    record_end: str | None = None
     header_line: str | None = None
+    has_breaks: bool = False
 
     @classmethod
     def from_json(cls, text: str) -> "Layout":
@@ -59,7 +58,15 @@ class ParquetFile:
         self._file = pq.ParquetFile(stream, pre_buffer=False, page_checksum_verification=True)
         self._stored, self._headers = self._file.schema_arrow, _exact_headers(self._file)
         self.schema = pa.schema((self._headers[field.name], field.type) for field in self._stored)
-        self.n_rows = self._file.metadata.num_rows
+        self.n_rows, self.first_row, self._groups = self._file.metadata.num_rows, 0, None
+        self.size = stream.seek(0, io.SEEK_END)
+
+    def narrow(self, share: int, n_shares: int) -> None:
+        """Stand for just one of so many stretches of the row groups, which starts at `first_row`."""
+        sizes = [self._file.metadata.row_group(group).num_rows for group in range(self._file.num_row_groups)]
+        first, end = (len(sizes) * cut // n_shares for cut in (share, share + 1))
+        self._groups, self.first_row = range(first, end), sum(sizes[:first])
+        self.n_rows -= self.first_row + sum(sizes[end:])
 
     def layout(self) -> Layout | None:
         """None if the file has types or names that Spark would misread."""
@@ -76,7 +83,7 @@ class ParquetFile:
         """The rows. A damaged page raises."""
         yield pa.record_batch([pa.nulls(0, stored) for stored in self.schema.types], self.schema)
         n_decoded = 0
-        for batch in self._file.iter_batches(ROWS_PER_BATCH, use_threads=False):
+        for batch in self._file.iter_batches(ROWS_PER_BATCH, self._groups, use_threads=False):
             batch.validate(full=True)
             n_decoded += len(batch)
             yield batch.rename_columns(self.schema.names)
@@ -90,7 +97,7 @@ class CsvFile:
     Either `layout` or `batches` may follow the opening, as both read on from the header.
     """
 
-    n_rows = None
+    n_rows, first_row = None, 0
 
     def __init__(self, stream: io.RawIOBase):
         csv.field_size_limit(LONGEST_CELL)
@@ -106,29 +113,15 @@ class CsvFile:
         self.schema, self._header = pa.schema((name, pa.string()) for name in names), self._read_again(start)
 
     def layout(self) -> Layout | None:
-        """No cell is parsed for this. If the first block has one record per line, the scan judges all the rest.
-
-        Quoted line breaks leave Spark a single task that cannot tell a stray quote or a long record, so the bytes of
-        such a file are screened here to their end. None if it has to be decoded.
-        """
-        header, delimiter, width = self._header, self._delimiter, len(self.schema)
+        """No cell is parsed for this, and the scan judges all but the first block. None if it has to be decoded."""
+        header, delimiter, block = self._header, self._delimiter, self._next_block()
         fields = tuple((f"c{place}", name, "", "string") for place, name in enumerate(self.schema.names))
-        if not _is_regular(header, delimiter, never_quoted="\r\n"):
+        has_breaks, closed = not _is_regular(block, delimiter, "\n"), block + b'"' * (block.count(b'"') % 2)
+        if not _is_regular(header, delimiter, "\r\n") or has_breaks and not _is_regular(closed, delimiter):
             return None
-        if _is_regular(block := self._next_block(), delimiter, never_quoted="\r\n"):
-            self._file.seek(-1, io.SEEK_END)
-            ends_in_cell = self._file.read(1) == b"\r"
-            return None if ends_in_cell else Layout(fields, delimiter, header_line=header.decode().strip("\r\n"))
-        record_end, block = "\r\n" if header.endswith(b"\r\n") else "\n", header + block
-        while block:
-            n_quotes, pieces = block.count(b'"'), [block]
-            while n_quotes % 2 and len(pieces) < ROWS_PER_BATCH and (line := self._file.readline()):
-                n_quotes += line.count(b'"')
-                pieces.append(line)
-            if header.count(b"\n") > 1 or not _suits_spark(b"".join(pieces), delimiter, record_end, width):
-                return None
-            block = self._next_block()
-        return Layout(fields, delimiter, record_end)
+        self._file.seek(-1, io.SEEK_END)
+        ends_in_cell = self._file.read(1) == b"\r"
+        return None if ends_in_cell else Layout(fields, delimiter, header.decode().strip("\r\n"), has_breaks)
 
     def batches(self) -> Iterator[pa.RecordBatch]:
         """The cells as text, empty and missing ones null. A record longer than the header raises.
@@ -207,23 +200,10 @@ def _is_exact_in_spark(stored: pa.DataType) -> bool:
     return stored in simple or any(test(stored) for test in tests)
 
 
-def _is_regular(block: bytes, delimiter: str, never_quoted: str = "", record_end: str = "\r?\n") -> bool:
+def _is_regular(block: bytes, delimiter: str, never_quoted: str = "") -> bool:
     """Whether the bytes are whole records in which quotes only enclose cells."""
     cell = rf'(?:"(?:[^"{never_quoted}]|"")*"|[^"\r\n{delimiter}]*)'
-    return pc.match_substring_regex(block, rf"\A(?:{cell}(?:[{delimiter}]|{record_end}))*{cell}\z").as_py()
-
-
-def _suits_spark(block: bytes, delimiter: str, record_end: str, width: int) -> bool:
-    """Whether whole records are regular and fit the header. Raises unless they are UTF-8.
-
-    Spark's reader of records also gives NUL a meaning, and drops the lines that look blank to it.
-    """
-    text, looks_blank = block.decode(), r'(?m)^(?:[\x00-\x09\x0b\x0c\x0e- ]+|"")\r?$'
-    if "\0" in text or pc.match_substring_regex(block, looks_blank).as_py():
-        return False
-    lines = pc.split_pattern(pc.replace_substring_regex(text, '"[^"]*"', ""), "\n").values
-    fits = pc.max(pc.count_substring(lines, delimiter)).as_py() < width
-    return fits and _is_regular(block, delimiter, "\r", record_end)
+    return pc.match_substring_regex(block, rf"\A(?:{cell}(?:[{delimiter}]|\r?\n))*{cell}\z").as_py()
 
 
 def _parse_tidy(block: bytes, delimiter: str, width: int) -> list[pa.Array] | None:

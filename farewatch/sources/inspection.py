@@ -9,8 +9,9 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from farewatch.schemas import LISTING, LONG, TEXT, table
 from farewatch.sources.faults import UnreadableFile, judged
@@ -19,7 +20,7 @@ from farewatch.sources.formats import CsvFile, ParquetFile, classify, convert
 
 _COLUMN = table(name=TEXT, kind=TEXT, data_type=TEXT, n_nulls=LONG)
 _FILE = table(LISTING, kind=TEXT)
-_FINDINGS = table(n_rows=LONG, columns=ArrayType(_COLUMN), layout=TEXT, by_lines=BooleanType(), error=TEXT)
+_FINDINGS = table(n_rows=LONG, columns=ArrayType(_COLUMN), layout=TEXT, error=TEXT)
 INSPECTED = table(_FILE, _FINDINGS)
 
 _READERS = {"parquet": ParquetFile, "csv": CsvFile}
@@ -30,8 +31,7 @@ def outline_files(files: DataFrame, folder: Folder) -> DataFrame:
 
     def outline(reader: ParquetFile | CsvFile) -> dict:
         layout = reader.layout()
-        scanning = {"layout": json.dumps(layout), "by_lines": layout.header_line is not None} if layout else {}
-        return {"n_rows": reader.n_rows, "columns": _columns(reader.schema), **scanning}
+        return {"n_rows": reader.n_rows, "columns": _columns(reader.schema), "layout": layout and json.dumps(layout)}
 
     def look_at(file: dict) -> dict:
         # A store may serve a file that is just being replaced as a fragment, so an error has to repeat to count.
@@ -53,10 +53,10 @@ def inspect_contents(files: DataFrame) -> DataFrame:
 def decode(
     files: DataFrame, folder: Folder, rows: StructType, names: Mapping[tuple[str, str, DataType], str]
 ) -> DataFrame:
-    """For each outlined file, one row whose `_file` is its verdict, and if that is good all its `rows`.
+    """For each of an outlined file's `n_shares`, a row whose `_file` is its verdict, and if that is good its `rows`.
 
-    `names` gives the column of each (header, kind, type) that is wanted. A task takes a whole file, and hands on
-    no row before it has seen the last one.
+    `names` gives the column of each (header, kind, type) that is wanted. A task takes a whole share, and hands on
+    no row before it has seen the last one. Only a Parquet file can have several shares, which are its row groups.
     """
     result = table(rows, _file=INSPECTED)
     schema = to_arrow_schema(result)
@@ -65,18 +65,23 @@ def decode(
         return pa.record_batch([convert(found.get(f.name) or pa.nulls(size, f.type), f.type) for f in schema], schema)
 
     def read(file: dict) -> Iterator[pa.RecordBatch]:
-        def unchanged(reader: ParquetFile | CsvFile) -> dict:
-            if _columns(reader.schema) != file["columns"]:
+        def own_share(reader: ParquetFile | CsvFile) -> ParquetFile | CsvFile:
+            is_shared = file["n_shares"] > 1
+            if _columns(reader.schema) != file["columns"] or is_shared and reader.size != file["size_bytes"]:
                 raise ValueError("the file changed while it was being read")
-            return _counted(reader)
+            if is_shared:
+                reader.narrow(file["share"], file["n_shares"])
+            return reader
 
-        verdict = {name: file[name] for name in _FILE.names} | _findings(file, folder.open, unchanged)
+        verdict = {name: file[name] for name in _FILE.names}
+        verdict |= _findings(file, folder.open, lambda reader: _counted(own_share(reader)))
         yield as_batch({"_file": pa.array([verdict], schema.field("_file").type)}, 1)
         if "error" in verdict:
             return
         with judged(file["path"], folder.open) as stream:
-            start = 0
-            for batch in filter(len, _READERS[file["kind"]](stream).batches()):
+            reader = own_share(_READERS[file["kind"]](stream))
+            start = reader.first_row
+            for batch in filter(len, reader.batches()):
                 found = {names.get((f.name, *classify(f.type))): batch[i] for i, f in enumerate(batch.schema)}
                 found.update(_path=pa.repeat(file["path"], len(batch)), _split=pa.repeat(0, len(batch)))
                 yield as_batch(found | {"_row": pa.array(start + np.arange(len(batch)))}, len(batch))
@@ -85,7 +90,18 @@ def decode(
     def decode_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (found for batch in batches for file in batch.to_pylist() for found in read(file))
 
-    return share_out(files.select(*_FILE.names, "columns")).mapInArrow(decode_task, result)
+    shares = files.selectExpr(*_FILE.names, "columns", "n_shares", "explode(sequence(0, n_shares - 1)) AS share")
+    return share_out(shares, "share").mapInArrow(decode_task, result)
+
+
+def joint_verdicts(verdicts: DataFrame) -> DataFrame:
+    """One verdict per file from those on its shares. Damage in any of them condemns it."""
+    error = F.min("error")
+    findings = {"n_rows": F.sum("n_rows"), "columns": F.min("columns"), "layout": F.min("layout")}
+    if_sound = (F.when(error.isNull(), value).alias(name) for name, value in findings.items())
+    joint = verdicts.groupBy(*_FILE.names).agg(*if_sound, error.alias("error"))
+    unknown = F.lit(None).cast(LONG)
+    return joint.withColumn("columns", F.transform("columns", lambda column: column.withField("n_nulls", unknown)))
 
 
 def _with_findings(files: DataFrame, look_at: Callable[[dict], dict]) -> DataFrame:

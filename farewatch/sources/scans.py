@@ -23,6 +23,7 @@ from farewatch.schemas import INSTANT, LONG, TEXT, table
 from farewatch.session import concurrently
 from farewatch.sources.folders import work_of
 from farewatch.sources.formats import INT96, NANOS, Layout
+from farewatch.sources.line_breaks import join_records
 from farewatch.sources.tables import empty_table
 from farewatch.sources.workspace import materialize
 
@@ -119,12 +120,11 @@ def scan_parquet(spark: SparkSession, root: str, wave: Wave, variants: Variants,
 
 
 def scan_csv(spark: SparkSession, root: str, wave: Wave, variants: Variants, kept: StructType) -> DataFrame:
-    """The same for CSV files. Those with one record per line share a scan if they are of similar width."""
-    by_records, by_lines = {}, defaultdict(dict)
+    """The same for CSV files. They share a scan if they are of similar width."""
+    by_width, scans = defaultdict(dict), []
     for layout, sizes in wave.items():
-        (by_records if layout.record_end else by_lines[(len(layout.fields) // 32).bit_length()])[layout] = sizes
-    scans = [(partial(_scan, spark, root, *group, variants), group[1]) for group in _merged(by_records)]
-    for alike in by_lines.values():
+        by_width[(len(layout.fields) // 32).bit_length()][layout] = sizes
+    for alike in by_width.values():
         sizes = {path: size for own in alike.values() for path, size in own.items()}
         scans.append((partial(_scan_lines, spark, root, alike, variants), sizes))
     return _united(spark, scans, variants).selectExpr(*kept.names, "_mark")
@@ -143,7 +143,7 @@ def _united(spark: SparkSession, scans: Sequence[tuple[partial, FileSizes]], var
 
 
 def _merged(files: Wave) -> list[tuple[Layout, FileSizes]]:
-    """Layouts that split alike and disagree about no column become one.
+    """Parquet layouts that disagree about no column become one.
 
     Spark fills in the columns that a file lacks, but it matches Parquet names in any case.
     """
@@ -152,7 +152,7 @@ def _merged(files: Wave) -> list[tuple[Layout, FileSizes]]:
         for index, (other, others) in enumerate(groups):
             fields = tuple(dict.fromkeys(other.fields + layout.fields))
             names, headers = {field[0].lower() for field in fields}, {field[1] for field in fields}
-            if layout[1:] == other[1:] and len(fields) == len(names) == len(headers):
+            if len(fields) == len(names) == len(headers):
                 groups[index] = other._replace(fields=fields), others | sizes
                 break
         else:
@@ -161,7 +161,7 @@ def _merged(files: Wave) -> list[tuple[Layout, FileSizes]]:
 
 
 def _scan(spark: SparkSession, root: str, layout: Layout, paths: Iterable[str], variants: Variants) -> DataFrame:
-    """Parquet files of one layout, or CSV files whose records the outline has screened."""
+    """Parquet files of one layout."""
     fields, values = [], {}
     for name, header, form, type_name in layout.fields:
         alike = [variant for variant in variants.get(header, ()) if variant.data_type.simpleString() == type_name]
@@ -169,14 +169,10 @@ def _scan(spark: SparkSession, root: str, layout: Layout, paths: Iterable[str],
             fields.append(StructField(name, {NANOS: LONG, INT96: INSTANT}.get(form, variant.data_type)))
             values[variant.column] = _as_meant(quoted(name), form, type_name)
 
-    reader, locations = spark.read.schema(StructType(fields)).options(**_ANY_NAME), [root + path for path in paths]
-    if layout.delimiter:
-        records = {"sep": layout.delimiter, "lineSep": layout.record_end, "multiLine": True}
-        rows, place = reader.options(header=True, escape='"', **records).csv(locations), "monotonically_increasing_id()"
-    else:
-        rows, place = reader.options(**_PARQUET).parquet(*locations), f"{_FILE}.row_index"
+    reader = spark.read.schema(StructType(fields)).options(**_ANY_NAME, **_PARQUET)
+    rows = reader.parquet(*(root + path for path in paths))
     columns = (f"{values.get(form.column, 'NULL')} AS {form.column}" for forms in variants.values() for form in forms)
-    return _with_path(rows, root, "0L AS _split", f"{place} AS _row", f"{Mark.SOUND} AS _mark", *columns)
+    return _with_path(rows, root, "0L AS _split", f"{_FILE}.row_index AS _row", f"{Mark.SOUND} AS _mark", *columns)
 
 
 def _scan_lines(spark: SparkSession, root: str, files: Wave, variants: Variants) -> DataFrame:
@@ -195,9 +191,8 @@ def _scan_lines(spark: SparkSession, root: str, files: Wave, variants: Variants)
         "width": list(map(len, places)),
         "places": pa.array([[own.get(header) for header, _ in wanted] for own in places], pa.list_(pa.int32())),
     }
-    text = spark.read.options(lineSep="\n", **_ANY_NAME).text([root + path for path in paths])
     line = r"IF(is_valid_utf8(value), IF(endswith(value, '\r'), left(value, length(value) - 1), value), NULL) AS line"
-    lines = _with_path(text, root, f"{_FILE}.file_block_start AS _split", "monotonically_increasing_id() AS _row", line)
+    lines = _record_texts(spark, root, files).selectExpr(*ORIGIN.names, line)
     for known, key in ({"_path": list(paths), "layout": list(paths.values())}, "_path"), (layouts, "layout"):
         lines = lines.join(F.broadcast(spark.createDataFrame(pa.table(known))), key)
     records = _as_records(lines.where("NOT line <=> ''"), sorted(set(layouts["delimiter"])), max(layouts["width"]))
@@ -205,6 +200,16 @@ def _scan_lines(spark: SparkSession, root: str, files: Wave, variants: Variants)
     return records.selectExpr(*ORIGIN.names, "_mark", *cells)
 
 
+def _record_texts(spark: SparkSession, root: str, files: Wave) -> DataFrame:
+    """The origin and `value` of each record. Only files with quoted line breaks are shuffled for that."""
+    parts, place = [], (f"{_FILE}.file_block_start AS _split", "monotonically_increasing_id() AS _row")
+    for has_breaks in sorted({layout.has_breaks for layout in files}):
+        locations = [root + path for layout in files if layout.has_breaks == has_breaks for path in files[layout]]
+        lines = _with_path(spark.read.options(lineSep="\n", **_ANY_NAME).text(locations), root, *place, "value")
+        parts.append(join_records(lines) if has_breaks else lines)
+    return reduce(DataFrame.union, parts)
+
+
 def _as_records(lines: DataFrame, delimiters: Sequence[str], widest: int) -> DataFrame:
     """Add each line's `_mark` and its `cells`. Short records are filled up, as the parser is slow to excuse them."""
     line, delimiter, n_cells = F.col("line"), F.col("delimiter"), F.col("n_cells")
@@ -221,7 +226,7 @@ def _as_records(lines: DataFrame, delimiters: Sequence[str], widest: int) -> Dat
     has_stray_quote = line.contains('"') & ~first_case(((delimiter == d, is_regular(d)) for d in delimiters), "boolean")
     marks = {
         Mark.NOT_UTF8: line.isNull(),
-        Mark.DOUBTFUL: line.contains("\0") | line.contains("\r") | line.contains("￿") | has_stray_quote,
+        Mark.DOUBTFUL: line.contains("\0") | F.col("bare").contains("\r") | line.contains("￿") | has_stray_quote,
         Mark.TOO_LONG: n_cells > F.col("width"),
         Mark.HEADER: line == F.col("header_line"),
     }

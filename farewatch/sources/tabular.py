@@ -3,8 +3,8 @@
 1. Tasks outline each file from its footer or header, since Spark's readers need a schema and a delimiter up front.
 2. Spark scans the files once, in waves of bounded size, into an intermediate table.
 3. Each file is checked by the rows that it gave: against its footer's count, and for the marks of bad records.
-4. A task decodes each file that is still in doubt, or that Spark would hide or misread. That tells damage, for which
-   the file is skipped, from failing storage, which fails the job.
+4. Tasks decode each file that is still in doubt, or that Spark would hide or misread; a large Parquet file is shared
+   by its row groups. That tells damage, for which the file is skipped, from failing storage, which fails the job.
 
 All later reads go to the intermediate table, so they see just what was checked, even if a file changes meanwhile.
 """
@@ -31,7 +31,7 @@ from farewatch.session import concurrently, temporary_settings
 from farewatch.sources.faults import surfacing_storage_errors
 from farewatch.sources.folders import Folder, work_of
 from farewatch.sources.formats import LONG_RECORD
-from farewatch.sources.inspection import INSPECTED, decode, outline_files
+from farewatch.sources.inspection import INSPECTED, decode, joint_verdicts, outline_files
 from farewatch.sources.scans import (
     ORIGIN,
     Mark,
@@ -244,8 +244,11 @@ class TabularFiles:
     def _check(self, outlined: DataFrame, loaded: list[DataFrame]) -> tuple[DataFrame, list[DataFrame], bool]:
         """The verdicts, the tables that hold the sound rows, and whether the outline may have been wrong or silent."""
         tallied = materialize(_tallied(outlined, loaded, bool(self._shortcut)), "checked")
+        n_splits = f"greatest(1, ceil(size_bytes / {self._spark._jconf.filesMaxPartitionBytes()}))"
+        tallied = tallied.selectExpr("*", f"IF(kind = 'parquet', {n_splits}, 1) AS n_shares")
         totals = tallied.selectExpr(
             "count_if(is_doubtful) AS doubtful",
+            "count_if(is_doubtful AND n_shares > 1) AS shared",
             "count_if(is_withdrawn) AS withdrawn",
             "count_if(n_headers > 1) AS with_echoes",
             "count_if(kind = 'csv') AS uncounted",
@@ -267,8 +270,12 @@ class TabularFiles:
         if not totals.doubtful:
             return checked, scanned(), bool(totals.uncounted)
         parts, others = concurrently(self._spark, [scanned, decoded])
-        verdicts = others.where("_path IS NULL").select("_file.*")
-        return checked.union(verdicts), [*parts, others.where("_path IS NOT NULL")], True
+        verdicts, rows = others.where("_path IS NULL").select("_file.*"), others.where("_path IS NOT NULL")
+        if totals.shared:
+            verdicts = materialize(joint_verdicts(verdicts), "verdicts")
+            damaged = Lookup(verdicts.where("error IS NOT NULL").selectExpr("path AS _path"), ["_path"])
+            rows = damaged.join(rows, "left_anti")
+        return checked.union(verdicts), [*parts, rows], True
 
 
 def _tallied(outlined: DataFrame, loaded: Sequence[DataFrame], has_shortcut: bool) -> DataFrame:
@@ -278,7 +285,7 @@ def _tallied(outlined: DataFrame, loaded: Sequence[DataFrame], has_shortcut: boo
     measures = "count(*) AS n_scanned", f"count_if(_mark = {Mark.HEADER}) AS n_headers", "max(_mark) AS worst"
     tallies = outlined.join(marks.groupBy("path").agg(*map(F.expr, measures)), "path", "left")
     n_records = F.expr(f"coalesce(n_scanned - least(n_headers, 1), IF({has_shortcut}, n_rows, NULL), 0)")
-    lost_header = F.expr("by_lines AND nvl(n_headers, 0) = 0")
+    lost_header = F.expr("kind = 'csv' AND nvl(n_headers, 0) = 0")
     is_amiss = F.expr(f"layout IS NULL OR worst = {Mark.DOUBTFUL}") | lost_header | (n_records != F.col("n_rows"))
     error = F.coalesce("error", first_case((F.col("worst") == int(mark), why) for mark, why in _REASONS.items()))
     is_doubtful = (error.isNull() & is_amiss).eqNullSafe(True)

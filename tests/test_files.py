@@ -189,9 +189,14 @@ def test_spark_scans_only_the_csv_files_that_it_reads_exactly(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "notes", [["plain", 'a "b", c', "é🌱"], ["two\nlines", 'looks\n1,like,"a\n2,record"\n', "\n\n"]]
+    "notes",
+    [
+        ["plain", 'a "b", c', "é🌱"],
+        ["two\nlines", 'looks\n1,like,"a\n2,record"\n', "\n\n"],
+        ["one", "two\r\nlines", "lone\r", '"\r\n"', "\nnumber,note\r\n"],
+    ],
 )
-def test_a_large_csv_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path, notes):
+def test_a_large_csv_is_split_even_if_it_has_quoted_line_breaks(spark, tmp_path, notes):
     records = [(str(number), notes[number % len(notes)]) for number in range(60)]
     text = io.StringIO()
     csv.writer(text).writerows([("number", "note"), *records])
@@ -203,7 +208,7 @@ def test_a_large_csv_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path,
 
     rows = rows_of(files.rows().orderBy(*input_order()))
     assert [row[3:] for row in rows] == records
-    assert (len({row[1] for row in rows}) > 5) == ("plain" in notes)
+    assert len({row[1] for row in rows}) > 5
     assert_rows(files.skipped().select("path"), [("data/bad.csv",)])
 
 
