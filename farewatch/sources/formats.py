@@ -7,6 +7,7 @@ import codecs
 import csv
 import io
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -20,6 +21,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType, DecimalType, DoubleType, LongType, StringType
 
+from farewatch.functions.quoting import has_broken_line
+
 DELIMITERS = ",;\t|"
 ROWS_PER_BATCH = 20_000
 CSV_BLOCK_BYTES = 2**20
@@ -116,12 +119,10 @@ class CsvFile:
         """No cell is parsed for this, and the scan judges all but the first block. None if it has to be decoded."""
         header, delimiter, block = self._header, self._delimiter, self._next_block()
         fields = tuple((f"c{place}", name, "", "string") for place, name in enumerate(self.schema.names))
-        has_breaks, closed = not _is_regular(block, delimiter, "\n"), block + b'"' * (block.count(b'"') % 2)
-        if not _is_regular(header, delimiter, "\r\n") or has_breaks and not _is_regular(closed, delimiter):
-            return None
+        header_line = re.sub(r"\A(?:\r?\n)+|\r?\n\Z", "", header.decode())
         self._file.seek(-1, io.SEEK_END)
         ends_in_cell = self._file.read(1) == b"\r"
-        return None if ends_in_cell else Layout(fields, delimiter, header.decode().strip("\r\n"), has_breaks)
+        return None if ends_in_cell else Layout(fields, delimiter, header_line, has_broken_line(block, delimiter))
 
     def batches(self) -> Iterator[pa.RecordBatch]:
         """The cells as text, empty and missing ones null. A record longer than the header raises.
@@ -200,9 +201,9 @@ def _is_exact_in_spark(stored: pa.DataType) -> bool:
     return stored in simple or any(test(stored) for test in tests)
 
 
-def _is_regular(block: bytes, delimiter: str, never_quoted: str = "") -> bool:
+def _is_regular(block: bytes, delimiter: str) -> bool:
     """Whether the bytes are whole records in which quotes only enclose cells."""
-    cell = rf'(?:"(?:[^"{never_quoted}]|"")*"|[^"\r\n{delimiter}]*)'
+    cell = rf'(?:"(?:[^"]|"")*"|[^"\r\n{delimiter}]*)'
     return pc.match_substring_regex(block, rf"\A(?:{cell}(?:[{delimiter}]|\r?\n))*{cell}\z").as_py()
 
 

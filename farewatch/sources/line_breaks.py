@@ -1,48 +1,84 @@
 """Joining the lines of CSV records that have quoted line breaks, so that many tasks can share such a file.
 
-Spark's own reader gives the whole file to one task, since a split cannot tell whether it starts inside a cell. But
-it does just when the splits before it hold an odd number of quotes, and that is a running total over a small table.
+Spark's own reader gives the whole file to one task, since a split cannot tell whether it starts inside a cell.
+Counting quotes does not tell either, as a stray one opens nothing. So each block of lines is read both ways, from
+outside and from inside a cell. It then keeps that state, flips it, or resets it to one of the two. A run of blocks
+again does one of these, so running totals within each split and over a file's splits give each block its true state.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from farewatch.functions.quoting import ends_inside_cell, records_of
+
+BLOCK_LINES = 256
 # A quote that is left open would otherwise gather the rest of its split in one row.
 LONGEST_RECORD_BYTES = 2**24
 
 _SPLIT = ["_path", "_split"]
+_BLOCK = [*_SPLIT, "block"]
 
 
-def join_records(lines: DataFrame, longest: int = LONGEST_RECORD_BYTES) -> DataFrame:
-    """(_path, _split, _row, value) of each record, at the place of its first line, from the same for each line.
+def join_records(lines: DataFrame, longest: int = LONGEST_RECORD_BYTES, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """(_path, _split, _row, value) of each record, in order, from the same and the `delimiter` for each line.
 
-    Lines are shuffled once, by their split, and those of broken records once more. A record that touches three
-    splits, or has over `longest` bytes in one, leaves a row with an unpaired quote, which puts its file in doubt.
+    The text is shuffled once, and only the records that cross the end of a block once more. One of those that
+    touches three splits, or has over `longest` bytes in one, leaves a row that ends inside a cell, which puts its
+    file in doubt. A block that is not UTF-8 gives one null.
     """
-    n_quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"'))""")
-    counted = lines.withColumn("n_quotes", n_quotes)
-    in_file, in_split = Window.partitionBy("_path").orderBy("_split"), Window.partitionBy(*_SPLIT)
-    splits = counted.groupBy(*_SPLIT).agg(F.sum("n_quotes").alias("own"))
-    carried = F.sum("own").over(in_file) - F.col("own")
-    splits = splits.select(*_SPLIT, carried.alias("carried"), F.lag("_split").over(in_file).alias("previous"))
-
-    def so_far(amount: Column) -> Column:
-        return F.sum(amount).over(in_split.orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-    starts, ends = (F.col("passed") - F.col("n_quotes")) % 2 == 0, F.col("passed") % 2 == 0
-    numbered = (
-        counted.join(splits, _SPLIT)
-        .withColumn("passed", F.col("carried") + so_far(F.col("n_quotes")))
-        .withColumn("record", so_far(starts.cast("int")))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("_row", "value")))["value"], "\n").alias("text")
+    # A key that could be null would get a filter on one side of the join, and the two could not share their shuffle.
+    numbered = lines.selectExpr("*", f"coalesce(_row DIV {block_lines}, 0) AS block")
+    blocks = numbered.groupBy(*_BLOCK).agg(text, F.max("delimiter").alias("delimiter"))
+    reopened = F.expr("""IF(is_valid_utf8(text), IF(starts_inside, '"' || text, text), NULL)""")
+    divided = blocks.join(_states(blocks), _BLOCK).withColumn("found", records_of(reopened, F.col("delimiter")))
+    pieces = divided.selectExpr("*", "size(found) - 1 AS last").selectExpr("*", "posexplode_outer(found)").selectExpr(
+        *_SPLIT,
+        f"block * {block_lines} + pos AS _row",
+        "IF(starts_inside AND pos = 0, substr(col, 2), col) AS value",
+        "col IS NULL OR NOT (starts_inside AND pos = 0) AS starts",
+        "col IS NULL OR NOT (ends_inside AND pos = last) AS ends",
+        "previous",
     )
-    whole = numbered.where(starts & ends).select(*lines.columns)
-    return whole.union(_gathered(numbered.where(~(starts & ends)).withColumn("ends", ends), longest))
+    whole = pieces.where("starts AND ends").select(*_SPLIT, "_row", "value")
+    return whole.union(_gathered(pieces.where("NOT (starts AND ends)"), longest))
+
+
+def _states(blocks: DataFrame) -> DataFrame:
+    """Whether each block `starts_inside` and `ends_inside` a cell, and the `previous` split of its file."""
+    in_file, in_split = Window.partitionBy("_path").orderBy("_split"), Window.partitionBy(*_SPLIT).orderBy("block")
+    chained = _chained(_steps(blocks), in_split)
+    totals = chained.groupBy(*_SPLIT).agg(*(F.max_by(name, "block").alias(name) for name in ("flip", "reset")))
+    carried, previous = F.lag(F.coalesce("reset", "flip"), 1, 0).over(in_file), F.lag("_split").over(in_file)
+    splits = _chained(totals, in_file).select(*_SPLIT, carried.alias("carried"), previous.alias("previous"))
+    ended = chained.join(splits, _SPLIT).selectExpr("*", "coalesce(reset, (carried + flip) % 2) = 1 AS ends_inside")
+    starts_inside = F.coalesce(F.lag("ends_inside").over(in_split), F.col("carried") == 1).alias("starts_inside")
+    return ended.select(*_BLOCK, starts_inside, "ends_inside", "previous")
+
+
+def _steps(blocks: DataFrame) -> DataFrame:
+    """Whether each block is a `flip` of the state, and what it is a `reset` to, if so. Inside a cell is 1."""
+    text, delimiter = F.col("text"), F.col("delimiter")
+    opens, stays = (ends_inside_cell(read, delimiter) for read in (text, F.concat(F.lit('"'), text)))
+    steps = "int(opens AND NOT stays) AS flip", "IF(opens = stays, int(opens), NULL) AS reset"
+    return blocks.withColumns({"opens": opens, "stays": stays}).selectExpr(*_BLOCK, *steps)
+
+
+def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Each step in place of all up to it: the latest reset, if any, as changed by the flips since."""
+    flipped = steps.withColumn("flip", F.sum("flip").over(_so_far(order)) % 2)
+    latest = F.last(F.col("reset") + F.col("flip"), ignorenulls=True).over(_so_far(order))
+    return flipped.withColumn("reset", (latest + F.col("flip")) % 2)
+
+
+def _so_far(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _gathered(broken: DataFrame, longest: int) -> DataFrame:
     """Record 0 of a split is the rest of the record that the split before it leaves open."""
-    own = Window.partitionBy(*_SPLIT, "record")
-    pieces = broken.withColumns(
+    in_split, own = Window.partitionBy(*_SPLIT).orderBy("_row"), Window.partitionBy(*_SPLIT, "record")
+    pieces = broken.withColumn("record", F.count_if("starts").over(_so_far(in_split))).withColumns(
         {
             "home": F.when(F.col("record") == 0, F.col("previous")).otherwise(F.col("_split")),
             "number": F.when(F.bool_or("ends").over(own), F.col("record")).otherwise(0),

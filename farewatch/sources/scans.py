@@ -5,9 +5,8 @@ judged afterwards by what it gave.
 """
 
 import math
-import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from enum import IntEnum
 from functools import partial, reduce
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from farewatch.functions.columns import first_case, quoted
+from farewatch.functions.quoting import cells_of, ends_inside_cell, records_of
 from farewatch.operators.ordering import with_position
 from farewatch.operators.variants import Variant
 from farewatch.schemas import INSTANT, LONG, TEXT, table
@@ -39,6 +39,8 @@ Variants = Mapping[str, Sequence[Variant]]
 
 # Each layout may become a scan in a plan.
 _LAYOUTS_PER_WAVE = 128
+# Spark does not split a file of this size anyway, so one task may as well hold its whole text.
+_WHOLE_FILE_BYTES = 4 * 2**20
 # Hadoop's checksummed local file system cannot open a name with a colon, as in a time of day.
 _ANY_NAME = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -58,7 +60,7 @@ _WITHOUT_ZONE = "timestampadd(MICROSECOND, {}, TIMESTAMP_NTZ '1970-01-01 00:00:0
 
 
 class Mark(IntEnum):
-    """What a scanned row is. The greatest mark of a file decides: beside a stray quote, a long line proves nothing."""
+    """What a scanned row is. The greatest mark of a file decides: beside an open cell, a long line proves nothing."""
 
     SOUND = 0
     HEADER = 1
@@ -72,6 +74,11 @@ def spark_can_open(path: Column) -> Column:
     return ~path.rlike(r"/[_.][^/]*\z|\._COPYING_\z|[{}\[\]*?\\\p{Cc}]")
 
 
+def with_breaks(layout: Column) -> Column:
+    """A stored `Layout` of which `has_breaks`, its last field, holds."""
+    return F.regexp_replace(layout, r"false\]\z", "true]")
+
+
 def in_waves(files: DataFrame, at_most: int) -> Iterator[tuple[Wave, int]]:
     """The outlined files of a table of `at_most` so many, one wave at a time, with the rows that their footers name.
 
@@ -176,9 +183,9 @@ def _scan(spark: SparkSession, root: str, layout: Layout, paths: Iterable[str],
 
 
 def _scan_lines(spark: SparkSession, root: str, files: Wave, variants: Variants) -> DataFrame:
-    """CSV files of any layouts, read as lines so that each record can be judged before Spark's parser splits it.
+    """CSV files of any layouts, read as text so that each record can be judged.
 
-    Spark's reader of CSV files would drop lines that look blank and mend broken UTF-8 without a word. Both
+    Spark's reader of CSV files would drop lines that look blank and mend broken UTF-8 without a word. The
     broadcast tables are bounded by the wave.
     """
     paths = {path: number for number, sizes in enumerate(files.values()) for path in sizes}
@@ -191,54 +198,56 @@ def _scan_lines(spark: SparkSession, root: str, files: Wave, variants: Variants)
         "width": list(map(len, places)),
         "places": pa.array([[own.get(header) for header, _ in wanted] for own in places], pa.list_(pa.int32())),
     }
+    by_path = F.broadcast(spark.createDataFrame(pa.table({"_path": list(paths), "layout": list(paths.values())})))
+    by_layout = F.broadcast(spark.createDataFrame(pa.table(layouts)))
+
+    def with_layout(rows: DataFrame) -> DataFrame:
+        return rows.join(by_path, "_path").join(by_layout, "layout")
+
     line = r"IF(is_valid_utf8(value), IF(endswith(value, '\r'), left(value, length(value) - 1), value), NULL) AS line"
-    lines = _record_texts(spark, root, files).selectExpr(*ORIGIN.names, line)
-    for known, key in ({"_path": list(paths), "layout": list(paths.values())}, "_path"), (layouts, "layout"):
-        lines = lines.join(F.broadcast(spark.createDataFrame(pa.table(known))), key)
-    records = _as_records(lines.where("NOT line <=> ''"), sorted(set(layouts["delimiter"])), max(layouts["width"]))
-    cells = (f"get(cells, places[{number}]) AS {name}" for number, (_, name) in enumerate(wanted))
-    return records.selectExpr(*ORIGIN.names, "_mark", *cells)
-
-
-def _record_texts(spark: SparkSession, root: str, files: Wave) -> DataFrame:
-    """The origin and `value` of each record. Only files with quoted line breaks are shuffled for that."""
-    parts, place = [], (f"{_FILE}.file_block_start AS _split", "monotonically_increasing_id() AS _row")
-    for has_breaks in sorted({layout.has_breaks for layout in files}):
-        locations = [root + path for layout in files if layout.has_breaks == has_breaks for path in files[layout]]
-        lines = _with_path(spark.read.options(lineSep="\n", **_ANY_NAME).text(locations), root, *place, "value")
-        parts.append(join_records(lines) if has_breaks else lines)
-    return reduce(DataFrame.union, parts)
-
-
-def _as_records(lines: DataFrame, delimiters: Sequence[str], widest: int) -> DataFrame:
-    """Add each line's `_mark` and its `cells`. Short records are filled up, as the parser is slow to excuse them."""
-    line, delimiter, n_cells = F.col("line"), F.col("delimiter"), F.col("n_cells")
-    names = [f"c{place}" for place in range(widest)]
-
-    def is_regular(mark: str) -> Column:
-        cell = f'(?:"(?:[^"]++|"")*+"|[^"{mark}]*+)'
-        return line.rlike(rf"\A{cell}(?:{re.escape(mark)}{cell})*+\z")
-
-    def parsed(mark: str) -> Column:
-        filled = F.concat(line, F.repeat(delimiter, widest - n_cells))
-        return F.from_csv(filled, ", ".join(f"{name} string" for name in names), {"sep": mark, "escape": '"'})
-
-    has_stray_quote = line.contains('"') & ~first_case(((delimiter == d, is_regular(d)) for d in delimiters), "boolean")
+    lines = _record_texts(spark, root, files, with_layout).selectExpr(*ORIGIN.names, line).where("NOT line <=> ''")
+    cells = (f"nullif(get(cells, places[{number}]), '') AS {name}" for number, (_, name) in enumerate(wanted))
+    return _as_records(with_layout(lines)).selectExpr(*ORIGIN.names, "_mark", *cells)
+
+
+def _record_texts(spark: SparkSession, root: str, files: Wave, with_layout: Callable) -> DataFrame:
+    """The origin and `value` of each record. Only large files with quoted line breaks are shuffled for that."""
+    most_bytes, locations = min(_WHOLE_FILE_BYTES, spark._jconf.filesMaxPartitionBytes()), defaultdict(list)
+
+    def by_lines(own: list[str]) -> DataFrame:
+        place = f"{_FILE}.file_block_start AS _split", "monotonically_increasing_id() AS _row"
+        return _with_path(spark.read.options(**_ANY_NAME).text(own, lineSep="\n"), root, *place, "value")
+
+    def by_joined_lines(own: list[str]) -> DataFrame:
+        return join_records(with_layout(by_lines(own)))
+
+    def at_once(own: list[str]) -> DataFrame:
+        scan = spark.read.options(**_ANY_NAME).text(own, wholetext=True)
+        # A file that has outgrown the bound since it was listed gives no row, which puts it in doubt.
+        scan = scan.where(scan.metadataColumn("_metadata")["file_size"] <= most_bytes)
+        text = r"IF(is_valid_utf8(value), IF(startswith(value, '\uFEFF'), substr(value, 2), value), NULL) AS text"
+        records = F.posexplode_outer(records_of(F.col("text"), F.col("delimiter"))).alias("place", "value")
+        found = with_layout(_with_path(scan, root, text)).select("_path", records)
+        return found.selectExpr("_path", "0L AS _split", "bigint(place) AS _row", "value")
+
+    for layout, sizes in files.items():
+        for path, size in sizes.items():
+            read = by_lines if not layout.has_breaks else at_once if size <= most_bytes else by_joined_lines
+            locations[read].append(root + path)
+    return reduce(DataFrame.union, concurrently(spark, [partial(read, own) for read, own in locations.items()]))
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    """Add each line's `cells` and its `_mark`."""
+    line, delimiter = F.col("line"), F.col("delimiter")
     marks = {
         Mark.NOT_UTF8: line.isNull(),
-        Mark.DOUBTFUL: line.contains("\0") | F.col("bare").contains("\r") | line.contains("￿") | has_stray_quote,
-        Mark.TOO_LONG: n_cells > F.col("width"),
+        Mark.DOUBTFUL: ends_inside_cell(line, delimiter),
+        Mark.TOO_LONG: F.size("cells") > F.col("width"),
         Mark.HEADER: line == F.col("header_line"),
     }
     mark = first_case(((holds, int(mark)) for mark, holds in marks.items()), "int").otherwise(int(Mark.SOUND))
-    is_whole = F.col("_mark") <= int(Mark.HEADER)
-    return (
-        lines.selectExpr("*", """IF(contains(line, '"'), regexp_replace(line, '"[^"]*+"', ''), line) AS bare""")
-        .selectExpr("*", "octet_length(bare) - octet_length(replace(bare, delimiter)) + 1 AS n_cells")
-        .withColumn("_mark", mark)
-        .withColumn("record", F.coalesce(*(F.when(is_whole & (delimiter == d), parsed(d)) for d in delimiters)))
-        .selectExpr("*", f"array({', '.join(f'record.{name}' for name in names)}) AS cells")
-    )
+    return lines.withColumn("cells", cells_of(line, delimiter)).withColumn("_mark", mark)
 
 
 def _with_path(scan: DataFrame, root: str, *columns: str) -> DataFrame:

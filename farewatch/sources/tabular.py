@@ -3,6 +3,7 @@
 1. Tasks outline each file from its footer or header, since Spark's readers need a schema and a delimiter up front.
 2. Spark scans the files once, in waves of bounded size, into an intermediate table.
 3. Each file is checked by the rows that it gave: against its footer's count, and for the marks of bad records.
+   A CSV file whose first quoted line break lies beyond its head is scanned once more, with its lines joined.
 4. Tasks decode each file that is still in doubt, or that Spark would hide or misread; a large Parquet file is shared
    by its row groups. That tells damage, for which the file is skipped, from failing storage, which fails the job.
 
@@ -42,6 +43,7 @@ from farewatch.sources.scans import (
     scan_parquet,
     scan_settings,
     spark_can_open,
+    with_breaks,
 )
 from farewatch.sources.tables import empty_table
 from farewatch.sources.workspace import materialize, scratch_folder
@@ -249,11 +251,12 @@ class TabularFiles:
         totals = tallied.selectExpr(
             "count_if(is_doubtful) AS doubtful",
             "count_if(is_doubtful AND n_shares > 1) AS shared",
+            "count_if(has_late_breaks) AS with_late_breaks",
             "count_if(is_withdrawn) AS withdrawn",
             "count_if(n_headers > 1) AS with_echoes",
             "count_if(kind = 'csv') AS uncounted",
         ).first()
-        checked = tallied.where("NOT is_doubtful").select(*INSPECTED.names)
+        checked = tallied.where("NOT is_doubtful AND NOT has_late_breaks").select(*INSPECTED.names)
 
         def scanned() -> list[DataFrame]:
             parts = loaded
@@ -267,15 +270,21 @@ class TabularFiles:
             names = {(key[0], form.kind, form.data_type): form.column for key, (form, _) in self._forms.items()}
             return materialize(decode(tallied.where("is_doubtful"), self.folder, self._schema(), names), "decoded")
 
+        rescanned = []
+        if totals.with_late_breaks:
+            revised = {"layout": with_breaks(F.col("layout")), "n_rows": F.lit(None).cast("long")}
+            again = tallied.where("has_late_breaks").withColumns(revised).select(*INSPECTED.names)
+            rechecked, rescanned, _ = self._check(again, self._load(in_waves(again, totals.with_late_breaks)))
+            checked = checked.union(rechecked)
         if not totals.doubtful:
-            return checked, scanned(), bool(totals.uncounted)
+            return checked, [*scanned(), *rescanned], bool(totals.uncounted)
         parts, others = concurrently(self._spark, [scanned, decoded])
         verdicts, rows = others.where("_path IS NULL").select("_file.*"), others.where("_path IS NOT NULL")
         if totals.shared:
             verdicts = materialize(joint_verdicts(verdicts), "verdicts")
             damaged = Lookup(verdicts.where("error IS NOT NULL").selectExpr("path AS _path"), ["_path"])
             rows = damaged.join(rows, "left_anti")
-        return checked.union(verdicts), [*parts, rows], True
+        return checked.union(verdicts), [*parts, *rescanned, rows], True
 
 
 def _tallied(outlined: DataFrame, loaded: Sequence[DataFrame], has_shortcut: bool) -> DataFrame:
@@ -288,14 +297,17 @@ def _tallied(outlined: DataFrame, loaded: Sequence[DataFrame], has_shortcut: boo
     lost_header = F.expr("kind = 'csv' AND nvl(n_headers, 0) = 0")
     is_amiss = F.expr(f"layout IS NULL OR worst = {Mark.DOUBTFUL}") | lost_header | (n_records != F.col("n_rows"))
     error = F.coalesce("error", first_case((F.col("worst") == int(mark), why) for mark, why in _REASONS.items()))
-    is_doubtful = (error.isNull() & is_amiss).eqNullSafe(True)
+    is_unsettled = (error.isNull() & is_amiss).eqNullSafe(True)
+    has_open_cell = F.expr(f"kind = 'csv' AND worst = {Mark.DOUBTFUL}")
+    has_late_breaks = (has_open_cell & (F.col("layout") != with_breaks(F.col("layout")))).eqNullSafe(True)
     return tallies.withColumns(
         {
             "n_rows": F.when(error.isNull(), n_records),
             "columns": F.when(error.isNull(), F.col("columns")),
             "error": error,
-            "is_doubtful": is_doubtful,
-            "is_withdrawn": F.col("n_scanned").isNotNull() & (error.isNotNull() | is_doubtful),
+            "has_late_breaks": has_late_breaks,
+            "is_doubtful": is_unsettled & ~has_late_breaks,
+            "is_withdrawn": F.col("n_scanned").isNotNull() & (error.isNotNull() | is_unsettled),
         }
     )
 

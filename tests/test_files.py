@@ -167,7 +167,7 @@ def test_a_cell_too_long_to_hold_stops_the_job_instead_of_condemning_its_file():
         read_csv(b'a,b\n1,"' + b"x" * 50)
 
 
-def test_spark_scans_only_the_csv_files_that_it_reads_exactly(spark, tmp_path):
+def test_spark_scans_untidy_csv_files_exactly(spark, tmp_path):
     generator, contents = random.Random(3), {}
     cells = ["", "", "a", " a ", "é", " ", "#", "\\", "\ufeff", '""', '"a"', '""""', '"a""b"', '"\\"', '" ,;\t| "', "'"]
     rare = ['"\n"', '"a\n\nb"', '"""\n"', '"\r\n"', "\r", "\0", 'a"', ' "a"', '"a"b']
@@ -183,7 +183,7 @@ def test_spark_scans_only_the_csv_files_that_it_reads_exactly(spark, tmp_path):
 
     files = TabularFiles(folder, list_files(spark, folder).withColumn("kind", F.lit("csv")))
 
-    assert files.skipped().isEmpty() and 500 < files.inspected.where("layout IS NOT NULL").count() < 1400
+    assert files.skipped().isEmpty() and files.inspected.where("layout IS NOT NULL").count() == len(contents)
     expected = [(f"data/{name}", *record) for name in sorted(contents) for record in read_csv(contents[name])[1:]]
     assert rows_of(files.rows().orderBy(*input_order()).drop("_split", "_row")) == expected
 

@@ -1,25 +1,33 @@
 """Large files that Spark's own readers would not split. Their flaws are made up for the tests."""
 
+import random
+from functools import partial
+
 import pyarrow as pa
+import pytest
 
 from farewatch.session import temporary_settings
+from farewatch.sources import scans
 from farewatch.sources.folders import Folder
-from farewatch.sources.formats import CSV_BLOCK_BYTES, ParquetFile
+from farewatch.sources.formats import CSV_BLOCK_BYTES, DELIMITERS, ParquetFile
 from farewatch.sources.line_breaks import join_records
 from farewatch.sources.tabular import input_order
 from tests.prints import parquet_bytes, write_files
 from tests.support import assert_rows, rows_of
+from tests.test_files import read_csv
 from tests.test_storage_faults import MANY_ROWS, failing_reads, read_all, with_page_zeroed
 
 
-def test_lines_join_to_the_same_records_wherever_the_splits_end(spark):
-    records = ["a,b", '1,"x\ny"', "", '"\n""\n",2', '"p\nq","r\ns"', '"""",3', '4,"\n"']
+@pytest.mark.parametrize("block_lines", [1, 2])
+def test_lines_join_to_the_same_records_wherever_the_splits_end(spark, block_lines):
+    records = ["a,b", '1,"x\ny"', "", '"\n""\n",2', '"p\nq","r\ns"', '"""",3', '4,"\n"', '5",6', '7","\n"8",9"']
     lines = "\n".join(records).split("\n")
     cuts = [(length, shift) for length in (2, 3, 5, 99) for shift in range(3)]
     rows = [(str(cut), (row + cut[1]) // cut[0], row, line) for cut in cuts for row, line in enumerate(lines)]
     rows += [("long", 0, row, line) for row, line in enumerate(['"', "x" * 30, '"', "after"])]
     rows += [("wide", row, 0, line) for row, line in enumerate(['"a', "b", 'c"'])]
-    joined = join_records(spark.createDataFrame(rows, "_path string, _split long, _row long, value string"), longest=20)
+    scanned = spark.createDataFrame(rows, "_path string, _split long, _row long, value string")
+    joined = join_records(scanned.selectExpr("*", "',' AS delimiter"), longest=20, block_lines=block_lines)
     expected = [(name, record) for name in sorted(map(str, cuts)) for record in records]
     in_doubt = [("long", '"'), ("long", "after"), ("wide", '"a\nb'), ("wide", 'c"')]
     assert rows_of(joined.orderBy("_path", "_split", "_row"), "_path", "value") == expected + in_doubt
@@ -40,6 +48,45 @@ def test_spark_alone_reads_and_judges_a_file_with_quoted_line_breaks_beyond_its_
     assert [row[3:] for row in rows] == [("1", note)] * n_records and len({row[1] for row in rows}) > 10
 
 
+@pytest.mark.parametrize("split_bytes", [100_000, 2**27], ids=["joined lines", "whole text"])
+def test_stray_quotes_and_late_line_breaks_need_no_task_to_read_on(spark, tmp_path, split_bytes):
+    note, n_records = '21" bag ' + "x" * 200, CSV_BLOCK_BYTES // 100
+    start = b"id;note\n" + f"1;{note}\n".encode() * n_records
+    ends = {"stray": b"2;\0\rb\n", "late": b'2;"a\n;;;\nb"\n', "long": b'2;"a\nb";\n', "latin": b'2;"a\n\xe9"\n'}
+    data = write_files(tmp_path / "data", {f"{name}.csv": start + end for name, end in ends.items()})
+
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        found = read_all(spark, failing_reads(spark, data, range(CSV_BLOCK_BYTES * 5 // 4, len(start))))
+
+    skipped, rows = dict(rows_of(found.skipped())), rows_of(found.rows().orderBy(*input_order()))
+    assert len(skipped) == 2 and "more cells" in skipped["data/long.csv"] and "not UTF-8" in skipped["data/latin.csv"]
+    usual = [("1", note)] * n_records
+    assert [row[3:] for row in rows] == [*usual, ("2", "a\n;;;\nb"), *usual, ("2", "\0\rb")]
+    assert found.n_rows == len(rows) and found.report().count() == len(ends)
+
+
+@pytest.mark.parametrize("split_bytes, n_files", [(800, 150), (2**27, 1000)], ids=["joined lines", "whole text"])
+def test_any_text_is_read_and_judged_as_by_the_record_reader(spark, tmp_path, monkeypatch, split_bytes, n_files):
+    monkeypatch.setattr(scans, "join_records", partial(join_records, block_lines=3))
+    generator, contents, expected, unreadable = random.Random(5), {}, [], []
+    tokens = ["a" * 300, "é" * 150, *',\n\n\n\n\r"" \0\ufeff\uffff\u2028', "\r\n", '""', '"\n,"']
+    headers = ['x,y"y,"z\nz"\n', '\ufeff"x","y""y","z\nz"\r\n', '\r\n\nx,"y""y","z\n"z\n']
+    for name in (f"{number:04}.csv" for number in range(n_files)):
+        text = generator.choice(headers) + "".join(generator.choices(tokens, k=generator.randrange(120)))
+        contents[name] = text.replace(",", generator.choice(DELIMITERS)).encode()
+        try:
+            expected += [(f"data/{name}", *record) for record in read_csv(contents[name])[1:]]
+        except ValueError:
+            unreadable.append((f"data/{name}",))
+
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        found = read_all(spark, Folder.at(spark, write_files(tmp_path / "data", contents)))
+
+    assert rows_of(found.rows().orderBy(*input_order()).drop("_split", "_row")) == expected
+    assert_rows(found.skipped().select("path"), unreadable)
+    assert unreadable and found.checked.where("layout IS NOT NULL").count() > n_files // 2
+
+
 def test_the_shares_of_a_parquet_file_hold_each_row_once():
     for n_shares in (1, 2, 3, 7):
         ids = []

@@ -129,7 +129,7 @@ def test_spark_alone_reads_and_judges_all_but_the_footer_or_the_head_of_a_regula
 def test_tiny_waves_give_the_same_rows_and_verdicts(spark, tmp_path, monkeypatch, as_if_large):
     files = {f"{n}.parquet": parquet_bytes({"id": [n, n + 0.5 * (n % 2)]}) for n in range(4)}
     files |= {"bad.parquet": with_page_zeroed(MANY_ROWS, group=1), "long.csv": "id\n1\n2,3"}
-    files |= {"a.csv": "id;x\n1;2\n3", "b.csv": 'x,id\n"4\n",5\n', "stray.csv": 'id\n6"'}
+    files |= {"a.csv": "id;x\n1;2\n3", "b.csv": 'x,id\n"4\n",5\n', "_hidden.csv": 'id\n6"'}
     folder, sizes = Folder.at(spark, write_files(tmp_path / "data", files)), []
 
     def measured(*arguments):
