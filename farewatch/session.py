@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM and a Python worker each hold several copies of a batch, which by default has 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1792k",
     # Recording a Python call site for every column operation makes building expressions several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Runs and stream batches repeat the same plans, so their compiled code is worth keeping and sharing.
