@@ -21,7 +21,7 @@ from farewatch.operators.ordering import with_position
 from farewatch.operators.variants import Variant
 from farewatch.schemas import INSTANT, LONG, TEXT, table
 from farewatch.session import concurrently
-from farewatch.sources.folders import work_of
+from farewatch.sources.folders import FILES_PER_TASK, work_of
 from farewatch.sources.formats import INT96, NANOS, Layout
 from farewatch.sources.line_breaks import join_records
 from farewatch.sources.tables import empty_table
@@ -39,7 +39,7 @@ Variants = Mapping[str, Sequence[Variant]]
 
 # Each layout may become a scan in a plan.
 _LAYOUTS_PER_WAVE = 128
-# Spark does not split a file of this size anyway, so one task may as well hold its whole text.
+# A file of this size is not worth splitting, so one task may as well hold its whole text.
 _WHOLE_FILE_BYTES = 4 * 2**20
 # Hadoop's checksummed local file system cannot open a name with a colon, as in a time of day.
 _ANY_NAME = {
@@ -105,10 +105,13 @@ def in_waves(files: DataFrame, at_most: int) -> Iterator[tuple[Wave, int]]:
 def scan_settings(spark: SparkSession, wave: Wave) -> dict[str, str]:
     """What has to hold while a wave is planned and read.
 
-    Left alone, Spark looks up the paths with one task for each, and refuses timestamps in nanoseconds.
+    Left alone, Spark looks up the paths with one task for each, and refuses timestamps in nanoseconds. It also puts
+    only 32 small files in a partition, so a task would set up its joins, and be charged their memory, dozens of times.
     """
     lookups = spark.sparkContext.defaultParallelism + int(work_of(sum(map(len, wave.values())), 0))
+    open_cost = min(spark._jconf.filesOpenCostInBytes(), spark._jconf.filesMaxPartitionBytes() // FILES_PER_TASK + 1)
     return {
+        "spark.sql.files.openCostInBytes": str(open_cost),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lookups),
         "spark.sql.legacy.parquet.nanosAsLong": "true",
     }
