@@ -12,7 +12,7 @@ from farewatch.schemas import LONG, table
 from farewatch.sources.journal import Draft, Journal, compaction_due
 from farewatch.sources.location import Location
 from farewatch.sources.tables import NULL_PARTITION, read_folders
-from farewatch.sources.workspace import scratch_space
+from farewatch.sources.workspace import scratch_space, write_partitioned
 
 _BUCKETS = 4096
 
@@ -90,7 +90,7 @@ class DatedTable:
             locations = [location for period, location in self._locations().items() if period in touched]
             stored = read_folders(self.journal.spark, locations, self.schema)
             merged = resolve(stored, rows).withColumn("period", self._period)
-            merged.write.partitionBy("period").parquet(draft.location(self.name))
+            write_partitioned(merged, "period", len(touched), draft.location(self.name))
 
     def _locations(self) -> dict[str, str]:
         return {

@@ -9,8 +9,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farewatch.session import temporary_settings
 from farewatch.sources.location import Location
 
+# So many Parquet files may one task have open, each with buffers of its own.
+OPEN_FILES = 32
+
 # The folders that `scratch_folder` has named inside the innermost `scratch_space` block.
 _scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
@@ -50,6 +54,19 @@ def write_and_read(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def write_partitioned(rows: DataFrame, by: str, n_values: int, location: str) -> None:
+    """Write a new Parquet table with a folder for each of the at most `n_values` values of the column `by`.
+
+    Left alone, each task sorts all its rows by that column, which unpacked take some thirty times their stored size.
+    Here a task streams them into one open file per value. With too many values for that, they are shuffled first.
+    """
+    if n_values > OPEN_FILES:
+        rows = rows.hint("rebalance", by)
+    # Spark goes back to sorting as soon as the number of open files reaches this setting.
+    with temporary_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES + 1)}):
+        rows.write.partitionBy(by).parquet(location)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and continue from a written table.
 

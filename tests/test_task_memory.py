@@ -1,8 +1,12 @@
 """What a task holds must not grow with the rows or files that it is given."""
 
+from farewatch.schemas import DATE, TEXT, table
 from farewatch.session import temporary_settings
 from farewatch.sources.folders import Folder
+from farewatch.sources.journal import Journal
+from farewatch.sources.upserts import DatedTable
 from tests.prints import write_files
+from tests.task_metrics import assert_streams
 from tests.test_storage_faults import read_all
 
 
@@ -13,3 +17,20 @@ def test_small_csv_files_are_scanned_in_about_as_many_partitions_as_tasks(spark,
     # The upper bits of a line's number name the partition that read it.
     partitions = {row["_row"] >> 33 for row in rows}
     assert len(rows) == 800 and len(partitions) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_a_merge_streams_its_rows_into_their_periods(spark, tmp_path):
+    weeks = DatedTable(Journal(spark, tmp_path / "journal"), "days", table(day=DATE, text=TEXT), "day")
+
+    def merge(rows):
+        weeks.merge("all", rows.selectExpr("date_from_unix_date(id % 20) AS day", "text"), lambda old, new: new)
+
+    assert_streams(spark, tmp_path, merge)
+    assert weeks.read().count() == 150_000
+
+
+def test_a_merge_of_very_many_periods_gathers_each_before_writing(spark, tmp_path):
+    days = DatedTable(Journal(spark, tmp_path), "days", table(day=DATE), "day", period_days=1)
+    rows = spark.range(160, numPartitions=4).selectExpr("date_from_unix_date(id % 40) AS day")
+    days.merge("all", rows, lambda old, new: new)
+    assert (days.read().count(), len(days.read().inputFiles())) == (160, 40)
