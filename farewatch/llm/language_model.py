@@ -19,7 +19,7 @@ from farewatch.llm.attention import Adam, Network, Shape, Windows, overlapping_w
 from farewatch.llm.ragged import Ragged
 from farewatch.llm.shards import average_over_shards
 from farewatch.llm.subwords import SPACE_MARK, piece_ids, read_piece_model
-from farewatch.llm.texts import WordMemory, Words, whole_text, with_text_columns
+from farewatch.llm.texts import WordList, WordMemory, Words, whole_text, with_text_columns
 from farewatch.llm.word_counts import WordCounts, WordScorer, lower_words, score_unigrams
 from farewatch.llm.workers import CHUNK_BYTES
 from farewatch.sources.workspace import materialize
@@ -69,7 +69,8 @@ class AttentionModel:
     """The probability of a subword is the network's for its class, times its share of that class in the corpus.
 
     That is a proper distribution over the whole vocabulary at the cost of a small softmax. The last id ends a text.
-    `input_rows` names each id's embedding, which rare ids share.
+    `input_rows` names each id's embedding, which rare ids share. The `common` words come with their `common_ids`, or
+    every task would encode them again.
     """
 
     pieces: SentencePieceProcessor
@@ -78,6 +79,8 @@ class AttentionModel:
     classes: np.ndarray
     log_shares: np.ndarray
     weights: np.ndarray
+    common: WordList
+    common_ids: Ragged
 
     def __post_init__(self) -> None:
         self._word_ids = WordMemory(partial(piece_ids, self.pieces))
@@ -102,13 +105,19 @@ class AttentionModel:
 
     def encoded(self, words: Words) -> Iterator[Ragged]:
         """The ids of each text with its end, for a few texts at a time."""
-        return (ids.append(self.end_id) for ids in words.expand_in_parts(self._word_ids(words.distinct)))
+        return (ids.append(self.end_id) for ids in words.expand_in_parts(self._ids_of(words.distinct)))
 
     def windows(self, ids: Ragged) -> tuple[Windows, np.ndarray]:
         """What the network reads and predicts for these rows of ids, and the row of each window."""
         (inputs, targets, real), owners = overlapping_windows(ids, self.shape, self.end_id)
         return Windows(self.input_rows.take(inputs), self.classes.take(targets), real), owners
 
+    def _ids_of(self, distinct: pa.Array) -> Ragged:
+        places = self.common.places(distinct)
+        is_rare = places < 0
+        ids = Ragged.joined([self.common_ids.take(places[~is_rare]), self._word_ids(distinct.filter(is_rare))])
+        return ids.take(np.where(is_rare, np.cumsum(is_rare) + np.count_nonzero(~is_rare), np.cumsum(~is_rare)) - 1)
+
 
 def fit_attention_model(
     docs: DataFrame,
@@ -123,13 +132,16 @@ def fit_attention_model(
     """Train on `docs`, whose words `counts` holds, with the subwords of a SentencePiece model.
 
     Classes, shares and network all learn from every token of every row. The texts are shuffled once, and only weights
-    reach the application. Null texts are empty, repeated rows count each time, and no rows give an untrained model.
+    and the commonest words reach the application.
+
+    Null texts are empty, repeated rows count each time, and no rows give an untrained model.
     The same rows give the same model however they are partitioned; the ids only serve to deal copies apart.
     """
     pieces, random = read_piece_model(model_path), np.random.default_rng(training.seed)
     network = Network.initial(shape, random)
     tables = _vocabulary_tables(pieces, _subword_counts(counts, pieces), shape)
-    model = AttentionModel(pieces, shape, *tables, network.flat)
+    common, _ = counts.commonest()
+    model = AttentionModel(pieces, shape, *tables, network.flat, common, piece_ids(pieces, common.words))
     text = whole_text(text_col)
     texts = docs.select(text.alias("text"), F.xxhash64(F.lit(training.seed), column(id_col), text).alias("draw"))
     phases, share = list(training.phases(counts.n_tokens)), F.shiftrightunsigned("draw", 11) / 2.0**53

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 from uuid import uuid4
@@ -61,6 +62,45 @@ class Words(NamedTuple):
             yield Ragged(spelled.values, spelled.offsets[codes.offsets])
 
 
+class WordList:
+    """A long list of distinct words that a task hashes once, so that a search costs only as much as it asks for."""
+
+    def __init__(self, words: pa.Array):
+        self.words, self._bits = words.cast(pa.string()), (4 * len(words) + 1).bit_length()
+
+    def __reduce__(self) -> tuple:
+        return WordList, (self.words,)
+
+    def places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each of some distinct words stands in the list, or -1."""
+        holders, crowded_out, their_places = self._index
+        places = holders.take(self._slots(distinct))
+        held = self.words.take(pa.array(places, mask=places < 0))
+        others = np.flatnonzero(pc.not_equal(held, distinct).fill_null(False).to_numpy(zero_copy_only=False))
+        places[others] = their_places[places_among(distinct.take(others), crowded_out)]
+        return places
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """The place of the word that holds each slot; the few words that found theirs taken; their places, and -1."""
+        slots, places = self._slots(self.words), np.arange(len(self.words), dtype=np.int32)
+        holders = np.full(1 << self._bits, -1, np.int32)
+        holders[slots] = places
+        crowded_out = np.flatnonzero(holders.take(slots) != places)
+        return holders, self.words.take(crowded_out), np.append(crowded_out, -1)
+
+    def _slots(self, words: pa.Array) -> np.ndarray:
+        """A hash of each word's first and last eight bytes, or of all if it has fewer."""
+        lengths = pc.binary_length(words).to_numpy()
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())), "")[0]
+        raw = np.concatenate([np.frombuffer(joined.as_buffer(), np.uint8), np.zeros(8, np.uint8)])
+        eights = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))
+        ends, taken = np.cumsum(lengths, dtype=np.int64), np.minimum(lengths, 8)
+        beyond = (64 - 8 * taken).astype(np.uint64)
+        hashes = scramble(scramble(eights[ends - lengths] << beyond) + (eights[ends - taken] << beyond))
+        return (hashes >> np.uint64(64 - self._bits)).view(np.int64)
+
+
 class WordMemory:
     """Spares a task from computing the same word's row of numbers in chunk after chunk.
 

@@ -1,7 +1,7 @@
 """Exact word counts of a corpus, and the add-one unigram score that serves as a baseline for language models."""
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from farewatch.functions.columns import column, quoted
 from farewatch.llm.ragged import Ragged
 from farewatch.llm.rows import unwrapped, wrapped
-from farewatch.llm.texts import Words, gathered, places_among, whole_text, with_text_columns
+from farewatch.llm.texts import WordList, Words, gathered, whole_text, with_text_columns
 from farewatch.llm.workers import in_small_batches
 from farewatch.sources.workspace import materialize
 
 # Counting larger chunks leaves Spark fewer rows to add up.
 _COUNTED_BYTES = 12 * 2**20
+# So many of the commonest words travel with the tasks.
+HEAD_WORDS = 2**19
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,14 @@ class WordCounts:
     n_texts: int
     n_tokens: int
     n_distinct: int
+    _heads: dict = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def commonest(self, most: int = HEAD_WORDS) -> tuple[WordList, np.ndarray]:
+        """At most so many of the commonest words, and their counts. They are fetched once for all who need them."""
+        if most not in self._heads:
+            head = _commonest(self, most)
+            self._heads[most] = WordList(head["word"].combine_chunks()), head["count"].to_numpy()
+        return self._heads[most]
 
 
 class WordScorer(NamedTuple):
@@ -64,7 +74,7 @@ def score_unigrams(
     counts: WordCounts,
     *,
     beside: WordScorer = WordScorer(),
-    head_words: int = 2**19,
+    head_words: int = HEAD_WORDS,
     text_col: str = "text",
 ) -> DataFrame:
     """In place of the text: `n_tokens` (its words and its end), `n_known` (those that were counted) and `base_score`.
@@ -77,12 +87,12 @@ def score_unigrams(
     A null or empty text is just its end. Every input row gives one output row, repeated or not, with its other
     columns unchanged; those named like the results are replaced.
     """
-    head = _commonest(counts, head_words)
-    words, gains = head["word"].combine_chunks(), np.append(np.log10(head["count"].to_numpy() + 1), 0)
+    head, head_counts = counts.commonest(head_words)
+    gains = np.append(np.log10(head_counts + 1), 0)
 
     def look_up(texts: pa.Array) -> tuple:
         distinct, codes = split = lower_words(texts)
-        rows = places_among(distinct, words)
+        rows = head.places(distinct)
         others = codes.where((rows < 0)[codes.values])
         rare = Ragged(distinct.take(others.values), others.offsets).to_arrow()
         return codes.lengths, codes.sums(gains[rows][codes.values]), others.lengths, rare, *beside.compute(split)

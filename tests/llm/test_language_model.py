@@ -12,6 +12,7 @@ from farewatch.llm.attention import Network, Shape, overlapping_windows
 from farewatch.llm.language_model import Training, fit_attention_model, score_texts, score_with_baseline
 from farewatch.llm.ragged import Ragged
 from farewatch.llm.subwords import read_piece_model, tokenizer_file
+from farewatch.llm.texts import WordList
 from farewatch.llm.word_counts import count_words, score_unigrams
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -178,6 +179,28 @@ def test_unigram_scores_do_not_depend_on_how_many_words_travel_with_the_tasks(sp
     assert_rows(scored.select("doc_id", "n_tokens", "n_known", "base_score", "number"), expected)
 
 
+@pytest.mark.parametrize("n_listed", [0, 1, 3000])
+def test_a_word_list_finds_exactly_its_words_even_if_they_differ_only_in_the_middle(n_listed):
+    words = ["", "\0", "a", "a\0", "\0a", "é", "🌱", *map(str, range(2000)), *(f"w{n}rd" for n in range(2000))]
+    words += [f"same start {n} same ending" for n in range(50)]
+    places = {word: place for place, word in enumerate(random.Random(22).sample(words, n_listed))}
+    listed = WordList(pa.array(list(places), pa.string()))
+    for asked in (pa.array(words), pa.array(words, pa.large_string())[5:], pa.array(words)[:1], pa.array(words)[:0]):
+        assert listed.places(asked).tolist() == [places.get(word, -1) for word in asked.to_pylist()]
+
+
+def test_a_task_encodes_only_the_words_that_do_not_come_with_the_model(model, monkeypatch):
+    encode, encoded = language_model.piece_ids, []
+
+    def recording(pieces, words):
+        encoded.extend(words.to_pylist())
+        return encode(pieces, words)
+
+    monkeypatch.setattr(language_model, "piece_ids", recording)
+    replace(model).log10_probabilities(pa.array(["nine ten eleven", "One two"]))
+    assert encoded == ["eleven"]
+
+
 def test_no_rows_give_an_untrained_model_and_no_scores(spark):
     nothing, one = table(spark, []), table(spark, [(1, "word")])
     untrained, counts = fitted(spark, []), count_words(nothing)
