@@ -23,7 +23,7 @@ from farewatch.schemas import INSTANT, LONG, TEXT, table
 from farewatch.session import concurrently
 from farewatch.sources.folders import FILES_PER_TASK, work_of
 from farewatch.sources.formats import INT96, NANOS, Layout
-from farewatch.sources.line_breaks import join_records
+from farewatch.sources.line_breaks import LONGEST_RECORD_BYTES, join_records
 from farewatch.sources.tables import empty_table
 from farewatch.sources.workspace import materialize
 
@@ -41,6 +41,9 @@ Variants = Mapping[str, Sequence[Variant]]
 _LAYOUTS_PER_WAVE = 128
 # A file of this size is not worth splitting, so one task may as well hold its whole text.
 _WHOLE_FILE_BYTES = 4 * 2**20
+# Packed Parquet pages of this size hold some 100,000 rows, which is enough work for a task.
+_LEAST_SPLIT_BYTES = 2**20
+_SPLITS_PER_CORE = 3
 # Hadoop's checksummed local file system cannot open a name with a colon, as in a time of day.
 _ANY_NAME = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -109,8 +112,10 @@ def scan_settings(spark: SparkSession, wave: Wave) -> dict[str, str]:
     only 32 small files in a partition, so a task would set up its joins, and be charged their memory, dozens of times.
     """
     lookups = spark.sparkContext.defaultParallelism + int(work_of(sum(map(len, wave.values())), 0))
-    open_cost = min(spark._jconf.filesOpenCostInBytes(), spark._jconf.filesMaxPartitionBytes() // FILES_PER_TASK + 1)
+    split_bytes = _split_bytes(spark, wave)
+    open_cost = min(spark._jconf.filesOpenCostInBytes(), split_bytes // FILES_PER_TASK + 1)
     return {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
         "spark.sql.files.openCostInBytes": str(open_cost),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lookups),
         "spark.sql.legacy.parquet.nanosAsLong": "true",
@@ -140,6 +145,23 @@ def scan_csv(spark: SparkSession, root: str, wave: Wave, variants: Variants, kep
     return _united(spark, scans, variants).selectExpr(*kept.names, "_mark")
 
 
+def _split_bytes(spark: SparkSession, wave: Wave) -> int:
+    """A size of split that gives every core a few shares of the wave's bytes, and is at most the session's.
+
+    Spark packs the largest files together. Were the split sized by the cost of opening the many small ones, the few
+    files that hold most rows would all go to one task.
+    """
+    n_bytes = sum(sum(sizes.values()) for sizes in wave.values())
+    share = n_bytes // (_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)
+    least = max(map(_least_split_bytes, wave), default=_LEAST_SPLIT_BYTES)
+    return min(spark._jconf.filesMaxPartitionBytes(), max(share, least))
+
+
+def _least_split_bytes(layout: Layout) -> int:
+    """A record of several lines should not touch three splits, or one task has to decode its file."""
+    return LONGEST_RECORD_BYTES if layout.has_breaks else _WHOLE_FILE_BYTES if layout.delimiter else _LEAST_SPLIT_BYTES
+
+
 def _united(spark: SparkSession, scans: Sequence[tuple[partial, FileSizes]], variants: Variants) -> DataFrame:
     """The union of scans, each with tasks in proportion to its files. Spark would give even the smallest all cores."""
     split_bytes = spark._jconf.filesMaxPartitionBytes()
@@ -255,9 +277,12 @@ def _as_records(lines: DataFrame) -> DataFrame:
 
 def _with_path(scan: DataFrame, root: str, *columns: str) -> DataFrame:
     """`_path`, as the listing has it, and then the columns, which may refer to the file's metadata."""
-    decoded = f"url_decode(replace({_FILE}.file_path, '+', '%2B'))"
+    uri = f"{_FILE}.file_path"
+    # This runs for every row, and few paths have anything to decode.
+    decoded = f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
+    start = f"{len(root) + 1} + IF(startswith({uri}, '{root.partition(':')[0]}:///'), 2, 0)"
     located = scan.select("*", scan.metadataColumn("_metadata").alias(_FILE))
-    return located.selectExpr(f"substr(replace({decoded}, ':///', ':/'), {len(root) + 1}) AS _path", *columns)
+    return located.selectExpr(f"substr({decoded}, {start}) AS _path", *columns)
 
 
 def _as_meant(value: str, form: str, type_name: str) -> str:

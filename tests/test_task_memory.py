@@ -1,11 +1,13 @@
 """What a task holds must not grow with the rows or files that it is given."""
 
+import numpy as np
+
 from farewatch.schemas import DATE, TEXT, table
 from farewatch.session import temporary_settings
 from farewatch.sources.folders import Folder
 from farewatch.sources.journal import Journal
 from farewatch.sources.upserts import DatedTable
-from tests.prints import write_files
+from tests.prints import parquet_bytes, write_files
 from tests.task_metrics import assert_streams
 from tests.test_storage_faults import read_all
 
@@ -19,6 +21,15 @@ def test_small_csv_files_are_scanned_in_about_as_many_partitions_as_tasks(spark,
     assert len(rows) == 800 and len(partitions) <= 2 * spark.sparkContext.defaultParallelism
 
 
+def test_large_files_among_many_small_ones_are_not_all_scanned_by_one_task(spark, tmp_path):
+    large, small = (parquet_bytes({"x": np.random.default_rng(1).random(n_rows)}) for n_rows in (100_000, 1))
+    write_files(tmp_path / "data", {f"{number}.parquet": large if number < 6 else small for number in range(306)})
+    rows = read_all(spark, Folder.at(spark, str(tmp_path / "data"))).rows()
+    # Each task of the scan has stored its rows in a file of its own.
+    by_task = [n_rows for _, n_rows in rows.selectExpr("input_file_name() AS part").groupBy("part").count().collect()]
+    assert sum(by_task) == 600_300 and max(by_task) < 250_000
+
+
 def test_a_merge_streams_its_rows_into_their_periods(spark, tmp_path):
     weeks = DatedTable(Journal(spark, tmp_path / "journal"), "days", table(day=DATE, text=TEXT), "day")
 
