@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import pairwise
+from functools import cache, cached_property, partial
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,11 +14,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from farewatch.llm.ragged import Ragged
 
-# So many windows at once keep all intermediate arrays in the processor's cache.
-_WINDOWS_AT_ONCE = 26
-_CACHE_LINE_BYTES = 64
+# So many windows, or places, at once keep all intermediate arrays in the processor's cache.
+_WINDOWS_AT_ONCE, _PLACES_AT_ONCE = 26, 560
+# Scoring sorts the places of so many windows by family.
+_WINDOWS_SORTED = 10 * _WINDOWS_AT_ONCE
+_CACHE_LINE_BYTES, _FLOATS_IN_LINE = 64, 16
 _LN_2 = math.log(2)
 
+_Weights = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -92,8 +97,8 @@ class Network:
     def __init__(self, shape: Shape, flat: np.ndarray):
         self.shape, self.flat = shape, flat
         shapes = shape.weight_shapes()
-        parts = np.split(flat, np.cumsum([math.prod(own) for own in shapes.values()])[:-1])
-        self.weights = {name: part.reshape(own) for (name, own), part in zip(shapes.items(), parts)}
+        bounds = pairwise(accumulate(map(math.prod, shapes.values()), initial=0))
+        self.weights = {name: flat[begin:end].reshape(own) for (name, own), (begin, end) in zip(shapes.items(), bounds)}
 
     @classmethod
     def initial(cls, shape: Shape, random: np.random.Generator) -> Network:
@@ -104,202 +109,304 @@ class Network:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each target, given the inputs up to its place."""
-        inputs, targets = _in_groups(windows.inputs), _Targets.of(windows, self.shape)
-        chosen, totals = np.empty((2, *targets.cells.shape), self.flat.dtype)
-        self._layers.load(self.weights)
+        attention, prediction = self._loaded_layers()
+        found = np.empty(windows.targets.shape, self.flat.dtype)
         with np.errstate(over="ignore", invalid="ignore"):
-            for group, own in enumerate(map(_Targets, *targets)):
-                chosen[group], totals[group] = self._layers.forward(inputs[group], own)
-        by_place = np.take_along_axis((chosen * _LN_2 - np.log(totals)).sum(axis=1), targets.ranks, axis=1)
-        return by_place.reshape(-1, self.shape.stride)[: len(windows.inputs)]
+            for begin in range(0, len(found), _WINDOWS_SORTED):
+                rows = slice(begin, begin + _WINDOWS_SORTED)
+                middle = attention.forward(windows.inputs[rows].astype(np.intp))
+                targets = _Targets.of(windows.targets[rows], self.shape)
+                found[rows] = prediction.log_probabilities(middle, targets).reshape(-1, self.shape.stride)
+        return found
 
     def gradient(self, windows: Windows) -> np.ndarray:
         """The gradient of the real targets' mean negative log probability, laid out like `flat`."""
-        inputs, targets = _in_groups(windows.inputs), _Targets.of(windows, self.shape)
-        real = np.take_along_axis(_in_groups(windows.real).reshape(targets.order.shape), targets.order, axis=1)
-        shares = real.astype(self.flat.dtype) / int(windows.real.sum())
-        d_seen = np.empty((self.shape.width, *inputs.shape), self.flat.dtype)
-        self._layers.load(self.weights)
+        (attention, prediction), inputs = self._loaded_layers(), windows.inputs.astype(np.intp)
+        total, targets = Network(self.shape, np.zeros_like(self.flat)), _Targets.of(windows.targets, self.shape)
         with np.errstate(over="ignore", invalid="ignore"):
-            for group, own in enumerate(map(_Targets, *targets)):
-                d_seen[:, group] = self._layers.backward(inputs[group], own, shares[group]).transpose(2, 0, 1)
-        total = Network(self.shape, np.empty_like(self.flat))
-        self._layers.hand_over_sums(total.weights)
-        for sums, amounts in zip(total.weights["embedding"].T, d_seen):
-            sums[:] = np.bincount(inputs.ravel(), amounts.ravel(), self.shape.input_rows)
+            middle = attention.forward(inputs, keep=True)
+            d_middle = prediction.backward(middle, targets, windows.real, total.weights)
+            attention.backward(inputs, d_middle, targets.ranks.reshape(windows.real.shape), total.weights)
         return total.flat
 
+    def _loaded_layers(self) -> tuple[_Attention, _Prediction]:
+        for layer in self._layers:
+            layer.load(self.weights)
+        return self._layers
+
     @cached_property
-    def _layers(self) -> _Layers:
-        return _Layers(self.shape, self.flat.dtype)
+    def _layers(self) -> tuple[_Attention, _Prediction]:
+        # Weights that were sent to a task have a copy of their type, with which `ufunc.at` is many times slower.
+        dtype = np.dtype(self.flat.dtype.char)
+        return _Attention(self.shape, dtype), _Prediction(self.shape, dtype)
 
 
 class _Targets(NamedTuple):
-    """For each group of windows, its places in the `order` of their targets' families, which have those `bounds`.
+    """The places in the `order` of their targets' families, and which of its family's `members` each target is.
 
-    `ranks` undoes that order. `cells` tells where each place's two targets stand in a flat array of logits by places.
+    Places beyond the last fill every family up to whole cache lines. `ranks` undoes the order, and `blocks` cuts it
+    into stretches of one family.
     """
 
     order: np.ndarray
+    members: np.ndarray
     ranks: np.ndarray
-    bounds: list
-    cells: np.ndarray
+    blocks: list[tuple[int, slice]]
 
     @classmethod
-    def of(cls, windows: Windows, shape: Shape) -> _Targets:
-        places = np.arange(_WINDOWS_AT_ONCE * shape.stride)
-        classes = _in_groups(windows.targets).reshape(-1, len(places)).astype(np.min_scalar_type(shape.classes))
-        order, ranks = np.argsort(classes, axis=1, kind="stable"), np.empty(classes.shape, np.int64)
-        np.put_along_axis(ranks, order, places, axis=1)
-        families, members = np.divmod(np.take_along_axis(classes, order, axis=1), shape.classes // shape.families)
-        bounds = [own.searchsorted(np.arange(shape.families + 1, dtype=own.dtype)).tolist() for own in families]
-        rows = np.stack([families, members], axis=1) + np.array([[0], [shape.families]])
-        return cls(order, ranks, bounds, rows * len(places) + places)
-
-
-class _Layers:
-    """The passes through a network for one group of windows at a time, in arrays that every group uses again.
-
-    Activations have one column per scored place, so that NumPy's inner loops are long. Logits are taken to base 2,
-    whose powers are the fastest to compute.
+    def of(cls, targets: np.ndarray, shape: Shape) -> _Targets:
+        classes, n_members = targets.ravel().astype(np.min_scalar_type(shape.classes)), shape.classes // shape.families
+        families = classes // n_members
+        counts = np.bincount(families, minlength=shape.families)
+        filling = np.arange(shape.families, dtype=families.dtype).repeat(_in_whole_lines(counts) - counts)
+        order = np.concatenate([families, filling]).argsort(kind="stable")
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        blocks, begin = [], 0
+        for family, count in enumerate(counts.tolist()):
+            end = begin + _in_whole_lines(count)
+            blocks += [(family, slice(*own)) for own in pairwise([*range(begin, end, _PLACES_AT_ONCE), end])]
+            begin = end
+        members = (classes - families * n_members).take(order, mode="clip").astype(np.intp)
+        return cls(order, members, ranks[: len(classes)], blocks)
+
+
+class _Attention:
+    """The attention layer, for one group of windows at a time. It gives the residual stream with a row per place.
+
+    Logits are taken to base 2, whose powers are the fastest to compute.
     """
 
     def __init__(self, shape: Shape, dtype: np.dtype):
-        def array(*sizes: int) -> np.ndarray:
-            return _aligned_zeros(sizes, dtype)
-
-        self.shape, places, width = shape, _WINDOWS_AT_ONCE * shape.stride, shape.width
-        self.seen, self.d_seen, self.d_keys = (array(_WINDOWS_AT_ONCE, shape.window, width) for _ in range(3))
-        self.own, self.queries, self.gathered, self.middle, self.d_final, self.d_gathered = array(6, width, places)
-        self.d_both = array(2 * width, places)
-        self.d_queries, self.d_middle = np.split(self.d_both, 2)
-        self.attention, self.d_scores, self.mask_factors, self.d_mask = array(4, shape.window, places)
-        self.hidden, self.d_hidden, self.zeros = array(3, shape.hidden, places)
-        self.by_place = array(places, width)
-        # The output works on the places in the targets' order. The last row of `ordered` holds ones for its bias.
-        self.final, self.d_ordered = array(2, width, places)
-        self.levels = np.repeat(np.eye(2, dtype=dtype), [shape.families, shape.classes // shape.families], axis=1)
-        self.ordered, self.odds = array(width + 1, places), array(self.levels.shape[1], places)
-        self.ordered[-1] = 1
-        self.ones = np.ones(max(shape.window, width), dtype)
-        distances = np.arange(shape.overlap, shape.window) - np.arange(shape.window)[:, None]
+        self.shape, self._array = shape, _Arrays(dtype)
+        self._group = cache(partial(_Group, shape, _Arrays(dtype)))
+        distances = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
         self.visible, self.distances = distances >= 0, np.maximum(distances, 0)
-        self.sums = {name: array(*shape.weight_shapes()[name]) for name in ("query_key", "value", "expand", "contract")}
-        self.d_output = array(shape.families, len(self.odds), width + 1)
+        self.mask_factors = self._array("mask_factors", _WINDOWS_AT_ONCE, *distances.shape)
+        self.ones = np.ones(max(shape.window, _WINDOWS_AT_ONCE), dtype)
+        # Gradients are added to the embeddings cell by cell, and a complex cell holds two of them.
+        self.cell = dtype if shape.width % 2 else np.result_type(dtype, np.complex64)
+
+    def load(self, weights: _Weights) -> None:
+        """Take over the weights in the forms that the passes multiply by."""
+        self.embedding, query_key, value = weights["embedding"], weights["query_key"], weights["value"]
+        self.to_keys, self.to_values = _with_whole_columns(query_key / _LN_2), _with_whole_columns(value.T)
+        self.to_middle, self.to_own = np.asfortranarray(value), query_key.T
+        self.to_seen = np.asfortranarray(np.concatenate([query_key, value.T]))
+        self.mask = np.where(self.visible, weights["distance_bias"].take(self.distances) / _LN_2, -np.inf)
+        self.mask_factors[:] = np.exp2(self.mask)
+
+    def forward(self, inputs: np.ndarray, keep: bool = False) -> np.ndarray:
+        """Each scored place gathers from the places of its window up to itself. `backward` needs `keep`."""
+        shape = self.shape
+        middle = self._array("middle", len(inputs), shape.stride, shape.width)
+        kept = self._array("attention", len(inputs) if keep else _WINDOWS_AT_ONCE, shape.stride, shape.window)
+        for rows, group in self._read(inputs):
+            attention, result = kept[rows] if keep else kept[: len(group.seen)], middle[rows]
+            scales = np.reciprocal(self._weigh(group, attention))
+            if keep:
+                attention *= scales.repeat(shape.window).reshape(attention.shape)
+            np.matmul(group.seen.mT, attention.mT, out=group.gathered.by_window)
+            if not keep:
+                group.gathered.whole *= scales
+            np.matmul(group.gathered.whole.T, self.to_middle, out=result.reshape(-1, shape.width))
+            result += group.own
+        return middle.reshape(-1, shape.width)
+
+    def backward(self, inputs: np.ndarray, d_middle: np.ndarray, ranks: np.ndarray, sums: _Weights) -> None:
+        """Add the layer's gradients to `sums`. That of each place's result is the row `ranks` of `d_middle`."""
+        shape = self.shape
+        kept, d_weights, d_mask = self._array("attention", len(inputs), shape.stride, shape.window), 0, 0
+        d_embedding = sums["embedding"].view(self.cell).ravel()
+        for rows, group in self._read(inputs):
+            d_middle.take(ranks[rows], axis=0, out=group.d_middle, mode="clip")
+            self._back_through_softmax(group, kept[rows])
+            self._back_to_embeddings(group, kept[rows])
+            d_mask += self.ones[: len(group.seen)].dot(group.d_scores.reshape(len(group.seen), -1))
+            d_weights += group.d_keys_and_values.whole.dot(group.seen_rows)
+            cells = self._cells.take(inputs[rows], axis=0, mode="clip")
+            np.add.at(d_embedding, cells.ravel(), group.d_seen.view(self.cell).ravel())
+        sums["query_key"] += d_weights[: shape.width]
+        sums["value"] += d_weights[shape.width :].T
+        sums["distance_bias"] += np.bincount(self.distances.ravel(), d_mask, shape.window)
+
+    def _read(self, inputs: np.ndarray) -> Iterator[tuple[slice, _Group]]:
+        for begin in range(0, len(inputs), _WINDOWS_AT_ONCE):
+            rows = slice(begin, min(begin + _WINDOWS_AT_ONCE, len(inputs)))
+            group = self._group(rows.stop - begin)
+            self.embedding.take(inputs[rows], axis=0, out=group.seen, mode="clip")
+            yield rows, group
+
+    def _weigh(self, group: _Group, attention: np.ndarray) -> np.ndarray:
+        """Fill `attention` with odds, and return their total for each place."""
+        keys = group.offered
+        np.matmul(self.to_keys, group.seen_rows.T, out=keys.whole)
+        np.exp2(np.matmul(group.own, keys.by_window, out=attention), out=attention)
+        attention *= self.mask_factors[: len(attention)]
+        if not _in_range(totals := self._totals(attention)):
+            scores = group.own @ keys.by_window + self.mask
+            totals = self._totals(np.exp2(scores - scores.max(axis=2, keepdims=True), out=attention))
+        return totals
+
+    def _back_through_softmax(self, group: _Group, attention: np.ndarray) -> None:
+        values = group.offered
+        np.matmul(self.to_values, group.seen_rows.T, out=values.whole)
+        d_scores = np.matmul(group.d_middle, values.by_window, out=group.d_scores)
+        d_scores *= attention
+        expected = self._totals(d_scores).repeat(self.shape.window).reshape(attention.shape)
+        expected *= attention
+        d_scores -= expected
+
+    def _back_to_embeddings(self, group: _Group, attention: np.ndarray) -> None:
+        """An embedding served as a key, as a value, and at a scored place also as a query and as the residual."""
+        np.matmul(group.own.mT, group.d_scores, out=group.d_keys)
+        np.matmul(group.d_middle.mT, attention, out=group.d_values)
+        np.matmul(group.d_keys_and_values.whole.T, self.to_seen, out=group.d_seen)
+        d_queries = group.gathered
+        np.matmul(group.seen.mT, group.d_scores.mT, out=d_queries.by_window)
+        group.d_middle += np.matmul(d_queries.whole.T, self.to_own, out=group.by_place).reshape(group.d_middle.shape)
+        group.d_own += group.d_middle
+
+    def _totals(self, by_window: np.ndarray) -> np.ndarray:
+        return by_window.reshape(-1, self.shape.window).dot(self.ones[: self.shape.window])
+
+    @cached_property
+    def _cells(self) -> np.ndarray:
+        return np.arange(self.embedding.view(self.cell).size).reshape(self.shape.input_rows, -1)
+
 
-    def load(self, weights: dict[str, np.ndarray]) -> None:
+class _Prediction:
+    """The feed-forward layer and both softmaxes, for one block of places at a time, all with targets of one family.
+
+    A family's output weights are multiplied into those of the feed-forward layer beforehand, so that two products
+    lead to its logits, which are again to base 2.
+    """
+
+    def __init__(self, shape: Shape, dtype: np.dtype):
+        self.shape, self._array = shape, _Arrays(dtype)
+        self._block = cache(partial(_Block, shape, _Arrays(dtype)))
+        self._block(_PLACES_AT_ONCE)
+        n, members = shape.families, np.arange(shape.classes).reshape(shape.families, -1)
+        self.logits_of_family = np.hstack([np.tile(np.arange(n), (n, 1)), n + members])
+        self.levels = np.repeat(np.eye(2, dtype=dtype), members.shape, axis=1)
+        self.from_middle = self._array("from_middle", n, shape.width, shape.hidden + self.levels.shape[1]).mT
+        self.from_hidden = self._array("from_hidden", n, self.levels.shape[1], 1 + shape.hidden)
+
+    def load(self, weights: _Weights) -> None:
         """Take over the weights in the forms that the passes multiply by."""
-        self.weights, self.turned = weights, {name: weights[name].T.copy() for name in self.sums}
-        self.to_queries = self.turned["query_key"] / _LN_2
-        self.to_own = np.vstack([self.turned["query_key"], np.eye(self.shape.width, dtype=self.own.dtype)])
-        output, n = np.vstack([weights["output"], weights["output_bias"]]).T, self.shape.families
-        by_family = np.hstack([np.tile(output[:n], (n, 1, 1)), output[n:].reshape(n, -1, output.shape[1])])
-        self.to_logits, self.from_logits = list(by_family / _LN_2), list(by_family[:, :, :-1].mT.copy())
-        self.mask = np.where(self.visible, weights["distance_bias"][self.distances], -np.inf)
-        self._windowed(self.mask_factors)[:] = np.exp(self.mask)
-
-    def forward(self, inputs: np.ndarray, targets: _Targets) -> tuple[np.ndarray, np.ndarray]:
-        """For both softmaxes, in the targets' order: the logit of each place's target, and the total of its `odds`."""
-        self.weights["embedding"].take(inputs, axis=0, out=self.seen, mode="clip")
-        self._attend()
-        self._feed_forward()
-        return self._predict(targets)
-
-    def backward(self, inputs: np.ndarray, targets: _Targets, shares: np.ndarray) -> np.ndarray:
-        """Add these targets' gradients, weighted by `shares`, to the sums, and return that of the embeddings read."""
-        self._back_through_prediction(targets, shares, totals=self.forward(inputs, targets)[1])
-        self._back_through_feed_forward()
-        self._back_through_attention()
-        return self._back_to_embeddings()
-
-    def hand_over_sums(self, gradients: dict[str, np.ndarray]) -> None:
-        """Write the gradients of all weights but the embeddings, and start their sums anew."""
-        shape, (of_families, of_members) = self.shape, np.split(self.d_output, [self.shape.families], axis=1)
-        d_output = np.vstack([of_families.sum(axis=0), *of_members]).T
-        d_bias = np.bincount(self.distances.ravel(), self._windowed(self.d_mask).sum(axis=0).ravel(), shape.window)
-        others = {"output": d_output[:-1], "output_bias": d_output[-1], "distance_bias": d_bias}
-        for name, total in (self.sums | others).items():
-            gradients[name][:] = total
-        for total in (*self.sums.values(), self.d_output, self.d_mask):
-            total.fill(0)
-
-    def _attend(self) -> None:
-        """Each scored place gathers from the places of its window up to itself."""
-        self._windowed(self.own)[:] = self.seen[:, self.shape.overlap :].mT
-        queries = self._windowed(np.matmul(self.to_queries, self.own, out=self.queries))
-        scores = np.matmul(self.seen, queries, out=self._windowed(self.attention))
-        np.exp2(self.attention, out=self.attention)
-        self.attention *= self.mask_factors
-        if not _in_range(totals := self._totals(self.attention)):
-            scores[:] = self.seen @ queries + self.mask / _LN_2
-            totals = self._totals(np.exp2(self.attention - self.attention.max(axis=0), out=self.attention))
-        self.attention *= 1 / totals
-        np.matmul(self.seen.mT, scores, out=self._windowed(self.gathered))
-        np.matmul(self.turned["value"], self.gathered, out=self.middle)
-        self.middle += self.own
-
-    def _feed_forward(self) -> None:
-        np.matmul(self.turned["expand"], self.middle, out=self.hidden)
-        np.maximum(self.hidden, self.zeros, out=self.hidden)
-        np.matmul(self.turned["contract"], self.hidden, out=self.final)
-        self.final += self.middle
-
-    def _predict(self, targets: _Targets, shifted: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        self.final.take(targets.order, axis=1, out=self.ordered[:-1], mode="clip")
-        for to_logits, (begin, end) in zip(self.to_logits, pairwise(targets.bounds)):
-            np.matmul(to_logits, self.ordered[:, begin:end], out=self.odds[:, begin:end])
-        for level in np.split(self.odds, [self.shape.families]) if shifted else ():
+        self.contract, self.output = weights["contract"], weights["output"].T[self.logits_of_family] / _LN_2
+        self.from_middle[:, : self.shape.hidden] = weights["expand"].T
+        self.from_middle[:, self.shape.hidden :] = self.output
+        self.from_hidden[:, :, 0] = weights["output_bias"][self.logits_of_family] / _LN_2
+        np.matmul(self.output, self.contract.T, out=self.from_hidden[:, :, 1:])
+
+    def log_probabilities(self, middle: np.ndarray, targets: _Targets) -> np.ndarray:
+        """The natural logarithm of the probability of each place's target."""
+        chosen, totals = self._array("chosen", len(targets.order)), self._array("totals", 2, len(targets.order))
+        for family, places, block in self._read(middle, targets):
+            totals[:, places] = self._forward(family, block, chosen[places])
+        return (chosen * _LN_2 - np.log(totals[0] * totals[1])).take(targets.ranks)
+
+    def backward(self, middle: np.ndarray, targets: _Targets, real: np.ndarray, sums: _Weights) -> np.ndarray:
+        """Add the gradients of the `real` places' mean loss to `sums`, and return that of `middle` in their order."""
+        shape, d_middle = self.shape, self._array("d_middle", len(targets.order), self.shape.width)
+        shares = np.append(real, False).take(targets.order, mode="clip").astype(middle.dtype)
+        shares *= _LN_2 / max(1, int(np.count_nonzero(real)))
+        d_from_middle, d_from_hidden = (np.zeros(own.shape, own.dtype) for own in (self.from_middle, self.from_hidden))
+        for family, places, block in self._read(middle, targets):
+            totals = self._forward(family, block)
+            block.of_families[family] -= totals[0]
+            np.subtract.at(block.of_members.ravel(), block.cells, totals[1])
+            np.divide(shares[places], totals, out=totals)
+            block.of_families *= totals[0]
+            block.of_members *= totals[1]
+            # From here on, gradients take the place of the block's activations.
+            d_from_hidden[family] += block.odds.dot(block.one_and_hidden.T)
+            is_active = block.hidden > 0
+            np.matmul(self.from_hidden[family, :, 1:].T, block.odds, out=block.hidden)
+            block.hidden *= is_active
+            d_from_middle[family] += block.hidden_and_odds.dot(block.middle)
+            np.matmul(block.hidden_and_odds.T, self.from_middle[family], out=d_middle[places])
+        self._add_unfolded(d_from_middle, d_from_hidden, sums)
+        return d_middle
+
+    def _read(self, middle: np.ndarray, targets: _Targets) -> Iterator[tuple[int, slice, _Block]]:
+        for family, places in targets.blocks:
+            block = self._block(places.stop - places.start)
+            middle.take(targets.order[places], axis=0, out=block.middle, mode="clip")
+            np.add(targets.members[places] * len(block.cells), block.columns, out=block.cells)
+            yield family, places, block
+
+    def _forward(self, family: int, block: _Block, chosen: np.ndarray | None = None, shift: bool = False) -> np.ndarray:
+        """The totals of the `odds` of both softmaxes. `chosen` gets the sum of the two logits of each target."""
+        np.matmul(self.from_middle[family], block.middle.T, out=block.hidden_and_odds)
+        np.maximum(block.hidden, block.zeros, out=block.hidden)
+        block.one.fill(1)
+        block.odds += np.matmul(self.from_hidden[family], block.one_and_hidden, out=block.through_hidden)
+        for level in (block.of_families, block.of_members) if shift else ():
             level -= level.max(axis=0)
-        chosen = self.odds.take(targets.cells)
-        totals = self.levels.dot(np.exp2(self.odds, out=self.odds))
-        return (chosen, totals) if shifted or _in_range(totals.ravel()) else self._predict(targets, shifted=True)
-
-    def _back_through_prediction(self, targets: _Targets, shares: np.ndarray, totals: np.ndarray) -> None:
-        self.odds.ravel()[targets.cells] -= totals
-        of_families, of_members = shares / totals
-        self.odds[: self.shape.families] *= of_families
-        self.odds[self.shape.families :] *= of_members
-        for d_output, from_logits, (begin, end) in zip(self.d_output, self.from_logits, pairwise(targets.bounds)):
-            d_logits = self.odds[:, begin:end]
-            d_output += d_logits @ self.ordered[:, begin:end].T
-            np.matmul(from_logits, d_logits, out=self.d_ordered[:, begin:end])
-        self.d_ordered.take(targets.ranks, axis=1, out=self.d_final, mode="clip")
-
-    def _back_through_feed_forward(self) -> None:
-        self.sums["contract"] += self.hidden @ self.d_final.T
-        np.matmul(self.weights["contract"], self.d_final, out=self.d_hidden)
-        self.d_hidden *= self.hidden > 0
-        self.sums["expand"] += self.middle @ self.d_hidden.T
-        np.matmul(self.weights["expand"], self.d_hidden, out=self.d_middle)
-        self.d_middle += self.d_final
-
-    def _back_through_attention(self) -> None:
-        self.sums["value"] += self.gathered @ self.d_middle.T
-        np.matmul(self.weights["value"], self.d_middle, out=self.d_gathered)
-        d_scores = np.matmul(self.seen, self._windowed(self.d_gathered), out=self._windowed(self.d_scores))
-        self.gathered *= self.d_gathered
-        self.d_scores -= self._totals(self.gathered)
-        self.d_scores *= self.attention
-        self.d_mask += self.d_scores
-        np.matmul(self.seen.mT, d_scores, out=self._windowed(self.d_queries))
-        self.sums["query_key"] += self.own @ self.d_queries.T
-
-    def _back_to_embeddings(self) -> np.ndarray:
-        """An embedding served as a value, as a key, and at a scored place also as a query and as the residual."""
-        by_window = self.by_place.reshape(_WINDOWS_AT_ONCE, self.shape.stride, -1)
-        np.matmul(self.d_middle.T, self.turned["value"], out=self.by_place)
-        np.matmul(self._windowed(self.attention), by_window, out=self.d_seen)
-        np.matmul(self.own.T, self.weights["query_key"], out=self.by_place)
-        self.d_seen += np.matmul(self._windowed(self.d_scores), by_window, out=self.d_keys)
-        np.matmul(self.d_both.T, self.to_own, out=self.by_place)
-        self.d_seen[:, self.shape.overlap :] += by_window
-        return self.d_seen
-
-    def _windowed(self, columns: np.ndarray) -> np.ndarray:
-        return columns.reshape(len(columns), _WINDOWS_AT_ONCE, -1).swapaxes(0, 1)
-
-    def _totals(self, columns: np.ndarray) -> np.ndarray:
-        return self.ones[: len(columns)].dot(columns)
+        if chosen is not None:
+            np.add(block.of_families[family], block.of_members.take(block.cells), out=chosen)
+        totals = self.levels.dot(np.exp2(block.odds, out=block.odds))
+        return totals if shift or _in_range(totals.ravel()) else self._forward(family, block, chosen, shift=True)
+
+    def _add_unfolded(self, d_from_middle: np.ndarray, d_from_hidden: np.ndarray, sums: _Weights) -> None:
+        n, hidden, d_product = self.shape.families, self.shape.hidden, d_from_hidden[:, :, 1:]
+        sums["expand"] += d_from_middle[:, :hidden].sum(axis=0).T
+        sums["contract"] += (d_product.mT @ self.output).sum(axis=0)
+        d_output = d_from_middle[:, hidden:] + d_product @ self.contract
+        for name, by_family in (("output", d_output), ("output_bias", d_from_hidden[:, :, 0])):
+            sums[name] += np.concatenate([by_family[:, :n].sum(axis=0), *by_family[:, n:]]).T / _LN_2
+
+
+class _Arrays:
+    """Named arrays whose memory is used again and again, so that it stays in the processor's cache."""
+
+    def __init__(self, dtype: np.dtype):
+        self._dtype, self._memory = dtype, {}
+
+    def __call__(self, name: str, *sizes: int) -> np.ndarray:
+        size = math.prod(sizes)
+        if name not in self._memory or len(self._memory[name]) < size:
+            self._memory[name] = _aligned_zeros((size,), self._dtype)
+        return self._memory[name][:size].reshape(sizes)
+
+
+class _Columns:
+    """An array with a column per place, as a `whole` and as one matrix per window of its first `n_rows`."""
+
+    def __init__(self, array: np.ndarray, n_rows: int | None = None):
+        self.whole, self.by_window = array.reshape(len(array), -1), array[:n_rows].swapaxes(0, 1)
+
+
+class _Group:
+    """The arrays that attention works in for `n` windows."""
+
+    def __init__(self, shape: Shape, array: _Arrays, n: int):
+        width, window, stride = shape.width, shape.window, shape.stride
+        # The keys, then the values, and last the gradient of `seen` use the same memory.
+        self.offered = _Columns(array("offered", _in_whole_lines(width), n, window), width)
+        self.seen, self.d_seen = array("seen", n, window, width), array("offered", n * window, width)
+        self.seen_rows, self.own = self.seen.reshape(-1, width), self.seen[:, shape.overlap :]
+        self.d_own = self.d_seen.reshape(self.seen.shape)[:, shape.overlap :]
+        self.gathered = _Columns(array("gathered", width, n, stride))
+        self.d_keys_and_values = _Columns(array("d_keys_and_values", 2 * width, n, window))
+        self.d_keys, self.d_values = np.split(self.d_keys_and_values.by_window, 2, axis=1)
+        self.d_middle, self.d_scores = array("d_middle", n, stride, width), array("d_scores", n, stride, window)
+        self.by_place = array("by_place", n * stride, width)
+
+
+class _Block:
+    """The arrays that prediction works in for `n` places. Most have a column per place, for long inner loops."""
+
+    def __init__(self, shape: Shape, array: _Arrays, n: int):
+        stacked = array("stacked", 1 + shape.hidden + shape.families + shape.classes // shape.families, n)
+        self.one_and_hidden, self.odds = stacked[: 1 + shape.hidden], stacked[1 + shape.hidden :]
+        self.one, self.hidden, self.hidden_and_odds = stacked[0], self.one_and_hidden[1:], stacked[1:]
+        self.of_families, self.of_members = self.odds[: shape.families], self.odds[shape.families :]
+        self.middle, self.zeros = array("middle", n, shape.width), array("zeros", shape.hidden, n)
+        self.through_hidden = array("through_hidden", *self.odds.shape)
+        self.columns, self.cells = np.arange(n), np.empty(n, np.intp)
 
 
 class Adam:
@@ -325,10 +432,15 @@ class Adam:
         self._network.flat -= work
 
 
-def _in_groups(rows: np.ndarray) -> np.ndarray:
-    """The rows of the windows in groups of equal size, the last one filled up with zeros."""
-    filling = np.zeros((-len(rows) % _WINDOWS_AT_ONCE, rows.shape[1]), rows.dtype)
-    return np.concatenate([rows, filling]).reshape(-1, _WINDOWS_AT_ONCE, rows.shape[1])
+def _in_whole_lines(n: int | np.ndarray) -> int | np.ndarray:
+    return n + -n % _FLOATS_IN_LINE
+
+
+def _with_whole_columns(matrix: np.ndarray) -> np.ndarray:
+    """The matrix, stored by columns that zeros fill up to whole cache lines. Those are the fastest to multiply by."""
+    filled = np.zeros((_in_whole_lines(len(matrix)), matrix.shape[1]), matrix.dtype, order="F")
+    filled[: len(matrix)] = matrix
+    return filled
 
 
 def _aligned_zeros(sizes: tuple[int, ...], dtype: np.dtype) -> np.ndarray:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -19,12 +19,31 @@ from farewatch.llm.attention import Adam, Network, Shape, Windows, overlapping_w
 from farewatch.llm.ragged import Ragged
 from farewatch.llm.shards import average_over_shards
 from farewatch.llm.subwords import SPACE_MARK, piece_ids, read_piece_model
-from farewatch.llm.texts import WordList, WordMemory, Words, whole_text, with_text_columns
-from farewatch.llm.word_counts import WordCounts, WordScorer, lower_words, score_unigrams
+from farewatch.llm.texts import (
+    WordList,
+    WordMemory,
+    Words,
+    chunk_bounds,
+    part_bounds,
+    whole_text,
+    with_computed_columns,
+    with_text_columns,
+)
+from farewatch.llm.word_counts import (
+    StoredTexts,
+    WordCounts,
+    WordScorer,
+    look_up_words,
+    lower_words,
+    score_looked_up,
+    score_unigrams,
+)
 from farewatch.llm.workers import CHUNK_BYTES
 from farewatch.sources.workspace import materialize
 
 _GROWTH, _MOST_DOUBLINGS = 8, 5
+# The windows of so many bytes of stored ids stay in the processor's cache.
+_SCORED_BYTES = 2**18
 
 
 class Phase(NamedTuple):
@@ -64,13 +83,31 @@ class Training:
             done, number = done + size, number + 1
 
 
+class _Encoder:
+    """The subword ids of texts. The `common` words come with their ids, or every task would encode them again."""
+
+    def __init__(self, pieces: SentencePieceProcessor, common: WordList, common_ids: Ragged):
+        self._common, self._common_ids, self._word_ids = common, common_ids, WordMemory(partial(piece_ids, pieces))
+        self._end_id = pieces.get_piece_size()
+
+    def __call__(self, words: Words) -> Iterator[Ragged]:
+        """The ids of each text with its end, for a few texts at a time."""
+        return (ids.append(self._end_id) for ids in words.expand_in_parts(self._ids_of(words.distinct)))
+
+    def _ids_of(self, distinct: pa.Array) -> Ragged:
+        places = self._common.places(distinct)
+        is_rare = places < 0
+        ids = Ragged.joined([self._common_ids.take(places[~is_rare]), self._word_ids(distinct.filter(is_rare))])
+        ids = Ragged(ids.values.astype(np.min_scalar_type(self._end_id)), ids.offsets)
+        return ids.take(np.where(is_rare, np.cumsum(is_rare) + np.count_nonzero(~is_rare), np.cumsum(~is_rare)) - 1)
+
+
 @dataclass
 class AttentionModel:
     """The probability of a subword is the network's for its class, times its share of that class in the corpus.
 
     That is a proper distribution over the whole vocabulary at the cost of a small softmax. The last id ends a text.
-    `input_rows` names each id's embedding, which rare ids share. The `common` words come with their `common_ids`, or
-    every task would encode them again.
+    `input_rows` names each id's embedding, which rare ids share. The `common` words come with their `common_ids`.
     """
 
     pieces: SentencePieceProcessor
@@ -83,7 +120,7 @@ class AttentionModel:
     common_ids: Ragged
 
     def __post_init__(self) -> None:
-        self._word_ids = WordMemory(partial(piece_ids, self.pieces))
+        self.encoded = _Encoder(self.pieces, self.common, self.common_ids)
 
     @property
     def end_id(self) -> int:
@@ -95,35 +132,68 @@ class AttentionModel:
 
     def score_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The same for texts that are split already."""
+        return self.score_ids(self.encoded(words))
+
+    def score_ids(self, parts: Iterable[Ragged]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts that are encoded already."""
         network, scores, lengths = Network(self.shape, self.weights), [], []
-        for ids in self.encoded(words):
+        for ids in parts:
             windows, owners = self.windows(ids)
             of_classes = (network.log_probabilities(windows) * windows.real).dot(np.ones(self.shape.stride))
             scores.append(np.bincount(owners, of_classes) + ids.sums(self.log_shares.take(ids.values)))
             lengths.append(ids.lengths)
         return np.concatenate(scores) / math.log(10), np.concatenate(lengths)
 
-    def encoded(self, words: Words) -> Iterator[Ragged]:
-        """The ids of each text with its end, for a few texts at a time."""
-        return (ids.append(self.end_id) for ids in words.expand_in_parts(self._ids_of(words.distinct)))
+    def unpacked(self, stored: pa.Array, parts: Iterable[slice]) -> Iterator[Ragged]:
+        """The ids that `encode_texts` stored, part by part."""
+        return (Ragged.of_bytes(stored[part], np.min_scalar_type(self.end_id)) for part in parts)
 
     def windows(self, ids: Ragged) -> tuple[Windows, np.ndarray]:
         """What the network reads and predicts for these rows of ids, and the row of each window."""
         (inputs, targets, real), owners = overlapping_windows(ids, self.shape, self.end_id)
         return Windows(self.input_rows.take(inputs), self.classes.take(targets), real), owners
 
-    def _ids_of(self, distinct: pa.Array) -> Ragged:
-        places = self.common.places(distinct)
-        is_rare = places < 0
-        ids = Ragged.joined([self.common_ids.take(places[~is_rare]), self._word_ids(distinct.filter(is_rare))])
-        return ids.take(np.where(is_rare, np.cumsum(is_rare) + np.count_nonzero(~is_rare), np.cumsum(~is_rare)) - 1)
+    def without_words(self) -> AttentionModel:
+        """The same model, a fraction of the size, for tasks that read stored ids."""
+        return replace(self, common=WordList(self.common.words[:0]), common_ids=Ragged.of_lists([], np.int32))
 
 
-def fit_attention_model(
+@dataclass(frozen=True)
+class EncodedTexts(StoredTexts):
+    """Stored texts with their `ids`, their `n_bytes` and a hash `draw`, and the common words that encoded them."""
+
+    common: WordList
+    common_ids: Ragged
+
+
+def encode_texts(
     docs: DataFrame,
     counts: WordCounts,
     model_path: str,
     *,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> EncodedTexts:
+    """Split and encode every text once, and store its ids for training and scoring to share.
+
+    `fit_attention_model` and `score_with_baseline` take the result, or a `where` of it, in place of the documents,
+    with the same `counts` and SentencePiece model. The `seed` and `id_col` given here deal the texts to shards.
+    """
+    pieces, (common, _), text = read_piece_model(model_path), counts.commonest(), whole_text(text_col)
+    common_ids = piece_ids(pieces, common.words)
+    encoded = _Encoder(pieces, common, common_ids)
+    as_bytes = WordScorer([("ids", "binary")], lambda words: [Ragged.joined(encoded(words)).to_bytes()])
+    further = F.xxhash64(F.lit(seed), column(id_col), text).alias("draw"), F.octet_length(text).alias("n_bytes")
+    stored = look_up_words(docs, counts, *further, beside=as_bytes, text_col=text_col)
+    return EncodedTexts(stored.table, stored.carried, common, common_ids)
+
+
+def fit_attention_model(
+    docs: DataFrame | EncodedTexts,
+    counts: WordCounts,
+    model_path: str,
+    *,
     shape: Shape = Shape(),
     training: Training = Training(),
     id_col: str = "doc_id",
@@ -131,28 +201,29 @@ def fit_attention_model(
 ) -> AttentionModel:
     """Train on `docs`, whose words `counts` holds, with the subwords of a SentencePiece model.
 
-    Classes, shares and network all learn from every token of every row. The texts are shuffled once, and only weights
-    and the commonest words reach the application.
+    Classes, shares and network all learn from every token of every row. The texts' ids are stored and shuffled once,
+    and only weights and the commonest words reach the application.
 
     Null texts are empty, repeated rows count each time, and no rows give an untrained model.
-    The same rows give the same model however they are partitioned; the ids only serve to deal copies apart.
+    The same rows give the same model however they are partitioned; `id_col` only serves to deal copies apart.
     """
+    if not isinstance(docs, EncodedTexts):
+        needed = docs.select(column(id_col).alias("doc_id"), column(text_col).alias("text"))
+        docs = encode_texts(needed, counts, model_path, seed=training.seed)
     pieces, random = read_piece_model(model_path), np.random.default_rng(training.seed)
     network = Network.initial(shape, random)
     tables = _vocabulary_tables(pieces, _subword_counts(counts, pieces), shape)
-    common, _ = counts.commonest()
-    model = AttentionModel(pieces, shape, *tables, network.flat, common, piece_ids(pieces, common.words))
-    text = whole_text(text_col)
-    texts = docs.select(text.alias("text"), F.xxhash64(F.lit(training.seed), column(id_col), text).alias("draw"))
+    whole = AttentionModel(pieces, shape, *tables, network.flat, docs.common, docs.common_ids)
+    model, texts = whole.without_words(), docs.table.select("ids", "n_words", "n_bytes", "draw")
     phases, share = list(training.phases(counts.n_tokens)), F.shiftrightunsigned("draw", 11) / 2.0**53
     # All but the last two phases are small, and are spared a scan of the corpus each.
     early = materialize(texts.where(share < phases[-2].begin), "early-phases") if len(phases) > 3 else texts
     for phase in phases * training.epochs:
         own = (texts if phase in phases[-2:] else early).where((share >= phase.begin) & (share < phase.end))
         descend = partial(_descend, model, phase, training.seed)
-        moves, _ = average_over_shards(own, phase.n_shards, descend, len(model.weights), 2 * CHUNK_BYTES)
+        moves, _ = average_over_shards(own, phase.n_shards, descend, len(model.weights), 2 * CHUNK_BYTES, "n_bytes")
         model = replace(model, weights=model.weights + moves)
-    return model
+    return replace(whole, weights=model.weights)
 
 
 def score_texts(docs: DataFrame, model: AttentionModel, *, text_col: str = "text") -> DataFrame:
@@ -166,13 +237,21 @@ def score_texts(docs: DataFrame, model: AttentionModel, *, text_col: str = "text
 
 
 def score_with_baseline(
-    docs: DataFrame, model: AttentionModel, counts: WordCounts, *, text_col: str = "text"
+    docs: DataFrame | EncodedTexts, model: AttentionModel, counts: WordCounts, *, text_col: str = "text"
 ) -> DataFrame:
-    """The results of `score_texts` and of `score_unigrams` together, from one pass over the texts."""
+    """The results of `score_texts` and of `score_unigrams` together, from one pass over the texts or their ids."""
+    if isinstance(docs, EncodedTexts):
+        score = partial(_score_stored, model.without_words())
+        scored = with_computed_columns(docs.table, F.col("ids"), "score double, n_subwords long", score, CHUNK_BYTES)
+        return score_looked_up(replace(docs, table=scored), counts, ["score", "n_subwords"])
     scorer = WordScorer([("score", "double"), ("n_subwords", "long")], model.score_words)
     return score_unigrams(docs, counts, beside=scorer, text_col=text_col)
 
 
+def _score_stored(model: AttentionModel, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return model.score_ids(model.unpacked(ids, chunk_bounds(ids, _SCORED_BYTES)))
+
+
 def _subword_counts(counts: WordCounts, pieces: SentencePieceProcessor) -> np.ndarray:
     """How often each id, and last the end of a text, occurs. Every distinct word is encoded once."""
     size = pieces.get_piece_size()
@@ -208,7 +287,8 @@ def _vocabulary_tables(pieces: SentencePieceProcessor, counts: np.ndarray, shape
         if filled and number < shape.classes - 1 and filled + smoothed[i] / 2 > left / (shape.classes - number):
             number, filled, left = number + 1, 0.0, left - filled
         classes[i], filled = number, filled + smoothed[i]
-    return input_rows, classes, np.log(smoothed / np.bincount(classes, smoothed)[classes])
+    log_shares = np.log(smoothed / np.bincount(classes, smoothed)[classes])
+    return *(table.astype(np.min_scalar_type(table.max())) for table in (input_rows, classes)), log_shares
 
 
 def _descend(
@@ -217,7 +297,8 @@ def _descend(
     """Train on all windows of a shard, whose say in the average is their number."""
     network, random, n_windows = Network(model.shape, model.weights.copy()), np.random.default_rng(seed), 0
     optimizer = Adam(network)
-    for windows, _ in (model.windows(ids) for chunk in chunks for ids in model.encoded(lower_words(chunk["text"]))):
+    parts = (ids for chunk in chunks for ids in model.unpacked(chunk["ids"], part_bounds(chunk["n_words"].to_numpy())))
+    for windows, _ in map(model.windows, parts):
         order = random.permutation(len(windows.real))
         n_windows += len(order)
         for rows in np.array_split(order, math.ceil(len(order) / phase.windows_per_step)):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farewatch.llm.defaults import PIECE_MODEL, standard_levels, standard_packing
 from farewatch.llm.jaccard_join import group_similar_documents
 from farewatch.llm.language_id import fit_language_model, identify_languages
-from farewatch.llm.language_model import fit_attention_model, score_with_baseline
+from farewatch.llm.language_model import encode_texts, fit_attention_model, score_with_baseline
 from farewatch.llm.lexical_search import Bm25, rank_documents
 from farewatch.llm.line_dedup import remove_repeated_lines
 from farewatch.llm.mixing import Mixture, mix_sources, word_count
@@ -67,10 +67,10 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's log10 probability by attention and by unigrams, learned from six sevenths of the ids."""
     docs = _documents(spark, tables_dir).select("doc_id", "text")
-    training = docs.where(~_in_fold(2, 7))
-    counts = count_words(training)
-    model = fit_attention_model(training, counts, tokenizer_file(PIECE_MODEL))
-    scored = score_with_baseline(docs, model, counts)
+    counts = count_words(docs.where(~_in_fold(2, 7)))
+    encoded = encode_texts(docs, counts, tokenizer_file(PIECE_MODEL))
+    model = fit_attention_model(encoded.where(~_in_fold(2, 7)), counts, tokenizer_file(PIECE_MODEL))
+    scored = score_with_baseline(encoded, model, counts)
     held_out, trained = _in_fold(2, 7).alias("held_out"), F.lit(counts.n_tokens).cast("long").alias("train_tokens")
     return scored.select("doc_id", held_out, "n_tokens", "n_known", trained, "base_score", "score", "n_subwords")
 

@@ -31,6 +31,14 @@ class Ragged(NamedTuple):
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         return cls.of_lengths(pc.list_flatten(lists).to_numpy(zero_copy_only=False), lengths)
 
+    @classmethod
+    def of_bytes(cls, rows: pa.Array, dtype: np.dtype) -> Ragged:
+        """The reverse of `to_bytes`."""
+        rows = rows.cast(pa.large_binary())
+        _, bounds, values = rows.buffers()
+        offsets = np.frombuffer(bounds, np.int64, rows.offset + len(rows) + 1)[rows.offset :] // dtype.itemsize
+        return cls(np.frombuffer(values, dtype, offsets[-1])[offsets[0] :], offsets - offsets[0])
+
     @classmethod
     def joined(cls, parts: Iterable[Ragged]) -> Ragged:
         """The rows of one part after the other."""
@@ -40,6 +48,11 @@ class Ragged(NamedTuple):
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
+    def to_bytes(self) -> pa.Array:
+        """Each row of numbers as a string of bytes, which Arrow and Spark copy at once instead of value by value."""
+        parts = self.offsets.astype(np.int64) * self.values.itemsize, np.ascontiguousarray(self.values)
+        return pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, [None, *map(pa.py_buffer, parts)])
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)

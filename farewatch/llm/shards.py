@@ -19,15 +19,21 @@ Descent = Callable[[Iterator[pa.RecordBatch]], tuple[np.ndarray, np.ndarray]]
 
 
 def average_over_shards(
-    rows: DataFrame, n_shards: int, descend: Descent, size: int, chunk_bytes: int = CHUNK_BYTES
+    rows: DataFrame,
+    n_shards: int,
+    descend: Descent,
+    size: int,
+    chunk_bytes: int = CHUNK_BYTES,
+    bytes_col: str | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """One pass over rows with a `text` and a hash `draw`: the mean move of each of `size` weights, and its total say.
 
     A shard is streamed through its task, and the application receives only the two sums per weight.
+    Rows that hold their text in another form give its length in `bytes_col`.
     """
 
     def of_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moves, say = (values.astype(np.float64) for values in descend(even_chunks(batches, chunk_bytes)))
+        moves, say = (values.astype(np.float64) for values in descend(even_chunks(batches, chunk_bytes, bytes_col)))
         yield pa.record_batch({"weight": np.arange(size), "moved": moves * say, "say": say}).filter(say > 0)
 
     shards = in_small_batches(rows).repartitionById(n_shards, F.pmod("draw", F.lit(n_shards)).cast("int"))
@@ -38,11 +44,14 @@ def average_over_shards(
     return moves, say
 
 
-def even_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def even_chunks(
+    batches: Iterator[pa.RecordBatch], chunk_bytes: int, bytes_col: str | None = None
+) -> Iterator[pa.RecordBatch]:
     """The rows in chunks that end with the text that fills `chunk_bytes`, however they were batched."""
     held, room = [], chunk_bytes
     for batch in batches:
-        ends, start, taken = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1, dtype=np.int64), 0, 0
+        sizes = batch[bytes_col] if bytes_col else pc.binary_length(batch["text"])
+        ends, start, taken = np.cumsum(sizes.to_numpy() + 1, dtype=np.int64), 0, 0
         while (last := int(np.searchsorted(ends, taken + room))) < len(batch):
             yield pa.concat_batches([*held, batch[start : last + 1]])
             held, room, start, taken = [], chunk_bytes, last + 1, ends[last]

@@ -55,11 +55,11 @@ class Words(NamedTuple):
 
     def expand_in_parts(self, per_word: Ragged) -> Iterator[Ragged]:
         """The same for a few texts at a time, which keeps the indexes small."""
-        starts = self.codes.offsets[:-1]
-        for rows in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts // _EXPANDED_WORDS)) + 1):
-            codes = self.codes.take(rows)
-            spelled = per_word.take(codes.values)
-            yield Ragged(spelled.values, spelled.offsets[codes.offsets])
+        (codes, offsets), spellings = self.codes, per_word.to_bytes()
+        for part in part_bounds(self.codes.lengths):
+            bounds = offsets[part.start : part.stop + 1]
+            spelled = Ragged.of_bytes(spellings.take(codes[bounds[0] : bounds[-1]]), per_word.values.dtype)
+            yield Ragged(spelled.values, spelled.offsets[bounds - bounds[0]])
 
 
 class WordList:
@@ -67,12 +67,21 @@ class WordList:
 
     def __init__(self, words: pa.Array):
         self.words, self._bits = words.cast(pa.string()), (4 * len(words) + 1).bit_length()
+        self._last = None, None
 
     def __reduce__(self) -> tuple:
         return WordList, (self.words,)
 
     def places(self, distinct: pa.Array) -> np.ndarray:
-        """Where each of some distinct words stands in the list, or -1."""
+        """Where each of some distinct words stands in the list, or -1. Asking for the same array again is free."""
+        asked, places = self._last
+        if asked is not distinct:
+            places = self._search(distinct)
+            places.flags.writeable = False
+            self._last = distinct, places
+        return places
+
+    def _search(self, distinct: pa.Array) -> np.ndarray:
         holders, crowded_out, their_places = self._index
         places = holders.take(self._slots(distinct))
         held = self.words.take(pa.array(places, mask=places < 0))
@@ -171,6 +180,12 @@ def chunk_bounds(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sl
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
+def part_bounds(n_words: np.ndarray) -> Iterator[slice]:
+    """Runs of whole texts with these numbers of words, each short enough for its ids to stay in the cache."""
+    cuts = np.flatnonzero(np.diff((np.cumsum(n_words) - n_words) // _EXPANDED_WORDS)) + 1
+    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(n_words)]))
+
+
 def gathered(batches: Iterator[pa.RecordBatch], chunk_bytes: int = 2 * CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of a task, which have a `text`, in batches of a little over `chunk_bytes`, and the rest."""
     held, size = [], 0
@@ -193,6 +208,13 @@ def with_text_columns(
 
     Only the text goes to the Python worker. Input columns with the same names are replaced.
     """
+    return with_computed_columns(rows, whole_text(text_col), schema, compute, chunk_bytes)
+
+
+def with_computed_columns(
+    rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Sequence], chunk_bytes: int
+) -> DataFrame:
+    """The same from any `source` of strings or bytes that is never null."""
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result_type))
 
@@ -206,5 +228,5 @@ def with_text_columns(
 
     # Spark would run a deterministic function a second time for a filter on its result.
     once, result = F.arrow_udf(in_chunks, result_type).asNondeterministic(), f"result_{uuid4().hex}"
-    computed = in_small_batches(rows).withColumn(result, once(whole_text(text_col)))
+    computed = in_small_batches(rows).withColumn(result, once(source))
     return computed.withColumns({name: F.col(result)[name] for name in result_type.names}).drop(result)

@@ -1,13 +1,14 @@
 """Exact word counts of a corpus, and the add-one unigram score that serves as a baseline for language models."""
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple, Self
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions.columns import column, quoted
@@ -48,6 +49,20 @@ class WordScorer(NamedTuple):
     compute: Callable[[Words], Sequence] = lambda words: ()
 
 
+@dataclass(frozen=True)
+class StoredTexts:
+    """A stored `table` of what one pass over some texts found. Its `row` holds the input columns that are `carried`."""
+
+    table: DataFrame
+    carried: list[str]
+
+    def where(self, condition: Column | str) -> Self:
+        """Those whose carried columns meet the condition."""
+        whole = f"whole_{uuid4().hex}"
+        kept = self.table.select("row.*", F.struct("*").alias(whole)).where(condition)
+        return replace(self, table=kept.select(f"{whole}.*"))
+
+
 def lower_words(texts: pa.Array) -> Words:
     """The words between ASCII white space, with A to Z in lower case."""
     return Words.of_texts(pc.ascii_lower(texts))
@@ -87,6 +102,19 @@ def score_unigrams(
     A null or empty text is just its end. Every input row gives one output row, repeated or not, with its other
     columns unchanged; those named like the results are replaced.
     """
+    stored = look_up_words(docs, counts, beside=beside, head_words=head_words, text_col=text_col)
+    return score_looked_up(stored, counts, [name for name, _ in beside.columns])
+
+
+def look_up_words(
+    docs: DataFrame,
+    counts: WordCounts,
+    *further: Column,
+    beside: WordScorer = WordScorer(),
+    head_words: int = HEAD_WORDS,
+    text_col: str = "text",
+) -> StoredTexts:
+    """The first half of `score_unigrams`: its pass over the texts, stored with `n_words` and any `further` columns."""
     head, head_counts = counts.commonest(head_words)
     gains = np.append(np.log10(head_counts + 1), 0)
 
@@ -98,21 +126,25 @@ def score_unigrams(
         return codes.lengths, codes.sums(gains[rows][codes.values]), others.lengths, rare, *beside.compute(split)
 
     without_text = F.col("row").withField(quoted(text_col), F.lit(""))
-    texts = wrapped(docs, column(text_col).alias("text")).withColumn("row", without_text)
+    texts = wrapped(docs, column(text_col).alias("text"), *further).withColumn("row", without_text)
     schema = ", ".join(["n_words long, gain double, n_rare long, rare array<string>", *map(" ".join, beside.columns)])
     looked_up = with_text_columns(texts, "text", schema, look_up).drop("text")
     stored = materialize(looked_up.withColumn("number", F.monotonically_increasing_id()), "looked-up")
+    return StoredTexts(stored, [name for name in docs.columns if name.lower() != text_col.lower()])
+
 
+def score_looked_up(texts: StoredTexts, counts: WordCounts, further: Sequence[str] = ()) -> DataFrame:
+    """The second half of `score_unigrams`: its join of the rare words. The table's `further` columns are kept."""
+    stored = texts.table
     matches = stored.select("number", F.explode("rare").alias("word")).join(counts.table, "word")
     rest = matches.groupBy("number").agg(F.expr("count(*) AS n_found"), F.expr("sum(log10(count + 1)) AS more"))
     n_tokens, end_gain = F.col("n_words") + 1, float(np.log10(counts.n_texts + 1))
     n_known = F.col("n_words") - F.col("n_rare") + F.coalesce("n_found", F.lit(0)) + int(counts.n_texts > 0)
     gain = F.col("gain") + F.coalesce("more", F.lit(0.0)) + end_gain
     score = gain - n_tokens * float(np.log10(counts.n_tokens + counts.n_distinct + 1))
-    carried = [name for name in docs.columns if name.lower() != text_col.lower()]
     results = {"n_tokens": n_tokens, "n_known": n_known, "base_score": score}
-    results |= {name: F.col(name) for name, _ in beside.columns}
-    return unwrapped(stored.join(rest, "number", "left"), carried, results)
+    results |= {name: F.col(name) for name in further}
+    return unwrapped(stored.join(rest, "number", "left"), texts.carried, results)
 
 
 def _commonest(counts: WordCounts, most: int) -> pa.Table:

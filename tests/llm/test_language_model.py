@@ -9,7 +9,7 @@ import pytest
 
 from farewatch.llm import defaults, language_model, queries, sql
 from farewatch.llm.attention import Network, Shape, overlapping_windows
-from farewatch.llm.language_model import Training, fit_attention_model, score_texts, score_with_baseline
+from farewatch.llm.language_model import Training, encode_texts, fit_attention_model, score_texts, score_with_baseline
 from farewatch.llm.ragged import Ragged
 from farewatch.llm.subwords import read_piece_model, tokenizer_file
 from farewatch.llm.texts import WordList
@@ -106,6 +106,23 @@ def test_the_gradient_equals_finite_differences(repeats):
     assert np.array_equal(network.gradient(windows), tiny_network().gradient(windows))
 
 
+@pytest.mark.parametrize("shape", [replace(TINY, width=5), Shape()])
+@pytest.mark.parametrize("magnitude", [3, 30], ids=["ordinary", "overflowing"])
+def test_one_network_gives_right_scores_and_slopes_for_batches_of_changing_sizes(shape, magnitude):
+    generator = np.random.default_rng(23)
+    network = Network(shape, Network.initial(shape, generator).flat.astype(np.float64) * magnitude)
+    for n_windows in (3, 300, 27, 1):
+        # Most targets are of one family, and some families have none.
+        ids = generator.zipf(1.5, n_windows * shape.stride - 1) % min(shape.input_rows, shape.classes)
+        windows, _ = overlapping_windows(Ragged.of_lists([ids], np.int64), shape, 0)
+        expected = [list(place_by_place(network, *window)) for window in zip(windows.inputs, windows.targets)]
+        assert np.allclose(network.log_probabilities(windows), expected)
+
+        step = generator.normal(0, 1e-8, len(network.flat))
+        low, high = (Network(shape, network.flat + own).log_probabilities(windows) for own in (-step, step))
+        assert network.gradient(windows) @ step == pytest.approx((low - high)[windows.real].mean() / 2, rel=1e-3)
+
+
 def test_the_next_id_has_a_proper_distribution(model):
     ids = np.arange(model.end_id + 1)
     continued = Ragged.of_lists([[*model.pieces.encode("one two"), following] for following in ids], np.int64)
@@ -164,6 +181,48 @@ def test_a_text_scores_the_same_alone_and_among_odd_long_and_repeated_ones(spark
     assert all(-math.inf < score < 0 for _, _, score in expected)
 
 
+def test_texts_that_are_encoded_once_are_never_read_again_and_give_the_same_model_and_scores(spark):
+    rows = [*counting_rows(), *enumerate([*ODD_TEXTS, prose(random.Random(24), 70_000)]), (None, "One"), (None, "One")]
+    plain, reads = table(spark, rows), spark.sparkContext.accumulator(0)
+    docs = with_clashing_columns(plain)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    learned, path = "doc_id IS NULL OR doc_id % 3 > 0", tokenizer_file(defaults.PIECE_MODEL)
+    counts = count_words(docs.where(learned))
+    encoded = encode_texts(with_clashing_columns(plain.mapInArrow(counted, plain.schema)), counts, path)
+    model = fit_attention_model(encoded.where(learned), counts, path, training=Training(4000))
+    scored = score_with_baseline(encoded, model, counts)
+
+    from_texts = fit_attention_model(docs.where(learned), counts, path, training=Training(4000))
+    expected = score_with_baseline(docs, from_texts, counts)
+    assert np.array_equal(model.weights, from_texts.weights) and scored.columns == expected.columns
+    assert_rows(scored, rows_of(expected), tolerance=1e-4)
+    assert reads.value == len(rows)
+
+
+def test_stored_ids_are_scored_once_and_before_any_shuffle(spark, model, capsys):
+    docs = table(spark, counting_rows())
+    counts = count_words(docs)
+    encoded = encode_texts(docs, counts, tokenizer_file(defaults.PIECE_MODEL)).where("doc_id > 3")
+    score_with_baseline(encoded, model, counts).explain("formatted")
+    _, *steps = capsys.readouterr().out.split("\n\n")
+    assert sum("ArrowEvalPython" in step for step in steps) == sum("ids:binary" in step for step in steps) == 1
+    assert not any("Exchange" in step and "ids#" in step for step in steps)
+
+
+@pytest.mark.parametrize("dtype", [np.uint8, np.uint16, np.uint32])
+@pytest.mark.parametrize("lists", [[], [[]], [[1, 2], [], [255], [0, 0, 7]]])
+def test_rows_of_ids_come_back_from_any_slice_of_their_bytes(lists, dtype):
+    stored = Ragged.of_lists(lists, dtype).to_bytes()
+    for rows in (stored, stored.cast(pa.binary())):
+        for part in (slice(None), slice(1, 3), slice(0, 0)):
+            assert Ragged.of_bytes(rows[part], np.dtype(dtype)).to_arrow().to_pylist() == lists[part]
+
+
 @pytest.mark.parametrize("head_words", [0, 30, 10**6])
 def test_unigram_scores_do_not_depend_on_how_many_words_travel_with_the_tasks(spark, head_words):
     generator = random.Random(20)
